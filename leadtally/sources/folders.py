@@ -1,0 +1,44 @@
+"""Looking at folders on whichever file system Spark reads: HDFS, an object store or the local disk."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._file_system.exists(self._location)
+
+    def is_complete(self) -> bool:
+        """Whether a Spark write into this folder ran to its end."""
+        return (self / "_SUCCESS").exists()
+
+    def partitions(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly below; none if this folder is missing."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. Nothing is overwritten: the target must not exist."""
+        self._file_system.mkdirs(target._location.getParent())
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)

@@ -1,0 +1,45 @@
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadtally.errors import InputError
+from leadtally.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder that every executor can reach and that lasts as long as the Spark application."""
+    folder = Folder(spark, f"{_shared_folder(spark)}/leadtally-{purpose}-{uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job writes: ``out_dir`` or, for a trial run without one, a new scratch folder."""
+    return scratch_folder(spark, "trial") if out_dir is None else str(out_dir)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a table once, into shared storage, and read it from there.
+
+    This cuts the lineage of a result that several outputs need. Unlike a cache it outlives any executor, and each
+    reader scans only its own columns.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadtally-"))
+    return context.getCheckpointDir()
