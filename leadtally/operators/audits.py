@@ -72,13 +72,14 @@ def side_counts(ours: DataFrame, theirs: DataFrame, keys: Sequence[str], **measu
 
 def two_way_diff(ours: DataFrame, theirs: DataFrame, key: str, **measures: Column) -> DataFrame:
     """The :func:`side_counts` of the non-null keys that only one side holds."""
-    return side_counts(ours, theirs, [key], **measures).dropna(subset=key).where("our_count = 0 OR their_count = 0")
+    counts = side_counts(ours, theirs, [key], **measures)
+    return counts.where(F.isnotnull(key)).where("our_count = 0 OR their_count = 0")
 
 
 def duplicate_asymmetry(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
     """The :func:`side_counts` of the non-null keys that are repeated on exactly one side."""
     counts = side_counts(ours.select(key), theirs.select(key), [key])
-    return counts.dropna(subset=key).where("(our_count > 1) != (their_count > 1)")
+    return counts.where(F.isnotnull(key)).where("(our_count > 1) != (their_count > 1)")
 
 
 def explain_unmatched(unmatched: DataFrame, key: str, evidence: Mapping[str, DataFrame]) -> DataFrame:

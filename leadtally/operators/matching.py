@@ -41,17 +41,18 @@ def rematch_latest(claims: DataFrame, leads: DataFrame, identity: str, where: Co
 def match_by_available_key(
     rows: DataFrame, leads: DataFrame, key: str, optional_key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Match on both keys where a row has ``optional_key``, and on ``key`` alone where it has not.
+    """Match on both keys where a row has ``optional_key``, an integer, and on ``key`` alone where it has not.
 
     A failed two-key match does not fall back. The lead that sorts last by ``order`` wins and adds its columns; a row
     without ``optional_key`` takes the lead's.
     """
-    # As a list, a missing optional key is empty instead of null, so both kinds of match share one join.
-    as_list = F.array_compact(F.array(optional_key))
-    offers = leads.withColumn("_optional", F.explode(F.array_distinct(F.array(as_list, F.array()))))
-    best = last_in_sequence(offers, [key, "_optional"], order).withColumnRenamed(optional_key, "_found")
-    matched = lookup(rows.withColumn("_optional", as_list), best, [key, "_optional"])
-    return matched.withColumn(optional_key, F.coalesce(optional_key, "_found")).drop("_optional", "_found")
+    # Each lead is offered twice, with and without its optional key, so both kinds of match share one join.
+    keys = [key, "_both", "_optional"]
+    optional = F.when(F.col("_both"), F.col(optional_key)).otherwise(0)
+    offers = leads.withColumn("_both", F.explode(F.lit([True, False]))).withColumn("_optional", optional)
+    best = last_in_sequence(offers, keys, order).withColumnRenamed(optional_key, "_found")
+    matched = lookup(rows.withColumn("_both", F.isnotnull(optional_key)).withColumn("_optional", optional), best, keys)
+    return matched.withColumn(optional_key, F.coalesce(optional_key, "_found")).drop("_both", "_optional", "_found")
 
 
 def match_waterfall(claims: DataFrame, leads: DataFrame, tiers: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -25,6 +25,11 @@ def months_to_settle(months: Months, column: str, *tables: DataFrame) -> list[st
     return sorted(month for (month,) in found.select(month_label("day")).collect())
 
 
+def month_of_run(run_day: date, offset_days: int) -> str:
+    """The month that a scheduled job settles when it looks ``offset_days`` back from its run day."""
+    return f"{run_day - timedelta(days=offset_days):%Y-%m}"
+
+
 def shift_months(months: Iterable[str], *offsets: int) -> list[str]:
     """Every month that lies one of the ``offsets`` away from one of ``months``."""
     return sorted({_label(_ordinal(month) + offset) for month in months for offset in offsets})

@@ -53,7 +53,7 @@ def repeat_profile(leads: DataFrame, identity: str) -> DataFrame:
     for a much-used identity is only the finished text of each day.
     """
     daily = summarize(
-        leads.dropna(subset=identity),
+        leads.where(F.isnotnull(identity)),
         [identity, utc_day("sent_at")],
         num_sent=F.count("*"),
         earliest_sent=F.min("sent_at"),

@@ -168,6 +168,16 @@ def activation_cycle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_cost(activations(Lake(spark, data_dir)))
 
 
+def activation_identifier_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the activated cards that a carrier could dispute: no carrier id, or a phone that repeats."""
+    return identifier_checks(activations(Lake(spark, data_dir)))
+
+
+def activation_carrier_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One carrier's activated cards and their fees, with the token in place of the phone."""
+    return carrier_extract(activations(Lake(spark, data_dir)))
+
+
 def card_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards under review in each billing month: activated in the last four months, or approved at their start."""
     return cards_under_review(Lake(spark, data_dir)["applications"])

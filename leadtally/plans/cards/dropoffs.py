@@ -65,6 +65,20 @@ def billed(pairs: DataFrame) -> DataFrame:
     return pairs.where("dropped_off").drop("dropped_off")
 
 
+def monthly_summary(pairs: DataFrame) -> DataFrame:
+    """Per month, all first cards and the drop-offs among them, how many of each are active, and the fee."""
+    active = F.col("has_card_active") == 1
+    return summarize(
+        pairs,
+        ["billing_month"],
+        cards=F.count("*"),
+        active_cards=F.count_if(active),
+        dropoffs=F.count_if("dropped_off"),
+        active_dropoffs=F.count_if(F.col("dropped_off") & active),
+        fee=total("price"),
+    )
+
+
 def duplicate_cards(pairs: DataFrame) -> DataFrame:
     """Per month, the tokens, customers and cards on more than one pair. All three checks share one aggregation."""
     groups = [
@@ -106,10 +120,7 @@ def recon_dropoff(
     months = months_to_settle(months, "first_card_issued_at", lake["applications"])
     pairs = stage(flag_dropoff(lake, months, terms))
     detail = billed(pairs)
-    summary = summarize(
-        detail, ["billing_month"], cards=F.count("*"), active=F.sum(F.zeroifnull("has_card_active")), fee=total("price")
-    )
-    tables = {"detail": detail, "summary": summary, "duplicates": duplicate_cards(pairs)}
+    tables = {"detail": detail, "summary": monthly_summary(pairs), "duplicates": duplicate_cards(pairs)}
     publish_months({name: Report(rows, "billing_month") for name, rows in tables.items()}, f"{out_dir}/dropoff", months)
     record_in_history(open_history(spark, out_dir), detail)
     return detail
@@ -131,3 +142,8 @@ def append_dropoff_history(spark: SparkSession, data_dir: str, out_dir: str | No
 def dropoff_duplicate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens, cards and customers that occur more than once among a month's first cards."""
     return duplicate_cards(flag_dropoff(Lake(spark, data_dir)))
+
+
+def dropoff_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first cards were rescued drop-offs, and what they earned."""
+    return monthly_summary(flag_dropoff(Lake(spark, data_dir)))

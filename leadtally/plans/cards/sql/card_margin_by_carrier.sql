@@ -5,7 +5,8 @@ WITH amounts AS (
         coalesce(lead_telco_code, 'unknown') AS telco_code,
         (SELECT coalesce(sum(commission), 0) FROM recon_issued WHERE application_id = a.application_id) AS issue,
         (SELECT coalesce(sum(price), 0) FROM recon_dropoff WHERE application_id = a.application_id) AS dropoff,
-        (SELECT coalesce(sum(fee_no_vat), 0) FROM recon_activation WHERE application_id = a.application_id) AS activation
+        (SELECT coalesce(sum(fee_no_vat), 0)
+        FROM recon_activation WHERE application_id = a.application_id) AS activation
     FROM applications a
 )
 SELECT

@@ -11,19 +11,22 @@ WITH lists AS (
         lead_unique_token,
         unnest([
             if(age < 21 OR age > 64, 'age', NULL),
-            if(NOT list_contains(provinces, current_province) AND NOT list_contains(districts, current_district), 'area', NULL),
+            if(NOT list_contains(provinces, current_province)
+                AND NOT list_contains(districts, current_district), 'area', NULL),
             if(contains(verdict_group, 'cic'), 'bureau', NULL),
             if(list_contains(cash_jobs, current_job) AND salary_payment_type = 'Cash', 'cash', NULL),
             if(list_contains(barred_jobs, current_job), 'job', NULL),
             if(career = 'Not working', 'unemployed', NULL)
         ]) AS reason
     FROM applications, lists
-    WHERE lead_telco_code = 'onyx' AND lead_unique_token IS NOT NULL AND created_at >= TIMESTAMPTZ '2022-09-01 00:00:00+00'
+    WHERE lead_telco_code = 'onyx' AND lead_unique_token IS NOT NULL
+        AND created_at >= TIMESTAMPTZ '2022-09-01 00:00:00+00'
 )
 SELECT
     lead_unique_token,
     list(DISTINCT reason ORDER BY reason) AS reasons,
-    coalesce(lead_unique_token IN (SELECT lead_unique_token FROM cohort_candidates WHERE is_actived = 1), false) AS activated
+    coalesce(lead_unique_token IN (SELECT lead_unique_token
+    FROM cohort_candidates WHERE is_actived = 1), false) AS activated
 FROM findings
 WHERE reason IS NOT NULL
 GROUP BY lead_unique_token

@@ -1,6 +1,7 @@
 -- The tokens, customers and cards on more than one of a month's pairs.
 WITH checked AS (
-    SELECT billing_month, 'token' AS check_name, lead_unique_token, NULL AS cif, NULL AS card_no, application_id, dropped_off
+    SELECT billing_month, 'token' AS check_name, lead_unique_token, NULL AS cif, NULL AS card_no,
+        application_id, dropped_off
     FROM flagged_card_pairs
     UNION ALL
     SELECT billing_month, 'customer', NULL, cif, NULL, application_id, dropped_off

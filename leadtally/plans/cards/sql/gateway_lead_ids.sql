@@ -8,7 +8,9 @@ WITH fields AS (
 )
 SELECT
     request_id, created_at,
-    CASE WHEN regexp_full_match(offered, '-?[0-9]+|"[0-9]+"') THEN try_cast(trim(offered, '"') AS BIGINT) END AS offered_id,
-    CASE WHEN regexp_full_match(forwarded, '-?[0-9]+|"[0-9]+"') AND client_code = 'elm' AND request_type = 'forward_lead'
+    CASE WHEN regexp_full_match(offered, '-?[0-9]+|"[0-9]+"') THEN try_cast(trim(offered, '"') AS BIGINT) END
+        AS offered_id,
+    CASE WHEN regexp_full_match(forwarded, '-?[0-9]+|"[0-9]+"') AND client_code = 'elm'
+        AND request_type = 'forward_lead'
         THEN try_cast(trim(forwarded, '"') AS BIGINT) END AS forwarded_id
 FROM fields

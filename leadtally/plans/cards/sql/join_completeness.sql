@@ -17,7 +17,8 @@ WITH carriers AS (
     SELECT telco_code, unnest(['raw', 'bridged', 'matched']) AS stage, 'lead_unique_token' AS column_name, total_rows,
         tokens AS filled
     FROM carriers
-    UNION ALL SELECT telco_code, unnest(['raw', 'bridged', 'matched']), 'lead_phone_number', total_rows, phones FROM carriers
+    UNION ALL SELECT telco_code, unnest(['raw', 'bridged', 'matched']), 'lead_phone_number', total_rows, phones
+    FROM carriers
     UNION ALL SELECT telco_code, 'bridged', 'telco_lead_id', total_rows, bridged_ids FROM carriers
     UNION ALL SELECT telco_code, 'matched', 'telco_lead_id', total_rows, matched_ids FROM carriers
     UNION ALL SELECT telco_code, 'matched', 'lead_id', total_rows, matched_leads FROM carriers

@@ -12,10 +12,12 @@ SELECT
         WHEN lead_telco_code = 'onyx' THEN if(forwarded_id IS NULL, 'unconfirmed', 'billed')
         ELSE 'unrouted'
     END AS status,
-    if(status = 'billed' AND is_actived = 1, if(lead_telco_code = 'jade', 300000, 450000), 0)::DECIMAL(20, 4) AS fee_no_vat,
+    if(status = 'billed' AND is_actived = 1, if(lead_telco_code = 'jade', 300000, 450000), 0)::DECIMAL(20, 4)
+        AS fee_no_vat,
     (fee_no_vat * 1.1)::DECIMAL(20, 4) AS fee_w_vat
 FROM applications
 JOIN application_lead_match USING (application_id)
 LEFT JOIN (SELECT DISTINCT forwarded_id FROM gateway_lead_ids) ON forwarded_id = telco_lead_id
 WHERE sms_offer_check = 'GET_SMS_OFFER' AND card_active_date IS NOT NULL
-    AND (is_actived = 1 OR date_trunc('month', uw_approved_date) + INTERVAL 3 MONTH = date_trunc('month', card_active_date))
+    AND (is_actived = 1 OR date_trunc('month', uw_approved_date) + INTERVAL 3 MONTH = date_trunc('month',
+        card_active_date))

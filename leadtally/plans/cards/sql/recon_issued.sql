@@ -2,7 +2,8 @@
 SELECT
     application_id, lead_unique_token, cif, card_no,
     smv_card_category AS card_name,
-    CASE WHEN contains(smv_card_category, 'SILVER') THEN 'SILVER' WHEN contains(smv_card_category, 'GOLD') THEN 'GOLD' END
+    CASE WHEN contains(smv_card_category, 'SILVER') THEN 'SILVER' WHEN contains(smv_card_category,
+        'GOLD') THEN 'GOLD' END
         AS card_class,
     strftime(timezone('UTC', smv_issued_at), '%Y-%m') AS issue_month,
     timezone('UTC', smv_issued_at)::DATE AS issued_date,

@@ -3,7 +3,8 @@ WITH disputed AS (
     SELECT DISTINCT telco_lead_id AS disputed_id
     FROM application_lead_match
     JOIN applications USING (application_id)
-    WHERE match_key = 'id_and_phone' AND lead_id IS NULL AND lead_telco_code = 'onyx' AND sms_offer_check = 'GET_SMS_OFFER'
+    WHERE match_key = 'id_and_phone' AND lead_id IS NULL AND lead_telco_code = 'onyx'
+        AND sms_offer_check = 'GET_SMS_OFFER'
 )
 SELECT
     disputed_id, request_id, lead_id,

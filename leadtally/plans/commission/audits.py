@@ -7,7 +7,7 @@ from leadtally.functions.dates import utc_day
 from leadtally.functions.money import MONEY, MONEY_TOTAL, total, with_vat
 from leadtally.functions.pricing import price_percent
 from leadtally.operators.matching import match_exact
-from leadtally.operators.summaries import summarize, with_total
+from leadtally.operators.summaries import fee_summary, summarize, with_total
 from leadtally.plans.commission.settlement import band_rate, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
 from leadtally.sources.lake import Lake
@@ -28,6 +28,11 @@ def fee_variance(priced: DataFrame) -> DataFrame:
     )
 
 
+def band_summary(priced: DataFrame) -> DataFrame:
+    """The loans and the billed net and gross fee per month and band, with a total per month."""
+    return fee_summary(priced, ["statement_month"], ["product_code"])
+
+
 def band_repairs(priced: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
     """The lines whose band was contradicted, and whether the lead they moved to is a plausible one."""
     unrepaired_price = price_percent("loan_amount", band_rate("matched_band", terms))
@@ -81,7 +86,7 @@ def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms =
         reason.alias("reason"),
         F.when(F.col("own_lead"), days_off).alias("days_off"),
     )
-    return explained.dropna(subset="reason")
+    return explained.where("reason IS NOT NULL")
 
 
 def commission_fee_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +94,11 @@ def commission_fee_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_variance(read_priced(Lake(spark, data_dir)))
 
 
+def commission_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lender is billed per month and score band, net and gross."""
+    return band_summary(read_priced(Lake(spark, data_dir)))
+
+
 def commission_band_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim whose band contradicted its lead: the lead that replaced it, and what that did to the fee."""
     return band_repairs(read_priced(Lake(spark, data_dir)))

@@ -7,7 +7,6 @@ from leadtally.functions.money import MONEY_TOTAL, total, vat, with_vat
 from leadtally.operators.conform import to_layout
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.operators.statements import statement
-from leadtally.operators.summaries import fee_summary
 from leadtally.plans.commission import audits
 from leadtally.plans.commission.settlement import price_lines, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
@@ -43,7 +42,7 @@ def detail_report(priced: DataFrame, rules: RuleBook) -> Report:
 def appendices(detail: DataFrame) -> DataFrame:
     """One numbered statement per month and route. Each footer is rounded by itself, so they need not add up."""
     keys = ["statement_month", "route"]
-    lines = detail.select(*keys, "line_id", "batch_date", "product_name", "contract_no", F.col("commission").alias("amount"))
+    lines = detail.selectExpr(*keys, "line_id", "batch_date", "product_name", "contract_no", "commission AS amount")
     footers = {
         "TOTAL": {"amount": F.bround(total("amount")).cast(MONEY_TOTAL)},
         "VAT": {"amount": vat(total("amount"), decimals=0)},
@@ -71,7 +70,7 @@ def recon_commission(
     reports = {
         "ledger": Report(ledger),
         "detail": detail_report(priced, lake.rules),
-        "band_summary": Report(fee_summary(priced, ["statement_month"], ["product_code"])),
+        "band_summary": Report(audits.band_summary(priced)),
         "fee_variance": Report(audits.fee_variance(priced)),
         "band_coverage": Report(audits.band_coverage(priced)),
         "unmatched": Report(audits.unmatched_lines(lines, lake["leads"], terms)),

@@ -39,14 +39,14 @@ class ContractRegister:
     def merge(self, lines: DataFrame) -> None:
         """Merge a batch of lines, of current and superseded deliveries alike."""
         entries = to_layout(lines.withColumn("first_delivered_at", F.col("delivered_at")), STORED_SCHEMA)
-        unnumbered = lines.where("contract_no IS NULL")
-        run_concurrently(self._spark, [partial(self._newest.merge, entries), partial(self._set_aside.merge, unnumbered)])
+        set_aside = partial(self._set_aside.merge, lines.where("contract_no IS NULL"))
+        run_concurrently(self._spark, [partial(self._newest.merge, entries), set_aside])
 
     def contracts(self) -> DataFrame:
         """Each contract's newest line. It is ``withdrawn`` if no delivery in force lists it."""
         stored = self._newest.read()
         in_force = deliveries_in_force(stored).withColumnRenamed("delivered_at", "in_force_at")
-        lines = stored.dropna(subset="contract_no").join(broadcast_if_small(in_force), "statement_month")
+        lines = stored.where("contract_no IS NOT NULL").join(broadcast_if_small(in_force), "statement_month")
         return last_in_sequence(
             lines,
             ["contract_no"],

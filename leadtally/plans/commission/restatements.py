@@ -30,10 +30,10 @@ def restatements(claims: DataFrame) -> DataFrame:
     neighbours = {"previous_at": F.lag("delivered_at").over(in_order), "next_at": F.lead("delivered_at").over(in_order)}
     succession = claims.select(*delivery).distinct().withColumns(neighbours).dropna(how="all", subset=list(neighbours))
 
-    lines = claims.dropna(subset="contract_no").join(broadcast_if_small(succession), delivery)
+    lines = claims.where("contract_no IS NOT NULL").join(broadcast_if_small(succession), delivery)
     contracts = last_in_sequence(lines, [*delivery, *neighbours, "contract_no"], ["line_id"])
-    earlier = contracts.dropna(subset="next_at").withColumn("delivered_at", F.col("next_at"))
-    later = contracts.dropna(subset="previous_at")
+    earlier = contracts.where("next_at IS NOT NULL").withColumn("delivered_at", F.col("next_at"))
+    later = contracts.where("previous_at IS NOT NULL")
     return outer_diff(earlier, later, [*delivery, "contract_no"], MATERIAL_CELLS).select(
         *delivery,
         "contract_no",

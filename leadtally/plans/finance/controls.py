@@ -12,7 +12,7 @@ from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.tiered import claims as tiered
-from leadtally.plans.tiered.settlement import match_claims, read_candidates
+from leadtally.plans.tiered.settlement import read_matched_lines
 from leadtally.sources.lake import Lake
 
 BILLED = "billed"
@@ -56,9 +56,8 @@ def channel_fates(lake: Lake) -> DataFrame:
 
 def tiered_fates(lake: Lake) -> DataFrame:
     """What became of the tiered lender's current lines."""
-    matched = match_claims(tiered.conform_claims(tiered.read_lines(lake)), read_candidates(lake), lake.rules)
     billed = [rule("billed_without_lead", status=tiered.OK, lead_id=None), rule(BILLED, status=tiered.OK)]
-    return _with_fate(matched, override("status", billed))
+    return _with_fate(read_matched_lines(lake), override("status", billed))
 
 
 def contracts_billed_twice(spark: SparkSession, data_dir: str) -> DataFrame:

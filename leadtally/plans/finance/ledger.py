@@ -1,10 +1,10 @@
 """The six billing jobs, and how each one's rows map to one ledger layout."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import month_label, utc_day
@@ -106,6 +106,11 @@ CARD_JOBS = (
 BILLING_JOBS = {job.name: job for job in (*LOAN_JOBS, *CARD_JOBS)}
 
 
-def loan_ledger(lake: Lake) -> DataFrame:
-    """The rows of the three loan partners over all months, in the ledger layout."""
-    return union_all(run_concurrently(lake.spark, (partial(job.entries, lake) for job in LOAN_JOBS)))
+def ledger_of(lake: Lake, jobs: Iterable[BillingJob]) -> DataFrame:
+    """The rows of some jobs over all months, in the ledger layout."""
+    return union_all(run_concurrently(lake.spark, (partial(job.entries, lake) for job in jobs)))
+
+
+def consolidated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billed loan, lead and card of all six jobs in one layout, as it stands now and without closing a month."""
+    return ledger_of(Lake(spark, data_dir), BILLING_JOBS.values())

@@ -11,7 +11,7 @@ from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_exact
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission.terms import TERMS as COMMISSION_TERMS
-from leadtally.plans.finance.ledger import loan_ledger
+from leadtally.plans.finance.ledger import LOAN_JOBS, ledger_of
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.plans.multichannel.terms import TERMS as CHANNEL_TERMS
@@ -102,16 +102,16 @@ def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_PARTNER
 def revenue_by_marketing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the marketing sources by the fees they earned each month across the three loan partners."""
     lake = Lake(spark, data_dir)
-    return source_ranking(attach_source(loan_ledger(lake), lake["lead_trails"], lake.rules))
+    return source_ranking(attach_source(ledger_of(lake, LOAN_JOBS), lake["lead_trails"], lake.rules))
 
 
 def lead_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's sent leads to billing, with the fee earned per lead sent."""
     lake = Lake(spark, data_dir)
-    return conversion_funnel(lake["leads"], loan_ledger(lake))
+    return conversion_funnel(lake["leads"], ledger_of(lake, LOAN_JOBS))
 
 
 def cross_lender_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the billed loans and cards whose phone also converted with another partner in the thirty days before."""
     lake = Lake(spark, data_dir)
-    return with_neighbours(stage(conversions(loan_ledger(lake), lake["leads"], lake.rules)))
+    return with_neighbours(stage(conversions(ledger_of(lake, LOAN_JOBS), lake["leads"], lake.rules)))

@@ -12,5 +12,6 @@ SELECT
     min(c.disbursed_date - n.disbursed_date)::INT AS days_since_nearest
 FROM converted c
 JOIN converted n
-    ON n.normal_phone = c.normal_phone AND n.partner <> c.partner AND c.disbursed_date - n.disbursed_date BETWEEN 0 AND 30
+    ON n.normal_phone = c.normal_phone AND n.partner <> c.partner
+        AND c.disbursed_date - n.disbursed_date BETWEEN 0 AND 30
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH delivered AS (
     UNION ALL SELECT 'tiered', 40, statement_month, delivered_at FROM tiered_claims
     UNION ALL SELECT 'multichannel', 45, statement_month, delivered_at FROM channel_claims
 ), dated AS (
-    SELECT *, timezone('UTC', delivered_at)::DATE AS run_day, date_trunc('month', run_day - offset_days)::DATE AS first_day
+    SELECT *, timezone('UTC', delivered_at)::DATE AS run_day,
+        date_trunc('month', run_day - offset_days)::DATE AS first_day
     FROM delivered
 )
 SELECT

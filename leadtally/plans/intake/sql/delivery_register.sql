@@ -10,7 +10,8 @@ WITH envelopes AS (
     FROM lead_feedback
     UNION ALL
     SELECT 'channel_claims', statement_month, telco, delivered_at, line_id,
-        coalesce(lead_id::TEXT, phone_number, no_of_days::TEXT, loanamount::TEXT, disburse_date::TEXT, fee_non_vat::TEXT,
+        coalesce(lead_id::TEXT, phone_number, no_of_days::TEXT, loanamount::TEXT, disburse_date::TEXT,
+            fee_non_vat::TEXT,
             fee_vat::TEXT)
     FROM channel_claims
     UNION ALL

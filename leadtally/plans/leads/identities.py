@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadtally.functions.dates import utc_day
+from leadtally.operators.dedup import duplicates, latest_per_key
 from leadtally.operators.graph import MAX_EDGES_PER_TASK, connected_components
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
@@ -13,7 +15,7 @@ from leadtally.sources.scratch import stage
 
 
 def phone_spellings(phones: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each distinct ``phone_number`` with its current form, the rule applied, and how many spellings share that form."""
+    """Each distinct ``phone_number`` with its current form, the rule applied, and how many share that form."""
     normalized = phones.dropna().distinct().withColumn("normal_phone", rules.normal_phone("phone_number"))
 
     # A current form has at most one spelling per prefix rule, so these partitions are tiny.
@@ -21,6 +23,20 @@ def phone_spellings(phones: DataFrame, rules: RuleBook) -> DataFrame:
     return normalized.withColumns({"rule_id": rules.phone_rule_id("phone_number"), "spellings": spellings})
 
 
+def tied_latest_leads(leads: DataFrame, rules: RuleBook) -> DataFrame:
+    """The leads of a phone's latest send day with a lender, where that day has more than one."""
+    keys = ["bank_code", "normal_phone"]
+    sent = leads.where("was_sent AND sent_at IS NOT NULL").select(
+        "bank_code",
+        rules.normal_phone("phone_number").alias("normal_phone"),
+        utc_day("sent_at").alias("sent_date"),
+        "lead_id",
+        "score",
+        "bound_code",
+    )
+    return duplicates(stage(latest_per_key(sent, keys, "sent_date").distinct()), keys)
+
+
 def identity_clusters(leads: DataFrame, rules: RuleBook, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Group the leads that reach each other through shared phones and national ids, over any number of steps.
 
@@ -38,15 +54,15 @@ def identity_clusters(leads: DataFrame, rules: RuleBook, max_edges_per_task: int
         .distinct()
     )
     phones, nids = (
-        summarize(identities.dropna(subset=kind), [kind], anchor=F.min("lead_id")) for kind in ("phone", "nid")
+        summarize(identities.where(F.isnotnull(kind)), [kind], anchor=F.min("lead_id")) for kind in ("phone", "nid")
     )
     anchored = lookup(identities, phones.withColumnRenamed("anchor", "phone_anchor"), ["phone"])
     anchored = lookup(anchored, nids.withColumnRenamed("anchor", "nid_anchor"), ["nid"])
     anchored = stage(anchored.select("lead_id", "phone_anchor", "nid_anchor"))
 
     components = connected_components(anchored.select("phone_anchor", "nid_anchor").dropna(), max_edges_per_task)
-    members = lookup(anchored.withColumn("node", F.coalesce("phone_anchor", "nid_anchor", "lead_id")), components, ["node"])
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    placed = anchored.withColumn("node", F.coalesce("phone_anchor", "nid_anchor", "lead_id"))
+    members = lookup(placed, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
     # Every phone and id has exactly one anchor, so counting anchors counts distinct values.
     clusters = summarize(
@@ -67,6 +83,12 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return phone_spellings(phones, lake.rules)
 
 
+def same_day_lead_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads among which a match by phone can choose only by id, because they were sent on the same day."""
+    lake = Lake(spark, data_dir)
+    return tied_latest_leads(lake["leads"], lake.rules)
+
+
 def borrower_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead, with the person or ring it belongs to and that cluster's leads, phones and national ids."""
     lake = Lake(spark, data_dir)

@@ -18,7 +18,7 @@ DEFAULT_SOURCE = "Others"
 
 def counted_trails(trails: DataFrame) -> DataFrame:
     """Each lead's latest loan request, which is the one whose tags count."""
-    tagged = trails.dropna(subset="lead_id").select("lead_id", "loan_id", *TAGS)
+    tagged = trails.where("lead_id IS NOT NULL").select("lead_id", "loan_id", *TAGS)
     return last_in_sequence(tagged, ["lead_id"], ["loan_id"])
 
 

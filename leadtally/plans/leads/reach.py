@@ -44,15 +44,17 @@ def borrower_reach(leads: DataFrame) -> DataFrame:
 
 def frequent_identities(leads: DataFrame) -> DataFrame:
     """The phones and national ids on at least :data:`FREQUENT_SHARE` of the rows; none on under half of that."""
-    identities = describe_leads(leads).select(F.col("phone_number").alias("phone"), "nid")
-    values = identities.select(F.explode(F.create_map(F.lit("phone"), "phone", F.lit("nid"), "nid")).alias("kind", "value"))
+    identities = F.create_map(F.lit("phone"), "phone_number", F.lit("nid"), "nid")
+    values = describe_leads(leads).select(F.explode(identities).alias("kind", "value")).dropna()
     groups = summarize(
-        values.dropna().withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS),
+        values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS),
         ["kind", "merge_group"],
         sketch=F.expr(f"approx_top_k_accumulate(value, {COUNTERS})"),
         rows=F.count("*"),
     )
-    merged = summarize(groups, ["kind"], sketch=F.expr(f"approx_top_k_combine(sketch, {COUNTERS})"), total_rows=F.sum("rows"))
+    merged = summarize(
+        groups, ["kind"], sketch=F.expr(f"approx_top_k_combine(sketch, {COUNTERS})"), total_rows=F.sum("rows")
+    )
 
     # Cutting at three quarters of the share leaves room for the sketch's error on either side.
     cut_off = 0.75 * FREQUENT_SHARE

@@ -10,7 +10,8 @@ WITH fields AS (
 )
 SELECT
     lead_id,
-    coalesce(score, CASE WHEN regexp_matches(score_range, '^[0-9]{3}') THEN score_range[1:3]::INT END) AS effective_score,
+    coalesce(score, CASE WHEN regexp_matches(score_range, '^[0-9]{3}') THEN score_range[1:3]::INT END)
+        AS effective_score,
     details ->> '$.province' AS province,
     details ->> '$.id_card_number' AS nid,
     coalesce((details ->> '$.recycled') = 'true', false) AS recycled,

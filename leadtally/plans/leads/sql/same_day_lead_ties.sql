@@ -1,0 +1,11 @@
+-- The leads of each phone's latest send day per lender, where there are several.
+WITH latest AS (
+    SELECT bank_code, normal_phone, sent_day AS sent_date, lead_id, score, bound_code
+    FROM distinct_leads
+    JOIN normalize_phones USING (phone_number)
+    WHERE was_sent AND sent_at IS NOT NULL AND bank_code IS NOT NULL
+    QUALIFY sent_day = max(sent_day) OVER (PARTITION BY bank_code, normal_phone)
+)
+SELECT *, count(*) OVER (PARTITION BY bank_code, normal_phone) AS group_size
+FROM latest
+QUALIFY group_size > 1

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_day
 from leadtally.functions.money import VAT_RATE, ratio
 from leadtally.functions.pricing import fee_rate, price_percent
+from leadtally.functions.rules import override, rule
 from leadtally.operators.conform import union_all
 from leadtally.operators.dedup import duplicates
 from leadtally.operators.deliveries import latest_delivery
-from leadtally.operators.joins import lookup
+from leadtally.operators.joins import lookup, semi_or
 from leadtally.operators.matching import match_exact
 from leadtally.operators.summaries import repeat_profile, summarize
 from leadtally.plans.multichannel.settlement import (
@@ -20,6 +21,7 @@ from leadtally.plans.multichannel.settlement import (
     read_loans,
     read_verdicts,
     sent_leads,
+    within_window,
 )
 from leadtally.plans.multichannel.terms import TERMS, ChannelTerms
 from leadtally.sources.lake import Lake
@@ -63,9 +65,17 @@ def claim_audit(billable: DataFrame, leads: DataFrame, terms: ChannelTerms = TER
     return audited.where("fee_differs OR vat_differs OR days_differ")
 
 
+def billed_verdicts(verdicts: DataFrame, loans: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
+    """The verdicts on billed leads. A lead that got a loan counts as accepted, whatever the lender said of it."""
+    in_time = loans.where(within_window(terms)).withColumnRenamed("statement_month", "billing_month")
+    billed = semi_or(verdicts, in_time, ["billing_month", "lead_id"], F.col("telco") == terms.per_lead_carrier)
+    settled = override("qualify_flag", [rule(ACCEPTED, telco=tuple(terms.per_loan_carriers))])
+    return billed.withColumns({"settled_flag": settled, "overruled": ~F.equal_null(settled, "qualify_flag")})
+
+
 def verdict_rates(feedback: DataFrame, leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     """Count the current verdicts by kind, per month, carrier and channel."""
-    lines = latest_delivery(feedback).dropna(subset="lead_id")
+    lines = latest_delivery(feedback).where("lead_id IS NOT NULL")
     channels = classify_leads(leads, terms).select("lead_id", "channel")
     accepted, rejected = (F.count_if(F.col("qualify_flag") == verdict) for verdict in (ACCEPTED, REJECTED))
     return summarize(
@@ -93,6 +103,12 @@ def channel_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_audit(billable_loans(read_loans(lake), read_verdicts(lake)), lake["leads"])
 
 
+def channel_billed_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts behind the ledger, marking the leads that the lender turned down and then lent to."""
+    lake = Lake(spark, data_dir)
+    return billed_verdicts(read_verdicts(lake), read_loans(lake))
+
+
 def feedback_verdicts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leads the lender accepts, rejects or has seen before, by month, carrier and channel."""
     lake = Lake(spark, data_dir)

@@ -51,7 +51,7 @@ def fee_summaries(priced: DataFrame) -> DataFrame:
         .when(on_web & (carrier == "onyx"), "web_onyx")
         .when(~on_web & (carrier == "jade"), "jade")
     )
-    tagged = priced.withColumn("summary", F.explode(F.array(F.lit("all"), own_summary))).dropna(subset="summary")
+    tagged = priced.withColumn("summary", F.explode(F.array(F.lit("all"), own_summary))).where("summary IS NOT NULL")
     group_value = F.when(F.col("summary") == "jade", month_label("batch_date")).otherwise(F.col("score_range"))
     return fee_summary(tagged.withColumn("group_value", group_value), ["statement_month", "summary"], ["group_value"])
 
@@ -83,7 +83,7 @@ def invoices(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     A line's fee is the sum of its ledger rows. The unit price and the rate beside it come from the same price list.
     """
     invoice = ["statement_month", "scheme"]
-    invoiced = priced.withColumn("scheme", decode(route(terms), INVOICE_SCHEMES)).dropna(subset="scheme")
+    invoiced = priced.withColumn("scheme", decode(route(terms), INVOICE_SCHEMES)).where("scheme IS NOT NULL")
     per_lead, per_amount = F.col("scheme") == PER_LEAD, F.col("scheme") == PER_AMOUNT
     items = summarize(
         invoiced,

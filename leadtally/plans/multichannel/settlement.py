@@ -54,17 +54,17 @@ def verdicts_in_reach(feedback: DataFrame, billing_months: DataFrame, terms: Cha
     """
     per_loan = F.col("telco").isin(list(terms.per_loan_carriers))
     per_lead = (F.col("telco") == terms.per_lead_carrier) & (F.col("qualify_flag") == ACCEPTED)
+    reach = F.when(per_loan, terms.lookback_months).otherwise(0)
     reaching = (
         latest_delivery(feedback)
         .where(F.isnotnull("lead_id") & (per_loan | per_lead))
-        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.when(per_loan, terms.lookback_months).otherwise(0))))
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), reach)))
         .withColumn("calendar_month", F.add_months(F.trunc("statement_month", "month"), F.col("months_back")))
     )
-    calendar = billing_months.toDF("billing_month").distinct().withColumn("calendar_month", F.trunc("billing_month", "month"))
-    return (
-        reaching.join(broadcast_if_small(calendar), "calendar_month")
-        .where(per_loan | (F.col("billing_month") == F.col("statement_month")))
-        .select("billing_month", "line_id", "statement_month", "months_back", "telco", "lead_id", "qualify_flag", "reason")
+    calendar = billing_months.toDF("billing_month").withColumn("calendar_month", F.trunc("billing_month", "month"))
+    in_reach = reaching.join(broadcast_if_small(calendar.distinct()), "calendar_month")
+    return in_reach.where(per_loan | (F.col("billing_month") == F.col("statement_month"))).select(
+        "billing_month", "line_id", "statement_month", "months_back", "telco", "lead_id", "qualify_flag", "reason"
     )
 
 
@@ -86,7 +86,7 @@ def read_loans(lake: Lake, months: list[str] | None = None) -> DataFrame:
 def within_window(terms: ChannelTerms = TERMS) -> Column:
     """Whether a loan's day count, which is the lender's own, is within its carrier's window; null without terms."""
     days = F.col("no_of_days")
-    in_time = {name: carrier.to_whole_days(days) <= carrier.max_days for name, carrier in terms.per_loan_carriers.items()}
+    in_time = {carrier: loan.to_whole_days(days) <= loan.max_days for carrier, loan in terms.per_loan_carriers.items()}
     return ~F.isnan(days) & decode("telco", in_time)
 
 

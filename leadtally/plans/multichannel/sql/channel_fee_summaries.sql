@@ -2,9 +2,11 @@
 WITH tagged AS (
     SELECT *, 'all' AS summary, score_range AS group_value FROM recon_multichannel
     UNION ALL
-    SELECT *, 'web_' || telco_code, score_range FROM recon_multichannel WHERE channel = 'WEB' AND telco_code IN ('ruby', 'onyx')
+    SELECT *, 'web_' || telco_code, score_range
+    FROM recon_multichannel WHERE channel = 'WEB' AND telco_code IN ('ruby', 'onyx')
     UNION ALL
-    SELECT *, 'jade', strftime(batch_date, '%Y-%m') FROM recon_multichannel WHERE channel <> 'WEB' AND telco_code = 'jade'
+    SELECT *, 'jade', strftime(batch_date, '%Y-%m')
+    FROM recon_multichannel WHERE channel <> 'WEB' AND telco_code = 'jade'
 )
 SELECT
     statement_month, summary,

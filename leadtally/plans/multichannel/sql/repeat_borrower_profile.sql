@@ -1,6 +1,7 @@
 -- The national ids that were sent to the lender more than once.
 WITH sent AS (
-    SELECT *, details ->> '$.id_card_number' AS nid, strftime(timezone('UTC', sent_at), '%Y-%m-%d %H:%M:%S') AS sent_text
+    SELECT *, details ->> '$.id_card_number' AS nid,
+        strftime(timezone('UTC', sent_at), '%Y-%m-%d %H:%M:%S') AS sent_text
     FROM distinct_leads
     WHERE bank_code = 'birch' AND was_sent
 )

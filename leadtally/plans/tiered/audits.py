@@ -46,7 +46,7 @@ def band_violations(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame
         matched.withColumn("checked_band", F.when(F.col("product_type") == CARD, CARD).otherwise(_loan_band(terms)))
         .select("line_id", "statement_month", "lead_id", "model_version", "checked_band", "effective_score")
         .withColumn("direction", F.when(score < lowest, "below").when(score > highest, "above"))
-        .dropna(subset="direction")
+        .where("direction IS NOT NULL")
     )
 
 

@@ -77,9 +77,8 @@ def price_claims(conformed: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
     """The readable claims, with ``fee_gross`` and the net ``commission`` for the band that the lender claims."""
     return (
         conformed.where(F.col("status") == OK)
-        .select(*CLAIM_COLUMNS, gross_fee("score_band", terms).alias("fee_gross"))
+        .withColumn("fee_gross", gross_fee("score_band", terms))
         .withColumn("commission", without_vat("fee_gross").cast(MONEY))
-        .drop("status")
     )
 
 

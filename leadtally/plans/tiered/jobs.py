@@ -10,8 +10,8 @@ from leadtally.operators.deliveries import is_blank
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.tiered import audits, claims
-from leadtally.plans.tiered.reports import printed_statements, product_summary
-from leadtally.plans.tiered.settlement import match_claims, read_candidates, to_ledger
+from leadtally.plans.tiered.reports import printed_statements, product_summary, receiver_summary
+from leadtally.plans.tiered.settlement import read_matched_lines, to_ledger
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
@@ -61,16 +61,16 @@ def recon_tiered(
     """Settle the lender's loans and cards, publish the ledger with its details and audits, and return the ledger."""
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "statement_month", lake["tiered_claims"])
-    conformed = claims.conform_claims(claims.read_lines(lake, months), terms)
-    matched = match_claims(claims.price_claims(conformed, terms), read_candidates(lake, months, terms), lake.rules)
-    matched = stage(attach_source(matched, lake["lead_trails"], lake.rules))
+    lines = stage(attach_source(read_matched_lines(lake, months, terms), lake["lead_trails"], lake.rules))
+    matched = claims.price_claims(lines, terms)
 
     ledger = to_ledger(matched, terms)
     outputs = {
         "ledger": Report(ledger),
         "detail": Report(matched.select(*DETAIL_COLUMNS), split_by="product_type", sections=(LOAN, CARD)),
         "fee_summary": Report(product_summary(matched)),
-        "quarantine": Report(claims.quarantined(conformed)),
+        "fee_by_receiver": Report(receiver_summary(matched)),
+        "quarantine": Report(claims.quarantined(lines)),
         "repeated_contracts": Report(audits.repeated_contracts(matched)),
         "unmatched_rate": Report(audits.unmatched_rate(matched, terms)),
         "band_violations": Report(audits.band_violations(matched, terms)),

@@ -7,6 +7,7 @@ from leadtally.functions.money import format_money, ratio, total, without_vat
 from leadtally.operators.statements import statement
 from leadtally.operators.summaries import label_total, summarize, with_total
 from leadtally.plans.tiered.claims import read_claims
+from leadtally.plans.tiered.settlement import read_matched
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
 
@@ -27,6 +28,18 @@ def product_summary(claims: DataFrame) -> DataFrame:
     return label_total(summary, "product_type")
 
 
+def receiver_summary(matched: DataFrame) -> DataFrame:
+    """Fees per month, product type and the lender's unit that received the lead, with a total."""
+    return with_total(
+        matched,
+        ["statement_month"],
+        ["receiver", "product_type"],
+        claims=F.count("*"),
+        fee_gross=total("fee_gross"),
+        fee_net=without_vat(total("fee_gross")),
+    )
+
+
 def printed_statements(claims: DataFrame) -> DataFrame:
     """One numbered statement per month and product type, in local formats and without personal data."""
     keys = ["statement_month", "product_type"]
@@ -68,6 +81,11 @@ def tiered_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_summary(read_claims(Lake(spark, data_dir)))
 
 
+def tiered_fee_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fees divide between the lender's head office and its third-party sellers. No lead means no receiver."""
+    return receiver_summary(read_matched(Lake(spark, data_dir)))
+
+
 def cross_sell_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, per month, one person takes more than one product from the lender."""
     lake = Lake(spark, data_dir)

@@ -1,8 +1,10 @@
 """Finding the lead behind each tiered claim, by phone and then by national id."""
 
+import json
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_day, utc_midnight
@@ -10,13 +12,13 @@ from leadtally.functions.money import ratio
 from leadtally.functions.rules import decide, override, rule
 from leadtally.operators.conform import to_layout
 from leadtally.operators.deliveries import deliveries_in_force
-from leadtally.operators.joins import broadcast_if_small, lookup
+from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_waterfall
 from leadtally.operators.periods import in_period
-from leadtally.operators.summaries import summarize
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
-from leadtally.plans.tiered.claims import read_claims
+from leadtally.plans.tiered.claims import conform_claims, price_claims, read_lines
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
 
@@ -29,16 +31,18 @@ LEDGER_SCHEMA = """
 """
 
 
-def lookback_calendar(lines: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
-    """For each ``sent_date``, the statement ``months`` whose window holds it.
+def lookback_windows(lines: DataFrame, terms: TieredTerms = TERMS) -> list[Row]:
+    """Each statement ``month`` with the ``first_day`` and ``last_day`` of its leads; the calendar bounds this list.
 
     A window runs from the lookback before the day of the statement's latest delivery to the end of its month.
     """
-    earliest = F.lit(terms.sent_after + timedelta(days=1))
-    start = F.greatest(F.date_sub(utc_day("delivered_at"), terms.lookback_days), earliest)
-    end = F.last_day("statement_month")
-    days = deliveries_in_force(lines).where(start <= end).withColumn("sent_date", F.explode(F.sequence(start, end)))
-    return summarize(days, ["sent_date"], months=F.collect_list("statement_month"))
+    lookback_start = F.date_sub(utc_day("delivered_at"), terms.lookback_days)
+    windows = deliveries_in_force(lines).select(
+        F.col("statement_month").alias("month"),
+        F.greatest(lookback_start, F.lit(terms.sent_after + timedelta(days=1))).alias("first_day"),
+        F.last_day("statement_month").alias("last_day"),
+    )
+    return windows.collect()
 
 
 def eligible_leads(leads: DataFrame, first_day: date, last_day: date, terms: TieredTerms = TERMS) -> DataFrame:
@@ -57,9 +61,10 @@ def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms:
     A lead is the latest until the phone's next eligible day. That is worked out once per phone and day, so the log is
     not repeated for every month, and even a broker's phone gives the window only one row per calendar day.
     """
-    calendar = broadcast_if_small(lookback_calendar(lines, terms))
-    first_day, last_day = calendar.agg(F.min("sent_date"), F.max("sent_date")).first()
-    eligible = eligible_leads(leads, first_day or terms.sent_after, last_day or terms.sent_after, terms).select(
+    windows = lookback_windows(lines, terms)
+    first_day = min((window.first_day for window in windows), default=terms.sent_after)
+    last_day = max((window.last_day for window in windows), default=terms.sent_after)
+    eligible = eligible_leads(leads, first_day, last_day, terms).select(
         "lead_id",
         rules.normal_phone("phone_number").alias("normal_phone"),
         "sent_date",
@@ -73,13 +78,11 @@ def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms:
         "model_version",
     )
     phone_day = ["normal_phone", "sent_date"]
-    still_latest = F.filter("months", lambda month: F.isnull("next_day") | (F.col("next_day") > F.last_day(month)))
     standing = (
         eligible.select(*phone_day)
         .distinct()
         .withColumn("next_day", F.lead("sent_date").over(Window.partitionBy("normal_phone").orderBy("sent_date")))
-        .join(calendar, "sent_date")
-        .select(*phone_day, still_latest.alias("months"))
+        .select(*phone_day, _months_as_latest(windows).alias("months"))
         .where(F.size("months") > 0)
     )
     return one_per_lead(lookup(eligible, standing, phone_day, "inner"))
@@ -97,9 +100,20 @@ def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> D
     return match_waterfall(normalized, candidates, MATCH_TIERS)
 
 
-def read_matched(lake: Lake, months: list[str] | None = None) -> DataFrame:
-    """The priced claims of some or all months, each with its lead."""
-    return match_claims(read_claims(lake, months), read_candidates(lake, months), lake.rules)
+def read_matched_lines(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+    """The current lines of some or all months, readable or not, each with its status and its lead."""
+    lines, candidates = run_concurrently(
+        lake.spark, [partial(read_lines, lake, months), partial(read_candidates, lake, months, terms)]
+    )
+    return match_claims(conform_claims(lines, terms), candidates, lake.rules)
+
+
+def read_matched(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+    """The priced claims of some or all months, each with its lead.
+
+    The few unreadable lines are dropped after the match. A filter before it would parse every cell several times.
+    """
+    return price_claims(read_matched_lines(lake, months, terms), terms)
 
 
 def sale_type() -> Column:
@@ -136,3 +150,15 @@ def tiered_waterfall_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_matched(Lake(spark, data_dir)).select(
         "line_id", "statement_month", "normal_phone", "match_tier", "lead_id", "sent_date", "candidates"
     )
+
+
+def _months_as_latest(windows: list[Row]) -> Column:
+    """The months whose window holds ``sent_date`` and ends before ``next_day``."""
+
+    def is_latest_in(window: Column) -> Column:
+        not_replaced = F.isnull("next_day") | (F.col("next_day") > window["last_day"])
+        return F.col("sent_date").between(window["first_day"], window["last_day"]) & not_replaced
+
+    as_text = json.dumps([window.asDict() for window in windows], default=date.isoformat)
+    every_window = F.from_json(F.lit(as_text), "array<struct<month: date, first_day: date, last_day: date>>")
+    return F.filter(every_window, is_latest_in)["month"]

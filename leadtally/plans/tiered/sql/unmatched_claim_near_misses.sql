@@ -17,12 +17,14 @@ WITH unmatched AS (
     SELECT *, count(*) OVER (PARTITION BY line_id) AS near
     FROM compared
     WHERE by_phone OR by_nid
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY by_nid DESC, by_phone DESC, sent_date DESC, lead_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY line_id
+        ORDER BY by_nid DESC, by_phone DESC, sent_date DESC, lead_id DESC) = 1
 )
 SELECT
     line_id, statement_month,
     coalesce(near, 0) AS near_leads,
     lead_id,
-    CASE WHEN by_nid AND by_phone THEN 'both' WHEN by_nid THEN 'nid' WHEN by_phone THEN 'phone' ELSE 'none' END AS evidence
+    CASE WHEN by_nid AND by_phone THEN 'both' WHEN by_nid THEN 'nid' WHEN by_phone THEN 'phone' ELSE 'none' END
+        AS evidence
 FROM unmatched
 LEFT JOIN best USING (line_id)
