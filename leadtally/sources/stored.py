@@ -93,16 +93,17 @@ class UpsertTable:
         self._combine = combine
         self._snapshot_every = snapshot_every
 
-    def merge(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge a batch. A stream passes its batch ``number``, so that a replayed batch is not counted twice."""
+    def merge(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Merge a batch and say whether it was new. A stream passes its batch ``number``, so a replay is skipped."""
         snapshot, pending = self._current_batches()
         last = max([*snapshot, *pending], default=-1)
         number = last + 1 if number is None else number
         if number <= last:
-            return
+            return False
         self._changes.write(self._combine(rows), number)
         if len(pending) + 1 >= self._snapshot_every:
             self._snapshots.write(self.read(), number)
+        return True
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge, one row per key."""

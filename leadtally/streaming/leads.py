@@ -43,7 +43,9 @@ class LeadVolume(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         """Replace the counts that have changed."""
-        self._counts.merge(batch, number)
+        if not self._counts.merge(batch, number):
+            # The state store advances only when a batch is computed, so a replayed one must run even so.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         """One row per day, lender, carrier and sender."""
