@@ -172,17 +172,6 @@ _ENTRY_POINTS = (
 )
 JOBS = {entry_point.__name__: entry_point for entry_point in _ENTRY_POINTS}
 
-# How many days before its scheduled run day the month lies that each monthly job settles.
-RUN_DAY_OFFSETS = {
-    "recon_commission": 25,
-    "recon_activation": 25,
-    "recon_cohort": 25,
-    "recon_tiered": 40,
-    "recon_multichannel": 45,
-    "recon_issued": 45,
-    "recon_dropoff": 45,
-}
-
 
 def purpose(name: str) -> str:
     """What a job is for, in one line."""

@@ -10,13 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from leadtally.catalog import JOBS, RUN_DAY_OFFSETS, purpose
+from leadtally.catalog import JOBS, purpose
 from leadtally.errors import InputError
 from leadtally.operators.conform import drop_empty_columns
 from leadtally.operators.periods import month_of_run
 from leadtally.plans.intake.workbooks import load_statement_archive
 from leadtally.plans.leads.extract import extract_sent_leads
 from leadtally.plans.multichannel.archive import repair_archive
+from leadtally.plans.partners import RUN_DAY_OFFSETS
 from leadtally.session import build_session
 from leadtally.sources.database import Database
 from leadtally.sources.lake import Lake
@@ -56,11 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
-    if args.run_day and args.name not in RUN_DAY_OFFSETS:
+    offset_days = RUN_DAY_OFFSETS.get(args.name.removeprefix("recon_"))
+    if args.run_day and offset_days is None:
         raise InputError(f"{args.name} does not take a run day")
     given = {
         "out_dir": args.out,
-        "months": month_of_run(args.run_day, RUN_DAY_OFFSETS[args.name]) if args.run_day else args.month,
+        "months": month_of_run(args.run_day, offset_days) if args.run_day else args.month,
         "jobs": args.job,
         "ids": scan_csv(spark, args.ids, "disputed_id bigint") if args.ids else None,
     }

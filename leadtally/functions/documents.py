@@ -1,6 +1,6 @@
 """Reading JSON text columns. Text that is null, invalid or not an object has no fields."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.functions import ColumnOrName, as_column
@@ -18,19 +18,16 @@ def json_flag(field: ColumnOrName) -> Column:
     return as_column(field).eqNullSafe("true")
 
 
-def explode_json_id(document: ColumnOrName, path: str) -> Column:
-    """Generator: the 64-bit id at a dotted path, a JSON integer or a string of digits. Rows without one are dropped.
+def with_json_id(rows: DataFrame, name: str, document: str, path: str) -> DataFrame:
+    """Keep the rows with a 64-bit id at a dotted path, a JSON integer or a string of digits, and add it as ``name``."""
+    # A generator's output is computed once. Filters on a plain column would each parse the document again.
+    parsed = rows.withColumn(name, F.explode(F.array(_value_at(document, path, "string"))))
 
-    A null filter in its place would be pushed below the projection, and parse every document twice.
-    """
-
-    def as_id(text: Column) -> Column:
-        # As text, the integer -5 and the junk "-5" look alike. Only those rare values are parsed again.
-        return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")).when(
-            text.startswith("-"), _value_at(document, path, "bigint")
-        )
-
-    return F.explode(F.array_compact(F.transform(F.array(_value_at(document, path, "string")), as_id)))
+    # As text, the integer -5 and the junk "-5" look alike. Only those rare values are parsed a second time.
+    text = F.col(name)
+    negative = F.when(text.startswith("-"), _value_at(document, path, "bigint"))
+    found = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")).otherwise(negative)
+    return parsed.withColumn(name, found).where(F.isnotnull(name))
 
 
 def json_text(document: ColumnOrName, path: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.functions.documents import explode_json_id
+from leadtally.functions.documents import with_json_id
 from leadtally.operators.audits import completeness
 from leadtally.operators.dedup import first_per_key
 from leadtally.operators.joins import lookup
@@ -25,14 +25,11 @@ def bridge_ids(application_log: DataFrame, requests: DataFrame) -> DataFrame:
 
     Billing uses the highest id, ``telco_lead_id``. The list of them all is built only if it is read.
     """
-    calls = application_log.where("kind = 'service' AND application_id IS NOT NULL").select(
-        "application_id", explode_json_id("result_data", "id").alias("request_id")
-    )
-    offers = requests.where("offer_result IS NOT NULL").select(
-        "request_id", explode_json_id("offer_result", "other.lead_id").alias("carrier_id")
-    )
+    calls = with_json_id(application_log.where("kind = 'service'"), "request_id", "result_data", "id")
+    offers = with_json_id(requests.where("offer_result IS NOT NULL"), "carrier_id", "offer_result", "other.lead_id")
+    links = lookup(calls, offers.select("request_id", "carrier_id"), ["request_id"], "inner")
     return summarize(
-        lookup(calls, offers, ["request_id"], "inner"),
+        links.where("application_id IS NOT NULL"),
         ["application_id"],
         telco_lead_id=F.max("carrier_id"),
         telco_lead_ids=F.sort_array(F.collect_set("carrier_id")),
@@ -69,8 +66,7 @@ def with_first_cards(applications: DataFrame, cards: DataFrame) -> DataFrame:
 def forwarded_leads(requests: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
     """The gateway requests that forwarded a lead to the lender, with the ``telco_lead_id`` that each names."""
     forwards = requests.where((F.col("client_code") == terms.lender) & (F.col("request_type") == "forward_lead"))
-    carrier_id = explode_json_id("downstream_param", "lead_id")
-    return forwards.select("request_id", "created_at", carrier_id.alias("telco_lead_id"))
+    return with_json_id(forwards, "telco_lead_id", "downstream_param", "lead_id")
 
 
 def carrier_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from leadtally.functions.rules import Between, Contains, Rule, rule
+from leadtally.plans.partners import CARD_LENDER
 
 # The lender's mark on an application that came from a carrier's offer, and our name for that source.
 CARRIER_OFFER = "GET_SMS_OFFER"
@@ -31,7 +32,7 @@ class CardTerms:
 
 
 TERMS = CardTerms(
-    lender="elm",
+    lender=CARD_LENDER,
     card_classes=(
         rule("SILVER", smv_card_category=Contains("SILVER")),
         rule("GOLD", smv_card_category=Contains("GOLD")),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from leadtally.functions.rules import Between, Rule, rule
+from leadtally.plans.partners import COMMISSION_LENDER
 
 NO_SCORE = "NO-SCORE"
 
@@ -21,7 +22,7 @@ class CommissionTerms:
 
 
 TERMS = CommissionTerms(
-    lender="alder",
+    lender=COMMISSION_LENDER,
     score_bands=(
         rule(NO_SCORE, score=Between(high=-1)),
         rule("re-check", score=Between(0, 549)),

@@ -11,8 +11,8 @@ from leadtally.operators.audits import duplicate_asymmetry, explain_unmatched, s
 from leadtally.operators.dedup import dedupe
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
-from leadtally.plans.cards.terms import TERMS
 from leadtally.plans.esign.vendor import file_outcomes, quarantined_files, scan_vendor_files, vendor_signings
+from leadtally.plans.partners import CARD_LENDER
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import write_reports
@@ -27,7 +27,7 @@ PHONE = "phone_number"
 def our_signings(application_log: DataFrame, applications: DataFrame, since: date = SIGNING_FROM) -> DataFrame:
     """The signings, in any status, of applications to the card lender."""
     signings = application_log.where((F.col("kind") == "esign") & (F.col("created_at") >= utc_midnight(since)))
-    applicants = applications.where(F.col("lead_client_code") == TERMS.lender).select(
+    applicants = applications.where(F.col("lead_client_code") == CARD_LENDER).select(
         "application_id",
         F.col("lead_phone_number").alias(PHONE),
         "lead_unique_token",
@@ -105,7 +105,7 @@ def monthly_gaps(register: DataFrame, vendor: DataFrame) -> DataFrame:
 def esign_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish and return our completed signatures, once per phone and token, with the onboarding time."""
     register = stage(signature_register(_read_signings(Lake(spark, data_dir))))
-    write_reports({"register": register}, f"{output_folder(spark, out_dir)}/esign")
+    write_reports({"register": register}, f"{output_folder(spark, out_dir)}/esign", replace=True)
     return register
 
 
@@ -127,7 +127,7 @@ def recon_esign(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "vendor_rows_without_phone": vendor.where(F.isnull(PHONE)),
         "quarantined_files": quarantined_files(file_outcomes(scanned)),
     }
-    write_reports(findings, f"{output_folder(spark, out_dir)}/esign")
+    write_reports(findings, f"{output_folder(spark, out_dir)}/esign", replace=True)
     return found
 
 

@@ -1,5 +1,7 @@
 """Loading the vendor's landing folder. Output goes to ``<out_dir>/esign``."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +74,8 @@ def ingest_vendor_workbooks(spark: SparkSession, data_dir: str, out_dir: str | N
         "quarantined_files": quarantined_files(outcomes),
         "ignored_files": files.where(~is_vendor_file()).select("file_name", "landed_at"),
     }
-    run_concurrently(spark, [lambda: publish_months(loaded, folder, months), lambda: write_reports(set_aside, folder)])
+    writes = [partial(publish_months, loaded, folder, months), partial(write_reports, set_aside, folder, replace=True)]
+    run_concurrently(spark, writes)
     return signings
 
 

@@ -11,6 +11,7 @@ from leadtally.operators.joins import flag_present
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
+from leadtally.plans.partners import COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import claims as tiered
 from leadtally.plans.tiered.settlement import read_matched_lines
 from leadtally.sources.lake import Lake
@@ -65,8 +66,8 @@ def contracts_billed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     columns = ["contract_no", "statement_month", "line_id", "commission"]
     ledgers = {
-        commission.TERMS.lender: commission.read_priced(lake).select(*columns),
-        tiered.TERMS.lender: tiered.read_claims(lake).select(*columns),
+        COMMISSION_LENDER: commission.read_priced(lake).select(*columns),
+        TIERED_LENDER: tiered.read_claims(lake).select(*columns),
     }
     return repeated_contracts(stack(ledgers, "partner"))
 

@@ -13,6 +13,7 @@ from leadtally.operators.periods import Months, months_to_settle
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
+from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import claims as tiered
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
@@ -23,16 +24,16 @@ REQUEST_SCHEMA = "partner string, statement_month date, total decimal(38,0), tot
 INVOICE = ["partner", "statement_month"]
 
 # The partners who want thousands grouped with points.
-DECIMAL_COMMA_PARTNERS = (tiered.TERMS.lender,)
+DECIMAL_COMMA_PARTNERS = (TIERED_LENDER,)
 
 
 def amounts_due(lake: Lake, months: list[str] | None = None) -> DataFrame:
     """The exact gross sum of each partner's ledger per month. The tiered prices are gross already."""
     plus_vat = (F.col("commission") * (1 + VAT_RATE)).alias("gross")
     ledgers = {
-        commission.TERMS.lender: commission.read_priced(lake, months).select("statement_month", plus_vat),
-        multichannel.TERMS.lender: multichannel.read_priced(lake, months).select("statement_month", plus_vat),
-        tiered.TERMS.lender: tiered.read_claims(lake, months).selectExpr("statement_month", "fee_gross AS gross"),
+        COMMISSION_LENDER: commission.read_priced(lake, months).select("statement_month", plus_vat),
+        CHANNEL_LENDER: multichannel.read_priced(lake, months).select("statement_month", plus_vat),
+        TIERED_LENDER: tiered.read_claims(lake, months).selectExpr("statement_month", "fee_gross AS gross"),
     }
     return summarize(stack(ledgers, "partner"), INVOICE, due=F.sum(F.zeroifnull("gross")))
 

@@ -11,9 +11,9 @@ from leadtally.functions.dates import month_label, utc_day
 from leadtally.operators.conform import to_layout, union_all
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.plans.cards import activation, dropoffs, issued
-from leadtally.plans.cards.terms import TERMS as CARD_TERMS
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
+from leadtally.plans.partners import CARD_LENDER, CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import settlement as tiered
 from leadtally.plans.tiered.terms import LOAN
 from leadtally.session import run_concurrently
@@ -52,27 +52,27 @@ class BillingJob:
 
 
 def _commission(lake: Lake, months: list[str] | None) -> DataFrame:
-    return _as_loans(commission.read_priced(lake, months), commission.TERMS.lender)
+    return _as_loans(commission.read_priced(lake, months), COMMISSION_LENDER)
 
 
 def _multichannel(lake: Lake, months: list[str] | None) -> DataFrame:
-    return _as_loans(multichannel.read_priced(lake, months), multichannel.TERMS.lender)
+    return _as_loans(multichannel.read_priced(lake, months), CHANNEL_LENDER)
 
 
 def _tiered(lake: Lake, months: list[str] | None) -> DataFrame:
     lent = F.when(F.col("product_type") == LOAN, F.col("loan_amount"))
-    return _as_loans(tiered.read_matched(lake, months).withColumn("loan_amount", lent), tiered.TERMS.lender)
+    return _as_loans(tiered.read_matched(lake, months).withColumn("loan_amount", lent), TIERED_LENDER)
 
 
 def _issued(lake: Lake, months: list[str] | None) -> DataFrame:
     cards = issued.issued_cards(lake["applications"], lake["cards"], months)
     renames = {"issue_month": "billing_month", "issued_date": "converted_on", "commission": "net_fee"}
-    return cards.withColumnsRenamed(renames).withColumn("partner", F.lit(CARD_TERMS.lender))
+    return cards.withColumnsRenamed(renames).withColumn("partner", F.lit(CARD_LENDER))
 
 
 def _dropoff(lake: Lake, months: list[str] | None) -> DataFrame:
     cards = dropoffs.billed(dropoffs.flag_dropoff(lake, months)).withColumnRenamed("price", "net_fee")
-    return cards.withColumns({"partner": F.lit(CARD_TERMS.lender), "converted_on": utc_day("smv_issued_at")})
+    return cards.withColumns({"partner": F.lit(CARD_LENDER), "converted_on": utc_day("smv_issued_at")})
 
 
 def _activation(lake: Lake, months: list[str] | None) -> DataFrame:

@@ -10,18 +10,14 @@ from leadtally.functions.money import MONEY_TOTAL, ratio, total
 from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_exact
 from leadtally.operators.summaries import summarize
-from leadtally.plans.commission.terms import TERMS as COMMISSION_TERMS
 from leadtally.plans.finance.ledger import LOAN_JOBS, ledger_of
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
-from leadtally.plans.multichannel.terms import TERMS as CHANNEL_TERMS
-from leadtally.plans.tiered.terms import TERMS as TIERED_TERMS
+from leadtally.plans.partners import LOAN_LENDERS, TIERED_LENDER
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
 from leadtally.sources.scratch import stage
 
-LOAN_PARTNERS = (COMMISSION_TERMS.lender, CHANNEL_TERMS.lender, TIERED_TERMS.lender)
-
 
 def source_ranking(ledger: DataFrame) -> DataFrame:
     """Each marketing source's fees per month, with its share, its rank and its running total."""
@@ -48,7 +44,7 @@ def source_ranking(ledger: DataFrame) -> DataFrame:
 def conversion_funnel(leads: DataFrame, ledger: DataFrame) -> DataFrame:
     """The leads sent to loan partners, those qualified and billed, and their fees, per month, lender and channel."""
     lender = F.col("bank_code")
-    to_loan_partner = lender.isin(*LOAN_PARTNERS) | lender.startswith(TIERED_TERMS.lender)
+    to_loan_partner = lender.isin(*LOAN_LENDERS) | lender.startswith(TIERED_LENDER)
     sent = one_per_lead(describe_leads(leads.where(to_loan_partner & F.col("was_sent") & F.isnotnull("sent_at"))))
 
     # Both sides have one row per lead and are already partitioned by it, so this join needs no shuffle of its own.
@@ -75,7 +71,7 @@ def conversions(ledger: DataFrame, leads: DataFrame, rules: RuleBook) -> DataFra
     )
 
 
-def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_PARTNERS, days: int = 30) -> DataFrame:
+def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_LENDERS, days: int = 30) -> DataFrame:
     """The conversions whose phone converted with another partner on the same day or up to ``days`` earlier.
 
     Conversions are never paired. They are counted per phone, day and partner, and a sliding window adds those counts

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.pricing import price_flat
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
-from leadtally.plans.forecasts.classifier import forecast, report_quality
+from leadtally.plans.forecasts.classifier import forecast, new_version, report_quality
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import output_folder, stage
+from leadtally.sources.scratch import stage
 
 CATEGORIES = ("career", "salary_payment_type", "lead_telco_code", "mkt_channel_group", "sms_offer_check")
 
@@ -36,7 +36,7 @@ def card_activation_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: date = date(2023, 5, 1)
 ) -> DataFrame:
     """Learn from earlier applications which cards get activated, and score those created since with their cost."""
-    folder = f"{output_folder(spark, out_dir)}/models/card_activation"
+    folder = new_version(spark, out_dir, "card_activation")
     issued = Lake(spark, data_dir)["applications"].where("has_card_issued = 1")
     cards = issued.withColumn("activated", F.col("is_actived").eqNullSafe(1))
     scored = forecast(cards, application_features(), "activated", "created_at", learn_before, folder)

@@ -9,24 +9,27 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_midnight
-from leadtally.functions.money import ratio
 from leadtally.operators.conform import union_all
 from leadtally.operators.summaries import summarize
+from leadtally.sources.folders import Folder
 from leadtally.sources.reports import write_reports
-from leadtally.sources.scratch import stage
+from leadtally.sources.scratch import output_folder, stage
 
 HASHED_FEATURES = 4096
 REGULARIZATION = 0.02
 MAX_ITERATIONS = 25
 
-# Quality is measured on probabilities cut to this many steps, so its window never sees more rows than that.
-PROBABILITY_STEPS = 1000
+
+def new_version(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder ``<out_dir>/models/<name>/version=<n>`` for a model's next fit. Earlier versions are kept."""
+    return Folder(spark, f"{output_folder(spark, out_dir)}/models/{name}").next_partition("version").path
 
 
 def fit(examples: DataFrame, features: list[str], label: str) -> PipelineModel:
@@ -54,7 +57,7 @@ def forecast(
     inputs = {f"feature_{name}": value for name, value in features.items()}
     examples = rows.withColumns(inputs)
     is_earlier = F.col(moment) < utc_midnight(learn_before)
-    fit(examples.where(is_earlier), list(inputs), label).write().overwrite().save(f"{folder}/model")
+    fit(examples.where(is_earlier), list(inputs), label).save(f"{folder}/model")
 
     scored = PipelineModel.load(f"{folder}/model").transform(examples.where(~is_earlier))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
@@ -67,25 +70,16 @@ def report_quality(scored: DataFrame, label: str, folder: str) -> None:
 
 def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
     """One row: the area under the ROC curve, the Brier score, and the predicted against the observed rate."""
-    outcome = F.col(label).cast("int")
-    steps = summarize(
-        scored,
-        [F.floor(F.col("probability") * PROBABILITY_STEPS).alias("step")],
-        hits=F.sum(outcome),
-        misses=F.sum(1 - outcome),
-        expected=F.sum("probability"),
-        squared_error=F.sum(F.pow(F.col("probability") - outcome, 2)),
-    )
-    misses_ranked_lower = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
-    rows = F.sum("hits") + F.sum("misses")
+    judged = scored.select("probability", F.col(label).cast("double").alias("outcome"))
+    roc_auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="outcome").evaluate(judged)
     return summarize(
-        steps.withColumn("pairs_in_order", F.col("hits") * misses_ranked_lower),
+        judged,
         [],
-        rows=F.zeroifnull(rows),
-        roc_auc=ratio(ratio(F.sum("pairs_in_order"), F.sum("hits")), F.sum("misses")),
-        brier_score=ratio(F.sum("squared_error"), rows),
-        mean_probability=ratio(F.sum("expected"), rows),
-        observed_rate=ratio(F.sum("hits"), rows),
+        rows=F.count("*"),
+        roc_auc=F.when(F.min("outcome") < F.max("outcome"), roc_auc),
+        brier_score=F.avg(F.pow(F.col("probability") - F.col("outcome"), 2)),
+        mean_probability=F.avg("probability"),
+        observed_rate=F.avg("outcome"),
     )
 
 

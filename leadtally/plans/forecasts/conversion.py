@@ -12,16 +12,15 @@ from leadtally.operators.conform import stack, union_all
 from leadtally.operators.deliveries import latest_delivery
 from leadtally.operators.joins import flag_present
 from leadtally.operators.summaries import summarize
-from leadtally.plans.commission.terms import TERMS as COMMISSION_TERMS
-from leadtally.plans.forecasts.classifier import forecast, report_quality
+from leadtally.plans.forecasts.classifier import forecast, new_version, report_quality
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
-from leadtally.plans.multichannel.terms import TERMS as CHANNEL_TERMS
+from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import output_folder, stage
+from leadtally.sources.scratch import stage
 
 # The lenders whose statements name the lead, and the table of each.
-CLAIM_TABLES = {COMMISSION_TERMS.lender: "commission_claims", CHANNEL_TERMS.lender: "channel_claims"}
+CLAIM_TABLES = {COMMISSION_LENDER: "commission_claims", CHANNEL_LENDER: "channel_claims"}
 
 # Scores are clamped to the scale of the scoring models, so that one wild value cannot bend the fit.
 LOWEST_SCORE, TYPICAL_SCORE, HIGHEST_SCORE = 300, 620, 900
@@ -60,8 +59,8 @@ def lead_conversion_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: date = date(2023, 5, 1)
 ) -> DataFrame:
     """Learn from the commission lender's earlier leads which become loans, and score those sent since."""
-    folder = f"{output_folder(spark, out_dir)}/models/lead_conversion"
-    leads = lead_outcomes(Lake(spark, data_dir), [COMMISSION_TERMS.lender])
+    folder = new_version(spark, out_dir, "lead_conversion")
+    leads = lead_outcomes(Lake(spark, data_dir), [COMMISSION_LENDER])
     scored = forecast(leads, lead_features(), "converted", "sent_at", learn_before, folder)
     scored = stage(scored.select("lead_id", "converted", "probability"))
     report_quality(scored, "converted", folder)

@@ -14,17 +14,15 @@ from leadtally.operators.deliveries import is_blank, latest_delivery, statement_
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.terms import TERMS as CARD_TERMS
-from leadtally.plans.commission.terms import TERMS as COMMISSION_TERMS
-from leadtally.plans.multichannel.terms import TERMS as CHANNEL_TERMS
+from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER, RUN_DAY_OFFSETS, TIERED_LENDER
 from leadtally.plans.tiered.claims import read_claims
 from leadtally.plans.tiered.terms import LOAN
 from leadtally.plans.tiered.terms import TERMS as TIERED_TERMS
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import STATEMENT_TABLES
 
-# Each loan job's statement table, and how many days before a run day its billing month is assumed to lie.
+# Each loan job's statement table.
 JOB_TABLES = {"commission": "commission_claims", "tiered": "tiered_claims", "multichannel": "channel_claims"}
-JOB_OFFSET_DAYS = {"commission": 25, "tiered": 40, "multichannel": 45}
 
 # The keys that the settlements join on.
 JOIN_KEYS = {
@@ -130,7 +128,7 @@ def delivery_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing month, lookbacks and cohort month of every run day, and where a day offset picks the wrong month."""
     lake = Lake(spark, data_dir)
-    return run_day_calendar({job: lake[table] for job, table in JOB_TABLES.items()}, JOB_OFFSET_DAYS)
+    return run_day_calendar({job: lake[table] for job, table in JOB_TABLES.items()}, RUN_DAY_OFFSETS)
 
 
 def key_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +142,9 @@ def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of loan amounts per partner and month, to review price tiers and spot odd statements."""
     lake = Lake(spark, data_dir)
     loans = {
-        COMMISSION_TERMS.lender: latest_delivery(lake["commission_claims"]),
-        CHANNEL_TERMS.lender: latest_delivery(lake["channel_claims"]).withColumnRenamed("loanamount", "loan_amount"),
-        TIERED_TERMS.lender: read_claims(lake).where(F.col("product_type") == LOAN),
+        COMMISSION_LENDER: latest_delivery(lake["commission_claims"]),
+        CHANNEL_LENDER: latest_delivery(lake["channel_claims"]).withColumnRenamed("loanamount", "loan_amount"),
+        TIERED_LENDER: read_claims(lake).where(F.col("product_type") == LOAN),
     }
     amounts = {partner: rows.selectExpr("statement_month", "loan_amount AS amount") for partner, rows in loans.items()}
     return amount_quantiles(stack(amounts, "partner"), ["partner", "statement_month"])

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadtally.errors import InputError
 from leadtally.functions.cells import CELL_PARSERS
 from leadtally.operators.conform import coerce, stack, to_layout, union_all
 from leadtally.operators.statements import number_rows
 from leadtally.plans.intake.layouts import LAYOUTS, PER_CARRIER_LENDERS, SheetLayout
 from leadtally.session import run_concurrently
+from leadtally.sources.folders import Folder
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import write_reports
 from leadtally.sources.schemas import SCHEMAS, STATEMENT_TABLES
@@ -77,9 +79,12 @@ def load_statement_archive(files: DataFrame, out_dir: str) -> Lake:
     """Load an archive, given as ``file_name``, ``landed_at`` and ``file_bytes``, into the statement tables of a lake.
 
     Lines are numbered in the order in which they landed. Whatever could not be loaded is listed under
-    ``<out_dir>/intake``. A rerun replaces the tables.
+    ``<out_dir>/intake``. A folder that holds these tables already is refused.
     """
     spark = files.sparkSession
+    if taken := [table for table in STATEMENT_TABLES if Folder(spark, f"{out_dir}/{table}.parquet").exists()]:
+        raise InputError(f"{out_dir} already holds {', '.join(taken)}")
+
     named = with_delivery(files)
     markers = {layout.sheet_name: next(iter(layout.headers.values())) for layout in LAYOUTS}
     scanned = stage(with_delivery(scan_workbooks(named.where("accepted"), markers)).drop("accepted"))

@@ -71,8 +71,8 @@ def invoice_lines(
     lake = Lake(spark, data_dir)
     months = billing_months(lake, months)
     rows = stage(reports.invoices(read_priced(lake, months, terms), terms))
-    publish_months({"invoices": Report(rows)}, _folder(spark, out_dir), months)
-    return rows
+    publish_months({"invoices": Report(rows, order_by=["scheme", "row_no"])}, _folder(spark, out_dir), months)
+    return rows.drop("row_no")
 
 
 def carrier_loan_report(

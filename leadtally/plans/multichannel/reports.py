@@ -19,7 +19,7 @@ PER_LEAD, PER_AMOUNT = "per_lead", "per_amount"
 INVOICE_SCHEMES = {"web_ruby": PER_LEAD, "web_onyx": PER_AMOUNT}
 
 INVOICE_SCHEMA = """
-    statement_month date, scheme string, item string, quantity bigint, unit_price decimal(20,4),
+    statement_month date, scheme string, row_no int, item string, quantity bigint, unit_price decimal(20,4),
     loan_amount decimal(38,4), rate decimal(9,6), fee decimal(38,4)
 """
 
@@ -102,7 +102,8 @@ def invoices(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     closing = {"SUBTOTAL": subtotal, "VAT": vat(subtotal), "TOTAL": subtotal + vat(subtotal)}
     blanks = [F.lit(None).alias(name) for name in figures]
     footers = [F.struct(F.lit(item).alias("item"), *blanks, fee.alias("fee")) for item, fee in closing.items()]
-    return to_layout(folded.select(*invoice, F.inline(F.concat("items", F.array(*footers)))), INVOICE_SCHEMA)
+    rows = folded.select(*invoice, F.posexplode(F.concat(F.sort_array("items"), F.array(*footers))))
+    return to_layout(rows.selectExpr(*invoice, "pos + 1 AS row_no", "col.*"), INVOICE_SCHEMA)
 
 
 def carrier_report(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.pricing import PASS_THROUGH
 from leadtally.functions.rules import Between, Rule, rule
+from leadtally.plans.partners import CHANNEL_LENDER
 
 OTHER = "other"
 
@@ -47,7 +48,7 @@ class ChannelTerms:
 
 
 TERMS = ChannelTerms(
-    lender="birch",
+    lender=CHANNEL_LENDER,
     per_loan_carriers={
         "jade": LoanTerms(rate=Decimal("0.055"), max_days=90, to_whole_days=F.rint),
         "onyx": LoanTerms(rate=Decimal("0.035"), max_days=60, to_whole_days=F.floor),

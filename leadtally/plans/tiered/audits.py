@@ -137,7 +137,7 @@ def tiered_repricing_by_true_band(spark: SparkSession, data_dir: str) -> DataFra
 def unmatched_claim_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a lead for each unmatched claim, allowing one mistyped phone digit or an id that lost its zeros."""
     lake = Lake(spark, data_dir)
-    candidates = stage(read_candidates(lake).select("lead_id", "sent_date", "normal_phone", "nid", "months"))
+    candidates = read_candidates(lake)
     unmatched = match_claims(read_claims(lake), candidates, lake.rules).where("lead_id IS NULL")
     return match_near(
         stage(unmatched.selectExpr("line_id", "statement_month", "normal_phone", "national_id AS nid")), candidates

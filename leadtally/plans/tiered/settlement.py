@@ -4,7 +4,7 @@ import json
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_day, utc_midnight
@@ -15,15 +15,29 @@ from leadtally.operators.deliveries import deliveries_in_force
 from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_waterfall
 from leadtally.operators.periods import in_period
-from leadtally.plans.leads.profile import describe_leads, one_per_lead
+from leadtally.operators.summaries import summarize
+from leadtally.plans.leads.profile import describe_leads
 from leadtally.plans.tiered.claims import conform_claims, price_claims, read_lines
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
+from leadtally.sources.scratch import stage
 
 MATCH_TIERS = {"phone": ("normal_phone", "normal_phone"), "nid": ("national_id", "nid")}
 
+CANDIDATE_COLUMNS = (
+    "lead_id",
+    "sent_date",
+    "nid",
+    "offer_product",
+    "receiver",
+    "bank_code",
+    "bound_code",
+    "logged_sender",
+    "effective_score",
+    "model_version",
+)
 LEDGER_SCHEMA = """
     line_id bigint, statement_month date, contract_no string, product_type string, bank_code string, lead_id bigint,
     batch_date date, channel string, product_code string, loan_amount decimal(20,4), disbursed_date date,
@@ -55,37 +69,35 @@ def eligible_leads(leads: DataFrame, first_day: date, last_day: date, terms: Tie
     return describe_leads(sent).where("forwarded AND qualified")
 
 
+def decode_product(leads: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
+    """Add the type of product that a lead was offered, and the lender's unit that received it."""
+    return leads.withColumns(
+        {"offer_product": decide(terms.offered_products, LOAN), "receiver": decide(terms.receivers, "TP")}
+    )
+
+
 def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms: TieredTerms = TERMS) -> DataFrame:
     """The leads that are their phone's latest in some statement's window, each with those statement ``months``.
 
-    A lead is the latest until the phone's next eligible day. That is worked out once per phone and day, so the log is
-    not repeated for every month, and even a broker's phone gives the window only one row per calendar day.
+    The lead log is read once and is not repeated for every month. A lead is the latest until its phone's next send
+    day, and even a broker's phone has no more distinct days than the calendar.
     """
     windows = lookback_windows(lines, terms)
     first_day = min((window.first_day for window in windows), default=terms.sent_after)
     last_day = max((window.last_day for window in windows), default=terms.sent_after)
-    eligible = eligible_leads(leads, first_day, last_day, terms).select(
-        "lead_id",
-        rules.normal_phone("phone_number").alias("normal_phone"),
-        "sent_date",
-        decide(terms.offered_products, LOAN).alias("offer_product"),
-        decide(terms.receivers, "TP").alias("receiver"),
-        "nid",
-        "bank_code",
-        "bound_code",
-        "logged_sender",
-        "effective_score",
-        "model_version",
+    described = decode_product(eligible_leads(leads, first_day, last_day, terms), terms).select(
+        rules.normal_phone("phone_number").alias("normal_phone"), *CANDIDATE_COLUMNS
     )
-    phone_day = ["normal_phone", "sent_date"]
+    eligible = stage(described.distinct())
+
     standing = (
-        eligible.select(*phone_day)
-        .distinct()
-        .withColumn("next_day", F.lead("sent_date").over(Window.partitionBy("normal_phone").orderBy("sent_date")))
-        .select(*phone_day, _months_as_latest(windows).alias("months"))
+        summarize(eligible, ["normal_phone"], days=F.sort_array(F.collect_set("sent_date")))
+        .select("*", F.posexplode("days").alias("position", "sent_date"))
+        .withColumn("next_day", F.get("days", F.col("position") + 1))
+        .select("normal_phone", "sent_date", _months_as_latest(windows).alias("months"))
         .where(F.size("months") > 0)
     )
-    return one_per_lead(lookup(eligible, standing, phone_day, "inner"))
+    return lookup(eligible, standing, ["normal_phone", "sent_date"], "inner")
 
 
 def read_candidates(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from leadtally.functions.rules import Above, Between, Rule, StartsWith, rule
+from leadtally.plans.partners import TIERED_LENDER
 
 LOAN, CARD = "UPL", "CC"
 
@@ -31,7 +32,7 @@ class TieredTerms:
 
 
 TERMS = TieredTerms(
-    lender="cedar",
+    lender=TIERED_LENDER,
     sent_after=date(2021, 12, 1),
     lookback_days=180,
     offered_products=(

@@ -30,6 +30,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
         return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
+    def next_partition(self, column: str) -> "Folder":
+        """The first unused folder in the series ``column=1``, ``column=2`` and so on."""
+        return self / f"{column}={max(map(int, self.partitions(column)), default=0) + 1}"
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. Nothing is overwritten: the target must not exist."""
         self._file_system.mkdirs(target._location.getParent())

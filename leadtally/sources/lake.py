@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.errors import InputError
+from leadtally.operators.conform import to_layout
 from leadtally.session import run_concurrently
 from leadtally.sources.rule_book import RuleBook
 from leadtally.sources.schemas import SCHEMAS
@@ -20,7 +21,8 @@ class Lake:
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        # Spark adds a column for each folder level of a partitioned table; only declared ones are kept.
+        return to_layout(self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table)), SCHEMAS[table])
 
     @cached_property
     def rules(self) -> RuleBook:

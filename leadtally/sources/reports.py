@@ -62,10 +62,13 @@ def publish_months(reports: Mapping[str, Report], out_dir: str, months: Sequence
     return dict(zip(reports, run_concurrently(spark, writes), strict=True))
 
 
-def write_reports(tables: Mapping[str, DataFrame], out_dir: str, file_format: str = "csv") -> None:
-    """Write each named table, whole, to its own folder under ``out_dir``."""
+def write_reports(
+    tables: Mapping[str, DataFrame], out_dir: str, file_format: str = "csv", *, replace: bool = False
+) -> None:
+    """Write each named table, whole, to its own folder under ``out_dir``, which must be new unless ``replace``."""
     spark = next(iter(tables.values())).sparkSession
-    writers = {name: _writer(rows.hint("rebalance"), file_format) for name, rows in tables.items()}
+    mode = "overwrite" if replace else "errorifexists"
+    writers = {name: _writer(rows.hint("rebalance"), file_format).mode(mode) for name, rows in tables.items()}
     run_concurrently(spark, (partial(writer.save, f"{out_dir}/{name}") for name, writer in writers.items()))
 
 

@@ -24,10 +24,13 @@ class Batches:
         self._schema = schema
         self._label = label
 
-    def finished(self) -> list[int]:
+    def finished(self, after: int = -1) -> list[int]:
         """The numbers of the batches that were written to the end, in ascending order."""
-        started = sorted(map(int, self._folder.partitions(self._label)))
-        return [number for number in started if self.has(number)]
+        return [number for number in self._started() if number > after and self.has(number)]
+
+    def last_finished(self) -> int | None:
+        """The number of the last batch that was written to the end, if there is one."""
+        return next(filter(self.has, reversed(self._started())), None)
 
     def has(self, number: int) -> bool:
         """Whether this batch was written to the end."""
@@ -35,7 +38,7 @@ class Batches:
 
     def next_number(self) -> int:
         """The number after the last finished batch, from 1."""
-        return max(self.finished(), default=0) + 1
+        return (self.last_finished() or 0) + 1
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a batch, unless it is there already."""
@@ -48,6 +51,9 @@ class Batches:
         paths = [self._path(number) for number in (self.finished() if numbers is None else numbers)]
         return spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(spark, self._schema)
 
+    def _started(self) -> list[int]:
+        return sorted(map(int, self._folder.partitions(self._label)))
+
     def _path(self, number: int) -> str:
         return f"{self._folder.path}/{self._label}={number}"
 
@@ -111,5 +117,5 @@ class UpsertTable:
         return self._combine(self._snapshots.read(snapshot).unionByName(self._changes.read(pending)))
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.finished()[-1:]
-        return snapshot, [number for number in self._changes.finished() if number > max(snapshot, default=-1)]
+        snapshot = self._snapshots.last_finished()
+        return ([], self._changes.finished()) if snapshot is None else ([snapshot], self._changes.finished(snapshot))

@@ -97,13 +97,13 @@ def _read_files(batches: Iterator[pa.RecordBatch], sheets: Mapping[str, str]) ->
 
 def _read_file(content: bytes, sheets: Mapping[str, str]) -> list[dict[str, Any]]:
     try:
-        with ZipFile(BytesIO(content)) as book:
-            strings = xlsx.shared_strings(book)
+        with ZipFile(BytesIO(content)) as archive:
+            book = xlsx.Workbook(archive)
             records = []
-            for position, (name, part) in enumerate(xlsx.sheet_parts(book).items()):
+            for position, name in enumerate(book.sheets):
                 marker = sheets.get(name, sheets.get(FIRST_SHEET) if position == 0 else None)
                 if marker is not None:
-                    records += _read_sheet(name, xlsx.sheet_rows(book, part, strings), marker)
+                    records += _read_sheet(name, book.rows(name), marker)
     except xlsx.UNREADABLE as error:
         return [{"status": UNREADABLE, "problem": f"{type(error).__name__}: {error}"}]
     return records or [{"status": NO_SHEET, "problem": "the workbook has none of the expected sheets"}]

@@ -1,5 +1,6 @@
-"""The cell texts of one sheet of an .xlsx file. This runs inside Spark tasks, one file at a time."""
+"""The cell texts of an .xlsx file. This runs inside Spark tasks, one file at a time."""
 
+import math
 import posixpath
 import re
 import zlib
@@ -24,87 +25,80 @@ UNREADABLE = (
 MAX_COLUMNS = 16_384
 MAX_ROWS = 1_048_576
 
+_SHARED_STRINGS = "xl/sharedStrings.xml"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def sheet_parts(book: ZipFile) -> dict[str, str]:
-    """Map each sheet's name, in tab order, to the part of the archive that holds it."""
-    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.get("Id"): link.attrib["Target"] for link in links}
-    parts = {}
-    for sheet in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
-        attributes = {_local_name(name): value for name, value in sheet.attrib.items()}
-        parts[attributes["name"]] = posixpath.normpath(posixpath.join("/xl", targets[attributes["id"]]))[1:]
-    return parts
-
-
-def shared_strings(book: ZipFile) -> list[str]:
-    """The workbook's table of texts, to which cells refer by position."""
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    return [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-
-
-def sheet_rows(book: ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield the number and the cells, from column A on, of each row that has any. An empty cell is ``None``."""
-    row_no = 0
-    for row in _elements(book, part, "row"):
-        row_no = int(row.get("r", row_no + 1))
-        if not 0 < row_no <= MAX_ROWS:
-            raise ValueError(f"no sheet has a row {row_no}")
-        texts, column_no = {}, 0
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column_no = _column_number(letters) if letters else column_no + 1
-            if text := _cell_text(cell, strings):
-                texts[column_no] = text
-        if texts:
-            yield row_no, [texts.get(position) for position in range(1, max(texts) + 1)]
-
-
-def _elements(book: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _local_name(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
-    for child in cell:
-        name = _local_name(child.tag)
-        if name == "is":
-            return _rich_text(child)
-        if name == "v" and child.text:
-            kind = cell.get("t", "n")
-            if kind == "s":
-                return strings[int(child.text)]
-            return _number_text(child.text) if kind == "n" else child.text
-    return None
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    """Join a text's runs, leaving out phonetic guides, and restore the control characters that XML cannot hold."""
-    runs = [item, *(child for child in item if _local_name(child.tag) == "r")]
-    text = "".join(piece.text or "" for run in runs for piece in run if _local_name(piece.tag) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+class Workbook:
+    """An open .xlsx archive. ``sheets`` maps each sheet's name, in tab order, to the part that holds it."""
+
+    def __init__(self, archive: ZipFile) -> None:
+        self._archive = archive
+        index = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        self._namespace = index.tag.removesuffix("workbook")
+        self._column_numbers: dict[str, int] = {}
+
+        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+        parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
+        self.sheets = {}
+        for sheet in index.iter(f"{self._namespace}sheet"):
+            attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+            self.sheets[attributes["name"]] = parts[attributes["id"]]
+
+        items = self._elements(_SHARED_STRINGS, "si") if _SHARED_STRINGS in archive.namelist() else ()
+        self._strings = [self._rich_text(item) for item in items]
+
+    def rows(self, sheet_name: str) -> Iterator[tuple[int, list[str | None]]]:
+        """Yield the number and the cells, from column A on, of each row that has any. An empty cell is ``None``."""
+        row_no = 0
+        for row in self._elements(self.sheets[sheet_name], "row"):
+            row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no <= MAX_ROWS:
+                raise ValueError(f"no sheet has a row {row_no}")
+            texts, column_no = {}, 0
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                column_no = self._column_number(letters) if letters else column_no + 1
+                if text := self._cell_text(cell):
+                    texts[column_no] = text
+            if texts:
+                yield row_no, list(map(texts.get, range(1, max(texts) + 1)))
+
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        tag = self._namespace + name
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
+
+    def _cell_text(self, cell: ElementTree.Element) -> str | None:
+        stored = cell.findtext(f"{self._namespace}v")
+        if not stored:
+            inline = cell.find(f"{self._namespace}is")
+            return None if inline is None else self._rich_text(inline)
+        kind = cell.get("t", "n")
+        if kind == "s":
+            return self._strings[int(stored)]
+        return _number_text(stored) if kind == "n" and not stored.isdigit() else stored
+
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        """Join a text's runs, leaving out phonetic guides, and restore the characters that XML cannot hold."""
+        runs = [item, *item.findall(f"{self._namespace}r")]
+        text = "".join([run.findtext(f"{self._namespace}t", "") for run in runs])
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+
+    def _column_number(self, letters: str) -> int:
+        if letters not in self._column_numbers:
+            number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+            if not 0 < number <= MAX_COLUMNS:
+                raise ValueError(f"no sheet has a column {letters}")
+            self._column_numbers[letters] = number
+        return self._column_numbers[letters]
 
 
 def _number_text(stored: str) -> str:
     """Write a whole number as plain digits, so that a phone stored as ``9.9958E+12`` or ``123.0`` still matches."""
     number = Decimal(stored)
-    is_whole = number.is_finite() and number.adjusted() <= 308 and number == number.to_integral_value()
+    is_whole = math.isfinite(number) and number == number.to_integral_value()
     return str(int(number)) if is_whole else stored
-
-
-def _column_number(letters: str) -> int:
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"no sheet has a column {letters}")
-    return number
-
-
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]

@@ -5,12 +5,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leadtally.session import unless_configured
 from leadtally.sources.schemas import SCHEMAS
 from leadtally.sources.workbooks import BINARY_FILE_SCHEMA, as_landed
 
 # By default Spark skips a file that is a week older than the newest it has seen. No late file may be skipped here.
 _TAKE_LATE_FILES = {"maxFileAge": "36500d"}
 
+# Without a watermark, state only grows. It is kept in RocksDB, off the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
@@ -45,14 +54,15 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs at an interval such as ``"5 minutes"`` or, without one, until it has caught up."""
-        return (
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with unless_configured(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has landed, and return the result."""

@@ -16,8 +16,7 @@ from leadtally.streaming.job import StreamingJob
 class LeadVolume(StreamingJob):
     """Daily counts of sent leads per lender, carrier and sender.
 
-    A copy of a lead may come any time later, so the state store remembers every lead id. Use the RocksDB state store,
-    as :func:`leadtally.session.build_session` does, to keep that off the heap.
+    A copy of a lead may come any time later, so the state store remembers every lead id.
     """
 
     KEYS = ("sent_date", "bank_code", "telco_code", "sender")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadtally.definitions import definition
 from leadtally.plans.forecasts.activation import card_activation_model
-from leadtally.plans.forecasts.classifier import forecast
+from leadtally.plans.forecasts.classifier import forecast, new_version
 from leadtally.plans.forecasts.conversion import lead_conversion_model, score_conversion_curve
 from leadtally.plans.intake.checks import approx_claim_quantiles
 from leadtally.plans.leads.identities import borrower_identity_clusters
@@ -131,7 +131,7 @@ def test_conversion_model_ranks_later_leads(spark, large_dir, tmp_path):
     scored = values(lead_conversion_model(spark, large_dir, str(tmp_path)), "converted", "probability")
     assert roc_auc(scored) >= 0.73
     assert abs(sum(probability - converted for converted, probability in scored)) / len(scored) <= 0.05
-    reported = spark.read.csv(str(tmp_path / "models" / "lead_conversion" / "quality"), header=True).first()
+    reported = spark.read.csv(str(tmp_path / "models/lead_conversion/version=1/quality"), header=True).first()
     assert float(reported.roc_auc) == pytest.approx(roc_auc(scored), abs=1e-3)
 
 
@@ -158,7 +158,8 @@ def test_later_labels_do_not_move_any_probability(spark, tmp_path):
     def probabilities(later_label):
         later = [(100 + n, "2023-05-01", kind, later_label) for n, kind in enumerate(["kind0", "kind2", "new", None])]
         rows = frame(spark, "id int, at timestamp, kind string, hit boolean", earlier + later)
-        scored = forecast(rows, {"kind": F.col("kind")}, "hit", "at", date(2023, 5, 1), str(tmp_path))
+        folder = new_version(spark, str(tmp_path), "kinds")
+        scored = forecast(rows, {"kind": F.col("kind")}, "hit", "at", date(2023, 5, 1), folder)
         return [probability for _, probability in values(scored, "id", "probability")]
 
     never, always, unseen, missing = probabilities(True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtally.functions import cells, dates, money
-from leadtally.functions.documents import explode_json_id, json_fields, json_flag, json_text
+from leadtally.functions.documents import json_fields, json_flag, json_text, with_json_id
 from leadtally.functions.identities import normalize_phone
 from leadtally.functions.rules import Above, Between, Contains, StartsWith, decide, override, rule
 from leadtally.functions.words import amount_in_words
@@ -82,10 +82,11 @@ def test_only_true_sets_a_flag(check):
     check("string", json_flag(json_fields(X, "a")["a"]), {'{"a": true}': True, '{"a": "true"}': True, **unset})
 
 
-def test_an_id_is_an_integer_or_digits(check):
+def test_an_id_is_an_integer_or_digits(spark):
     ids = {"5": 5, "-5": -5, '"007"': 7, str(2**63 - 1): 2**63 - 1}
-    ids |= dict.fromkeys(['"-5"', '" 5"', '"5\\n"', "5.0", "5e0", '""', "true", "[5]", str(2**63)])
-    check("string", explode_json_id(X, "a.id"), {f'{{"a": {{"id": {text}}}}}': value for text, value in ids.items()})
+    junk = ['"-5"', '" 5"', '"5\\n"', "5.0", "-5.0", "5e0", '""', "true", "[5]", str(2**63)]
+    documents = frame(spark, "text string, x string", [(text, f'{{"a": {{"id": {text}}}}}') for text in [*ids, *junk]])
+    assert dict(with_json_id(documents, "id", X, "a.id").select("text", "id").collect()) == ids
 
 
 def test_text_at_an_array_path(check):

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from leadtally.errors import InputError
 from leadtally.functions.dates import utc_text
 from leadtally.plans.esign.vendor import ingest_vendor_workbooks, workbook_column_profile
 from leadtally.plans.intake.workbooks import load_statement_archive
+from leadtally.sources.lake import Lake
 from leadtally.sources.workbooks import landed_files
 from tests.support.tables import csv_lines, values
 from tests.support.workbooks import workbook
@@ -124,3 +126,9 @@ def test_lender_archive_becomes_the_four_statement_tables(spark, tmp_path):
     assert values(set_aside("rejected_lines"), "row_no", "unreadable") == [("4", "lead_id")]
     assert values(set_aside("rejected_sheets"), "status") == ["missing_columns", "no_sheet"]
     assert values(set_aside("ignored_files"), "file_name") == ["birch_2023-06_20230706T000000Z_1.xlsx"]
+
+
+def test_existing_statement_tables_are_never_replaced(spark, make_lake):
+    lake = make_lake()
+    with pytest.raises(InputError, match="already holds"):
+        load_statement_archive(Lake(spark, lake)["vendor_files"], lake)
