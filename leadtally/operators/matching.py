@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.identities import without_leading_zeros
 from leadtally.functions.rules import decode
 from leadtally.operators.dedup import last_in_sequence
-from leadtally.operators.joins import flag_present, lookup
+from leadtally.operators.joins import flag_present, lookup, present_in
 
 LATEST_SENT = ("sent_date", "lead_id")
 
@@ -25,6 +25,11 @@ def match_exact(claims: DataFrame, leads: DataFrame, keys: Sequence[str], how: s
     return lookup(claims, leads.dropDuplicates(["lead_id"]), keys, how)
 
 
+def match_in_whole_log(claims: DataFrame, leads: DataFrame, how: str = "left") -> DataFrame:
+    """:func:`match_exact` on ``lead_id`` for few claims and very many leads. Unnamed leads are dropped first."""
+    return match_exact(claims, present_in(leads, claims, ["lead_id"]), ["lead_id"], how)
+
+
 def rematch_latest(claims: DataFrame, leads: DataFrame, identity: str, where: Column) -> DataFrame:
     """Move the claims that meet ``where`` to the latest sent lead of their ``identity``, such as their phone.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_day
 from leadtally.functions.money import MONEY, MONEY_TOTAL, total, with_vat
 from leadtally.functions.pricing import price_percent
-from leadtally.operators.matching import match_exact
+from leadtally.operators.matching import match_in_whole_log
 from leadtally.operators.summaries import fee_summary, summarize, with_total
 from leadtally.plans.commission.settlement import band_rate, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
@@ -77,7 +77,7 @@ def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms =
         .when(F.isnull("sent_date"), "no_sent_date")
         .when(days_off != 0, "date_differs")
     )
-    explained = match_exact(lines, known, ["lead_id"], "left").select(
+    explained = match_in_whole_log(lines, known).select(
         "line_id",
         "statement_month",
         "lead_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import month_label
 from leadtally.functions.money import MONEY_TOTAL, ratio, total
 from leadtally.operators.joins import lookup
-from leadtally.operators.matching import match_exact
+from leadtally.operators.matching import match_in_whole_log
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.ledger import LOAN_JOBS, ledger_of
 from leadtally.plans.leads.marketing import attach_source
@@ -62,7 +62,8 @@ def conversion_funnel(leads: DataFrame, ledger: DataFrame) -> DataFrame:
 def conversions(ledger: DataFrame, leads: DataFrame, rules: RuleBook) -> DataFrame:
     """The ledger rows that have a payout date and a lead with a phone."""
     phones = leads.where("phone_number IS NOT NULL").select("lead_id", "phone_number")
-    return match_exact(ledger.where("converted_on IS NOT NULL"), phones, ["lead_id"]).select(
+    paid_out = stage(ledger.where("converted_on IS NOT NULL").select("partner", "line_id", "lead_id", "converted_on"))
+    return match_in_whole_log(paid_out, phones, "inner").select(
         "partner",
         "line_id",
         "lead_id",

@@ -11,7 +11,7 @@ from leadtally.operators.conform import union_all
 from leadtally.operators.dedup import duplicates
 from leadtally.operators.deliveries import latest_delivery
 from leadtally.operators.joins import lookup, semi_or
-from leadtally.operators.matching import match_exact
+from leadtally.operators.matching import match_in_whole_log
 from leadtally.operators.summaries import repeat_profile, summarize
 from leadtally.plans.multichannel.settlement import (
     ACCEPTED,
@@ -52,7 +52,7 @@ def claim_audit(billable: DataFrame, leads: DataFrame, terms: ChannelTerms = TER
     expected_fee = price_percent("loanamount", fee_rate("telco", terms.rates))
     own_days = F.datediff(utc_day("disburse_date"), "sent_date")
     net, gross = F.col("fee_non_vat"), F.col("fee_vat")
-    audited = match_exact(billable, send_days, ["lead_id"], "left").select(
+    audited = match_in_whole_log(billable, send_days).select(
         "line_id",
         "statement_month",
         "lead_id",
