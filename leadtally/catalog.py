@@ -29,7 +29,13 @@ from leadtally.plans.commission.audits import (
 from leadtally.plans.commission.jobs import commission_statement, recon_commission
 from leadtally.plans.commission.register import upsert_contract_register
 from leadtally.plans.commission.restatements import delivery_restatements, publish_months_replace
-from leadtally.plans.esign.comparison import esign_duplicate_asymmetry, esign_gaps_by_month, esign_register, recon_esign
+from leadtally.plans.esign.comparison import (
+    esign_activity_by_month,
+    esign_duplicate_asymmetry,
+    esign_gaps_by_month,
+    esign_register,
+    recon_esign,
+)
 from leadtally.plans.esign.vendor import ingest_vendor_workbooks, workbook_column_profile
 from leadtally.plans.finance.close import month_end_close
 from leadtally.plans.finance.controls import contracts_billed_twice, statement_line_accounting
@@ -66,12 +72,13 @@ from leadtally.plans.tiered.audits import (
     tiered_band_violations,
     tiered_identity_mismatches,
     tiered_price_mismatches,
+    tiered_repeated_products,
     tiered_repricing_by_true_band,
     tiered_unmatched_rate,
     unmatched_claim_near_misses,
 )
 from leadtally.plans.tiered.jobs import ingest_tiered_claims, recon_tiered, tiered_statement
-from leadtally.plans.tiered.reports import cross_sell_rate, tiered_fee_by_receiver, tiered_fee_summary
+from leadtally.plans.tiered.reports import cross_sell_rate, tiered_fee_by_receiver, tiered_fee_summary, tiered_sale_mix
 from leadtally.plans.tiered.settlement import tiered_candidate_leads, tiered_waterfall_match
 
 _ENTRY_POINTS = (
@@ -121,10 +128,12 @@ _ENTRY_POINTS = (
     tiered_band_violations,
     tiered_price_mismatches,
     tiered_identity_mismatches,
+    tiered_repeated_products,
     tiered_repricing_by_true_band,
     unmatched_claim_near_misses,
     tiered_fee_summary,
     tiered_fee_by_receiver,
+    tiered_sale_mix,
     cross_sell_rate,
     tiered_candidate_leads,
     tiered_waterfall_match,
@@ -154,6 +163,7 @@ _ENTRY_POINTS = (
     recon_esign,
     esign_gaps_by_month,
     esign_duplicate_asymmetry,
+    esign_activity_by_month,
     ingest_vendor_workbooks,
     workbook_column_profile,
     # Across partners

@@ -18,11 +18,11 @@ from leadtally.plans.intake.workbooks import load_statement_archive
 from leadtally.plans.leads.extract import extract_sent_leads
 from leadtally.plans.multichannel.archive import repair_archive
 from leadtally.plans.partners import RUN_DAY_OFFSETS
+from leadtally.scratch import stage
 from leadtally.session import build_session
 from leadtally.sources.database import Database
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import scan_csv, write_reports
-from leadtally.sources.scratch import stage
 from leadtally.sources.workbooks import landed_files
 from leadtally.streaming.commission import CommissionTotals
 from leadtally.streaming.dropoffs import DropoffAccruals
@@ -64,6 +64,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "out_dir": args.out,
         "months": month_of_run(args.run_day, offset_days) if args.run_day else args.month,
         "jobs": args.job,
+        "reopen": args.reopen,
         "ids": scan_csv(spark, args.ids, "disputed_id bigint") if args.ids else None,
     }
     options = {name: value for name, value in given.items() if value is not None}
@@ -119,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--month", action="append", help="month to settle as yyyy-MM; repeatable; default: all")
     period.add_argument("--run-day", type=date.fromisoformat, help="settle the month that the job's offset implies")
     run.add_argument("--job", action="append", help="billing job for month_end_close; repeatable; default: all")
+    run.add_argument("--reopen", action="store_true", default=None, help="have month_end_close redo closed months")
     run.add_argument("--ids", help="CSV with the header disputed_id, for trace_disputed_leads")
     run.add_argument("--save", help="folder to write the result to; without it the first rows are printed")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format for --save")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.operators.joins import lookup
-from leadtally.sources.scratch import stage
+from leadtally.scratch import stage
 
 # Once contraction has left no more than this many edges (16 MB), further passes cost more than they spread.
 MAX_EDGES_PER_TASK = 1_000_000

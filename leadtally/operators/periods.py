@@ -1,7 +1,7 @@
 """Choosing the calendar months that a run settles. Months are ``yyyy-MM`` text, and nothing reads the clock."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -13,7 +13,7 @@ from pyspark.sql.types import TimestampType
 from leadtally.errors import InputError
 from leadtally.functions.dates import month_label, utc_day, utc_midnight
 
-Months = str | Iterable[str] | None
+Months = str | Sequence[str] | None
 
 
 def months_to_settle(months: Months, column: str, *tables: DataFrame) -> list[str]:

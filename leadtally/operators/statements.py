@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.operators.summaries import summarize
-from leadtally.sources.scratch import stage
+from leadtally.scratch import stage
 
 DETAIL = "DETAIL"
 

@@ -13,9 +13,9 @@ from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import label_total, summarize, with_total
 from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.scratch import output_folder, stage
 
 BILLED, UNCONFIRMED, UNROUTED = "billed", "unconfirmed", "unrouted"
 

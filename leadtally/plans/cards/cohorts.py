@@ -14,10 +14,10 @@ from leadtally.operators.periods import Months, in_period, months_to_settle, shi
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.linking import TOKEN, with_carrier_id
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.scratch import output_folder, stage
 
 NOT_ACTIVATED = "No-activate"
 

@@ -10,8 +10,8 @@ from leadtally.functions.dates import utc_day
 from leadtally.operators.joins import expand
 from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import stage
 
 LEAD_DETAILS = ("phone_number", "was_sent", "sent_date")
 

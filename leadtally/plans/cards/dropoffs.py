@@ -16,9 +16,9 @@ from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.linking import TOKEN, with_first_cards
 from leadtally.plans.cards.terms import TERMS, CardTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.scratch import output_folder, stage
 from leadtally.sources.stored import Batches, Load, append_history
 
 log = logging.getLogger(__name__)

@@ -12,10 +12,10 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.plans.cards.linking import with_first_cards, with_own_lead
 from leadtally.plans.cards.terms import OFFER_SOURCE, TERMS, CardTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.scratch import output_folder, stage
 
 DETAIL_SCHEMA = """
     application_id bigint, lead_unique_token string, cif string, card_no string, card_name string, card_class string,

@@ -12,10 +12,10 @@ from leadtally.plans.commission.settlement import price_lines, read_lines, read_
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import classify_sender
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.scratch import output_folder, stage
 
 LEDGER_SCHEMA = """
     line_id bigint, statement_month date, contract_no string, product_name string, lead_id bigint,

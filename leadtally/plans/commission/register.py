@@ -10,10 +10,10 @@ from leadtally.operators.dedup import last_in_sequence
 from leadtally.operators.deliveries import deliveries_in_force
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.operators.periods import in_period, months_to_settle
+from leadtally.scratch import output_folder
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import SCHEMAS
-from leadtally.sources.scratch import output_folder
 from leadtally.sources.stored import UpsertTable
 
 STORED_SCHEMA = """

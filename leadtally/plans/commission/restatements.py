@@ -10,9 +10,9 @@ from leadtally.operators.deliveries import drop_blank, is_blank, lines_of
 from leadtally.operators.joins import broadcast_if_small, outer_diff
 from leadtally.operators.periods import in_period, months_to_settle
 from leadtally.operators.summaries import summarize
+from leadtally.scratch import output_folder
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
-from leadtally.sources.scratch import output_folder
 
 # The cells whose change restates a contract. A corrected address does not.
 MATERIAL_CELLS = ("lead_id", "sent_date", "product_name", "loan_amount", "commission", "disbursed_date")

@@ -13,10 +13,10 @@ from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
 from leadtally.plans.esign.vendor import file_outcomes, quarantined_files, scan_vendor_files, vendor_signings
 from leadtally.plans.partners import CARD_LENDER
+from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import write_reports
-from leadtally.sources.scratch import output_folder, stage
 
 # The day on which signing through the vendor began.
 SIGNING_FROM = date(2023, 5, 20)
@@ -50,6 +50,19 @@ def signature_register(signings: DataFrame) -> DataFrame:
     return dedupe(_with_status(signings, "signed"), [PHONE, "lead_unique_token"], ["signed_at", "log_id"])
 
 
+def signing_activity(signings: DataFrame) -> DataFrame:
+    """Per month and status, the signings and how many tokens they belong to or are repeated on."""
+    month = ["signed_month", "status"]
+    tokens = summarize(signings, [*month, "lead_unique_token"], signings=F.count("*"))
+    return summarize(
+        tokens,
+        month,
+        signings=F.sum("signings"),
+        tokens=F.count("lead_unique_token"),
+        repeated_tokens=F.count_if(F.isnotnull("lead_unique_token") & (F.col("signings") > 1)),
+    )
+
+
 def split_newest(vendor: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The vendor's rows of the newest month that has any, and those of the months before it."""
     is_newest = F.col("file_month") == vendor.agg(F.max("file_month")).first()[0]
@@ -146,6 +159,11 @@ def esign_duplicate_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_sided_repeats(_read_signings(lake), newest)
 
 
+def esign_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our signed, expired and pending signings per month, before duplicates are removed, to check a vendor's bill."""
+    return signing_activity(_read_signings(Lake(spark, data_dir)))
+
+
 def _read_signings(lake: Lake) -> DataFrame:
     return our_signings(lake["application_log"], lake["applications"])
 

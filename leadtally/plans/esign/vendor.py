@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.operators.summaries import summarize
+from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, write_reports
-from leadtally.sources.scratch import output_folder, stage
 from leadtally.sources.workbooks import FIRST_SHEET, LOADED, cell, data_rows, scan_workbooks, sheet_summaries
 
 FILE_NAME = r"^esign_([0-9]{4}-(?:0[1-9]|1[0-2]))_[0-9]+\.xlsx\z"

@@ -2,7 +2,7 @@
 
 The ledger lies under ``<out_dir>/close/ledger/<job>/month=yyyy-MM``. A job's month is recorded under
 ``<out_dir>/close/progress/<job>`` only after its published rows have been read back and tied out. Recorded months are
-closed and never computed again; any other month is replaced whole, so half-written work leaves no trace.
+closed, and not computed again unless reopened. An open month is replaced whole, so half-written work leaves no trace.
 """
 
 import logging
@@ -18,15 +18,32 @@ from leadtally.operators.conform import listing, union_all
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.ledger import BILLING_JOBS, LEDGER_SCHEMA, BillingJob
+from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
-from leadtally.sources.scratch import output_folder, stage
 from leadtally.sources.stored import Batches
 
 log = logging.getLogger(__name__)
 
-PROGRESS_SCHEMA = "billing_month string"
+
+class Progress:
+    """The log of when each of a job's months was closed or reopened. A month's last entry counts."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._entries = Batches(spark, folder, "billing_month string, closed boolean, step int", label="step")
+
+    def closed_months(self) -> set[str]:
+        """The months that are closed now."""
+        states = self._entries.read().groupBy("billing_month").agg(F.max_by("closed", "step"))
+        return {month for month, closed in states.collect() if closed}
+
+    def record(self, months: Iterable[str], *, closed: bool) -> None:
+        """Close or reopen months, all at once or not at all."""
+        step = self._entries.next_number()
+        entries = listing(self._spark, months, "billing_month string")
+        self._entries.write(entries.withColumns({"closed": F.lit(closed), "step": F.lit(step)}), step)
 
 
 def ledger_totals(entries: DataFrame) -> DataFrame:
@@ -40,13 +57,15 @@ def ledger_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def close_job(lake: Lake, job: BillingJob, months: Months, folder: str) -> DataFrame:
+def close_job(lake: Lake, job: BillingJob, months: Months, folder: str, *, reopen: bool = False) -> DataFrame:
     """Close one job's open months, and return its published rows for all the months asked for."""
     spark = lake.spark
     published = partial(scan_months, spark, f"{folder}/ledger/{job.name}", LEDGER_SCHEMA, file_format="parquet")
-    progress = Batches(spark, f"{folder}/progress/{job.name}", PROGRESS_SCHEMA)
+    progress = Progress(spark, f"{folder}/progress/{job.name}")
     wanted = job.months(lake, months)
-    pending = sorted(set(wanted) - {month for (month,) in progress.read().collect()})
+    if reopen:
+        progress.record(wanted, closed=False)
+    pending = sorted(set(wanted) - progress.closed_months())
     log.info("%s: %d months to close, %d closed before", job.name, len(pending), len(wanted) - len(pending))
 
     if pending:
@@ -55,7 +74,7 @@ def close_job(lake: Lake, job: BillingJob, months: Months, folder: str) -> DataF
         totals = (ledger_totals(rows).collect for rows in (entries, published(pending)))
         computed, found = run_concurrently(spark, totals)
         tie_out(f"monthly totals of the {job.name} ledger", sorted(computed), sorted(found))
-        progress.write(listing(spark, pending, PROGRESS_SCHEMA), progress.next_number())
+        progress.record(pending, closed=True)
     return published(wanted)
 
 
@@ -65,8 +84,13 @@ def month_end_close(
     out_dir: str | None = None,
     months: Months = None,
     jobs: Iterable[str] | None = None,
+    *,
+    reopen: bool = False,
 ) -> DataFrame:
-    """Close some or all billing jobs and months, and return the published ledger's totals per job and month."""
+    """Close some or all billing jobs and months, and return the published ledger's totals per job and month.
+
+    With ``reopen``, months that were closed before are settled again, as is needed after a lender restates one.
+    """
     names = list(BILLING_JOBS if jobs is None else dict.fromkeys(jobs))
     if not names or set(names) - set(BILLING_JOBS):
         raise InputError(f"choose billing jobs from {', '.join(BILLING_JOBS)}; got {names}")
@@ -76,5 +100,5 @@ def month_end_close(
     lake.check_schemas(sorted({table for job in chosen for table in (*job.dated_tables, *job.other_tables)}))
 
     folder = f"{output_folder(spark, out_dir)}/close"
-    ledgers = run_concurrently(spark, (partial(close_job, lake, job, months, folder) for job in chosen))
+    ledgers = run_concurrently(spark, (partial(close_job, lake, job, months, folder, reopen=reopen) for job in chosen))
     return ledger_totals(union_all(ledgers))

@@ -15,10 +15,10 @@ from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import claims as tiered
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
 from leadtally.sources.schemas import STATEMENT_TABLES
-from leadtally.sources.scratch import output_folder, stage
 
 REQUEST_SCHEMA = "partner string, statement_month date, total decimal(38,0), total_text string, total_words string"
 INVOICE = ["partner", "statement_month"]

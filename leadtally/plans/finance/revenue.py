@@ -14,9 +14,9 @@ from leadtally.plans.finance.ledger import LOAN_JOBS, ledger_of
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.plans.partners import LOAN_LENDERS, TIERED_LENDER
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.scratch import stage
 
 
 def source_ranking(ledger: DataFrame) -> DataFrame:

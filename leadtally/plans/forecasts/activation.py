@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leadtally.functions.pricing import price_flat
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
 from leadtally.plans.forecasts.classifier import forecast, new_version, report_quality
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import stage
 
 CATEGORIES = ("career", "salary_payment_type", "lead_telco_code", "mkt_channel_group", "sms_offer_check")
 

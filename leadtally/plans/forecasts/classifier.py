@@ -15,12 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.folders import Folder
 from leadtally.functions.dates import utc_midnight
 from leadtally.operators.conform import union_all
 from leadtally.operators.summaries import summarize
-from leadtally.sources.folders import Folder
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.reports import write_reports
-from leadtally.sources.scratch import output_folder, stage
 
 HASHED_FEATURES = 4096
 REGULARIZATION = 0.02

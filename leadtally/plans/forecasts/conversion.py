@@ -15,9 +15,9 @@ from leadtally.operators.summaries import summarize
 from leadtally.plans.forecasts.classifier import forecast, new_version, report_quality
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER
+from leadtally.scratch import stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import stage
 
 # The lenders whose statements name the lead, and the table of each.
 CLAIM_TABLES = {COMMISSION_LENDER: "commission_claims", CHANNEL_LENDER: "channel_claims"}

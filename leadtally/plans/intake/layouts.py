@@ -1,6 +1,6 @@
 """How each lender lays out its statement workbooks."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 
@@ -8,14 +8,15 @@ from dataclasses import dataclass
 class SheetLayout:
     """Where one lender's named sheet goes.
 
-    ``headers`` maps each column of ``table`` to its cleaned header, the first of which marks the header row.
-    ``kind`` is stored in the table's ``sheet`` column, if it has one.
+    ``headers`` maps each column of ``table`` to its cleaned header, the first of which marks the header row. Those
+    in ``optional`` may be absent. ``kind`` is stored in the table's ``sheet`` column, if it has one.
     """
 
     lender: str
     sheet_name: str
     table: str
     headers: Mapping[str, str]
+    optional: Sequence[str] = ()
     kind: str | None = None
 
 
@@ -31,6 +32,8 @@ _TIERED_HEADERS = _same_names(
     "national_id",
     "score_band",
     "dist_date",
+    "disb_amt",
+    "card_limit",
     "introducer_fee",
 )
 
@@ -73,8 +76,8 @@ LAYOUTS = (
             **_same_names("no_of_days", "loanamount", "disburse_date", "fee_non_vat", "fee_vat"),
         },
     ),
-    SheetLayout("cedar", "Loans", "tiered_claims", {**_TIERED_HEADERS, **_same_names("disb_amt")}, kind="loan"),
-    SheetLayout("cedar", "Cards", "tiered_claims", {**_TIERED_HEADERS, **_same_names("card_limit")}, kind="card"),
+    SheetLayout("cedar", "Loans", "tiered_claims", _TIERED_HEADERS, optional=["card_limit"], kind="loan"),
+    SheetLayout("cedar", "Cards", "tiered_claims", _TIERED_HEADERS, optional=["disb_amt"], kind="card"),
 )
 
 # The lenders that send one workbook per carrier.

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadtally.errors import InputError
+from leadtally.folders import Folder
 from leadtally.functions.cells import CELL_PARSERS
 from leadtally.operators.conform import coerce, stack, to_layout, union_all
 from leadtally.operators.statements import number_rows
 from leadtally.plans.intake.layouts import LAYOUTS, PER_CARRIER_LENDERS, SheetLayout
+from leadtally.scratch import stage
 from leadtally.session import run_concurrently
-from leadtally.sources.folders import Folder
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import write_reports
 from leadtally.sources.schemas import SCHEMAS, STATEMENT_TABLES
-from leadtally.sources.scratch import stage
 from leadtally.sources.workbooks import LOADED, cell, data_rows, scan_workbooks, sheet_summaries
 
 FILE_NAME = r"^([a-z]+)(?:_(.*))?_([0-9]{4}-[0-9]{2})_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)_[0-9]+\.xlsx\z"
@@ -115,4 +115,5 @@ def _is_sheet(layout: SheetLayout) -> Column:
 
 
 def _missing_headers(layout: SheetLayout) -> Column:
-    return F.array_except(F.lit(list(layout.headers.values())), "names")
+    required = [header for header in layout.headers.values() if header not in layout.optional]
+    return F.array_except(F.lit(required), "names")

@@ -9,9 +9,9 @@ from leadtally.operators.graph import MAX_EDGES_PER_TASK, connected_components
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
 from leadtally.plans.leads.profile import describe_leads
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.scratch import stage
 
 
 def phone_spellings(phones: DataFrame, rules: RuleBook) -> DataFrame:

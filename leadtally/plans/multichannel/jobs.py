@@ -8,9 +8,9 @@ from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.multichannel import audits, reports
 from leadtally.plans.multichannel.settlement import price_entries, read_loans, read_priced, read_verdicts
 from leadtally.plans.multichannel.terms import TERMS, ChannelTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.scratch import output_folder, stage
 
 LEDGER_SCHEMA = """
     basis string, line_id bigint, statement_month date, lead_id bigint, batch_date date, channel string,

@@ -12,8 +12,9 @@ from leadtally.operators.summaries import summarize
 from leadtally.plans.tiered.claims import gross_fee, read_claims
 from leadtally.plans.tiered.settlement import match_claims, read_candidates, read_matched
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
-from leadtally.sources.scratch import stage
+from leadtally.sources.rule_book import RuleBook
 
 
 def unmatched_rate(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
@@ -87,6 +88,13 @@ def repeated_contracts(claims: DataFrame) -> DataFrame:
     return duplicates(lines, ["statement_month", "contract_no"])
 
 
+def repeated_products(claims: DataFrame, rules: RuleBook) -> DataFrame:
+    """The claims whose phone has another claim for the same type of product on the same statement."""
+    phone = rules.normal_phone("phone_number").alias("normal_phone")
+    lines = claims.select("line_id", "statement_month", phone, "product_type", "contract_no", "fee_gross")
+    return duplicates(lines, ["statement_month", "normal_phone", "product_type"])
+
+
 def repricing(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
     """Per month, claimed band and the highest band that the lead's score supports: the fee under each."""
     supported = decide(
@@ -129,6 +137,12 @@ def tiered_identity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_mismatches(read_matched(Lake(spark, data_dir)))
 
 
+def tiered_repeated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phones with two loans or two cards in one month, which may be one sale under two contract numbers."""
+    lake = Lake(spark, data_dir)
+    return repeated_products(read_claims(lake), lake.rules)
+
+
 def tiered_repricing_by_true_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the loans would earn if priced on the band that their lead's score supports."""
     return repricing(read_matched(Lake(spark, data_dir)))

@@ -13,9 +13,9 @@ from leadtally.plans.tiered import audits, claims
 from leadtally.plans.tiered.reports import printed_statements, product_summary, receiver_summary
 from leadtally.plans.tiered.settlement import read_matched_lines, to_ledger
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.scratch import output_folder, stage
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from leadtally.functions.money import format_money, ratio, total, without_vat
 from leadtally.operators.statements import statement
 from leadtally.operators.summaries import label_total, summarize, with_total
 from leadtally.plans.tiered.claims import read_claims
-from leadtally.plans.tiered.settlement import read_matched
+from leadtally.plans.tiered.settlement import read_matched, to_ledger
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
 
@@ -40,6 +40,12 @@ def receiver_summary(matched: DataFrame) -> DataFrame:
     )
 
 
+def sale_mix(ledger: DataFrame) -> DataFrame:
+    """The ledger's claims and fees per month, by kind of sale, channel and product type."""
+    keys = ["statement_month", "sale_type", "channel", "product_type"]
+    return summarize(ledger, keys, claims=F.count("*"), fee_gross=total("fee_gross"), commission=total("commission"))
+
+
 def printed_statements(claims: DataFrame) -> DataFrame:
     """One numbered statement per month and product type, in local formats and without personal data."""
     keys = ["statement_month", "product_type"]
@@ -86,6 +92,11 @@ def tiered_fee_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver_summary(read_matched(Lake(spark, data_dir)))
 
 
+def tiered_sale_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's ledger is direct sales, cross-sales and claims without a lead, per channel."""
+    return sale_mix(to_ledger(read_matched(Lake(spark, data_dir))))
+
+
 def cross_sell_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, per month, one person takes more than one product from the lender."""
     lake = Lake(spark, data_dir)

@@ -1,6 +1,5 @@
 """Finding the lead behind each tiered claim, by phone and then by national id."""
 
-import json
 from datetime import date, timedelta
 from functools import partial
 
@@ -19,10 +18,10 @@ from leadtally.operators.summaries import summarize
 from leadtally.plans.leads.profile import describe_leads
 from leadtally.plans.tiered.claims import conform_claims, price_claims, read_lines
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
+from leadtally.scratch import stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.scratch import stage
 
 MATCH_TIERS = {"phone": ("normal_phone", "normal_phone"), "nid": ("national_id", "nid")}
 
@@ -171,6 +170,6 @@ def _months_as_latest(windows: list[Row]) -> Column:
         not_replaced = F.isnull("next_day") | (F.col("next_day") > window["last_day"])
         return F.col("sent_date").between(window["first_day"], window["last_day"]) & not_replaced
 
-    as_text = json.dumps([window.asDict() for window in windows], default=date.isoformat)
-    every_window = F.from_json(F.lit(as_text), "array<struct<month: date, first_day: date, last_day: date>>")
+    literals = F.array(*(F.struct(*map(F.lit, window)) for window in windows))
+    every_window = literals.cast("array<struct<month: date, first_day: date, last_day: date>>")
     return F.filter(every_window, is_latest_in)["month"]

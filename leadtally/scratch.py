@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.errors import InputError
-from leadtally.sources.folders import Folder
+from leadtally.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from leadtally.folders import Folder
 from leadtally.functions.dates import month_label
 from leadtally.operators.conform import empty_table
 from leadtally.session import run_concurrently
-from leadtally.sources.folders import Folder
 
 # Headed UTF-8 CSV in which quotes, commas, line breaks and outer spaces survive.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.folders import Folder
 from leadtally.operators.conform import empty_table, to_layout
 from leadtally.operators.joins import flag_present
-from leadtally.sources.folders import Folder
 
 
 class Batches:

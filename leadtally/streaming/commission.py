@@ -1,15 +1,18 @@
 """Provisional monthly commission totals, kept current as statement lines land."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.money import total
 from leadtally.operators.dedup import last_in_sequence
 from leadtally.operators.deliveries import is_blank
-from leadtally.operators.joins import flag_present
+from leadtally.operators.joins import flag_present, present_in
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission.settlement import MATCH_KEYS, sent_leads
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
+from leadtally.scratch import stage
 from leadtally.sources.stored import UpsertTable
 from leadtally.streaming.job import StreamingJob
 
@@ -30,7 +33,7 @@ class CommissionTotals(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, leads: DataFrame, terms: CommissionTerms = TERMS) -> None:
         super().__init__(spark, folder)
-        self._leads = sent_leads(leads, terms).select(*MATCH_KEYS)
+        self._leads = sent_leads(leads, terms)
         self._totals = UpsertTable(spark, f"{folder}/totals", TOTALS_SCHEMA, _add_up)
 
     def changes(self, claims: DataFrame) -> DataFrame:
@@ -39,7 +42,8 @@ class CommissionTotals(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         """Add the batch to the totals of the deliveries that it touches."""
-        figures = flag_present(batch, self._leads, MATCH_KEYS, "matched").selectExpr(
+        named = present_in(self._send_days, batch, MATCH_KEYS)
+        figures = flag_present(batch, named, MATCH_KEYS, "matched").selectExpr(
             *DELIVERY,
             "lines",
             "int(matched) AS matched_lines",
@@ -53,6 +57,11 @@ class CommissionTotals(StreamingJob):
         newest = last_in_sequence(self._totals.read(), ["statement_month"], ["delivered_at"], deliveries=F.count("*"))
         return newest.select(*DELIVERY, "deliveries", *COUNTS, *FEES)
 
+    @cached_property
+    def _send_days(self) -> DataFrame:
+        """The lead log is read once per run. A batch only scans these two columns for the leads that it names."""
+        return stage(self._leads.select(*MATCH_KEYS))
+
 
 def _add_up(figures: DataFrame) -> DataFrame:
     sums = {**{name: F.sum(name) for name in COUNTS}, **{name: total(name) for name in FEES}}

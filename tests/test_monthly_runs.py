@@ -9,7 +9,7 @@ from leadtally.definitions import definition
 from leadtally.errors import InputError, TieOutError
 from leadtally.plans.finance import close
 from leadtally.plans.finance.ledger import BILLING_JOBS
-from tests.support.tables import assert_same_table, data_files, run_sql
+from tests.support.tables import JUNE, assert_same_table, data_files, run_sql, values
 
 
 @pytest.mark.parametrize(
@@ -55,6 +55,17 @@ def test_restarted_close_skips_finished_work_and_redoes_the_rest(spark, sample_d
     assert closed_first.items() <= data_files(tmp_path / "close" / "ledger").items()
 
 
+def test_a_closed_month_changes_only_when_it_is_reopened(spark, make_lake, tmp_path):
+    def entries(cards, **options):
+        lines = [{**JUNE, "line_id": n, "sheet": "card", "app_id_c": str(n)} for n in range(cards)]
+        totals = close.month_end_close(spark, make_lake(tiered_claims=lines), str(tmp_path), jobs=["tiered"], **options)
+        return values(totals, "entries", "gross_fee")
+
+    assert entries(1) == [(1, 495_000)]
+    assert entries(2) == [(1, 495_000)]
+    assert entries(2, reopen=True) == [(2, 990_000)]
+
+
 def test_close_checks_its_inputs_before_any_write(spark, sample_dir, tmp_path):
     with pytest.raises(InputError, match="cannot be read"):
         close.month_end_close(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))

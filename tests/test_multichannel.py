@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from leadtally.errors import TieOutError
+from leadtally.folders import Folder
 from leadtally.plans.multichannel.archive import repair_archive
 from leadtally.plans.multichannel.jobs import invoice_lines, recon_multichannel
 from leadtally.plans.multichannel.settlement import channel_claim_screening, channel_lead_ranges
-from leadtally.sources.folders import Folder
 from tests.support.tables import JUNE, csv_lines, data_files, values
 
 WEB = '{"sender": "web"}'

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
+from leadtally.scratch import stage
 from leadtally.sources import rule_book
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_csv, scan_months
-from leadtally.sources.scratch import stage
 from leadtally.sources.stored import Batches, UpsertTable, append_history
 from tests.support.tables import assert_same_table, csv_lines, data_files, frame, values
 
@@ -30,6 +30,11 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert scan_months(spark, str(tmp_path / "report"), schema).where("a IS NULL").count() == 2
 
 
+def test_csv_from_a_spreadsheet_is_read(spark, tmp_path):
+    (tmp_path / "ids.csv").write_bytes(b"\xef\xbb\xbfa,b\r\n007,x\r\n")
+    assert values(scan_csv(spark, str(tmp_path), "a string, b string"), "a", "b") == [("007", "x")]
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "ids.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
