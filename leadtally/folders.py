@@ -23,6 +23,10 @@ class Folder:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def size(self) -> int:
+        """The bytes in and below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def partitions(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly below; none if this folder is missing."""
         if not self.exists():

@@ -8,11 +8,12 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.operators.statements import statement
 from leadtally.plans.commission import audits
-from leadtally.plans.commission.settlement import price_lines, read_lines, read_priced
+from leadtally.plans.commission.settlement import banded_leads, price_lines, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import classify_sender
 from leadtally.scratch import output_folder, stage
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
 from leadtally.sources.rule_book import RuleBook
@@ -64,8 +65,10 @@ def recon_commission(
     """
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "statement_month", lake["commission_claims"])
-    lines = read_lines(lake, months)
-    priced = stage(attach_source(price_lines(lines, lake["leads"], terms), lake["lead_trails"], lake.rules))
+    lines, banded = run_concurrently(
+        spark, [lambda: read_lines(lake, months), lambda: stage(banded_leads(lake["leads"], terms))]
+    )
+    priced = stage(attach_source(price_lines(lines, banded, terms), lake["lead_trails"], lake.rules))
     ledger = to_layout(priced, LEDGER_SCHEMA)
     reports = {
         "ledger": Report(ledger),

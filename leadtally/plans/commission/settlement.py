@@ -36,16 +36,20 @@ def band_rate(band: ColumnOrName, terms: CommissionTerms = TERMS) -> Column:
     return fee_rate(band, terms.band_rates, terms.standard_rate)
 
 
-def price_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+def banded_leads(leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+    """The :func:`sent_leads`, with their band as ``product_code``, in the columns that pricing needs."""
+    banded = sent_leads(leads, terms).withColumn("product_code", score_band("effective_score", terms))
+    return banded.select(*MATCH_KEYS, "product_code", "channel", "phone_number", "telco_code")
+
+
+def price_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
     """One row per claim line that names a lead and the day it was sent, with the recomputed ``price``.
 
     The lender often quotes an earlier lead of the same person. Where the product's band contradicts the lead's, the
     line therefore moves to the phone's latest lead. ``matched_lead_id`` and ``matched_band`` keep what it had before,
     and ``product_code`` is the band it is priced on.
     """
-    own = sent_leads(leads, terms).withColumn("product_code", score_band("effective_score", terms))
-    movable = [*MATCH_KEYS, "product_code", "channel"]
-    matched = match_exact(lines, own.select(*movable, "phone_number", "telco_code"), MATCH_KEYS).withColumns(
+    matched = match_exact(lines, banded, MATCH_KEYS).withColumns(
         {
             "claimed_band": decode("product_name", terms.claimed_bands, NO_SCORE),
             "matched_lead_id": F.col("lead_id"),
@@ -54,7 +58,7 @@ def price_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms = TER
     )
     matched = matched.withColumn("contradicted", ~F.equal_null("matched_band", "claimed_band"))
     return (
-        rematch_latest(matched, own.select(*movable, "phone_number"), "phone_number", F.col("contradicted"))
+        rematch_latest(matched, banded.drop("telco_code"), "phone_number", F.col("contradicted"))
         .withColumnRenamed("sent_date", "batch_date")
         .withColumn("fee_level", band_rate("product_code", terms))
         .withColumn("price", price_percent("loan_amount", "fee_level"))
@@ -68,4 +72,4 @@ def read_lines(lake: Lake, months: list[str] | None = None) -> DataFrame:
 
 def read_priced(lake: Lake, months: list[str] | None = None, terms: CommissionTerms = TERMS) -> DataFrame:
     """:func:`price_lines` for some or all months."""
-    return price_lines(read_lines(lake, months), lake["leads"], terms)
+    return price_lines(read_lines(lake, months), banded_leads(lake["leads"], terms), terms)

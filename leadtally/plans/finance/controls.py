@@ -1,5 +1,7 @@
 """Controls over the ledgers as a whole: nothing is billed twice, and no delivered line is lost."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.partners import COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import claims as tiered
 from leadtally.plans.tiered.settlement import read_matched_lines
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 
 BILLED = "billed"
@@ -75,15 +78,12 @@ def contracts_billed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every delivered claim line exactly once: as billed, or as set aside for a named reason."""
     lake = Lake(spark, data_dir)
-    current = {
-        "commission_claims": commission_fates(lake),
-        "channel_claims": channel_fates(lake),
-        "tiered_claims": tiered_fates(lake),
-    }
-    fates = {
-        table: union_all([lines, _with_fate(superseded_lines(lake[table]), F.lit("superseded"))])
-        for table, lines in current.items()
-    }
+    tables = {"commission_claims": commission_fates, "channel_claims": channel_fates, "tiered_claims": tiered_fates}
+
+    def account_for(table: str) -> tuple[str, DataFrame]:
+        return table, union_all([tables[table](lake), _with_fate(superseded_lines(lake[table]), F.lit("superseded"))])
+
+    fates = dict(run_concurrently(spark, (partial(account_for, table) for table in tables)))
     return summarize(stack(fates, "table_name"), ["table_name", "statement_month", "fate"], lines=F.sum("lines"))
 
 

@@ -16,6 +16,7 @@ from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.partners import CARD_LENDER, CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import settlement as tiered
 from leadtally.plans.tiered.terms import LOAN
+from leadtally.scratch import stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 
@@ -107,8 +108,12 @@ BILLING_JOBS = {job.name: job for job in (*LOAN_JOBS, *CARD_JOBS)}
 
 
 def ledger_of(lake: Lake, jobs: Iterable[BillingJob]) -> DataFrame:
-    """The rows of some jobs over all months, in the ledger layout."""
-    return union_all(run_concurrently(lake.spark, (partial(job.entries, lake) for job in jobs)))
+    """The rows of some jobs over all months, in the ledger layout. The jobs run side by side, and only once."""
+
+    def settle(job: BillingJob) -> DataFrame:
+        return stage(job.entries(lake))
+
+    return union_all(run_concurrently(lake.spark, (partial(settle, job) for job in jobs)))
 
 
 def consolidated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,7 @@ def conversion_funnel(leads: DataFrame, ledger: DataFrame) -> DataFrame:
 def conversions(ledger: DataFrame, leads: DataFrame, rules: RuleBook) -> DataFrame:
     """The ledger rows that have a payout date and a lead with a phone."""
     phones = leads.where("phone_number IS NOT NULL").select("lead_id", "phone_number")
-    paid_out = stage(ledger.where("converted_on IS NOT NULL").select("partner", "line_id", "lead_id", "converted_on"))
-    return match_in_whole_log(paid_out, phones, "inner").select(
+    return match_in_whole_log(ledger.where("converted_on IS NOT NULL"), phones, "inner").select(
         "partner",
         "line_id",
         "lead_id",

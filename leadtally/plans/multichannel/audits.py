@@ -24,23 +24,23 @@ from leadtally.plans.multichannel.settlement import (
     within_window,
 )
 from leadtally.plans.multichannel.terms import TERMS, ChannelTerms
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
 
 EXCEPTION_CHECKS = ("dup_id", "dup_phone", "dup_nid", "not_our_lead")
 SEEN_BEFORE = "Seen before"
 
 
-def verdict_exceptions(verdicts: DataFrame, leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
+def verdict_exceptions(verdicts: DataFrame, classified: DataFrame) -> DataFrame:
     """The verdicts that repeat a lead, phone or national id within a billing month, or name a lead we never sent."""
     line = ["billing_month", "line_id", "lead_id"]
-    own = sent_leads(leads, terms).select("lead_id", "phone_number", "nid", "sent_at")
-    checked = lookup(verdicts.select(*line), own, ["lead_id"])
+    checked = lookup(verdicts.select(*line), classified, ["lead_id"])
 
     values = checked.selectExpr(*line, "string(lead_id) AS dup_id", "phone_number AS dup_phone", "nid AS dup_nid")
     repeats = duplicates(
         values.unpivot(line, None, "check_name", "shared_value"), ["billing_month", "check_name", "shared_value"]
     )
-    strangers = checked.where("sent_at IS NULL").select(*line, F.lit("not_our_lead").alias("check_name"))
+    strangers = checked.where("sent_date IS NULL").select(*line, F.lit("not_our_lead").alias("check_name"))
     return union_all([repeats, strangers]).select(
         "billing_month", "line_id", "check_name", "lead_id", "shared_value", "group_size"
     )
@@ -94,7 +94,7 @@ def verdict_rates(feedback: DataFrame, leads: DataFrame, terms: ChannelTerms = T
 def channel_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict lines that repeat a lead, phone or national id, or name a lead we never sent."""
     lake = Lake(spark, data_dir)
-    return verdict_exceptions(read_verdicts(lake), lake["leads"])
+    return verdict_exceptions(read_verdicts(lake), stage(classify_leads(lake["leads"])))
 
 
 def channel_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,16 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.multichannel import audits, reports
-from leadtally.plans.multichannel.settlement import price_entries, read_loans, read_priced, read_verdicts
+from leadtally.plans.multichannel.settlement import (
+    classify_leads,
+    price_entries,
+    read_loans,
+    read_priced,
+    read_verdicts,
+)
 from leadtally.plans.multichannel.terms import TERMS, ChannelTerms
 from leadtally.scratch import output_folder, stage
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
 
@@ -30,12 +37,18 @@ def recon_multichannel(
     """Settle the lender's per-lead and per-loan fees, publish the ledger and its reports, and return the ledger."""
     lake = Lake(spark, data_dir)
     months = billing_months(lake, months)
-    verdicts = read_verdicts(lake, months, terms)
-    priced = price_entries(read_loans(lake, months), verdicts, lake["leads"], terms)
-    priced = stage(attach_source(priced, lake["lead_trails"], lake.rules))
+    loans, verdicts, classified = run_concurrently(
+        spark,
+        [
+            lambda: read_loans(lake, months),
+            lambda: read_verdicts(lake, months, terms),
+            lambda: stage(classify_leads(lake["leads"], terms)),
+        ],
+    )
+    priced = stage(attach_source(price_entries(loans, verdicts, classified, terms), lake["lead_trails"], lake.rules))
 
     ledger = to_layout(priced, LEDGER_SCHEMA)
-    exceptions = audits.verdict_exceptions(verdicts, lake["leads"], terms)
+    exceptions = audits.verdict_exceptions(verdicts, classified)
     routes = [*(rule.outcome for rule in terms.routes), reports.UNROUTED]
     outputs = {
         "ledger": Report(ledger),

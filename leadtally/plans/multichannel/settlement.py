@@ -19,6 +19,9 @@ ACCEPTED, REJECTED = "Y", "N"
 BILLABLE = "billable"
 LEAD_OF_MONTH = ("statement_month", "lead_id")
 
+# What a classified lead carries for the exception lists and the carrier's report, beyond what prices it.
+AUDIT_COLUMNS = ("phone_number", "nid", "qualified")
+
 
 def sent_leads(leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     """One described row per lead that was sent to the lender."""
@@ -41,7 +44,7 @@ def classify_leads(leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
             "sender",
             decide(terms.score_ranges, OTHER).alias("score_range"),
             decode("product_code", terms.score_groups, OTHER).alias("score_group"),
-            "qualified",
+            *AUDIT_COLUMNS,
         )
     )
 
@@ -109,7 +112,9 @@ def billable_loans(loans: DataFrame, verdicts: DataFrame, terms: ChannelTerms =
     return present_in(loans.where(within_window(terms)), _by_billing_month(verdicts), LEAD_OF_MONTH)
 
 
-def price_entries(loans: DataFrame, verdicts: DataFrame, leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
+def price_entries(
+    loans: DataFrame, verdicts: DataFrame, classified: DataFrame, terms: ChannelTerms = TERMS
+) -> DataFrame:
     """One row per billable loan, and one per month and accepted per-lead lead without one, with the net fee."""
     per_loan = billable_loans(loans, verdicts, terms).select(
         "line_id",
@@ -125,7 +130,7 @@ def price_entries(loans: DataFrame, verdicts: DataFrame, leads: DataFrame, terms
         summarize(accepted, LEAD_OF_MONTH, line_id=F.max("line_id")), loans.where(within_window(terms)), LEAD_OF_MONTH
     )
     return (
-        lookup(stack({"loan": per_loan, "lead": per_lead}, "basis"), classify_leads(leads, terms), ["lead_id"])
+        lookup(stack({"loan": per_loan, "lead": per_lead}, "basis"), classified, ["lead_id"])
         .fillna({"score_range": OTHER})
         .withColumnRenamed("sent_date", "batch_date")
         .withColumn("fee_rate", fee_rate("telco_code", terms.rates))
@@ -135,12 +140,13 @@ def price_entries(loans: DataFrame, verdicts: DataFrame, leads: DataFrame, terms
 
 def read_priced(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
     """:func:`price_entries` for some or all months."""
-    return price_entries(read_loans(lake, months), read_verdicts(lake, months, terms), lake["leads"], terms)
+    classified = classify_leads(lake["leads"], terms)
+    return price_entries(read_loans(lake, months), read_verdicts(lake, months, terms), classified, terms)
 
 
 def channel_lead_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the lender's sent leads by channel, sender, score range and score group."""
-    return classify_leads(Lake(spark, data_dir)["leads"]).drop("qualified")
+    return classify_leads(Lake(spark, data_dir)["leads"]).drop(*AUDIT_COLUMNS)
 
 
 def feedback_lookback(spark: SparkSession, data_dir: str) -> DataFrame:

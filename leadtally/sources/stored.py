@@ -15,6 +15,10 @@ from leadtally.folders import Folder
 from leadtally.operators.conform import empty_table, to_layout
 from leadtally.operators.joins import flag_present
 
+# A keyed table is rewritten whole while it is this small, and after that once its changes reach this share of it.
+ALWAYS_REWRITE_BYTES = 64 * 1024 * 1024
+REWRITE_AT_SHARE = 0.25
+
 
 class Batches:
     """The folders ``<path>/<label>=<number>`` of one table."""
@@ -36,6 +40,10 @@ class Batches:
         """Whether this batch was written to the end."""
         return Folder(self._folder.spark, self._path(number)).is_complete()
 
+    def size(self, numbers: Sequence[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(Folder(self._folder.spark, self._path(number)).size() for number in numbers)
+
     def next_number(self) -> int:
         """The number after the last finished batch, from 1."""
         return (self.last_finished() or 0) + 1
@@ -81,23 +89,15 @@ class UpsertTable:
     """A keyed table into which batches are merged by ``combine``.
 
     ``combine`` reduces rows of the table's schema to one per key, and must not care how they were grouped before.
-    Rewriting a large table for every small batch would cost far more than the batch, so a merge stores only its own
-    reduced rows, and reading combines them with the last snapshot. After ``snapshot_every`` merges a new snapshot is
-    written; older folders are then no longer read and are left to the storage's retention rules.
+    A merge normally writes the whole table as a new snapshot. For a large table that would cost far more than the
+    batch, so only the batch's reduced rows are stored, and reading combines them with the last snapshot until enough
+    have piled up. Folders older than the last snapshot are never read and are left to the storage's retention rules.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 16,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         self._changes = Batches(spark, f"{path}/changes", schema)
         self._snapshots = Batches(spark, f"{path}/snapshots", schema)
         self._combine = combine
-        self._snapshot_every = snapshot_every
 
     def merge(self, rows: DataFrame, number: int | None = None) -> bool:
         """Merge a batch and say whether it was new. A stream passes its batch ``number``, so a replay is skipped."""
@@ -106,15 +106,21 @@ class UpsertTable:
         number = last + 1 if number is None else number
         if number <= last:
             return False
-        self._changes.write(self._combine(rows), number)
-        if len(pending) + 1 >= self._snapshot_every:
-            self._snapshots.write(self.read(), number)
+
+        table_bytes = self._snapshots.size(snapshot)
+        if table_bytes <= ALWAYS_REWRITE_BYTES or self._changes.size(pending) >= REWRITE_AT_SHARE * table_bytes:
+            self._snapshots.write(self._combine(self._stored_rows(snapshot, pending).unionByName(rows)), number)
+        else:
+            self._changes.write(self._combine(rows), number)
         return True
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge, one row per key."""
         snapshot, pending = self._current_batches()
-        return self._combine(self._snapshots.read(snapshot).unionByName(self._changes.read(pending)))
+        return self._combine(self._stored_rows(snapshot, pending)) if pending else self._snapshots.read(snapshot)
+
+    def _stored_rows(self, snapshot: list[int], pending: list[int]) -> DataFrame:
+        return self._snapshots.read(snapshot).unionByName(self._changes.read(pending))
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.last_finished()

@@ -9,10 +9,36 @@ import pytest
 from leadtally.definitions import definition
 from leadtally.plans.esign.comparison import esign_duplicate_asymmetry, esign_gaps_by_month, recon_esign
 from leadtally.plans.esign.vendor import ingest_vendor_workbooks
-from tests.support.tables import csv_lines, read_rows, run_sql, values
+from tests.support.tables import csv_lines, read_rows, run_sql, values, write_lake
+from tests.support.workbooks import workbook
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "hostile_dir"])
+@pytest.fixture(scope="module")
+def handmade_dir(tmp_path_factory):
+    """Repeats on either side, null phones, a signing before the start, and a newest month without rows."""
+    phones = ["both", "ours twice", "expired", None, "too early"]
+    log = [(application, "signed", "2023-06-01") for application in (0, 1, 1, 3, 3, 9)]
+    log += [(2, "expired", "2023-06-01"), (4, "signed", "2023-05-19 23:59:59")]
+    listed = {"05": ["ours twice"], "06": ["both", "both", "expired", "too early", " both", None], "07": []}
+    sheets = {
+        month: [["Phone Number", "Last Time Signing"], *([phone, f"2023-{month}-09"] for phone in listed[month])]
+        for month in listed
+    }
+    return write_lake(
+        tmp_path_factory.mktemp("handmade"),
+        applications=[
+            {"application_id": n, "lead_unique_token": str(n), "lead_phone_number": phone, "lead_client_code": "elm"}
+            for n, phone in enumerate(phones)
+        ],
+        application_log=[
+            {"log_id": n, "kind": "esign", "application_id": application, "status": status, "created_at": moment}
+            for n, (application, status, moment) in enumerate(log)
+        ],
+        vendor_files=[(f"esign_2023-{month}_1.xlsx", "2023-09-01", workbook({"S": sheets[month]})) for month in sheets],
+    )
+
+
+@pytest.fixture(scope="module", params=["handmade_dir", "sample_dir", "hostile_dir"])
 def sides(spark, request):
     data_dir = request.getfixturevalue(request.param)
     applications = read_rows(data_dir, "applications")

@@ -17,7 +17,7 @@ from leadtally.plans.intake.checks import approx_claim_quantiles
 from leadtally.plans.leads.identities import borrower_identity_clusters
 from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities
 from tests.support.brute_force import components, rising_fit, roc_auc
-from tests.support.tables import frame, read_rows, run_sql, values
+from tests.support.tables import JUNE, frame, read_rows, run_sql, values, write_lake
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,35 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(params=["large_dir", "hostile_dir"])
+@pytest.fixture(scope="module")
+def handmade_dir(tmp_path_factory):
+    """A chain through two spellings of a phone, a phone that equals an id, empty text, nulls, copies and bad JSON."""
+    identities = [("01", "a"), ("9991", "b"), ("2", "b"), ("2", "c"), ("c", None), ("", ""), ("", ""), (None, None)]
+    leads = [
+        {
+            "lead_id": 100 - n,
+            "bank_code": ("alder", "birch")[n % 2],
+            "was_sent": True,
+            "sent_at": f"2023-0{1 + n % 3}-01",
+            "score": (600, 610, 620, None, -1)[n % 5],
+            "phone_number": phone,
+            "other": json.dumps({"id_card_number": nid}),
+        }
+        for n, (phone, nid) in enumerate(identities)
+    ]
+    amounts = [5, 5, None, -1, 0, "999999999999999.9999", 7]
+    return write_lake(
+        tmp_path_factory.mktemp("handmade"),
+        leads=[*leads, leads[0], {**leads[1], "lead_id": 1, "other": '{"id_card_number": "a"'}],
+        commission_claims=[
+            {**JUNE, "line_id": n, "lead_id": 100, "loan_amount": amount} for n, amount in enumerate(amounts)
+        ],
+        channel_claims=[{**JUNE, "line_id": 1, "telco": "jade", "lead_id": 99, "loanamount": 1}],
+        rule_book=[(1, "phone_prefix", "phone_number", "prefix", "0", "999")],
+    )
+
+
+@pytest.fixture(params=["handmade_dir", "large_dir", "hostile_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -110,13 +138,15 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
             assert first - slack <= share * row.loans <= last + slack
 
 
-def test_conversion_curve_is_the_closest_rising_one(spark, sample_dir):
-    curve = score_conversion_curve(spark, sample_dir)
-    lead_log = read_rows(sample_dir, "leads")
-    scores = {row["lead_id"]: row["effective_score"] for row in defined("lead_profile", sample_dir)}
+@pytest.mark.parametrize("tables", ["handmade_dir", "sample_dir", "hostile_dir"])
+def test_conversion_curve_is_the_closest_rising_one(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    curve = score_conversion_curve(spark, data_dir)
+    lead_log = read_rows(data_dir, "leads")
+    scores = {row["lead_id"]: row["effective_score"] for row in defined("lead_profile", data_dir)}
     for lender, lines in (("alder", "current_commission_lines"), ("birch", "current_channel_lines")):
         sent = {row["lead_id"] for row in lead_log if row["bank_code"] == lender and row["was_sent"]}
-        claimed = {row["lead_id"] for row in defined(lines, sample_dir)}
+        claimed = {row["lead_id"] for row in defined(lines, data_dir)}
         rated = {lead_id for lead_id in sent if scores[lead_id] is not None and scores[lead_id] >= 0}
         leads = Counter(scores[lead_id] for lead_id in rated)
         converted = Counter(scores[lead_id] for lead_id in rated & claimed)

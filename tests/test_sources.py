@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.scratch import stage
-from leadtally.sources import rule_book
+from leadtally.sources import rule_book, stored
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_csv, scan_months
 from leadtally.sources.stored import Batches, UpsertTable, append_history
@@ -81,17 +81,24 @@ def test_history_ignores_and_redoes_a_half_written_load(spark, tmp_path):
     assert data_files(tmp_path / "history" / "load=1") == first_load
 
 
-def test_upserts_count_a_replayed_batch_once_across_snapshots(spark, tmp_path):
+@pytest.mark.parametrize(("always_rewrite_bytes", "snapshots"), [(10**6, 5), (0, 3)])
+def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, always_rewrite_bytes, snapshots):
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(spark, str(tmp_path), "k int, n bigint", add_up, snapshot_every=2)
+    def merge(number):
+        return table.merge(frame(spark, "k int, n bigint", [(1, 1), (2, number)]), number)
+
+    monkeypatch.setattr(stored, "ALWAYS_REWRITE_BYTES", always_rewrite_bytes)
+    table = UpsertTable(spark, str(tmp_path), "k int, n bigint", add_up)
     assert table.read().isEmpty()
-    for number in (0, 1, 1, 2, 2, 3, 4):
-        table.merge(frame(spark, "k int, n bigint", [(1, 1), (2, number)]), number)
+    assert [merge(number) for number in (0, 1, 1, 2, 2, 3, 4)] == [True, True, False, True, False, True, True]
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
+    assert len(list(tmp_path.glob("snapshots/batch=*"))) == snapshots
 
-    (tmp_path / "snapshots" / "batch=3" / "_SUCCESS").unlink()
+    (tmp_path / "snapshots" / "batch=4" / "_SUCCESS").unlink()
+    assert values(table.read(), "k", "n") == [(1, 4), (2, 6)]
+    assert merge(4)
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
 
 
