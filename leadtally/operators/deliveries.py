@@ -22,19 +22,14 @@ def deliveries_in_force(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*statement_keys(lines)).agg(F.max("delivered_at").alias("delivered_at"))
 
 
-def lines_of(lines: DataFrame, deliveries: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The lines that came in the given deliveries. They are filtered where they lie, not shuffled."""
-    return lines.join(broadcast_if_small(deliveries), deliveries.columns, how).select(*lines.columns)
-
-
 def latest_delivery(lines: DataFrame) -> DataFrame:
-    """The current lines: those of each statement's newest delivery."""
-    return lines_of(lines, deliveries_in_force(lines))
+    """The current lines: those of each statement's newest delivery. They are filtered where they lie, not shuffled."""
+    return _join_in_force(lines, "left_semi")
 
 
 def superseded_lines(lines: DataFrame) -> DataFrame:
     """The lines of deliveries that a newer one has replaced."""
-    return lines_of(lines, deliveries_in_force(lines), "left_anti")
+    return _join_in_force(lines, "left_anti")
 
 
 def is_blank(lines: DataFrame) -> Column:
@@ -51,3 +46,8 @@ def collapse_repeats(lines: DataFrame) -> DataFrame:
     """Merge lines that are equal but for ``line_id`` under the lowest one; ``copies`` says how many there were."""
     content = [name for name in lines.columns if name != "line_id"]
     return lines.groupBy(*content).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+
+
+def _join_in_force(lines: DataFrame, how: str) -> DataFrame:
+    in_force = broadcast_if_small(deliveries_in_force(lines))
+    return lines.join(in_force, in_force.columns, how).select(*lines.columns)

@@ -33,6 +33,11 @@ def label_total(summary: DataFrame, key: str) -> DataFrame:
     return summary.withColumn(key, F.when(F.col("row_type") == TOTAL, TOTAL).otherwise(F.col(key))).drop("row_type")
 
 
+def total_last(key: str) -> list[Column]:
+    """The reading order of a :func:`label_total` summary."""
+    return [F.col(key) == TOTAL, F.col(key)]
+
+
 def fee_summary(ledger: DataFrame, within: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Entries, loan amount, and net and gross fee of a loan ledger per group, with totals."""
     return with_total(

@@ -10,7 +10,7 @@ from leadtally.functions.pricing import price_flat
 from leadtally.operators.conform import to_layout
 from leadtally.operators.joins import broadcast_if_small, flag_present
 from leadtally.operators.periods import Months, in_period, months_to_settle
-from leadtally.operators.summaries import label_total, summarize, with_total
+from leadtally.operators.summaries import label_total, summarize, total_last, with_total
 from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
@@ -150,13 +150,14 @@ def recon_activation(
     months = months_to_settle(months, "card_active_date", lake["applications"])
     cards = stage(activations(lake, months, terms))
     detail = to_layout(cards, DETAIL_SCHEMA)
+    costs = cycle_cost(cards, terms)
     is_billed = F.col("status") == BILLED
     carriers = list(terms.activation_fees)
     reports = {
         "detail": Report(detail.where(is_billed), "billing_month", split_by="telco_code", sections=carriers),
         "set_aside": Report(detail.where(~is_billed), "billing_month"),
         "carrier_extract": Report(carrier_extract(cards, terms), "card_active_date"),
-        "cycle_cost": Report(cycle_cost(cards, terms), "billing_month"),
+        "cycle_cost": Report(costs, "billing_month", order_by=["telco_code", *total_last("lead_month")]),
         "identifier_checks": Report(identifier_checks(cards), "billing_month"),
     }
     publish_months(reports, f"{output_folder(spark, out_dir)}/activation", months)

@@ -5,18 +5,19 @@ Output goes to ``<out_dir>/dropoff``.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_midnight, utc_month
 from leadtally.functions.money import total
 from leadtally.operators.conform import to_layout
-from leadtally.operators.joins import flag_present
+from leadtally.operators.joins import flag_present, lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import summarize
-from leadtally.plans.cards.linking import TOKEN, with_first_cards
+from leadtally.plans.cards.linking import TOKEN, carded_applications, first_cards
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
 from leadtally.sources.stored import Batches, Load, append_history
@@ -48,40 +49,59 @@ def hand_overs(application_log: DataFrame, terms: CardTerms = TERMS) -> DataFram
 
 
 def flag_dropoff(lake: Lake, months: list[str] | None = None, terms: CardTerms = TERMS) -> DataFrame:
-    """Each application and first card of some or all months, with its fee and whether it ``dropped_off``."""
-    issued = in_period(lake["applications"].where("first_card_issued_at IS NOT NULL"), "first_card_issued_at", months)
-    flagged = flag_present(issued, hand_overs(lake["application_log"], terms), ["application_id"], "dropped_off")
-    columns = {
-        "billing_month": utc_month("first_card_issued_at"),
-        "mkt_channel": F.when(F.col("mkt_channel").contains("SMS"), F.col("mkt_channel")).otherwise("DIGITAL"),
-        "price": F.when(F.col("dropped_off"), terms.dropoff_fee).otherwise(0),
-    }
-    pairs = with_first_cards(flagged.withColumns(columns), lake["cards"])
-    return to_layout(pairs, f"{DETAIL_SCHEMA}, dropped_off boolean")
+    """The applications that got a card in some or all months: whether each ``dropped_off``, and its fee per card."""
+    carded = carded_applications(lake["applications"]).where("first_card_issued_at IS NOT NULL")
+    due = in_period(carded, "first_card_issued_at", months)
+    return flag_present(due, hand_overs(lake["application_log"], terms), ["application_id"], "dropped_off").select(
+        utc_month("first_card_issued_at").alias("billing_month"),
+        "application_id",
+        TOKEN,
+        F.when(F.col("mkt_channel").contains("SMS"), F.col("mkt_channel")).otherwise("DIGITAL").alias("mkt_channel"),
+        "has_card_active",
+        "dropped_off",
+        F.when(F.col("dropped_off"), terms.dropoff_fee).otherwise(0).alias("price"),
+    )
+
+
+def billed(flagged: DataFrame, cards: DataFrame) -> DataFrame:
+    """One row per application that dropped off and first card of its token."""
+    return to_layout(lookup(flagged.where("dropped_off"), cards, [TOKEN], "inner"), DETAIL_SCHEMA)
+
 
+def read_billed(lake: Lake, months: list[str] | None = None) -> DataFrame:
+    """:func:`billed` for some or all months."""
+    return billed(flag_dropoff(lake, months), first_cards(lake["cards"]))
 
-def billed(pairs: DataFrame) -> DataFrame:
-    """The pairs of :func:`flag_dropoff` that earn the fee."""
-    return pairs.where("dropped_off").drop("dropped_off")
 
+def with_card_counts(flagged: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add each application's number of first ``cards`` and its ``fee`` for them all, without forming the pairs."""
+    counted = lookup(flagged, summarize(cards, [TOKEN], cards=F.count("*")), [TOKEN], "inner")
+    return counted.withColumn("fee", F.expr("price * cards"))
 
-def monthly_summary(pairs: DataFrame) -> DataFrame:
+
+def monthly_summary(flagged: DataFrame, cards: DataFrame) -> DataFrame:
     """Per month, all first cards and the drop-offs among them, how many of each are active, and the fee."""
-    active = F.col("has_card_active") == 1
+
+    def cards_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("cards")).otherwise(0))
+
     return summarize(
-        pairs,
+        with_card_counts(flagged, cards),
         ["billing_month"],
-        cards=F.count("*"),
-        active_cards=F.count_if(active),
-        dropoffs=F.count_if("dropped_off"),
-        active_dropoffs=F.count_if(F.col("dropped_off") & active),
-        fee=total("price"),
+        cards=F.sum("cards"),
+        active_cards=cards_where("has_card_active = 1"),
+        dropoffs=cards_where("dropped_off"),
+        active_dropoffs=cards_where("dropped_off AND has_card_active = 1"),
+        fee=total("fee"),
     )
 
 
-def duplicate_cards(pairs: DataFrame) -> DataFrame:
-    """Per month, the tokens, customers and cards on more than one pair. All three checks share one aggregation."""
-    groups = [
+def duplicate_cards(flagged: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per month, the tokens, customers and cards on more than one pair of an application and a first card.
+
+    The pairs are not formed. Both sides are counted per token, and the counts are multiplied.
+    """
+    checks = [
         F.struct(
             F.lit(name).alias("check_name"),
             *(F.col(column) if column in used else F.lit(None).alias(column) for column in CARD_IDENTITY),
@@ -89,14 +109,18 @@ def duplicate_cards(pairs: DataFrame) -> DataFrame:
         )
         for name, used in DUPLICATE_CHECKS.items()
     ]
-    checked = pairs.select("billing_month", "application_id", "dropped_off", F.inline(F.array(*groups)))
-    return summarize(
-        checked.where("complete"),
-        ["billing_month", "check_name", *CARD_IDENTITY],
-        pairs=F.count("*"),
-        applications=F.count_distinct("application_id"),
-        billed_pairs=F.count_if("dropped_off"),
-    ).where("pairs > 1")
+    checked = cards.select(TOKEN, F.explode(F.array(*checks)).alias("checked")).where("checked.complete")
+    applications = summarize(
+        flagged, ["billing_month", TOKEN], applications=F.count("*"), dropoffs=F.count_if("dropped_off")
+    )
+    groups = summarize(
+        lookup(summarize(checked, [TOKEN, "checked"], cards=F.count("*")), applications, [TOKEN], "inner"),
+        ["billing_month", *(f"checked.{name}" for name in ("check_name", *CARD_IDENTITY))],
+        pairs=F.sum(F.expr("applications * cards")),
+        applications=F.sum("applications"),
+        billed_pairs=F.sum(F.expr("dropoffs * cards")),
+    )
+    return groups.where("pairs > 1")
 
 
 def open_history(spark: SparkSession, out_dir: str) -> Batches:
@@ -118,9 +142,15 @@ def recon_dropoff(
     lake = Lake(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
     months = months_to_settle(months, "first_card_issued_at", lake["applications"])
-    pairs = stage(flag_dropoff(lake, months, terms))
-    detail = billed(pairs)
-    tables = {"detail": detail, "summary": monthly_summary(pairs), "duplicates": duplicate_cards(pairs)}
+    flagged, cards = run_concurrently(
+        spark, [lambda: stage(flag_dropoff(lake, months, terms)), lambda: stage(first_cards(lake["cards"]))]
+    )
+    detail = billed(flagged, cards)
+    tables = {
+        "detail": detail,
+        "summary": monthly_summary(flagged, cards),
+        "duplicates": duplicate_cards(flagged, cards),
+    }
     publish_months({name: Report(rows, "billing_month") for name, rows in tables.items()}, f"{out_dir}/dropoff", months)
     record_in_history(open_history(spark, out_dir), detail)
     return detail
@@ -131,7 +161,7 @@ def append_dropoff_history(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The earlier months are loaded first, then all months as a catch-up, then the latest again as its monthly run would.
     """
-    detail = stage(billed(flag_dropoff(Lake(spark, data_dir))))
+    detail = stage(read_billed(Lake(spark, data_dir)))
     history = open_history(spark, output_folder(spark, out_dir))
     is_latest = F.col("billing_month") == detail.agg(F.max("billing_month")).first()[0]
     for offered in (detail.where(~is_latest), detail, detail.where(is_latest)):
@@ -141,9 +171,11 @@ def append_dropoff_history(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def dropoff_duplicate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens, cards and customers that occur more than once among a month's first cards."""
-    return duplicate_cards(flag_dropoff(Lake(spark, data_dir)))
+    lake = Lake(spark, data_dir)
+    return duplicate_cards(flag_dropoff(lake), first_cards(lake["cards"]))
 
 
 def dropoff_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first cards were rescued drop-offs, and what they earned."""
-    return monthly_summary(flag_dropoff(Lake(spark, data_dir)))
+    lake = Lake(spark, data_dir)
+    return monthly_summary(flag_dropoff(lake), first_cards(lake["cards"]))

@@ -9,8 +9,10 @@ from leadtally.functions.money import total
 from leadtally.functions.pricing import price_flat
 from leadtally.functions.rules import decide
 from leadtally.operators.conform import to_layout
+from leadtally.operators.joins import lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle
-from leadtally.plans.cards.linking import with_first_cards, with_own_lead
+from leadtally.operators.summaries import summarize
+from leadtally.plans.cards.linking import TOKEN, carded_applications, first_cards, with_own_lead
 from leadtally.plans.cards.terms import OFFER_SOURCE, TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
@@ -31,51 +33,66 @@ LEDGER_SCHEMA = """
 LEDGER_CHANNEL = "esms"
 
 
-def classify_card(pairs: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
-    """Add ``card_class``, null for an unpaid class, and ``lead_source``, the kind of offer behind the application."""
-    return pairs.withColumns(
-        {"card_class": decide(terms.card_classes), "lead_source": decide(terms.offer_sources, "DIGITAL")}
-    )
-
-
-def issued_cards(
-    applications: DataFrame, cards: DataFrame, months: list[str] | None = None, terms: CardTerms = TERMS
-) -> DataFrame:
-    """One priced row per application and first card of a paid class, issued in some or all months.
+def classify_card(cards: DataFrame, months: list[str] | None = None, terms: CardTerms = TERMS) -> DataFrame:
+    """The first cards of a paid class that were issued in some or all months, each with its fee.
 
     The first card is chosen over all time and before its class is looked at, so a replacement is never billed.
     """
-    paid = applications.where(~F.col("utm_campaign").eqNullSafe(terms.unpaid_campaign))
-    pairs = classify_card(in_period(with_first_cards(paid, cards), "smv_issued_at", months), terms)
-    return pairs.where("card_class IS NOT NULL AND smv_issued_at IS NOT NULL").select(
-        "application_id",
-        "lead_unique_token",
-        "lead_phone_number",
+    classified = in_period(first_cards(cards), "smv_issued_at", months).select(
+        TOKEN,
         "cif",
         "card_no",
-        "card_class",
-        "lead_source",
-        "has_card_active",
         F.col("smv_card_category").alias("card_name"),
+        decide(terms.card_classes).alias("card_class"),
+        utc_month("smv_issued_at").alias("issue_month"),
+        utc_day("smv_issued_at").alias("issued_date"),
+        utc_day("smv_active_at").alias("activated_date"),
+    )
+    paid = classified.where("card_class IS NOT NULL AND issued_date IS NOT NULL")
+    return paid.withColumns({"cards": F.lit(1), "commission": price_flat("card_class", terms.issue_fees)})
+
+
+def paid_applications(applications: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
+    """The applications whose cards earn the fee, with the kind of offer behind each as its ``lead_source``."""
+    paid = carded_applications(applications).where(~F.col("utm_campaign").eqNullSafe(terms.unpaid_campaign))
+    return paid.select(
+        "application_id",
+        TOKEN,
+        "lead_phone_number",
+        "has_card_active",
+        decide(terms.offer_sources, "DIGITAL").alias("lead_source"),
         F.col("lead_product_code").alias("product_code"),
         F.col("lead_telco_code").alias("telco_code"),
         F.col("mkt_channel_group").alias("channel_group"),
         utc_day("lead_created_at").alias("lead_created_date"),
-        utc_month("smv_issued_at").alias("issue_month"),
-        utc_day("smv_issued_at").alias("issued_date"),
-        utc_day("smv_active_at").alias("activated_date"),
-        price_flat("card_class", terms.issue_fees).alias("commission"),
     )
 
 
+def issued_cards(lake: Lake, months: list[str] | None = None, terms: CardTerms = TERMS) -> DataFrame:
+    """One priced row per paid application and first card of its token."""
+    cards = classify_card(lake["cards"], months, terms)
+    return lookup(paid_applications(lake["applications"], terms), cards, [TOKEN], "inner")
+
+
+def issued_counts(lake: Lake, terms: CardTerms = TERMS) -> DataFrame:
+    """:func:`issued_cards` with a token's tied ``cards`` added up first, so that totals never need the pairs."""
+    cards = summarize(
+        classify_card(lake["cards"], terms=terms),
+        [TOKEN, "issue_month", "card_class"],
+        cards=F.sum("cards"),
+        commission=total("commission"),
+    )
+    return lookup(paid_applications(lake["applications"], terms), cards, [TOKEN], "inner")
+
+
 def issue_summaries(issued: DataFrame) -> DataFrame:
     """Cards and fees by month, source and class for the lender, and by channel group as well for ourselves."""
     by_source = ["issue_month", "lead_source", "card_class"]
     by_channel = [*by_source, "channel_group"]
     grouped = issued.groupingSets([by_source, by_channel], *by_channel).agg(
         F.when(F.grouping_id() == 0, "by_channel").otherwise("by_source").alias("summary"),
-        F.count("*").alias("issued"),
-        F.sum(F.zeroifnull("has_card_active")).alias("active"),
+        F.sum("cards").alias("issued"),
+        F.sum(F.zeroifnull("has_card_active") * F.col("cards")).alias("active"),
         total("commission").alias("commission"),
     )
     return grouped.select("summary", *by_channel, "issued", "active", "commission")
@@ -97,7 +114,7 @@ def recon_issued(
     """Bill the first-issued cards: publish the priced detail, its summaries and the offer ledger; return the detail."""
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "smv_issued_at", lake["cards"])
-    linked = stage(with_own_lead(issued_cards(lake["applications"], lake["cards"], months, terms), lake, terms))
+    linked = stage(with_own_lead(issued_cards(lake, months, terms), lake, terms))
     detail = to_layout(linked.withColumn("telco_lead_id", F.col("bridged_id")), DETAIL_SCHEMA)
     tables = {"detail": detail, "summaries": issue_summaries(linked), "ledger": offer_ledger(linked, terms)}
     _publish(spark, tables, out_dir, months)
@@ -110,7 +127,7 @@ def issued_card_ledger(
     """Publish and return the ledger of issued cards that came from a carrier's offer, each tied to its own lead."""
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "smv_issued_at", lake["cards"])
-    issued = _from_offers(issued_cards(lake["applications"], lake["cards"], months, terms))
+    issued = _from_offers(issued_cards(lake, months, terms))
     with_leads = offer_ledger(with_own_lead(issued, lake, terms), terms)
     ledger, cards = run_concurrently(spark, [lambda: stage(with_leads), issued.count])
     tie_out("issued cards after finding their leads", cards, ledger.count())
@@ -120,8 +137,7 @@ def issued_card_ledger(
 
 def issued_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued cards and their fees by month, offer source and card class, and internally by channel group too."""
-    lake = Lake(spark, data_dir)
-    return issue_summaries(issued_cards(lake["applications"], lake["cards"]))
+    return issue_summaries(issued_counts(Lake(spark, data_dir)))
 
 
 def _from_offers(issued: DataFrame) -> DataFrame:

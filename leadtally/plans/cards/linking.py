@@ -57,10 +57,14 @@ def with_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms = TERMS) -> Data
     ).drop("logged_at")
 
 
-def with_first_cards(applications: DataFrame, cards: DataFrame) -> DataFrame:
-    """Pair the applications that have a card with their token's first cards. Cards issued at one instant all count."""
-    first_cards = first_per_key(cards.where(F.isnotnull(TOKEN)).distinct(), [TOKEN], "smv_issued_at")
-    return lookup(applications.where("has_card_issued = 1"), first_cards, [TOKEN], "inner")
+def carded_applications(applications: DataFrame) -> DataFrame:
+    """The applications for which the funnel reports a card."""
+    return applications.where("has_card_issued = 1")
+
+
+def first_cards(cards: DataFrame) -> DataFrame:
+    """Each token's earliest cards. Different cards issued at one instant all count; copies of one count once."""
+    return first_per_key(cards, [TOKEN], "smv_issued_at").distinct()
 
 
 def forwarded_leads(requests: DataFrame, terms: CardTerms = TERMS) -> DataFrame:

@@ -8,8 +8,9 @@ from leadtally.functions.money import total
 from leadtally.operators.conform import union_all
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.activation import activations
-from leadtally.plans.cards.dropoffs import billed, flag_dropoff
-from leadtally.plans.cards.issued import issued_cards
+from leadtally.plans.cards.dropoffs import flag_dropoff, with_card_counts
+from leadtally.plans.cards.issued import issued_counts
+from leadtally.plans.cards.linking import first_cards
 from leadtally.sources.lake import Lake
 
 AMOUNTS = ("issue_fee", "dropoff_fee", "activation_cost")
@@ -20,7 +21,7 @@ def carrier_margin(applications: DataFrame, issued: DataFrame, dropoffs: DataFra
     entries = union_all(
         [
             issued.selectExpr("application_id", "commission AS issue_fee"),
-            dropoffs.selectExpr("application_id", "price AS dropoff_fee"),
+            dropoffs.selectExpr("application_id", "fee AS dropoff_fee"),
             activated.selectExpr("application_id", "fee_no_vat AS activation_cost"),
         ]
     )
@@ -42,5 +43,5 @@ def carrier_margin(applications: DataFrame, issued: DataFrame, dropoffs: DataFra
 def card_margin_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the lender's issue and drop-off fees against the carriers' activation costs, per lead month and carrier."""
     lake = Lake(spark, data_dir)
-    issued = issued_cards(lake["applications"], lake["cards"])
-    return carrier_margin(lake["applications"], issued, billed(flag_dropoff(lake)), activations(lake))
+    dropoffs = with_card_counts(flag_dropoff(lake).where("dropped_off"), first_cards(lake["cards"]))
+    return carrier_margin(lake["applications"], issued_counts(lake), dropoffs, activations(lake))

@@ -73,8 +73,8 @@ def recon_commission(
     reports = {
         "ledger": Report(ledger),
         "detail": detail_report(priced, lake.rules),
-        "band_summary": Report(audits.band_summary(priced)),
-        "fee_variance": Report(audits.fee_variance(priced)),
+        "band_summary": Report(audits.band_summary(priced), order_by=["row_type", "product_code"]),
+        "fee_variance": Report(audits.fee_variance(priced), order_by=["row_type", "product_code", "product_name"]),
         "band_coverage": Report(audits.band_coverage(priced)),
         "unmatched": Report(audits.unmatched_lines(lines, lake["leads"], terms)),
     }

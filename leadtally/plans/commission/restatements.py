@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.money import MONEY_TOTAL, total
 from leadtally.operators.conform import to_layout
 from leadtally.operators.dedup import last_in_sequence
-from leadtally.operators.deliveries import drop_blank, is_blank, lines_of
+from leadtally.operators.deliveries import is_blank
 from leadtally.operators.joins import broadcast_if_small, outer_diff
 from leadtally.operators.periods import in_period, months_to_settle
 from leadtally.operators.summaries import summarize
@@ -44,15 +44,16 @@ def restatements(claims: DataFrame) -> DataFrame:
     )
 
 
-def publish_deliveries(claims: DataFrame, deliveries: DataFrame, folder: str, edition: int) -> None:
-    """Replace the published detail and summary of some months by the given deliveries, one per month.
+def publish_deliveries(claims: DataFrame, deliveries: DataFrame, months: list[str], folder: str) -> None:
+    """Replace the published detail and summary of some months by their ``deliveries``, one per statement.
 
-    Every detail row is stamped with ``edition``, so a reader can tell a first publication from a later one.
+    Each delivery's ``publish_round`` is stored with its rows, so a reader can tell a first edition from a later one.
     """
-    months = months_to_settle(None, "statement_month", deliveries)
-    lines = lines_of(in_period(claims, "statement_month", months), deliveries)
-    detail = to_layout(drop_blank(lines).withColumn("publish_round", F.lit(edition)), PUBLISHED_SCHEMA)
-    summary = summarize(lines, ["statement_month"], lines=F.count_if(~is_blank(lines)), commission=total("commission"))
+    delivery = ["statement_month", "delivered_at"]
+    lines = in_period(claims, "statement_month", months).join(broadcast_if_small(deliveries), delivery)
+    filled = ~is_blank(claims)
+    detail = to_layout(lines.where(filled), PUBLISHED_SCHEMA)
+    summary = summarize(lines, ["statement_month"], lines=F.count_if(filled), commission=total("commission"))
     publish_months({"detail": Report(detail), "summary": Report(summary)}, folder, months)
 
 
@@ -70,8 +71,12 @@ def publish_months_replace(spark: SparkSession, data_dir: str, out_dir: str | No
     claims = Lake(spark, data_dir)["commission_claims"]
     folder = f"{output_folder(spark, out_dir)}/commission/received"
     spans = summarize(claims, ["statement_month"], first_at=F.min("delivered_at"), last_at=F.max("delivered_at"))
-    first = spans.selectExpr("statement_month", "first_at AS delivered_at")
-    restated = spans.where("last_at > first_at").selectExpr("statement_month", "last_at AS delivered_at")
-    for deliveries, edition in ((first, 1), (restated, 2), (restated, 2)):
-        publish_deliveries(claims, deliveries, folder, edition)
+    first = spans.selectExpr("statement_month", "first_at AS delivered_at", "1 AS publish_round")
+    publish_deliveries(claims, first, months_to_settle(None, "statement_month", spans), folder)
+
+    edition = "if(last_at > first_at, 2, 1) AS publish_round"
+    latest = spans.selectExpr("statement_month", "last_at AS delivered_at", edition)
+    restated = months_to_settle(None, "statement_month", latest.where("publish_round = 2"))
+    for _ in range(2):
+        publish_deliveries(claims, latest, restated, folder)
     return scan_months(spark, f"{folder}/detail", PUBLISHED_SCHEMA).drop("month")

@@ -1,6 +1,8 @@
 """Payment requests to the loan partners. Output goes to ``<out_dir>/payment_requests``."""
 
+from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,14 @@ from leadtally.operators.conform import stack
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
+from leadtally.plans.commission.jobs import LEDGER_SCHEMA as COMMISSION_LEDGER
 from leadtally.plans.multichannel import settlement as multichannel
+from leadtally.plans.multichannel.jobs import LEDGER_SCHEMA as CHANNEL_LEDGER
 from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import claims as tiered
+from leadtally.plans.tiered.settlement import LEDGER_SCHEMA as TIERED_LEDGER
 from leadtally.scratch import output_folder, stage
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
 from leadtally.sources.schemas import STATEMENT_TABLES
@@ -23,19 +29,44 @@ from leadtally.sources.schemas import STATEMENT_TABLES
 REQUEST_SCHEMA = "partner string, statement_month date, total decimal(38,0), total_text string, total_words string"
 INVOICE = ["partner", "statement_month"]
 
+# Where each settlement publishes its ledger, and in which layout.
+PUBLISHED_LEDGERS = {
+    COMMISSION_LENDER: ("commission/ledger", COMMISSION_LEDGER),
+    CHANNEL_LENDER: ("multichannel/ledger", CHANNEL_LEDGER),
+    TIERED_LENDER: ("tiered/ledger", TIERED_LEDGER),
+}
+
 # The partners who want thousands grouped with points.
 DECIMAL_COMMA_PARTNERS = (TIERED_LENDER,)
 
 
-def amounts_due(lake: Lake, months: list[str] | None = None) -> DataFrame:
+def amounts_due(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """The exact gross sum of each partner's ledger per month. The tiered prices are gross already."""
-    plus_vat = (F.col("commission") * (1 + VAT_RATE)).alias("gross")
-    ledgers = {
-        COMMISSION_LENDER: commission.read_priced(lake, months).select("statement_month", plus_vat),
-        CHANNEL_LENDER: multichannel.read_priced(lake, months).select("statement_month", plus_vat),
-        TIERED_LENDER: tiered.read_claims(lake, months).selectExpr("statement_month", "fee_gross AS gross"),
+    plus_vat = F.col("commission") * (1 + VAT_RATE)
+    entries = {}
+    for partner, rows in ledgers.items():
+        gross = F.col("fee_gross") if partner == TIERED_LENDER else plus_vat
+        entries[partner] = rows.select("statement_month", gross.alias("gross"))
+    return summarize(stack(entries, "partner"), INVOICE, due=F.sum(F.zeroifnull("gross")))
+
+
+def current_ledgers(lake: Lake, months: list[str]) -> dict[str, DataFrame]:
+    """Each partner's ledger as the input stands now. The tiered fees need no lead."""
+    readers = {
+        COMMISSION_LENDER: commission.read_priced,
+        CHANNEL_LENDER: multichannel.read_priced,
+        TIERED_LENDER: tiered.read_claims,
+    }
+    ledgers = run_concurrently(lake.spark, (partial(read, lake, months) for read in readers.values()))
+    return dict(zip(readers, ledgers, strict=True))
+
+
+def published_ledgers(spark: SparkSession, out_dir: str, months: list[str]) -> dict[str, DataFrame]:
+    """Each partner's ledger as its settlement published it, for those of the months that have been."""
+    return {
+        partner: scan_months(spark, f"{out_dir}/{folder}", schema, months)
+        for partner, (folder, schema) in PUBLISHED_LEDGERS.items()
     }
-    return summarize(stack(ledgers, "partner"), INVOICE, due=F.sum(F.zeroifnull("gross")))
 
 
 def payment_requests(amounts: DataFrame) -> DataFrame:
@@ -46,17 +77,26 @@ def payment_requests(amounts: DataFrame) -> DataFrame:
     return totals.withColumns({"total_text": figures, "total_words": amount_in_words("total")})
 
 
+def check_ties(requests: DataFrame, amounts: DataFrame, what: str) -> None:
+    """Raise unless every amount due has a request that differs from it only by rounding."""
+    ties = F.abs(F.col("total") - F.col("due")) <= Decimal("0.5")
+    astray = amounts.join(requests, INVOICE, "left").where(~ties.eqNullSafe(True))
+    tie_out(what, [], astray.select(*INVOICE, "total", "due").collect())
+
+
 def invoice_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Months = None) -> DataFrame:
-    """Publish and return one payment request per loan partner and month, after tying each to its ledger."""
+    """Publish and return one payment request per loan partner and month, each tied to its ledger.
+
+    If a ledger published under ``out_dir`` has been overtaken by new input, nothing is written: settle it again first.
+    """
     lake = Lake(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
     months = months_to_settle(months, "statement_month", *(lake[table] for table in STATEMENT_TABLES))
-    amounts = stage(amounts_due(lake, months))
+    amounts = stage(amounts_due(current_ledgers(lake, months)))
     requests = payment_requests(amounts)
-    publish_months({"payment_requests": Report(requests, split_by="partner")}, out_dir, months)
+    check_ties(requests, amounts_due(published_ledgers(spark, out_dir, months)), "published ledgers that are outdated")
 
-    published = scan_months(spark, f"{out_dir}/payment_requests", REQUEST_SCHEMA, months)
-    ties = F.abs(F.col("total") - F.col("due")) <= Decimal("0.5")
-    astray = published.join(amounts, INVOICE, "full").where(~ties.eqNullSafe(True))
-    tie_out("payment requests that differ from their ledger", [], astray.select(*INVOICE, "total", "due").collect())
+    publish_months({"payment_requests": Report(requests, split_by="partner")}, out_dir, months)
+    written = scan_months(spark, f"{out_dir}/payment_requests", REQUEST_SCHEMA, months)
+    check_ties(written, amounts, "written payment requests that differ from their ledger")
     return requests

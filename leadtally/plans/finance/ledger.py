@@ -66,13 +66,13 @@ def _tiered(lake: Lake, months: list[str] | None) -> DataFrame:
 
 
 def _issued(lake: Lake, months: list[str] | None) -> DataFrame:
-    cards = issued.issued_cards(lake["applications"], lake["cards"], months)
+    cards = issued.issued_cards(lake, months)
     renames = {"issue_month": "billing_month", "issued_date": "converted_on", "commission": "net_fee"}
     return cards.withColumnsRenamed(renames).withColumn("partner", F.lit(CARD_LENDER))
 
 
 def _dropoff(lake: Lake, months: list[str] | None) -> DataFrame:
-    cards = dropoffs.billed(dropoffs.flag_dropoff(lake, months)).withColumnRenamed("price", "net_fee")
+    cards = dropoffs.read_billed(lake, months).withColumnRenamed("price", "net_fee")
     return cards.withColumns({"partner": F.lit(CARD_LENDER), "converted_on": utc_day("smv_issued_at")})
 
 

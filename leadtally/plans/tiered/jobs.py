@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadtally.errors import tie_out
 from leadtally.operators.deliveries import is_blank
 from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.summaries import total_last
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.tiered import audits, claims
 from leadtally.plans.tiered.reports import printed_statements, product_summary, receiver_summary
@@ -68,8 +69,8 @@ def recon_tiered(
     outputs = {
         "ledger": Report(ledger),
         "detail": Report(matched.select(*DETAIL_COLUMNS), split_by="product_type", sections=(LOAN, CARD)),
-        "fee_summary": Report(product_summary(matched)),
-        "fee_by_receiver": Report(receiver_summary(matched)),
+        "fee_summary": Report(product_summary(matched), order_by=total_last("product_type")),
+        "fee_by_receiver": Report(receiver_summary(matched), order_by=["row_type", "receiver", "product_type"]),
         "quarantine": Report(claims.quarantined(lines)),
         "repeated_contracts": Report(audits.repeated_contracts(matched)),
         "unmatched_rate": Report(audits.unmatched_rate(matched, terms)),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from leadtally.folders import Folder
+from leadtally.functions import ColumnOrName
 from leadtally.functions.dates import month_label
 from leadtally.operators.conform import empty_table
 from leadtally.session import run_concurrently
@@ -46,7 +47,7 @@ class Report:
     month: str = "statement_month"
     split_by: str | None = None
     sections: Sequence[str] = ()
-    order_by: Sequence[str] = ()
+    order_by: Sequence[ColumnOrName] = ()
     hidden: Sequence[str] = ()
     file_format: str = "csv"
 

@@ -8,7 +8,7 @@ from leadtally.operators.conform import union_all
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.dropoffs import hand_overs
-from leadtally.plans.cards.linking import TOKEN
+from leadtally.plans.cards.linking import TOKEN, carded_applications
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.sources.stored import UpsertTable
 from leadtally.streaming.job import StreamingJob
@@ -26,7 +26,7 @@ class DropoffAccruals(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, applications: DataFrame, terms: CardTerms = TERMS) -> None:
         super().__init__(spark, folder)
         self._terms = terms
-        self._with_card = applications.where("has_card_issued = 1").select("application_id", TOKEN)
+        self._with_card = carded_applications(applications).select("application_id", TOKEN)
         self._accruals = UpsertTable(spark, f"{folder}/accruals", ACCRUAL_SCHEMA, _earliest)
 
     def changes(self, application_log: DataFrame, cards: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ HOT_VALUES = {
     "national_id": "000000000007",
     "contract_no": "0007",
     "cif": "7",
+    "lead_unique_token": "shared",
 }
 
 ODD_TEXT = ["", " ", "unknown", "TOTAL", 'a "quoted",\r\nline ', "ĐÀ NẴNG", "%_", "\\", "0", "000"]
@@ -80,7 +81,8 @@ def write_hostile_lake(sample_dir: str, folder: Path, seed: int = 7) -> str:
     for name in STATEMENT_TABLES:
         lines = tables[name]
         for line in lines:
-            line["statement_month"] += timedelta(days=14 if line["statement_month"].month == 3 else 0)
+            if line["statement_month"].month in (3, 4, 5) and chance.random() < 0.2:
+                line["statement_month"] += timedelta(days=14)
         lines += [{**line, "line_id": -line["line_id"]} for line in chance.sample(lines, 8)]
     tables["leads"] += chance.sample(tables["leads"], 30) + [tables["leads"][5]] * 400
     tables["cards"] += chance.sample(tables["cards"], 10)

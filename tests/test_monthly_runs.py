@@ -8,6 +8,7 @@ from leadtally.catalog import JOBS
 from leadtally.definitions import definition
 from leadtally.errors import InputError, TieOutError
 from leadtally.plans.finance import close
+from leadtally.plans.finance.invoices import published_ledgers
 from leadtally.plans.finance.ledger import BILLING_JOBS
 from tests.support.tables import JUNE, assert_same_table, data_files, run_sql, values
 
@@ -72,3 +73,22 @@ def test_close_checks_its_inputs_before_any_write(spark, sample_dir, tmp_path):
     with pytest.raises(InputError, match="choose billing jobs"):
         close.month_end_close(spark, sample_dir, str(tmp_path / "out"), jobs=["comission"])
     assert not (tmp_path / "out").exists()
+
+
+def test_no_request_is_raised_against_an_outdated_ledger(spark, make_lake, tmp_path):
+    lines = [{**JUNE, "line_id": n, "sheet": "card", "app_id_c": str(n)} for n in range(2)]
+    out_dir, now = str(tmp_path / "out"), make_lake(tiered_claims=lines)
+    JOBS["recon_tiered"](spark, make_lake(tiered_claims=lines[:1]), out_dir)
+    with pytest.raises(TieOutError, match="outdated"):
+        JOBS["invoice_run"](spark, now, out_dir)
+    assert not (tmp_path / "out" / "payment_requests").exists()
+
+    JOBS["recon_tiered"](spark, now, out_dir)
+    requests = JOBS["invoice_run"](spark, now, out_dir)
+    assert values(requests, "total_text", "total_words") == [("990.000", "chín trăm chín mươi nghìn đồng")]
+
+
+def test_requests_are_checked_against_all_three_published_ledgers(spark, hostile_dir, tmp_path):
+    for name in ("recon_commission", "recon_multichannel", "recon_tiered", "invoice_run"):
+        JOBS[name](spark, hostile_dir, str(tmp_path), "2023-06")
+    assert not any(ledger.isEmpty() for ledger in published_ledgers(spark, str(tmp_path), ["2023-06"]).values())

@@ -109,3 +109,9 @@ def test_statement_is_local_and_impersonal(spark, make_lake, tmp_path):
         '2023-06-01,UPL,2,DETAIL,,,02-06-2023,"1.000.000,00","909.090,91"',
         '2023-06-01,UPL,3,TOTAL,,,,"2.000.000,00","1.818.181,82"',
     ]
+
+
+def test_published_summary_ends_with_its_total(spark, make_lake, tmp_path):
+    recon_tiered(spark, make_lake(tiered_claims=[line(1), line(2, sheet="card")]), str(tmp_path))
+    written = csv_lines(tmp_path / "tiered" / "fee_summary")
+    assert [row.split(",")[1] for row in written] == ["product_type", "CC", "UPL", "TOTAL"]
