@@ -56,13 +56,9 @@ def scan_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     number of ``data_rows``. The rows below the header follow with a null ``status``. All carry the cleaned ``names``.
     A file that is unreadable or has none of the sheets gives just a summary row.
     """
-    files = files.select("file_name", "landed_at", "file_bytes")
-
-    # Unzipping and parsing cost far more than reading, so a few input splits must not leave cores idle.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_name")
-    return files.mapInArrow(partial(_read_files, sheets=dict(sheets)), SCANNED_SCHEMA)
+    # Parsing costs far more than shuffling, so the files are first spread evenly, however they were stored.
+    spread = files.select("file_name", "landed_at", "file_bytes").hint("rebalance", "file_name")
+    return spread.mapInArrow(partial(_read_files, sheets=dict(sheets)), SCANNED_SCHEMA)
 
 
 def sheet_summaries(scanned: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -9,32 +10,37 @@ from pyspark import inheritable_thread_target
 
 from leadtally.catalog import JOBS
 from leadtally.definitions import definition, definition_files
+from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_table, run_sql
 
 DEFINED = [name for name in JOBS if name in definition_files()]
 
 
+class Outcome(NamedTuple):
+    plan: str
+    table: pa.Table
+
+
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected cases side by side, since one small query keeps few cores busy."""
 
     @inheritable_thread_target(spark)
-    def run(name: str, data_dir: str) -> pa.Table:
-        return JOBS[name](spark, data_dir).toArrow()
+    def run(name: str, data_dir: str) -> Outcome:
+        result = JOBS[name](spark, data_dir)
+        return Outcome(physical_plan(result), result.toArrow())
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_equals_its_definition(results, request, name, tables):
-    found = results[name, tables].result()
+    found = results[name, tables].result().table
     assert_same_table(found, run_sql(definition(name), request.getfixturevalue(tables)))
     assert found.num_rows or tables != "sample_dir"
 
@@ -42,4 +48,11 @@ def test_query_equals_its_definition(results, request, name, tables):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
 def test_query_without_a_definition_finds_nothing_in_nothing(results, name, tables):
-    assert results[name, tables].result().num_rows == 0
+    assert results[name, tables].result().table.num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["sample_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_no_result_pairs_all_rows_or_funnels_them_through_one_task(results, name, tables):
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"):
+        assert step not in results[name, tables].result().plan

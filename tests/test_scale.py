@@ -1,11 +1,8 @@
 """Properties of the plans that decide whether a job survives a large cluster."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
-from leadtally.catalog import JOBS
 from leadtally.operators import dedup, joins, matching
 from leadtally.plans.commission.audits import commission_fee_variance
 from leadtally.plans.tiered.settlement import read_matched
@@ -18,7 +15,6 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
 }
-QUERIES = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
 ON_A_HOT_PHONE = {
     "first_per_key": lambda rows: dedup.first_per_key(rows, ["phone"], "sent_date"),
@@ -51,18 +47,11 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
         assert joined.count() == 10
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_funnels_them_through_one_task(spark, data_root, configure, name):
-    configure(NO_BROADCASTS)
-    plan = physical_plan(JOBS[name](spark, str(data_root / "sf0.001")))
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"):
-        assert step not in plan
-
-
-def test_one_month_reads_only_its_lookback_of_the_lead_log(spark, sample_dir):
+def test_one_month_reads_only_its_lookback_of_the_lead_log(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("leadtally.plans.tiered.settlement.stage", lambda rows: rows)
     plan = physical_plan(read_matched(Lake(spark, sample_dir), ["2023-06"]))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
-    assert pushed
+    assert any("sent_at" in line for line in pushed)
     assert all("LessThan(sent_at" in line or "LessThan(statement_month" in line for line in pushed)
 
 

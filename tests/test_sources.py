@@ -1,12 +1,13 @@
 """Reading and writing: the lake, monthly reports, stored tables and scratch storage."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.scratch import stage
+from leadtally.scratch import scratch_folder, stage
 from leadtally.sources import rule_book, stored
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_csv, scan_months
@@ -109,6 +110,19 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(InputError, match="all executors can reach"):
+        scratch_folder(unconfigured, "stage")
+
+
+def test_a_partitioned_table_has_only_its_declared_columns(spark, tmp_path):
+    cards = frame(spark, "cards", [{"cif": "1"}])
+    cards.withColumn("day", F.lit("2023-06-01")).write.partitionBy("day").parquet(str(tmp_path / "cards.parquet"))
+    assert_same_table(Lake(spark, str(tmp_path))["cards"].toArrow(), cards.toArrow())
+
+
 def test_schema_check_names_every_problem(spark, tmp_path):
     frame(spark, "lead_unique_token int", []).write.parquet(str(tmp_path / "cards.parquet"))
     with pytest.raises(InputError) as error:

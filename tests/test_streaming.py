@@ -63,6 +63,7 @@ def test_a_copy_counts_once_however_late(spark, tmp_path, land, stop_after_stori
         (date(2020, 1, 1), "elm", 2, 1),
         (date(2023, 6, 1), "unknown", 1, 0),
     ]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_an_older_lead_never_replaces_a_newer_one(spark, tmp_path, land, stop_after_storing):
