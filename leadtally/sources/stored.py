@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.errors import InputError
 from leadtally.folders import Folder
 from leadtally.operators.conform import empty_table, to_layout
 from leadtally.operators.joins import flag_present
@@ -20,6 +21,16 @@ ALWAYS_REWRITE_BYTES = 64 * 1024 * 1024
 REWRITE_AT_SHARE = 0.25
 
 
+def is_replay(number: int, last_stored: int | None) -> bool:
+    """Whether a stream is giving its last batch again, as it does after a stop.
+
+    An even earlier batch means that the stream has lost its checkpoint. Skipping that would drop rows without a word.
+    """
+    if last_stored is not None and number < last_stored:
+        raise InputError(f"batch {number} follows batch {last_stored}: this checkpoint does not belong to this table")
+    return number == last_stored
+
+
 class Batches:
     """The folders ``<path>/<label>=<number>`` of one table."""
 
@@ -49,9 +60,15 @@ class Batches:
         return (self.last_finished() or 0) + 1
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch, unless it is there already."""
+        """Store a new batch."""
+        if self.has(number):
+            raise FileExistsError(self._path(number))
+
+        # Some clusters turn the completion marker off, and the table cannot do without it.
+        writer = to_layout(rows, self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._path(number))
         if not self.has(number):
-            to_layout(rows, self._schema).write.mode("overwrite").parquet(self._path(number))
+            raise OSError(f"the output committer did not mark {self._path(number)} as complete")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
@@ -102,9 +119,10 @@ class UpsertTable:
     def merge(self, rows: DataFrame, number: int | None = None) -> bool:
         """Merge a batch and say whether it was new. A stream passes its batch ``number``, so a replay is skipped."""
         snapshot, pending = self._current_batches()
-        last = max([*snapshot, *pending], default=-1)
-        number = last + 1 if number is None else number
-        if number <= last:
+        last = max([*snapshot, *pending], default=None)
+        if number is None:
+            number = (last or 0) + 1
+        if is_replay(number, last):
             return False
 
         table_bytes = self._snapshots.size(snapshot)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadtally.operators.summaries import summarize
 from leadtally.plans.esign.vendor import file_outcomes, quarantined_files, scan_vendor_files, vendor_signings
-from leadtally.sources.stored import Batches
+from leadtally.sources.stored import Batches, is_replay
 from leadtally.sources.workbooks import LOADED, SCANNED_SCHEMA
 from leadtally.streaming.job import StreamingJob
 
@@ -26,7 +26,8 @@ class VendorLoad(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         """Read and append the batch's workbooks."""
-        self._sheets.write(scan_vendor_files(batch), number)
+        if not is_replay(number, self._sheets.last_finished()):
+            self._sheets.write(scan_vendor_files(batch), number)
 
     def signings(self) -> DataFrame:
         """All rows loaded so far."""

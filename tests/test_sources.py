@@ -67,7 +67,8 @@ def test_ordered_report_is_in_order_across_its_files(spark, tmp_path, configure)
     assert written == [f"{JUNE},{n}" for n in range(2000)]
 
 
-def test_history_ignores_and_redoes_a_half_written_load(spark, tmp_path):
+def test_history_ignores_and_redoes_a_half_written_load(spark, tmp_path, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     history = Batches(spark, str(tmp_path / "history"), "k int, load_no int", label="load")
     assert append_history(history, frame(spark, "k int", [(1,), (1,)]), ["k"]) == (1, 2, 0)
     offered = frame(spark, "k int", [(1,), (2,), (2,)])
@@ -96,6 +97,8 @@ def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, alway
     assert [merge(number) for number in (0, 1, 1, 2, 2, 3, 4)] == [True, True, False, True, False, True, True]
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
     assert len(list(tmp_path.glob("snapshots/batch=*"))) == snapshots
+    with pytest.raises(InputError, match="checkpoint does not belong"):
+        merge(0)
 
     (tmp_path / "snapshots" / "batch=4" / "_SUCCESS").unlink()
     assert values(table.read(), "k", "n") == [(1, 4), (2, 6)]
