@@ -15,14 +15,14 @@ from tests.support.tables import Rows, write_lake
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, so that any result that depends on the zone goes wrong."""
+    """A session in a zone far from UTC, so that a result that depends on it goes wrong. Failed tasks are retried."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
