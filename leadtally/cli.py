@@ -18,6 +18,7 @@ from leadtally.plans.intake.workbooks import load_statement_archive
 from leadtally.plans.leads.extract import extract_sent_leads
 from leadtally.plans.multichannel.archive import repair_archive
 from leadtally.plans.partners import RUN_DAY_OFFSETS
+from leadtally.plans.tiered.terms import TERMS as TIERED_TERMS
 from leadtally.scratch import stage
 from leadtally.session import build_session
 from leadtally.sources.database import Database
@@ -98,7 +99,7 @@ def _load_statements(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract_leads(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database(**json.loads(args.connection.read_text(encoding="utf-8")))
-    extract_sent_leads(spark, database, args.out, table=args.table, slices=args.slices)
+    extract_sent_leads(spark, database, args.out, args.table, args.family, args.sent_after, args.slices)
 
 
 def _repair_archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     extract.set_defaults(handler=_extract_leads)
     extract.add_argument("--connection", required=True, type=Path, help="JSON file with the JDBC url and options")
     extract.add_argument("--table", default="leads")
+    extract.add_argument("--family", default=TIERED_TERMS.lender, help="start of the lenders' codes")
+    extract.add_argument("--sent-after", type=date.fromisoformat, default=TIERED_TERMS.sent_after, help="a UTC day")
     extract.add_argument("--slices", type=int, default=8, help="parallel connections")
     extract.add_argument("--out", required=True, help="folder for the copy")
 

@@ -126,7 +126,7 @@ def recon_esign(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Compare our log with the vendor's newest workbooks, publish the findings, and return the differences."""
     lake = Lake(spark, data_dir)
     signings, scanned = run_concurrently(
-        spark, [lambda: stage(_read_signings(lake)), lambda: stage(scan_vendor_files(lake["vendor_files"]))]
+        spark, [lambda: stage(_read_signings(lake)), lambda: stage(scan_vendor_files(lake.files("vendor_files")))]
     )
     vendor = vendor_signings(scanned)
     newest, earlier = split_newest(vendor)
@@ -147,14 +147,14 @@ def recon_esign(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def esign_gaps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the comparison over every month: count what only we, only the vendor, or both recorded."""
     lake = Lake(spark, data_dir)
-    vendor = vendor_signings(scan_vendor_files(lake["vendor_files"]))
+    vendor = vendor_signings(scan_vendor_files(lake.files("vendor_files")))
     return monthly_gaps(signature_register(_read_signings(lake)), vendor)
 
 
 def esign_duplicate_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones that signed more than once according to us or to the vendor's newest files, but not both."""
     lake = Lake(spark, data_dir)
-    vendor = vendor_signings(scan_vendor_files(lake["vendor_files"]))
+    vendor = vendor_signings(scan_vendor_files(lake.files("vendor_files")))
     newest, _ = split_newest(stage(vendor.select("file_month", PHONE)))
     return one_sided_repeats(_read_signings(lake), newest)
 

@@ -64,7 +64,7 @@ def column_profile(scanned: DataFrame) -> DataFrame:
 
 def ingest_vendor_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the vendor's workbooks into one table split by month, list the files set aside, and return the rows."""
-    files = Lake(spark, data_dir)["vendor_files"]
+    files = Lake(spark, data_dir).files("vendor_files")
     folder = f"{output_folder(spark, out_dir)}/esign"
     scanned = stage(scan_vendor_files(files))
     signings, outcomes = vendor_signings(scanned), file_outcomes(scanned)
@@ -81,4 +81,4 @@ def ingest_vendor_workbooks(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def workbook_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each delivered workbook really fills, so that a change of layout is noticed."""
-    return column_profile(scan_vendor_files(Lake(spark, data_dir)["vendor_files"]))
+    return column_profile(scan_vendor_files(Lake(spark, data_dir).files("vendor_files")))

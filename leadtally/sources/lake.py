@@ -7,10 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.errors import InputError
+from leadtally.folders import Folder
 from leadtally.operators.conform import to_layout
 from leadtally.session import run_concurrently
 from leadtally.sources.rule_book import RuleBook
 from leadtally.sources.schemas import SCHEMAS
+from leadtally.sources.workbooks import landed_files
 
 
 class Lake:
@@ -29,6 +31,11 @@ class Lake:
         """The rule book, read once."""
         return RuleBook.load(self["rule_book"])
 
+    def files(self, table: str) -> DataFrame:
+        """A table of landed files. If there is a plain folder ``<folder>/<table>``, its files are read instead."""
+        landing = Folder(self.spark, f"{self.folder}/{table}")
+        return landed_files(self.spark, landing.path) if landing.exists() else self[table]
+
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise :class:`InputError` if a table is missing, or lacks a declared column in its declared type.
 

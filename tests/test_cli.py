@@ -1,10 +1,12 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from leadtally import cli
 from leadtally.catalog import JOBS
-from tests.support.tables import csv_lines
+from tests.support.tables import csv_lines, frame, values
 from tests.support.workbooks import workbook
 
 
@@ -44,6 +46,24 @@ def test_a_stream_catches_up_and_stops(run, tmp_path):
     assert "2023-06" in run("stream", "vendor_workbooks", "--landing", tmp_path, "--out", tmp_path / "out")
 
 
+def test_leads_are_extracted_with_settings_from_a_file(run, spark, tmp_path):
+    url = "jdbc:derby:memory:command_line"
+    sent = {"was_sent": True, "sent_at": "2023-06-02"}
+    leads = frame(spark, "leads", [{**sent, "lead_id": 1, "bank_code": "elm"}, {**sent, "lead_id": 2}])
+    leads.write.jdbc(f"{url};create=true", "leads")
+    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
+    run("extract-leads", "--connection", tmp_path / "database.json", "--family", "elm", "--out", tmp_path)
+    assert values(spark.read.parquet(str(tmp_path / "sent_leads")), "lead_id") == [1]
+
+
+def test_statement_workbooks_are_loaded_into_a_lake(run, tmp_path):
+    (tmp_path / "archive").mkdir()
+    verdicts = workbook({"Leads": [["Mobile2", "Q", "DuplicateData", "Reason", "SubmitData"], [7, "Y"]]})
+    (tmp_path / "archive" / "birch_ruby_2023-06_20230706T000000Z_1.xlsx").write_bytes(verdicts)
+    run("load-statements", tmp_path / "archive", "--out", tmp_path / "lake")
+    assert "|lead_feedback|2023-06-01" in run("run", "delivery_register", "--data", tmp_path / "lake")
+
+
 @pytest.mark.parametrize("arguments", [("key_health", "--month", "2023-06"), ("recon_issued", "--month", "June")])
 def test_a_wrong_option_is_explained(run, sample_dir, capsys, arguments):
     with pytest.raises(SystemExit):

@@ -74,6 +74,13 @@ def test_bad_vendor_files_are_set_aside_and_a_rerun_replaces(spark, vendor_lake,
     assert spark.read.parquet(str(folder / "vendor_signings")).count() == 6
 
 
+def test_a_plain_landing_folder_stands_in_for_the_table(spark, tmp_path):
+    desk = tmp_path / "vendor_files" / "desk 1"
+    desk.mkdir(parents=True)
+    (desk / "esign_2023-06_1.xlsx").write_bytes(workbook({"Signings": [["Phone Number"], ["007"]]}))
+    assert values(ingest_vendor_workbooks(spark, str(tmp_path)), "file_month", "phone_number") == [("2023-06", "007")]
+
+
 def test_profile_lists_named_columns_that_hold_something(spark, vendor_lake):
     profile = workbook_column_profile(spark, vendor_lake)
     assert values(profile, "file_name", "column_no", "raw_name", "clean_name", "filled", "data_rows") == [
