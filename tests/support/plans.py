@@ -1,13 +1,8 @@
 """Looking at query plans."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 from pyspark.sql import DataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The formatted plan. After ``rows.collect()`` it is the one that adaptive execution settled on."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints. After ``rows.collect()`` it is the plan that Spark settled on."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
