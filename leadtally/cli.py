@@ -72,6 +72,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := sorted(set(options) - set(inspect.signature(job).parameters)):
         raise InputError(f"{args.name} does not take {', '.join(unknown)}")
 
+    lake = Lake(spark, args.data)
+    lake.check_schemas(lake.tables())
     result = job(spark, args.data, **options)
     if args.save:
         write_reports({args.name: result}, args.save, args.format)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_day
-from leadtally.operators.joins import expand
+from leadtally.operators.joins import expand, present_in
 from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import stage
@@ -32,8 +32,12 @@ def trace_leads(ids: DataFrame, requests: DataFrame, leads: DataFrame, terms: Ca
         leads.where((F.col("bank_code") == terms.lender) & (F.col("telco_code") == terms.gateway_carrier))
         .withColumn("sent_date", utc_day("sent_at"))
         .selectExpr("telco_lead_id AS request_id", "lead_id", *LEAD_DETAILS)
-        .distinct()
     )
+
+    # Disputes are few, so both large tables are cut down to them before the trails are put together.
+    forwards = stage(present_in(forwards, disputed, ["disputed_id"]))
+    logged = present_in(logged, forwards, ["request_id"]).distinct()
+
     outcome = F.when(F.isnull("request_id"), "no_request").when(F.isnull("lead_id"), "no_lead").otherwise("found")
     trails = expand(expand(disputed, forwards, ["disputed_id"]), logged, ["request_id"]).withColumn("outcome", outcome)
     return trails.select("disputed_id", "request_id", "lead_id", "outcome", "requested_at", *LEAD_DETAILS)

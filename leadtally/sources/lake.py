@@ -36,6 +36,10 @@ class Lake:
         landing = Folder(self.spark, f"{self.folder}/{table}")
         return landed_files(self.spark, landing.path) if landing.exists() else self[table]
 
+    def tables(self) -> list[str]:
+        """The input tables that the folder holds."""
+        return [table for table in SCHEMAS if Folder(self.spark, self._path(table)).exists()]
+
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise :class:`InputError` if a table is missing, or lacks a declared column in its declared type.
 

@@ -69,3 +69,10 @@ def test_a_wrong_option_is_explained(run, sample_dir, capsys, arguments):
     with pytest.raises(SystemExit):
         run("run", *arguments, "--data", sample_dir)
     assert "month" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_table_that_lacks_a_column_is_refused(run, spark, tmp_path, capsys):
+    frame(spark, "leads", []).drop("sent_at").write.parquet(str(tmp_path / "leads.parquet"))
+    with pytest.raises(SystemExit):
+        run("run", "lead_profile", "--data", tmp_path)
+    assert "leads.sent_at should be timestamp but is missing" in capsys.readouterr().err
