@@ -11,6 +11,7 @@ from leadtally.functions.money import MONEY, MONEY_DECIMALS
 # A spreadsheet stores a date as the number of days since this one, and a time as the fraction.
 SERIAL_EPOCH = date(1899, 12, 30)
 _UNIX_EPOCH_SERIAL = (date(1970, 1, 1) - SERIAL_EPOCH).days
+_LAST_SERIAL = (date.max - SERIAL_EPOCH).days
 
 
 def cell_id(text: Column) -> Column:
@@ -41,7 +42,8 @@ def cell_instant(text: Column) -> Column:
 
 
 def _days_since_1970(serial: Column) -> Column:
-    return F.when(serial.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), serial.try_cast("double")) - _UNIX_EPOCH_SERIAL
+    number = F.when(serial.rlike(r"^[0-9]+(\.[0-9]+)?\z"), serial.try_cast("double"))
+    return F.when(number < _LAST_SERIAL + 1, number - _UNIX_EPOCH_SERIAL)
 
 
 # The parser for each Spark type, by the type's name.

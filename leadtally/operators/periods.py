@@ -19,7 +19,7 @@ Months = str | Sequence[str] | None
 def months_to_settle(months: Months, column: str, *tables: DataFrame) -> list[str]:
     """The months asked for or, if that is ``None``, every month found in ``column`` of the tables."""
     if months is not None:
-        return sorted({_label(_ordinal(month)) for month in ([months] if isinstance(months, str) else months)})
+        return sorted({_checked(month) for month in ([months] if isinstance(months, str) else months)})
     days = (table.select(utc_day(column) if _is_instant(table, column) else column).toDF("day") for table in tables)
     found = reduce(DataFrame.union, days).select(F.trunc("day", "month").alias("day")).dropna().distinct()
     return sorted(month for (month,) in found.select(month_label("day")).collect())
@@ -58,10 +58,15 @@ def _is_instant(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, TimestampType)
 
 
-def _ordinal(month: str) -> int:
-    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+def _checked(month: str) -> str:
+    if not re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", month):
         raise InputError(f"a month is written yyyy-MM, not {month!r}")
-    return int(month[:4]) * 12 + int(month[5:]) - 1
+    return month
+
+
+def _ordinal(month: str) -> int:
+    year, _, number = month.rpartition("-")
+    return int(year) * 12 + int(number) - 1
 
 
 def _label(ordinal: int) -> str:

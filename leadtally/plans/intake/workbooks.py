@@ -23,7 +23,7 @@ from leadtally.sources.reports import write_reports
 from leadtally.sources.schemas import SCHEMAS, STATEMENT_TABLES
 from leadtally.sources.workbooks import LOADED, cell, data_rows, scan_workbooks, sheet_summaries
 
-FILE_NAME = r"^([a-z]+)(?:_(.*))?_([0-9]{4}-[0-9]{2})_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)_[0-9]+\.xlsx\z"
+FILE_NAME = r"^([a-z]+)(_.*)?_([0-9]{4}-[0-9]{2})_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)_[0-9]+\.xlsx\z"
 DELIVERY_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 MISSING_COLUMNS = "missing_columns"
@@ -36,13 +36,13 @@ def with_delivery(files: DataFrame) -> DataFrame:
     named = files.withColumns(
         {
             "lender": lender,
-            "telco": carrier,
+            "telco": F.substr(carrier, F.lit(2)),
             "statement_month": month.try_cast("date"),
             "delivered_at": F.try_to_timestamp(time, F.lit(DELIVERY_TIME)),
         }
     )
     known = F.col("lender").isin([layout.lender for layout in LAYOUTS])
-    carrier_fits = F.col("lender").isin(*PER_CARRIER_LENDERS) == (F.col("telco") != "")
+    carrier_fits = F.col("lender").isin(*PER_CARRIER_LENDERS) == (carrier != "")
     dated = F.isnotnull("statement_month") & F.isnotnull("delivered_at")
     return named.withColumn("accepted", known & carrier_fits & dated)
 

@@ -94,6 +94,11 @@ def test_cohort_leaves_out_the_ineligible_and_the_late(spark, make_lake, tmp_pat
     assert len(csv_lines(tmp_path / "cohort" / "excluded_but_activated")) == 2
 
 
+def test_a_placeholder_date_does_not_stop_the_cohorts(spark, make_lake):
+    lake = make_lake(applications=[application(1), application(2, lead_created_at="9999-12-31")])
+    assert values(recon_cohort(spark, lake), "lead_month") == ["2023-03", "9999-12"]
+
+
 def test_a_dropoff_is_billed_once_however_often_it_is_pushed_or_run(spark, make_lake, tmp_path):
     pushes = [push(1, 1), push(2, 1, created_at="2023-01-01"), push(3, 2, transaction_id=None)]
     pushes += [push(4, 3, transaction_id="failure:1"), push(5, 4, created_at="2022-09-30 23:59:59")]

@@ -141,5 +141,6 @@ def test_spreadsheet_cells(check):
     check("string", cells.cell_id(text), {"123.0": 123, "007": 7, "1.5": None})
     check("string", cells.cell_money(text), {"449999.99999999994": 450_000, "#REF!": None, "1e30": None})
     check("string", cells.cell_day(text), {"45078": date(2023, 6, 1), "2023-06-01": date(2023, 6, 1), "June": None})
+    check("string", cells.cell_day(text), {"2958465": date.max, "20230601": None})
     times = {"45078.75": "2023-06-01 18:00:00", "2023-06-01 18:00:00": "2023-06-01 18:00:00", "2023-06-31": None}
     check("string", dates.utc_text(cells.cell_instant(text)), times)
