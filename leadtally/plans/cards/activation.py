@@ -157,7 +157,7 @@ def recon_activation(
         "detail": Report(detail.where(is_billed), "billing_month", split_by="telco_code", sections=carriers),
         "set_aside": Report(detail.where(~is_billed), "billing_month"),
         "carrier_extract": Report(carrier_extract(cards, terms), "card_active_date"),
-        "cycle_cost": Report(costs, "billing_month", order_by=["telco_code", *total_last("lead_month")]),
+        "cycle_cost": Report(costs, "billing_month", split_by="telco_code", order_by=total_last("lead_month")),
         "identifier_checks": Report(identifier_checks(cards), "billing_month"),
     }
     publish_months(reports, f"{output_folder(spark, out_dir)}/activation", months)

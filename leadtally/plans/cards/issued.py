@@ -116,8 +116,12 @@ def recon_issued(
     months = months_to_settle(months, "smv_issued_at", lake["cards"])
     linked = stage(with_own_lead(issued_cards(lake, months, terms), lake, terms))
     detail = to_layout(linked.withColumn("telco_lead_id", F.col("bridged_id")), DETAIL_SCHEMA)
-    tables = {"detail": detail, "summaries": issue_summaries(linked), "ledger": offer_ledger(linked, terms)}
-    _publish(spark, tables, out_dir, months)
+    reports = {
+        "detail": Report(detail, "issue_month"),
+        "summaries": Report(issue_summaries(linked), "issue_month", split_by="summary"),
+        "ledger": Report(offer_ledger(linked, terms), "issue_month"),
+    }
+    publish_months(reports, _folder(spark, out_dir), months)
     return detail
 
 
@@ -131,7 +135,7 @@ def issued_card_ledger(
     with_leads = offer_ledger(with_own_lead(issued, lake, terms), terms)
     ledger, cards = run_concurrently(spark, [lambda: stage(with_leads), issued.count])
     tie_out("issued cards after finding their leads", cards, ledger.count())
-    _publish(spark, {"ledger": ledger}, out_dir, months)
+    publish_months({"ledger": Report(ledger, "issue_month")}, _folder(spark, out_dir), months)
     return ledger
 
 
@@ -144,6 +148,5 @@ def _from_offers(issued: DataFrame) -> DataFrame:
     return issued.where(F.col("lead_source") == OFFER_SOURCE)
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None, months: list[str]) -> None:
-    reports = {name: Report(rows, "issue_month") for name, rows in tables.items()}
-    publish_months(reports, f"{output_folder(spark, out_dir)}/issued", months)
+def _folder(spark: SparkSession, out_dir: str | None) -> str:
+    return f"{output_folder(spark, out_dir)}/issued"

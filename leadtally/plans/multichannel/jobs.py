@@ -53,7 +53,7 @@ def recon_multichannel(
     outputs = {
         "ledger": Report(ledger),
         "exceptions": Report(exceptions, "billing_month", split_by="check_name", sections=audits.EXCEPTION_CHECKS),
-        "summaries": Report(reports.fee_summaries(priced), order_by=["summary", "row_type", "group_value"]),
+        "summaries": Report(reports.fee_summaries(priced), split_by="summary", order_by=["row_type", "group_value"]),
         "detail": Report(reports.route_detail(priced, terms), split_by="route", sections=routes),
         "carrier_report": _carrier_files(reports.carrier_report(priced, terms)),
     }

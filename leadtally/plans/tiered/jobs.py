@@ -73,6 +73,7 @@ def recon_tiered(
         "fee_by_receiver": Report(receiver_summary(matched), order_by=["row_type", "receiver", "product_type"]),
         "quarantine": Report(claims.quarantined(lines)),
         "repeated_contracts": Report(audits.repeated_contracts(matched)),
+        "unmatched": Report(matched.where("lead_id IS NULL").select(*DETAIL_COLUMNS).drop("lead_id", "receiver")),
         "unmatched_rate": Report(audits.unmatched_rate(matched, terms)),
         "band_violations": Report(audits.band_violations(matched, terms)),
         "price_mismatches": Report(audits.price_mismatches(matched)),

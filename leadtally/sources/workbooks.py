@@ -56,8 +56,7 @@ def scan_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
     number of ``data_rows``. The rows below the header follow with a null ``status``. All carry the cleaned ``names``.
     A file that is unreadable or has none of the sheets gives just a summary row.
     """
-    # Parsing costs far more than shuffling, so the files are first spread evenly, however they were stored.
-    spread = files.select("file_name", "landed_at", "file_bytes").hint("rebalance", "file_name")
+    spread = _spread_evenly(files.select("file_name", "landed_at", "file_bytes"))
     return spread.mapInArrow(partial(_read_files, sheets=dict(sheets)), SCANNED_SCHEMA)
 
 
@@ -76,6 +75,13 @@ def cell(name: str) -> Column:
     return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
 
 
+def _spread_evenly(files: DataFrame) -> DataFrame:
+    """A megabyte of workbooks takes seconds to parse, so even a small archive is worth dealing out to every core."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = files.rdd.getNumPartitions() <= cores
+    return files.repartition(cores, "file_name") if is_small else files.hint("rebalance", "file_name")
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], sheets: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         identity = batch.select(["file_name", "landed_at"])

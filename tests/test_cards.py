@@ -30,14 +30,16 @@ def forward(request_id, carrier_id):
     return {**call, "request_id": request_id, "downstream_param": json.dumps({"lead_id": carrier_id})}
 
 
-def test_only_first_cards_are_billed(spark, make_lake):
+def test_only_first_cards_are_billed(spark, make_lake, tmp_path):
     cards = [card(1), card(1), card(1, card_no="tied"), card(1, "2023-06-03")]
     cards += [card(2, category="CLASSIC"), card(2, "2023-06-03"), card(3, None), card(3), card(4)]
     cards += [card(5, "2023-05-31 23:59:59"), card(5)]
     applications = [application(1), application(2), application(3), application(4, utm_campaign="referral01")]
     lake = make_lake(applications=[*applications, application(5)], cards=cards)
-    detail = recon_issued(spark, lake, months="2023-06")
+    detail = recon_issued(spark, lake, str(tmp_path), "2023-06")
     assert values(detail, "application_id", "card_no", "commission") == [(1, "tied", 900_000), (1, None, 900_000)]
+    for_the_lender = csv_lines(tmp_path / "issued" / "summaries" / "month=2023-06" / "section=by_source")
+    assert for_the_lender[1:] == ["by_source,2023-06,,GOLD,,2,0,1800000.0000"]
 
 
 def test_gateway_carrier_is_paid_only_for_confirmed_leads(spark, make_lake, tmp_path):

@@ -98,6 +98,7 @@ def test_ledger_bills_strangers_and_warns_of_repeats(spark, make_lake, tmp_path,
         (2, "cedar_hq", "CC_ONE", None, None, "cross_sale"),
         (3, "cedar", "B03", None, None, "lead_not_found"),
     ]
+    assert len(csv_lines(tmp_path / "tiered" / "unmatched")) == 2
     assert "2 billed lines share a contract number" in caplog.text
     assert len(csv_lines(tmp_path / "tiered" / "detail" / "month=2023-06" / "section=CC")) == 2
 
