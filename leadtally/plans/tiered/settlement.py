@@ -1,7 +1,6 @@
 """Finding the lead behind each tiered claim, by phone and then by national id."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -114,9 +113,10 @@ def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> D
 def read_matched_lines(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
     """The current lines of some or all months, readable or not, each with its status and its lead."""
     lines, candidates = run_concurrently(
-        lake.spark, [partial(read_lines, lake, months), partial(read_candidates, lake, months, terms)]
+        lake.spark,
+        [lambda: conform_claims(read_lines(lake, months), terms), lambda: read_candidates(lake, months, terms)],
     )
-    return match_claims(conform_claims(lines, terms), candidates, lake.rules)
+    return match_claims(lines, candidates, lake.rules)
 
 
 def read_matched(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtally.definitions import definition
+from leadtally.operators.conform import to_layout
 from leadtally.plans.forecasts.activation import card_activation_model
 from leadtally.plans.forecasts.classifier import forecast, new_version
 from leadtally.plans.forecasts.conversion import lead_conversion_model, score_conversion_curve
 from leadtally.plans.intake.checks import approx_claim_quantiles
 from leadtally.plans.leads.identities import borrower_identity_clusters
-from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities
+from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities, frequent_identities
+from leadtally.sources.schemas import SCHEMAS
 from tests.support.brute_force import components, rising_fit, roc_auc
 from tests.support.tables import JUNE, frame, read_rows, run_sql, values, write_lake
 
@@ -117,6 +119,15 @@ def test_frequent_identities_are_all_found_and_rare_ones_never(spark, data_dir):
             assert row.total_rows == rows
 
 
+def test_frequent_identities_stand_out_when_the_sketch_is_full(spark):
+    rows = 400_000
+    phone = "CASE WHEN id % 1000 = 0 THEN 'at the share' WHEN id % 2001 = 1 THEN 'under half' ELSE string(id) END"
+    leads = to_layout(spark.range(0, rows, 1, 4).selectExpr(f"{phone} AS phone_number"), SCHEMAS["leads"])
+    (found,) = frequent_identities(leads).collect()
+    assert (found.identity_value, found.total_rows) == ("at the share", rows)
+    assert found.estimated_rows == pytest.approx(0.001 * rows, abs=0.0005 * rows)
+
+
 def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
     groups = defaultdict(list)
     for partner, lines, column in (
