@@ -48,7 +48,7 @@ def with_delivery(files: DataFrame) -> DataFrame:
 
 
 def statement_lines(scanned: DataFrame, table: str) -> DataFrame:
-    """The typed lines of one table from all its sheets. ``unreadable`` names a line's first bad cell."""
+    """The typed lines of one table's sheets. One with an ``unreadable`` cell also keeps its raw ``cells``, as JSON."""
     layouts = [layout for layout in LAYOUTS if layout.table == table]
     sheets = (
         data_rows(scanned)
@@ -59,7 +59,8 @@ def statement_lines(scanned: DataFrame, table: str) -> DataFrame:
     )
     types = {field.name: field.dataType.typeName() for field in StructType.fromDDL(SCHEMAS[table])}
     typed = (column for layout in layouts for column in layout.headers if types[column] != "string")
-    return coerce(union_all(sheets), {column: CELL_PARSERS[types[column]] for column in typed})
+    lines = coerce(union_all(sheets), {column: CELL_PARSERS[types[column]] for column in typed})
+    return lines.withColumn("cells", F.when(F.isnotnull("unreadable"), F.to_json("cells"))).drop("names")
 
 
 def rejected_sheets(scanned: DataFrame) -> DataFrame:
@@ -89,9 +90,10 @@ def load_statement_archive(files: DataFrame, out_dir: str) -> Lake:
     markers = {layout.sheet_name: next(iter(layout.headers.values())) for layout in LAYOUTS}
     scanned = stage(with_delivery(scan_workbooks(named.where("accepted"), markers)).drop("accepted"))
 
-    lines = {table: statement_lines(scanned, table) for table in STATEMENT_TABLES}
+    typed = run_concurrently(spark, (partial(stage, statement_lines(scanned, table)) for table in STATEMENT_TABLES))
+    lines = dict(zip(STATEMENT_TABLES, typed, strict=True))
     rejects = {
-        table: rows.where("unreadable IS NOT NULL").select(*SOURCE_ROW, "unreadable", F.to_json("cells").alias("cells"))
+        table: rows.where("unreadable IS NOT NULL").select(*SOURCE_ROW, "unreadable", "cells")
         for table, rows in lines.items()
     }
     set_aside = {
@@ -105,8 +107,7 @@ def load_statement_archive(files: DataFrame, out_dir: str) -> Lake:
 
 
 def _write_table(lines: DataFrame, table: str, out_dir: str) -> None:
-    readable = lines.where("unreadable IS NULL").drop("names", "cells")
-    numbered = number_rows(readable, ["lender"], ["landed_at", *SOURCE_ROW], name="line_id")
+    numbered = number_rows(lines.where("unreadable IS NULL"), ["lender"], ["landed_at", *SOURCE_ROW], name="line_id")
     write_reports({f"{table}.parquet": to_layout(numbered, SCHEMAS[table])}, out_dir, file_format="parquet")
 
 
