@@ -6,21 +6,14 @@ lookups, so a node with very many edges is no bottleneck. See Bögeholz, Brand a
 component analysis", ICDE 2020.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.operators.joins import lookup
 from leadtally.scratch import stage
 
-# Once contraction has left no more than this many edges (16 MB), further passes cost more than they spread.
-MAX_EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two non-null bigint columns.
 
     Returns ``node`` and ``component`` for every node that is linked to another. A component is named after one of its
@@ -28,15 +21,15 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """
     remaining = stage(_simplify(edges.toDF("a", "b")))
     passes: list[DataFrame] = []
-    while remaining.count() > max_edges_per_task:
+    while not remaining.isEmpty():
         leaders = stage(_choose_leaders(remaining, seed=len(passes)))
         remaining = stage(_simplify(_relabel(_relabel(remaining, "a", leaders), "b", leaders)))
         passes.append(leaders)
 
-    labels = stage(remaining.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint"))
+    labels = passes.pop() if passes else remaining.toDF("node", "component")
     for leaders in reversed(passes):
-        labels = stage(_relabel(leaders, "component", labels))
-    return labels
+        labels = _relabel(leaders, "component", labels)
+    return stage(labels)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -52,18 +45,3 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = lookup(rows, labels.toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a small graph in memory: hook each tree under its lowest neighbouring root, then flatten the trees."""
-    pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.dates import utc_day
 from leadtally.operators.dedup import duplicates, latest_per_key
-from leadtally.operators.graph import MAX_EDGES_PER_TASK, connected_components
+from leadtally.operators.graph import connected_components
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
 from leadtally.plans.leads.profile import describe_leads
@@ -37,7 +37,7 @@ def tied_latest_leads(leads: DataFrame, rules: RuleBook) -> DataFrame:
     return duplicates(stage(latest_per_key(sent, keys, "sent_date").distinct()), keys)
 
 
-def identity_clusters(leads: DataFrame, rules: RuleBook, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def identity_clusters(leads: DataFrame, rules: RuleBook) -> DataFrame:
     """Group the leads that reach each other through shared phones and national ids, over any number of steps.
 
     Leads are never linked pairwise. Each phone and each id is stood for by its lowest lead, its anchor, and a lead
@@ -60,7 +60,7 @@ def identity_clusters(leads: DataFrame, rules: RuleBook, max_edges_per_task: int
     anchored = lookup(anchored, nids.withColumnRenamed("anchor", "nid_anchor"), ["nid"])
     anchored = stage(anchored.select("lead_id", "phone_anchor", "nid_anchor"))
 
-    components = connected_components(anchored.select("phone_anchor", "nid_anchor").dropna(), max_edges_per_task)
+    components = connected_components(anchored.select("phone_anchor", "nid_anchor").dropna())
     placed = anchored.withColumn("node", F.coalesce("phone_anchor", "nid_anchor", "lead_id"))
     members = lookup(placed, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 

@@ -129,14 +129,13 @@ def test_numbering_continues_across_ranges(spark, configure):
     assert values(number_rows(frame(spark, KEYED, rows), ["k"], ["t", "id"]), "id", "row_no") == sorted(expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_noise(spark, max_edges_per_task):
+def test_components_of_a_chain_a_star_and_noise(spark):
     chance = random.Random(2)
     chain = chance.sample(range(-(2**40), 2**40), 200)
     edges = [*zip(chain, chain[1:], strict=False), *((7, leaf) for leaf in range(100, 300)), (1, 1), (2, 3), (3, 2)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(90)]
 
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), max_edges_per_task)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(sorted(c) for c in components(edges) if len(c) > 1)
     assert all(component in nodes for component, nodes in found)
