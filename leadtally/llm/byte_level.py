@@ -1,5 +1,8 @@
 """How byte-level BPE vocabularies split a text before merging."""
 
+import re
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,11 +19,12 @@ _ENDS_LETTERS = np.array([byte.isascii() and not byte.isalpha() for byte in _ASC
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(128, 0x3001) if chr(code).isspace()]
 
 
-def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_fragments(texts: pa.Array, specials: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into word-sized fragments, and return them with the offsets between the texts.
 
     Cuts fall where white space begins and where an ASCII letter meets another kind of ASCII character. No match of
     :data:`SPLIT_PATTERN` crosses or looks past such a place, so a text's tokens are those of its fragments in turn.
+    The strings of ``specials`` are never cut.
     """
     data, offsets = flat_bytes(texts)
     space = _IS_SPACE[data]
@@ -29,6 +33,9 @@ def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_wide = np.flatnonzero(cut[1:] & (data >= 128))
     last_two = data[after_wide - 1].astype(np.int32) << 8 | data[after_wide]
     cut[after_wide[np.isin(last_two, _WIDE_SPACE_ENDS)] + 1] = False
+    for special in specials:
+        for found in re.finditer(re.escape(special.encode()), data):
+            cut[found.start() + 1 : found.end()] = False
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return from_flat_bytes(data, bounds, pa.string()), np.searchsorted(bounds, offsets)

@@ -28,10 +28,11 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_file: str) ->
     two pairs of equal rank the left one merges first. A run of n letters costs O(n log n), however long it is. Nothing
     is shuffled, and no other column is touched.
     """
-    counter = per_worker(spark, _fragment_counter, _read_tokenizer(tokenizer_file))
+    ranks, specials = _read_tokenizer(tokenizer_file)
+    counter = per_worker(spark, _fragment_counter, (ranks, specials))
 
     def count(texts: pa.Array) -> pa.Array:
-        fragments, offsets = split_fragments(texts)
+        fragments, offsets = split_fragments(texts, specials)
         return pa.array(run_sums(counter()(fragments).to_numpy(), offsets))
 
     return chunked_udf(count, "bigint", CACHED_CHUNK_BYTES)(text)
