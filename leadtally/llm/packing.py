@@ -7,39 +7,43 @@ Csirik and others, "On the sum-of-squares algorithm for bin packing", JACM 2006.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from leadtally.errors import InputError
-from leadtally.llm.batches import as_lists, chunks, from_flat_bytes, offsets_of, owners_of, per_worker, split_words
+from leadtally.llm.batches import as_lists, chunks, from_flat_bytes, offsets_of, owners_of, per_worker
+from leadtally.llm.byte_level import split_fragments
 from leadtally.llm.word_cache import CACHED_CHUNK_BYTES, WordCache
 from leadtally.scratch import stage
 
 CAPACITY = 2048
 PIECES_PER_SHARD = 8192
 
+_PROBE = "One, TWO \n three's 4th-rate (Words)."
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize each whole ``text``, add ``end_id``, and cut only documents beyond ``capacity`` into full pieces.
 
-    The tokenizer is a file of the ``tokenizers`` library that drops white space, so that each distinct word needs
-    encoding only once. Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the ``ids`` as little-endian
-    unsigned 32-bit integers; other columns are left behind. A null or empty text is the end id alone. Null and
-    repeated ids are passed on as they are.
+    The tokenizer is a file of the ``tokenizers`` library that ignores case and white space and splits punctuation off,
+    so that each distinct word needs encoding only once. Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``
+    and the ``ids`` as little-endian unsigned 32-bit integers; other columns are left behind. A null or empty text is
+    the end id alone. Null and repeated ids are passed on as they are.
     """
-    encoder = per_worker(docs.sparkSession, _word_encoder, _read_tokenizer(tokenizer_file))
+    definition, specials = _read_tokenizer(tokenizer_file)
+    encoder = per_worker(docs.sparkSession, _word_encoder, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], CACHED_CHUNK_BYTES)):
-            words, word_offsets = split_words(rows["text"])
+            words, word_offsets = _plain_words(rows["text"], specials)
             tokens = encoder()(words)
             bounds = tokens.offsets.to_numpy()[word_offsets]
             ids = np.insert(tokens.values.to_numpy(), bounds[1:], end_id).astype("<u4")
@@ -143,14 +147,26 @@ def sum_of_squares(lengths: np.ndarray, capacity: int, spare_bins: bool = True)
     return bins, offsets
 
 
-def _read_tokenizer(path: str) -> str:
+def _plain_words(texts: pa.Array, specials: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Fold case as well, unless there are combining accents: some compose only with one case of a letter."""
+    fragments, offsets = split_fragments(texts, specials)
+    words = pc.ascii_ltrim_whitespace(fragments)
+    has_accents = pc.any(pc.match_substring_regex(texts, "[\u0300-\u036f]")).as_py()
+    return words if has_accents else pc.ascii_lower(words), offsets
+
+
+def _read_tokenizer(path: str) -> tuple[str, list[str]]:
+    """The tokenizer's definition and special strings, once a probe has shown that it works word by word."""
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("one. \n two", "one.", "two"))
-    if whole != list(chain(*words)):
-        raise InputError(f"{path} encodes white space, so it cannot be applied word by word")
-    return tokenizer.to_str()
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *specials, *map(str.upper, specials)])
+    words, _ = _plain_words(pa.array([probe]), specials)
+    by_word = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    if by_word.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise InputError(f"{path} cannot be applied word by word")
+    return tokenizer.to_str(), specials
 
 
 def _word_encoder(definition: str) -> WordCache:
