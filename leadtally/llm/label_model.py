@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
+MIN_CORRELATION = 0.2
 
 # Before any evidence, a voter is taken to fire on these shares of negative and positive documents, with the weight of so
 # many documents each.
@@ -59,24 +60,26 @@ def _maximise(votes: np.ndarray, docs: np.ndarray) -> LabelModel:
     sides = np.stack([1 - votes, votes]).astype(float)
     joint = np.array([[[(one.T * weight) @ other for other in sides] for one in sides] for weight in docs])
     totals, fired = docs.sum(axis=1), docs @ votes
-    parents = _dependency_forest(joint)
+    covariance = (joint[:, 1, 1] - fired[:, :, None] * fired[:, None] / totals.clip(1e-9)[:, None, None]).sum(axis=0)
+    deviation = np.sqrt(covariance.diagonal().clip(1e-9))
+    correlations = covariance / np.outer(deviation, deviation)
+    parents = _dependency_forest(joint, correlations >= MIN_CORRELATION)
 
     alone = (fired + (PRIOR_DOCS * PRIOR_RATES)[:, None]) / (totals + PRIOR_DOCS)[:, None]
     with_parent = joint[..., np.arange(len(parents)), parents]
     given_parent = (with_parent[:, 1] + alone[:, None]) / (with_parent.sum(axis=1) + 1)
     rates = np.where(parents >= 0, given_parent, alone[:, None]).transpose(0, 2, 1)
 
-    covariance = (joint[:, 1, 1] - fired[:, :, None] * fired[:, None] / totals.clip(1e-9)[:, None, None]).sum(axis=0)
-    deviation = np.sqrt(covariance.diagonal().clip(1e-9))
     shares = (totals + PRIOR_DOCS) / (totals + PRIOR_DOCS).sum()
     accuracies = shares[1] * alone[1] / (shares @ alone)
-    return LabelModel(shares[1], parents, rates, accuracies, covariance / np.outer(deviation, deviation))
+    return LabelModel(shares[1], parents, rates, accuracies, correlations)
 
 
-def _dependency_forest(joint: np.ndarray) -> np.ndarray:
+def _dependency_forest(joint: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Each voter's parent, from ``joint[label, vote, other vote, voter, other voter]``.
 
-    A link must explain more than the Bayesian information criterion charges for its two parameters.
+    A link must explain more than the Bayesian information criterion charges for its two parameters. It must also be
+    ``allowed``: weak links could explain away the very agreement that reveals the label.
     """
     joint = joint + 1e-9
     totals = joint.sum(axis=(1, 2), keepdims=True)
@@ -87,6 +90,6 @@ def _dependency_forest(joint: np.ndarray) -> np.ndarray:
     while waiting.any():
         voter = np.flatnonzero(waiting)[best[waiting].argmax()]
         waiting[voter] = False
-        closer = waiting & (gain[voter] > best)
+        closer = waiting & allowed[voter] & (gain[voter] > best)
         parents[closer], best[closer] = voter, gain[voter, closer]
     return parents

@@ -20,14 +20,15 @@ _BLANK_PUNCTUATION = np.array([it if it >= 128 or chr(it).isalnum() else ord(" "
 
 
 def known_terms(text: Column | str, vocabulary: Sequence[str]) -> Column:
-    """The positions in ``vocabulary`` of the terms that a whole text holds, ascending. A null text holds none."""
+    """Each ``term`` of the vocabulary that a whole text holds, by position, and how many ``times``. Null holds none."""
     known = pa.array(vocabulary, pa.string())
 
     def find(texts: pa.Array) -> pa.Array:
-        doc, term, _ = _document_terms(texts, known)
-        return batches.as_lists(term.astype(np.int32), batches.offsets_of(np.bincount(doc, minlength=len(texts))))
+        doc, term, times, _ = _document_terms(texts, known)
+        found = pa.StructArray.from_arrays([term.astype(np.int32), times.astype(np.int32)], ["term", "times"])
+        return batches.as_lists(found, batches.offsets_of(np.bincount(doc, minlength=len(texts))))
 
-    return batches.chunked_udf(find, "array<int>")(text)
+    return batches.chunked_udf(find, "array<struct<term: int, times: int>>")(text)
 
 
 def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> dict[str, float]:
@@ -52,8 +53,10 @@ def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, li
     return dict(ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").take(limit))
 
 
-def _document_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of text and term, by number, and the vocabulary: the given one, or else all terms found."""
+def _document_terms(
+    texts: pa.Array, vocabulary: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The numbered pairs of text and term with their counts, and the vocabulary: that given, or all terms found."""
     data, offsets = batches.flat_bytes(pc.utf8_lower(texts))
     words, word_offsets = batches.split_words(batches.from_flat_bytes(_BLANK_PUNCTUATION[data], offsets, pa.string()))
     encoded = pc.dictionary_encode(words)
@@ -64,9 +67,9 @@ def _document_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tupl
     doc, word = batches.owners_of(word_offsets), encoded.indices.to_numpy()
     numbers = pc.index_in(pa.concat_arrays(forms), value_set=vocabulary).fill_null(-1).to_numpy()
     terms = (numbers_of_form[word] for numbers_of_form in np.split(numbers, len(forms)))
-    pairs = np.sort(np.concatenate([doc[term >= 0] << 32 | term[term >= 0] for term in terms]))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, vocabulary
+    occurrences = np.concatenate([doc[term >= 0] << 32 | term[term >= 0] for term in terms])
+    pairs, times = np.unique(occurrences, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times, vocabulary
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
@@ -76,6 +79,6 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
 
 def _count_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in (batch[chunk] for batch in rows for chunk in batches.chunks(batch["text"])):
-        doc, term, vocabulary = _document_terms(examples["text"])
+        doc, term, _, vocabulary = _document_terms(examples["text"])
         positive = np.bincount(term, examples["label"].to_numpy()[doc]).astype(float)
         yield pa.record_batch({"term": vocabulary, "docs": np.bincount(term), "positive": positive})

@@ -23,6 +23,7 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
 MIN_EVIDENCE = 7.0
+COUNTED_TIMES = 3
 PENALTY = 0.02
 
 
@@ -37,7 +38,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is toxic, from the text alone. A null or empty one has the score of no terms."""
-        return self.classifier.probability(known_terms(text, self.terms))
+        return self.classifier.probability(_features(text, self.terms))
 
 
 def fit_toxicity(
@@ -67,7 +68,8 @@ def fit_toxicity(
 
     found = telling_terms(examples, _positive_share(chosen), MIN_EVIDENCE, MAX_TERMS)
     terms = sorted({*found, *(term for lexicon in voters.lexicons.values() for term in lexicon)})
-    classifier = fit_logistic(examples.select(known_terms("text", terms).alias("features"), "label"), len(terms), PENALTY)
+    described = examples.select(_features("text", terms).alias("features"), "label")
+    classifier = fit_logistic(described, COUNTED_TIMES * len(terms), PENALTY)
     return ToxicityModel(terms, classifier, voters, label_model)
 
 
@@ -76,6 +78,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
+def _features(text: Column | str, terms: list[str]) -> Column:
+    """A term's first few occurrences are features of their own, since saying it again means more than a slip."""
+
+    def occurrences(found: Column) -> Column:
+        first = found["term"] * COUNTED_TIMES
+        return F.sequence(first, first + F.least(found["times"], F.lit(COUNTED_TIMES)) - 1)
+
+    return F.flatten(F.transform(known_terms(text, terms), occurrences))
+
+
 def _bounded(rows: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(stage(rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)))
 

@@ -77,5 +77,5 @@ class Voters:
             hits = {bit: pc.match_substring_regex(texts, pattern).fill_null(False) for bit, pattern in patterns.items()}
             return pa.array(sum(hit.cast(pa.int64()).to_numpy() << bit for bit, hit in hits.items()))
 
-        matched = chunked_udf(match, "bigint")(text)
-        return F.aggregate(known_terms(text, list(bits_of)), matched, lambda votes, term: votes.bitwiseOR(bits[term]))
+        matched, terms = chunked_udf(match, "bigint")(text), known_terms(text, list(bits_of))["term"]
+        return F.aggregate(terms, matched, lambda votes, term: votes.bitwiseOR(bits[term]))
