@@ -30,6 +30,8 @@ FURNITURE_WORDS = set(
     "social sponsor sponsored subscribe widget".split()
 )
 
+_CUT_OFF_TAG = re.compile("<[a-zA-Z/!?]")
+
 
 class Block(NamedTuple):
     """A run of text between two block-level tags."""
@@ -76,7 +78,8 @@ class _BlockReader(HTMLParser):
 
     def read(self, page: str) -> list[Block]:
         self.feed(page)
-        self.close()
+        if not _CUT_OFF_TAG.match(self.rawdata):
+            self.close()
         self._end_block()
         return self._blocks
 

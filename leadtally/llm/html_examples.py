@@ -5,6 +5,7 @@ classifier never sees the words themselves.
 """
 
 import re
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 _MENU = "<ul><li><a href=/>[-1]</a><li><a href=/>[-2]</a><li><a href=/>[-1]</a></ul>"
 _TEASERS = "<ul><li><a href=/>[-7]</a><li><a href=/>[-11]</a> [-2]<li><a href=/>[-24]</a></ul>"
 
+# In an interview, a paragraph of any length follows one of any other.
+_TURNS = "".join(f"<p>[+{question}]<p>[+{answer}]" for question, answer in product((1, 3, 8, 20, 60, 200), repeat=2))
+
 LAYOUTS = {
     "news": f"""<header>[-3]</header><nav>{_MENU}</nav><div class=cookie-notice>[-38]</div>
         <article><header><h1>[+8]</h1></header><p>[+45]<p>[+60] <a href=/>[+3]</a><h2>[+3]</h2><p>[+2]<p>[+25]
@@ -22,6 +26,8 @@ LAYOUTS = {
         <div><h3>[-2]</h3><p>[-48]</p><p>[-3]</p><p>[-85]</p><p>[-33]</p></div><div>[-9]</div>""",
     "note": f"""<nav>{_MENU}</nav><div class=sponsored>[-9]</div><article><h1>[+5]</h1><p>[+6]</p></article>
         <footer>[-12]</footer>""",
+    "interview": f"""<nav>{_MENU}</nav><div class=ad>[-31]</div><article><h1>[+12]</h1>{_TURNS}</article>
+        <footer>[-5]</footer>""",
     "recipe": f"""<div id=masthead>[-4]</div><main><h1><a href=/>[+4]</a></h1><ul><li>[+2]<li>[+3]<li>[+1]</ul><p>[+18]
         <p>[+9]</p>{_TEASERS}<section id=comments><h2>[-2]</h2><p>[-64]<p>[-5]<p>[-120]</p></section>
         <form><p>[-15]<p>[-2]</form></main><p>[-41]</p>""",
@@ -37,6 +43,8 @@ LAYOUTS = {
     "portal": f"""<div class=header>[-22]</div>{_MENU}<h3>[-3]</h3>{_TEASERS}<div>[-6]</div><h1>[+10]</h1><div>[+17]</div>
         <div>[+11]</div><div>[+58]</div><div class=comment>[-72]</div><div>[-4]</div><div class=comment>[-23]</div>
         <div><a href=/>[-20]</a> [-9]</div><div>[-13]</div>""",
+    "column": f"""{_MENU}<h1>[+6]</h1><p>[+66]<p>[+31]</p>{_MENU}<div>[-3]</div>{_TEASERS}<div>[-2]</div><div>[-6]</div>""",
+    "review": f"""{_TEASERS}<div>[-3]</div>{_MENU}<h1>[+4]</h1><p>[+38]<p>[+5]<p>[+47]</p>{_MENU}<div>[-4]</div>""",
     "letter": f"{_MENU}<p>[+24]</p>{_MENU}<p>[-1]</p>",
     "fragment": "<p>[+4]</p>",
     "verse": "<h1>[+2]</h1><p>[+6]<p>[+1]<p>[+9]",

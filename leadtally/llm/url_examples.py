@@ -1,8 +1,12 @@
 """A small labelled table of made-up URLs, for callers who have none of their own yet.
 
-Every topic word is tried in the same few shapes of address, so that the shapes say nothing about the label.
+Every topic word is tried in the same few shapes of address, so that the shapes say nothing about the label. Most sites
+have names that mean nothing, and are wanted; random letters stand for them.
 """
 
+from random import Random
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ UNWANTED_WORDS = """
     bets betting bingo casino jackpot lottery poker roulette slots wager
     cialis pills steroids viagra
     ads adserver affiliate banners clicks popunder track tracker
-    camgirls escort hentai porn sexy xxx
+    adult camgirls escort hentai porn sexy xxx
     bonus giveaway payday phishing prize scam spam winner
     cracked keygen malware torrent warez
 """.split()
@@ -26,6 +30,8 @@ WANTED_WORDS = """
     books cooking family garden hiking music northern photography recipes sports theatre travel
 """.split()
 
+ARBITRARY_NAMES = 300
+
 SHAPES = (
     "https://%s.example/",
     "https://www.%s.example.com/en/index.html",
@@ -39,7 +45,9 @@ SHAPES = (
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The table, as ``url`` and ``unwanted`` (0 or 1)."""
-    words = F.explode(F.split(F.lit(" ".join(UNWANTED_WORDS + WANTED_WORDS)), " ")).alias("word")
+    dice = Random(0)
+    names = ["".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9))) for _ in range(ARBITRARY_NAMES)]
+    words = F.explode(F.split(F.lit(" ".join(UNWANTED_WORDS + WANTED_WORDS + names)), " ")).alias("word")
     urls = F.explode(F.array(*(F.format_string(shape, "word") for shape in SHAPES))).alias("url")
     unwanted = F.col("word").isin(UNWANTED_WORDS).cast("int").alias("unwanted")
     return spark.range(1, numPartitions=1).select(words).select(urls, unwanted)

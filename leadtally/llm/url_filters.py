@@ -14,8 +14,8 @@ from leadtally.llm.logistic import LinearModel, fit_logistic
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_LENGTHS = (3, 4, 5)
-BUCKETS = 1 << 15
-PENALTY = 1.0
+BUCKETS = 1 << 16
+PENALTY = 0.5
 THRESHOLD = 0.5
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -59,10 +59,10 @@ def _fits(rule: str) -> Column:
 
 
 def _features() -> Column:
-    """The distinct buckets of the n-grams. Every run of punctuation counts as one word boundary."""
+    """The distinct buckets of the n-grams. Every run of digits and punctuation counts as one word boundary."""
 
     def buckets(part: str) -> Column:
-        words = F.regexp_replace(F.concat(F.lit("."), F.lower(part), F.lit(".")), r"[^\p{L}\p{N}]+", ".")
+        words = F.regexp_replace(F.concat(F.lit("."), F.lower(part), F.lit(".")), r"\P{L}+", ".")
         ngrams = F.concat(*(F.regexp_extract_all(words, F.lit(f"(?=(.{{{length}}}))")) for length in NGRAM_LENGTHS))
         return F.transform(ngrams, lambda ngram: F.pmod(F.hash(F.lit(part), ngram), F.lit(BUCKETS)))
 
