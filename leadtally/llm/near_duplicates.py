@@ -89,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     contested = staged_keys(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
     repeated = docs.join(contested.where("kept").select("doc_id"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("doc")).select("doc.*")
-    return docs.join(contested.select("doc_id"), "doc_id", "left_anti").unionByName(once)
+    return docs.join(contested, docs["doc_id"] == contested["doc_id"], "left_anti").unionByName(once)
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
