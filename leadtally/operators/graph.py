@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not remaining.isEmpty():
         leaders = stage(_choose_leaders(remaining, seed=len(passes)))
-        remaining = stage(_simplify(_relabel(_relabel(remaining, "a", leaders), "b", leaders)))
+        remaining = stage(_simplify(relabel(relabel(remaining, "a", leaders), "b", leaders)))
         passes.append(leaders)
 
     labels = passes.pop() if passes else remaining.toDF("node", "component")
     for leaders in reversed(passes):
-        labels = _relabel(leaders, "component", labels)
+        labels = relabel(leaders, "component", labels)
     return stage(labels)
 
 
@@ -37,11 +37,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("a", "b")
-    neighbourhoods = edges.withColumn("node", F.explode(ends)).withColumn("member", F.explode(ends))
-    return neighbourhoods.groupBy("node").agg(F.min_by("member", F.xxhash64(F.lit(seed), "member")).alias("component"))
+    """In every second pass a leaf follows its only neighbour, which folds a star at once instead of halving it."""
+    arcs = edges.select(F.inline(F.array(*(F.expr(f"struct({a} AS node, {b} AS other)") for a, b in ("ab", "ba")))))
+    own_rank, other_rank = (F.xxhash64(F.lit(seed), name) for name in ("node", "other"))
+    follows = (F.min(other_rank) < own_rank) | ((F.count("*") == 1) & F.lit(seed % 2 == 1))
+    leader = F.when(follows, F.min_by("other", other_rank)).otherwise(F.col("node"))
+    return arcs.groupBy("node").agg(leader.alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their label, given as two columns. A node without one stays as it is."""
     labelled = lookup(rows, labels.toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
