@@ -24,7 +24,7 @@ from leadtally.errors import InputError
 from leadtally.llm.collisions import link_tile
 from leadtally.llm.frames import staged_keys
 from leadtally.llm.shingles import minhash_sketch, shingle_set
-from leadtally.operators.graph import connected_components
+from leadtally.operators.graph import connected_components, relabel
 from leadtally.operators.joins import lookup
 from leadtally.scratch import stage
 
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (the id is that
     one); other columns are left behind. A similarity exactly at the threshold links. A text that is null or without
     words is linked with nothing. So is a row without an id, which has no component and is kept. Rows that repeat an id
-    are in one group.
+    are each placed by their own text.
     """
     sketch = minhash_sketch("text", similarity.shingle_words, similarity.coordinates)
     sketched = docs.select(F.col("doc_id").cast("bigint"), sketch.alias("sketch"))
@@ -72,33 +72,34 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copies = staged_keys(_later_copies(linkable))
     members = _colliding_documents(docs, linkable.join(copies, "row", "left_anti"), similarity)
     gathered = _meet_leaders(members, similarity)
-    links = [copies.select("doc_id", "component"), gathered.select("doc_id", "component")]
-    components = connected_components(_meet_other_groups(members, gathered, similarity).union(links[0]).union(links[1]))
+    merged = connected_components(_meet_other_groups(members, gathered, similarity))
 
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    groups = lookup(components, smallest, ["component"], "inner").select(F.col("node").alias("doc_id"), "smallest")
+    placed = sketches.select("doc_id", "n_shingles", F.col("row").alias("component"))
+    for labels in (copies, gathered.select("row", "component"), merged):
+        placed = relabel(placed, "component", labels)
+    placed = stage(placed)
+    groups = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
     component_id = F.coalesce("smallest", "doc_id")
-    return lookup(sketches, groups, ["doc_id"]).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    grouped = lookup(placed, groups.where("size > 1"), ["component"])
+    return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of each group: of those with the smallest id, the one with the least text."""
-    verdicts = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    contested = staged_keys(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+    verdicts = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    contested = staged_keys(verdicts.where("NOT kept OR rows > 1").drop("rows"))
     repeated = docs.join(contested.where("kept").select("doc_id"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("doc")).select("doc.*")
     return docs.join(contested, docs["doc_id"] == contested["doc_id"], "left_anti").unionByName(once)
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
-    """Every row whose set an earlier row has too, with that row's id as its ``component``."""
-    sets = sketches.groupBy("set_digest").agg(
-        F.count("*").alias("copies"), F.min("row").alias("first_row"), F.min_by("doc_id", "row").alias("component")
-    )
-    copied = lookup(sketches.select("set_digest", "row", "doc_id"), sets.where("copies > 1"), ["set_digest"], "inner")
-    return copied.where("row != first_row").select("row", "doc_id", "component")
+    """Every ``row`` whose set an earlier row has too, with the ``first_row`` that has it."""
+    sets = sketches.groupBy("set_digest").agg(F.count("*").alias("copies"), F.min("row").alias("first_row"))
+    copied = lookup(sketches.select("set_digest", "row"), sets.where("copies > 1"), ["set_digest"], "inner")
+    return copied.where("row != first_row").select("row", "first_row")
 
 
 def _colliding_documents(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,10 +134,10 @@ def _meet_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     home = F.xxhash64("group", "block").alias("tile")
     seats = seated.select(home, "row").union(seated.select(home, "group")).distinct()
-    tiles = lookup(seats, members, ["row"], "inner").withColumns({"component": F.col("doc_id"), "side": F.col("row")})
+    tiles = lookup(seats, members, ["row"], "inner").withColumns({"component": F.col("row"), "side": F.col("row")})
     linked = _link_tiles(tiles, ["tile"], similarity)
     at_home = seated.select("row", home, F.col("group").alias("leader"), "load").join(linked, ["row", "tile"])
-    return stage(at_home.select("row", "doc_id", "load", "leader", F.col("tile").alias("home"), "component"))
+    return stage(at_home.select("row", "load", "leader", F.col("tile").alias("home"), "component"))
 
 
 def _meet_other_groups(members: DataFrame, gathered: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,10 +167,9 @@ def _meet_other_groups(members: DataFrame, gathered: DataFrame, similarity: Simi
             "low": F.least(own, other),
             "high": F.greatest(own, other),
             "side": F.when(own == other, F.col("home")).otherwise(own),
-            "doc_id": F.col("component"),
         }
     )
-    return _link_tiles(tiles, ["low", "high"], similarity).select("doc_id", "component")
+    return _link_tiles(tiles, ["low", "high"], similarity).select("former", "component")
 
 
 def _prefix_postings(similarity: Similarity) -> Column:
@@ -187,14 +187,15 @@ def _cut_into_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, keys: Sequence[str], similarity: Similarity) -> DataFrame:
-    """Within each tile, give every row the ``component`` of the most central row that it is linked to."""
+    """Within each tile, move every row from its ``former`` component to that of the most central row it is linked to."""
     min_matches, percent = similarity.min_matches, similarity.percent
-    passed_on = [*keys, "row", "doc_id"]
+    passed_on = [*keys, "row", "former"]
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending"), ("row", "descending")])
         first_rows = link_tile(tile, min_matches, percent)
         return tile.select(passed_on).append_column("component", tile["component"].take(first_rows))
 
-    rows = tiles.select(*passed_on, "component", "side", "centrality", "postings", "shingles")
+    former = F.col("component").alias("former")
+    rows = tiles.select(*keys, "row", former, "component", "side", "centrality", "postings", "shingles")
     return rows.groupBy(*keys).applyInArrow(link, ", ".join(f"{name} bigint" for name in [*passed_on, "component"]))
