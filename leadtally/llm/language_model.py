@@ -7,7 +7,7 @@ shards that Spark joins with whatever the first could not answer. See Chen and G
 smoothing techniques for language modeling", 1998.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import log
@@ -30,7 +30,7 @@ MAX_ORDER = 7
 MAX_BROADCAST_ENTRIES = 2_000_000
 MAX_FILTER_WORDS = 2_000_000
 ENTRIES_PER_SHARD = 4096
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 512 << 10
 
 # Two bytes that UTF-8 never uses mark the beginning and the end of a text.
 BEGIN, END = b"\xff", b"\xfe"
@@ -83,15 +83,21 @@ class KneserNeyModels:
 
 
 def fit_kneser_ney(
-    texts: DataFrame, order: int = ORDER, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+    texts: DataFrame,
+    order: int = ORDER,
+    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    teaches: Callable[[pa.Array], np.ndarray] | None = None,
 ) -> KneserNeyModels:
     """Estimate one model per ``model_id`` from every byte of every ``text``.
 
-    ``max_broadcast_entries`` bounds the broadcast, at twelve bytes each. It does not affect any score.
+    ``max_broadcast_entries`` bounds the broadcast, at twelve bytes each. It does not affect any score. ``teaches`` may
+    say which texts of a batch count; it runs in the counting task, where a filter would start a second Python worker.
     """
     if not 2 <= order <= MAX_ORDER:
         raise InputError(f"the order must be between 2 and {MAX_ORDER}")
-    entries = stage(_interpolate(stage(_discount(_adjusted_counts(texts, order))), order))
+    count = partial(_count_ngrams, order=order, teaches=teaches)
+    counted = texts.select("model_id", "text").mapInArrow(count, "model_id bigint, gram bigint, uses bigint")
+    entries = stage(_interpolate(stage(_discount(_adjusted_counts(counted, order))), order))
 
     tier = F.floor(F.log2("uses"))
     tiers = sorted(entries.groupBy(tier).count().collect(), reverse=True)
@@ -124,11 +130,8 @@ def _passes_filter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return words[keys % len(words)] & bits == bits
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(counted: DataFrame, order: int) -> DataFrame:
     """Every n-gram with its ``uses``, and its ``count``: uses at the top order, else the different bytes before it."""
-    counted = texts.select("model_id", "text").mapInArrow(
-        partial(_count_ngrams, order=order), "model_id bigint, gram bigint, uses bigint"
-    )
     top = stage(counted.groupBy("model_id", "gram").agg(F.sum("uses").alias("uses")))
     suffixes = top.withColumn("n", F.explode(F.lit(list(range(1, order))))).selectExpr(
         "model_id",
@@ -225,15 +228,18 @@ def _rows_by_model(model_ids: pa.Array) -> Iterator[tuple[np.int64, np.ndarray]]
     return zip(distinct, np.split(by_model, starts[1:]))
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    batches: Iterator[pa.RecordBatch], order: int, teaches: Callable[[pa.Array], np.ndarray] | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        wanted = teaches(batch["text"]) if teaches else np.ones(len(batch), bool)
         for model_id, rows in _rows_by_model(batch["model_id"]):
-            for _, grams in _ngram_blocks(batch["text"], rows, order):
+            for _, grams in _ngram_blocks(batch["text"], rows[wanted[rows]], order):
                 gram, uses = pc.value_counts(grams).flatten()
                 yield pa.record_batch({"model_id": np.full(len(gram), model_id), "gram": gram, "uses": uses})
 
 
-def _score_frequent(frequent: Broadcast, order: int):
+def _score_frequent(frequent: Broadcast, order: int) -> Callable[[str, str], Column]:
     """A column function that sums what the broadcast arrays know of a text, and lists the keys that they lack."""
 
     @F.arrow_udf("struct<n_symbols: bigint, likelihood: bigint, unanswered: array<struct<key: bigint, times: bigint>>>")

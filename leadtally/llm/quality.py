@@ -6,14 +6,17 @@ It therefore counts all documents that look like prose by their basic counts, an
 hash into two halves, each of which is scored by the model of the other.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.llm.frames import row_key, staged_keys
 from leadtally.llm.language_model import ORDER, fit_kneser_ney
-from leadtally.llm.text_statistics import FIELDS, text_statistics
+from leadtally.llm.text_statistics import FIELDS, batch_statistics, text_statistics
 from leadtally.operators.joins import broadcast_if_small, lookup
 from leadtally.scratch import stage
 
@@ -37,6 +40,16 @@ class QualityRules:
     min_spread: float = 0.05
     min_band_docs: int = 10
 
+    def base_failed(self, counts: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+        """Whether a text with these counts is too short or too repetitive."""
+        words = counts["n_words"]
+        return (words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * words)
+
+    def are_prose(self, texts: pa.Array) -> np.ndarray:
+        """Which texts of a batch the model should learn from."""
+        counts = batch_statistics(texts)
+        return ~self.base_failed(counts) & (100 * counts["n_symbols"] <= self.prose_symbol_percent * counts["n_words"])
+
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every row by its whole ``text`` and its ``lang``.
@@ -56,19 +69,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    words, repeated, symbols = (F.col("counts")[name] for name in ("n_words", "n_repeat_words", "n_symbols"))
-    base_failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    texts = docs.select(
-        row_key(docs, "text", "lang").alias("key"),
-        F.xxhash64("lang").alias("language"),
-        text_statistics("text").alias("counts"),
-        "text",
-    ).withColumn("base_failed", base_failed)
-
+    texts = docs.select(row_key(docs, "text", "lang").alias("key"), F.xxhash64("lang").alias("language"), "text")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    prose = texts.where(~F.col("base_failed") & (100 * symbols <= rules.prose_symbol_percent * words))
-    models = fit_kneser_ney(prose.withColumn("model_id", F.xxhash64("language", half)), rules.order)
-    scored = stage(models.score(texts.withColumn("model_id", F.xxhash64("language", 1 - half))))
+    taught = texts.withColumn("model_id", F.xxhash64("language", half))
+    models = fit_kneser_ney(taught, rules.order, teaches=rules.are_prose)
+    asked = texts.withColumns({"model_id": F.xxhash64("language", 1 - half), "counts": text_statistics("text")})
+    scored = stage(models.score(asked).withColumn("base_failed", rules.base_failed(F.col("counts"))))
 
     bands = scored.where("NOT base_failed").groupBy("language").agg(_band(rules).alias("band"))
     in_band = F.col("log_perplexity").between(F.col("band.low"), F.col("band.high"))

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from leadtally.llm.batches import chunked_udf, flat_bytes, hash_words, mix, owners_of, run_sums, split_words
+from leadtally.llm.batches import chunked_udf, chunks, flat_bytes, hash_words, mix, owners_of, run_sums, split_words
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
+CHUNK_BYTES = 256 << 10
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -23,7 +24,13 @@ def text_statistics(text: Column | str) -> Column:
     - ``n_repeat_words``, the words within any three-word window that occurs more than once, its first time included.
     """
     layout = ", ".join(f"{name}: bigint" for name in FIELDS)
-    return chunked_udf(_statistics, f"struct<{layout}>", size=256 << 10)(text)
+    return chunked_udf(_statistics, f"struct<{layout}>", CHUNK_BYTES)(text)
+
+
+def batch_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The same counts by name, for code that already runs inside a task."""
+    counts = pa.concat_arrays([_statistics(texts[chunk]) for chunk in chunks(texts, CHUNK_BYTES)])
+    return {name: counts.field(name).to_numpy() for name in FIELDS}
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
