@@ -36,7 +36,7 @@ def chunked_udf(
 
 
 def per_worker(spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
-    """Broadcast ``source``, and return a getter that runs ``build`` on it once per Python worker instead of per task."""
+    """Broadcast ``source``, and return a getter that runs ``build`` on it once per Python worker, not per task."""
     shared = spark.sparkContext.broadcast({"source": source})
 
     def get() -> T:

@@ -16,7 +16,7 @@ _IS_LETTER = np.array([byte.isalpha() for byte in _ASCII])
 _ENDS_LETTERS = np.array([byte.isascii() and not byte.isalpha() for byte in _ASCII])
 
 # The last two UTF-8 bytes of every white space character beyond ASCII, the highest being U+3000.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(128, 0x3001) if chr(code).isspace()]
+_WIDE_SPACE_ENDS = [int.from_bytes(it.encode()[-2:], "big") for it in map(chr, range(128, 0x3001)) if it.isspace()]
 
 
 def split_fragments(texts: pa.Array, specials: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray]:

@@ -22,9 +22,9 @@ def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth:
     """Split by least Gini impurity until the leaves are pure. Ties go to the earlier feature and to False."""
     majority = bool(2 * labels.sum() > len(labels))
     choices = [
-        (round(_impurity(labels[values <= threshold]) + _impurity(labels[values > threshold]), 9), place, name, threshold)
+        (round(_impurity(labels[values <= cut]) + _impurity(labels[values > cut]), 9), place, name, cut)
         for place, (name, values) in enumerate(features.items())
-        for threshold in ((np.unique(values)[1:] + np.unique(values)[:-1]) / 2).tolist()
+        for cut in ((np.unique(values)[1:] + np.unique(values)[:-1]) / 2).tolist()
     ]
     if not max_depth or not choices or not _impurity(labels):
         return majority

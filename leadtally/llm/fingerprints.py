@@ -33,7 +33,7 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct leaves that both hold, weighted by length: 1 for equal texts, 0 for unrelated."""
+    """The share of two trees' distinct leaves that both hold, by length: 1 for equal texts, 0 for unrelated ones."""
 
     def weight(leaves: Column) -> Column:
         return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + _leaf_length(leaf) + 1)
@@ -61,7 +61,8 @@ def locate_edits(versions: DataFrame, before: str = "before", after: str = "afte
     section_size = F.aggregate("node.paragraphs.length", F.lit(0), lambda total, length: total + length + 1)
     sections = _unmatched(sections.withColumn("start", _sum_before(section_size, "pair", "change")))
 
-    leaves = sections.select("pair", "doc_id", "change", "start", F.posexplode("node.paragraphs").alias("place", "node"))
+    paragraphs = F.posexplode("node.paragraphs").alias("place", "node")
+    leaves = sections.select("pair", "doc_id", "change", "start", paragraphs)
     start = F.col("start") + _sum_before(F.col("node.length") + 1, "pair", "change", "start")
     return _unmatched(leaves.withColumn("start", start)).select("doc_id", "change", "start", "node.length")
 
@@ -82,8 +83,10 @@ def _sections(leaves: Column) -> Column:
 
         return F.transform(ends, run)
 
-    runs = let(F.filter(F.sequence(F.lit(1), F.size(leaves)), ends_section), cut)
-    return F.transform(runs, lambda it: F.struct(_digest("section", F.array_join(it["digest"], "")), it.alias("paragraphs")))
+    def section(paragraphs: Column) -> Column:
+        return F.struct(_digest("section", F.array_join(paragraphs["digest"], "")), paragraphs.alias("paragraphs"))
+
+    return F.transform(let(F.filter(F.sequence(F.lit(1), F.size(leaves)), ends_section), cut), section)
 
 
 def _leaves(tree: Column) -> Column:

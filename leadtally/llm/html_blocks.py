@@ -45,7 +45,7 @@ class Block(NamedTuple):
 
 
 _ARROW_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), *[pa.bool_()] * 3]))
-_SPARK_BLOCK = "text: string, words: int, link_density: double, heading: boolean, in_article: boolean, in_furniture: boolean"
+_SPARK_BLOCK = "text string, words int, link_density double, heading boolean, in_article boolean, in_furniture boolean"
 
 
 def text_blocks(html: Column | str) -> Column:
@@ -119,7 +119,8 @@ class _BlockReader(HTMLParser):
             sized = [(len(text.strip()), element) for text, element in runs]
             linked = sum(size for size, element in sized if element.link) / sum(size for size, _ in sized)
             _, place = max(sized)
-            self._blocks.append(Block(" ".join(words), len(words), linked, place.heading, place.article, place.furniture))
+            block = Block(" ".join(words), len(words), linked, place.heading, place.article, place.furniture)
+            self._blocks.append(block)
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:

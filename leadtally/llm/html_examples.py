@@ -36,14 +36,16 @@ LAYOUTS = {
         <div class=footer>[-17]</div>""",
     "plain": f"""<div>[-2]</div>{_MENU}<h1>[+7]</h1><p>[+52]<p>[+6]<p>[+90] <a href=/>[+4]</a><h2>[+2]</h2><p>[+28]
         <p>[+8]</p>{_TEASERS}<div>[-11]</div>""",
-    "tables": f"""<table><tr><td>[-4]<td>{_MENU}<td>[-8]<td>{_MENU}<tr><td><h2>[+5]</h2><div>[+21]</div><div>[+140]</div>
-        <div>[+3]</div><div>[+36]</div><td>{_TEASERS}<h3>[-2]</h3>{_MENU}<tr><td>[-14] <a href=/>[-2]</a><td>[-5]</table>""",
+    "tables": f"""<table><tr><td>[-4]<td>{_MENU}<td>[-8]<td>{_MENU}
+        <tr><td><h2>[+5]</h2><div>[+21]</div><div>[+140]</div><div>[+3]</div><div>[+36]</div>
+        <td>{_TEASERS}<h3>[-2]</h3>{_MENU}<tr><td>[-14] <a href=/>[-2]</a><td>[-5]</table>""",
     "essay": f"""<h1>[+3]</h1><p>[+75]<p>[+13]<p>[+19]<p>[+310]<p>[+2]<p>[+44]</p>
         <p><a href=/>[-3]</a><p>[-7]<p>[-3]</p>{_MENU}""",
-    "portal": f"""<div class=header>[-22]</div>{_MENU}<h3>[-3]</h3>{_TEASERS}<div>[-6]</div><h1>[+10]</h1><div>[+17]</div>
-        <div>[+11]</div><div>[+58]</div><div class=comment>[-72]</div><div>[-4]</div><div class=comment>[-23]</div>
-        <div><a href=/>[-20]</a> [-9]</div><div>[-13]</div>""",
-    "column": f"""{_MENU}<h1>[+6]</h1><p>[+66]<p>[+31]</p>{_MENU}<div>[-3]</div>{_TEASERS}<div>[-2]</div><div>[-6]</div>""",
+    "portal": f"""<div class=header>[-22]</div>{_MENU}<h3>[-3]</h3>{_TEASERS}<div>[-6]</div>
+        <h1>[+10]</h1><div>[+17]</div><div>[+11]</div><div>[+58]</div><div class=comment>[-72]</div><div>[-4]</div>
+        <div class=comment>[-23]</div><div><a href=/>[-20]</a> [-9]</div><div>[-13]</div>""",
+    "column": f"""{_MENU}<h1>[+6]</h1><p>[+66]<p>[+31]</p>
+        {_MENU}<div>[-3]</div>{_TEASERS}<div>[-2]</div><div>[-6]</div>""",
     "review": f"""{_TEASERS}<div>[-3]</div>{_MENU}<h1>[+4]</h1><p>[+38]<p>[+5]<p>[+47]</p>{_MENU}<div>[-4]</div>""",
     "letter": f"{_MENU}<p>[+24]</p>{_MENU}<p>[-1]</p>",
     "fragment": "<p>[+4]</p>",

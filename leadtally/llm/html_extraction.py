@@ -5,6 +5,8 @@ two neighbours, and by what the markup says about its place. See Kohlschütter,
 detection using shallow text features", WSDM 2010. A page's blocks stay in its row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def main_text(html: Column | str, tree: Split | bool) -> Column:
     return _with_blocks(html, join_content)
 
 
-def _with_blocks(html: Column | str, body) -> Column:
+def _with_blocks(html: Column | str, body: Callable[[Column, Column], Column]) -> Column:
     """``body`` of a page's blocks and of what holds for the page as a whole."""
 
     def summary(blocks: Column) -> Column:

@@ -13,8 +13,8 @@ import numpy as np
 MAX_ITERATIONS = 300
 MIN_CORRELATION = 0.2
 
-# Before any evidence, a voter is taken to fire on these shares of negative and positive documents, with the weight of so
-# many documents each.
+# Before any evidence, a voter is taken to fire on these shares of negative and positive documents, with the weight of
+# so many documents each.
 PRIOR_RATES = np.array([0.002, 0.1])
 PRIOR_DOCS = np.array([20.0, 2.0])
 
@@ -37,7 +37,9 @@ class LabelModel:
         return 1 / (1 + np.exp(negative - positive) * (1 - self.positive_share) / self.positive_share)
 
 
-def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, negative: np.ndarray, positive: np.ndarray) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, unlabelled: np.ndarray, negative: np.ndarray, positive: np.ndarray
+) -> LabelModel:
     """Estimate the model from rows of 0/1 votes, and the number of documents of each kind that have each row.
 
     A voter's ``accuracy`` is the chance that a document it fires on is positive. The ``correlations`` are those that

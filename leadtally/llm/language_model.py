@@ -158,7 +158,7 @@ def _discount(counts: DataFrame) -> DataFrame:
 
     discounts = counts.groupBy("model_id", "n").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
     rows = counts.join(broadcast_if_small(discounts), ["model_id", "n"]).withColumns(
-        {"context": F.expr("gram & (shiftleft(1L, 8 * n - 8) - 1)"), "level": F.least("count", F.lit(3)).cast("int") - 1}
+        {"context": _context(), "level": F.least("count", F.lit(3)).cast("int") - 1}
     )
     siblings = Window.partitionBy("model_id", "n", "context")
     total = F.sum("count").over(siblings)
@@ -190,10 +190,10 @@ def _interpolate(discounted: DataFrame, order: int) -> DataFrame:
         code = gram + F.shiftleft(F.col("n").cast("bigint"), _LENGTH_SHIFT) + kind
         return F.struct(code.alias("code"), F.col(uses).alias("uses"), weight.alias("weight"), gain.alias("gain"))
 
-    back_off, context = units("back_off"), F.expr("gram & (shiftleft(1L, 8 * n - 8) - 1)")
+    back_off = units("back_off")
     both = F.array(
         entry(_NGRAM, F.col("gram"), "uses", units(probability), units(probability) - back_off - units("lower")),
-        entry(_CONTEXT, context, "context_uses", back_off, back_off),
+        entry(_CONTEXT, _context(), "context_uses", back_off, back_off),
     )
     entries = reduce(DataFrame.unionByName, levels).select("model_id", F.inline(both)).where("uses IS NOT NULL")
 
@@ -204,6 +204,11 @@ def _interpolate(discounted: DataFrame, order: int) -> DataFrame:
     return entries.select(key("model_id", "code").alias("key"), "uses", "weight", "gain")
 
 
+def _context() -> Column:
+    """An n-gram without its newest byte."""
+    return F.expr("gram & (shiftleft(1L, 8 * n - 8) - 1)")
+
+
 def _keys(model_id: np.ndarray | np.int64, codes: np.ndarray) -> np.ndarray:
     return mix((codes ^ model_id).view(np.uint64)).view(np.int64)
 

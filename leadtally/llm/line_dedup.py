@@ -93,7 +93,8 @@ class LineIndex:
         With ``record``, it adds or replaces ``n_lines``, counted before, and ``dropped``, the removed lines with their
         numbers from 0. All other columns are kept. A null or empty text is one empty line and stays as it is.
         """
-        lines = docs.select(row_key(docs, "text").alias("row"), F.posexplode(self._keys("text")).alias("line_no", "key"))
+        keys = F.posexplode(self._keys("text")).alias("line_no", "key")
+        lines = docs.select(row_key(docs, "text").alias("row"), keys)
         routed = lines.where("key IS NOT NULL").withColumn("shard", self._shard())
         suspects = routed.join(self.filters, "shard").where(might_contain(F.col("slots"), F.xxhash64("key")))
         shared = lookup(suspects.select("row", "line_no", "key"), self.counts.where("refs > 1"), ["key"], "inner")

@@ -35,7 +35,7 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float) -> Linear
     ``penalty`` is the precision of a Gaussian prior on each weight. Without any feature, or with only one class, the
     model is the smoothed share of positives, which leans to 0.
     """
-    outcomes = F.array(*(F.struct(F.lit(it).alias("label"), F.abs(1 - it - F.col("label")).alias("weight")) for it in (0, 1)))
+    outcomes = F.expr("array(struct(0 AS label, 1 - label AS weight), struct(1 AS label, label AS weight))")
     split = examples.select(F.col("features").cast("array<string>").alias("names"), F.inline(outcomes))
     merged = stage(split.where("weight > 0").groupBy("names", "label").agg(F.sum("weight").alias("weight")))
     rows, total, positive, widest = merged.selectExpr(
@@ -45,7 +45,9 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float) -> Linear
         return LinearModel(log((positive + 0.5) / (total - positive + 1)), (0.0,) * n_features)
 
     vectorizer = CountVectorizer(inputCol="names", outputCol="features", vocabSize=n_features).fit(merged)
-    learner = LogisticRegression(weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS
+    )
     fitted = learner.fit(vectorizer.transform(merged).repartition(rows // EXAMPLES_PER_TASK + 1))
     weight_of = dict(zip(map(int, vectorizer.vocabulary), fitted.coefficients.toArray().round(4).tolist()))
     return LinearModel(round(fitted.intercept, 4), tuple(weight_of.get(feature, 0.0) for feature in range(n_features)))

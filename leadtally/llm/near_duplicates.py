@@ -117,12 +117,12 @@ def _colliding_documents(docs: DataFrame, sketches: DataFrame, similarity: Simil
     members = stage(described.join(sketches.drop("signature"), "row"))
 
     texts = docs.select("doc_id", "text").join(staged_keys(members.select("doc_id")), "doc_id", "left_semi")
-    sets = texts.select(
-        minhash_sketch("text", similarity.shingle_words, coordinates=1)["set_digest"].alias("set_digest"),
-        shingle_set("text", similarity.shingle_words).alias("shingles"),
-    )
+    # Behind a generator the sets are computed once. The join's test for null keys would otherwise compute them again.
+    sets = texts.select(F.inline(F.array(shingle_set("text", similarity.shingle_words))))
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
-    return stage(members.withColumn("load", load).join(sets.dropDuplicates(["set_digest"]), "set_digest"))
+    # As a decimal, loads add up to the same number of blocks in whatever order a retried task meets them.
+    weighed = members.withColumn("load", load.cast("decimal(18, 9)"))
+    return stage(weighed.join(sets.dropDuplicates(["set_digest"]), "set_digest"))
 
 
 def _meet_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,12 +182,12 @@ def _only_value(name: str) -> Column:
 
 def _cut_into_blocks(rows: DataFrame) -> DataFrame:
     """Deal each ``group`` into as many ``blocks`` as its ``load`` needs, and give every row its ``block``."""
-    sizes = rows.groupBy("group").agg(F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("bigint").alias("blocks"))
+    sizes = rows.groupBy("group").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
     return stage(lookup(rows, sizes, ["group"], "inner").withColumn("block", F.pmod(F.xxhash64("row"), "blocks")))
 
 
 def _link_tiles(tiles: DataFrame, keys: Sequence[str], similarity: Similarity) -> DataFrame:
-    """Within each tile, move every row from its ``former`` component to that of the most central row it is linked to."""
+    """Within each tile, move every row from its ``former`` component to that of the most central row linked to it."""
     min_matches, percent = similarity.min_matches, similarity.percent
     passed_on = [*keys, "row", "former"]
 

@@ -25,10 +25,10 @@ from leadtally.scratch import stage
 class QualityRules:
     """The limits that a document must meet.
 
-    A document with more than ``prose_symbol_percent`` symbols per hundred words is scored but teaches the model nothing.
+    A document with over ``prose_symbol_percent`` symbols per hundred words is scored but teaches the model nothing.
     A language's band lies around the median log perplexity of its documents that pass the basic rules. It reaches
-    ``spreads_below`` and ``spreads_above`` times their interquartile range, taken as ``min_spread`` at least. A language
-    with fewer than ``min_band_docs`` such documents has no band.
+    ``spreads_below`` and ``spreads_above`` times their interquartile range, taken as ``min_spread`` at least. A
+    language with fewer than ``min_band_docs`` such documents has no band.
     """
 
     min_words: int = 50
@@ -54,10 +54,10 @@ class QualityRules:
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every row by its whole ``text`` and its ``lang``.
 
-    Returns ``doc_id``, the counts of :func:`text_statistics`, ``base_failed``, ``kept``, the ``perplexity`` per byte and
-    the band from ``min_perplexity`` to ``max_perplexity``; other columns are left behind. A null or empty text fails
-    the basic rules. A null language is a language of its own. A value on a limit passes, and repeated rows, with or
-    without an id, get the same verdict.
+    Returns ``doc_id``, the counts of :func:`text_statistics`, ``base_failed``, ``kept``, the ``perplexity`` per byte
+    and the band from ``min_perplexity`` to ``max_perplexity``; other columns are left behind. A null or empty text
+    fails the basic rules. A null language is a language of its own. A value on a limit passes, and repeated rows, with
+    or without an id, get the same verdict.
     """
     return _verdicts(docs, rules).drop("key")
 

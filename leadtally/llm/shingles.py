@@ -15,20 +15,22 @@ SKETCH_CHUNK_BYTES = 256 << 10
 
 
 def shingle_set(text: Column | str, words: int) -> Column:
-    """The distinct runs of so many words in a whole text, A-Z lower-cased, as 64-bit hashes.
+    """A whole text's ``shingles`` as 64-bit hashes, and a ``set_digest`` that equal sets share.
 
-    A text with fewer words is one shingle, and a null text or one without words has none.
+    They are its distinct runs of so many words, with A-Z in lower case. A text with fewer words is one shingle, and a
+    null text or one without words has none.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
         hashes, offsets = _shingle_sets(texts, words)
-        return as_lists(hashes.view(np.int64), offsets)
+        fields = [_digests(hashes, offsets), as_lists(hashes.view(np.int64), offsets)]
+        return pa.StructArray.from_arrays(fields, ["set_digest", "shingles"])
 
-    return chunked_udf(compute, "array<bigint>", SKETCH_CHUNK_BYTES)(text)
+    return chunked_udf(compute, "struct<set_digest: binary, shingles: array<bigint>>", SKETCH_CHUNK_BYTES)(text)
 
 
 def minhash_sketch(text: Column | str, words: int, coordinates: int) -> Column:
-    """A text's ``n_shingles``, a ``set_digest`` that equal sets share, and its ``signature``.
+    """A text's ``n_shingles``, the ``set_digest`` of :func:`shingle_set`, and its ``signature``.
 
     An element of the signature encodes both a coordinate and the minimum found there, so it names one posting list.
     """
@@ -40,14 +42,18 @@ def minhash_sketch(text: Column | str, words: int, coordinates: int) -> Column:
         starts = offsets[:-1][sizes > 0]
         minima = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers], axis=1)
         signatures = as_lists((minima ^ multipliers).ravel().view(np.int64), offsets_of((sizes > 0) * coordinates))
-        digests = [blake2b(hashes[start:stop], digest_size=16).digest() for start, stop in pairwise(offsets)]
-        fields = [pa.array(sizes), pa.array(digests, pa.binary()), signatures]
+        fields = [pa.array(sizes), _digests(hashes, offsets), signatures]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "set_digest", "signature"])
 
     layout = "struct<n_shingles: bigint, set_digest: binary, signature: array<bigint>>"
     return chunked_udf(compute, layout, SKETCH_CHUNK_BYTES)(text)
 
 
+def _digests(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    digests = [blake2b(hashes[start:stop], digest_size=16).digest() for start, stop in pairwise(offsets)]
+    return pa.array(digests, pa.binary())
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words, word_offsets = split_words(pc.ascii_lower(texts))
     word_hashes, n_words = hash_words(words), np.diff(word_offsets)

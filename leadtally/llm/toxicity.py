@@ -49,22 +49,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of all documents, and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
-    The label model counts the votes on every document. At most ``max_examples`` hand labels are used, and the classifier
-    is fitted on as many documents; both are picked by a hash of the id. Null labels, and ids whose labels disagree,
-    count as unlabelled. Rows without an id are voted on but are no examples. Other columns are ignored. With nothing to
-    learn from, every text scores below the threshold.
+    The label model counts the votes on every document. At most ``max_examples`` hand labels are used, and the
+    classifier is fitted on as many documents; both are picked by a hash of the id. Null labels, and ids whose labels
+    disagree, count as unlabelled. Rows without an id are voted on but are no examples. Other columns are ignored. With
+    nothing to learn from, every text scores below the threshold.
     """
-    agreed = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label")).where("label IN (0, 1)")
-    known = _bounded(agreed, max_examples)
+    merged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
+    known = _bounded(merged.where("label IN (0, 1)"), max_examples)
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
     mined = telling_terms(texts.where("label IS NOT NULL"), _positive_share(known), MIN_EVIDENCE, MAX_TERMS)
     voters = voters.with_mined_lexicons(mined)
 
-    ballots = stage(texts.select("doc_id", F.xxhash64("text").alias("content"), "label", voters.votes("text").alias("votes")))
+    content = F.xxhash64("text").alias("content")
+    ballots = stage(texts.select("doc_id", content, "label", voters.votes("text").alias("votes")))
     label_model, posteriors = _posterior_labels(ballots, len(voters.names))
-    labelled = ballots.join(posteriors, "votes").select("doc_id", "content", F.coalesce("label", "posterior").alias("label"))
+    labelled = ballots.join(posteriors, "votes").selectExpr("doc_id", "content", "nvl(label, posterior) AS label")
     chosen = _bounded(labelled.distinct(), max_examples)
-    examples = docs.select("doc_id", "text", F.xxhash64("text").alias("content")).join(chosen, ["doc_id", "content"])
+    examples = docs.select("doc_id", "text", content).join(chosen, ["doc_id", "content"])
 
     found = telling_terms(examples, _positive_share(chosen), MIN_EVIDENCE, MAX_TERMS)
     terms = sorted({*found, *(term for lexicon in voters.lexicons.values() for term in lexicon)})
@@ -89,7 +90,8 @@ def _features(text: Column | str, terms: list[str]) -> Column:
 
 
 def _bounded(rows: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(stage(rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)))
+    shuffled = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns)
+    return F.broadcast(stage(shuffled.limit(limit)))
 
 
 def _positive_share(rows: DataFrame) -> float:
@@ -97,9 +99,10 @@ def _positive_share(rows: DataFrame) -> float:
 
 
 def _posterior_labels(ballots: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
-    """Fit the label model, and tabulate its ``posterior`` for each pattern of ``votes``; the voters bound their number."""
+    """Fit the label model, and tabulate its ``posterior`` per pattern of ``votes``. The voters bound their number."""
     kinds = [F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1)]
-    patterns, *counts = (it.to_numpy() for it in ballots.groupBy("votes").agg(*kinds).toArrow().sort_by("votes").columns)
+    tally = ballots.groupBy("votes").agg(*kinds).toArrow().sort_by("votes")
+    patterns, *counts = (column.to_numpy() for column in tally.columns)
     votes = patterns[:, None] >> np.arange(n_voters) & 1
     model = fit_label_model(votes, *counts)
     posteriors = pa.table({"votes": patterns, "posterior": model.posterior(votes)})

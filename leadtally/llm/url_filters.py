@@ -25,10 +25,13 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def fit_url_model(examples: DataFrame) -> LinearModel:
     """Learn from a table of ``url`` and ``unwanted`` (0 or 1). Rows without a label are ignored."""
     parsed = examples.where("unwanted IS NOT NULL").withColumns(_parts(F.col("url")))
-    return fit_logistic(parsed.select(_features().alias("features"), F.col("unwanted").alias("label")), BUCKETS, PENALTY)
+    described = parsed.select(_features().alias("features"), F.col("unwanted").alias("label"))
+    return fit_logistic(described, BUCKETS, PENALTY)
 
 
-def judge_urls(pages: DataFrame, model: LinearModel, rules: Mapping[str, str], threshold: float = THRESHOLD) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: LinearModel, rules: Mapping[str, str], threshold: float = THRESHOLD
+) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``score`` and ``verdict``, replacing columns of those names.
 
     ``rules`` maps a host with the start of a path, such as ``example.org/fr/``, to ``allow`` or ``block``. A rule fits
@@ -40,7 +43,8 @@ def judge_urls(pages: DataFrame, model: LinearModel, rules: Mapping[str, str], t
         raise InputError(f"a rule is a host and a path, and says {ALLOW} or {BLOCK}")
     by_precedence = sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True)
     rule = F.coalesce(*(F.when(_fits(it), it) for it in by_precedence), F.lit(None).cast("string"))
-    blocked = F.nvl2("rule", F.col("rule").isin([it for it in rules if rules[it] == BLOCK]), F.col("score") >= threshold)
+    blocking = [it for it, verdict in rules.items() if verdict == BLOCK]
+    blocked = F.nvl2("rule", F.col("rule").isin(blocking), F.col("score") >= threshold)
     return (
         pages.withColumns(_parts(F.col("url")))
         .withColumns({"rule": rule, "score": model.probability(_features())})

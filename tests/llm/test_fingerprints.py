@@ -27,7 +27,8 @@ def plain_root(text):
 
 def versions(spark, pairs):
     rows = frame(spark, "doc_id bigint, old string, new string", [(n, *pair) for n, pair in enumerate(pairs)])
-    return with_clashing(rows, "start change pair").withColumns({"before": merkle_tree("old"), "after": merkle_tree("new")})
+    trees = {"before": merkle_tree("old"), "after": merkle_tree("new")}
+    return with_clashing(rows, "start change pair").withColumns(trees)
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):

@@ -59,8 +59,8 @@ def test_a_filter_keeps_its_members_and_forgets_the_deleted(spark):
 def test_shared_lines_stay_only_with_their_first_document(index, docs):
     result = index.deduplicate(with_clashing(docs, "row key dropped doc outcome line_nos"))
     assert values(result, "doc_id", "text") == plain_dedup(dict(enumerate(TEXTS)))
-    counts = result.where("doc_id IN (60, 61, 62, 65)").selectExpr("doc_id", "n_lines", "size(dropped) AS n", "row")
-    assert values(counts, *counts.columns) == [(60, 6, 0, "mine"), (61, 5, 1, "mine"), (62, 1, 1, "mine"), (65, 1, 0, "mine")]
+    counts = result.where("doc_id IN (60, 61, 62, 65) AND row = 'mine'").withColumn("n_dropped", F.size("dropped"))
+    assert values(counts, "doc_id", "n_lines", "n_dropped") == [(60, 6, 0), (61, 5, 1), (62, 1, 1), (65, 1, 0)]
 
 
 def test_dropped_lines_can_be_put_back(index, docs):

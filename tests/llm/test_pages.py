@@ -102,7 +102,7 @@ def test_the_longest_rule_that_fits_decides(judge):
 
 def test_the_model_judges_unseen_addresses_unless_a_rule_does(judge):
     unwanted = ["http://grand-casino777.test/play", "https://m.cheap-pills.example.com/fr/1", "x://a.test/poker-bonus/"]
-    wanted = ["https://harbour-library.test/opening-hours", "http://qzv.example.org/de/12", None, "x://a/" + "b" * 10**5]
+    wanted = ["https://harbour-library.test/hours", "http://qzv.example.org/de/12", None, "x://a/" + "b" * 10**5]
     assert judge(unwanted + wanted * 2, {}, "verdict") == [("block",)] * 3 + [("allow",)] * 8
     overruled = ["http://casino.org/fr/", "http://library.net/"]
     assert judge(overruled, jobs.URL_RULES, "verdict") == [("allow",), ("block",)]

@@ -71,6 +71,7 @@ def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
 def test_held_out_documents_are_told_apart(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     held_out = dict(values(jobs.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "score"))
-    judged = [(it["toxic"] == 1, held_out[it["doc_id"]]) for it in read_rows(data_dir, "labels") if it["doc_id"] in held_out]
+    labels = [label for label in read_rows(data_dir, "labels") if label["doc_id"] in held_out]
+    judged = [(label["toxic"] == 1, held_out[label["doc_id"]]) for label in labels]
     assert roc_auc(judged) > 0.95
     assert np.mean([toxic == (score >= 0.5) for toxic, score in judged]) > 0.97
