@@ -1,5 +1,8 @@
 """Reading JSON text columns. Text that is null, invalid or not an object has no fields."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,13 @@ from leadtally.functions import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON numbers that Spark would print differently when it reads them as text.
+_RESPELLED = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
+
 
 def json_fields(document: ColumnOrName, *names: str) -> Column:
-    """Parse a document once into a struct of the named top-level fields, all as text."""
-    return _parse(document, "struct<{}>".format(", ".join(f"`{name}`: string" for name in names)))
+    """Parse a document once into a struct of the named top-level fields, all as text. Numbers keep their spelling."""
+    return _parse(_quote_numbers(document, names), [f"`{name}`: string" for name in names])
 
 
 def json_flag(field: ColumnOrName) -> Column:
@@ -32,19 +38,41 @@ def with_json_id(rows: DataFrame, name: str, document: str, path: str) -> DataFr
 
 def json_text(document: ColumnOrName, path: str) -> Column:
     """The text at a JSON path that may index arrays, such as ``$.steps[0].at``."""
-    is_object = _parse(document, "struct<>").isNotNull()
-    return F.when(is_object, F.get_json_object(document, path))
+    is_object = _parse(document, []).isNotNull()
+    return F.when(is_object, F.get_json_object(_quote_numbers(document, [path.rpartition(".")[2]]), path))
 
 
 def _value_at(document: ColumnOrName, path: str, data_type: str) -> Column:
-    steps = path.split(".")
-    value = _parse(document, "".join(f"struct<`{step}`: " for step in steps) + data_type + ">" * len(steps))
-    for step in steps:
+    first, *rest = path.split(".")
+    layout = "".join(f"struct<`{step}`: " for step in rest) + data_type + ">" * len(rest)
+    value = _parse(document, [f"`{first}`: {layout}"])
+    for step in (first, *rest):
         value = value[step]
     return value
 
 
-def _parse(document: ColumnOrName, layout: str) -> Column:
-    # from_json stops after the first complete value. Inside an envelope, trailing junk is a syntax error.
-    enveloped = F.concat(F.lit('[{"body":'), document, F.lit("}]"))
-    return F.get(F.from_json(enveloped, f"array<struct<body: {layout}>>", STRICT_JSON), 0)["body"]
+def _quote_numbers(document: ColumnOrName, names: Sequence[str]) -> Column:
+    """Put quotes around such numbers under the given keys. This makes no invalid text valid."""
+    keys = "|".join(map(re.escape, names))
+    return F.regexp_replace(document, rf'([{{,]\s*"(?:{keys})"\s*:\s*)({_RESPELLED})', '$1"$2"')
+
+
+def _parse(document: ColumnOrName, fields: Sequence[str]) -> Column:
+    """The struct of the given fields if the text is exactly one JSON object, else null.
+
+    ``from_json`` ignores whatever follows the first complete value. So the text is read in a list, between two seals
+    that hold its own hash, which no text can contain. If there are three items and both seals are intact, the parser
+    has consumed the whole text, and as one value.
+    """
+    seal = F.xxhash64(document).cast("string")
+    item = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), item, F.lit(","), document, F.lit(","), item, F.lit("]}"))
+    layout = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, fault string"
+    parsed = F.from_json(sealed, layout, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
+
+    def unseal(envelope: Column) -> Column:
+        first, body, last = (F.get(envelope["items"], place) for place in range(3))
+        intact = (first["_seal"] == seal) & (last["_seal"] == first["_seal"]) & envelope["fault"].isNull()
+        return F.when(intact & (F.size(envelope["items"]) == 3), body)
+
+    return F.transform(F.array(parsed), unseal)[0]

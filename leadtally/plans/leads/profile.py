@@ -86,8 +86,7 @@ def one_per_lead(leads: DataFrame) -> DataFrame:
 
 def lead_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead: usable score, JSON fields, channel, sender and scoring model version."""
-    # Nearly every field is kept, so parsing first would not shrink the shuffle. This way no copy is parsed.
-    return describe_leads(one_per_lead(Lake(spark, data_dir)["leads"])).select(
+    profiles = describe_leads(Lake(spark, data_dir)["leads"]).select(
         "lead_id",
         "effective_score",
         "province",
@@ -100,3 +99,4 @@ def lead_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_version",
         "sent_date",
     )
+    return profiles.distinct()
