@@ -11,6 +11,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -38,15 +39,19 @@ class Folder:
         """The first unused folder in the series ``column=1``, ``column=2`` and so on."""
         return self / f"{column}={max(map(int, self.partitions(column)), default=0) + 1}"
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename the folder. Nothing is overwritten: the target must not exist."""
-        self._file_system.mkdirs(target._location.getParent())
-        if target.exists() or not self._file_system.rename(self._location, target._location):
-            raise OSError(f"cannot move {self.path} to {target.path}")
-
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
+        self._created = True
+
+    def discard(self) -> None:
+        """Remove the folder if it was this object that created it. Nothing else is ever removed."""
+        if self._created:
+            self._file_system.delete(self._location, True)
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+        self.create()
         self._file_system.deleteOnExit(self._location)

@@ -1,6 +1,7 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a local session, whose one machine is all there is, may do without."""
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
     if context.master.partition("[")[0] != "local":
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadtally-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

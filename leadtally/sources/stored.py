@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
 Each batch is written to a numbered folder of its own and counts only once Spark has marked that folder complete.
-A half-written batch is invisible and is written again on the next try; a finished one is never touched again.
+A half-written batch is invisible and is written again on the next try; a finished one is never changed.
 A table has one writer at a time.
 """
 
@@ -38,6 +38,7 @@ class Batches:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._label = label
+        self._own: dict[int, Folder] = {}
 
     def finished(self, after: int = -1) -> list[int]:
         """The numbers of the batches that were written to the end, in ascending order."""
@@ -63,6 +64,9 @@ class Batches:
         """Store a new batch."""
         if self.has(number):
             raise FileExistsError(self._path(number))
+        if not (folder := Folder(self._folder.spark, self._path(number))).exists():
+            folder.create()
+            self._own[number] = folder
 
         # Some clusters turn the completion marker off, and the table cannot do without it.
         writer = to_layout(rows, self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -70,6 +74,11 @@ class Batches:
         if not self.has(number):
             raise OSError(f"the output committer did not mark {self._path(number)} as complete")
 
+    def retire(self, before: int) -> None:
+        """Remove the earlier batches that this object wrote. Those of other runs are left alone."""
+        for number in [number for number in self._own if number < before]:
+            self._own.pop(number).discard()
+
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         spark = self._folder.spark
@@ -108,7 +117,7 @@ class UpsertTable:
     ``combine`` reduces rows of the table's schema to one per key, and must not care how they were grouped before.
     A merge normally writes the whole table as a new snapshot. For a large table that would cost far more than the
     batch, so only the batch's reduced rows are stored, and reading combines them with the last snapshot until enough
-    have piled up. Folders older than the last snapshot are never read and are left to the storage's retention rules.
+    have piled up. A run keeps the snapshot before the last for readers, and removes what it wrote before that.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -128,6 +137,8 @@ class UpsertTable:
         table_bytes = self._snapshots.size(snapshot)
         if table_bytes <= ALWAYS_REWRITE_BYTES or self._changes.size(pending) >= REWRITE_AT_SHARE * table_bytes:
             self._snapshots.write(self._combine(self._stored_rows(snapshot, pending).unionByName(rows)), number)
+            for batches in (self._snapshots, self._changes):
+                batches.retire(before=max(snapshot, default=0))
         else:
             self._changes.write(self._combine(rows), number)
         return True

@@ -12,7 +12,7 @@ from leadtally.operators.joins import flag_present, present_in
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission.settlement import MATCH_KEYS, sent_leads
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
-from leadtally.scratch import stage
+from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.stored import UpsertTable
 from leadtally.streaming.job import StreamingJob
 
@@ -42,7 +42,7 @@ class CommissionTotals(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         """Add the batch to the totals of the deliveries that it touches."""
-        named = present_in(self._send_days, batch, MATCH_KEYS)
+        named = present_in(self._send_days.around(batch), batch, MATCH_KEYS)
         figures = flag_present(batch, named, MATCH_KEYS, "matched").selectExpr(
             *DELIVERY,
             "lines",
@@ -58,9 +58,9 @@ class CommissionTotals(StreamingJob):
         return newest.select(*DELIVERY, "deliveries", *COUNTS, *FEES)
 
     @cached_property
-    def _send_days(self) -> DataFrame:
-        """The lead log is read once per run. A batch only scans these two columns for the leads that it names."""
-        return stage(self._leads.select(*MATCH_KEYS))
+    def _send_days(self) -> BucketedTable:
+        """The lead log is read once per run and laid out by send day, since even a large batch names few days."""
+        return BucketedTable(self._leads.select(*MATCH_KEYS), "sent_date")
 
 
 def _add_up(figures: DataFrame) -> DataFrame:

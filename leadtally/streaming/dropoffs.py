@@ -1,5 +1,7 @@
 """Accruing the drop-off fee as soon as both an application's hand-over and its card have been seen."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.dropoffs import hand_overs
 from leadtally.plans.cards.linking import TOKEN, carded_applications
 from leadtally.plans.cards.terms import TERMS, CardTerms
+from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.stored import UpsertTable
 from leadtally.streaming.job import StreamingJob
 
@@ -37,7 +40,7 @@ class DropoffAccruals(StreamingJob):
     def store(self, batch: DataFrame, number: int) -> None:
         """Merge the batch. Its cards are reduced per token before they meet the applications."""
         tokens = summarize(batch, [TOKEN], first_card_at=F.min("first_card_at"))
-        carded = lookup(self._with_card, tokens, [TOKEN], "inner")
+        carded = lookup(self._by_token.around(batch), tokens, [TOKEN], "inner")
         self._accruals.merge(union_all([carded, batch.where("application_id IS NOT NULL")]), number)
 
     def result(self) -> DataFrame:
@@ -45,6 +48,11 @@ class DropoffAccruals(StreamingJob):
         accrued = self._accruals.read().dropna(subset=[TOKEN, "first_push_at"])
         return accrued.withColumn("price", F.lit(self._terms.dropoff_fee).cast(MONEY))
 
+    @cached_property
+    def _by_token(self) -> BucketedTable:
+        """The applications are read once per run. A batch opens only the files that hold its tokens."""
+        return BucketedTable(self._with_card, TOKEN)
+
 
 def _earliest(sightings: DataFrame) -> DataFrame:
     firsts = {name: F.min(name) for name in (TOKEN, "first_push_at", "first_card_at")}

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from leadtally.errors import TieOutError
-from leadtally.folders import Folder
 from leadtally.plans.multichannel.archive import repair_archive
 from leadtally.plans.multichannel.jobs import invoice_lines, recon_multichannel
 from leadtally.plans.multichannel.settlement import channel_claim_screening, channel_lead_ranges
+from leadtally.sources.reports import publish_months
 from tests.support.tables import JUNE, csv_lines, data_files, values
 
 WEB = '{"sender": "web"}'
@@ -135,17 +135,20 @@ def test_repairing_twice_changes_nothing_more(spark, archive):
         assert archived_lines(archive) == REPAIRED
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [1, 2])
-def test_repair_stopped_during_the_swap_loses_nothing(spark, archive, monkeypatch, moves_before_the_stop):
-    move_to, moved = Folder.move_to, []
+def test_no_file_below_a_repaired_archive_holds_a_phone(spark, archive):
+    repair_archive(spark, str(archive))
+    assert not any(b"0123" in path.read_bytes() for path in archive.rglob("*.csv"))
+
 
-    def move_until_stopped(folder, target):
-        if len(moved) == moves_before_the_stop:
+def test_repair_stopped_while_a_month_is_gone_loses_nothing(spark, archive, monkeypatch):
+    def stop_halfway(reports, *arguments):
+        if "_repaired" not in reports:
+            (archive / "month=2023-05" / "part-0.csv").unlink()
             raise InterruptedError
-        moved.append(move_to(folder, target))
+        publish_months(reports, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move_to", move_until_stopped)
+        patch.setattr("leadtally.plans.multichannel.archive.publish_months", stop_halfway)
         repair_archive(spark, str(archive))
     repair_archive(spark, str(archive))
     assert archived_lines(archive) == REPAIRED
