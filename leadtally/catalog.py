@@ -37,6 +37,7 @@ from leadtally.plans.esign.comparison import (
     recon_esign,
 )
 from leadtally.plans.esign.vendor import ingest_vendor_workbooks, workbook_column_profile
+from leadtally.plans.finance.adjustments import restatement_adjustments
 from leadtally.plans.finance.close import month_end_close
 from leadtally.plans.finance.controls import contracts_billed_twice, statement_line_accounting
 from leadtally.plans.finance.invoices import invoice_run
@@ -46,10 +47,13 @@ from leadtally.plans.finance.revenue import (
     lead_conversion_funnel,
     revenue_by_marketing_source,
 )
+from leadtally.plans.finance.ties import same_day_lead_ties
 from leadtally.plans.forecasts.activation import card_activation_model
 from leadtally.plans.forecasts.conversion import lead_conversion_model, score_conversion_curve
 from leadtally.plans.intake.checks import approx_claim_quantiles, billing_calendar, delivery_register, key_health
-from leadtally.plans.leads.identities import borrower_identity_clusters, normalize_phones, same_day_lead_ties
+from leadtally.plans.intake.loads import ingest_lender_workbooks
+from leadtally.plans.intake.mix import lead_mix_checks
+from leadtally.plans.leads.identities import borrower_identity_clusters, normalize_phones
 from leadtally.plans.leads.marketing import lead_source_attribution, source_rule_coverage
 from leadtally.plans.leads.profile import lead_profile
 from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities
@@ -63,6 +67,7 @@ from leadtally.plans.multichannel.audits import (
 from leadtally.plans.multichannel.jobs import (
     carrier_loan_report,
     channel_fee_summaries,
+    channel_payment_requests,
     channel_statement,
     invoice_lines,
     recon_multichannel,
@@ -78,18 +83,25 @@ from leadtally.plans.tiered.audits import (
     unmatched_claim_near_misses,
 )
 from leadtally.plans.tiered.jobs import ingest_tiered_claims, recon_tiered, tiered_statement
-from leadtally.plans.tiered.reports import cross_sell_rate, tiered_fee_by_receiver, tiered_fee_summary, tiered_sale_mix
+from leadtally.plans.tiered.reports import (
+    cross_sell_rate,
+    tiered_cards_by_product,
+    tiered_fee_by_receiver,
+    tiered_fee_summary,
+    tiered_sale_mix,
+)
 from leadtally.plans.tiered.settlement import tiered_candidate_leads, tiered_waterfall_match
 
 _ENTRY_POINTS = (
     # Intake
+    ingest_lender_workbooks,
+    lead_mix_checks,
     delivery_register,
     billing_calendar,
     key_health,
     approx_claim_quantiles,
     # The lead log
     normalize_phones,
-    same_day_lead_ties,
     borrower_identity_clusters,
     lead_source_attribution,
     source_rule_coverage,
@@ -109,6 +121,7 @@ _ENTRY_POINTS = (
     # The multichannel lender
     recon_multichannel,
     channel_fee_summaries,
+    channel_payment_requests,
     channel_statement,
     invoice_lines,
     carrier_loan_report,
@@ -133,6 +146,7 @@ _ENTRY_POINTS = (
     unmatched_claim_near_misses,
     tiered_fee_summary,
     tiered_fee_by_receiver,
+    tiered_cards_by_product,
     tiered_sale_mix,
     cross_sell_rate,
     tiered_candidate_leads,
@@ -172,6 +186,8 @@ _ENTRY_POINTS = (
     statement_line_accounting,
     invoice_run,
     consolidated_ledger,
+    restatement_adjustments,
+    same_day_lead_ties,
     revenue_by_marketing_source,
     lead_conversion_funnel,
     cross_lender_conversions,

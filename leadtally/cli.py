@@ -14,7 +14,7 @@ from leadtally.catalog import JOBS, purpose
 from leadtally.errors import InputError
 from leadtally.operators.conform import drop_empty_columns
 from leadtally.operators.periods import month_of_run
-from leadtally.plans.intake.workbooks import load_statement_archive
+from leadtally.plans.intake.loads import HELD, StatementStore
 from leadtally.plans.leads.extract import extract_sent_leads
 from leadtally.plans.multichannel.archive import repair_archive
 from leadtally.plans.partners import RUN_DAY_OFFSETS
@@ -96,7 +96,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_statements(spark: SparkSession, args: argparse.Namespace) -> None:
-    load_statement_archive(landed_files(spark, args.archive), args.out)
+    store = StatementStore(spark, args.out)
+    store.load(landed_files(spark, args.archive))
+    store.deliveries().where(f"status = '{HELD}'").show(truncate=False)
 
 
 def _extract_leads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the fixed input tables")
     stream.add_argument("--every", help='interval such as "5 minutes"; default: catch up and stop')
 
-    load = commands.add_parser("load-statements", help="load the lenders' workbooks into the statement tables")
+    load = commands.add_parser("load-statements", help="load the lenders' new workbooks and show held months")
     load.set_defaults(handler=_load_statements)
     load.add_argument("archive", help="folder of workbooks")
     load.add_argument("--out", required=True, help="folder of the tables")

@@ -1,53 +1,62 @@
-"""Reading spreadsheet cells as typed values. A cell that cannot be read is null."""
+"""Reading spreadsheet cells as typed values. A cell that cannot be read is null.
+
+Each function takes the cell's text and whether the sheet stores it as a number, which may then have an exponent or be
+a date. Text must be written plainly, apart from spaces around it.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadtally.functions.dates import SECONDS_PER_DAY, parse_day
+from leadtally.functions.dates import SECONDS_PER_DAY, utc_day
 from leadtally.functions.money import MONEY, MONEY_DECIMALS
 
 # A spreadsheet stores a date as the number of days since this one, and a time as the fraction.
 SERIAL_EPOCH = date(1899, 12, 30)
-_UNIX_EPOCH_SERIAL = (date(1970, 1, 1) - SERIAL_EPOCH).days
-_LAST_SERIAL = (date.max - SERIAL_EPOCH).days
+_FIRST_SECOND, _UNIX_EPOCH_SECOND, _LAST_MIDNIGHT = (
+    (day - SERIAL_EPOCH).days * SECONDS_PER_DAY for day in (date.min, date(1970, 1, 1), date.max)
+)
 
 
-def cell_id(text: Column) -> Column:
+def cell_id(text: Column, numeric: Column) -> Column:
     """A whole number, also if it was exported as ``123.0``."""
-    return F.regexp_extract(text, r"^(-?[0-9]+)(\.0*)?\z", 1).try_cast("bigint")
+    return F.regexp_extract(_number_text(text, numeric), r"^(-?[0-9]+)(\.0+)?\z", 1).try_cast("bigint")
 
 
-def cell_number(text: Column) -> Column:
-    """A number in any notation."""
-    return text.try_cast("double")
+def cell_number(text: Column, numeric: Column) -> Column:
+    """A finite number."""
+    number = _number_text(text, numeric).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def cell_money(text: Column) -> Column:
+def cell_money(text: Column, numeric: Column) -> Column:
     """An amount. A formula's binary noise, as in ``449999.99999999994``, is rounded away."""
-    return F.bround(text.try_cast("decimal(38,18)"), MONEY_DECIMALS).try_cast(MONEY)
+    return F.bround(_number_text(text, numeric).try_cast("decimal(38,21)"), MONEY_DECIMALS).try_cast(MONEY)
 
 
-def cell_day(text: Column) -> Column:
-    """A date, as ``yyyy-MM-dd`` text or as a date cell."""
-    return F.coalesce(parse_day(text), F.date_from_unix_date(F.floor(_days_since_1970(text)).cast("int")))
+def cell_instant(text: Column, numeric: Column) -> Column:
+    """A UTC time, as a date cell rounded to the second, or as ``yyyy-MM-dd`` text with an optional ``HH:mm:ss``."""
+    second = F.rint(text.try_cast("double") * SECONDS_PER_DAY)
+    in_calendar = second.between(_FIRST_SECOND, _LAST_MIDNIGHT + SECONDS_PER_DAY - 1)
+    is_written = F.trim(text).rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
+    written = F.try_to_timestamp(F.concat(F.trim(text), F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss]X"))
+    stored = F.timestamp_seconds(second.try_cast("bigint") - _UNIX_EPOCH_SECOND)
+    return F.when(numeric & in_calendar, stored).when(is_written, written)
 
 
-def cell_instant(text: Column) -> Column:
-    """A UTC time, as ``yyyy-MM-dd HH:mm:ss`` text or as a date cell, which is exact to the second."""
-    written = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]X"))
-    is_written = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z")
-    return F.when(is_written, written).otherwise(F.timestamp_seconds(F.rint(_days_since_1970(text) * SECONDS_PER_DAY)))
+def cell_day(text: Column, numeric: Column) -> Column:
+    """The day of :func:`cell_instant`."""
+    return utc_day(cell_instant(text, numeric))
 
 
-def _days_since_1970(serial: Column) -> Column:
-    number = F.when(serial.rlike(r"^[0-9]+(\.[0-9]+)?\z"), serial.try_cast("double"))
-    return F.when(number < _LAST_SERIAL + 1, number - _UNIX_EPOCH_SERIAL)
+def _number_text(text: Column, numeric: Column) -> Column:
+    return F.when(numeric | F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.trim(text))
 
 
 # The parser for each Spark type, by the type's name.
 CELL_PARSERS = {
+    "string": lambda text, numeric: text,
     "long": cell_id,
     "double": cell_number,
     "decimal": cell_money,

@@ -1,27 +1,9 @@
-"""Phone numbers and national ids, brought to a form in which they can be compared."""
-
-from collections.abc import Mapping
-from typing import Any
+"""National ids, brought to a form in which they can be compared."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadtally.functions import ColumnOrName, as_column
-from leadtally.functions.rules import first_match
-
-
-def by_longest_prefix(text: ColumnOrName, outcomes: Mapping[str, Any], default: Any = None) -> Column:
-    """The outcome of the longest prefix that the text starts with, else ``default``."""
-    text = as_column(text)
-    longest_first = sorted(outcomes, key=len, reverse=True)
-    return first_match(((text.startswith(prefix), outcomes[prefix]) for prefix in longest_first), default)
-
-
-def normalize_phone(phone: ColumnOrName, new_prefixes: Mapping[str, str]) -> Column:
-    """Replace the longest known old prefix by its new one, once. Other numbers stay as they are."""
-    phone = as_column(phone)
-    rewritten = {old: F.concat(F.lit(new), F.substr(phone, F.lit(len(old) + 1))) for old, new in new_prefixes.items()}
-    return by_longest_prefix(phone, rewritten, phone)
+from leadtally.functions import ColumnOrName
 
 
 def without_leading_zeros(national_id: ColumnOrName) -> Column:

@@ -24,12 +24,18 @@ def deliveries_in_force(lines: DataFrame) -> DataFrame:
 
 def latest_delivery(lines: DataFrame) -> DataFrame:
     """The current lines: those of each statement's newest delivery. They are filtered where they lie, not shuffled."""
-    return _join_in_force(lines, "left_semi")
+    return _join_deliveries(lines, deliveries_in_force(lines), "left_semi")
+
+
+def first_delivery(lines: DataFrame) -> DataFrame:
+    """The lines of each statement's earliest delivery."""
+    earliest = lines.groupBy(*statement_keys(lines)).agg(F.min("delivered_at").alias("delivered_at"))
+    return _join_deliveries(lines, earliest, "left_semi")
 
 
 def superseded_lines(lines: DataFrame) -> DataFrame:
     """The lines of deliveries that a newer one has replaced."""
-    return _join_in_force(lines, "left_anti")
+    return _join_deliveries(lines, deliveries_in_force(lines), "left_anti")
 
 
 def is_blank(lines: DataFrame) -> Column:
@@ -48,6 +54,5 @@ def collapse_repeats(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*content).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
 
 
-def _join_in_force(lines: DataFrame, how: str) -> DataFrame:
-    in_force = broadcast_if_small(deliveries_in_force(lines))
-    return lines.join(in_force, in_force.columns, how).select(*lines.columns)
+def _join_deliveries(lines: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    return lines.join(broadcast_if_small(deliveries), deliveries.columns, how).select(*lines.columns)

@@ -69,14 +69,14 @@ def match_waterfall(claims: DataFrame, leads: DataFrame, tiers: Mapping[str, tup
     """
     claim_columns, lead_columns = zip(*tiers.values(), strict=True)
     probe = ["_tier", "_value"]
-    probes = claims.select("*", F.posexplode(F.array(*claim_columns)).alias(*probe))
+    probes = claims.select("line_id", "statement_month", F.posexplode(F.array(*claim_columns)).alias(*probe))
     offers = leads.select("*", F.posexplode(F.array(*lead_columns)).alias(*probe)).drop(*claims.columns)
 
-    # A line has one row per tier, so these partitions are tiny.
-    best_tier_first = Window.partitionBy("line_id").orderBy(F.isnull("lead_id"), "_tier")
-    chosen = _answer(probes, offers, probe).withColumn("_rank", F.row_number().over(best_tier_first)).where("_rank = 1")
-    tier = decode(F.when(F.isnotnull("lead_id"), F.col("_tier")), dict(enumerate(tiers)), "none")
-    return chosen.withColumns({"match_tier": tier, "candidates": F.zeroifnull("candidates")}).drop("_rank", *probe)
+    # Only the keys are probed. A line has at most one answer per tier, so these partitions are tiny.
+    rank = F.row_number().over(Window.partitionBy("line_id").orderBy("_tier"))
+    chosen = _answer(probes, offers, probe).withColumn("_rank", rank).where("_rank = 1").drop("statement_month")
+    outcome = {"match_tier": decode("_tier", dict(enumerate(tiers)), "none"), "candidates": F.zeroifnull("candidates")}
+    return claims.join(chosen, "line_id", "left").withColumns(outcome).drop("_rank", *probe)
 
 
 def match_near(claims: DataFrame, leads: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def match_near(claims: DataFrame, leads: DataFrame) -> DataFrame:
     leads = flag_present(leads, claims, ["nid"], "_asked_for")
     leads = leads.withColumn("nid", F.when(F.col("_asked_for"), F.col("nid"))).drop("_asked_for")
 
-    answers = _answer(_near_keys(claims), _near_keys(leads), ["_kind", "_gap", "_rest", "_nid"], "inner")
+    answers = _answer(_near_keys(claims), _near_keys(leads), ["_kind", "_gap", "_rest", "_nid"])
     weight = F.when(F.col("_kind") == NEAR_BY_BOTH, -1).otherwise(1)
     suggestions = answers.groupBy("line_id").agg(
         F.sum(weight * F.col("candidates")).alias("near_leads"),
@@ -127,8 +127,8 @@ def _near_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def _answer(probes: DataFrame, offers: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give each probe the latest sent lead with its keys and month, and the number of such ``candidates``.
+def _answer(probes: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the probes that find a lead, with the latest sent one of their keys and month, and all ``candidates``.
 
     A lead serves about six months. It is spread only over those in which a line asks for its key.
     """
@@ -139,4 +139,4 @@ def _answer(probes: DataFrame, offers: DataFrame, keys: Sequence[str], how: str
         .drop("months", "_asked")
     )
     best = last_in_sequence(wanted, [*keys, "statement_month"], LATEST_SENT, candidates=F.count("*"))
-    return lookup(probes, best, [*keys, "statement_month"], how)
+    return lookup(probes, best, [*keys, "statement_month"], "inner")

@@ -11,7 +11,7 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.joins import broadcast_if_small, flag_present
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import label_total, summarize, total_last, with_total
-from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
+from leadtally.plans.cards.linking import NarrowedLake, forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
@@ -69,7 +69,7 @@ def activations(lake: Lake, months: list[str] | None = None, terms: CardTerms =
     """One priced row per offer application that is under review in the month of its activation date."""
     dated = offer_applications(lake["applications"]).where("card_active_date IS NOT NULL")
     reviewed = in_period(dated, "card_active_date", months).withColumns(review_reasons("card_active_date", terms))
-    linked = with_own_lead(reviewed.where("by_activation OR by_approval"), lake, terms)
+    linked = with_own_lead(reviewed.where("by_activation OR by_approval"), NarrowedLake(lake, reviewed), terms)
 
     paid_carrier = F.when((F.col("status") == BILLED) & F.col("by_activation"), F.col("lead_telco_code"))
     fee = price_flat(paid_carrier, terms.activation_fees)

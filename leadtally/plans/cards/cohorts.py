@@ -12,7 +12,7 @@ from leadtally.functions.rules import passes
 from leadtally.operators.joins import lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle, shift_months
 from leadtally.operators.summaries import summarize
-from leadtally.plans.cards.linking import TOKEN, with_carrier_id
+from leadtally.plans.cards.linking import TOKEN, NarrowedLake, with_carrier_id
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
@@ -21,17 +21,25 @@ from leadtally.sources.rule_book import RuleBook
 
 NOT_ACTIVATED = "No-activate"
 
+# The rule book's lists that decide eligibility, and the column that each is held against.
+LISTS = {
+    "served_province": "current_province",
+    "served_district": "current_district",
+    "cash_job": "current_job",
+    "barred_job": "current_job",
+}
 
-def exclusion_tests(rules: RuleBook, terms: CardTerms = TERMS) -> dict[str, Column]:
+
+def exclusion_tests(terms: CardTerms = TERMS) -> dict[str, Column]:
     """The lender's eligibility rules, by the name of the reason. A null value never gives a reason."""
     province, district = F.col("current_province"), F.col("current_district")
-    served = rules.listed(province, "served_province") | rules.listed(district, "served_district")
+    served = F.col("served_province") | F.col("served_district")
     return {
         "age": ~passes("age", terms.eligible_ages),
         "area": province.isNotNull() & district.isNotNull() & ~served,
         "bureau": F.col("verdict_group").contains("cic"),
-        "cash": rules.listed("current_job", "cash_job") & (F.col("salary_payment_type") == "Cash"),
-        "job": rules.listed("current_job", "barred_job"),
+        "cash": F.col("cash_job") & (F.col("salary_payment_type") == "Cash"),
+        "job": F.col("barred_job"),
         "unemployed": F.col("career") == "Not working",
     }
 
@@ -39,7 +47,9 @@ def exclusion_tests(rules: RuleBook, terms: CardTerms = TERMS) -> dict[str, Colu
 def excluded_tokens(applications: DataFrame, rules: RuleBook, terms: CardTerms = TERMS) -> DataFrame:
     """The tokens with a reason against any of their applications, and whether a candidate ``activated`` anyway."""
     tested = F.col("created_at") >= utc_midnight(terms.exclusions_from)
-    reasons = [F.when(F.bool_or(tested & fails), name) for name, fails in exclusion_tests(rules, terms).items()]
+    reasons = [F.when(F.bool_or(tested & fails), name) for name, fails in exclusion_tests(terms).items()]
+    for name, column in LISTS.items():
+        applications = rules.with_listed(applications, column, name)
     tokens = summarize(
         _of_cohort_carrier(applications, terms).where(F.isnotnull(TOKEN)),
         [TOKEN],
@@ -90,8 +100,11 @@ def recon_cohort(
     lake = Lake(spark, data_dir)
     due = _of_cohort_carrier(lake["applications"], terms).select(_settled_on(terms).alias("settled_on"))
     months = months_to_settle(months, "settled_on", due)
-    candidates = apply_exclusions(lake["applications"], lake.rules, shift_months(months, -terms.review_months), terms)
-    candidates = stage(with_carrier_id(candidates, lake).withColumnRenamed("bridged_id", "telco_lead_id"))
+    lead_months = shift_months(months, -terms.review_months)
+    candidates = apply_exclusions(lake["applications"], lake.rules, lead_months, terms)
+    cohorts = in_period(_of_cohort_carrier(lake["applications"], terms), "lead_created_at", lead_months)
+    bridged = with_carrier_id(candidates, NarrowedLake(lake, cohorts))
+    candidates = stage(bridged.withColumnRenamed("bridged_id", "telco_lead_id"))
 
     summary = cohort_conversion(candidates)
     activated_anyway = candidates.where("reasons IS NOT NULL AND is_actived = 1")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_midnight, utc_month
 from leadtally.functions.money import total
 from leadtally.operators.conform import to_layout
-from leadtally.operators.joins import flag_present, lookup
+from leadtally.operators.joins import lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.linking import TOKEN, carded_applications, first_cards
@@ -52,7 +52,11 @@ def flag_dropoff(lake: Lake, months: list[str] | None = None, terms: CardTerms =
     """The applications that got a card in some or all months: whether each ``dropped_off``, and its fee per card."""
     carded = carded_applications(lake["applications"]).where("first_card_issued_at IS NOT NULL")
     due = in_period(carded, "first_card_issued_at", months)
-    return flag_present(due, hand_overs(lake["application_log"], terms), ["application_id"], "dropped_off").select(
+
+    # Both sides have one row per application, so a plain join can reuse the partitioning of the aggregate.
+    handed = hand_overs(lake["application_log"], terms).select("application_id").distinct()
+    joined = due.join(handed.withColumn("dropped_off", F.lit(True)), "application_id", "left")
+    return joined.fillna({"dropped_off": False}).select(
         utc_month("first_card_issued_at").alias("billing_month"),
         "application_id",
         TOKEN,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.documents import with_json_id
 from leadtally.operators.audits import completeness
 from leadtally.operators.dedup import first_per_key
-from leadtally.operators.joins import lookup
+from leadtally.operators.joins import lookup, present_in
 from leadtally.operators.matching import match_by_available_key
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
@@ -15,6 +15,20 @@ from leadtally.sources.lake import Lake
 TOKEN = "lead_unique_token"
 
 
+class NarrowedLake(Lake):
+    """A lake whose log and leads hold only what concerns some applications, so no other row is parsed or joined."""
+
+    _KEYS = {"application_log": "application_id", "leads": "phone_number"}
+
+    def __init__(self, lake: Lake, applications: DataFrame) -> None:
+        super().__init__(lake.spark, lake.folder)
+        self._wanted = applications.withColumnRenamed("lead_phone_number", "phone_number")
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = super().__getitem__(table)
+        return present_in(rows, self._wanted, [self._KEYS[table]]) if table in self._KEYS else rows
+
+
 def offer_applications(applications: DataFrame) -> DataFrame:
     """The applications that came from a carrier's offer."""
     return applications.where(F.col("sms_offer_check") == CARRIER_OFFER)

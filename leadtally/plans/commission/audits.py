@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_day
 from leadtally.functions.money import MONEY, MONEY_TOTAL, total, with_vat
 from leadtally.functions.pricing import price_percent
-from leadtally.operators.matching import match_in_whole_log
+from leadtally.operators.joins import present_in
+from leadtally.operators.matching import match_exact
 from leadtally.operators.summaries import fee_summary, summarize, with_total
 from leadtally.plans.commission.settlement import band_rate, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
@@ -62,7 +63,7 @@ def band_coverage(priced: DataFrame) -> DataFrame:
 
 
 def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
-    """The claim lines that match no lead, each with the first reason that applies."""
+    """The claim lines that match no lead, each with the first reason that applies. ``leads`` are of any lender."""
     known = leads.select(
         "lead_id",
         F.col("bank_code").eqNullSafe(terms.lender).alias("own_lead"),
@@ -77,7 +78,7 @@ def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms =
         .when(F.isnull("sent_date"), "no_sent_date")
         .when(days_off != 0, "date_differs")
     )
-    explained = match_in_whole_log(lines, known).select(
+    explained = match_exact(lines, known, ["lead_id"], "left").select(
         "line_id",
         "statement_month",
         "lead_id",
@@ -107,4 +108,4 @@ def commission_band_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_unmatched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that go unbilled because they match no lead, with the reason for each."""
     lake = Lake(spark, data_dir)
-    return unmatched_lines(read_lines(lake), lake["leads"])
+    return unmatched_lines(read_lines(lake), present_in(lake["leads"], lake["commission_claims"], ["lead_id"]))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.money import MONEY_TOTAL, total, vat, with_vat
 from leadtally.operators.conform import to_layout
-from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.joins import present_in
+from leadtally.operators.periods import Months, in_period
 from leadtally.operators.statements import statement
 from leadtally.plans.commission import audits
-from leadtally.plans.commission.settlement import banded_leads, price_lines, read_lines, read_priced
+from leadtally.plans.commission.settlement import banded_leads, match_lines, price_lines, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import classify_sender
 from leadtally.scratch import output_folder, stage
-from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_months
 from leadtally.sources.rule_book import RuleBook
@@ -35,8 +35,9 @@ ROUTES = ("scored", "unscored", UNROUTED)
 
 def detail_report(priced: DataFrame, rules: RuleBook) -> Report:
     """The priced lines, routed by product. Products on no list are kept as ``unrouted`` instead of vanishing."""
-    route = F.coalesce(rules.outcome_for("product_name", "product_route"), F.lit(UNROUTED))
-    detail = to_layout(priced.withColumns({"route": route, "sender": classify_sender()}), DETAIL_SCHEMA)
+    routed = rules.with_outcome(priced, "product_name", "product_route")
+    route = F.coalesce("product_route", F.lit(UNROUTED))
+    detail = to_layout(routed.withColumns({"route": route, "sender": classify_sender()}), DETAIL_SCHEMA)
     return Report(detail, split_by="route", sections=ROUTES)
 
 
@@ -64,11 +65,16 @@ def recon_commission(
     The ledger bills the claimed ``commission`` and shows our recomputed ``price`` beside it.
     """
     lake = Lake(spark, data_dir)
-    months = months_to_settle(months, "statement_month", lake["commission_claims"])
-    lines, banded = run_concurrently(
-        spark, [lambda: read_lines(lake, months), lambda: stage(banded_leads(lake["leads"], terms))]
-    )
-    priced = stage(attach_source(price_lines(lines, banded, terms), lake["lead_trails"], lake.rules))
+    months = lake.statement_months(months, "commission_claims")
+    lines = read_lines(lake, months)
+
+    # Of the whole log only the leads that are claimed, and those of contradicted lines' phones, are parsed or stored.
+    named = in_period(lake["commission_claims"], "statement_month", months)
+    claimed = stage(present_in(lake["leads"], named, ["lead_id"]))
+    matched = match_lines(lines, banded_leads(claimed, terms), terms)
+    later = present_in(lake["leads"], matched.where("contradicted"), ["phone_number"])
+    priced = price_lines(matched, banded_leads(later, terms), terms)
+    priced = stage(attach_source(priced, lake["lead_trails"], lake.rules))
     ledger = to_layout(priced, LEDGER_SCHEMA)
     reports = {
         "ledger": Report(ledger),
@@ -76,7 +82,7 @@ def recon_commission(
         "band_summary": Report(audits.band_summary(priced), order_by=["row_type", "product_code"]),
         "fee_variance": Report(audits.fee_variance(priced), order_by=["row_type", "product_code", "product_name"]),
         "band_coverage": Report(audits.band_coverage(priced)),
-        "unmatched": Report(audits.unmatched_lines(lines, lake["leads"], terms)),
+        "unmatched": Report(audits.unmatched_lines(lines, claimed, terms)),
     }
     publish_months(reports, f"{output_folder(spark, out_dir)}/commission", months)
     return ledger
@@ -95,7 +101,7 @@ def commission_statement(
     """
     lake = Lake(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/commission"
-    months = months_to_settle(months, "statement_month", lake["commission_claims"])
+    months = lake.statement_months(months, "commission_claims")
     publish_months({"detail": detail_report(read_priced(lake, months, terms), lake.rules)}, folder, months)
 
     rows = appendices(scan_months(spark, f"{folder}/detail", DETAIL_SCHEMA, months, keep_empty_text=True))

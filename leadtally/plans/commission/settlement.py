@@ -7,6 +7,7 @@ from leadtally.functions import ColumnOrName
 from leadtally.functions.pricing import fee_rate, price_percent
 from leadtally.functions.rules import decide, decode
 from leadtally.operators.deliveries import collapse_repeats, drop_blank, latest_delivery
+from leadtally.operators.joins import present_in
 from leadtally.operators.matching import match_exact, rematch_latest
 from leadtally.operators.periods import in_period
 from leadtally.plans.commission.terms import NO_SCORE, TERMS, CommissionTerms
@@ -42,13 +43,8 @@ def banded_leads(leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
     return banded.select(*MATCH_KEYS, "product_code", "channel", "phone_number", "telco_code")
 
 
-def price_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
-    """One row per claim line that names a lead and the day it was sent, with the recomputed ``price``.
-
-    The lender often quotes an earlier lead of the same person. Where the product's band contradicts the lead's, the
-    line therefore moves to the phone's latest lead. ``matched_lead_id`` and ``matched_band`` keep what it had before,
-    and ``product_code`` is the band it is priced on.
-    """
+def match_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+    """The claim lines that name a lead and the day it was sent, and whether their product ``contradicted`` its band."""
     matched = match_exact(lines, banded, MATCH_KEYS).withColumns(
         {
             "claimed_band": decode("product_name", terms.claimed_bands, NO_SCORE),
@@ -56,7 +52,16 @@ def price_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TE
             "matched_band": F.col("product_code"),
         }
     )
-    matched = matched.withColumn("contradicted", ~F.equal_null("matched_band", "claimed_band"))
+    return matched.withColumn("contradicted", ~F.equal_null("matched_band", "claimed_band"))
+
+
+def price_lines(matched: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+    """Add the recomputed ``price`` to matched lines.
+
+    The lender often quotes an earlier lead of the same person. A contradicted line therefore moves to its phone's
+    latest lead. ``matched_lead_id`` and ``matched_band`` keep what it had before, and ``product_code`` is the band it
+    is priced on.
+    """
     return (
         rematch_latest(matched, banded.drop("telco_code"), "phone_number", F.col("contradicted"))
         .withColumnRenamed("sent_date", "batch_date")
@@ -72,4 +77,10 @@ def read_lines(lake: Lake, months: list[str] | None = None) -> DataFrame:
 
 def read_priced(lake: Lake, months: list[str] | None = None, terms: CommissionTerms = TERMS) -> DataFrame:
     """:func:`price_lines` for some or all months."""
-    return price_lines(read_lines(lake, months), banded_leads(lake["leads"], terms), terms)
+    banded = banded_leads(lake["leads"], terms)
+    return price_lines(match_lines(read_lines(lake, months), banded, terms), banded, terms)
+
+
+def read_billed(lake: Lake, months: list[str] | None = None, terms: CommissionTerms = TERMS) -> DataFrame:
+    """The lines that :func:`read_priced` prices, as claimed. No band repair changes what is billed for them."""
+    return present_in(read_lines(lake, months), sent_leads(lake["leads"], terms), MATCH_KEYS)

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.operators.summaries import summarize
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, write_reports
-from leadtally.sources.workbooks import FIRST_SHEET, LOADED, cell, data_rows, scan_workbooks, sheet_summaries
+from leadtally.sources.workbooks import LOADED, Sheet, data_rows, scan_workbooks, sheet_summaries
 
 FILE_NAME = r"^esign_([0-9]{4}-(?:0[1-9]|1[0-2]))_[0-9]+\.xlsx\z"
+SIGNINGS = Sheet(("phone_number", "last_time_signing"), optional=("last_time_signing",))
 
 
 def is_vendor_file() -> Column:
@@ -27,12 +27,12 @@ def file_month() -> Column:
 
 def scan_vendor_files(files: DataFrame) -> DataFrame:
     """Read the first sheet of every vendor file."""
-    return scan_workbooks(files.where(is_vendor_file()), {FIRST_SHEET: "phone_number"})
+    return scan_workbooks(files.where(is_vendor_file()), F.lit("vendor"), {"vendor": [SIGNINGS]})
 
 
 def vendor_signings(scanned: DataFrame) -> DataFrame:
     """One row per signing that the vendor lists, repeats included."""
-    cells = (cell(name).alias(name) for name in ("phone_number", "last_time_signing"))
+    cells = (F.col("cells")[place].alias(name) for place, name in enumerate(SIGNINGS.headers))
     signings = data_rows(scanned).select("file_name", "row_no", file_month(), *cells)
     return signings.withColumn("signed_month", F.substring("last_time_signing", 1, 7))
 
@@ -49,17 +49,9 @@ def quarantined_files(outcomes: DataFrame) -> DataFrame:
 
 def column_profile(scanned: DataFrame) -> DataFrame:
     """Per file, its named columns that hold anything, and how many of their cells are filled."""
-    is_header = F.isnotnull("status")
-    cells = scanned.select("file_name", "status", "data_rows", F.posexplode(F.arrays_zip("cells", "names")))
-    profile = summarize(
-        cells.where("col.cells IS NOT NULL AND col.names IS NOT NULL"),
-        ["file_name", (F.col("pos") + 1).alias("column_no")],
-        raw_name=F.max(F.when(is_header, F.col("col.cells"))),
-        clean_name=F.max("col.names"),
-        filled=F.count_if(~is_header),
-        data_rows=F.max("data_rows"),
-    )
-    return profile.where("filled > 0")
+    columns = sheet_summaries(scanned).select("*", F.posexplode(F.arrays_zip("cells", "names", "filled")))
+    figures = ["pos + 1 AS column_no", "col.cells AS raw_name", "col.names AS clean_name", "col.filled", "data_rows"]
+    return columns.where("col.names IS NOT NULL AND col.filled > 0").selectExpr("file_name", *figures)
 
 
 def ingest_vendor_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

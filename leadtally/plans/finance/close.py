@@ -14,38 +14,19 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import InputError, tie_out
 from leadtally.functions.money import total, with_vat
-from leadtally.operators.conform import listing, union_all
+from leadtally.operators.conform import union_all
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.ledger import BILLING_JOBS, LEDGER_SCHEMA, BillingJob
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
+from leadtally.sources.progress import Progress
 from leadtally.sources.reports import Report, publish_months, scan_months
-from leadtally.sources.stored import Batches
 
 log = logging.getLogger(__name__)
 
 
-class Progress:
-    """The log of when each of a job's months was closed or reopened. A month's last entry counts."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._entries = Batches(spark, folder, "billing_month string, closed boolean, step int", label="step")
-
-    def closed_months(self) -> set[str]:
-        """The months that are closed now."""
-        states = self._entries.read().groupBy("billing_month").agg(F.max_by("closed", "step"))
-        return {month for month, closed in states.collect() if closed}
-
-    def record(self, months: Iterable[str], *, closed: bool) -> None:
-        """Close or reopen months, all at once or not at all."""
-        step = self._entries.next_number()
-        entries = listing(self._spark, months, "billing_month string")
-        self._entries.write(entries.withColumns({"closed": F.lit(closed), "step": F.lit(step)}), step)
-
-
 def ledger_totals(entries: DataFrame) -> DataFrame:
     """The entries and the net and gross fee per job and month."""
     return summarize(
@@ -97,7 +78,7 @@ def month_end_close(
     chosen = [BILLING_JOBS[name] for name in names]
 
     lake = Lake(spark, data_dir)
-    lake.check_schemas(sorted({table for job in chosen for table in (*job.dated_tables, *job.other_tables)}))
+    lake.check_schemas(sorted({table for job in chosen for table in job.tables}))
 
     folder = f"{output_folder(spark, out_dir)}/close"
     ledgers = run_concurrently(spark, (partial(close_job, lake, job, months, folder, reopen=reopen) for job in chosen))

@@ -69,7 +69,7 @@ def contracts_billed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     columns = ["contract_no", "statement_month", "line_id", "commission"]
     ledgers = {
-        COMMISSION_LENDER: commission.read_priced(lake).select(*columns),
+        COMMISSION_LENDER: commission.read_billed(lake).select(*columns),
         TIERED_LENDER: tiered.read_claims(lake).select(*columns),
     }
     return repeated_contracts(stack(ledgers, "partner"))

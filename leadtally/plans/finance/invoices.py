@@ -11,7 +11,7 @@ from leadtally.errors import tie_out
 from leadtally.functions.money import VAT_RATE, format_money
 from leadtally.functions.words import amount_in_words
 from leadtally.operators.conform import stack
-from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.commission.jobs import LEDGER_SCHEMA as COMMISSION_LEDGER
@@ -51,9 +51,9 @@ def amounts_due(ledgers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def current_ledgers(lake: Lake, months: list[str]) -> dict[str, DataFrame]:
-    """Each partner's ledger as the input stands now. The tiered fees need no lead."""
+    """Each partner's ledger as the input stands now. The tiered fees need no lead, and no fee needs a band repair."""
     readers = {
-        COMMISSION_LENDER: commission.read_priced,
+        COMMISSION_LENDER: commission.read_billed,
         CHANNEL_LENDER: multichannel.read_priced,
         TIERED_LENDER: tiered.read_claims,
     }
@@ -91,7 +91,7 @@ def invoice_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     lake = Lake(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
-    months = months_to_settle(months, "statement_month", *(lake[table] for table in STATEMENT_TABLES))
+    months = lake.statement_months(months, *STATEMENT_TABLES)
     amounts = stage(amounts_due(current_ledgers(lake, months)))
     requests = payment_requests(amounts)
     check_ties(requests, amounts_due(published_ledgers(spark, out_dir, months)), "published ledgers that are outdated")

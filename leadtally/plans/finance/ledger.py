@@ -11,7 +11,9 @@ from leadtally.functions.dates import month_label, utc_day
 from leadtally.operators.conform import to_layout, union_all
 from leadtally.operators.periods import Months, months_to_settle
 from leadtally.plans.cards import activation, dropoffs, issued
+from leadtally.plans.cards.linking import with_own_lead
 from leadtally.plans.commission import settlement as commission
+from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.partners import CARD_LENDER, CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import settlement as tiered
@@ -20,11 +22,15 @@ from leadtally.scratch import stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 
-# One billed conversion. A loan is identified by its statement line, and a card by its application.
+# One billed conversion. A loan is identified by its statement line, and a card by its application and number. The
+# columns from bank_code on describe the lead; for a card, all but its source are as the application records them.
 LEDGER_SCHEMA = """
     job string, billing_month string, direction string, partner string, line_id bigint, application_id bigint,
-    lead_id bigint, contract_no string, converted_on date, loan_amount decimal(20,4), net_fee decimal(20,4)
+    lead_id bigint, contract_no string, card_no string, converted_on date, loan_amount decimal(20,4),
+    net_fee decimal(20,4), fee_rate double, bank_code string, batch_date date, channel string, product_code string,
+    telco_code string, lead_source string
 """
+FEE_COLUMNS = ("partner", "billing_month", "line_id", "lead_id", "converted_on", "net_fee")
 RECEIVABLE, PAYABLE = "receivable", "payable"
 
 
@@ -32,54 +38,64 @@ RECEIVABLE, PAYABLE = "receivable", "payable"
 class BillingJob:
     """A source of ledger rows.
 
-    Its months are those of ``month_column`` in the ``dated_tables``; it also reads the ``other_tables``.
+    Its months are those of ``month_column`` in the ``dated_tables``; it also reads the leads and ``other_tables``.
     """
 
     name: str
     rows: Callable[[Lake, list[str] | None], DataFrame]
     month_column: str
     dated_tables: Sequence[str]
-    other_tables: Sequence[str]
+    other_tables: Sequence[str] = ()
     direction: str = RECEIVABLE
 
     def months(self, lake: Lake, months: Months = None) -> list[str]:
         """The months asked for, or all that the job has input for."""
+        if self.month_column == "statement_month":
+            return lake.statement_months(months, *self.dated_tables)
         return months_to_settle(months, self.month_column, *(lake[table] for table in self.dated_tables))
 
     def entries(self, lake: Lake, months: list[str] | None = None) -> DataFrame:
         """The job's rows of some or all months, in the ledger layout."""
-        labels = {"job": F.lit(self.name), "direction": F.lit(self.direction)}
-        return to_layout(self.rows(lake, months).withColumns(labels), LEDGER_SCHEMA)
+        labelled = self.rows(lake, months).withColumns({"job": F.lit(self.name), "direction": F.lit(self.direction)})
+        return attach_source(to_layout(labelled, LEDGER_SCHEMA).drop("lead_source"), lake["lead_trails"], lake.rules)
+
+    @property
+    def tables(self) -> set[str]:
+        """All the tables that :meth:`entries` reads."""
+        return {*self.dated_tables, *self.other_tables, "leads", "lead_trails", "rule_book"}
 
 
 def _commission(lake: Lake, months: list[str] | None) -> DataFrame:
-    return _as_loans(commission.read_priced(lake, months), COMMISSION_LENDER)
+    priced = commission.read_priced(lake, months).withColumnRenamed("fee_level", "fee_rate")
+    return _as_loans(priced.withColumn("bank_code", F.lit(COMMISSION_LENDER)), COMMISSION_LENDER)
 
 
 def _multichannel(lake: Lake, months: list[str] | None) -> DataFrame:
-    return _as_loans(multichannel.read_priced(lake, months), CHANNEL_LENDER)
+    priced = multichannel.read_priced(lake, months)
+    return _as_loans(priced.withColumn("bank_code", F.lit(CHANNEL_LENDER)), CHANNEL_LENDER)
 
 
 def _tiered(lake: Lake, months: list[str] | None) -> DataFrame:
-    lent = F.when(F.col("product_type") == LOAN, F.col("loan_amount"))
-    return _as_loans(tiered.read_matched(lake, months).withColumn("loan_amount", lent), TIERED_LENDER)
+    of_loans = {name: F.when(F.col("product_type") == LOAN, F.col(name)) for name in ("loan_amount", "fee_rate")}
+    return _as_loans(tiered.with_ledger_columns(tiered.read_matched(lake, months)).withColumns(of_loans), TIERED_LENDER)
 
 
 def _issued(lake: Lake, months: list[str] | None) -> DataFrame:
-    cards = issued.issued_cards(lake, months)
-    renames = {"issue_month": "billing_month", "issued_date": "converted_on", "commission": "net_fee"}
-    return cards.withColumnsRenamed(renames).withColumn("partner", F.lit(CARD_LENDER))
+    figures = ["issue_month AS billing_month", "issued_date AS converted_on", "commission AS net_fee"]
+    cards = issued.issued_cards(lake, months).selectExpr("application_id", "card_no", *figures)
+    return with_own_lead(_as_cards(cards.withColumn("partner", F.lit(CARD_LENDER)), lake), lake)
 
 
 def _dropoff(lake: Lake, months: list[str] | None) -> DataFrame:
-    cards = dropoffs.read_billed(lake, months).withColumnRenamed("price", "net_fee")
-    return cards.withColumns({"partner": F.lit(CARD_LENDER), "converted_on": utc_day("smv_issued_at")})
+    figures = ["billing_month", utc_day("smv_issued_at").alias("converted_on"), F.col("price").alias("net_fee")]
+    cards = dropoffs.read_billed(lake, months).select("application_id", "card_no", *figures)
+    return with_own_lead(_as_cards(cards.withColumn("partner", F.lit(CARD_LENDER)), lake), lake)
 
 
 def _activation(lake: Lake, months: list[str] | None) -> DataFrame:
+    figures = ["billing_month", "telco_code AS partner", "card_active_date AS converted_on", "fee_no_vat AS net_fee"]
     cards = activation.activations(lake, months).where(F.col("status") == activation.BILLED)
-    renames = {"telco_code": "partner", "card_active_date": "converted_on", "fee_no_vat": "net_fee"}
-    return cards.withColumnsRenamed(renames)
+    return _as_cards(cards.selectExpr("application_id", "lead_id", *figures), lake)
 
 
 def _as_loans(priced: DataFrame, partner: str) -> DataFrame:
@@ -87,35 +103,47 @@ def _as_loans(priced: DataFrame, partner: str) -> DataFrame:
     return renamed.withColumns({"partner": F.lit(partner), "billing_month": month_label("statement_month")})
 
 
+def _as_cards(cards: DataFrame, lake: Lake) -> DataFrame:
+    recorded = lake["applications"].select(
+        "application_id",
+        "lead_phone_number",
+        F.lit(CARD_LENDER).alias("bank_code"),
+        utc_day("lead_created_at").alias("batch_date"),
+        F.col("mkt_channel").alias("channel"),
+        F.col("lead_product_code").alias("product_code"),
+        F.col("lead_telco_code").alias("telco_code"),
+    )
+    return cards.join(recorded, "application_id")
+
+
+_BRIDGE = ("application_log", "gateway_requests")
+
 LOAN_JOBS = (
-    BillingJob("commission", _commission, "statement_month", ["commission_claims"], ["leads"]),
-    BillingJob("multichannel", _multichannel, "statement_month", ["lead_feedback", "channel_claims"], ["leads"]),
-    BillingJob("tiered", _tiered, "statement_month", ["tiered_claims"], ["leads", "rule_book"]),
+    BillingJob("commission", _commission, "statement_month", ["commission_claims"]),
+    BillingJob("multichannel", _multichannel, "statement_month", ["lead_feedback", "channel_claims"]),
+    BillingJob("tiered", _tiered, "statement_month", ["tiered_claims"]),
 )
 CARD_JOBS = (
-    BillingJob("issued", _issued, "smv_issued_at", ["cards"], ["applications"]),
-    BillingJob("dropoff", _dropoff, "first_card_issued_at", ["applications"], ["cards", "application_log"]),
-    BillingJob(
-        "activation",
-        _activation,
-        "card_active_date",
-        ["applications"],
-        ["application_log", "gateway_requests", "leads"],
-        direction=PAYABLE,
-    ),
+    BillingJob("issued", _issued, "smv_issued_at", ["cards"], ["applications", *_BRIDGE]),
+    BillingJob("dropoff", _dropoff, "first_card_issued_at", ["applications"], ["cards", *_BRIDGE]),
+    BillingJob("activation", _activation, "card_active_date", ["applications"], _BRIDGE, direction=PAYABLE),
 )
 BILLING_JOBS = {job.name: job for job in (*LOAN_JOBS, *CARD_JOBS)}
 
 
-def ledger_of(lake: Lake, jobs: Iterable[BillingJob]) -> DataFrame:
-    """The rows of some jobs over all months, in the ledger layout. The jobs run side by side, and only once."""
-
-    def settle(job: BillingJob) -> DataFrame:
-        return stage(job.entries(lake))
-
-    return union_all(run_concurrently(lake.spark, (partial(settle, job) for job in jobs)))
+def loan_fees(lake: Lake) -> DataFrame:
+    """Who was billed what for which lead, over all months of the three loan jobs."""
+    return _side_by_side(lake, LOAN_JOBS, lambda job: job.rows(lake, None).select(*FEE_COLUMNS))
 
 
 def consolidated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billed loan, lead and card of all six jobs in one layout, as it stands now and without closing a month."""
-    return ledger_of(Lake(spark, data_dir), BILLING_JOBS.values())
+    lake = Lake(spark, data_dir)
+    return _side_by_side(lake, BILLING_JOBS.values(), lambda job: job.entries(lake))
+
+
+def _side_by_side(lake: Lake, jobs: Iterable[BillingJob], rows: Callable[[BillingJob], DataFrame]) -> DataFrame:
+    def settle(job: BillingJob) -> DataFrame:
+        return stage(rows(job))
+
+    return union_all(run_concurrently(lake.spark, (partial(settle, job) for job in jobs)))

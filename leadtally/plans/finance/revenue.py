@@ -10,7 +10,7 @@ from leadtally.functions.money import MONEY_TOTAL, ratio, total
 from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_in_whole_log
 from leadtally.operators.summaries import summarize
-from leadtally.plans.finance.ledger import LOAN_JOBS, ledger_of
+from leadtally.plans.finance.ledger import loan_fees
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.plans.partners import LOAN_LENDERS, TIERED_LENDER
@@ -62,13 +62,8 @@ def conversion_funnel(leads: DataFrame, ledger: DataFrame) -> DataFrame:
 def conversions(ledger: DataFrame, leads: DataFrame, rules: RuleBook) -> DataFrame:
     """The ledger rows that have a payout date and a lead with a phone."""
     phones = leads.where("phone_number IS NOT NULL").select("lead_id", "phone_number")
-    return match_in_whole_log(ledger.where("converted_on IS NOT NULL"), phones, "inner").select(
-        "partner",
-        "line_id",
-        "lead_id",
-        rules.normal_phone("phone_number").alias("normal_phone"),
-        F.col("converted_on").alias("disbursed_date"),
-    )
+    matched = rules.with_normal_phone(match_in_whole_log(ledger.where("converted_on IS NOT NULL"), phones, "inner"))
+    return matched.selectExpr("partner", "line_id", "lead_id", "normal_phone", "converted_on AS disbursed_date")
 
 
 def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_LENDERS, days: int = 30) -> DataFrame:
@@ -98,16 +93,16 @@ def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_LENDERS
 def revenue_by_marketing_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the marketing sources by the fees they earned each month across the three loan partners."""
     lake = Lake(spark, data_dir)
-    return source_ranking(attach_source(ledger_of(lake, LOAN_JOBS), lake["lead_trails"], lake.rules))
+    return source_ranking(attach_source(loan_fees(lake), lake["lead_trails"], lake.rules))
 
 
 def lead_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's sent leads to billing, with the fee earned per lead sent."""
     lake = Lake(spark, data_dir)
-    return conversion_funnel(lake["leads"], ledger_of(lake, LOAN_JOBS))
+    return conversion_funnel(lake["leads"], loan_fees(lake))
 
 
 def cross_lender_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the billed loans and cards whose phone also converted with another partner in the thirty days before."""
     lake = Lake(spark, data_dir)
-    return with_neighbours(stage(conversions(ledger_of(lake, LOAN_JOBS), lake["leads"], lake.rules)))
+    return with_neighbours(stage(conversions(loan_fees(lake), lake["leads"], lake.rules)))

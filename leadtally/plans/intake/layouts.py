@@ -1,30 +1,58 @@
-"""How each lender lays out its statement workbooks."""
+"""How each sender lays out its statement workbooks."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from leadtally.sources.workbooks import Sheet
+
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """Where one lender's named sheet goes.
+    """Where one sheet goes.
 
-    ``headers`` maps each column of ``table`` to its cleaned header, the first of which marks the header row. Those
-    in ``optional`` may be absent. ``kind`` is stored in the table's ``sheet`` column, if it has one.
+    ``headers`` maps each column of ``table`` to its cleaned header. Without ``names`` the sheet is the first tab.
+    ``kind`` is stored in the table's ``sheet`` column, if it has one.
     """
 
-    lender: str
-    sheet_name: str
     table: str
     headers: Mapping[str, str]
-    optional: Sequence[str] = ()
+    names: Sequence[str] = ()
     kind: str | None = None
 
+    @property
+    def sheet(self) -> Sheet:
+        """What to look for in a workbook."""
+        return Sheet(tuple(self.headers.values()), self.names)
+
 
 def _same_names(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
-_TIERED_HEADERS = _same_names(
+# The lenders' headers as they read once cleaned.
+_COMMISSION = {
+    "lead_id": "lead_id",
+    "sent_date": "ngay_gui_data",
+    "contract_no": "so_hop_dong",
+    "product_name": "ma_san_pham",
+    "loan_amount": "doanhso",
+    "commission": "hoahong",
+    "disbursed_date": "ngay_gn",
+    "address": "dia_chi",
+}
+_VERDICTS = {
+    "lead_id": "mobile2",
+    "qualify_flag": "q",
+    "duplicate_data": "duplicatedata",
+    "reason": "reason",
+    "submit_data": "submitdata",
+}
+_CHANNEL_LOANS = {
+    "lead_id": "lead_id",
+    "phone_number": "phone",
+    **_same_names("no_of_days", "loanamount", "disburse_date", "fee_non_vat", "fee_vat"),
+}
+_TIERED = _same_names(
     "app_id_c",
     "product_detail",
     "phone_number",
@@ -32,53 +60,23 @@ _TIERED_HEADERS = _same_names(
     "national_id",
     "score_band",
     "dist_date",
-    "disb_amt",
-    "card_limit",
     "introducer_fee",
 )
 
-# The lenders' sheet names and headers, the latter as they read once cleaned.
-LAYOUTS = (
-    SheetLayout(
-        lender="alder",
-        sheet_name="Statement",
-        table="commission_claims",
-        headers={
-            "lead_id": "lead_id",
-            "sent_date": "ngay_gui_data",
-            "contract_no": "so_hop_dong",
-            "product_name": "ma_san_pham",
-            "loan_amount": "doanhso",
-            "commission": "hoahong",
-            "disbursed_date": "ngay_gn",
-            "address": "dia_chi",
-        },
-    ),
-    SheetLayout(
-        lender="birch",
-        sheet_name="Leads",
-        table="lead_feedback",
-        headers={
-            "lead_id": "mobile2",
-            "qualify_flag": "q",
-            "duplicate_data": "duplicatedata",
-            "reason": "reason",
-            "submit_data": "submitdata",
-        },
-    ),
-    SheetLayout(
-        lender="birch",
-        sheet_name="Disbursed",
-        table="channel_claims",
-        headers={
-            "lead_id": "lead_id",
-            "phone_number": "phone",
-            **_same_names("no_of_days", "loanamount", "disburse_date", "fee_non_vat", "fee_vat"),
-        },
-    ),
-    SheetLayout("cedar", "Loans", "tiered_claims", _TIERED_HEADERS, optional=["card_limit"], kind="loan"),
-    SheetLayout("cedar", "Cards", "tiered_claims", _TIERED_HEADERS, optional=["disb_amt"], kind="card"),
-)
-
-# The lenders that send one workbook per carrier.
-PER_CARRIER_LENDERS = ("birch",)
+# The sheets that each sender's files must have. A sender is a lender, with the carrier if it reports per carrier.
+LAYOUTS = {
+    "alder": [SheetLayout("commission_claims", _COMMISSION)],
+    "birch-ruby": [SheetLayout("lead_feedback", _VERDICTS, ["Sheet1"])],
+    "birch-jade": [
+        SheetLayout("lead_feedback", _VERDICTS, ["Leads_jade"]),
+        SheetLayout("channel_claims", _CHANNEL_LOANS, ["Loans_jade"]),
+    ],
+    "birch-onyx": [
+        SheetLayout("lead_feedback", _VERDICTS, ["Leads_noscore", "Leads_ns"]),
+        SheetLayout("channel_claims", _CHANNEL_LOANS, ["Loans no score"]),
+    ],
+    "cedar": [
+        SheetLayout("tiered_claims", _TIERED | _same_names("disb_amt"), ["Inhouse_Loan"], kind="loan"),
+        SheetLayout("tiered_claims", _TIERED | _same_names("card_limit"), ["Inhouse_Card"], kind="card"),
+    ],
+}

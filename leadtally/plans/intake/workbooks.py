@@ -1,120 +1,72 @@
-"""Loading the lenders' archives of statement workbooks into the four statement tables.
+"""Reading the lenders' statement workbooks as lines of the four statement tables.
 
-A file is named ``<lender>[_<carrier>]_<yyyy-MM>_<delivery time>_<part>.xlsx``, as in
-``birch_jade_2023-06_20230705T031500Z_1.xlsx``. The time is UTC, and a large delivery comes in several parts.
+A file is named ``<sender>_<yyyy-MM>_<UTC time of delivery>_<branch>.xlsx``, as in
+``birch-jade_2023-06_20230706T091144_000002.xlsx``. The files that share sender, month and time are one delivery.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadtally.errors import InputError
-from leadtally.folders import Folder
 from leadtally.functions.cells import CELL_PARSERS
-from leadtally.operators.conform import coerce, stack, to_layout, union_all
-from leadtally.operators.statements import number_rows
-from leadtally.plans.intake.layouts import LAYOUTS, PER_CARRIER_LENDERS, SheetLayout
-from leadtally.scratch import stage
-from leadtally.session import run_concurrently
-from leadtally.sources.lake import Lake
-from leadtally.sources.reports import write_reports
-from leadtally.sources.schemas import SCHEMAS, STATEMENT_TABLES
-from leadtally.sources.workbooks import LOADED, cell, data_rows, scan_workbooks, sheet_summaries
+from leadtally.functions.rules import decide, first_match, rule
+from leadtally.operators.conform import union_all
+from leadtally.plans.intake.layouts import LAYOUTS, SheetLayout
+from leadtally.sources.schemas import SCHEMAS
+from leadtally.sources.workbooks import data_rows, scan_workbooks
 
-FILE_NAME = r"^([a-z]+)(_.*)?_([0-9]{4}-[0-9]{2})_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)_[0-9]+\.xlsx\z"
-DELIVERY_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
+FILE_NAME = r"^([a-z-]+)_((?!0000)[0-9]{4}-[0-9]{2})_((?!0000)[0-9]{8}T[0-9]{6})_[0-9]+\.xlsx\z"
 
-MISSING_COLUMNS = "missing_columns"
-SOURCE_ROW = ("file_name", "sheet_name", "row_no")
+DELIVERY = ("sender", "statement_month", "delivered_at")
 
 
 def with_delivery(files: DataFrame) -> DataFrame:
-    """Add what a file's name says, and ``accepted``: whether it names a known lender, a real month and a real time."""
-    lender, carrier, month, time = (F.regexp_extract("file_name", FILE_NAME, group) for group in range(1, 5))
+    """Add what a file's name says, and ``accepted``: whether it names a known sender, a real month and a real time."""
+    sender, month, time = (F.regexp_extract("file_name", FILE_NAME, group) for group in (1, 2, 3))
     named = files.withColumns(
         {
-            "lender": lender,
-            "telco": F.substr(carrier, F.lit(2)),
+            "sender": sender,
+            "telco": F.get(F.split(sender, "-"), 1),
             "statement_month": month.try_cast("date"),
-            "delivered_at": F.try_to_timestamp(time, F.lit(DELIVERY_TIME)),
+            "delivered_at": F.try_to_timestamp(F.concat(time, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")),
         }
     )
-    known = F.col("lender").isin([layout.lender for layout in LAYOUTS])
-    carrier_fits = F.col("lender").isin(*PER_CARRIER_LENDERS) == (carrier != "")
     dated = F.isnotnull("statement_month") & F.isnotnull("delivered_at")
-    return named.withColumn("accepted", known & carrier_fits & dated)
-
+    return named.withColumn("accepted", F.col("sender").isin(list(LAYOUTS)) & dated)
 
-def statement_lines(scanned: DataFrame, table: str) -> DataFrame:
-    """The typed lines of one table's sheets. One with an ``unreadable`` cell also keeps its raw ``cells``, as JSON."""
-    layouts = [layout for layout in LAYOUTS if layout.table == table]
-    sheets = (
-        data_rows(scanned)
-        .where(_is_sheet(layout) & (F.size(_missing_headers(layout)) == 0))
-        .withColumns({column: cell(header) for column, header in layout.headers.items()})
-        .withColumn("sheet", F.lit(layout.kind).cast("string"))
-        for layout in layouts
-    )
-    types = {field.name: field.dataType.typeName() for field in StructType.fromDDL(SCHEMAS[table])}
-    typed = (column for layout in layouts for column in layout.headers if types[column] != "string")
-    lines = coerce(union_all(sheets), {column: CELL_PARSERS[types[column]] for column in typed})
-    return lines.withColumn("cells", F.when(F.isnotnull("unreadable"), F.to_json("cells"))).drop("names")
-
-
-def rejected_sheets(scanned: DataFrame) -> DataFrame:
-    """The files and sheets that were not loaded. A sheet that lacks a column is refused whole, not billed as nulls."""
-    missing = F.coalesce(*(F.when(_is_sheet(layout), _missing_headers(layout)) for layout in LAYOUTS))
-    status = (
-        F.when(F.col("status") != LOADED, F.col("status"))
-        .when(missing.isNull(), "other_lenders_sheet")
-        .when(F.size(missing) > 0, MISSING_COLUMNS)
-    )
-    problem = F.coalesce("problem", F.array_join(missing, ", "))
-    outcomes = sheet_summaries(scanned).withColumns({"status": status, "problem": problem})
-    return outcomes.where("status IS NOT NULL").select("file_name", "sheet_name", "status", "problem")
 
+def scan_lender_files(files: DataFrame) -> DataFrame:
+    """Read every file of an accepted name for the sheets of its sender."""
+    sheets = {sender: [layout.sheet for layout in layouts] for sender, layouts in LAYOUTS.items()}
+    return scan_workbooks(with_delivery(files).where("accepted"), F.col("sender"), sheets)
 
-def load_statement_archive(files: DataFrame, out_dir: str) -> Lake:
-    """Load an archive, given as ``file_name``, ``landed_at`` and ``file_bytes``, into the statement tables of a lake.
 
-    Lines are numbered in the order in which they landed. Whatever could not be loaded is listed under
-    ``<out_dir>/intake``. A folder that holds these tables already is refused.
-    """
-    spark = files.sparkSession
-    if taken := [table for table in STATEMENT_TABLES if Folder(spark, f"{out_dir}/{table}.parquet").exists()]:
-        raise InputError(f"{out_dir} already holds {', '.join(taken)}")
+def target_table() -> Column:
+    """The statement table that a scanned row belongs in."""
+    return decide(rule(layout.table, sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in _sheets())
 
-    named = with_delivery(files)
-    markers = {layout.sheet_name: next(iter(layout.headers.values())) for layout in LAYOUTS}
-    scanned = stage(with_delivery(scan_workbooks(named.where("accepted"), markers)).drop("accepted"))
 
-    typed = run_concurrently(spark, (partial(stage, statement_lines(scanned, table)) for table in STATEMENT_TABLES))
-    lines = dict(zip(STATEMENT_TABLES, typed, strict=True))
-    rejects = {
-        table: rows.where("unreadable IS NOT NULL").select(*SOURCE_ROW, "unreadable", "cells")
-        for table, rows in lines.items()
-    }
-    set_aside = {
-        "rejected_lines": stack(rejects, "table_name"),
-        "rejected_sheets": rejected_sheets(scanned),
-        "ignored_files": named.where("NOT accepted").select("file_name", "landed_at"),
-    }
-    loads = [partial(_write_table, rows, table, out_dir) for table, rows in lines.items()]
-    run_concurrently(spark, [*loads, partial(write_reports, set_aside, f"{out_dir}/intake")])
-    return Lake(spark, out_dir)
+def is_line() -> Column:
+    """Whether a scanned row fills any column of its table. One with only a running number or a signature does not."""
+    return F.isnull("status") & F.exists("cells", lambda cell: cell.isNotNull())
 
 
-def _write_table(lines: DataFrame, table: str, out_dir: str) -> None:
-    numbered = number_rows(lines.where("unreadable IS NULL"), ["lender"], ["landed_at", *SOURCE_ROW], name="line_id")
-    write_reports({f"{table}.parquet": to_layout(numbered, SCHEMAS[table])}, out_dir, file_format="parquet")
+def statement_lines(scanned: DataFrame, table: str) -> DataFrame:
+    """The typed lines of one table. ``unreadable`` names the first column whose cell is filled but cannot be read."""
+    sheets = [sheet for sheet in _sheets() if sheet[2].table == table]
+    kind = decide(rule(layout.kind, sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in sheets)
+    rows = data_rows(scanned).where((target_table() == table) & is_line()).withColumn("sheet", kind.cast("string"))
+    layouts = {layout.kind: layout for _, _, layout in sheets}
+    return union_all(_typed(rows.where(F.col("sheet").eqNullSafe(kind)), layout) for kind, layout in layouts.items())
 
 
-def _is_sheet(layout: SheetLayout) -> Column:
-    return (F.col("lender") == layout.lender) & (F.col("sheet_name") == layout.sheet_name)
+def _sheets() -> list[tuple[str, int, SheetLayout]]:
+    return [(sender, *numbered) for sender, layouts in LAYOUTS.items() for numbered in enumerate(layouts)]
 
 
-def _missing_headers(layout: SheetLayout) -> Column:
-    required = [header for header in layout.headers.values() if header not in layout.optional]
-    return F.array_except(F.lit(required), "names")
+def _typed(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    schema, places = StructType.fromDDL(SCHEMAS[layout.table]), list(enumerate(layout.headers))
+    cells, numeric = F.col("cells"), F.col("numeric")
+    values = {name: CELL_PARSERS[schema[name].dataType.typeName()](cells[at], numeric[at]) for at, name in places}
+    failures = [(cells[at].isNotNull() & F.isnull(name), name) for at, name in places]
+    return rows.withColumns(values).withColumn("unreadable", first_match(failures))

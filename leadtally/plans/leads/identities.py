@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadtally.functions.dates import utc_day
-from leadtally.operators.dedup import duplicates, latest_per_key
 from leadtally.operators.graph import connected_components
 from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
@@ -16,25 +14,11 @@ from leadtally.sources.rule_book import RuleBook
 
 def phone_spellings(phones: DataFrame, rules: RuleBook) -> DataFrame:
     """Each distinct ``phone_number`` with its current form, the rule applied, and how many share that form."""
-    normalized = phones.dropna().distinct().withColumn("normal_phone", rules.normal_phone("phone_number"))
+    normalized = rules.with_normal_phone(phones.dropna().distinct())
 
     # A current form has at most one spelling per prefix rule, so these partitions are tiny.
     spellings = F.count("*").over(Window.partitionBy("normal_phone"))
-    return normalized.withColumns({"rule_id": rules.phone_rule_id("phone_number"), "spellings": spellings})
-
-
-def tied_latest_leads(leads: DataFrame, rules: RuleBook) -> DataFrame:
-    """The leads of a phone's latest send day with a lender, where that day has more than one."""
-    keys = ["bank_code", "normal_phone"]
-    sent = leads.where("was_sent AND sent_at IS NOT NULL").select(
-        "bank_code",
-        rules.normal_phone("phone_number").alias("normal_phone"),
-        utc_day("sent_at").alias("sent_date"),
-        "lead_id",
-        "score",
-        "bound_code",
-    )
-    return duplicates(stage(latest_per_key(sent, keys, "sent_date").distinct()), keys)
+    return normalized.withColumnRenamed("phone_rule_id", "rule_id").withColumn("spellings", spellings)
 
 
 def identity_clusters(leads: DataFrame, rules: RuleBook) -> DataFrame:
@@ -45,10 +29,10 @@ def identity_clusters(leads: DataFrame, rules: RuleBook) -> DataFrame:
     is searched.
     """
     identities = stage(
-        describe_leads(leads)
+        rules.with_normal_phone(describe_leads(leads))
         .select(
             "lead_id",
-            F.nullif(rules.normal_phone("phone_number"), F.lit("")).alias("phone"),
+            F.nullif("normal_phone", F.lit("")).alias("phone"),
             F.nullif("nid", F.lit("")).alias("nid"),
         )
         .distinct()
@@ -83,12 +67,6 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return phone_spellings(phones, lake.rules)
 
 
-def same_day_lead_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads among which a match by phone can choose only by id, because they were sent on the same day."""
-    lake = Lake(spark, data_dir)
-    return tied_latest_leads(lake["leads"], lake.rules)
-
-
 def borrower_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead, with the person or ring it belongs to and that cluster's leads, phones and national ids."""
     lake = Lake(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_day
 from leadtally.functions.money import VAT_RATE, ratio
 from leadtally.functions.pricing import fee_rate, price_percent
-from leadtally.functions.rules import override, rule
+from leadtally.functions.rules import decode, override, rule
 from leadtally.operators.conform import union_all
 from leadtally.operators.dedup import duplicates
 from leadtally.operators.deliveries import latest_delivery
@@ -29,6 +29,7 @@ from leadtally.sources.lake import Lake
 
 EXCEPTION_CHECKS = ("dup_id", "dup_phone", "dup_nid", "not_our_lead")
 SEEN_BEFORE = "Seen before"
+VERDICT_CODES, UNDECIDED_CODE = {ACCEPTED: 1, REJECTED: 0}, 2
 
 
 def verdict_exceptions(verdicts: DataFrame, classified: DataFrame) -> DataFrame:
@@ -66,11 +67,16 @@ def claim_audit(billable: DataFrame, leads: DataFrame, terms: ChannelTerms = TER
 
 
 def billed_verdicts(verdicts: DataFrame, loans: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
-    """The verdicts on billed leads. A lead that got a loan counts as accepted, whatever the lender said of it."""
+    """The verdicts on billed leads. A lead that got a loan counts as accepted, whatever the lender said of it.
+
+    It is ``overruled`` if the lender had turned it down. Any verdict but the two exact flags is ``undecided``.
+    """
     in_time = loans.where(within_window(terms)).withColumnRenamed("statement_month", "billing_month")
     billed = semi_or(verdicts, in_time, ["billing_month", "lead_id"], F.col("telco") == terms.per_lead_carrier)
     settled = override("qualify_flag", [rule(ACCEPTED, telco=tuple(terms.per_loan_carriers))])
-    return billed.withColumns({"settled_flag": settled, "overruled": ~F.equal_null(settled, "qualify_flag")})
+    code = decode("qualify_flag", VERDICT_CODES, UNDECIDED_CODE)
+    marks = {"verdict_code": code, "overruled": code == VERDICT_CODES[REJECTED], "undecided": code == UNDECIDED_CODE}
+    return billed.drop("submit_data").withColumns({"settled_flag": settled, **marks})
 
 
 def verdict_rates(feedback: DataFrame, leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.operators.conform import to_layout
-from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.periods import Months
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.multichannel import audits, reports
 from leadtally.plans.multichannel.settlement import (
-    classify_leads,
     price_entries,
+    read_judged_leads,
     read_loans,
     read_priced,
     read_verdicts,
@@ -28,7 +28,7 @@ LEDGER_SCHEMA = """
 
 def billing_months(lake: Lake, months: Months = None) -> list[str]:
     """The months asked for, or all that have a statement of verdicts or of loans."""
-    return months_to_settle(months, "statement_month", lake["lead_feedback"], lake["channel_claims"])
+    return lake.statement_months(months, "lead_feedback", "channel_claims")
 
 
 def recon_multichannel(
@@ -37,13 +37,9 @@ def recon_multichannel(
     """Settle the lender's per-lead and per-loan fees, publish the ledger and its reports, and return the ledger."""
     lake = Lake(spark, data_dir)
     months = billing_months(lake, months)
+    readers = [lambda: read_loans(lake, months), lambda: read_verdicts(lake, months, terms)]
     loans, verdicts, classified = run_concurrently(
-        spark,
-        [
-            lambda: read_loans(lake, months),
-            lambda: read_verdicts(lake, months, terms),
-            lambda: stage(classify_leads(lake["leads"], terms)),
-        ],
+        spark, [*readers, lambda: stage(read_judged_leads(lake, months, terms))]
     )
     priced = stage(attach_source(price_entries(loans, verdicts, classified, terms), lake["lead_trails"], lake.rules))
 
@@ -84,8 +80,21 @@ def invoice_lines(
     lake = Lake(spark, data_dir)
     months = billing_months(lake, months)
     rows = stage(reports.invoices(read_priced(lake, months, terms), terms))
-    publish_months({"invoices": Report(rows, order_by=["scheme", "row_no"])}, _folder(spark, out_dir), months)
-    return rows.drop("row_no")
+    publish_months({"invoices": _invoice_files(rows)}, _folder(spark, out_dir), months)
+    return rows.drop("row_no", "entries")
+
+
+def channel_payment_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Months = None, terms: ChannelTerms = TERMS
+) -> DataFrame:
+    """Publish each invoice with its payment request, in figures and in words, and return the requests."""
+    lake = Lake(spark, data_dir)
+    months = billing_months(lake, months)
+    rows = stage(reports.invoices(read_priced(lake, months, terms), terms))
+    requests = reports.payment_requests(rows)
+    outputs = {"invoices": _invoice_files(rows), "payment_requests": Report(requests, split_by="scheme")}
+    publish_months(outputs, _folder(spark, out_dir), months)
+    return requests
 
 
 def carrier_loan_report(
@@ -99,6 +108,10 @@ def carrier_loan_report(
     return rows
 
 
+def _invoice_files(rows: DataFrame) -> Report:
+    return Report(rows.drop("entries"), order_by=["scheme", "row_no"])
+
+
 def _carrier_files(extract: DataFrame) -> Report:
     return Report(extract.drop("basis", "line_id"), "report_date")
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.functions.dates import month_label
-from leadtally.functions.money import MONEY_TOTAL, total, vat, whole_units, with_vat
+from leadtally.functions.money import MONEY_TOTAL, format_money, total, vat, whole_units, with_vat
 from leadtally.functions.pricing import fee_rate, is_passed_through, list_price
 from leadtally.functions.rules import decide, decode
+from leadtally.functions.words import amount_in_words
 from leadtally.operators.conform import to_layout
 from leadtally.operators.statements import statement
 from leadtally.operators.summaries import fee_summary, summarize
@@ -20,7 +21,7 @@ INVOICE_SCHEMES = {"web_ruby": PER_LEAD, "web_onyx": PER_AMOUNT}
 
 INVOICE_SCHEMA = """
     statement_month date, scheme string, row_no int, item string, quantity bigint, unit_price decimal(20,4),
-    loan_amount decimal(38,4), rate decimal(9,6), fee decimal(38,4)
+    loan_amount decimal(38,4), rate decimal(9,6), fee decimal(38,4), entries bigint
 """
 
 
@@ -81,6 +82,7 @@ def invoices(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     """Per month and scheme: one line per score range, then subtotal, VAT and total.
 
     A line's fee is the sum of its ledger rows. The unit price and the rate beside it come from the same price list.
+    Every line carries the number of the invoice's ``entries``.
     """
     invoice = ["statement_month", "scheme"]
     invoiced = priced.withColumn("scheme", decode(route(terms), INVOICE_SCHEMES)).where("scheme IS NOT NULL")
@@ -93,17 +95,35 @@ def invoices(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
         loan_amount=F.when(per_amount, total("loan_amount")),
         rate=F.when(per_amount & is_passed_through(terms.prices), fee_rate("telco_code", terms.rates)),
         fee=total("commission"),
+        entries=F.count("*"),
     ).withColumnRenamed("score_range", "item")
 
     # An invoice has a handful of items. Folding them into one row and out again computes the ledger only once.
     figures = ["quantity", "unit_price", "loan_amount", "rate"]
-    folded = summarize(items, invoice, items=F.collect_list(F.struct("item", *figures, "fee")), subtotal=total("fee"))
+    listed = F.collect_list(F.struct("item", *figures, "fee"))
+    folded = summarize(items, invoice, items=listed, subtotal=total("fee"), entries=F.sum("entries"))
     subtotal = F.col("subtotal")
     closing = {"SUBTOTAL": subtotal, "VAT": vat(subtotal), "TOTAL": subtotal + vat(subtotal)}
     blanks = [F.lit(None).alias(name) for name in figures]
     footers = [F.struct(F.lit(item).alias("item"), *blanks, fee.alias("fee")) for item, fee in closing.items()]
-    rows = folded.select(*invoice, F.posexplode(F.concat(F.sort_array("items"), F.array(*footers))))
-    return to_layout(rows.selectExpr(*invoice, "pos + 1 AS row_no", "col.*"), INVOICE_SCHEMA)
+    rows = folded.select(*invoice, "entries", F.posexplode(F.concat(F.sort_array("items"), F.array(*footers))))
+    return to_layout(rows.selectExpr(*invoice, "entries", "pos + 1 AS row_no", "col.*"), INVOICE_SCHEMA)
+
+
+def payment_requests(invoice_rows: DataFrame) -> DataFrame:
+    """One request per invoice. Its total is rounded to whole units by itself, and stated in figures and in words."""
+
+    def fee_of(item: str) -> Column:
+        return F.max(F.when(F.col("item") == item, F.col("fee")))
+
+    requests = summarize(
+        invoice_rows.withColumn("period_text", F.date_format("statement_month", "MM-yyyy")),
+        ["statement_month", "scheme", "period_text", "entries"],
+        subtotal=fee_of("SUBTOTAL"),
+        vat=fee_of("VAT"),
+        total=F.bround(fee_of("TOTAL")).cast("decimal(38,0)"),
+    )
+    return requests.withColumns({"total_text": format_money("total", 0), "total_words": amount_in_words("total")})
 
 
 def carrier_report(priced: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:

@@ -18,6 +18,7 @@ from leadtally.sources.lake import Lake
 ACCEPTED, REJECTED = "Y", "N"
 BILLABLE = "billable"
 LEAD_OF_MONTH = ("statement_month", "lead_id")
+VERDICT_CELLS = ("qualify_flag", "reason", "submit_data")
 
 # What a classified lead carries for the exception lists and the carrier's report, beyond what prices it.
 AUDIT_COLUMNS = ("phone_number", "nid", "qualified")
@@ -67,7 +68,7 @@ def verdicts_in_reach(feedback: DataFrame, billing_months: DataFrame, terms: Cha
     calendar = billing_months.toDF("billing_month").withColumn("calendar_month", F.trunc("billing_month", "month"))
     in_reach = reaching.join(broadcast_if_small(calendar.distinct()), "calendar_month")
     return in_reach.where(per_loan | (F.col("billing_month") == F.col("statement_month"))).select(
-        "billing_month", "line_id", "statement_month", "months_back", "telco", "lead_id", "qualify_flag", "reason"
+        "billing_month", "line_id", "statement_month", "months_back", "telco", "lead_id", *VERDICT_CELLS
     )
 
 
@@ -75,10 +76,12 @@ def read_verdicts(lake: Lake, months: list[str] | None = None, terms: ChannelTer
     """:func:`verdicts_in_reach` of some or all months that have a statement of either kind."""
     feedback = lake["lead_feedback"]
     statements = feedback.select("statement_month").union(lake["channel_claims"].select("statement_month"))
-    lookback = None if months is None else shift_months(months, *range(-terms.lookback_months, 1))
-    return verdicts_in_reach(
-        in_period(feedback, "statement_month", lookback), in_period(statements, "statement_month", months), terms
-    )
+    return verdicts_in_reach(_looked_back(lake, months, terms), in_period(statements, "statement_month", months), terms)
+
+
+def read_judged_leads(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
+    """:func:`classify_leads` for just the leads that the months' verdicts name. No other lead can be billed."""
+    return classify_leads(present_in(lake["leads"], _looked_back(lake, months, terms), ["lead_id"]), terms)
 
 
 def read_loans(lake: Lake, months: list[str] | None = None) -> DataFrame:
@@ -140,7 +143,7 @@ def price_entries(
 
 def read_priced(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
     """:func:`price_entries` for some or all months."""
-    classified = classify_leads(lake["leads"], terms)
+    classified = read_judged_leads(lake, months, terms)
     return price_entries(read_loans(lake, months), read_verdicts(lake, months, terms), classified, terms)
 
 
@@ -151,7 +154,7 @@ def channel_lead_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack three months of the lender's verdicts behind each billing month, so that late loans find their lead."""
-    return read_verdicts(Lake(spark, data_dir))
+    return read_verdicts(Lake(spark, data_dir)).drop("submit_data")
 
 
 def channel_claim_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,5 +164,10 @@ def channel_claim_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("line_id", "statement_month", "telco", "lead_id", "no_of_days", "fee_non_vat", "status")
 
 
+def _looked_back(lake: Lake, months: list[str] | None, terms: ChannelTerms) -> DataFrame:
+    lookback = None if months is None else shift_months(months, *range(-terms.lookback_months, 1))
+    return in_period(lake["lead_feedback"], "statement_month", lookback)
+
+
 def _by_billing_month(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("statement_month", F.col("billing_month"))

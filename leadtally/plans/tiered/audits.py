@@ -90,8 +90,8 @@ def repeated_contracts(claims: DataFrame) -> DataFrame:
 
 def repeated_products(claims: DataFrame, rules: RuleBook) -> DataFrame:
     """The claims whose phone has another claim for the same type of product on the same statement."""
-    phone = rules.normal_phone("phone_number").alias("normal_phone")
-    lines = claims.select("line_id", "statement_month", phone, "product_type", "contract_no", "fee_gross")
+    columns = ["line_id", "statement_month", "normal_phone", "product_type", "contract_no", "fee_gross"]
+    lines = rules.with_normal_phone(claims).select(*columns)
     return duplicates(lines, ["statement_month", "normal_phone", "product_type"])
 
 

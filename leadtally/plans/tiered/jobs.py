@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import tie_out
 from leadtally.operators.deliveries import is_blank
-from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import total_last
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.tiered import audits, claims
@@ -41,7 +41,7 @@ def ingest_tiered_claims(
 ) -> DataFrame:
     """Load the current sheets into a typed table, quarantine unreadable lines, and return every line's outcome."""
     lake = Lake(spark, data_dir)
-    months = months_to_settle(months, "statement_month", lake["tiered_claims"])
+    months = lake.statement_months(months, "tiered_claims")
     current = claims.read_lines(lake, months)
     conformed = claims.conform_claims(current, terms)
     typed = conformed.select(*claims.CLAIM_COLUMNS)
@@ -61,7 +61,7 @@ def recon_tiered(
 ) -> DataFrame:
     """Settle the lender's loans and cards, publish the ledger with its details and audits, and return the ledger."""
     lake = Lake(spark, data_dir)
-    months = months_to_settle(months, "statement_month", lake["tiered_claims"])
+    months = lake.statement_months(months, "tiered_claims")
     lines = stage(attach_source(read_matched_lines(lake, months, terms), lake["lead_trails"], lake.rules))
     matched = claims.price_claims(lines, terms)
 
@@ -90,7 +90,7 @@ def tiered_statement(
 ) -> DataFrame:
     """Publish and return the printable loan and card statements, which show no names, phones or national ids."""
     lake = Lake(spark, data_dir)
-    months = months_to_settle(months, "statement_month", lake["tiered_claims"])
+    months = lake.statement_months(months, "tiered_claims")
     rows = printed_statements(claims.read_claims(lake, months, terms))
     report = Report(rows, split_by="product_type", order_by=["row_no"])
     publish_months({"statement": report}, _folder(spark, out_dir), months)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.functions.money import format_money, ratio, total, without_vat
+from leadtally.functions.money import format_money, parse_money, ratio, total, without_vat
 from leadtally.operators.statements import statement
 from leadtally.operators.summaries import label_total, summarize, with_total
 from leadtally.plans.tiered.claims import read_claims
 from leadtally.plans.tiered.settlement import read_matched, to_ledger
+from leadtally.plans.tiered.terms import CARD
 from leadtally.sources.lake import Lake
 from leadtally.sources.rule_book import RuleBook
 
@@ -40,6 +41,19 @@ def receiver_summary(matched: DataFrame) -> DataFrame:
     )
 
 
+def cards_by_product(claims: DataFrame) -> DataFrame:
+    """Cards per month and card product. Both fees follow the flat price, so the sheet's own figure is shown too."""
+    written = parse_money(F.trim("introducer_fee"))
+    return summarize(
+        claims.where(F.col("product_type") == CARD),
+        ["statement_month", "product_detail"],
+        cards=F.count("*"),
+        mean_claimed_fee=ratio(total("fee_w_vat"), F.count("fee_w_vat")),
+        mean_fee_gross=ratio(total("fee_gross"), F.count("fee_gross")),
+        mean_written_fee=ratio(total(written), F.count(written)),
+    )
+
+
 def sale_mix(ledger: DataFrame) -> DataFrame:
     """The ledger's claims and fees per month, by kind of sale, channel and product type."""
     keys = ["statement_month", "sale_type", "channel", "product_type"]
@@ -66,8 +80,8 @@ def printed_statements(claims: DataFrame) -> DataFrame:
 def cross_sales(claims: DataFrame, rules: RuleBook) -> DataFrame:
     """Per month, the claims of people who have several. Two such claims make one cross-sale."""
     people = summarize(
-        claims.dropna(subset=["phone_number", "national_id"]),
-        ["statement_month", rules.normal_phone("phone_number").alias("normal_phone"), "national_id"],
+        rules.with_normal_phone(claims.dropna(subset=["phone_number", "national_id"])),
+        ["statement_month", "normal_phone", "national_id"],
         lines=F.count("*"),
     )
     repeated = F.sum(F.when(F.col("lines") > 1, F.col("lines")).otherwise(0))
@@ -92,6 +106,11 @@ def tiered_fee_by_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver_summary(read_matched(Lake(spark, data_dir)))
 
 
+def tiered_cards_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lender's cards per month and card product, with their mean claimed, recomputed and written fee."""
+    return cards_by_product(read_claims(Lake(spark, data_dir)))
+
+
 def tiered_sale_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's ledger is direct sales, cross-sales and claims without a lead, per channel."""
     return sale_mix(to_ledger(read_matched(Lake(spark, data_dir))))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.functions.dates import utc_day, utc_midnight
+from leadtally.functions.dates import SECONDS_PER_DAY, utc_day, utc_midnight
 from leadtally.functions.money import ratio
 from leadtally.functions.rules import decide, override, rule
 from leadtally.operators.conform import to_layout
@@ -32,6 +32,7 @@ CANDIDATE_COLUMNS = (
     "receiver",
     "bank_code",
     "bound_code",
+    "telco_code",
     "logged_sender",
     "effective_score",
     "model_version",
@@ -46,9 +47,10 @@ LEDGER_SCHEMA = """
 def lookback_windows(lines: DataFrame, terms: TieredTerms = TERMS) -> list[Row]:
     """Each statement ``month`` with the ``first_day`` and ``last_day`` of its leads; the calendar bounds this list.
 
-    A window runs from the lookback before the day of the statement's latest delivery to the end of its month.
+    A window runs from the lookback before the day of the statement's latest delivery to the end of its month. Terms
+    without a lookback reach back to their first lead.
     """
-    lookback_start = F.date_sub(utc_day("delivered_at"), terms.lookback_days)
+    lookback_start = F.date_sub(utc_day("delivered_at"), F.lit(terms.lookback_days))
     windows = deliveries_in_force(lines).select(
         F.col("statement_month").alias("month"),
         F.greatest(lookback_start, F.lit(terms.sent_after + timedelta(days=1))).alias("first_day"),
@@ -59,11 +61,10 @@ def lookback_windows(lines: DataFrame, terms: TieredTerms = TERMS) -> list[Row]:
 
 def eligible_leads(leads: DataFrame, first_day: date, last_day: date, terms: TieredTerms = TERMS) -> DataFrame:
     """The described rows of qualified leads that were forwarded to any of the lender's units between two days."""
-    sent = leads.where(
-        F.col("bank_code").startswith(terms.lender)
-        & (F.col("sent_at") >= utc_midnight(first_day))
-        & (F.col("sent_at") < utc_midnight(last_day + timedelta(days=1)))
-    )
+    # The end is counted in seconds, since Python has no day after a placeholder such as 9999-12-31.
+    end = F.timestamp_seconds(F.lit(((last_day - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY))
+    in_time = (F.col("sent_at") >= utc_midnight(first_day)) & (F.col("sent_at") < end)
+    sent = leads.where(F.col("bank_code").startswith(terms.lender) & in_time)
     return describe_leads(sent).where("forwarded AND qualified")
 
 
@@ -83,10 +84,8 @@ def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms:
     windows = lookback_windows(lines, terms)
     first_day = min((window.first_day for window in windows), default=terms.sent_after)
     last_day = max((window.last_day for window in windows), default=terms.sent_after)
-    described = decode_product(eligible_leads(leads, first_day, last_day, terms), terms).select(
-        rules.normal_phone("phone_number").alias("normal_phone"), *CANDIDATE_COLUMNS
-    )
-    eligible = stage(described.distinct())
+    described = decode_product(eligible_leads(leads, first_day, last_day, terms), terms)
+    eligible = stage(rules.with_normal_phone(described).select("normal_phone", *CANDIDATE_COLUMNS).distinct())
 
     standing = (
         summarize(eligible, ["normal_phone"], days=F.sort_array(F.collect_set("sent_date")))
@@ -106,8 +105,7 @@ def read_candidates(lake: Lake, months: list[str] | None = None, terms: TieredTe
 
 def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> DataFrame:
     """Give each claim its lead's columns, or nulls. Phones are normalised on both sides first."""
-    normalized = claims.withColumn("normal_phone", rules.normal_phone("phone_number"))
-    return match_waterfall(normalized, candidates, MATCH_TIERS)
+    return match_waterfall(rules.with_normal_phone(claims), candidates, MATCH_TIERS)
 
 
 def read_matched_lines(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
@@ -136,18 +134,23 @@ def sale_type() -> Column:
     )
 
 
-def to_ledger(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
-    """Lay matched claims out as the ledger. A claim without a lead is billed all the same, under the lender's code."""
+def with_ledger_columns(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
+    """Name matched claims' columns as a ledger does. A claim without a lead is billed under the lender's code."""
     columns = {
         "bank_code": F.coalesce("bank_code", F.lit(terms.lender)),
         "batch_date": F.col("sent_date"),
         "channel": F.coalesce("logged_sender", F.lit("sms")),
         "product_code": override("bound_code", [rule(F.col("score_band"), lead_id=None)]),
         "fee_rate": ratio("commission", "loan_amount"),
-        "loan_amount": override("loan_amount", [rule(0, product_type=CARD)]),
         "sale_type": sale_type(),
     }
-    return to_layout(matched.withColumns(columns), LEDGER_SCHEMA)
+    return matched.withColumns(columns)
+
+
+def to_ledger(matched: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
+    """Lay matched claims out as the lender's ledger, in which a card has no amount."""
+    amount = override("loan_amount", [rule(0, product_type=CARD)])
+    return to_layout(with_ledger_columns(matched, terms).withColumn("loan_amount", amount), LEDGER_SCHEMA)
 
 
 def tiered_candidate_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ class TieredTerms:
 
     lender: str
     sent_after: date
-    lookback_days: int
+    lookback_days: int | None
     offered_products: Sequence[Rule]
     receivers: Sequence[Rule]
     loan_bands: Sequence[str]

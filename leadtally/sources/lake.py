@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from leadtally.errors import InputError
 from leadtally.folders import Folder
 from leadtally.operators.conform import to_layout
+from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.session import run_concurrently
 from leadtally.sources.rule_book import RuleBook
 from leadtally.sources.schemas import SCHEMAS
+from leadtally.sources.stored import Batches
 from leadtally.sources.workbooks import landed_files
 
+HOLD_SCHEMA = "table_name string, sender string, statement_month date"
+
 
 class Lake:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema."""
@@ -29,7 +33,21 @@ class Lake:
     @cached_property
     def rules(self) -> RuleBook:
         """The rule book, read once."""
-        return RuleBook.load(self["rule_book"])
+        return RuleBook(self["rule_book"])
+
+    @property
+    def holds(self) -> Batches:
+        """After each load of workbooks, all the months whose newest delivery was then damaged."""
+        return Batches(self.spark, f"{self.folder}/intake/holds", HOLD_SCHEMA, label="load")
+
+    def statement_months(self, months: Months, *tables: str) -> list[str]:
+        """The months asked for, or all in the given statement tables. Raises :class:`InputError` if one is held."""
+        chosen = months_to_settle(months, "statement_month", *(self[table] for table in tables))
+        if (load := self.holds.last_finished()) is not None:
+            holds = in_period(self.holds.read([load]), "statement_month", None if months is None else chosen)
+            if held := {f"{it.sender} {it.statement_month:%Y-%m}" for it in holds.collect() if it.table_name in tables}:
+                raise InputError(f"held until a sound delivery arrives: {', '.join(sorted(held))}; name other months")
+        return chosen
 
     def files(self, table: str) -> DataFrame:
         """A table of landed files. If there is a plain folder ``<folder>/<table>``, its files are read instead."""

@@ -1,22 +1,19 @@
-"""The hand-kept lists and text rules, turned into column expressions.
+"""The hand-kept lists and text rules.
 
-The rule book is configuration: some hundred rows that do not grow with the data. It is read once and folded into
-``CASE`` and ``IN`` expressions, so applying a rule needs no join.
+Lists, routes and phone prefixes are matched by joins, which are broadcast while the book is short, so no list is too
+long. Only the ordered marketing rules, which no equi-join can match, are read and folded into an expression.
 """
 
-from collections.abc import Iterable
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtally.errors import InputError
-from leadtally.functions import ColumnOrName, as_column
-from leadtally.functions.identities import by_longest_prefix, normalize_phone
-from leadtally.functions.rules import Contains, StartsWith, decode, passes
+from leadtally.functions.rules import Contains, StartsWith, passes
+from leadtally.operators.joins import broadcast_if_small
 
-# A table this long is not a hand-kept list. Refusing it is safer than building expressions from it.
-MAX_RULES = 50_000
+PHONE_PREFIXES = "phone_prefix"
 
 _TESTS_BY_KIND = {"equals": str, "prefix": StartsWith, "contains": Contains}
 
@@ -38,42 +35,47 @@ class TextRule(NamedTuple):
 
 
 class RuleBook:
-    """All rules, in ``rule_id`` order."""
+    """All rules. Where a set has one text twice, the rule with the lower ``rule_id`` counts."""
 
-    def __init__(self, rules: Iterable[TextRule]) -> None:
-        self._rules = sorted(rules, key=lambda rule: rule.rule_id)
-
-    @classmethod
-    def load(cls, table: DataFrame) -> "RuleBook":
-        """Read the rules from their table."""
-        rows = table.select(*TextRule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise InputError(f"the rule book has more than {MAX_RULES} rows")
-        return cls(TextRule(*row) for row in rows)
+    def __init__(self, table: DataFrame) -> None:
+        is_first = F.row_number().over(Window.partitionBy("rule_set", "match_text").orderBy("rule_id")) == 1
+        self._rules = broadcast_if_small(table.select(*TextRule._fields, is_first.alias("is_first")))
 
     def rule_set(self, name: str) -> list[TextRule]:
         """The rules of one set, in order."""
-        return [rule for rule in self._rules if rule.rule_set == name]
-
-    def listed(self, value: ColumnOrName, name: str) -> Column:
-        """Whether a value is on the named list; false for null."""
-        return F.coalesce(as_column(value).isin(list(self._by_text(name))), F.lit(False))
-
-    def outcome_for(self, value: ColumnOrName, name: str) -> Column:
-        """The outcome of the first rule of the named set whose text equals the value, or null."""
-        return decode(value, {text: rule.outcome for text, rule in self._by_text(name).items()}).cast("string")
-
-    def normal_phone(self, phone: ColumnOrName) -> Column:
-        """A phone number with its old or national prefix rewritten to the current one."""
-        return normalize_phone(phone, {old: rule.outcome or "" for old, rule in self._by_text("phone_prefix").items()})
-
-    def phone_rule_id(self, phone: ColumnOrName) -> Column:
-        """The rule that :meth:`normal_phone` applies, or null."""
-        rule_ids = {old: rule.rule_id for old, rule in self._by_text("phone_prefix").items()}
-        return by_longest_prefix(phone, rule_ids).cast("bigint")
-
-    def _by_text(self, name: str) -> dict[str, TextRule]:
-        first_rules: dict[str, TextRule] = {}
-        for rule in self.rule_set(name):
-            first_rules.setdefault(rule.match_text, rule)
-        return first_rules
+        return sorted(TextRule(*row) for row in self._of_set(name).drop("is_first").collect())
+
+    def with_listed(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add a flag called ``name`` that says whether ``column`` is on the list of that name; false for null."""
+        return self._with_rule(rows, F.col(column), name, name).withColumn(name, F.isnotnull(name))
+
+    def with_outcome(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add, as ``name``, the outcome of that set's rule whose text equals ``column``, or null."""
+        return self._with_rule(rows, F.col(column), name, name).withColumn(name, F.col(f"{name}.outcome"))
+
+    def with_normal_phone(self, rows: DataFrame) -> DataFrame:
+        """Add ``normal_phone``: ``phone_number`` with its longest old or national prefix rewritten, once.
+
+        ``phone_rule_id`` names the rule applied. A number that none fits stays as it is.
+        """
+        columns = {f"_prefix_{length}": length for length in self._prefix_lengths}
+        for column, length in columns.items():
+            rows = self._with_rule(rows, F.substring("phone_number", 1, length), PHONE_PREFIXES, column)
+        rule = F.coalesce(*columns)
+        rest = F.substr(F.col("phone_number"), F.length(rule["match_text"]) + 1)
+        normal = F.coalesce(F.concat(F.coalesce(rule["outcome"], F.lit("")), rest), "phone_number")
+        return rows.withColumns({"normal_phone": normal, "phone_rule_id": rule["rule_id"]}).drop(*columns)
+
+    @cached_property
+    def _prefix_lengths(self) -> list[int]:
+        """Longest first. There are no more of them than a phone has digits."""
+        lengths = self._of_set(PHONE_PREFIXES).select(F.length("match_text")).distinct().collect()
+        return sorted((length for (length,) in lengths), reverse=True) or [1]
+
+    def _of_set(self, name: str) -> DataFrame:
+        return self._rules.where(F.col("rule_set") == name)
+
+    def _with_rule(self, rows: DataFrame, value: Column, name: str, column: str) -> DataFrame:
+        rule = F.struct("rule_id", "match_text", "outcome").alias(column)
+        rules = self._of_set(name).where("is_first").select(F.col("match_text").alias("_text"), rule)
+        return rows.withColumn("_text", value).join(rules, "_text", "left").drop("_text")

@@ -62,6 +62,8 @@ SCHEMAS = {
     """,
     # The signature vendor's workbooks, one file per row.
     "vendor_files": "file_name string, landed_at timestamp, file_bytes binary",
+    # The lenders' statement workbooks, one file per row.
+    "lender_files": "file_name string, landed_at timestamp, file_bytes binary",
     # The hand-kept lists and ordered text rules.
     "rule_book": """
         rule_id bigint, rule_set string, field_name string, match_kind string, match_text string, outcome string

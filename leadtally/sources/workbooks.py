@@ -1,41 +1,57 @@
 """Reading an archive of .xlsx workbooks in parallel, whatever their banners and column orders."""
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from io import BytesIO
 from itertools import islice
-from typing import Any
 from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadtally.operators.conform import clean_name
 from leadtally.sources import xlsx
 
-FIRST_SHEET = ""
-
 LOADED, UNREADABLE, NO_SHEET, NO_HEADER = "loaded", "unreadable", "no_sheet", "no_header"
 
 ROWS_PER_BATCH = 10_000
 
 SCANNED_SCHEMA = """
-    file_name string, landed_at timestamp, sheet_name string, status string, problem string, data_rows bigint,
-    row_no int, names array<string>, cells array<string>
+    file_name string, landed_at timestamp, sheet_no int, sheet_name string, status string, problem string,
+    data_rows bigint, row_no int, cells array<string>, numeric array<boolean>, names array<string>, filled array<bigint>
 """
-_ARROW_TYPES = {
-    "sheet_name": pa.string(),
-    "status": pa.string(),
-    "problem": pa.string(),
-    "data_rows": pa.int64(),
-    "row_no": pa.int32(),
-    "names": pa.list_(pa.string()),
-    "cells": pa.list_(pa.string()),
-}
+_ARROW_SCHEMA = pa.schema(
+    {
+        "sheet_no": pa.int32(),
+        "sheet_name": pa.string(),
+        "status": pa.string(),
+        "problem": pa.string(),
+        "data_rows": pa.int64(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+        "numeric": pa.list_(pa.bool_()),
+        "names": pa.list_(pa.string()),
+        "filled": pa.list_(pa.int64()),
+    }
+)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+@dataclass(frozen=True)
+class Sheet:
+    """A sheet that a workbook must have: the first of its ``names`` present or, without names, the first tab.
+
+    The cleaned ``headers`` are the columns to read. The header row is the first that has them all, except those that
+    are ``optional``; the rows above it are banner.
+    """
+
+    headers: Sequence[str]
+    names: Sequence[str] = ()
+    optional: Sequence[str] = ()
+
+
 def as_landed(files: DataFrame) -> DataFrame:
     """Rows of Spark's binary file source as ``file_name``, ``landed_at`` and ``file_bytes``."""
     return files.selectExpr(
@@ -48,15 +64,15 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return as_landed(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
 
 
-def scan_workbooks(files: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
-    """Read sheets of many workbooks. No broken file stops the job, and none is loaded in part.
+def scan_workbooks(files: DataFrame, kind: Column, sheets: Mapping[str, Sequence[Sheet]]) -> DataFrame:
+    """Read from each workbook the ``sheets`` of its ``kind``. No broken file stops the job, and none is loaded in part.
 
-    ``sheets`` maps a sheet's name, or :data:`FIRST_SHEET`, to a cleaned header that marks its header row; the rows
-    above are banner. Each sheet found gives one summary row, with a ``status``, the raw header as its ``cells`` and its
-    number of ``data_rows``. The rows below the header follow with a null ``status``. All carry the cleaned ``names``.
-    A file that is unreadable or has none of the sheets gives just a summary row.
+    Each sheet gives a summary row with a ``status``, its number of ``data_rows``, and per column the raw header in
+    ``cells``, its cleaned ``names`` and how often it is ``filled``. A row below the header has a null ``status``, the
+    ``cells`` under the sheet's headers, the leftmost if one is doubled, and which of them are ``numeric``. A file that
+    is unreadable, or lacks a sheet or a header row, gives just one summary row.
     """
-    spread = _spread_evenly(files.select("file_name", "landed_at", "file_bytes"))
+    spread = _spread_evenly(files.select("file_name", "landed_at", "file_bytes", kind.alias("kind")))
     return spread.mapInArrow(partial(_read_files, sheets=dict(sheets)), SCANNED_SCHEMA)
 
 
@@ -70,52 +86,61 @@ def data_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where("status IS NULL")
 
 
-def cell(name: str) -> Column:
-    """The row's text in the leftmost column with this cleaned header; null if it is empty or missing."""
-    return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+class _IncompleteWorkbook(Exception):
+    """Raised with a status and what is missing."""
 
 
 def _spread_evenly(files: DataFrame) -> DataFrame:
     """A megabyte of workbooks takes seconds to parse, so even a small archive is worth dealing out to every core."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    is_small = files.rdd.getNumPartitions() <= cores
-    return files.repartition(cores, "file_name") if is_small else files.hint("rebalance", "file_name")
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return files.repartition(tasks, "file_name")
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], sheets: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], sheets: Mapping[str, Sequence[Sheet]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        identity = batch.select(["file_name", "landed_at"])
-        records = (
-            (position, record)
-            for position, content in enumerate(batch["file_bytes"])
-            for record in _read_file(content.as_py(), sheets)
-        )
-        while chunk := list(islice(records, ROWS_PER_BATCH)):
-            result = identity.take([position for position, _ in chunk])
-            for name, arrow_type in _ARROW_TYPES.items():
-                result = result.append_column(name, pa.array([record.get(name) for _, record in chunk], arrow_type))
-            yield result
-
-
-def _read_file(content: bytes, sheets: Mapping[str, str]) -> list[dict[str, Any]]:
+        for name, landed_at, content, kind in zip(*batch.columns, strict=True):
+            for rows in _read_file(content.as_py(), sheets[kind.as_py()]):
+                stamped = rows.add_column(0, "landed_at", pa.repeat(landed_at, len(rows)))
+                yield stamped.add_column(0, "file_name", pa.repeat(name, len(rows)))
+
+
+def _read_file(content: bytes, sheets: Sequence[Sheet]) -> list[pa.RecordBatch]:
+    """Rows become Arrow batches as they are read, and wait in that form until the whole file has proved readable."""
     try:
         with ZipFile(BytesIO(content)) as archive:
             book = xlsx.Workbook(archive)
-            records = []
-            for position, name in enumerate(book.sheets):
-                marker = sheets.get(name, sheets.get(FIRST_SHEET) if position == 0 else None)
-                if marker is not None:
-                    records += _read_sheet(name, book.rows(name), marker)
+            return [batch for sheet_no, sheet in enumerate(sheets) for batch in _read_sheet(book, sheet_no, sheet)]
+    except _IncompleteWorkbook as error:
+        status, problem = error.args
     except xlsx.UNREADABLE as error:
-        return [{"status": UNREADABLE, "problem": f"{type(error).__name__}: {error}"}]
-    return records or [{"status": NO_SHEET, "problem": "the workbook has none of the expected sheets"}]
+        status, problem = UNREADABLE, f"{type(error).__name__}: {error}"
+    return [pa.RecordBatch.from_pylist([{"status": status, "problem": problem}], _ARROW_SCHEMA)]
 
 
-def _read_sheet(sheet_name: str, rows: Iterator[tuple[int, list[str | None]]], marker: str) -> list[dict[str, Any]]:
+def _read_sheet(book: xlsx.Workbook, sheet_no: int, sheet: Sheet) -> Iterator[pa.RecordBatch]:
+    name = next((name for name in sheet.names or book.sheets if name in book.sheets), None)
+    if name is None:
+        raise _IncompleteWorkbook(NO_SHEET, f"there is no sheet {' or '.join(sheet.names)}")
+    rows, required = book.rows(name), [header for header in sheet.headers if header not in sheet.optional]
     for header_no, header in rows:
         names = [text and clean_name(text) for text in header]
-        if marker in names:
-            sheet = {"sheet_name": sheet_name, "names": names}
-            data = [{**sheet, "row_no": row_no, "cells": cells} for row_no, cells in rows]
-            return [{**sheet, "status": LOADED, "data_rows": len(data), "row_no": header_no, "cells": header}, *data]
-    return [{"sheet_name": sheet_name, "status": NO_HEADER, "problem": f"no row has the header {marker}"}]
+        if set(required) <= set(names):
+            break
+    else:
+        raise _IncompleteWorkbook(NO_HEADER, f"no row of {name} has the headers {', '.join(required)}")
+
+    places = [names.index(header) if header in names else xlsx.MAX_COLUMNS for header in sheet.headers]
+    origin, filled, count = {"sheet_no": sheet_no, "sheet_name": name}, Counter(), 0
+
+    def record(row_no: int, row: list[str | None]) -> dict[str, object]:
+        filled.update(place for place, text in enumerate(row) if text)
+        cells = [row[place] if place < len(row) else None for place in places]
+        return {**origin, "row_no": row_no, "cells": cells, "numeric": [isinstance(it, xlsx.Number) for it in cells]}
+
+    while records := [record(*row) for row in islice(rows, ROWS_PER_BATCH)]:
+        count += len(records)
+        yield pa.RecordBatch.from_pylist(records, _ARROW_SCHEMA)
+    columns = {"cells": header, "names": names, "filled": [filled[place] for place in range(len(header))]}
+    summary = {**origin, **columns, "status": LOADED, "data_rows": count, "row_no": header_no}
+    yield pa.RecordBatch.from_pylist([summary], _ARROW_SCHEMA)

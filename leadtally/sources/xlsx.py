@@ -29,6 +29,10 @@ _SHARED_STRINGS = "xl/sharedStrings.xml"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
+class Number(str):
+    """The text of a cell that the sheet stores as a number."""
+
+
 class Workbook:
     """An open .xlsx archive. ``sheets`` maps each sheet's name, in tab order, to the part that holds it."""
 
@@ -80,7 +84,7 @@ class Workbook:
         kind = cell.get("t", "n")
         if kind == "s":
             return self._strings[int(stored)]
-        return _number_text(stored) if kind == "n" and not stored.isdigit() else stored
+        return Number(stored if stored.isdigit() else _number_text(stored)) if kind == "n" else stored
 
     def _rich_text(self, item: ElementTree.Element) -> str:
         """Join a text's runs, leaving out phonetic guides, and restore the characters that XML cannot hold."""

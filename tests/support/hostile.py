@@ -42,6 +42,8 @@ ODD_CELLS = {
         '{"id_card_number": 7, "sender": true, "recycled": "true"}',
         '{"id_card_number": "", "recycled": 1, "channel": "sms"}',
         '{"sender": "web"} trailing',
+        '{"sender": "web"}, "x": 1',
+        '{"sender": "web"}}] junk',
         '{"sender": "web"',
         '[{"sender": "web"}]',
         "{'sender': 'web'}",
@@ -74,7 +76,7 @@ def write_hostile_lake(sample_dir: str, folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     tables = {name: read_rows(sample_dir, name) for name in SCHEMAS}
     tables["leads"] = list({lead["lead_id"]: lead for lead in tables["leads"]}.values())
-    for name in sorted(set(tables) - {"vendor_files", "rule_book"}):
+    for name in sorted(set(tables) - {"vendor_files", "lender_files", "rule_book"}):
         for row in tables[name]:
             _damage(row, OWN_KEYS.get(name), tables[name], chance)
 

@@ -58,8 +58,8 @@ def test_leads_are_extracted_with_settings_from_a_file(run, spark, tmp_path):
 
 def test_statement_workbooks_are_loaded_into_a_lake(run, tmp_path):
     (tmp_path / "archive").mkdir()
-    verdicts = workbook({"Leads": [["Mobile2", "Q", "DuplicateData", "Reason", "SubmitData"], [7, "Y"]]})
-    (tmp_path / "archive" / "birch_ruby_2023-06_20230706T000000Z_1.xlsx").write_bytes(verdicts)
+    verdicts = workbook({"Sheet1": [["Mobile2", "Q", "DuplicateData", "Reason", "SubmitData"], [7, "Y"]]})
+    (tmp_path / "archive" / "birch-ruby_2023-06_20230706T000000_1.xlsx").write_bytes(verdicts)
     run("load-statements", tmp_path / "archive", "--out", tmp_path / "lake")
     assert "|lead_feedback|2023-06-01" in run("run", "delivery_register", "--data", tmp_path / "lake")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from leadtally.functions import cells, dates, money
 from leadtally.functions.documents import json_fields, json_flag, json_text, with_json_id
-from leadtally.functions.identities import normalize_phone
 from leadtally.functions.rules import Above, Between, Contains, StartsWith, decide, override, rule
 from leadtally.functions.words import amount_in_words
 from tests.support.tables import frame
@@ -77,6 +76,18 @@ def test_text_that_is_not_one_object_has_no_fields(check):
     check("string", json_fields(X, "a")["a"], {' {"a": 7} ': "7", '{"a": false}': "false", **dict.fromkeys(junk)})
 
 
+def test_no_text_can_extend_or_close_what_it_is_read_in(check):
+    tails = [',"x":1', "}] junk", "]}", ',{"_seal":1}]}', ',{"_seal":null}]} junk', '],"items":[{"a":"y"}', ","]
+    check("string", json_fields(X, "a")["a"], dict.fromkeys(f'{{"a":"x"}}{tail}' for tail in tails))
+
+
+def test_a_number_keeps_its_spelling(check):
+    spellings = {f'{{"b": 0.10, "a" : {it}}}': it for it in ("1.50", "123456789012.0", "1E+3", "-0", "-0.0")}
+    lookalikes = {'{"a": ",\\"a\\":1.50"}': ',"a":1.50', **dict.fromkeys(['{"a": 01.5}', '{"a": 1.5.5}', '{"a": -01}'])}
+    check("string", json_fields(X, "a")["a"], spellings | lookalikes)
+    check("string", json_text(X, "$.a"), spellings)
+
+
 def test_only_true_sets_a_flag(check):
     unset = dict.fromkeys(['{"a": "True"}', '{"a": 1}', '{"a": null}', "{}", None], False)
     check("string", json_flag(json_fields(X, "a")["a"]), {'{"a": true}': True, '{"a": "true"}': True, **unset})
@@ -131,16 +142,20 @@ def test_amounts_in_words(check):
     check("decimal(38,0)", amount_in_words(X), {**spelled, **dict.fromkeys([-1, 10**15, 10**30, None])})
 
 
-def test_longest_phone_prefix_is_replaced_once(check):
-    rewrite = normalize_phone(X, {"0": "999", "015": "9994", "9994": "8", "+": ""})
-    check("string", rewrite, {"021": "99921", "0151": "99941", "+021": "021", " 021": " 021", None: None})
+def test_cells_stored_as_text_must_be_plain(check):
+    cell = (F.col(X), F.lit(False))
+    check("string", cells.cell_id(*cell), {"123.0": 123, " 007 ": 7, "1.5": None, "9" * 19: None, " ": None})
+    check("string", cells.cell_money(*cell), {"0.00025": Decimal("0.0002"), "#REF!": None, "1E3": None, "+1": None})
+    days = {"45078": None, "2023-06-01 23:59:59": date(2023, 6, 1), "2023-06-01x": None}
+    check("string", cells.cell_day(*cell), days)
+    times = {" 2023-06-01": "2023-06-01 00:00:00", "2023-06-01 18:00:00": "2023-06-01 18:00:00", "2023-06-31": None}
+    check("string", dates.utc_text(cells.cell_instant(*cell)), times)
 
 
-def test_spreadsheet_cells(check):
-    text = F.col(X)
-    check("string", cells.cell_id(text), {"123.0": 123, "007": 7, "1.5": None})
-    check("string", cells.cell_money(text), {"449999.99999999994": 450_000, "#REF!": None, "1e30": None})
-    check("string", cells.cell_day(text), {"45078": date(2023, 6, 1), "2023-06-01": date(2023, 6, 1), "June": None})
-    check("string", cells.cell_day(text), {"2958465": date.max, "20230601": None})
-    times = {"45078.75": "2023-06-01 18:00:00", "2023-06-01 18:00:00": "2023-06-01 18:00:00", "2023-06-31": None}
-    check("string", dates.utc_text(cells.cell_instant(text)), times)
+def test_cells_stored_as_numbers_may_be_dates_or_have_exponents(check):
+    cell = (F.col(X), F.lit(True))
+    check("string", cells.cell_money(*cell), {"449999.99999999994": 450_000, "1.25E1": Decimal("12.5"), "1e30": None})
+    check("string", cells.cell_number(*cell), {"9.05E1": 90.5, "1E999": None})
+    days = {"45078": date(2023, 6, 1), "45077.999999": date(2023, 6, 1), "2958465": date.max, "20230601": None}
+    check("string", cells.cell_day(*cell), days)
+    check("string", dates.utc_text(cells.cell_instant(*cell)), {"45078.75": "2023-06-01 18:00:00", "1E300": None})

@@ -1,13 +1,17 @@
 """Properties of the plans that decide whether a job survives a large cluster."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from leadtally.catalog import JOBS
 from leadtally.operators import dedup, joins, matching
 from leadtally.plans.commission.audits import commission_fee_variance
 from leadtally.plans.tiered.settlement import read_matched
 from leadtally.sources.lake import Lake
+from leadtally.sources.schemas import STATEMENT_TABLES
 from tests.support.plans import physical_plan
+from tests.support.tables import read_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -60,3 +64,21 @@ def test_json_is_not_read_unless_a_field_is_needed(spark, sample_dir):
     assert "EqualTo(bank_code,alder)" in plan
     assert "other:string" not in plan
     assert "from_json" not in plan
+
+
+@pytest.mark.parametrize("job", ["recon_commission", "recon_multichannel"])
+def test_unrelated_old_leads_do_not_grow_what_one_month_stages(spark, data_root, make_lake, monkeypatch, job):
+    tables = {name: read_rows(str(data_root / "sf0.001"), name) for name in ("leads", *STATEMENT_TABLES)}
+    old = {"phone_number": "nobody's", "sent_at": "2021-01-01", "was_sent": True}
+    history = [{**old, "lead_id": -n, "bank_code": ("alder", "birch")[n % 2]} for n in range(1, 500)]
+    staged, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write_parquet(writer, path)
+        staged[-1] += spark.read.parquet(path).count()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    for leads in (tables["leads"], tables["leads"] + history):
+        staged.append(0)
+        JOBS[job](spark, make_lake(**tables | {"leads": leads}), months="2023-06")
+    assert 0 < staged[0] == staged[1]

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.scratch import scratch_folder, stage
-from leadtally.sources import rule_book, stored
+from leadtally.sources import stored
+from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_csv, scan_months
+from leadtally.sources.rule_book import RuleBook
 from leadtally.sources.stored import Batches, UpsertTable, append_history
+from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_table, csv_lines, data_files, frame, values
 
 LINES = "statement_month date, route string, id int"
@@ -83,7 +86,7 @@ def test_history_ignores_and_redoes_a_half_written_load(spark, tmp_path, configu
     assert data_files(tmp_path / "history" / "load=1") == first_load
 
 
-@pytest.mark.parametrize(("always_rewrite_bytes", "snapshots"), [(10**6, 5), (0, 3)])
+@pytest.mark.parametrize(("always_rewrite_bytes", "snapshots"), [(10**6, [3, 4]), (0, [2, 4])])
 def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, always_rewrite_bytes, snapshots):
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
@@ -96,7 +99,7 @@ def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, alway
     assert table.read().isEmpty()
     assert [merge(number) for number in (0, 1, 1, 2, 2, 3, 4)] == [True, True, False, True, False, True, True]
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
-    assert len(list(tmp_path.glob("snapshots/batch=*"))) == snapshots
+    assert sorted(int(path.name[-1]) for path in tmp_path.glob("snapshots/batch=*")) == snapshots
     with pytest.raises(InputError, match="checkpoint does not belong"):
         merge(0)
 
@@ -106,11 +109,16 @@ def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, alway
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
 
 
-def test_staged_tables_lie_in_the_shared_folder(spark):
+def test_staged_tables_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     staged = stage(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert values(staged, "id") == [0, 1, 2]
-    assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
+    assert all(str(tmp_path) in path for path in staged.inputFiles())
+
+
+def test_a_local_session_is_left_as_it_was(spark):
+    assert stage(spark.range(3)).count() == 3
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -134,7 +142,29 @@ def test_schema_check_names_every_problem(spark, tmp_path):
         assert problem in str(error.value)
 
 
-def test_oversized_rule_book_is_refused_not_cut(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(rule_book, "MAX_RULES", 10)
-    with pytest.raises(InputError, match="more than 10"):
-        rule_book.RuleBook.load(Lake(spark, sample_dir)["rule_book"])
+def test_a_run_retires_only_its_own_snapshots(spark, tmp_path):
+    for merges in (1, 4):
+        table = UpsertTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+        for _ in range(merges):
+            table.merge(spark.range(1))
+    assert sorted(path.name for path in tmp_path.glob("snapshots/*")) == ["batch=1", "batch=4", "batch=5"]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark):
+    table = BucketedTable(spark.range(2000), "id", rows_per_bucket=100)
+    near = table.around(spark.range(7, 9))
+    assert {7, 8} <= set(values(near, "id")) and near.count() < 400
+    assert "PartitionFilters: [bucket" in physical_plan(near)
+
+
+@pytest.mark.parametrize("further_rules", [0, 60_000])
+def test_a_rule_book_of_any_length_applies_its_first_and_longest_rules(spark, further_rules):
+    prefixes = [("0", "999"), ("015", "9994"), ("9994", "8"), ("+", None), ("0", "ignored")]
+    rules = [(n, "phone_prefix", "phone_number", "prefix", *prefix) for n, prefix in enumerate(prefixes)]
+    jobs = spark.range(further_rules + 1).selectExpr("id + 10", "'barred_job'", "''", "'equals'", "string(id)", "NULL")
+    book = RuleBook(frame(spark, "rule_book", rules).union(jobs))
+
+    expected = {" 021": " 021", "+021": "021", "0": "999", "0151": "99941", "021": "99921", None: None}
+    phones = frame(spark, "phone_number string", [(phone,) for phone in expected])
+    assert dict(values(book.with_normal_phone(phones), "phone_number", "normal_phone")) == expected
+    assert values(book.with_listed(phones, "phone_number", "barred_job").where("barred_job"), "phone_number") == ["0"]

@@ -1,16 +1,8 @@
-"""Loading the vendor's and the lenders' workbooks. The broken files are made up for the tests."""
-
-from datetime import date
-from decimal import Decimal
+"""Loading the vendor's workbooks. The broken files are made up for the tests."""
 
 import pytest
 
-from leadtally.errors import InputError
-from leadtally.functions.dates import utc_text
 from leadtally.plans.esign.vendor import ingest_vendor_workbooks, workbook_column_profile
-from leadtally.plans.intake.workbooks import load_statement_archive
-from leadtally.sources.lake import Lake
-from leadtally.sources.workbooks import landed_files
 from tests.support.tables import csv_lines, values
 from tests.support.workbooks import workbook
 
@@ -90,52 +82,3 @@ def test_profile_lists_named_columns_that_hold_something(spark, vendor_lake):
         ("esign_2023-06_1.xlsx", 5, "Phone Number", "phone_number", 1, 3),
         ("esign_2023-07_2.xlsx", 1, "Phone Number", "phone_number", 3, 3),
     ]
-
-
-def test_lender_archive_becomes_the_four_statement_tables(spark, tmp_path):
-    commission = ["Lead ID", "Ngày gửi data", "Số hợp đồng", "Mã sản phẩm", "DoanhSố", "HoaHồng", "Ngày GN", "Địa chỉ"]
-    loans = ["Lead_ID", "PHONE", "No of days", "LoanAmount", "Disburse date", "Fee non VAT", "Fee VAT"]
-    tiered = ["APP_ID_C", "Product detail", "Phone number", "Customer name", "National ID", "Score band", "Dist date"]
-    archive = {
-        "alder_2023-06_20230705T031500Z_1.xlsx": {
-            "Statement": [["Banner"], commission, [7, 45078, "001", "LG37", 1000.5, 50], ["n/a"], [8]]
-        },
-        "birch_jade_2023-06_20230706T000000Z_1.xlsx": {
-            "Leads": [["Q", "Mobile2", "DuplicateData", "Reason", "SubmitData"], ["Y", "9.0"]],
-            "Disbursed": [[], [None, None, *loans], [None, None, 9, "012", 90.5, 100, 45078.25]],
-        },
-        "cedar_2023-06_20230707T000000Z_1.xlsx": {
-            "Loans": [[*tiered, "Introducer fee"], ["lacks its amount column"]],
-            "Cards": [[*tiered, "Introducer fee", "Card limit"], ["C1", *[None] * 7, "#REF!"]],
-        },
-        "cedar_2023-07_20230807T000000Z_1.xlsx": {"Other": [["APP_ID_C"], ["C2"]]},
-        "birch_2023-06_20230706T000000Z_1.xlsx": {"Leads": [["Mobile2"], ["names no carrier"]]},
-    }
-    (tmp_path / "archive").mkdir()
-    for name, sheets in archive.items():
-        (tmp_path / "archive" / name).write_bytes(workbook(sheets))
-
-    lake = load_statement_archive(landed_files(spark, str(tmp_path / "archive")), str(tmp_path / "lake"))
-
-    claims = lake["commission_claims"].withColumn("at", utc_text("delivered_at"))
-    assert values(claims, "line_id", "statement_month", "at", "lead_id", "sent_date", "contract_no", "loan_amount") == [
-        (1, date(2023, 6, 1), "2023-07-05 03:15:00", 7, date(2023, 6, 1), "001", Decimal("1000.5")),
-        (2, date(2023, 6, 1), "2023-07-05 03:15:00", 8, None, None, None),
-    ]
-    assert values(lake["lead_feedback"], "telco", "lead_id", "qualify_flag") == [("jade", 9, "Y")]
-    paid_out = lake["channel_claims"].withColumn("at", utc_text("disburse_date"))
-    assert values(paid_out, "phone_number", "no_of_days", "at") == [("012", 90.5, "2023-06-01 06:00:00")]
-    assert values(lake["tiered_claims"], "sheet", "app_id_c", "card_limit") == [("card", "C1", "#REF!")]
-
-    def set_aside(name):
-        return spark.read.csv(str(tmp_path / "lake" / "intake" / name), header=True)
-
-    assert values(set_aside("rejected_lines"), "row_no", "unreadable") == [("4", "lead_id")]
-    assert values(set_aside("rejected_sheets"), "status") == ["missing_columns", "no_sheet"]
-    assert values(set_aside("ignored_files"), "file_name") == ["birch_2023-06_20230706T000000Z_1.xlsx"]
-
-
-def test_existing_statement_tables_are_never_replaced(spark, make_lake):
-    lake = make_lake()
-    with pytest.raises(InputError, match="already holds"):
-        load_statement_archive(Lake(spark, lake)["vendor_files"], lake)
