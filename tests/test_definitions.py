@@ -1,5 +1,6 @@
 """Every query against its SQL definition, on the sample tables, on a damaged copy and on empty tables."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrameWriter
 
 from leadtally.catalog import JOBS
 from leadtally.definitions import definition, definition_files
@@ -17,24 +19,35 @@ DEFINED = [name for name in JOBS if name in definition_files()]
 
 
 class Outcome(NamedTuple):
-    plan: str
+    plans: list[str]
     table: pa.Table
 
 
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected cases side by side, since one small query keeps few cores busy."""
+    """Start the selected cases side by side, since one small query keeps few cores busy.
+
+    The plan of every table that a case stores on its way is kept, besides that of its result.
+    """
+    stored_plans, write_parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        stored_plans[spark.sparkContext.getLocalProperty("case")].append(physical_plan(writer._df))
+        write_parquet(writer, *arguments, **options)
 
     @inheritable_thread_target(spark)
     def run(name: str, data_dir: str) -> Outcome:
+        spark.sparkContext.setLocalProperty("case", name + data_dir)
         result = JOBS[name](spark, data_dir)
-        return Outcome(physical_plan(result), result.toArrow())
+        return Outcome([*stored_plans[name + data_dir], physical_plan(result)], result.toArrow())
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir", "empty_dir"])
@@ -53,6 +66,6 @@ def test_query_without_a_definition_finds_nothing_in_nothing(results, name, tabl
 
 @pytest.mark.parametrize("tables", ["sample_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_no_result_pairs_all_rows_or_funnels_them_through_one_task(results, name, tables):
+def test_no_step_pairs_all_rows_or_funnels_them_through_one_task(results, name, tables):
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"):
-        assert step not in results[name, tables].result().plan
+        assert not any(step in plan for plan in results[name, tables].result().plans)

@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from leadtally.definitions import definition
 from leadtally.operators.conform import to_layout
 from leadtally.plans.forecasts.activation import card_activation_model
 from leadtally.plans.forecasts.classifier import forecast, new_version
-from leadtally.plans.forecasts.conversion import lead_conversion_model, score_conversion_curve
+from leadtally.plans.forecasts.conversion import lead_conversion_model, lead_outcomes, score_conversion_curve
 from leadtally.plans.intake.checks import approx_claim_quantiles
 from leadtally.plans.leads.identities import borrower_identity_clusters
 from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities, frequent_identities
+from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import SCHEMAS
 from tests.support.brute_force import components, rising_fit, roc_auc
 from tests.support.tables import JUNE, frame, read_rows, run_sql, values, write_lake
@@ -171,7 +173,9 @@ def test_conversion_curve_is_the_closest_rising_one(spark, request, tables):
 def test_conversion_model_ranks_later_leads(spark, large_dir, tmp_path):
     scored = values(lead_conversion_model(spark, large_dir, str(tmp_path)), "converted", "probability")
     assert roc_auc(scored) >= 0.73
-    assert abs(sum(probability - converted for converted, probability in scored)) / len(scored) <= 0.05
+    earlier = lead_outcomes(Lake(spark, large_dir), ["alder"]).where("sent_at < TIMESTAMP '2023-05-01 00:00:00Z'")
+    share_learned_from = fmean(values(earlier, "converted"))
+    assert fmean(probability for _, probability in scored) == pytest.approx(share_learned_from, abs=0.05)
     reported = spark.read.csv(str(tmp_path / "models/lead_conversion/version=1/quality"), header=True).first()
     assert float(reported.roc_auc) == pytest.approx(roc_auc(scored), abs=1e-3)
 
