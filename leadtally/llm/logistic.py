@@ -1,18 +1,22 @@
-"""Logistic regression on sets of numbered features, reduced to weights that a plain column expression applies."""
+"""Logistic regression on sets of numbered features, reduced to weights that a plain column expression applies.
 
+Spark extracts the features, and a bounded number of examples is then fitted where the application runs. For so few, an
+optimiser that starts a Spark job per step spends nearly all its time waiting.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import log
+from itertools import chain
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.llm.frames import constant_array
-from leadtally.scratch import stage
 
-MAX_ITERATIONS = 40
-EXAMPLES_PER_TASK = 100_000
+MAX_EXAMPLES = 50_000
+NEWTON_STEPS = 50
+CONJUGATE_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -29,25 +33,57 @@ class LinearModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_logistic(examples: DataFrame, n_features: int, penalty: float) -> LinearModel:
+def fit_logistic(examples: DataFrame, n_features: int, penalty: float, max_examples: int = MAX_EXAMPLES) -> LinearModel:
     """Fit ``label``, a probability, from ``features``, distinct numbers below ``n_features``.
 
-    ``penalty`` is the precision of a Gaussian prior on each weight. Without any feature, or with only one class, the
-    model is the smoothed share of positives, which leans to 0.
+    Equal examples are merged, and at most ``max_examples`` different ones are used, picked by hash. ``penalty`` is the
+    precision of a Gaussian prior on each weight. One made-up example without features, leaning to 0, keeps the model
+    defined when a class is missing.
     """
-    outcomes = F.expr("array(struct(0 AS label, 1 - label AS weight), struct(1 AS label, label AS weight))")
-    split = examples.select(F.col("features").cast("array<string>").alias("names"), F.inline(outcomes))
-    merged = stage(split.where("weight > 0").groupBy("names", "label").agg(F.sum("weight").alias("weight")))
-    rows, total, positive, widest = merged.selectExpr(
-        "count(*)", "nvl(sum(weight), 0)", "nvl(sum(weight * label), 0)", "max(size(names))"
-    ).first()
-    if not widest or not 0 < positive < total:
-        return LinearModel(log((positive + 0.5) / (total - positive + 1)), (0.0,) * n_features)
-
-    vectorizer = CountVectorizer(inputCol="names", outputCol="features", vocabSize=n_features).fit(merged)
-    learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS
-    )
-    fitted = learner.fit(vectorizer.transform(merged).repartition(rows // EXAMPLES_PER_TASK + 1))
-    weight_of = dict(zip(map(int, vectorizer.vocabulary), fitted.coefficients.toArray().round(4).tolist()))
-    return LinearModel(round(fitted.intercept, 4), tuple(weight_of.get(feature, 0.0) for feature in range(n_features)))
+    merged = examples.groupBy("features", "label").count()
+    features, labels, counts = zip(([], 0.25, 1), *merged.orderBy(F.xxhash64("features"), "label").take(max_examples))
+    labels, counts = np.array(labels, float), np.array(counts, float)
+
+    # The intercept is one more feature, which every example has and which is not penalised.
+    rows = np.repeat(np.arange(len(labels)), [len(it) + 1 for it in features])
+    used, columns = np.unique(np.fromiter(chain(*([*it, n_features] for it in features)), int), return_inverse=True)
+    precision = np.where(used < n_features, penalty, 0.0)
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[columns])
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, (counts * values)[rows])
+
+    def loss(weights: np.ndarray) -> float:
+        margin = margins(weights)
+        return (counts * (np.logaddexp(0, margin) - labels * margin)).sum() + (precision * weights**2).sum() / 2
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chance = np.exp(-np.logaddexp(0, -margins(weights)))
+        gradient = per_feature(chance - labels) + precision * weights
+        return _solve(lambda it: per_feature(chance * (1 - chance) * margins(it)) + precision * it, -gradient)
+
+    weights = np.zeros(n_features + 1)
+    for _ in range(NEWTON_STEPS):
+        before, step = loss(weights[used]), newton_step(weights[used])
+        while loss(weights[used] + step) > before:
+            step /= 2
+        weights[used] += step
+        if before - loss(weights[used]) < 1e-6:
+            break
+    *rounded, intercept = weights.round(4).tolist()
+    return LinearModel(intercept, tuple(rounded))
+
+
+def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system roughly, by conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    for _ in range(CONJUGATE_STEPS):
+        if (size := (residual**2).sum()) <= 1e-6 * (target**2).sum():
+            break
+        bent = times_matrix(direction)
+        stride = size / (direction * bent).sum()
+        solution, residual = solution + stride * direction, residual - stride * bent
+        direction = residual + (residual**2).sum() / size * direction
+    return solution

@@ -10,17 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.llm.label_model import LabelModel, fit_label_model
-from leadtally.llm.logistic import LinearModel, fit_logistic
+from leadtally.llm.logistic import MAX_EXAMPLES, LinearModel, fit_logistic
 from leadtally.llm.terms import known_terms, telling_terms
 from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from leadtally.scratch import stage
 
 THRESHOLD = 0.5
-MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
 MIN_EVIDENCE = 7.0
 COUNTED_TIMES = 3
@@ -55,22 +55,22 @@ def fit_toxicity(
     nothing to learn from, every text scores below the threshold.
     """
     merged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
-    known = _bounded(merged.where("label IN (0, 1)"), max_examples)
+    known, known_share = _sample(merged.where("label IN (0, 1)"), max_examples)
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
-    mined = telling_terms(texts.where("label IS NOT NULL"), _positive_share(known), MIN_EVIDENCE, MAX_TERMS)
+    mined = telling_terms(texts.where("label IS NOT NULL"), known_share, MIN_EVIDENCE, MAX_TERMS)
     voters = voters.with_mined_lexicons(mined)
 
     content = F.xxhash64("text").alias("content")
     ballots = stage(texts.select("doc_id", content, "label", voters.votes("text").alias("votes")))
     label_model, posteriors = _posterior_labels(ballots, len(voters.names))
     labelled = ballots.join(posteriors, "votes").selectExpr("doc_id", "content", "nvl(label, posterior) AS label")
-    chosen = _bounded(labelled.distinct(), max_examples)
+    chosen, chosen_share = _sample(labelled.distinct(), max_examples)
     examples = docs.select("doc_id", "text", content).join(chosen, ["doc_id", "content"])
 
-    found = telling_terms(examples, _positive_share(chosen), MIN_EVIDENCE, MAX_TERMS)
+    found = telling_terms(examples, chosen_share, MIN_EVIDENCE, MAX_TERMS)
     terms = sorted({*found, *(term for lexicon in voters.lexicons.values() for term in lexicon)})
     described = examples.select(_features("text", terms).alias("features"), "label")
-    classifier = fit_logistic(described, COUNTED_TIMES * len(terms), PENALTY)
+    classifier = fit_logistic(described, COUNTED_TIMES * len(terms), PENALTY, max_examples)
     return ToxicityModel(terms, classifier, voters, label_model)
 
 
@@ -89,13 +89,10 @@ def _features(text: Column | str, terms: list[str]) -> Column:
     return F.flatten(F.transform(known_terms(text, terms), occurrences))
 
 
-def _bounded(rows: DataFrame, limit: int) -> DataFrame:
-    shuffled = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns)
-    return F.broadcast(stage(shuffled.limit(limit)))
-
-
-def _positive_share(rows: DataFrame) -> float:
-    return rows.agg(F.avg("label")).first()[0] or 0.0
+def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """At most ``limit`` labelled ids, marked for broadcast so that no text is shuffled, and their mean label."""
+    sample = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(sample)), pc.mean(sample["label"]).as_py() or 0.0
 
 
 def _posterior_labels(ballots: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.llm.logistic import LinearModel, fit_logistic
+from leadtally.llm.logistic import MAX_EXAMPLES, LinearModel, fit_logistic
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_LENGTHS = (3, 4, 5)
@@ -22,11 +22,11 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def fit_url_model(examples: DataFrame) -> LinearModel:
-    """Learn from a table of ``url`` and ``unwanted`` (0 or 1). Rows without a label are ignored."""
+def fit_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> LinearModel:
+    """Learn from at most ``max_examples`` different rows of ``url`` and ``unwanted`` (0 or 1; null is ignored)."""
     parsed = examples.where("unwanted IS NOT NULL").withColumns(_parts(F.col("url")))
     described = parsed.select(_features().alias("features"), F.col("unwanted").alias("label"))
-    return fit_logistic(described, BUCKETS, PENALTY)
+    return fit_logistic(described, BUCKETS, PENALTY, max_examples)
 
 
 def judge_urls(
