@@ -31,8 +31,8 @@ def known_terms(text: Column | str, vocabulary: Sequence[str]) -> Column:
     return batches.chunked_udf(find, "array<struct<term: int, times: int>>")(text)
 
 
-def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> dict[str, float]:
-    """The terms whose documents are mostly positive, with their evidence: at most ``limit``, strongest first.
+def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> list[str]:
+    """The terms whose documents are mostly positive: at most ``limit``, with the strongest evidence first.
 
     ``examples`` has a ``text`` and a ``label`` from 0 to 1. Evidence is the log-likelihood ratio, in nats, of a term's
     own share of positives against ``base_rate``.
@@ -50,7 +50,37 @@ def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, li
     evidence = F.round(surprise(positive, base_rate) + surprise(docs - positive, 1 - base_rate), 3)
     mostly_positive = positive > docs * (1 + base_rate) / 2
     ranked = counted.groupBy("term").agg(F.when(mostly_positive, evidence).alias("evidence"))
-    return dict(ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").take(limit))
+    strongest = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
+    return [term for term, _ in strongest.take(limit)]
+
+
+def mine_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> dict[str, bool]:
+    """The :func:`telling_terms` of a bounded set of 0/1 examples, and whether each is needed to explain them.
+
+    Every rare word of a positive text that was copied often looks telling. So the strongest term is taken, its positive
+    texts are struck, and the others' evidence is weighed again. Words and stems each cover the positives by themselves.
+    """
+    terms = list(telling_terms(examples, base_rate, min_evidence, limit))
+    if not terms:
+        return {}
+    held = examples.select(known_terms("text", terms)["term"].alias("terms"), "label").toArrow()
+    doc, term = pc.list_parent_indices(held["terms"]).to_numpy(), pc.list_flatten(held["terms"]).to_numpy()
+    is_positive, is_stem = held["label"].to_numpy() == 1, np.array([it.endswith("*") for it in terms])
+    negatives = np.bincount(term, ~is_positive[doc], len(terms))
+
+    needed = dict.fromkeys(terms, False)
+    for of_kind in (is_stem, ~is_stem):
+        uncovered = is_positive.copy()
+        while True:
+            counts = np.stack([negatives, np.bincount(term, uncovered[doc], len(terms))]) + 1e-9
+            shares = counts / counts.sum(axis=0)
+            evidence = (counts * np.log(shares / [[1 - base_rate], [base_rate]])).sum(axis=0)
+            evidence *= of_kind & (shares[1] > (1 + base_rate) / 2)
+            if evidence.max() < min_evidence:
+                break
+            needed[terms[evidence.argmax()]] = True
+            uncovered[doc[term == evidence.argmax()]] = False
+    return needed
 
 
 def _document_terms(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadtally.llm.label_model import LabelModel, fit_label_model
 from leadtally.llm.logistic import MAX_EXAMPLES, LinearModel, fit_logistic
-from leadtally.llm.terms import known_terms, telling_terms
+from leadtally.llm.terms import known_terms, mine_terms, telling_terms
 from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from leadtally.scratch import stage
 
@@ -57,7 +57,7 @@ def fit_toxicity(
     merged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
     known, known_share = _sample(merged.where("label IN (0, 1)"), max_examples)
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
-    mined = telling_terms(texts.where("label IS NOT NULL"), known_share, MIN_EVIDENCE, MAX_TERMS)
+    mined = mine_terms(texts.where("label IS NOT NULL"), known_share, MIN_EVIDENCE, MAX_TERMS)
     voters = voters.with_mined_lexicons(mined)
 
     content = F.xxhash64("text").alias("content")

@@ -35,7 +35,6 @@ PATTERNS = {
 # This bounds the table of vote patterns, whatever the corpus.
 MAX_VOTERS = 18
 
-STRONG_EVIDENCE = 15.0
 STRONG_LEXICONS = 3
 
 
@@ -55,13 +54,13 @@ class Voters:
         """The voters in the order of their bits."""
         return [*self.lexicons, *self.patterns]
 
-    def with_mined_lexicons(self, evidence: Mapping[str, float]) -> "Voters":
+    def with_mined_lexicons(self, needed: Mapping[str, bool]) -> "Voters":
         """Add lexicons of terms found in labelled texts, apart by kind and strength so that each is judged alone."""
         mined = defaultdict(list)
-        for term, nats in evidence.items():
+        for term, is_strong in needed.items():
             family = crc32(term[: STEM_LENGTHS[0]].encode()) % STRONG_LEXICONS
             kind = "stems" if term.endswith("*") else "words"
-            mined[f"strong_{kind}_{family}" if nats >= STRONG_EVIDENCE else f"weak_{kind}"].append(term)
+            mined[f"strong_{kind}_{family}" if is_strong else f"weak_{kind}"].append(term)
         return Voters({**self.lexicons, **mined}, self.patterns)
 
     def votes(self, text: Column | str) -> Column:

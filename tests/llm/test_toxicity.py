@@ -7,6 +7,7 @@ import pytest
 
 from leadtally.llm import jobs
 from leadtally.llm.label_model import fit_label_model
+from leadtally.llm.terms import mine_terms
 from leadtally.llm.toxicity import drop_toxic, fit_toxicity
 from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
@@ -63,6 +64,13 @@ def test_labels_teach_a_new_language_and_odd_rows_do_no_harm(spark):
     assert set(values(docs, "doc_id")) - set(values(kept, "doc_id")) == {*range(0, 300, 5), 400}
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_needed(spark):
+    texts = [(f"{prose(30, n)} grobnak", 1) for n in range(20)] + [(prose(30, n), 0) for n in range(20, 400)]
+    examples = frame(spark, "text string, label double", texts + [("harmless bystander grobnak", 1)] * 50)
+    mined = mine_terms(examples, 70 / 450, 7.0, 100)
+    assert "bystander" in mined and {term for term, needed in mined.items() if needed} == {"grobn*", "grobnak"}
+
+
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert all(0 < score < 0.5 for score in scores(spark, model, [None, "", "idiot"]))
