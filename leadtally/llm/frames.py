@@ -32,12 +32,16 @@ def count_at_most(ascending: Column, value: Column) -> Column:
     return F.aggregate(powers, F.lit(0), try_step)
 
 
-def staged_keys(keys: DataFrame) -> DataFrame:
-    """Store a table of short keys, and mark it for broadcast only if its counted rows are few enough."""
-    stored = stage(keys)
+def sized_keys(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of short keys for broadcast only if its counted rows are few enough; else it is shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
+def staged_keys(keys: DataFrame) -> DataFrame:
+    """Store a table of short keys, and apply :func:`sized_keys`."""
+    return sized_keys(stage(keys))
+
+
 def row_key(docs: DataFrame, *content: str) -> Column:
     """What identifies a row in a join: its id and a hash of its content. Null ids match, and repeated ids differ."""
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(*(docs[name] for name in content)).alias("content"))

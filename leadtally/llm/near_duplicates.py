@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.llm.collisions import link_tile
-from leadtally.llm.frames import staged_keys
+from leadtally.llm.frames import sized_keys, staged_keys
 from leadtally.llm.shingles import minhash_sketch, shingle_set
 from leadtally.operators.graph import connected_components, relabel
-from leadtally.operators.joins import lookup
+from leadtally.operators.joins import broadcast_if_small, lookup
 from leadtally.scratch import stage
 
 
@@ -70,18 +70,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = staged_keys(_later_copies(linkable))
-    members = _colliding_documents(docs, linkable.join(copies, "row", "left_anti"), similarity)
-    gathered = _meet_leaders(members, similarity)
-    merged = connected_components(_meet_other_groups(members, gathered, similarity))
+    members = _colliding_documents(linkable.join(copies, "row", "left_anti"), similarity)
+    seated = stage(_with_full_sets(_seat_with_leaders(members, similarity), members, docs, similarity))
+    gathered = stage(_meet_leaders(seated, similarity))
+    merged = connected_components(_meet_other_groups(seated, gathered, similarity))
 
     placed = sketches.select("doc_id", "n_shingles", F.col("row").alias("component"))
-    for labels in (copies, gathered.select("row", "component"), merged):
+    for labels in (copies, sized_keys(gathered.select("row", "component")), sized_keys(merged)):
         placed = relabel(placed, "component", labels)
-    placed = stage(placed)
     groups = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
     component_id = F.coalesce("smallest", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
-    grouped = lookup(placed, groups.where("size > 1"), ["component"])
+    grouped = lookup(placed, staged_keys(groups.where("size > 1").drop("size")), ["component"])
     return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
@@ -102,8 +102,8 @@ def _later_copies(sketches: DataFrame) -> DataFrame:
     return copied.where("row != first_row").select("row", "first_row")
 
 
-def _colliding_documents(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share enough lists to matter, with those ``postings``, shortest first, and their full sets."""
+def _colliding_documents(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share enough lists to matter, with those ``postings``, shortest first."""
     posted = sketches.select("row", F.explode("signature").alias("posting"))
     lengths = posted.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     sharing = (
@@ -114,88 +114,105 @@ def _colliding_documents(docs: DataFrame, sketches: DataFrame, similarity: Simil
     )
     centrality = F.aggregate("lists.length", F.lit(0.0), lambda total, length: total + F.log(length))
     described = sharing.select("row", F.col("lists.posting").alias("postings"), centrality.alias("centrality"))
-    members = stage(described.join(sketches.drop("signature"), "row"))
-
-    texts = docs.select("doc_id", "text").join(staged_keys(members.select("doc_id")), "doc_id", "left_semi")
-    # Behind a generator the sets are computed once. The join's test for null keys would otherwise compute them again.
-    sets = texts.select(F.inline(F.array(shingle_set("text", similarity.shingle_words))))
-    load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
-    # As a decimal, loads add up to the same number of blocks in whatever order a retried task meets them.
-    weighed = members.withColumn("load", load.cast("decimal(18, 9)"))
-    return stage(weighed.join(sets.dropDuplicates(["set_digest"]), "set_digest"))
+    load = F.greatest("n_shingles", F.lit(similarity.block_shingles // similarity.block_docs))
+    return stage(described.join(sketches.drop("signature"), "row").withColumn("load", load))
 
 
-def _meet_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each document within a block of its leader's followers. Adds its ``leader``, ``home`` and ``component``."""
+def _seat_with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each document's ``leader``, its ``home`` among that leader's blocks, and how many blocks it ``leads``."""
     posted = members.select("row", "load", "centrality", _prefix_postings(similarity))
     best_of_list = posted.groupBy("posting").agg(F.max(F.struct("centrality", "row")).alias("best"))
-    followers = lookup(posted, best_of_list, ["posting"], "inner").groupBy("row", "load")
-    seated = _cut_into_blocks(followers.agg(F.max("best")["row"].alias("group")))
+    choices = lookup(posted, best_of_list, ["posting"], "inner").groupBy("row", "load")
+    followers = stage(choices.agg(F.max("best")["row"].alias("leader")))
+    blocks = followers.groupBy("leader").agg(_blocks_needed(similarity))
+    placed = lookup(followers, blocks, ["leader"]).select("row", "leader", _block_of("leader").alias("home"))
+    return members.join(placed, "row").join(blocks.toDF("row", "leads"), "row", "left")
+
+
+def _with_full_sets(rows: DataFrame, members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = docs.select("doc_id", "text").join(sized_keys(members.select("doc_id")), "doc_id", "left_semi")
+    # Behind a generator the sets are computed once. The join's test for null keys would otherwise compute them again.
+    sets = texts.select(F.inline(F.array(shingle_set("text", similarity.shingle_words))))
+    return rows.join(sets.dropDuplicates(["set_digest"]), "set_digest")
+
 
-    home = F.xxhash64("group", "block").alias("tile")
-    seats = seated.select(home, "row").union(seated.select(home, "group")).distinct()
-    tiles = lookup(seats, members, ["row"], "inner").withColumns({"component": F.col("row"), "side": F.col("row")})
-    linked = _link_tiles(tiles, ["tile"], similarity)
-    at_home = seated.select("row", home, F.col("group").alias("leader"), "load").join(linked, ["row", "tile"])
-    return stage(at_home.select("row", "load", "leader", F.col("tile").alias("home"), "component"))
+def _meet_leaders(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link the documents of each home, whose leader is a guest in all its blocks, and give each its ``component``."""
+    led = F.transform(F.sequence(F.lit(0), F.col("leads") - 1), lambda block: F.xxhash64("row", block))
+    tile = F.explode(F.array_union(F.array("home"), F.coalesce(led, F.array())))
+    tiles = seated.withColumns({"tile": tile, "component": F.col("row"), "side": F.col("row")})
+    linked = _link_tiles(tiles, ["tile"], ["row", "load", "leader", "home", "postings"], similarity)
+    return linked.where("tile = home").withColumnRenamed("linked_to", "component")
 
 
-def _meet_other_groups(members: DataFrame, gathered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the pairs that share a prefix list but neither a component nor a home.
+def _meet_other_groups(seated: DataFrame, gathered: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link the components of documents that share a prefix list but neither a component nor a home.
 
     A large component is a group of its own and never meets itself. Smaller ones stay together under their leader.
     """
-    large = gathered.groupBy("component").agg(F.sum("load").alias("total")).where("total > 0.25")
+    large = gathered.groupBy("component").agg(F.sum("load").alias("total"))
+    large = broadcast_if_small(large.where(F.col("total") > similarity.block_shingles // 4))
     group = F.when(F.isnull("total"), F.xxhash64(F.lit("leader"), "leader")).otherwise(F.xxhash64("component"))
-    seated = _cut_into_blocks(lookup(gathered, large, ["component"]).withColumn("group", group))
-    known = seated.select("row", "group", "block", "blocks", "home", "component").join(members, "row")
-
-    posted = known.select("row", "group", "blocks", "home", "component", _prefix_postings(similarity))
-    on_list = posted.groupBy("posting", F.col("group").alias("other_group"), F.col("blocks").alias("other_blocks")).agg(
-        _only_value("component").alias("only_component"), _only_value("home").alias("only_home")
-    )
-    visits = (
-        lookup(posted, on_list, ["posting"], "inner")
-        .where("NOT (component <=> only_component OR home <=> only_home)")
-        .select("row", "other_group", "other_blocks")
-        .distinct()
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    grouped = lookup(gathered, large, ["component"]).withColumn("group", group)
+    split = broadcast_if_small(grouped.groupBy("group").agg(_blocks_needed(similarity)).where("blocks > 1"))
+    blocked = lookup(grouped, split, ["group"]).fillna({"blocks": 1}).withColumn("block", _block_of("group"))
+
+    own, other = F.col("block"), F.col("other_block")
+    visitors = _blocks_to_visit(blocked.select("*", _prefix_postings(similarity))).join(seated, "row")
+    side = F.when(own == other, F.col("home")).otherwise(own)
+    tiles = visitors.withColumn("other_block", F.explode("visits")).withColumns(
+        {"low": F.least(own, other), "high": F.greatest(own, other), "side": side}
     )
-    own, other = F.xxhash64("group", "block"), F.xxhash64("other_group", "other_block")
-    tiles = lookup(visits, known, ["row"], "inner").withColumns(
-        {
-            "low": F.least(own, other),
-            "high": F.greatest(own, other),
-            "side": F.when(own == other, F.col("home")).otherwise(own),
-        }
-    )
-    return _link_tiles(tiles, ["low", "high"], similarity).select("former", "component")
+    return _link_tiles(tiles, ["low", "high"], ["component"], similarity).select("component", "linked_to")
+
+
+def _blocks_to_visit(posted: DataFrame) -> DataFrame:
+    """For each document, the blocks of the groups in which someone that it has not met shares a prefix list with it.
+
+    A list is first reduced from its documents to its few groups, and dropped if all on it have met.
+    """
+
+    def only(name: str) -> Column:
+        return F.when((F.min(name) == F.max(name)) & (F.count(name) == F.count("*")), F.min(name)).alias(name)
+
+    def is_unmet(other: Column) -> Column:
+        return ~(F.equal_null(other["component"], "component") | F.equal_null(other["home"], "home"))
+
+    def blocks_of(other: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), other["blocks"] - 1), lambda block: F.xxhash64(other["group"], block))
+
+    on_list = posted.groupBy("posting", "group", "blocks").agg(only("component"), only("home"))
+    groups = F.collect_list(F.struct("group", "blocks", "component", "home")).alias("groups")
+    mixed = on_list.groupBy("posting").agg(groups, only("component"), only("home"))
+    open_lists = mixed.where("component IS NULL AND home IS NULL").select("posting", "groups")
+    visits = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set(F.filter("groups", is_unmet))), blocks_of)))
+    documents = lookup(posted, open_lists, ["posting"], "inner").groupBy("row", "component", "block")
+    return documents.agg(visits.alias("visits"))
 
 
 def _prefix_postings(similarity: Similarity) -> Column:
     return F.explode(F.slice("postings", 1, F.size("postings") - similarity.min_matches + 1)).alias("posting")
 
 
-def _only_value(name: str) -> Column:
-    return F.when(F.min(name) == F.max(name), F.min(name))
+def _blocks_needed(similarity: Similarity) -> Column:
+    return F.ceil(F.sum("load") / similarity.block_shingles).alias("blocks")
 
 
-def _cut_into_blocks(rows: DataFrame) -> DataFrame:
-    """Deal each ``group`` into as many ``blocks`` as its ``load`` needs, and give every row its ``block``."""
-    sizes = rows.groupBy("group").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
-    return stage(lookup(rows, sizes, ["group"], "inner").withColumn("block", F.pmod(F.xxhash64("row"), "blocks")))
+def _block_of(group: str) -> Column:
+    """One of the group's ``blocks`` for the row, by hash. A block is named by the hash of its group and its number."""
+    return F.xxhash64(group, F.pmod(F.xxhash64("row"), "blocks"))
 
 
-def _link_tiles(tiles: DataFrame, keys: Sequence[str], similarity: Similarity) -> DataFrame:
-    """Within each tile, move every row from its ``former`` component to that of the most central row linked to it."""
+def _link_tiles(tiles: DataFrame, keys: Sequence[str], carried: Sequence[str], similarity: Similarity) -> DataFrame:
+    """Within each tile, say which ``component`` every row is ``linked_to``: that of its group's most central row."""
     min_matches, percent = similarity.min_matches, similarity.percent
-    passed_on = [*keys, "row", "former"]
+    passed_on = [*keys, *carried]
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending"), ("row", "descending")])
         first_rows = link_tile(tile, min_matches, percent)
-        return tile.select(passed_on).append_column("component", tile["component"].take(first_rows))
+        return tile.select(passed_on).append_column("linked_to", tile["component"].take(first_rows))
 
-    former = F.col("component").alias("former")
-    rows = tiles.select(*keys, "row", former, "component", "side", "centrality", "postings", "shingles")
-    return rows.groupBy(*keys).applyInArrow(link, ", ".join(f"{name} bigint" for name in [*passed_on, "component"]))
+    rows = tiles.select(*dict.fromkeys([*passed_on, "row", "component", "side", "centrality", "postings", "shingles"]))
+    layout = ", ".join(f"{name} {data_type}" for name, data_type in rows.select(passed_on).dtypes)
+    return rows.groupBy(*keys).applyInArrow(link, f"{layout}, linked_to bigint")
