@@ -14,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that every executor can reach and that lasts as long as the Spark application."""
-    folder = Folder(spark, f"{_shared_folder(spark)}/leadtally-{purpose}-{uuid4().hex}")
+    folder = Folder(spark, f"{shared_folder(spark)}/leadtally-{purpose}-{uuid4().hex}")
     folder.create_temporary()
     return folder.path
 
@@ -36,7 +36,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The configured folder. Only a local session, whose one machine is all there is, may do without."""
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

@@ -38,12 +38,13 @@ class RuleBook:
     """All rules. Where a set has one text twice, the rule with the lower ``rule_id`` counts."""
 
     def __init__(self, table: DataFrame) -> None:
-        is_first = F.row_number().over(Window.partitionBy("rule_set", "match_text").orderBy("rule_id")) == 1
-        self._rules = broadcast_if_small(table.select(*TextRule._fields, is_first.alias("is_first")))
+        in_order = Window.partitionBy("rule_set", F.length("match_text")).orderBy("match_text", "rule_id")
+        text_before = F.lag("match_text").over(in_order).alias("text_before")
+        self._rules = broadcast_if_small(table.select(*TextRule._fields, text_before))
 
     def rule_set(self, name: str) -> list[TextRule]:
         """The rules of one set, in order."""
-        return sorted(TextRule(*row) for row in self._of_set(name).drop("is_first").collect())
+        return sorted(TextRule(*row) for row in self._of_set(name).drop("text_before").collect())
 
     def with_listed(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add a flag called ``name`` that says whether ``column`` is on the list of that name; false for null."""
@@ -69,7 +70,7 @@ class RuleBook:
     @cached_property
     def _prefix_lengths(self) -> list[int]:
         """Longest first. There are no more of them than a phone has digits."""
-        lengths = self._of_set(PHONE_PREFIXES).select(F.length("match_text")).distinct().collect()
+        lengths = self._of_set(PHONE_PREFIXES).where("text_before IS NULL").select(F.length("match_text")).collect()
         return sorted((length for (length,) in lengths), reverse=True) or [1]
 
     def _of_set(self, name: str) -> DataFrame:
@@ -77,5 +78,6 @@ class RuleBook:
 
     def _with_rule(self, rows: DataFrame, value: Column, name: str, column: str) -> DataFrame:
         rule = F.struct("rule_id", "match_text", "outcome").alias(column)
-        rules = self._of_set(name).where("is_first").select(F.col("match_text").alias("_text"), rule)
+        firsts = self._of_set(name).where("NOT text_before <=> match_text")
+        rules = firsts.select(F.col("match_text").alias("_text"), rule)
         return rows.withColumn("_text", value).join(rules, "_text", "left").drop("_text")

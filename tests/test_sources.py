@@ -2,12 +2,13 @@
 
 import random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.scratch import scratch_folder, stage
+from leadtally.scratch import scratch_folder, shared_folder, stage
 from leadtally.sources import stored
 from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.lake import Lake
@@ -109,16 +110,16 @@ def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, alway
     assert values(table.read(), "k", "n") == [(1, 5), (2, 10)]
 
 
-def test_staged_tables_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+def test_staged_tables_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3))
     assert values(staged, "id") == [0, 1, 2]
-    assert all(str(tmp_path) in path for path in staged.inputFiles())
+    assert all(urlparse(shared_folder(spark)).path in path for path in staged.inputFiles())
 
 
-def test_a_local_session_is_left_as_it_was(spark):
-    assert stage(spark.range(3)).count() == 3
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_only_an_unconfigured_local_session_uses_the_temporary_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:")
+    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/a"}, sparkContext=context)) == "hdfs:/a"
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
