@@ -1,5 +1,8 @@
 """What the operators need inside a task: slices of bounded size, words, and hashes, all on Arrow arrays."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -11,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+LARGE_BATCH_BYTES = 6 << 20
 
 S = TypeVar("S")
 T = TypeVar("T")
@@ -21,7 +25,17 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(lengths.fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    if ends.max(initial=0) >= LARGE_BATCH_BYTES:
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would otherwise keep the sum of every allocator's peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def chunked_udf(

@@ -43,3 +43,4 @@ class WordCache:
             kept = len(words) * 3 // 4
             words, values = words[:kept], values[:kept]
         self._words, self._values = words, values
+        pa.default_memory_pool().release_unused()
