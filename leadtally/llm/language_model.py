@@ -30,7 +30,7 @@ MAX_ORDER = 7
 MAX_BROADCAST_ENTRIES = 2_000_000
 MAX_FILTER_WORDS = 2_000_000
 ENTRIES_PER_SHARD = 4096
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 1 << 20
 
 # Two bytes that UTF-8 never uses mark the beginning and the end of a text.
 BEGIN, END = b"\xff", b"\xfe"
@@ -285,7 +285,9 @@ def _back_off(
 
     def consult(pending: np.ndarray, codes: np.ndarray, column: int) -> np.ndarray:
         sought = _keys(model_id, codes)
-        places = np.searchsorted(keys, sought)
+        # Searching in ascending order keeps the upper levels of the binary search in the processor's cache.
+        ascending, order_of = np.unique(sought, return_inverse=True)
+        places = np.searchsorted(keys, ascending)[order_of]
         hit = places < len(keys)
         hit[hit] = keys[places[hit]] == sought[hit]
         known[pending[hit]] += weights[places[hit]]
