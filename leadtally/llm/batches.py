@@ -14,12 +14,24 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 5 << 20
 LARGE_BATCH_BYTES = 6 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 S = TypeVar("S")
 T = TypeVar("T")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time from now on, unless it has a limit of its own.
+
+    A batch is copied several times outside the JVM's heap, and by default holds ten thousand texts. No result depends
+    on the setting. It stays in force because a plan reads it only when it runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or items. There is always at least one run."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

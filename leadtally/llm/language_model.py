@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.llm.batches import as_lists, chunks, flat_bytes, mix, offsets_of
+from leadtally.llm.batches import as_lists, chunks, flat_bytes, limit_batches, mix, offsets_of
 from leadtally.llm.frames import count_at_most
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.scratch import stage
@@ -95,6 +95,7 @@ def fit_kneser_ney(
     """
     if not 2 <= order <= MAX_ORDER:
         raise InputError(f"the order must be between 2 and {MAX_ORDER}")
+    limit_batches(texts.sparkSession)
     count = partial(_count_ngrams, order=order, teaches=teaches)
     counted = texts.select("model_id", "text").mapInArrow(count, "model_id bigint, gram bigint, uses bigint")
     entries = stage(_interpolate(stage(_discount(_adjusted_counts(counted, order))), order))
