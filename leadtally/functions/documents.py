@@ -16,7 +16,7 @@ _RESPELLED = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]
 
 def json_fields(document: ColumnOrName, *names: str) -> Column:
     """Parse a document once into a struct of the named top-level fields, all as text. Numbers keep their spelling."""
-    return _parse(_quote_numbers(document, names), [f"`{name}`: string" for name in names])
+    return _parse(document, [f"`{name}`: string" for name in names], spelled=names)
 
 
 def json_flag(field: ColumnOrName) -> Column:
@@ -57,16 +57,17 @@ def _quote_numbers(document: ColumnOrName, names: Sequence[str]) -> Column:
     return F.regexp_replace(document, rf'([{{,]\s*"(?:{keys})"\s*:\s*)({_RESPELLED})', '$1"$2"')
 
 
-def _parse(document: ColumnOrName, fields: Sequence[str]) -> Column:
+def _parse(document: ColumnOrName, fields: Sequence[str], spelled: Sequence[str] = ()) -> Column:
     """The struct of the given fields if the text is exactly one JSON object, else null.
 
     ``from_json`` ignores whatever follows the first complete value. So the text is read in a list, between two seals
     that hold its own hash, which no text can contain. If there are three items and both seals are intact, the parser
-    has consumed the whole text, and as one value.
+    has consumed the whole text, and as one value. Numbers under the ``spelled`` keys keep their spelling.
     """
     seal = F.xxhash64(document).cast("string")
     item = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), item, F.lit(","), document, F.lit(","), item, F.lit("]}"))
+    text = _quote_numbers(document, spelled) if spelled else document
+    sealed = F.concat(F.lit('{"items":['), item, F.lit(","), text, F.lit(","), item, F.lit("]}"))
     layout = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, fault string"
     parsed = F.from_json(sealed, layout, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
 
