@@ -42,6 +42,14 @@ def staged_keys(keys: DataFrame) -> DataFrame:
     return sized_keys(stage(keys))
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for long rows: only those whose hash occurs more than once are shuffled."""
+    digest = F.xxhash64(*rows.columns)
+    copied = staged_keys(rows.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest"))
+    single, repeated = (rows.join(copied, digest == F.col("_digest"), how) for how in ("left_anti", "left_semi"))
+    return single.union(repeated.distinct())
+
+
 def row_key(docs: DataFrame, *content: str) -> Column:
     """What identifies a row in a join: its id and a hash of its content. Null ids match, and repeated ids differ."""
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(*(docs[name] for name in content)).alias("content"))

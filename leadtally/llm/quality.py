@@ -2,8 +2,9 @@
 
 Text that is far more predictable than is usual for its language is a list, a template or noise that repeats; text that
 is far less predictable is markup, gibberish or in another language. A model finds likely whatever it was counted on.
-It therefore counts all documents that look like prose by their basic counts, and each language's texts are dealt by
-hash into two halves, each of which is scored by the model of the other.
+It therefore counts all texts that look like prose by their basic counts, and each language's texts are dealt by hash
+into two halves, each of which is scored by the model of the other. Models and bands count a text once however often it
+was copied, so copies change no verdict.
 """
 
 from collections.abc import Mapping
@@ -11,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtally.llm.frames import row_key, staged_keys
+from leadtally.llm.frames import distinct_rows, row_key, staged_keys
 from leadtally.llm.language_model import ORDER, fit_kneser_ney
 from leadtally.llm.text_statistics import FIELDS, batch_statistics, text_statistics
 from leadtally.operators.joins import broadcast_if_small, lookup
@@ -26,18 +27,19 @@ class QualityRules:
     """The limits that a document must meet.
 
     A document with over ``prose_symbol_percent`` symbols per hundred words is scored but teaches the model nothing.
-    A language's band lies around the median log perplexity of its documents that pass the basic rules. It reaches
-    ``spreads_below`` and ``spreads_above`` times their interquartile range, taken as ``min_spread`` at least. A
-    language with fewer than ``min_band_docs`` such documents has no band.
+    A language's band lies around the median log perplexity of its distinct texts that do teach the model. It reaches
+    ``spreads_below`` and ``spreads_above`` times their median absolute deviation, which is held between ``min_spread``
+    and ``max_spread``. A language with fewer than ``min_band_docs`` such texts has no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     prose_symbol_percent: int = 10
     order: int = ORDER
-    spreads_below: float = 8.0
-    spreads_above: float = 14.0
+    spreads_below: float = 10.0
+    spreads_above: float = 12.0
     min_spread: float = 0.05
+    max_spread: float = 0.1
     min_band_docs: int = 10
 
     def base_failed(self, counts: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
@@ -45,10 +47,13 @@ class QualityRules:
         words = counts["n_words"]
         return (words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * words)
 
+    def is_prose(self, counts: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+        """Whether a text with these counts passes the basic rules and has few symbols."""
+        return ~self.base_failed(counts) & (100 * counts["n_symbols"] <= self.prose_symbol_percent * counts["n_words"])
+
     def are_prose(self, texts: pa.Array) -> np.ndarray:
         """Which texts of a batch the model should learn from."""
-        counts = batch_statistics(texts)
-        return ~self.base_failed(counts) & (100 * counts["n_symbols"] <= self.prose_symbol_percent * counts["n_words"])
+        return self.is_prose(batch_statistics(texts))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -71,12 +76,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(row_key(docs, "text", "lang").alias("key"), F.xxhash64("lang").alias("language"), "text")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    taught = texts.withColumn("model_id", F.xxhash64("language", half))
+    taught = distinct_rows(texts.drop("key")).withColumn("model_id", F.xxhash64("language", half))
     models = fit_kneser_ney(taught, rules.order, teaches=rules.are_prose)
     asked = texts.withColumns({"model_id": F.xxhash64("language", 1 - half), "counts": text_statistics("text")})
     scored = stage(models.score(asked).withColumn("base_failed", rules.base_failed(F.col("counts"))))
 
-    bands = scored.where("NOT base_failed").groupBy("language").agg(_band(rules).alias("band"))
+    bands = _bands(scored, rules)
     in_band = F.col("log_perplexity").between(F.col("band.low"), F.col("band.high"))
     return lookup(scored, broadcast_if_small(bands), ["language"]).select(
         "key",
@@ -90,9 +95,16 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _band(rules: QualityRules) -> Column:
-    """Rounding leaves a few thousand different values, so exact quartiles take bounded memory for any language."""
-    quartiles = F.percentile(F.rint(F.col("log_perplexity") * 1000) / 1000, [0.25, 0.5, 0.75])
-    spread = F.greatest(quartiles[2] - quartiles[0], F.lit(rules.min_spread))
-    low, high = quartiles[1] - rules.spreads_below * spread, quartiles[1] + rules.spreads_above * spread
-    return F.when(F.count("*") >= rules.min_band_docs, F.struct(low.alias("low"), high.alias("high")))
+def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """Rounding leaves a few thousand different values, so exact medians take bounded memory for any language."""
+    level = (F.rint(F.col("log_perplexity") * 1000) / 1000).alias("level")
+    prose = scored.where(rules.is_prose(F.col("counts"))).select("language", "key.content", level).distinct()
+    tally = prose.groupBy("language", "level").count()
+    median = F.percentile("level", 0.5, F.col("count")).over(Window.partitionBy("language"))
+
+    centre = F.col("centre")
+    deviation = F.percentile(F.abs(F.col("level") - centre), 0.5, F.col("count"))
+    spread = F.greatest(F.least(deviation, F.lit(rules.max_spread)), F.lit(rules.min_spread))
+    low, high = centre - rules.spreads_below * spread, centre + rules.spreads_above * spread
+    band = F.when(F.sum("count") >= rules.min_band_docs, F.struct(low.alias("low"), high.alias("high")))
+    return tally.withColumn("centre", median).groupBy("language", "centre").agg(band.alias("band")).drop("centre")

@@ -103,6 +103,30 @@ def test_each_language_rejects_what_is_too_strange_or_too_plain_for_it(spark):
     assert values(kept, "doc_id") == [0, *range(len(good) + 1), None]
 
 
+def junk(seed, separator):
+    # Made-up poor text: random letters.
+    dice = random.Random(seed)
+    return separator.join("".join(dice.choices(ascii_lowercase, k=6)) for _ in range(100))
+
+
+def default_verdicts(spark, texts):
+    verdicts = assess_quality(documents(spark, texts).withColumn("lang", F.lit("aa")))
+    return values(verdicts, "doc_id", "kept", "base_failed", "perplexity", "min_perplexity", "max_perplexity")
+
+
+@pytest.mark.parametrize("separator", [" | ", " "])
+def test_copies_of_a_poor_text_on_a_third_of_a_language_change_no_verdict(spark, separator):
+    texts = [*(prose(200, seed) for seed in range(100)), junk(1, " "), junk(2, separator)]
+    found = default_verdicts(spark, texts + texts[-1:] * 50)
+    assert [(kept, base_failed) for _, kept, base_failed, *_ in found] == [(True, False)] * 100 + [(False, False)] * 52
+    assert found[: len(texts)] == default_verdicts(spark, texts)
+
+
+def test_different_poor_texts_on_a_third_of_a_language_are_rejected(spark):
+    texts = [*(prose(200, seed) for seed in range(100)), *(junk(seed, " ") for seed in range(50))]
+    assert [doc_id for doc_id, kept, *_ in default_verdicts(spark, texts) if kept] == list(range(100))
+
+
 def test_no_documents_get_no_verdicts(spark):
     assert assess_quality(frame(spark, "doc_id bigint, lang string, text string", [])).collect() == []
 
