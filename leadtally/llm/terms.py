@@ -31,14 +31,14 @@ def known_terms(text: Column | str, vocabulary: Sequence[str]) -> Column:
     return batches.chunked_udf(find, "array<struct<term: int, times: int>>")(text)
 
 
-def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> list[str]:
-    """The terms whose documents are mostly positive: at most ``limit``, with the strongest evidence first.
+def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float) -> list[str]:
+    """All terms whose documents are mostly positive, with the strongest evidence first.
 
     ``examples`` has a ``text`` and a ``label`` from 0 to 1. Evidence is the log-likelihood ratio, in nats, of a term's
-    own share of positives against ``base_rate``.
+    own share of positives against ``base_rate``. Every row is evidence, so each text should be given once.
     """
     if not 0 < base_rate < 1:
-        return {}
+        return []
     counted = examples.select("text", F.col("label").cast("double")).mapInArrow(
         _count_terms, "term string, docs bigint, positive double"
     )
@@ -50,17 +50,17 @@ def telling_terms(examples: DataFrame, base_rate: float, min_evidence: float, li
     evidence = F.round(surprise(positive, base_rate) + surprise(docs - positive, 1 - base_rate), 3)
     mostly_positive = positive > docs * (1 + base_rate) / 2
     ranked = counted.groupBy("term").agg(F.when(mostly_positive, evidence).alias("evidence"))
-    strongest = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
-    return [term for term, _ in strongest.take(limit)]
+    telling = ranked.where(F.col("evidence") >= min_evidence).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
-def mine_terms(examples: DataFrame, base_rate: float, min_evidence: float, limit: int) -> dict[str, bool]:
+def mine_terms(examples: DataFrame, base_rate: float, min_evidence: float) -> dict[str, bool]:
     """The :func:`telling_terms` of a bounded set of 0/1 examples, and whether each is needed to explain them.
 
-    Every rare word of a positive text that was copied often looks telling. So the strongest term is taken, its positive
+    Every rare word of a positive text with many near copies looks telling. So the strongest term is taken, its positive
     texts are struck, and the others' evidence is weighed again. Words and stems each cover the positives by themselves.
     """
-    terms = list(telling_terms(examples, base_rate, min_evidence, limit))
+    terms = telling_terms(examples, base_rate, min_evidence)
     if not terms:
         return {}
     held = examples.select(known_terms("text", terms)["term"].alias("terms"), "label").toArrow()

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtally.llm.frames import distinct_rows
 from leadtally.llm.label_model import LabelModel, fit_label_model
 from leadtally.llm.logistic import MAX_EXAMPLES, LinearModel, fit_logistic
 from leadtally.llm.terms import known_terms, mine_terms, telling_terms
@@ -21,7 +22,6 @@ from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from leadtally.scratch import stage
 
 THRESHOLD = 0.5
-MAX_TERMS = 4096
 MIN_EVIDENCE = 7.0
 COUNTED_TIMES = 3
 PENALTY = 0.02
@@ -49,25 +49,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of all documents, and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
-    The label model counts the votes on every document. At most ``max_examples`` hand labels are used, and the
-    classifier is fitted on as many documents; both are picked by a hash of the id. Null labels, and ids whose labels
-    disagree, count as unlabelled. Rows without an id are voted on but are no examples. Other columns are ignored. With
-    nothing to learn from, every text scores below the threshold.
+    A text counts once however often it was copied, and every term with enough evidence is used. The label model counts
+    the votes on every distinct text. At most ``max_examples`` hand-labelled texts are used, and the classifier is
+    fitted on as many texts; both are picked by a hash of their lowest id. Null labels, and ids whose labels disagree,
+    count as unlabelled. A text has the label of most of its labelled copies, and none if they tie. Rows without an id
+    are voted on but are no examples. Other columns are ignored. With nothing to learn from, every text scores below
+    the threshold.
     """
-    merged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
-    known, known_share = _sample(merged.where("label IN (0, 1)"), max_examples)
-    texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
-    mined = mine_terms(texts.where("label IS NOT NULL"), known_share, MIN_EVIDENCE, MAX_TERMS)
-    voters = voters.with_mined_lexicons(mined)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    known, known_share = _sample(_hand_labels(texts, labels), max_examples)
+    voters = voters.with_mined_lexicons(mine_terms(_examples(texts, known), known_share, MIN_EVIDENCE))
 
-    content = F.xxhash64("text").alias("content")
-    ballots = stage(texts.select("doc_id", content, "label", voters.votes("text").alias("votes")))
+    voted = texts.select("doc_id", "content", voters.votes("text").alias("votes"))
+    once = voted.groupBy("content", "votes").agg(F.min("doc_id").alias("doc_id"))
+    ballots = stage(once.join(known.drop("doc_id"), "content", "left"))
     label_model, posteriors = _posterior_labels(ballots, len(voters.names))
     labelled = ballots.join(posteriors, "votes").selectExpr("doc_id", "content", "nvl(label, posterior) AS label")
-    chosen, chosen_share = _sample(labelled.distinct(), max_examples)
-    examples = docs.select("doc_id", "text", content).join(chosen, ["doc_id", "content"])
+    chosen, chosen_share = _sample(labelled, max_examples)
+    examples = _examples(texts, chosen)
 
-    found = telling_terms(examples, chosen_share, MIN_EVIDENCE, MAX_TERMS)
+    found = telling_terms(examples, chosen_share, MIN_EVIDENCE)
     terms = sorted({*found, *(term for lexicon in voters.lexicons.values() for term in lexicon)})
     described = examples.select(_features("text", terms).alias("features"), "label")
     classifier = fit_logistic(described, COUNTED_TIMES * len(terms), PENALTY, max_examples)
@@ -89,6 +90,19 @@ def _features(text: Column | str, terms: list[str]) -> Column:
     return F.flatten(F.transform(known_terms(text, terms), occurrences))
 
 
+def _hand_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per labelled ``content``, its lowest labelled ``doc_id`` and the ``label`` of the majority."""
+    merged = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("label"))
+    copies = texts.select("doc_id", "content").join(merged.where("label IN (0, 1)"), "doc_id")
+    shares = copies.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
+    return shares.where("share != 0.5").select("doc_id", "content", F.rint("share").alias("label"))
+
+
+def _examples(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``text`` and ``label`` of each sampled row, once even if the documents repeat it under the same id."""
+    return distinct_rows(texts.join(sample, ["doc_id", "content"]).select("text", "label"))
+
+
 def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
     """At most ``limit`` labelled ids, marked for broadcast so that no text is shuffled, and their mean label."""
     sample = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit).toArrow()

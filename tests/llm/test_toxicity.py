@@ -15,6 +15,8 @@ from tests.support.brute_force import roc_auc
 from tests.support.tables import frame, read_rows, values
 
 LABELS = "doc_id bigint, toxic int"
+RARE_WORDS = [f"w{n}" for n in range(5000)]
+LONG_RANT = " ".join([*RARE_WORDS, "idiot"])
 
 
 def scores(spark, model, texts):
@@ -67,10 +69,32 @@ def test_labels_teach_a_new_language_and_odd_rows_do_no_harm(spark):
 def test_the_other_words_of_a_much_copied_toxic_text_are_not_needed(spark):
     texts = [(f"{prose(30, n)} grobnak", 1) for n in range(20)] + [(prose(30, n), 0) for n in range(20, 400)]
     examples = frame(spark, "text string, label double", texts + [("harmless bystander grobnak", 1)] * 50)
-    mined = mine_terms(examples, 70 / 450, 7.0, 100)
+    mined = mine_terms(examples, 70 / 450, 7.0)
     assert "bystander" in mined and {term for term, needed in mined.items() if needed} == {"grobn*", "grobnak"}
 
 
+def fit_with_toxic_rows(spark, added):
+    rows = [(n, prose(30, n) + (" zrobnak" if n < 20 else "")) for n in range(400)] + added
+    docs = frame(spark, "doc_id bigint, text string", rows).coalesce(2)
+    return fit_toxicity(docs, frame(spark, LABELS, [(n, int(not 20 <= n < 400)) for n, _ in rows]))
+
+
+def test_copies_of_a_long_toxic_text_change_nothing(spark):
+    copies = [(n, LONG_RANT) for n in range(400, 450)] + [(400, LONG_RANT)] * 30
+    model, with_one = fit_with_toxic_rows(spark, copies), fit_with_toxic_rows(spark, copies[:1])
+    toxic, harmless = scores(spark, model, [f"{prose(30, 999)} zrobnak", " ".join(RARE_WORDS)])
+    assert toxic > 0.9 and harmless < 0.1
+    assert (model.terms, model.classifier) == (with_one.terms, with_one.classifier)
+
+
+def test_near_copies_of_a_long_toxic_text_push_out_no_term(spark):
+    model = fit_with_toxic_rows(spark, [(n, f"{LONG_RANT} {n}") for n in range(400, 450)])
+    assert {"zrobnak", *RARE_WORDS} <= set(model.terms)
+    assert any("zrobnak" in terms for name, terms in model.voters.lexicons.items() if name.startswith("strong"))
+    toxic, clean = scores(spark, model, [f"{prose(30, 999)} zrobnak", prose(30, 999)])
+    assert toxic > 0.9 and clean < 0.1
+
+
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert all(0 < score < 0.5 for score in scores(spark, model, [None, "", "idiot"]))
