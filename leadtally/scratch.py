@@ -1,6 +1,8 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -8,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.errors import InputError
 from leadtally.folders import Folder
+from leadtally.session import unless_configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that every executor can reach and that lasts as long as the Spark application."""
-    folder = Folder(spark, f"{shared_folder(spark)}/leadtally-{purpose}-{uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return _temporary_folder(spark, purpose).path
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -30,10 +34,29 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a result that several outputs need. Unlike a cache it outlives any executor, and each
     reader scans only its own columns.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`stage` for bulky steps in between, whose tables are removed when the block ends.
+
+    Within the block, an action's shuffle files are removed as soon as it is done. What is to outlive the block must be
+    stored by :func:`stage` before it ends.
+    """
+    folders: list[Folder] = []
+
+    def stage_for_now(rows: DataFrame) -> DataFrame:
+        folder = _temporary_folder(spark, "stage")
+        folders.append(folder)
+        return _store(rows, folder.path)
+
+    try:
+        with unless_configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield stage_for_now
+    finally:
+        for folder in folders:
+            folder.discard()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +67,14 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, f"{shared_folder(spark)}/leadtally-{purpose}-{uuid4().hex}")
+    folder.create_temporary()
+    return folder
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
