@@ -4,6 +4,7 @@ import ctypes
 import gc
 import platform
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.session import unless_configured
+
 CHUNK_BYTES = 2 << 20
 BATCH_BYTES = 5 << 20
 LARGE_BATCH_BYTES = 6 << 20
@@ -32,6 +35,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the actions of a block, send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    A batch is copied several times outside the JVM's heap, and by default holds ten thousand texts. No result depends
+    on the setting.
+    """
+    return unless_configured(spark, {BATCH_BYTES_SETTING: str(BATCH_BYTES)})
+
+
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or items. There is always at least one run."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -1,26 +1,36 @@
-"""Each corpus operator applied to a folder that holds ``documents``, ``labels`` and ``pages`` as Parquet.
+"""Each corpus operator applied to a folder of Parquet tables: ``documents``, ``labels``, ``pages`` and ``benchmark``.
 
 The jobs report per document. Where an operator makes texts or tokens they give a digest in their place, which is enough
 to compare two runs. Vocabularies are read from ``tokenizer_dir``, by default the folder named in ``TOKENIZER_DIR``.
 """
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
+from leadtally.llm.batches import chunked_udf, small_batches
 from leadtally.llm.byte_pairs import BytePairCodec, ids_as_bytes
+from leadtally.llm.filter_audit import audit_filters
 from leadtally.llm.html_examples import labelled_pages
 from leadtally.llm.html_extraction import fit_block_tree, main_text
 from leadtally.llm.line_dedup import LineIndex
 from leadtally.llm.near_duplicates import Similarity, near_duplicate_groups
 from leadtally.llm.packing import pack, token_pieces
 from leadtally.llm.quality import assess_quality
+from leadtally.llm.search import inverted_index, search
+from leadtally.llm.substring_dedup import remove_repeated_spans
+from leadtally.llm.text_filters import filter_failures, measure_documents
 from leadtally.llm.token_counts import token_count
 from leadtally.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from leadtally.llm.url_examples import labelled_urls
 from leadtally.llm.url_filters import ALLOW, BLOCK, fit_url_model, judge_urls
+from leadtally.operators.joins import lookup
+from leadtally.operators.summaries import summarize
+from leadtally.scratch import stage
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -124,5 +134,36 @@ def encoding_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str
     )
 
 
+def repeated_span_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of twenty that occur earlier, with a digest of those that stay."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda total, it: total + it["stop"] - it["start"])
+    kept = chunked_udf(_word_digests, "struct<words: bigint, sha256: string>")("text")
+    counted = cleaned.select("doc_id", removed.alias("n_removed"), kept.alias("kept"))
+    columns = ["doc_id", "kept.words + n_removed AS n_words", "n_removed", "kept.sha256 AS kept_sha256"]
+    with small_batches(spark):
+        return stage(counted.selectExpr(*columns))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their orders, and how many labelled texts it costs."""
+    marks = {"good": F.bool_or(F.col("quality") == 1), "toxic": F.bool_or(F.col("toxic") == 1)}
+    labels = summarize(read_table(spark, data_dir, "labels"), ["doc_id"], **marks)
+    docs = lookup(measure_documents(read_table(spark, data_dir, "documents"), "lang"), labels, ["doc_id"])
+    losses = {f"{mark}_lost": F.col(mark) for mark in marks}
+    return audit_filters(docs, filter_failures(), "lang", losses, separator="")
+
+
+def benchmark_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, which is where a leaked item would show."""
+    return search(inverted_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+def _word_digests(texts: pa.Array) -> pa.Array:
+    split = ((text or b"").split() for text in texts.cast(pa.binary()).to_pylist())
+    digests = [(len(words), sha256(b" ".join(words)).hexdigest()) for words in split]
+    return pa.array(digests, pa.struct({"words": pa.int64(), "sha256": pa.string()}))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

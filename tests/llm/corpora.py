@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Sequence
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
@@ -61,8 +62,16 @@ def with_clashing(rows: DataFrame, names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in names.split()})
 
 
-def by_definition(name: str, docs: DataFrame) -> pa.Table:
-    """What the named SQL definition gives for these documents."""
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    """Write the named tables into a folder."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def by_definition(name: str, docs: DataFrame, **others: DataFrame) -> pa.Table:
+    """What the named SQL definition gives for these documents and other named tables."""
     with duckdb.connect() as database:
-        database.register("documents", docs.toArrow())
+        for table, rows in {"documents": docs, **others}.items():
+            database.register(table, rows.toArrow())
         return database.sql(definition(name)).to_arrow_table()
