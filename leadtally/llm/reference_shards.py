@@ -102,7 +102,8 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
         runs = _slide(hash_words(words), 1, anchor_words, _chain)
         ranked = (mix(runs) & ~_LOW_BITS) | np.arange(len(runs), dtype=np.uint64)
-        anchor_at = (_slide(ranked, anchor_words, window, np.minimum)[starts] & _LOW_BITS).astype(np.int64)
+        least = _slide(ranked, 1, window - anchor_words + 1, np.minimum)
+        anchor_at = (least[starts] & _LOW_BITS).astype(np.int64)
         heads = np.flatnonzero(np.diff(anchor_at, prepend=-1))
         digests = np.add.reduceat(mix(_slide(runs, anchor_words, window, _chain)[starts]), heads)
 
@@ -151,7 +152,7 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _slide(values: np.ndarray, width: int, wanted: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
-    """From a value per run of ``width`` words, get one per run of ``wanted`` words, doubling the width at each step."""
+    """From a value per run of ``width`` items, get one per run of ``wanted`` items, doubling the width at each step."""
     while width < wanted:
         step = min(width, wanted - width)
         values, width = combine(values[:-step], values[step:]), width + step

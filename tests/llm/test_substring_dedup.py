@@ -108,6 +108,15 @@ def test_no_rows_give_no_rows_and_a_span_needs_a_word(spark):
         remove_repeated_spans(documents(spark, ["a"]), 0)
 
 
+def test_a_copy_travels_whole_and_unshared_text_not_at_all(spark):
+    staged = []
+    texts = [prose(1000, 1), prose(1000, 2), prose(1000, 1)]
+    docs = documents(spark, texts).selectExpr("doc_id AS doc", "xxhash64(doc_id) AS content", "text")
+    passages = deal_passages(docs, 20, 100_000, lambda rows: staged.append(stage(rows)) or staged[-1])
+    assert values(passages, "doc", "start", "reference", "text") == [(0, 0, True, texts[0]), (2, 0, False, texts[0])]
+    assert staged[0].count() < 2000 / 6
+
+
 def test_a_much_shared_passage_does_not_grow_any_shard(spark):
     passage, original = prose(60, 1), prose(100, 2)
     texts = [f"{prose(20, n)} {passage} {prose(20, n + 9000)}" for n in range(10, 2010)]
