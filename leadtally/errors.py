@@ -5,6 +5,10 @@ class InputError(ValueError):
     """An input table or setting is not what the job needs."""
 
 
+class HeldMonthError(InputError):
+    """A month cannot be computed, since a delivery that it depends on has a damaged file."""
+
+
 class TieOutError(RuntimeError):
     """Two figures that must agree do not."""
 

@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._file_system.exists(self._location)

@@ -1,11 +1,14 @@
 """Joins that stay parallel when one key is hot. A null key never matches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 50_000
+HOT_KEY_ROWS = 500_000
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,6 +22,26 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
+def lookup_in_buckets(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` in a ``table`` that is bucketed by the first of the ``keys``. Only the facts are shuffled.
+
+    Adaptive execution cannot split a bucket's task. So the keys that are on over :data:`HOT_KEY_ROWS` facts, which are
+    necessarily few, are found first, and their facts take the ordinary lookup against just their rows of the table.
+    """
+    key, *others = keys
+    theirs = {name: f"_their_{name}" for name in keys}
+    # An equality on the other keys would have Spark shuffle both sides by all of them.
+    same = [F.col(key) == F.col(theirs[key]), *(F.col(name).between(*[F.col(theirs[name])] * 2) for name in others)]
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+    if not (hot := facts.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS).collect()):
+        return in_buckets(facts)
+    is_hot = F.isnull(key) | F.col(key).isin([value for value, _ in hot if value is not None])
+    return in_buckets(facts.where(~is_hot)).unionByName(lookup(facts.where(is_hot), table.where(is_hot), keys, how))
+
+
 def present_in(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(facts, other.select(*keys).distinct(), keys, "left_semi")

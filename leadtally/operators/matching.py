@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.identities import without_leading_zeros
 from leadtally.functions.rules import decode
+from leadtally.operators.bloom import narrow_to
 from leadtally.operators.dedup import last_in_sequence
-from leadtally.operators.joins import flag_present, lookup, present_in
+from leadtally.operators.joins import Join, flag_present, lookup
 
 LATEST_SENT = ("sent_date", "lead_id")
 
@@ -20,24 +21,26 @@ LATEST_SENT = ("sent_date", "lead_id")
 NEAR_BY_PHONE, NEAR_BY_NID, NEAR_BY_BOTH = 1, 2, 3
 
 
-def match_exact(claims: DataFrame, leads: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each claim the columns of its lead. ``keys`` include ``lead_id``, whose repeated rows are copies."""
-    return lookup(claims, leads.dropDuplicates(["lead_id"]), keys, how)
+def match_exact(
+    claims: DataFrame, leads: DataFrame, keys: Sequence[str], how: str = "inner", join: Join = lookup
+) -> DataFrame:
+    """Give each claim the columns of its lead. ``keys`` start with ``lead_id``, whose repeated rows are copies."""
+    return join(claims, leads.dropDuplicates(["lead_id"]), keys, how)
 
 
 def match_in_whole_log(claims: DataFrame, leads: DataFrame, how: str = "left") -> DataFrame:
     """:func:`match_exact` on ``lead_id`` for few claims and very many leads. Unnamed leads are dropped first."""
-    return match_exact(claims, present_in(leads, claims, ["lead_id"]), ["lead_id"], how)
+    return match_exact(claims, narrow_to(leads, claims, ["lead_id"]), ["lead_id"], how)
 
 
-def rematch_latest(claims: DataFrame, leads: DataFrame, identity: str, where: Column) -> DataFrame:
+def rematch_latest(claims: DataFrame, leads: DataFrame, identity: str, where: Column, join: Join = lookup) -> DataFrame:
     """Move the claims that meet ``where`` to the latest sent lead of their ``identity``, such as their phone.
 
     Each other column of ``leads`` replaces the claim's column of that name. Claims without such a lead are unchanged.
     """
     replaced = [name for name in leads.columns if name != identity]
     latest = last_in_sequence(leads, [identity], LATEST_SENT)
-    offered = lookup(claims, latest.withColumnsRenamed({name: f"_new_{name}" for name in replaced}), [identity])
+    offered = join(claims, latest.withColumnsRenamed({name: f"_new_{name}" for name in replaced}), [identity], "left")
     moves = where & F.isnotnull("_new_lead_id")
     moved = {name: F.when(moves, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in replaced}
     return offered.withColumns(moved).select(*claims.columns)

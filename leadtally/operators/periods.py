@@ -1,12 +1,12 @@
 """Choosing the calendar months that a run settles. Months are ``yyyy-MM`` text, and nothing reads the clock."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -16,12 +16,24 @@ from leadtally.functions.dates import month_label, utc_day, utc_midnight
 Months = str | Sequence[str] | None
 
 
+def month_list(months: Months) -> list[str] | None:
+    """One month or several as a checked, sorted list. ``None`` stands for all months and stays as it is."""
+    if months is None:
+        return None
+    return sorted({_checked(month) for month in ([months] if isinstance(months, str) else months)})
+
+
+def month_start(rows: DataFrame, column: str) -> Column:
+    """The first day of the month that a date or an instant lies in."""
+    return F.trunc(utc_day(column) if _is_instant(rows, column) else column, "month")
+
+
 def months_to_settle(months: Months, column: str, *tables: DataFrame) -> list[str]:
     """The months asked for or, if that is ``None``, every month found in ``column`` of the tables."""
     if months is not None:
-        return sorted({_checked(month) for month in ([months] if isinstance(months, str) else months)})
-    days = (table.select(utc_day(column) if _is_instant(table, column) else column).toDF("day") for table in tables)
-    found = reduce(DataFrame.union, days).select(F.trunc("day", "month").alias("day")).dropna().distinct()
+        return month_list(months)
+    days = (table.select(month_start(table, column).alias("day")) for table in tables)
+    found = reduce(DataFrame.union, days).dropna().distinct()
     return sorted(month for (month,) in found.select(month_label("day")).collect())
 
 
@@ -30,12 +42,13 @@ def month_of_run(run_day: date, offset_days: int) -> str:
     return f"{run_day - timedelta(days=offset_days):%Y-%m}"
 
 
-def shift_months(months: Iterable[str], *offsets: int) -> list[str]:
-    """Every month that lies one of the ``offsets`` away from one of ``months``."""
-    return sorted({_label(_ordinal(month) + offset) for month in months for offset in offsets})
+def shift_months(months: str | Sequence[str], *offsets: int) -> list[str]:
+    """Every month of the calendar that lies one of the ``offsets`` away from one of ``months``."""
+    shifted = {_ordinal(month) + offset for month in month_list(months) for offset in offsets}
+    return sorted(_label(ordinal) for ordinal in shifted if date.min.year <= ordinal // 12 <= date.max.year)
 
 
-def in_period(rows: DataFrame, column: str, months: Iterable[str] | None) -> DataFrame:
+def in_period(rows: DataFrame, column: str, months: Months) -> DataFrame:
     """The rows whose date or instant lies in one of the months; all rows if ``months`` is ``None``.
 
     The test is a few ranges on the raw column, so it reaches the scan and skips the other months' data.
@@ -44,7 +57,7 @@ def in_period(rows: DataFrame, column: str, months: Iterable[str] | None) -> Dat
         return rows
     bound = utc_midnight if _is_instant(rows, column) else F.lit
     value = F.col(column)
-    ordinals = {_ordinal(month) for month in months}
+    ordinals = {_ordinal(month) for month in month_list(months)}
     starts = sorted(ordinal for ordinal in ordinals if ordinal - 1 not in ordinals)
     ends = sorted(ordinal + 1 for ordinal in ordinals if ordinal + 1 not in ordinals)
     ranges = []

@@ -1,13 +1,46 @@
-"""A fixed table laid out by key, for streams that look a few of its rows up in every batch."""
+"""Tables that are stored by a hash of their key, so that a lookup need not shuffle them or open all of their files."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from leadtally.folders import Folder
 from leadtally.scratch import scratch_folder
 
 ROWS_PER_BUCKET = 250_000
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store a Spark bucketed table at ``path``, with one sorted file per bucket. No value of ``key`` may be hot."""
+    location = Folder(rows.sparkSession, path).qualified_path
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with _borrowed_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", "overwrite", path=location)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
+    """Read what :func:`write_bucketed` stored, in any session, so that Spark knows how it is partitioned."""
+    location = Folder(spark, path).qualified_path.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+    with _borrowed_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
+@contextmanager
+def _borrowed_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is of an external table, so its files outlast it."""
+    name = f"leadtally_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class BucketedTable:
     """The rows are written once into shared storage, in one folder per hash bucket of their ``key``."""
 

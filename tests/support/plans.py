@@ -1,8 +1,32 @@
 """Looking at query plans."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain("formatted")`` prints. After ``rows.collect()`` it is the plan that Spark settled on."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def plan_paths(rows: DataFrame) -> list[list[JavaObject]]:
+    """Run a query, and give for each step of the plan that ran the steps from it up to the result."""
+
+    def walk(path: list[JavaObject]) -> list[list[JavaObject]]:
+        step = path[0]
+        if step.nodeName() == "AdaptiveSparkPlan":
+            below = [step.executedPlan()]
+        elif step.nodeName().endswith("QueryStage"):
+            below = [step.plan()]
+        else:
+            below = [step.children().apply(place) for place in range(step.children().size())]
+        return [path, *(longer for child in below for longer in walk([child, *path]))]
+
+    rows.collect()
+    return walk([rows._jdf.queryExecution().executedPlan()])
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a query, and add up the rows' bytes over all its shuffles."""
+    shuffles = (step for step, *_ in plan_paths(rows) if step.nodeName() == "Exchange")
+    return sum(step.metrics().apply("dataSize").value() for step in shuffles)

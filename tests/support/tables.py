@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -31,6 +31,12 @@ def arrow_table(schema: str, rows: Rows) -> pa.Table:
     return pa.table(columns, schema=layout)
 
 
+def only_columns(schema: str, rows: Iterable[Mapping[str, Any]]) -> Rows:
+    """The rows without the cells that the schema has no column for."""
+    names = StructType.fromDDL(schema).names
+    return [{name: row.get(name) for name in names} for row in rows]
+
+
 def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """:func:`arrow_table` as a DataFrame. ``schema`` may also name an input table."""
     schema = SCHEMAS.get(schema, schema)
