@@ -17,6 +17,7 @@ from leadtally.plans.cards.dropoffs import (
     dropoff_monthly_summary,
     recon_dropoff,
 )
+from leadtally.plans.cards.gateway import index_gateway_ids
 from leadtally.plans.cards.issued import issued_card_ledger, issued_card_summary, recon_issued
 from leadtally.plans.cards.linking import application_lead_match, carrier_id_bridge, join_completeness
 from leadtally.plans.cards.margin import card_margin_by_carrier
@@ -41,6 +42,7 @@ from leadtally.plans.finance.adjustments import restatement_adjustments
 from leadtally.plans.finance.close import month_end_close
 from leadtally.plans.finance.controls import contracts_billed_twice, statement_line_accounting
 from leadtally.plans.finance.invoices import invoice_run
+from leadtally.plans.finance.landed import settle_landed_statements
 from leadtally.plans.finance.ledger import consolidated_ledger
 from leadtally.plans.finance.revenue import (
     cross_lender_conversions,
@@ -53,7 +55,9 @@ from leadtally.plans.forecasts.conversion import lead_conversion_model, score_co
 from leadtally.plans.intake.checks import approx_claim_quantiles, billing_calendar, delivery_register, key_health
 from leadtally.plans.intake.loads import ingest_lender_workbooks
 from leadtally.plans.intake.mix import lead_mix_checks
+from leadtally.plans.intake.partitioning import partition_lake
 from leadtally.plans.leads.identities import borrower_identity_clusters, normalize_phones
+from leadtally.plans.leads.index import index_leads
 from leadtally.plans.leads.marketing import lead_source_attribution, source_rule_coverage
 from leadtally.plans.leads.profile import lead_profile
 from leadtally.plans.leads.reach import approx_borrower_reach, approx_frequent_identities
@@ -100,6 +104,10 @@ _ENTRY_POINTS = (
     billing_calendar,
     key_health,
     approx_claim_quantiles,
+    # Upkeep of the lake
+    partition_lake,
+    index_leads,
+    index_gateway_ids,
     # The lead log
     normalize_phones,
     borrower_identity_clusters,
@@ -181,6 +189,7 @@ _ENTRY_POINTS = (
     ingest_vendor_workbooks,
     workbook_column_profile,
     # Across partners
+    settle_landed_statements,
     month_end_close,
     contracts_billed_twice,
     statement_line_accounting,

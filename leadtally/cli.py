@@ -14,6 +14,7 @@ from leadtally.catalog import JOBS, purpose
 from leadtally.errors import InputError
 from leadtally.operators.conform import drop_empty_columns
 from leadtally.operators.periods import month_of_run
+from leadtally.plans.intake.corrections import APPLIED, rejected_cells, replay_corrections
 from leadtally.plans.intake.loads import HELD, StatementStore
 from leadtally.plans.leads.extract import extract_sent_leads
 from leadtally.plans.multichannel.archive import repair_archive
@@ -24,6 +25,7 @@ from leadtally.session import build_session
 from leadtally.sources.database import Database
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import scan_csv, write_reports
+from leadtally.sources.schemas import CORRECTION_SCHEMA
 from leadtally.sources.workbooks import landed_files
 from leadtally.streaming.commission import CommissionTotals
 from leadtally.streaming.dropoffs import DropoffAccruals
@@ -66,6 +68,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "months": month_of_run(args.run_day, offset_days) if args.run_day else args.month,
         "jobs": args.job,
         "reopen": args.reopen,
+        "reopen_stale": args.reopen_stale,
+        "strict": args.strict,
         "ids": scan_csv(spark, args.ids, "disputed_id bigint") if args.ids else None,
     }
     options = {name: value for name, value in given.items() if value is not None}
@@ -101,6 +105,17 @@ def _load_statements(spark: SparkSession, args: argparse.Namespace) -> None:
     store.deliveries().where(f"status = '{HELD}'").show(truncate=False)
 
 
+def _correct_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = StatementStore(spark, args.data)
+    if not store.snapshot.load:
+        raise InputError(f"no workbooks have been loaded into {args.data}")
+    if args.corrections:
+        before = store.snapshot.load
+        replay_corrections(store, scan_csv(spark, args.corrections, CORRECTION_SCHEMA))
+        store.corrections().where(f"load_no > {before} AND outcome != '{APPLIED}'").show(truncate=False)
+    write_reports({"open_cells": rejected_cells(store)}, f"{args.data}/intake", replace=True)
+
+
 def _extract_leads(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database(**json.loads(args.connection.read_text(encoding="utf-8")))
     extract_sent_leads(spark, database, args.out, args.table, args.family, args.sent_after, args.slices)
@@ -126,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--run-day", type=date.fromisoformat, help="settle the month that the job's offset implies")
     run.add_argument("--job", action="append", help="billing job for month_end_close; repeatable; default: all")
     run.add_argument("--reopen", action="store_true", default=None, help="have month_end_close redo closed months")
+    run.add_argument("--reopen-stale", action="store_true", default=None, help="redo only those whose input changed")
+    run.add_argument("--strict", action="store_true", default=None, help="stop at an unreadable money cell")
     run.add_argument("--ids", help="CSV with the header disputed_id, for trace_disputed_leads")
     run.add_argument("--save", help="folder to write the result to; without it the first rows are printed")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format for --save")
@@ -144,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("archive", help="folder of workbooks")
     load.add_argument("--out", required=True, help="folder of the tables")
 
+    correct = commands.add_parser("correct-lines", help="apply cell corrections, and list the cells that need one")
+    correct.set_defaults(handler=_correct_lines)
+    correct.add_argument("corrections", nargs="?", help="CSV of file_name, sheet_name, row_no, column_name, value")
+    correct.add_argument("--data", required=True, help="folder of the loaded tables")
+
     extract = commands.add_parser("extract-leads", help="copy sent leads out of the operational database")
     extract.set_defaults(handler=_extract_leads)
     extract.add_argument("--connection", required=True, type=Path, help="JSON file with the JDBC url and options")

@@ -54,12 +54,12 @@ def _number_text(text: Column, numeric: Column) -> Column:
     return F.when(numeric | F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.trim(text))
 
 
-# The parser for each Spark type, by the type's name.
+# The parser for each type that a statement table declares.
 CELL_PARSERS = {
     "string": lambda text, numeric: text,
-    "long": cell_id,
+    "bigint": cell_id,
     "double": cell_number,
-    "decimal": cell_money,
+    MONEY: cell_money,
     "date": cell_day,
     "timestamp": cell_instant,
 }

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.operators.joins import broadcast_if_small
-
-# The columns that a line is given on landing. Every other column is a cell that the lender filled in.
-ENVELOPE = ("line_id", "statement_month", "delivered_at", "telco", "sheet")
+from leadtally.sources.schemas import ENVELOPE
 
 
 def statement_keys(lines: DataFrame) -> list[str]:

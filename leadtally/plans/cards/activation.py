@@ -11,7 +11,7 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.joins import broadcast_if_small, flag_present
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import label_total, summarize, total_last, with_total
-from leadtally.plans.cards.linking import NarrowedLake, forwarded_leads, offer_applications, with_own_lead
+from leadtally.plans.cards.linking import forwarded_leads, offer_applications, with_own_lead
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
@@ -53,7 +53,7 @@ def cards_under_review(applications: DataFrame, terms: CardTerms = TERMS) -> Dat
     )
 
 
-def confirm_with_gateway(cards: DataFrame, requests: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
+def confirm_with_gateway(cards: DataFrame, forwards: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
     """Add each card's ``status``. The gateway carrier is paid only for leads that its gateway really forwarded."""
     carrier = F.col("lead_telco_code")
     status = (
@@ -61,7 +61,7 @@ def confirm_with_gateway(cards: DataFrame, requests: DataFrame, terms: CardTerms
         .when(carrier.isin(list(terms.activation_fees)), BILLED)
         .otherwise(UNROUTED)
     )
-    checked = flag_present(cards, forwarded_leads(requests, terms), ["telco_lead_id"], "forwarded")
+    checked = flag_present(cards, forwards, ["telco_lead_id"], "forwarded")
     return checked.withColumn("status", status).drop("forwarded")
 
 
@@ -69,11 +69,11 @@ def activations(lake: Lake, months: list[str] | None = None, terms: CardTerms =
     """One priced row per offer application that is under review in the month of its activation date."""
     dated = offer_applications(lake["applications"]).where("card_active_date IS NOT NULL")
     reviewed = in_period(dated, "card_active_date", months).withColumns(review_reasons("card_active_date", terms))
-    linked = with_own_lead(reviewed.where("by_activation OR by_approval"), NarrowedLake(lake, reviewed), terms)
+    linked = with_own_lead(reviewed.where("by_activation OR by_approval"), lake, terms, among=reviewed)
 
     paid_carrier = F.when((F.col("status") == BILLED) & F.col("by_activation"), F.col("lead_telco_code"))
     fee = price_flat(paid_carrier, terms.activation_fees)
-    return confirm_with_gateway(linked, lake["gateway_requests"], terms).select(
+    return confirm_with_gateway(linked, forwarded_leads(lake, terms), terms).select(
         "application_id",
         "lead_unique_token",
         "lead_phone_number",

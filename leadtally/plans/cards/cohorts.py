@@ -12,7 +12,7 @@ from leadtally.functions.rules import passes
 from leadtally.operators.joins import lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle, shift_months
 from leadtally.operators.summaries import summarize
-from leadtally.plans.cards.linking import TOKEN, NarrowedLake, with_carrier_id
+from leadtally.plans.cards.linking import TOKEN, with_carrier_id
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
@@ -103,7 +103,7 @@ def recon_cohort(
     lead_months = shift_months(months, -terms.review_months)
     candidates = apply_exclusions(lake["applications"], lake.rules, lead_months, terms)
     cohorts = in_period(_of_cohort_carrier(lake["applications"], terms), "lead_created_at", lead_months)
-    bridged = with_carrier_id(candidates, NarrowedLake(lake, cohorts))
+    bridged = with_carrier_id(candidates, lake, among=cohorts)
     candidates = stage(bridged.withColumnRenamed("bridged_id", "telco_lead_id"))
 
     summary = cohort_conversion(candidates)

@@ -22,12 +22,10 @@ def disputed_ids(lake: Lake, terms: CardTerms = TERMS) -> DataFrame:
     return with_own_lead(applications, lake, terms).where("lead_id IS NULL").select("bridged_id")
 
 
-def trace_leads(ids: DataFrame, requests: DataFrame, leads: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
+def trace_leads(ids: DataFrame, forwards: DataFrame, leads: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
     """Follow each id in a one-column table to the requests that forwarded it, and those to the leads behind them."""
     disputed = stage(ids.toDF("id").selectExpr("bigint(id) AS disputed_id").dropna().distinct())
-    forwards = forwarded_leads(requests, terms).selectExpr(
-        "telco_lead_id AS disputed_id", "request_id", "created_at AS requested_at"
-    )
+    forwards = forwards.selectExpr("telco_lead_id AS disputed_id", "request_id", "created_at AS requested_at")
     logged = (
         leads.where((F.col("bank_code") == terms.lender) & (F.col("telco_code") == terms.gateway_carrier))
         .withColumn("sent_date", utc_day("sent_at"))
@@ -46,4 +44,4 @@ def trace_leads(ids: DataFrame, requests: DataFrame, leads: DataFrame, terms: Ca
 def trace_disputed_leads(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """Trace the given table of disputed ids or, without one, all ids for which the lead match failed."""
     lake = Lake(spark, data_dir)
-    return trace_leads(disputed_ids(lake) if ids is None else ids, lake["gateway_requests"], lake["leads"])
+    return trace_leads(disputed_ids(lake) if ids is None else ids, forwarded_leads(lake), lake["leads"])

@@ -18,9 +18,9 @@ from leadtally.plans.cards.linking import TOKEN, carded_applications, first_card
 from leadtally.plans.cards.terms import TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
+from leadtally.sources.history import History, Load
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months
-from leadtally.sources.stored import Batches, Load, append_history
 
 log = logging.getLogger(__name__)
 
@@ -127,15 +127,16 @@ def duplicate_cards(flagged: DataFrame, cards: DataFrame) -> DataFrame:
     return groups.where("pairs > 1")
 
 
-def open_history(spark: SparkSession, out_dir: str) -> Batches:
+def open_history(spark: SparkSession, out_dir: str) -> History:
     """The history of billed drop-offs under ``out_dir``. It is empty until the first load creates it."""
-    return Batches(spark, f"{out_dir}/dropoff/history", HISTORY_SCHEMA, label="load")
+    return History(spark, f"{out_dir}/dropoff/history", HISTORY_SCHEMA, ["billing_month", "application_id"])
 
 
-def record_in_history(history: Batches, detail: DataFrame) -> Load:
-    """Append the drop-offs whose month and application the history does not hold yet, and log what was done."""
-    load = append_history(history, detail, ["billing_month", "application_id"])
+def record_in_history(history: History, detail: DataFrame) -> Load:
+    """Append the drop-offs whose month and application the history does not hold yet, and compact it when due."""
+    load = history.append(detail)
     log.info("drop-off history, load %d: %d rows added, %d skipped", *load)
+    history.compact()
     return load
 
 

@@ -12,7 +12,7 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.joins import lookup
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import summarize
-from leadtally.plans.cards.linking import TOKEN, NarrowedLake, carded_applications, first_cards, with_own_lead
+from leadtally.plans.cards.linking import TOKEN, carded_applications, first_cards, with_own_lead
 from leadtally.plans.cards.terms import OFFER_SOURCE, TERMS, CardTerms
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
@@ -115,7 +115,7 @@ def recon_issued(
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "smv_issued_at", lake["cards"])
     issued = stage(issued_cards(lake, months, terms))
-    linked = stage(with_own_lead(issued, NarrowedLake(lake, issued), terms))
+    linked = stage(with_own_lead(issued, lake, terms, among=issued))
     detail = to_layout(linked.withColumn("telco_lead_id", F.col("bridged_id")), DETAIL_SCHEMA)
     reports = {
         "detail": Report(detail, "issue_month"),
@@ -133,7 +133,7 @@ def issued_card_ledger(
     lake = Lake(spark, data_dir)
     months = months_to_settle(months, "smv_issued_at", lake["cards"])
     issued = stage(_from_offers(issued_cards(lake, months, terms)))
-    with_leads = offer_ledger(with_own_lead(issued, NarrowedLake(lake, issued), terms), terms)
+    with_leads = offer_ledger(with_own_lead(issued, lake, terms, among=issued), terms)
     ledger, cards = run_concurrently(spark, [lambda: stage(with_leads), issued.count])
     tie_out("issued cards after finding their leads", cards, ledger.count())
     publish_months({"ledger": Report(ledger, "issue_month")}, _folder(spark, out_dir), months)

@@ -3,67 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.functions.documents import with_json_id
 from leadtally.operators.audits import completeness
 from leadtally.operators.dedup import first_per_key
 from leadtally.operators.joins import lookup, present_in
 from leadtally.operators.matching import match_by_available_key
 from leadtally.operators.summaries import summarize
+from leadtally.plans.cards.gateway import FORWARDS, OFFERS, SERVICE_CALLS
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
+from leadtally.scratch import stage
+from leadtally.sources.derived import DerivedTable
 from leadtally.sources.lake import Lake
 
 TOKEN = "lead_unique_token"
 
 
-class NarrowedLake(Lake):
-    """A lake whose log and leads hold only what concerns some applications, so no other row is parsed or joined."""
-
-    _KEYS = {"application_log": "application_id", "leads": "phone_number"}
-
-    def __init__(self, lake: Lake, applications: DataFrame) -> None:
-        super().__init__(lake.spark, lake.folder)
-        self._wanted = applications.withColumnRenamed("lead_phone_number", "phone_number")
-
-    def __getitem__(self, table: str) -> DataFrame:
-        rows = super().__getitem__(table)
-        return present_in(rows, self._wanted, [self._KEYS[table]]) if table in self._KEYS else rows
-
-
 def offer_applications(applications: DataFrame) -> DataFrame:
     """The applications that came from a carrier's offer."""
     return applications.where(F.col("sms_offer_check") == CARRIER_OFFER)
 
 
-def bridge_ids(application_log: DataFrame, requests: DataFrame) -> DataFrame:
+def bridge_ids(lake: Lake, among: DataFrame | None = None) -> DataFrame:
     """Follow each application's service calls to the gateway requests that they name, and those to carrier lead ids.
 
-    Billing uses the highest id, ``telco_lead_id``. The list of them all is built only if it is read.
+    Billing uses the highest id, ``telco_lead_id``. The list of them all is built only if it is read. Given some
+    applications to look ``among``, no other application's call or offer is parsed or shuffled.
     """
-    calls = with_json_id(application_log.where("kind = 'service'"), "request_id", "result_data", "id")
-    offers = with_json_id(requests.where("offer_result IS NOT NULL"), "carrier_id", "offer_result", "other.lead_id")
-    links = lookup(calls, offers.select("request_id", "carrier_id"), ["request_id"], "inner")
+    all_calls, all_offers = DerivedTable(SERVICE_CALLS, lake), DerivedTable(OFFERS, lake)
+    calls = all_calls.rows() if among is None else stage(all_calls.rows_for(among, "application_id"))
+    offers = all_offers.rows() if among is None else all_offers.rows_for(calls, "request_id")
     return summarize(
-        links.where("application_id IS NOT NULL"),
+        lookup(calls, offers, ["request_id"], "inner"),
         ["application_id"],
-        telco_lead_id=F.max("carrier_id"),
-        telco_lead_ids=F.sort_array(F.collect_set("carrier_id")),
+        telco_lead_id=F.max("telco_lead_id"),
+        telco_lead_ids=F.sort_array(F.collect_set("telco_lead_id")),
     )
 
 
-def with_carrier_id(rows: DataFrame, lake: Lake) -> DataFrame:
+def with_carrier_id(rows: DataFrame, lake: Lake, among: DataFrame | None = None) -> DataFrame:
     """Add each application's ``bridged_id`` from :func:`bridge_ids`; it is null without a link."""
-    bridge = bridge_ids(lake["application_log"], lake["gateway_requests"])
-    return lookup(rows, bridge.selectExpr("application_id", "telco_lead_id AS bridged_id"), ["application_id"])
+    bridge = bridge_ids(lake, among).selectExpr("application_id", "telco_lead_id AS bridged_id")
+    return lookup(rows, bridge, ["application_id"])
 
 
-def with_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms = TERMS) -> DataFrame:
+def with_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms = TERMS, among: DataFrame | None = None) -> DataFrame:
     """Add ``bridged_id`` and each application's newest ``lead_id``, found by carrier id and phone.
 
-    An application without a carrier id is matched by phone alone, and its ``telco_lead_id`` is then the lead's.
+    An application without a carrier id is matched by phone alone, and its ``telco_lead_id`` is then the lead's. If the
+    rows are ``among`` some applications that are cheap to read, only the calls and leads of those are joined.
     """
     leads = lake["leads"].where(F.col("bank_code") == terms.lender)
+    if among is not None:
+        leads = present_in(leads, among.withColumnRenamed("lead_phone_number", "phone_number"), ["phone_number"])
     return match_by_available_key(
-        with_carrier_id(rows, lake).withColumn("telco_lead_id", F.col("bridged_id")),
+        with_carrier_id(rows, lake, among).withColumn("telco_lead_id", F.col("bridged_id")),
         leads.selectExpr("phone_number AS lead_phone_number", "telco_lead_id", "created_at AS logged_at", "lead_id"),
         key="lead_phone_number",
         optional_key="telco_lead_id",
@@ -81,16 +73,14 @@ def first_cards(cards: DataFrame) -> DataFrame:
     return first_per_key(cards, [TOKEN], "smv_issued_at").distinct()
 
 
-def forwarded_leads(requests: DataFrame, terms: CardTerms = TERMS) -> DataFrame:
+def forwarded_leads(lake: Lake, terms: CardTerms = TERMS) -> DataFrame:
     """The gateway requests that forwarded a lead to the lender, with the ``telco_lead_id`` that each names."""
-    forwards = requests.where((F.col("client_code") == terms.lender) & (F.col("request_type") == "forward_lead"))
-    return with_json_id(forwards, "telco_lead_id", "downstream_param", "lead_id")
+    return DerivedTable(FORWARDS, lake).rows().where(F.col("client_code") == terms.lender)
 
 
 def carrier_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each card application to the carrier's lead ids, through JSON documents held in two systems."""
-    lake = Lake(spark, data_dir)
-    return bridge_ids(lake["application_log"], lake["gateway_requests"])
+    return bridge_ids(Lake(spark, data_dir))
 
 
 def application_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:

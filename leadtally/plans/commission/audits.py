@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from leadtally.functions.dates import utc_day
 from leadtally.functions.money import MONEY, MONEY_TOTAL, total, with_vat
 from leadtally.functions.pricing import price_percent
-from leadtally.operators.joins import present_in
 from leadtally.operators.matching import match_exact
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import fee_summary, summarize, with_total
 from leadtally.plans.commission.settlement import band_rate, read_lines, read_priced
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
+from leadtally.plans.leads.index import Leads
 from leadtally.sources.lake import Lake
 
 
@@ -62,9 +63,9 @@ def band_coverage(priced: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+def unmatched_lines(lines: DataFrame, leads: Leads, terms: CommissionTerms = TERMS) -> DataFrame:
     """The claim lines that match no lead, each with the first reason that applies. ``leads`` are of any lender."""
-    known = leads.select(
+    known = leads.rows.select(
         "lead_id",
         F.col("bank_code").eqNullSafe(terms.lender).alias("own_lead"),
         utc_day("sent_at").alias("logged_date"),
@@ -78,7 +79,7 @@ def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms =
         .when(F.isnull("sent_date"), "no_sent_date")
         .when(days_off != 0, "date_differs")
     )
-    explained = match_exact(lines, known, ["lead_id"], "left").select(
+    explained = match_exact(lines, known, ["lead_id"], "left", leads.join).select(
         "line_id",
         "statement_month",
         "lead_id",
@@ -90,22 +91,21 @@ def unmatched_lines(lines: DataFrame, leads: DataFrame, terms: CommissionTerms =
     return explained.where("reason IS NOT NULL")
 
 
-def commission_fee_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_fee_variance(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """Per month, score band and product: what the lender says it owes, what we compute, and the difference."""
-    return fee_variance(read_priced(Lake(spark, data_dir)))
+    return fee_variance(read_priced(Lake(spark, data_dir), months))
 
 
-def commission_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_band_summary(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """What the lender is billed per month and score band, net and gross."""
-    return band_summary(read_priced(Lake(spark, data_dir)))
+    return band_summary(read_priced(Lake(spark, data_dir), months))
 
 
-def commission_band_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_band_repairs(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """Every claim whose band contradicted its lead: the lead that replaced it, and what that did to the fee."""
-    return band_repairs(read_priced(Lake(spark, data_dir)))
+    return band_repairs(read_priced(Lake(spark, data_dir), months))
 
 
-def commission_unmatched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_unmatched_claims(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """The claims that go unbilled because they match no lead, with the reason for each."""
-    lake = Lake(spark, data_dir)
-    return unmatched_lines(read_lines(lake), present_in(lake["leads"], lake["commission_claims"], ["lead_id"]))
+    return unmatched_lines(*read_lines(Lake(spark, data_dir), months))

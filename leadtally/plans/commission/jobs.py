@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.money import MONEY_TOTAL, total, vat, with_vat
 from leadtally.operators.conform import to_layout
-from leadtally.operators.joins import present_in
-from leadtally.operators.periods import Months, in_period
+from leadtally.operators.periods import Months
 from leadtally.operators.statements import statement
 from leadtally.plans.commission import audits
-from leadtally.plans.commission.settlement import banded_leads, match_lines, price_lines, read_lines, read_priced
+from leadtally.plans.commission.settlement import read_lines, read_priced, settle_lines
 from leadtally.plans.commission.terms import TERMS, CommissionTerms
+from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.leads.profile import classify_sender
 from leadtally.scratch import output_folder, stage
@@ -66,15 +66,9 @@ def recon_commission(
     """
     lake = Lake(spark, data_dir)
     months = lake.statement_months(months, "commission_claims")
-    lines = read_lines(lake, months)
-
-    # Of the whole log only the leads that are claimed, and those of contradicted lines' phones, are parsed or stored.
-    named = in_period(lake["commission_claims"], "statement_month", months)
-    claimed = stage(present_in(lake["leads"], named, ["lead_id"]))
-    matched = match_lines(lines, banded_leads(claimed, terms), terms)
-    later = present_in(lake["leads"], matched.where("contradicted"), ["phone_number"])
-    priced = price_lines(matched, banded_leads(later, terms), terms)
-    priced = stage(attach_source(priced, lake["lead_trails"], lake.rules))
+    rejected = review_unreadable(lake, ["commission_claims"], months)
+    lines, named = read_lines(lake, months)
+    priced = stage(attach_source(settle_lines(lake, lines, named, terms), lake["lead_trails"], lake.rules))
     ledger = to_layout(priced, LEDGER_SCHEMA)
     reports = {
         "ledger": Report(ledger),
@@ -82,7 +76,8 @@ def recon_commission(
         "band_summary": Report(audits.band_summary(priced), order_by=["row_type", "product_code"]),
         "fee_variance": Report(audits.fee_variance(priced), order_by=["row_type", "product_code", "product_name"]),
         "band_coverage": Report(audits.band_coverage(priced)),
-        "unmatched": Report(audits.unmatched_lines(lines, claimed, terms)),
+        "unmatched": Report(audits.unmatched_lines(lines, named, terms)),
+        **rejected,
     }
     publish_months(reports, f"{output_folder(spark, out_dir)}/commission", months)
     return ledger

@@ -7,11 +7,12 @@ from leadtally.functions import ColumnOrName
 from leadtally.functions.pricing import fee_rate, price_percent
 from leadtally.functions.rules import decide, decode
 from leadtally.operators.deliveries import collapse_repeats, drop_blank, latest_delivery
-from leadtally.operators.joins import present_in
 from leadtally.operators.matching import match_exact, rematch_latest
-from leadtally.operators.periods import in_period
+from leadtally.operators.periods import Months
 from leadtally.plans.commission.terms import NO_SCORE, TERMS, CommissionTerms
+from leadtally.plans.leads.index import BY_ID, BY_PHONE, Leads, leads_for
 from leadtally.plans.leads.profile import describe_leads
+from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 
 MATCH_KEYS = ("lead_id", "sent_date")
@@ -43,9 +44,9 @@ def banded_leads(leads: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
     return banded.select(*MATCH_KEYS, "product_code", "channel", "phone_number", "telco_code")
 
 
-def match_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+def match_lines(lines: DataFrame, leads: Leads, terms: CommissionTerms = TERMS) -> DataFrame:
     """The claim lines that name a lead and the day it was sent, and whether their product ``contradicted`` its band."""
-    matched = match_exact(lines, banded, MATCH_KEYS).withColumns(
+    matched = match_exact(lines, banded_leads(leads.rows, terms), MATCH_KEYS, join=leads.join).withColumns(
         {
             "claimed_band": decode("product_name", terms.claimed_bands, NO_SCORE),
             "matched_lead_id": F.col("lead_id"),
@@ -55,32 +56,41 @@ def match_lines(lines: DataFrame, banded: DataFrame, terms: CommissionTerms = TE
     return matched.withColumn("contradicted", ~F.equal_null("matched_band", "claimed_band"))
 
 
-def price_lines(matched: DataFrame, banded: DataFrame, terms: CommissionTerms = TERMS) -> DataFrame:
+def price_lines(matched: DataFrame, leads: Leads, terms: CommissionTerms = TERMS) -> DataFrame:
     """Add the recomputed ``price`` to matched lines.
 
     The lender often quotes an earlier lead of the same person. A contradicted line therefore moves to its phone's
     latest lead. ``matched_lead_id`` and ``matched_band`` keep what it had before, and ``product_code`` is the band it
     is priced on.
     """
+    banded = banded_leads(leads.rows, terms).drop("telco_code")
     return (
-        rematch_latest(matched, banded.drop("telco_code"), "phone_number", F.col("contradicted"))
+        rematch_latest(matched, banded, "phone_number", F.col("contradicted"), leads.join)
         .withColumnRenamed("sent_date", "batch_date")
         .withColumn("fee_level", band_rate("product_code", terms))
         .withColumn("price", price_percent("loan_amount", "fee_level"))
     )
 
 
-def read_lines(lake: Lake, months: list[str] | None = None) -> DataFrame:
-    """The :func:`claim_lines` of some or all months."""
-    return claim_lines(in_period(lake["commission_claims"], "statement_month", months))
+def read_lines(lake: Lake, months: Months = None) -> tuple[DataFrame, Leads]:
+    """The :func:`claim_lines` of some or all months, and the leads of any lender that they name."""
+    claims = lake.statements("commission_claims", months)
+    lines, named = run_concurrently(lake.spark, [lambda: claim_lines(claims), lambda: leads_for(lake, BY_ID, claims)])
+    return lines, named
 
 
-def read_priced(lake: Lake, months: list[str] | None = None, terms: CommissionTerms = TERMS) -> DataFrame:
-    """:func:`price_lines` for some or all months."""
-    banded = banded_leads(lake["leads"], terms)
-    return price_lines(match_lines(read_lines(lake, months), banded, terms), banded, terms)
+def settle_lines(lake: Lake, lines: DataFrame, named: Leads, terms: CommissionTerms = TERMS) -> DataFrame:
+    """Match and price lines. Of the whole log, only the ``named`` leads and those of their phones are shuffled."""
+    same_phones = leads_for(lake, BY_PHONE, sent_leads(named.rows, terms))
+    return price_lines(match_lines(lines, named, terms), same_phones, terms)
 
 
-def read_billed(lake: Lake, months: list[str] | None = None, terms: CommissionTerms = TERMS) -> DataFrame:
+def read_priced(lake: Lake, months: Months = None, terms: CommissionTerms = TERMS) -> DataFrame:
+    """:func:`settle_lines` for some or all months."""
+    return settle_lines(lake, *read_lines(lake, months), terms)
+
+
+def read_billed(lake: Lake, months: Months = None, terms: CommissionTerms = TERMS) -> DataFrame:
     """The lines that :func:`read_priced` prices, as claimed. No band repair changes what is billed for them."""
-    return present_in(read_lines(lake, months), sent_leads(lake["leads"], terms), MATCH_KEYS)
+    lines, named = read_lines(lake, months)
+    return match_lines(lines, named, terms).select(*lines.columns)

@@ -9,6 +9,7 @@ from leadtally.errors import tie_out
 from leadtally.functions.money import MONEY_TOTAL, total, with_vat
 from leadtally.operators.conform import union_all
 from leadtally.operators.deliveries import first_delivery
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.multichannel import settlement as multichannel
@@ -31,9 +32,9 @@ SETTLEMENTS = {
 class AsFirstDelivered(Lake):
     """A lake as it would be if no statement had ever been sent again."""
 
-    def __getitem__(self, table: str) -> DataFrame:
-        rows = super().__getitem__(table)
-        return first_delivery(rows) if table in STATEMENT_TABLES else rows
+    def as_delivered(self, table: str, months: Months = None) -> DataFrame:
+        """The lines of the months' first deliveries."""
+        return first_delivery(super().as_delivered(table, months))
 
 
 def adjustments(entries: DataFrame) -> DataFrame:
@@ -54,8 +55,9 @@ def adjustments(entries: DataFrame) -> DataFrame:
 
 def restatement_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle the loan partners on their first and on their current deliveries; publish and return what changed."""
-    lakes = {True: AsFirstDelivered(spark, data_dir), False: Lake(spark, data_dir)}
-    months = lakes[False].statement_months(None, *STATEMENT_TABLES)
+    lake = Lake(spark, data_dir)
+    lakes = {True: AsFirstDelivered(spark, data_dir, lake.snapshot), False: lake}
+    months = lake.statement_months(None, *STATEMENT_TABLES)
 
     def settle(partner: str, first: bool) -> DataFrame:
         ledger = SETTLEMENTS[partner](lakes[first]).select("statement_month", "lead_id", "commission")

@@ -3,26 +3,32 @@
 The ledger lies under ``<out_dir>/close/ledger/<job>/month=yyyy-MM``. A job's month is recorded under
 ``<out_dir>/close/progress/<job>`` only after its published rows have been read back and tied out. Recorded months are
 closed, and not computed again unless reopened. An open month is replaced whole, so half-written work leaves no trace.
+
+Each month's ``basis`` is recorded with it. Every close compares that with the present input, and lists the closed
+months that have gone ``stale`` with the inputs that made them so. Closes are numbered; one that stops keeps its number.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError, tie_out
-from leadtally.functions.money import total, with_vat
-from leadtally.operators.conform import union_all
+from leadtally.functions.money import MONEY_TOTAL, total, with_vat
+from leadtally.operators.conform import listing, stack, union_all
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
-from leadtally.plans.finance.ledger import BILLING_JOBS, LEDGER_SCHEMA, BillingJob
+from leadtally.plans.finance.dependencies import BasisLog, basis_changes, present_basis
+from leadtally.plans.finance.ledger import BILLING_JOBS, LEDGER_SCHEMA, LOAN_JOBS, BillingJob
+from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
 from leadtally.sources.lake import Lake
 from leadtally.sources.progress import Progress
 from leadtally.sources.reports import Report, publish_months, scan_months
+from leadtally.sources.stored import Batches
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +44,99 @@ def ledger_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def close_job(lake: Lake, job: BillingJob, months: Months, folder: str, *, reopen: bool = False) -> DataFrame:
-    """Close one job's open months, and return its published rows for all the months asked for."""
-    spark = lake.spark
-    published = partial(scan_months, spark, f"{folder}/ledger/{job.name}", LEDGER_SCHEMA, file_format="parquet")
-    progress = Progress(spark, f"{folder}/progress/{job.name}")
-    wanted = job.months(lake, months)
-    if reopen:
-        progress.record(wanted, closed=False)
-    pending = sorted(set(wanted) - progress.closed_months())
-    log.info("%s: %d months to close, %d closed before", job.name, len(pending), len(wanted) - len(pending))
-
-    if pending:
-        entries = stage(job.entries(lake, pending))
-        publish_months({job.name: Report(entries, "billing_month", file_format="parquet")}, f"{folder}/ledger", pending)
-        totals = (ledger_totals(rows).collect for rows in (entries, published(pending)))
-        computed, found = run_concurrently(spark, totals)
+class Books:
+    """The closed months under ``<out_dir>/close``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        self._spark = spark
+        self._folder = f"{out_dir}/close"
+        self._closes = Batches(spark, f"{self._folder}/finished", "job string", label="close")
+
+    def close(
+        self,
+        lake: Lake,
+        jobs: Sequence[BillingJob],
+        months: Months = None,
+        *,
+        reopen: bool = False,
+        reopen_stale: bool = False,
+    ) -> DataFrame:
+        """Settle the jobs' open months, and return the published rows of all the months asked for.
+
+        Closed months among them are settled again with ``reopen``, and just the stale ones with ``reopen_stale``.
+        """
+        lake.check_schemas(sorted({table for job in jobs for table in job.tables}))
+        close_no = self._closes.next_number()
+
+        def close_job(job: BillingJob) -> DataFrame:
+            wanted = job.months(lake, months)
+            basis = present_basis(lake, job, wanted)
+            closed = self._progress(job).closed_months() & set(wanted)
+            stale = self._list_stale(job, basis, closed, close_no) if closed else set()
+            reopened = closed if reopen else stale if reopen_stale else set()
+            if left := sorted(stale - reopened):
+                log.warning("%s: input has changed since %s were closed; reopen them", job.name, ", ".join(left))
+            if reopened:
+                self._progress(job).record(sorted(reopened), closed=False)
+            if pending := sorted(set(wanted) - (closed - reopened)):
+                self._settle(lake, job, pending, basis, close_no)
+            log.info("%s: %d months settled, %d left closed", job.name, len(pending), len(wanted) - len(pending))
+            return self.ledger(job, wanted)
+
+        ledgers = run_concurrently(self._spark, (partial(close_job, job) for job in jobs))
+        self._closes.write(listing(self._spark, (job.name for job in jobs), "job string"), close_no)
+        return union_all(ledgers)
+
+    def ledger(self, job: BillingJob, months: Sequence[str] | None = None) -> DataFrame:
+        """A job's published rows of some or all months."""
+        folder = f"{self._folder}/ledger/{job.name}"
+        return scan_months(self._spark, folder, LEDGER_SCHEMA, months, file_format="parquet")
+
+    def loan_months(self) -> DataFrame:
+        """Per loan partner and statement month, its published entries and net fee, and when its input last changed.
+
+        ``close_no`` is the close that first saw its newest input. ``changes`` counts the inputs that came with that
+        close, unless it was the very first.
+        """
+        account = ["partner", "statement_month"]
+        basis = stack({job.partner: self._basis_log(job).in_force() for job in LOAN_JOBS}, "partner")
+        billed = basis.withColumn("statement_month", F.col("billed_statement"))
+        arrivals = summarize(billed, [*account, "since"], changes=F.count_if(F.col("since") > 1))
+        months = summarize(arrivals, account, changes=F.max_by("changes", "since"), close_no=F.max("since"))
+
+        ledger = union_all(map(self.ledger, LOAN_JOBS))
+        totals = summarize(ledger, account, entries=F.count("*"), net_fee=total("net_fee"))
+        figures = {"entries": F.zeroifnull("entries"), "net_fee": F.zeroifnull("net_fee").cast(MONEY_TOTAL)}
+        return months.join(totals, account, "left").withColumns(figures)
+
+    def _list_stale(self, job: BillingJob, basis: DataFrame, closed: set[str], close_no: int) -> set[str]:
+        changes = basis_changes(self._basis_log(job).in_force().drop("since"), basis)
+        changes = stage(changes.where(F.col("billing_month").isin(*closed)))
+        stale = [month for (month,) in changes.select("billing_month").distinct().collect()]
+        if stale:
+            report = Report(changes, "billing_month")
+            publish_months({job.name: report}, f"{self._folder}/stale/close={close_no}", stale)
+        return set(stale)
+
+    def _settle(self, lake: Lake, job: BillingJob, months: list[str], basis: DataFrame, close_no: int) -> None:
+        """The basis was taken before the rows are read, so input that changes meanwhile shows as stale next time."""
+        if job in LOAN_JOBS and (reviews := review_unreadable(lake, job.dated_tables, months)):
+            publish_months(reviews, f"{self._folder}/review/{job.name}", months)
+        entries = stage(job.entries(lake, months))
+        report = Report(entries, "billing_month", file_format="parquet")
+        publish_months({job.name: report}, f"{self._folder}/ledger", months)
+
+        totals = (ledger_totals(rows).collect for rows in (entries, self.ledger(job, months)))
+        computed, found = run_concurrently(self._spark, totals)
         tie_out(f"monthly totals of the {job.name} ledger", sorted(computed), sorted(found))
-        progress.record(pending, closed=True)
-    return published(wanted)
+        self._basis_log(job).record(basis, months, close_no)
+        self._progress(job).record(months, closed=True)
+
+    def _progress(self, job: BillingJob) -> Progress:
+        return Progress(self._spark, f"{self._folder}/progress/{job.name}")
+
+    def _basis_log(self, job: BillingJob) -> BasisLog:
+        return BasisLog(self._spark, f"{self._folder}/basis/{job.name}")
 
 
 def month_end_close(
@@ -67,19 +147,14 @@ def month_end_close(
     jobs: Iterable[str] | None = None,
     *,
     reopen: bool = False,
+    reopen_stale: bool = False,
 ) -> DataFrame:
     """Close some or all billing jobs and months, and return the published ledger's totals per job and month.
 
-    With ``reopen``, months that were closed before are settled again, as is needed after a lender restates one.
+    With ``reopen_stale``, closed months whose input has changed are settled again; with ``reopen``, all are.
     """
     names = list(BILLING_JOBS if jobs is None else dict.fromkeys(jobs))
     if not names or set(names) - set(BILLING_JOBS):
         raise InputError(f"choose billing jobs from {', '.join(BILLING_JOBS)}; got {names}")
-    chosen = [BILLING_JOBS[name] for name in names]
-
-    lake = Lake(spark, data_dir)
-    lake.check_schemas(sorted({table for job in chosen for table in job.tables}))
-
-    folder = f"{output_folder(spark, out_dir)}/close"
-    ledgers = run_concurrently(spark, (partial(close_job, lake, job, months, folder, reopen=reopen) for job in chosen))
-    return ledger_totals(union_all(ledgers))
+    books, chosen = Books(spark, output_folder(spark, out_dir)), [BILLING_JOBS[name] for name in names]
+    return ledger_totals(books.close(Lake(spark, data_dir), chosen, months, reopen=reopen, reopen_stale=reopen_stale))

@@ -15,6 +15,7 @@ from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.commission import settlement as commission
 from leadtally.plans.commission.jobs import LEDGER_SCHEMA as COMMISSION_LEDGER
+from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.multichannel.jobs import LEDGER_SCHEMA as CHANNEL_LEDGER
 from leadtally.plans.partners import CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
@@ -92,6 +93,7 @@ def invoice_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     lake = Lake(spark, data_dir)
     out_dir = output_folder(spark, out_dir)
     months = lake.statement_months(months, *STATEMENT_TABLES)
+    review_unreadable(lake, STATEMENT_TABLES, months)
     amounts = stage(amounts_due(current_ledgers(lake, months)))
     requests = payment_requests(amounts)
     check_ties(requests, amounts_due(published_ledgers(spark, out_dir, months)), "published ledgers that are outdated")

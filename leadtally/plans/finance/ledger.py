@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtally.functions.dates import month_label, utc_day
 from leadtally.operators.conform import to_layout, union_all
-from leadtally.operators.periods import Months, months_to_settle
+from leadtally.operators.periods import Months, month_list, months_to_settle
 from leadtally.plans.cards import activation, dropoffs, issued
 from leadtally.plans.cards.linking import with_own_lead
 from leadtally.plans.commission import settlement as commission
@@ -28,7 +28,7 @@ LEDGER_SCHEMA = """
     job string, billing_month string, direction string, partner string, line_id bigint, application_id bigint,
     lead_id bigint, contract_no string, card_no string, converted_on date, loan_amount decimal(20,4),
     net_fee decimal(20,4), fee_rate double, bank_code string, batch_date date, channel string, product_code string,
-    telco_code string, lead_source string
+    telco_code string, lead_source string, statement_month date
 """
 FEE_COLUMNS = ("partner", "billing_month", "line_id", "lead_id", "converted_on", "net_fee")
 RECEIVABLE, PAYABLE = "receivable", "payable"
@@ -39,6 +39,7 @@ class BillingJob:
     """A source of ledger rows.
 
     Its months are those of ``month_column`` in the ``dated_tables``; it also reads the leads and ``other_tables``.
+    A loan job bills one ``partner``.
     """
 
     name: str
@@ -47,6 +48,7 @@ class BillingJob:
     dated_tables: Sequence[str]
     other_tables: Sequence[str] = ()
     direction: str = RECEIVABLE
+    partner: str | None = None
 
     def months(self, lake: Lake, months: Months = None) -> list[str]:
         """The months asked for, or all that the job has input for."""
@@ -119,9 +121,9 @@ def _as_cards(cards: DataFrame, lake: Lake) -> DataFrame:
 _BRIDGE = ("application_log", "gateway_requests")
 
 LOAN_JOBS = (
-    BillingJob("commission", _commission, "statement_month", ["commission_claims"]),
-    BillingJob("multichannel", _multichannel, "statement_month", ["lead_feedback", "channel_claims"]),
-    BillingJob("tiered", _tiered, "statement_month", ["tiered_claims"]),
+    BillingJob("commission", _commission, "statement_month", ["commission_claims"], partner=COMMISSION_LENDER),
+    BillingJob("multichannel", _multichannel, "statement_month", multichannel.TABLES, partner=CHANNEL_LENDER),
+    BillingJob("tiered", _tiered, "statement_month", ["tiered_claims"], partner=TIERED_LENDER),
 )
 CARD_JOBS = (
     BillingJob("issued", _issued, "smv_issued_at", ["cards"], ["applications", *_BRIDGE]),
@@ -131,15 +133,15 @@ CARD_JOBS = (
 BILLING_JOBS = {job.name: job for job in (*LOAN_JOBS, *CARD_JOBS)}
 
 
-def loan_fees(lake: Lake) -> DataFrame:
-    """Who was billed what for which lead, over all months of the three loan jobs."""
-    return _side_by_side(lake, LOAN_JOBS, lambda job: job.rows(lake, None).select(*FEE_COLUMNS))
+def loan_fees(lake: Lake, months: Months = None) -> DataFrame:
+    """Who was billed what for which lead, over some or all months of the three loan jobs."""
+    return _side_by_side(lake, LOAN_JOBS, lambda job: job.rows(lake, month_list(months)).select(*FEE_COLUMNS))
 
 
-def consolidated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_ledger(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """Every billed loan, lead and card of all six jobs in one layout, as it stands now and without closing a month."""
-    lake = Lake(spark, data_dir)
-    return _side_by_side(lake, BILLING_JOBS.values(), lambda job: job.entries(lake))
+    lake, months = Lake(spark, data_dir), month_list(months)
+    return _side_by_side(lake, BILLING_JOBS.values(), lambda job: job.entries(lake, months).drop("statement_month"))
 
 
 def _side_by_side(lake: Lake, jobs: Iterable[BillingJob], rows: Callable[[BillingJob], DataFrame]) -> DataFrame:

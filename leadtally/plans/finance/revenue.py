@@ -9,6 +9,7 @@ from leadtally.functions.dates import month_label
 from leadtally.functions.money import MONEY_TOTAL, ratio, total
 from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_in_whole_log
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.ledger import loan_fees
 from leadtally.plans.leads.marketing import attach_source
@@ -90,10 +91,10 @@ def with_neighbours(converted: DataFrame, partners: Sequence[str] = LOAN_LENDERS
     return lookup(converted, neighbourhoods.where("neighbours > 0"), slot, "inner")
 
 
-def revenue_by_marketing_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_marketing_source(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """Rank the marketing sources by the fees they earned each month across the three loan partners."""
     lake = Lake(spark, data_dir)
-    return source_ranking(attach_source(loan_fees(lake), lake["lead_trails"], lake.rules))
+    return source_ranking(attach_source(loan_fees(lake, months), lake["lead_trails"], lake.rules))
 
 
 def lead_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,19 +122,21 @@ def amount_quantiles(loans: DataFrame, keys: list[str]) -> DataFrame:
 def delivery_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement delivery, whether it is the one in force, and whether it landed after a newer one."""
     lake = Lake(spark, data_dir)
-    return list_deliveries({table: lake[table] for table in STATEMENT_TABLES})
+    return list_deliveries({table: lake.as_delivered(table) for table in STATEMENT_TABLES})
 
 
 def billing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing month, lookbacks and cohort month of every run day, and where a day offset picks the wrong month."""
     lake = Lake(spark, data_dir)
-    return run_day_calendar({job: lake[table] for job, table in JOB_TABLES.items()}, RUN_DAY_OFFSETS)
+    return run_day_calendar({job: lake.as_delivered(table) for job, table in JOB_TABLES.items()}, RUN_DAY_OFFSETS)
 
 
 def key_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated values in every key that the settlements join on. Of statements, only current lines count."""
     lake = Lake(spark, data_dir)
-    tables = {name: latest_delivery(lake[name]) if name in STATEMENT_TABLES else lake[name] for name in JOIN_KEYS}
+    tables = {
+        name: latest_delivery(lake.as_delivered(name)) if name in STATEMENT_TABLES else lake[name] for name in JOIN_KEYS
+    }
     return key_profile({name: rows.select(*JOIN_KEYS[name]) for name, rows in tables.items()})
 
 

@@ -1,90 +1,111 @@
 """Adding newly landed lender workbooks to a lake's statement tables, load after load.
 
-A load first stores the parsed rows of its new files under ``intake/parsed``, which makes them taken. Everything else is
-derived from those rows, each part into a folder ``load=<n>`` of its own that counts only when complete. A load that
-stopped is therefore finished by the next one, with the same line ids and without parsing anything again.
+A load first stores the parsed rows of its new files under ``intake/parsed``, which makes them taken. From those it
+commits, as one, the lines of all four tables, the record of its files and its quarantine. A load that stopped is
+therefore finished by the next one, with the same line ids and without parsing anything again.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.functions.rules import decode
-from leadtally.operators.conform import stack, union_all
+from leadtally.operators.conform import stack, to_layout, union_all
+from leadtally.operators.dedup import last_in_sequence
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.operators.statements import number_rows
 from leadtally.operators.summaries import summarize
 from leadtally.plans.intake.layouts import LAYOUTS
 from leadtally.plans.intake.workbooks import (
     DELIVERY,
+    REJECTED,
     is_line,
     scan_lender_files,
     statement_lines,
-    target_table,
     with_delivery,
 )
-from leadtally.scratch import output_folder
-from leadtally.session import run_concurrently
+from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
+from leadtally.sources.manifest import Snapshot
 from leadtally.sources.reports import write_reports
-from leadtally.sources.schemas import SCHEMAS, STATEMENT_TABLES
+from leadtally.sources.schemas import CORRECTIONS, FILES, LINE_SCHEMA, ORIGIN, QUARANTINE, STATEMENT_TABLES
 from leadtally.sources.stored import Batches
 from leadtally.sources.workbooks import LOADED, SCANNED_SCHEMA
 
 SUPERSEDED, HELD, EMPTY, CURRENT = "superseded", "held", "empty", "current"
 
-ORIGIN_SCHEMA = "file_name string, sheet_name string, row_no int"
-REJECT_SCHEMA = f"table_name string, {ORIGIN_SCHEMA}, unreadable string, cells array<string>"
-FILE_SCHEMA = """
-    file_name string, landed_at timestamp, sender string, statement_month date, delivered_at timestamp,
-    status string, problem string, lines bigint
-"""
+
+def once_rejected(snapshot: Snapshot) -> DataFrame:
+    """Every line that was ever set aside, as it stands after its corrections so far, with its ``raw_cells``."""
+    return last_in_sequence(snapshot.read(QUARANTINE), ORIGIN, ["corrected"])
 
 
 class StatementStore:
-    """The statement tables of the lake in ``folder``, with the record of how they were loaded."""
+    """The statement tables of the lake in ``folder``, with the record of how they were loaded.
+
+    It reads them as of its ``snapshot``, which moves on whenever it loads.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.lake = Lake(spark, folder)
-        loads = partial(Batches, spark, label="load")
-        self._parsed = loads(f"{folder}/intake/parsed", SCANNED_SCHEMA)
-        self._files = loads(f"{folder}/intake/files", FILE_SCHEMA)
-        self._rejects = loads(f"{folder}/intake/rejected_lines", REJECT_SCHEMA)
-        self._tables = {
-            name: loads(f"{folder}/{name}.parquet", f"{SCHEMAS[name]}, {ORIGIN_SCHEMA}") for name in STATEMENT_TABLES
-        }
+        self._spark, self._folder = spark, folder
+        self._parsed = Batches(spark, f"{folder}/intake/parsed", SCANNED_SCHEMA, label="load")
+        self.snapshot = Snapshot.of(spark, folder)
+
+    @property
+    def lake(self) -> Lake:
+        """The folder as a lake."""
+        return Lake(self._spark, self._folder, self.snapshot)
 
     def load(self, files: DataFrame) -> None:
         """Take those of the files, given as ``file_name``, ``landed_at`` and ``file_bytes``, whose name is new."""
-        last = self._parsed.last_finished()
-        if last is not None:
-            self._derive(last)
-        elif foreign := sorted(set(STATEMENT_TABLES) & set(self.lake.tables())):
-            raise InputError(f"{self.lake.folder} already holds {', '.join(foreign)} from another source")
-
+        self.resume()
         taken = broadcast_if_small(self.files().select("file_name"))
         new = with_delivery(files).where("accepted").join(taken, "file_name", "left_anti")
         if not new.isEmpty():
-            number = self._parsed.next_number()
-            self._parsed.write(scan_lender_files(new.dropDuplicates(["file_name"])), number)
-            self._derive(number)
+            self._parsed.write(scan_lender_files(new.dropDuplicates(["file_name"])), self.snapshot.load + 1)
+            self._commit_parsed()
         ignored = with_delivery(files).where("NOT accepted").select("file_name", "landed_at")
-        write_reports({"ignored_files": ignored}, f"{self.lake.folder}/intake", replace=True)
+        write_reports({"ignored_files": ignored}, f"{self._folder}/intake", replace=True)
+
+    def resume(self) -> None:
+        """Catch up with the folder before writing to it, and finish a load that stopped."""
+        lake = Lake(self._spark, self._folder)
+        if not lake.snapshot and (foreign := sorted(set(STATEMENT_TABLES) & set(lake.tables()))):
+            raise InputError(f"{self._folder} already holds {', '.join(foreign)} from another source")
+        self.snapshot = lake.snapshot or self.snapshot
+        if self._parsed.has(self.snapshot.load + 1):
+            self._commit_parsed()
+
+    def commit(self, lines: DataFrame, records: Mapping[str, DataFrame]) -> None:
+        """Add lines of any tables together with ``records``, numbered on from those stored in the order they landed."""
+        numbered = number_rows(lines, ["table_name"], ["landed_at", *ORIGIN], "line_id")
+        stored = decode("table_name", {table: self.snapshot.count(table) for table in STATEMENT_TABLES})
+        numbered = numbered.withColumn("line_id", F.col("line_id") + stored)
+        tables = {table: numbered.where(F.col("table_name") == table) for table in STATEMENT_TABLES}
+        self.snapshot.commit({**tables, **records})
+        self.snapshot = Snapshot.of(self._spark, self._folder)
 
     def lines(self, table: str) -> DataFrame:
-        """One table's lines, each with the file, sheet and row that it came from."""
-        return self._tables[table].read()
+        """One table's lines, held or not, each with the file, sheet and row that it came from."""
+        return self.snapshot.read(table)
+
+    def all_lines(self) -> DataFrame:
+        """The :meth:`lines` of all four tables, with their ``table_name``."""
+        return stack({table: self.lines(table) for table in STATEMENT_TABLES}, "table_name")
 
     def files(self) -> DataFrame:
         """Every file taken, with its ``status`` and its lines. One that was not loaded has a ``problem``."""
-        return self._files.read()
+        return self.snapshot.read(FILES)
 
     def rejected_lines(self) -> DataFrame:
-        """The lines that were set aside for an ``unreadable`` cell, with their raw ``cells``."""
-        return self._rejects.read()
+        """The lines that are still set aside for their ``bad_columns``, with their ``raw_cells``."""
+        return once_rejected(self.snapshot).where(F.col("status") == REJECTED)
+
+    def corrections(self) -> DataFrame:
+        """Every correction that was offered, with its ``outcome`` and the ``raw_cell`` that it names."""
+        return self.snapshot.read(CORRECTIONS)
 
     def deliveries(self) -> DataFrame:
         """One row per delivery: its files and lines, and whether it is superseded, held, empty or current."""
@@ -105,55 +126,31 @@ class StatementStore:
         )
         return counted.withColumn("status", status)
 
-    def _derive(self, number: int) -> None:
-        """Write what a load still lacks. Holds come before lines, so a damaged delivery is never visible unflagged."""
-        scanned = with_delivery(self._parsed.read([number]))
-
-        def write(batches: Batches, rows: Callable[[], DataFrame]) -> None:
-            if not batches.has(number):
-                batches.write(rows(), number)
-
-        write(self._files, partial(_file_outcomes, scanned))
-        write(self.lake.holds, self._held_months)
-        parts = [(stored, partial(self._new_lines, scanned, table)) for table, stored in self._tables.items()]
-        parts.append((self._rejects, partial(_unreadable_lines, scanned)))
-        run_concurrently(self.lake.spark, (partial(write, *part) for part in parts))
-
-    def _held_months(self) -> DataFrame:
-        tables = {sender: F.lit(sorted({it.table for it in layouts})) for sender, layouts in LAYOUTS.items()}
-        held = self.deliveries().where(F.col("status") == HELD)
-        return held.withColumn("table_name", F.explode(decode("sender", tables)))
-
-    def _new_lines(self, scanned: DataFrame, table: str) -> DataFrame:
-        """A table's readable lines, numbered on from those stored in the order in which they landed.
-
-        A delivery without any gets one blank line, with ``row_no`` 0, so that it still replaces the older ones.
-        """
-        lines = statement_lines(scanned, table).where("unreadable IS NULL")
-        announced = scanned.where((F.col("status") == LOADED) & (target_table() == table))
-        blanks = summarize(announced, [*DELIVERY, "telco"], file_name=F.min("file_name"), landed_at=F.min("landed_at"))
-        blanks = blanks.join(lines.select(*DELIVERY).distinct(), list(DELIVERY), "left_anti")
-
-        stored = self.lines(table)
-        carried = [name for name in stored.columns if name != "line_id"]
-        rows = union_all([lines, blanks.withColumns({"row_no": F.lit(0), "sheet": F.lit("loan")})])
-        rows = rows.select(*carried, "landed_at", F.lit(table).alias("table_name"))
-        numbered = number_rows(rows, ["table_name"], ["landed_at", "file_name", "sheet_name", "row_no"], "position")
-        return numbered.withColumn("line_id", F.col("position") + stored.count())
+    def _commit_parsed(self) -> None:
+        scanned = with_delivery(self._parsed.read([self.snapshot.load + 1]))
+        lines = stage(statement_lines(scanned))
+        loaded, rejected = (lines.where(F.col("status") == status) for status in (LOADED, REJECTED))
+        records = {FILES: _file_outcomes(scanned), QUARANTINE: rejected.withColumn("corrected", F.lit(0))}
+        self.commit(union_all([loaded.drop("raw_cells"), _placeholders(lines)]), records)
 
 
 def ingest_lender_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the lenders' new workbooks into the four statement tables under ``out_dir``, and return all their lines."""
+    """Load the lenders' new workbooks into the statement tables under ``out_dir``; return every line and its fate."""
     store = StatementStore(spark, output_folder(spark, out_dir))
     store.load(Lake(spark, data_dir).files("lender_files"))
-    return stack({table: store.lines(table) for table in STATEMENT_TABLES}, "table_name")
+    loaded = store.all_lines().where("row_no IS NOT NULL").withColumn("status", F.lit(LOADED))
+    return union_all(to_layout(lines, LINE_SCHEMA) for lines in (loaded, store.rejected_lines()))
 
 
 def _file_outcomes(scanned: DataFrame) -> DataFrame:
-    file = ["file_name", "landed_at", *DELIVERY]
-    return summarize(scanned, file, status=F.max("status"), problem=F.max("problem"), lines=F.count_if(is_line()))
+    tables = {sender: F.lit(sorted({layout.table for layout in layouts})) for sender, layouts in LAYOUTS.items()}
+    file = ["file_name", "landed_at", "telco", *DELIVERY]
+    outcomes = summarize(scanned, file, status=F.max("status"), problem=F.max("problem"), lines=F.count_if(is_line()))
+    return outcomes.withColumn("tables", decode("sender", tables))
 
 
-def _unreadable_lines(scanned: DataFrame) -> DataFrame:
-    lines = stack({table: statement_lines(scanned, table) for table in STATEMENT_TABLES}, "table_name")
-    return lines.where("unreadable IS NOT NULL")
+def _placeholders(lines: DataFrame) -> DataFrame:
+    """A blank line of no row for each delivery whose lines are all rejected, so that it still replaces older ones."""
+    origin = {name: F.min(name) for name in ("file_name", "landed_at", "sheet")}
+    delivery = ["table_name", "telco", "statement_month", "delivered_at"]
+    return summarize(lines, delivery, all_rejected=F.every(F.col("status") == REJECTED), **origin).where("all_rejected")

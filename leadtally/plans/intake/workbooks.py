@@ -4,20 +4,26 @@ A file is named ``<sender>_<yyyy-MM>_<UTC time of delivery>_<branch>.xlsx``, as
 ``birch-jade_2023-06_20230706T091144_000002.xlsx``. The files that share sender, month and time are one delivery.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadtally.functions.cells import CELL_PARSERS
-from leadtally.functions.rules import decide, first_match, rule
-from leadtally.operators.conform import union_all
+from leadtally.functions.rules import decide, rule
+from leadtally.operators.conform import to_layout, union_all
+from leadtally.operators.summaries import summarize
 from leadtally.plans.intake.layouts import LAYOUTS, SheetLayout
-from leadtally.sources.schemas import SCHEMAS
-from leadtally.sources.workbooks import data_rows, scan_workbooks
+from leadtally.sources.schemas import CELL_TYPES, LINE_SCHEMA
+from leadtally.sources.workbooks import LOADED, scan_workbooks
 
 FILE_NAME = r"^([a-z-]+)_((?!0000)[0-9]{4}-[0-9]{2})_((?!0000)[0-9]{8}T[0-9]{6})_[0-9]+\.xlsx\z"
 
 DELIVERY = ("sender", "statement_month", "delivered_at")
+REJECTED = "rejected"
+
+# Anything reads as text, so only these columns can have an unreadable cell.
+TYPED_COLUMNS = [name for name, data_type in CELL_TYPES.items() if data_type != "string"]
 
 
 def with_delivery(files: DataFrame) -> DataFrame:
@@ -41,32 +47,46 @@ def scan_lender_files(files: DataFrame) -> DataFrame:
     return scan_workbooks(with_delivery(files).where("accepted"), F.col("sender"), sheets)
 
 
-def target_table() -> Column:
-    """The statement table that a scanned row belongs in."""
-    return decide(rule(layout.table, sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in _sheets())
-
-
 def is_line() -> Column:
     """Whether a scanned row fills any column of its table. One with only a running number or a signature does not."""
     return F.isnull("status") & F.exists("cells", lambda cell: cell.isNotNull())
 
 
-def statement_lines(scanned: DataFrame, table: str) -> DataFrame:
-    """The typed lines of one table. ``unreadable`` names the first column whose cell is filled but cannot be read."""
-    sheets = [sheet for sheet in _sheets() if sheet[2].table == table]
-    kind = decide(rule(layout.kind, sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in sheets)
-    rows = data_rows(scanned).where((target_table() == table) & is_line()).withColumn("sheet", kind.cast("string"))
-    layouts = {layout.kind: layout for _, _, layout in sheets}
-    return union_all(_typed(rows.where(F.col("sheet").eqNullSafe(kind)), layout) for kind, layout in layouts.items())
+def read_cell(column: str, text: Column, numeric: Column | bool = False) -> Column:
+    """A cell's value in the type of its column, or null if it is empty or unreadable."""
+    return CELL_PARSERS[CELL_TYPES[column]](text, F.lit(numeric))
+
+
+def with_bad_columns(lines: DataFrame, unreadable: Column) -> DataFrame:
+    """Set the lines' ``bad_columns`` and ``status`` from an array of their unreadable columns."""
+    named = lines.withColumn("bad_columns", F.nullif(F.array_join(F.array_sort(unreadable), ","), F.lit("")))
+    return named.withColumn("status", F.when(F.isnull("bad_columns"), LOADED).otherwise(REJECTED))
+
+
+def statement_lines(scanned: DataFrame) -> DataFrame:
+    """The typed lines of all four tables, with ``landed_at`` and their ``raw_cells`` by column.
 
+    A line with a cell that is filled but cannot be read is rejected. A sheet without lines gives a blank one in row 0,
+    so that even an empty delivery replaces the older ones.
+    """
+    sheet = ["file_name", "landed_at", "telco", *DELIVERY, "sheet_no", "sheet_name"]
+    empty = summarize(scanned.where("problem IS NULL"), sheet, lines=F.count_if(is_line())).where("lines = 0")
+    rows = union_all([scanned.where(is_line()), empty.withColumn("row_no", F.lit(0))])
 
-def _sheets() -> list[tuple[str, int, SheetLayout]]:
-    return [(sender, *numbered) for sender, layouts in LAYOUTS.items() for numbered in enumerate(layouts)]
+    columns = _of_layout(lambda layout: F.lit(list(layout.headers)))
+    named = {
+        "table_name": _of_layout(lambda layout: layout.table),
+        "sheet": _of_layout(lambda layout: layout.kind),
+        "raw_cells": F.map_from_arrays(columns, "cells"),
+        "numeric": F.map_from_arrays(columns, "numeric"),
+    }
+    raw, numeric = F.col("raw_cells"), F.col("numeric")
+    values = {name: read_cell(name, raw[name], numeric[name]) for name in CELL_TYPES}
+    unreadable = F.array(*(F.when(raw[name].isNotNull() & F.isnull(name), name) for name in TYPED_COLUMNS))
+    lines = with_bad_columns(rows.withColumns(named).withColumns(values), unreadable)
+    return to_layout(lines, f"{LINE_SCHEMA}, landed_at timestamp, raw_cells map<string, string>")
 
 
-def _typed(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    schema, places = StructType.fromDDL(SCHEMAS[layout.table]), list(enumerate(layout.headers))
-    cells, numeric = F.col("cells"), F.col("numeric")
-    values = {name: CELL_PARSERS[schema[name].dataType.typeName()](cells[at], numeric[at]) for at, name in places}
-    failures = [(cells[at].isNotNull() & F.isnull(name), name) for at, name in places]
-    return rows.withColumns(values).withColumn("unreadable", first_match(failures))
+def _of_layout(value: Callable[[SheetLayout], object]) -> Column:
+    sheets = ((sender, *numbered) for sender, layouts in LAYOUTS.items() for numbered in enumerate(layouts))
+    return decide(rule(value(layout), sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in sheets)

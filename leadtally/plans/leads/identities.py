@@ -63,7 +63,7 @@ def identity_clusters(leads: DataFrame, rules: RuleBook) -> DataFrame:
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone in the lead log and on the tiered statements, rewritten to its current form."""
     lake = Lake(spark, data_dir)
-    phones = lake["leads"].select("phone_number").union(lake["tiered_claims"].select("phone_number"))
+    phones = lake["leads"].select("phone_number").union(lake.as_delivered("tiered_claims").select("phone_number"))
     return phone_spellings(phones, lake.rules)
 
 

@@ -56,7 +56,12 @@ def classify_sender(senders: Sequence[Rule] = SENDERS, default: str = "re-check"
 
 
 def describe_leads(leads: DataFrame) -> DataFrame:
-    """Add the profile columns to rows of the lead log. Each JSON text is parsed once, and only if it is needed."""
+    """Add the profile columns to rows of the lead log. Each JSON text is parsed once, and only if it is needed.
+
+    Rows that are described already, as those of the lead index are, stay as they are.
+    """
+    if "effective_score" in leads.columns:
+        return leads
     details = json_fields("other", "sender", "channel", "province", "id_card_number", "recycled")
     derived = {
         "effective_score": effective_score(),

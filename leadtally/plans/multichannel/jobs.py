@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.operators.conform import to_layout
 from leadtally.operators.periods import Months
+from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.multichannel import audits, reports
 from leadtally.plans.multichannel.settlement import (
+    TABLES,
     price_entries,
     read_judged_leads,
     read_loans,
@@ -28,7 +30,7 @@ LEDGER_SCHEMA = """
 
 def billing_months(lake: Lake, months: Months = None) -> list[str]:
     """The months asked for, or all that have a statement of verdicts or of loans."""
-    return lake.statement_months(months, "lead_feedback", "channel_claims")
+    return lake.statement_months(months, *TABLES)
 
 
 def recon_multichannel(
@@ -37,6 +39,7 @@ def recon_multichannel(
     """Settle the lender's per-lead and per-loan fees, publish the ledger and its reports, and return the ledger."""
     lake = Lake(spark, data_dir)
     months = billing_months(lake, months)
+    rejected = review_unreadable(lake, TABLES, months)
     readers = [lambda: read_loans(lake, months), lambda: read_verdicts(lake, months, terms)]
     loans, verdicts, classified = run_concurrently(
         spark, [*readers, lambda: stage(read_judged_leads(lake, months, terms))]
@@ -52,14 +55,15 @@ def recon_multichannel(
         "summaries": Report(reports.fee_summaries(priced), split_by="summary", order_by=["row_type", "group_value"]),
         "detail": Report(reports.route_detail(priced, terms), split_by="route", sections=routes),
         "carrier_report": _carrier_files(reports.carrier_report(priced, terms)),
+        **rejected,
     }
     publish_months(outputs, _folder(spark, out_dir), months)
     return ledger
 
 
-def channel_fee_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_fee_summaries(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """The lender's four monthly fee summaries, each with its total."""
-    return reports.fee_summaries(read_priced(Lake(spark, data_dir)))
+    return reports.fee_summaries(read_priced(Lake(spark, data_dir), months))
 
 
 def channel_statement(

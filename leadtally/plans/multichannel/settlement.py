@@ -9,12 +9,14 @@ from leadtally.functions.rules import decide, decode, override
 from leadtally.operators.conform import stack
 from leadtally.operators.deliveries import latest_delivery
 from leadtally.operators.joins import absent_from, broadcast_if_small, flag_present, lookup, present_in
-from leadtally.operators.periods import in_period, shift_months
+from leadtally.operators.periods import Months, shift_months
 from leadtally.operators.summaries import summarize
+from leadtally.plans.leads.index import named_leads
 from leadtally.plans.leads.profile import classify_channel, classify_sender, describe_leads, one_per_lead
 from leadtally.plans.multichannel.terms import OTHER, TERMS, ChannelTerms
 from leadtally.sources.lake import Lake
 
+TABLES = ("lead_feedback", "channel_claims")
 ACCEPTED, REJECTED = "Y", "N"
 BILLABLE = "billable"
 LEAD_OF_MONTH = ("statement_month", "lead_id")
@@ -50,6 +52,11 @@ def classify_leads(leads: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     )
 
 
+def verdict_reach(terms: ChannelTerms = TERMS) -> Column:
+    """Over how many further months the verdicts on a ``telco``'s leads count."""
+    return F.when(F.col("telco").isin(list(terms.per_loan_carriers)), terms.lookback_months).otherwise(0)
+
+
 def verdicts_in_reach(feedback: DataFrame, billing_months: DataFrame, terms: ChannelTerms = TERMS) -> DataFrame:
     """The current verdicts behind each of the ``billing_months``, a table of one date column.
 
@@ -58,11 +65,10 @@ def verdicts_in_reach(feedback: DataFrame, billing_months: DataFrame, terms: Cha
     """
     per_loan = F.col("telco").isin(list(terms.per_loan_carriers))
     per_lead = (F.col("telco") == terms.per_lead_carrier) & (F.col("qualify_flag") == ACCEPTED)
-    reach = F.when(per_loan, terms.lookback_months).otherwise(0)
     reaching = (
         latest_delivery(feedback)
         .where(F.isnotnull("lead_id") & (per_loan | per_lead))
-        .withColumn("months_back", F.explode(F.sequence(F.lit(0), reach)))
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), verdict_reach(terms))))
         .withColumn("calendar_month", F.add_months(F.trunc("statement_month", "month"), F.col("months_back")))
     )
     calendar = billing_months.toDF("billing_month").withColumn("calendar_month", F.trunc("billing_month", "month"))
@@ -72,21 +78,20 @@ def verdicts_in_reach(feedback: DataFrame, billing_months: DataFrame, terms: Cha
     )
 
 
-def read_verdicts(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
+def read_verdicts(lake: Lake, months: Months = None, terms: ChannelTerms = TERMS) -> DataFrame:
     """:func:`verdicts_in_reach` of some or all months that have a statement of either kind."""
-    feedback = lake["lead_feedback"]
-    statements = feedback.select("statement_month").union(lake["channel_claims"].select("statement_month"))
-    return verdicts_in_reach(_looked_back(lake, months, terms), in_period(statements, "statement_month", months), terms)
+    verdicts, loans = (lake.statements(table, months).select("statement_month") for table in TABLES)
+    return verdicts_in_reach(_looked_back(lake, months, terms), verdicts.union(loans), terms)
 
 
-def read_judged_leads(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
+def read_judged_leads(lake: Lake, months: Months = None, terms: ChannelTerms = TERMS) -> DataFrame:
     """:func:`classify_leads` for just the leads that the months' verdicts name. No other lead can be billed."""
-    return classify_leads(present_in(lake["leads"], _looked_back(lake, months, terms), ["lead_id"]), terms)
+    return classify_leads(named_leads(lake, _looked_back(lake, months, terms)), terms)
 
 
-def read_loans(lake: Lake, months: list[str] | None = None) -> DataFrame:
+def read_loans(lake: Lake, months: Months = None) -> DataFrame:
     """The current loan lines of some or all months."""
-    return latest_delivery(in_period(lake["channel_claims"], "statement_month", months))
+    return latest_delivery(lake.statements("channel_claims", months))
 
 
 def within_window(terms: ChannelTerms = TERMS) -> Column:
@@ -141,7 +146,7 @@ def price_entries(
     )
 
 
-def read_priced(lake: Lake, months: list[str] | None = None, terms: ChannelTerms = TERMS) -> DataFrame:
+def read_priced(lake: Lake, months: Months = None, terms: ChannelTerms = TERMS) -> DataFrame:
     """:func:`price_entries` for some or all months."""
     classified = read_judged_leads(lake, months, terms)
     return price_entries(read_loans(lake, months), read_verdicts(lake, months, terms), classified, terms)
@@ -164,9 +169,12 @@ def channel_claim_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("line_id", "statement_month", "telco", "lead_id", "no_of_days", "fee_non_vat", "status")
 
 
-def _looked_back(lake: Lake, months: list[str] | None, terms: ChannelTerms) -> DataFrame:
+def _looked_back(lake: Lake, months: Months, terms: ChannelTerms) -> DataFrame:
+    """An earlier month's hold matters only if it is of a carrier whose verdicts are looked back on."""
     lookback = None if months is None else shift_months(months, *range(-terms.lookback_months, 1))
-    return in_period(lake["lead_feedback"], "statement_month", lookback)
+    lake.refuse_held(["lead_feedback"], months)
+    lake.refuse_held(["lead_feedback"], lookback, carriers=terms.per_loan_carriers)
+    return lake.as_delivered("lead_feedback", lookback)
 
 
 def _by_billing_month(verdicts: DataFrame) -> DataFrame:

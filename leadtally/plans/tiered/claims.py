@@ -10,7 +10,7 @@ from leadtally.functions.pricing import price_tiered
 from leadtally.functions.rules import decode
 from leadtally.operators.conform import coerce, to_layout
 from leadtally.operators.deliveries import is_blank, latest_delivery
-from leadtally.operators.periods import in_period
+from leadtally.operators.periods import Months
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import SCHEMAS
@@ -82,11 +82,11 @@ def price_claims(conformed: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
     )
 
 
-def read_lines(lake: Lake, months: list[str] | None = None) -> DataFrame:
+def read_lines(lake: Lake, months: Months = None) -> DataFrame:
     """The current lines of some or all months, as delivered."""
-    return latest_delivery(in_period(lake["tiered_claims"], "statement_month", months))
+    return latest_delivery(lake.statements("tiered_claims", months))
 
 
-def read_claims(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+def read_claims(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:
     """The priced current claims of some or all months."""
     return price_claims(conform_claims(read_lines(lake, months), terms), terms)

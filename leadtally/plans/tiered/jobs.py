@@ -9,6 +9,7 @@ from leadtally.errors import tie_out
 from leadtally.operators.deliveries import is_blank
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import total_last
+from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.plans.leads.marketing import attach_source
 from leadtally.plans.tiered import audits, claims
 from leadtally.plans.tiered.reports import printed_statements, product_summary, receiver_summary
@@ -62,6 +63,7 @@ def recon_tiered(
     """Settle the lender's loans and cards, publish the ledger with its details and audits, and return the ledger."""
     lake = Lake(spark, data_dir)
     months = lake.statement_months(months, "tiered_claims")
+    rejected = review_unreadable(lake, ["tiered_claims"], months)
     lines = stage(attach_source(read_matched_lines(lake, months, terms), lake["lead_trails"], lake.rules))
     matched = claims.price_claims(lines, terms)
 
@@ -78,6 +80,7 @@ def recon_tiered(
         "band_violations": Report(audits.band_violations(matched, terms)),
         "price_mismatches": Report(audits.price_mismatches(matched)),
         "identity_mismatches": Report(audits.identity_mismatches(matched)),
+        **rejected,
     }
     written = publish_months(outputs, _folder(spark, out_dir), months)
     if written["repeated_contracts"]:

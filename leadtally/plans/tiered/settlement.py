@@ -12,7 +12,7 @@ from leadtally.operators.conform import to_layout
 from leadtally.operators.deliveries import deliveries_in_force
 from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_waterfall
-from leadtally.operators.periods import in_period
+from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
 from leadtally.plans.leads.profile import describe_leads
 from leadtally.plans.tiered.claims import conform_claims, price_claims, read_lines
@@ -75,7 +75,7 @@ def decode_product(leads: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
     )
 
 
-def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms: TieredTerms = TERMS) -> DataFrame:
+def candidate_leads(lake: Lake, lines: DataFrame, terms: TieredTerms = TERMS) -> DataFrame:
     """The leads that are their phone's latest in some statement's window, each with those statement ``months``.
 
     The lead log is read once and is not repeated for every month. A lead is the latest until its phone's next send
@@ -84,8 +84,9 @@ def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms:
     windows = lookback_windows(lines, terms)
     first_day = min((window.first_day for window in windows), default=terms.sent_after)
     last_day = max((window.last_day for window in windows), default=terms.sent_after)
+    leads = lake.leads_around(first_day, last_day)
     described = decode_product(eligible_leads(leads, first_day, last_day, terms), terms)
-    eligible = stage(rules.with_normal_phone(described).select("normal_phone", *CANDIDATE_COLUMNS).distinct())
+    eligible = stage(lake.rules.with_normal_phone(described).select("normal_phone", *CANDIDATE_COLUMNS).distinct())
 
     standing = (
         summarize(eligible, ["normal_phone"], days=F.sort_array(F.collect_set("sent_date")))
@@ -97,10 +98,9 @@ def candidate_leads(leads: DataFrame, lines: DataFrame, rules: RuleBook, terms:
     return lookup(eligible, standing, ["normal_phone", "sent_date"], "inner")
 
 
-def read_candidates(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+def read_candidates(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:
     """:func:`candidate_leads` for some or all statement months."""
-    lines = in_period(lake["tiered_claims"], "statement_month", months)
-    return candidate_leads(lake["leads"], lines, lake.rules, terms)
+    return candidate_leads(lake, lake.statements("tiered_claims", months), terms)
 
 
 def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> DataFrame:
@@ -108,7 +108,7 @@ def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> D
     return match_waterfall(rules.with_normal_phone(claims), candidates, MATCH_TIERS)
 
 
-def read_matched_lines(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+def read_matched_lines(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:
     """The current lines of some or all months, readable or not, each with its status and its lead."""
     lines, candidates = run_concurrently(
         lake.spark,
@@ -117,7 +117,7 @@ def read_matched_lines(lake: Lake, months: list[str] | None = None, terms: Tiere
     return match_claims(lines, candidates, lake.rules)
 
 
-def read_matched(lake: Lake, months: list[str] | None = None, terms: TieredTerms = TERMS) -> DataFrame:
+def read_matched(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:
     """The priced claims of some or all months, each with its lead.
 
     The few unreadable lines are dropped after the match. A filter before it would parse every cell several times.

@@ -1,53 +1,97 @@
 """The folder of input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from leadtally.errors import InputError
+from leadtally.errors import HeldMonthError, InputError
 from leadtally.folders import Folder
+from leadtally.functions.dates import month_label
 from leadtally.operators.conform import to_layout
-from leadtally.operators.periods import Months, in_period, months_to_settle
+from leadtally.operators.periods import Months, in_period, month_list, months_to_settle
 from leadtally.session import run_concurrently
+from leadtally.sources.manifest import Snapshot
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.schemas import SCHEMAS
-from leadtally.sources.stored import Batches
+from leadtally.sources.schemas import FILES, SCHEMAS, STATEMENT_TABLES
 from leadtally.sources.workbooks import landed_files
 
-HOLD_SCHEMA = "table_name string, sender string, statement_month date"
+# The lead log may be laid out in folders by the first day of the UTC month in which a lead was sent.
+SENT_MONTH = "sent_month"
 
 
 class Lake:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Statement tables that were loaded from workbooks are all read from one ``snapshot``: the one given, or else the
+    folder's last at the time the lake is opened. Other folders have none.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, snapshot: Snapshot | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        if snapshot is None and Folder(spark, f"{folder}/intake").exists():
+            snapshot = Snapshot.of(spark, folder)
+        self.snapshot = snapshot
 
     def __getitem__(self, table: str) -> DataFrame:
-        # Spark adds a column for each folder level of a partitioned table; only declared ones are kept.
-        return to_layout(self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table)), SCHEMAS[table])
+        return self.statements(table) if table in STATEMENT_TABLES else to_layout(self.scan(table), SCHEMAS[table])
+
+    def scan(self, table: str) -> DataFrame:
+        """A table's files as they lie, with one more column for each undeclared level of partition folders."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     @cached_property
     def rules(self) -> RuleBook:
         """The rule book, read once."""
         return RuleBook(self["rule_book"])
 
-    @property
-    def holds(self) -> Batches:
-        """After each load of workbooks, all the months whose newest delivery was then damaged."""
-        return Batches(self.spark, f"{self.folder}/intake/holds", HOLD_SCHEMA, label="load")
+    def statements(self, table: str, months: Months = None) -> DataFrame:
+        """The lines of some or all months, to compute money from. Raises :class:`HeldMonthError` if one is held."""
+        self.refuse_held([table], months)
+        return self.as_delivered(table, months)
+
+    def as_delivered(self, table: str, months: Months = None) -> DataFrame:
+        """The lines of some or all months, held or not. This serves checks on the intake itself, never a fee."""
+        months = month_list(months)
+        rows = self.snapshot.read(table, months) if self.snapshot else self.scan(table)
+        return to_layout(in_period(rows, "statement_month", months), SCHEMAS[table])
 
     def statement_months(self, months: Months, *tables: str) -> list[str]:
-        """The months asked for, or all in the given statement tables. Raises :class:`InputError` if one is held."""
-        chosen = months_to_settle(months, "statement_month", *(self[table] for table in tables))
-        if (load := self.holds.last_finished()) is not None:
-            holds = in_period(self.holds.read([load]), "statement_month", None if months is None else chosen)
-            if held := {f"{it.sender} {it.statement_month:%Y-%m}" for it in holds.collect() if it.table_name in tables}:
-                raise InputError(f"held until a sound delivery arrives: {', '.join(sorted(held))}; name other months")
-        return chosen
+        """The months asked for, or all in the given statement tables. Raises :class:`HeldMonthError` if one is held."""
+        self.refuse_held(tables, months)
+        if months is not None:
+            return month_list(months)
+        return months_to_settle(None, "statement_month", *map(self.as_delivered, tables))
+
+    def leads_around(self, first_day: date, last_day: date) -> DataFrame:
+        """The lead log, less the folders of months in which no lead was sent between these days."""
+        leads = self.scan("leads")
+        if SENT_MONTH in leads.columns:
+            leads = leads.where(F.col(SENT_MONTH).cast("date").between(first_day.replace(day=1), last_day))
+        return to_layout(leads, SCHEMAS["leads"])
+
+    def files_in_force(self) -> DataFrame:
+        """Of a lake with a snapshot, the files of each sender's newest delivery of each month, sound or not."""
+        files = self.snapshot.read(FILES)
+        newest = files.groupBy("sender", "statement_month").agg(F.max("delivered_at").alias("delivered_at"))
+        return files.join(newest, newest.columns, "left_semi")
+
+    def refuse_held(self, tables: Collection[str], months: Months, carriers: Collection[str] | None = None) -> None:
+        """Raise if a delivery in force for these tables, months and carriers, by default all, has a damaged file."""
+        months = month_list(months)
+        held = {
+            f"{hold.sender} {hold.month}"
+            for hold in self._holds
+            if hold.table_name in tables
+            and (months is None or hold.month in months)
+            and (carriers is None or hold.telco in carriers)
+        }
+        if held:
+            raise HeldMonthError(f"held until a sound delivery arrives: {', '.join(sorted(held))}; name other months")
 
     def files(self, table: str) -> DataFrame:
         """A table of landed files. If there is a plain folder ``<folder>/<table>``, its files are read instead."""
@@ -56,20 +100,34 @@ class Lake:
 
     def tables(self) -> list[str]:
         """The input tables that the folder holds."""
-        return [table for table in SCHEMAS if Folder(self.spark, self._path(table)).exists()]
+        return [table for table in SCHEMAS if Folder(self.spark, self.path(table)).exists()]
 
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Raise :class:`InputError` if a table is missing, or lacks a declared column in its declared type.
 
         Parquet reads a missing column as nulls, which would bill nothing and say nothing.
         """
-        findings = run_concurrently(self.spark, (partial(self._schema_problems, table) for table in tables))
+        foreign = (table for table in tables if not (self.snapshot and table in STATEMENT_TABLES))
+        findings = run_concurrently(self.spark, (partial(self._schema_problems, table) for table in foreign))
         if problems := [problem for found in findings for problem in found]:
             raise InputError("; ".join(problems))
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    @cached_property
+    def _holds(self) -> list[Row]:
+        """There are no more than the senders' sheets times the months."""
+        if not self.snapshot:
+            return []
+        damaged = self.files_in_force().where("problem IS NOT NULL").withColumn("table_name", F.explode("tables"))
+        month = month_label("statement_month").alias("month")
+        return damaged.select("table_name", "sender", "telco", month).distinct().collect()
+
     def _schema_problems(self, table: str) -> list[str]:
         try:
-            stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
+            stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
         return [
@@ -77,6 +135,3 @@ class Lake:
             for column, declared in self[table].dtypes
             if stored.get(column) != declared
         ]
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"

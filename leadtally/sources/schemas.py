@@ -1,5 +1,10 @@
 """The declared layout of every input table."""
 
+import re
+
+# The columns that a statement line is given on landing. Every other column is a cell that the lender filled in.
+ENVELOPE = ("line_id", "statement_month", "delivered_at", "telco", "sheet")
+
 _STATEMENT_LINE = "line_id bigint, statement_month date, delivered_at timestamp"
 
 SCHEMAS = {
@@ -71,3 +76,37 @@ SCHEMAS = {
 }
 
 STATEMENT_TABLES = ("commission_claims", "lead_feedback", "channel_claims", "tiered_claims")
+
+# Where in the lenders' workbooks a line stood.
+ORIGIN = ("file_name", "sheet_name", "row_no")
+ORIGIN_SCHEMA = "file_name string, sheet_name string, row_no int"
+
+# The type of every column that a lender fills in, in any of the statement tables.
+CELL_TYPES = {
+    name: data_type
+    for table in STATEMENT_TABLES
+    for name, data_type in re.findall(r"(\w+) (\w+(?:\(.*?\))?)", SCHEMAS[table])
+    if name not in ENVELOPE
+}
+
+# A line of any statement table as it was read from a workbook. Unreadable cells are null and named in bad_columns.
+LINE_SCHEMA = f"""
+    {ORIGIN_SCHEMA}, table_name string, status string, bad_columns string, statement_month date, delivered_at timestamp,
+    telco string, sheet string, {", ".join(map(" ".join, CELL_TYPES.items()))}
+"""
+
+# What an operator says one unreadable cell should have been, written as a text cell. Null or empty text empties it.
+CORRECTION_SCHEMA = f"{ORIGIN_SCHEMA}, column_name string, value string"
+
+FILES, QUARANTINE, CORRECTIONS = "intake/files", "intake/quarantine", "intake/corrections"
+
+# The tables that a load of workbooks, or of corrections, adds to.
+LOADED_SCHEMAS = {
+    **{table: f"{SCHEMAS[table]}, {ORIGIN_SCHEMA}" for table in STATEMENT_TABLES},
+    FILES: """
+        file_name string, landed_at timestamp, sender string, telco string, tables array<string>, statement_month date,
+        delivered_at timestamp, status string, problem string, lines bigint
+    """,
+    QUARANTINE: f"{LINE_SCHEMA}, landed_at timestamp, raw_cells map<string, string>, corrected int",
+    CORRECTIONS: f"{CORRECTION_SCHEMA}, raw_cell string, outcome string, load_no int",
+}

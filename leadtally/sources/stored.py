@@ -5,16 +5,13 @@ A half-written batch is invisible and is written again on the next try; a finish
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Container, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from leadtally.errors import InputError
 from leadtally.folders import Folder
 from leadtally.operators.conform import empty_table, to_layout
-from leadtally.operators.joins import flag_present
 
 # A keyed table is rewritten whole while it is this small, and after that once its changes reach this share of it.
 ALWAYS_REWRITE_BYTES = 64 * 1024 * 1024
@@ -50,11 +47,11 @@ class Batches:
 
     def has(self, number: int) -> bool:
         """Whether this batch was written to the end."""
-        return Folder(self._folder.spark, self._path(number)).is_complete()
+        return Folder(self._folder.spark, self.path(number)).is_complete()
 
     def size(self, numbers: Sequence[int]) -> int:
         """The bytes that the given batches take up."""
-        return sum(Folder(self._folder.spark, self._path(number)).size() for number in numbers)
+        return sum(Folder(self._folder.spark, self.path(number)).size() for number in numbers)
 
     def next_number(self) -> int:
         """The number after the last finished batch, from 1."""
@@ -63,52 +60,34 @@ class Batches:
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a new batch."""
         if self.has(number):
-            raise FileExistsError(self._path(number))
-        if not (folder := Folder(self._folder.spark, self._path(number))).exists():
+            raise FileExistsError(self.path(number))
+        if not (folder := Folder(self._folder.spark, self.path(number))).exists():
             folder.create()
             self._own[number] = folder
 
         # Some clusters turn the completion marker off, and the table cannot do without it.
         writer = to_layout(rows, self._schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path(number))
+        writer.mode("overwrite").parquet(self.path(number))
         if not self.has(number):
-            raise OSError(f"the output committer did not mark {self._path(number)} as complete")
+            raise OSError(f"the output committer did not mark {self.path(number)} as complete")
 
-    def retire(self, before: int) -> None:
-        """Remove the earlier batches that this object wrote. Those of other runs are left alone."""
-        for number in [number for number in self._own if number < before]:
+    def discard(self, numbers: Container[int]) -> None:
+        """Remove those of these batches that this object wrote. Those of other runs are left alone."""
+        for number in [number for number in self._own if number in numbers]:
             self._own.pop(number).discard()
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         spark = self._folder.spark
-        paths = [self._path(number) for number in (self.finished() if numbers is None else numbers)]
+        paths = [self.path(number) for number in (self.finished() if numbers is None else numbers)]
         return spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(spark, self._schema)
 
-    def _started(self) -> list[int]:
-        return sorted(map(int, self._folder.partitions(self._label)))
-
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """Where a batch lies."""
         return f"{self._folder.path}/{self._label}={number}"
 
-
-class Load(NamedTuple):
-    """What one append did to a history."""
-
-    load_no: int
-    added: int
-    skipped: int
-
-
-def append_history(history: Batches, offered: DataFrame, keys: Sequence[str]) -> Load:
-    """Append the rows whose key the history does not hold yet, stamped with the next ``load_no``."""
-    load_no = history.next_number()
-    counts = Observation()
-    checked = flag_present(offered, history.read(), keys, "_known").observe(
-        counts, F.count_if(~F.col("_known")).alias("added"), F.count_if("_known").alias("skipped")
-    )
-    history.write(checked.where("NOT _known").withColumn("load_no", F.lit(load_no)), load_no)
-    return Load(load_no, **counts.get)
+    def _started(self) -> list[int]:
+        return sorted(map(int, self._folder.partitions(self._label)))
 
 
 class UpsertTable:
@@ -138,7 +117,7 @@ class UpsertTable:
         if table_bytes <= ALWAYS_REWRITE_BYTES or self._changes.size(pending) >= REWRITE_AT_SHARE * table_bytes:
             self._snapshots.write(self._combine(self._stored_rows(snapshot, pending).unionByName(rows)), number)
             for batches in (self._snapshots, self._changes):
-                batches.retire(before=max(snapshot, default=0))
+                batches.discard(range(max(snapshot, default=0)))
         else:
             self._changes.write(self._combine(rows), number)
         return True

@@ -6,6 +6,8 @@ import pytest
 
 from leadtally import cli
 from leadtally.catalog import JOBS
+from leadtally.sources.lake import Lake
+from tests.support.landings import claims
 from tests.support.tables import csv_lines, frame, values
 from tests.support.workbooks import workbook
 
@@ -76,3 +78,18 @@ def test_a_table_that_lacks_a_column_is_refused(run, spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("run", "lead_profile", "--data", tmp_path)
     assert "leads.sent_at should be timestamp but is missing" in capsys.readouterr().err
+
+
+def test_open_cells_are_listed_and_corrected(spark, run, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    name, lake = "alder_2023-06_20230705T000000_1.xlsx", tmp_path / "lake"
+    (landing / name).write_bytes(claims([7, "03/06/2023"]))
+    run("load-statements", landing, "--out", lake)
+    run("correct-lines", "--data", lake)
+    assert csv_lines(lake / "intake" / "open_cells")[1:] == [f"{name},Loans,2,sent_date,03/06/2023"]
+
+    fixes = [f"{name},Loans,{row_no},sent_date,2023-06-03" for row_no in (2, 9)]
+    (tmp_path / "fixes.csv").write_text("\n".join(["file_name,sheet_name,row_no,column_name,value", *fixes]))
+    assert "no_rejected_cell" in run("correct-lines", tmp_path / "fixes.csv", "--data", lake)
+    assert csv_lines(lake / "intake" / "open_cells")[1:] == []
+    assert values(Lake(spark, str(lake))["commission_claims"], "lead_id") == [7]

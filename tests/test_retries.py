@@ -3,8 +3,8 @@
 from pyspark import TaskContext
 
 from leadtally.operators.statements import number_rows
+from leadtally.sources.history import History
 from leadtally.sources.reports import Report, publish_months, scan_months
-from leadtally.sources.stored import Batches, append_history
 from tests.support.tables import values
 
 ROWS = 2000
@@ -36,6 +36,6 @@ def test_every_row_is_published_and_counted_once(spark, tmp_path):
 
 
 def test_every_row_enters_the_history_once(spark, tmp_path):
-    history = Batches(spark, str(tmp_path), "id bigint, load_no int")
-    assert append_history(history, rows_from_dying_tasks(spark), ["id"]) == (1, ROWS, 0)
+    history = History(spark, str(tmp_path), "id bigint, load_no int", ["id"])
+    assert history.append(rows_from_dying_tasks(spark)) == (1, ROWS, 0)
     assert values(history.read(), "id") == list(range(ROWS))

@@ -1,6 +1,7 @@
 """Reading and writing: the lake, monthly reports, stored tables and scratch storage."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.scratch import scratch_folder, shared_folder, stage
+from leadtally.scratch import passing_stages, scratch_folder, shared_folder, stage
 from leadtally.sources import stored
 from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.lake import Lake
 from leadtally.sources.reports import Report, publish_months, scan_csv, scan_months
 from leadtally.sources.rule_book import RuleBook
-from leadtally.sources.stored import Batches, UpsertTable, append_history
+from leadtally.sources.stored import UpsertTable
 from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_table, csv_lines, data_files, frame, values
 
@@ -71,22 +72,6 @@ def test_ordered_report_is_in_order_across_its_files(spark, tmp_path, configure)
     assert written == [f"{JUNE},{n}" for n in range(2000)]
 
 
-def test_history_ignores_and_redoes_a_half_written_load(spark, tmp_path, configure):
-    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
-    history = Batches(spark, str(tmp_path / "history"), "k int, load_no int", label="load")
-    assert append_history(history, frame(spark, "k int", [(1,), (1,)]), ["k"]) == (1, 2, 0)
-    offered = frame(spark, "k int", [(1,), (2,), (2,)])
-    append_history(history, offered, ["k"])
-    (tmp_path / "history" / "load=2" / "_SUCCESS").unlink()
-    first_load = data_files(tmp_path / "history" / "load=1")
-
-    assert values(history.read(), "k") == [1, 1]
-    assert append_history(history, offered, ["k"]) == (2, 2, 1)
-    assert append_history(history, offered, ["k"]) == (3, 0, 3)
-    assert values(history.read(), "k", "load_no") == [(1, 1), (1, 1), (2, 2), (2, 2)]
-    assert data_files(tmp_path / "history" / "load=1") == first_load
-
-
 @pytest.mark.parametrize(("always_rewrite_bytes", "snapshots"), [(10**6, [3, 4]), (0, [2, 4])])
 def test_upserts_count_a_replayed_batch_once(spark, tmp_path, monkeypatch, always_rewrite_bytes, snapshots):
     def add_up(rows):
@@ -169,3 +154,11 @@ def test_a_rule_book_of_any_length_applies_its_first_and_longest_rules(spark, fu
     phones = frame(spark, "phone_number string", [(phone,) for phone in expected])
     assert dict(values(book.with_normal_phone(phones), "phone_number", "normal_phone")) == expected
     assert values(book.with_listed(phones, "phone_number", "barred_job").where("barred_job"), "phone_number") == ["0"]
+
+
+def test_passing_stages_go_with_their_block(spark):
+    with passing_stages(spark) as stage_for_now:
+        between = stage_for_now(spark.range(5))
+        result = stage(between.where("id > 2"))
+    assert not any(Path(urlparse(file).path).exists() for file in between.inputFiles())
+    assert values(result, "id") == [3, 4]

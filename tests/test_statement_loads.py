@@ -9,31 +9,38 @@ from leadtally.errors import InputError
 from leadtally.functions.dates import utc_text
 from leadtally.operators.deliveries import latest_delivery
 from leadtally.plans.intake import loads
-from leadtally.plans.intake.loads import StatementStore
-from leadtally.sources.stored import Batches
-from tests.support.tables import csv_lines, data_files, frame, values
+from leadtally.plans.intake.loads import StatementStore, ingest_lender_workbooks
+from leadtally.sources.lake import Lake
+from leadtally.sources.manifest import Snapshot
+from leadtally.sources.schemas import LINE_SCHEMA
+from tests.support.landings import (
+    COMMISSION,
+    LOANS,
+    TIERED,
+    VERDICTS,
+    claims,
+    landed,
+    plain_files,
+    stopping_at,
+    verdicts,
+)
+from tests.support.tables import arrow_table, assert_same_table, csv_lines, data_files, only_columns, values
 from tests.support.workbooks import workbook
 
-COMMISSION = ["Lead ID", "Ngày gửi data", "Số hợp đồng", "Mã sản phẩm", "DoanhSố", "HoaHồng", "Ngày GN", "Địa chỉ"]
-VERDICTS = ["Mobile2", "Q", "DuplicateData", "Reason", "SubmitData"]
-LOANS = ["Lead_ID", "PHONE", "No of days", "LoanAmount", "Disburse date", "Fee non VAT", "Fee VAT"]
-TIERED = ["APP_ID_C", "Product detail", "Phone number", "Customer name", "National ID", "Score band", "Dist date"]
 
-
-def landed(spark, files):
-    return frame(spark, "lender_files", [(name, "2023-09-01", content) for name, content in files.items()])
-
-
-def verdicts(*lead_ids):
-    return workbook({"Sheet1": [VERDICTS, *([lead_id, "Y"] for lead_id in lead_ids)]})
+def test_sample_workbooks_equal_a_plain_reading(spark, sample_dir):
+    expected = [line for file in plain_files(sample_dir) for line in file["lines"] or []]
+    assert {line["status"] for line in expected} == {"loaded", "rejected"}
+    found = ingest_lender_workbooks(spark, sample_dir).toArrow()
+    assert_same_table(found, arrow_table(LINE_SCHEMA, only_columns(LINE_SCHEMA, expected)))
 
 
 def test_each_sender_fills_its_tables(spark, tmp_path):
-    claims = [["Lead ID", "in the banner"], [*COMMISSION, "No.", "Lead ID"], [7, 45078, "001", "LG37", 1000.5, 50]]
-    claims += [["n/a"], [*[None] * 8, 3, 99], [8]]
+    sheet = [["Lead ID", "in the banner"], [*COMMISSION, "No.", "Lead ID"], [7, 45078, "001", "LG37", 1000.5, 50]]
+    sheet += [["n/a"], [*[None] * 8, 3, 99], [8]]
     cards = [[*TIERED, "Introducer fee", "Card limit"], ["C1", *[None] * 7, "#REF!"]]
     files = {
-        "alder_2023-06_20230705T031500_1.xlsx": {"Any name": claims, "Second": [COMMISSION, [5]]},
+        "alder_2023-06_20230705T031500_1.xlsx": {"Any name": sheet, "Second": [COMMISSION, [5]]},
         "birch-onyx_2023-06_20230706T000000_1.xlsx": {
             "Leads_ns": [VERDICTS[::-1], [None, None, None, "Y", " 9.0 "]],
             "Loans no score": [[], [None, None, *LOANS], [None, None, 9, "012", 90.5, 100, 45078.25]],
@@ -45,7 +52,7 @@ def test_each_sender_fills_its_tables(spark, tmp_path):
         "cedar_2023-07_20230807T000000_1.xlsx": {"Inhouse_Card": cards},
         "cedar_2023-07_20230807T000000_2.xlsx": {"Inhouse_Card": cards, "Inhouse_Loan": cards},
         "birch_2023-06_20230706T000000_1.xlsx": {"Sheet1": [VERDICTS, [1]]},
-        "alder_2023-06_20230231T000000_1.xlsx": {"Sheet1": claims},
+        "alder_2023-06_20230231T000000_1.xlsx": {"Sheet1": sheet},
     }
     store = StatementStore(spark, str(tmp_path))
     store.load(landed(spark, {name: workbook(sheets) for name, sheets in files.items()}))
@@ -58,8 +65,11 @@ def test_each_sender_fills_its_tables(spark, tmp_path):
     assert values(store.lake["lead_feedback"], "telco", "lead_id", "qualify_flag") == [("onyx", 9, "Y")]
     paid_out = store.lake["channel_claims"].withColumn("at", utc_text("disburse_date"))
     assert values(paid_out, "phone_number", "no_of_days", "at") == [("012", 90.5, "2023-06-01 06:00:00")]
-    assert values(store.lake["tiered_claims"], "sheet", "app_id_c", "card_limit") == [("card", "C1", "#REF!")]
-    assert values(store.rejected_lines(), "row_no", "unreadable") == [(4, "lead_id")]
+    assert values(store.lines("tiered_claims"), "sheet", "row_no", "app_id_c", "card_limit") == [
+        ("card", 2, "C1", "#REF!"),
+        ("loan", 0, None, None),
+    ]
+    assert values(store.rejected_lines(), "row_no", "bad_columns") == [(4, "lead_id")]
     assert values(store.files().where("problem IS NOT NULL"), "status") == ["no_header", "no_sheet"]
     assert len(csv_lines(tmp_path / "intake" / "ignored_files")) == 1 + 2
 
@@ -73,21 +83,13 @@ def test_later_loads_append_supersede_and_hold_even_after_a_stop(spark, tmp_path
     files["birch-ruby_2023-05_20230901T000000_2.xlsx"] = verdicts(50, 50)
     files["birch-ruby_2023-06_20230902T000000_1.xlsx"] = verdicts()
     files["birch-ruby_2023-07_20230902T000000_1.xlsx"] = verdicts(70)[:200]
-    write = Batches.write
-
-    def stop_before_the_verdicts(batches, rows, number):
-        if "qualify_flag" in rows.columns:
-            raise InterruptedError
-        write(batches, rows, number)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Batches, "write", stop_before_the_verdicts)
+    with stopping_at("lead_feedback.parquet"):
         store.load(landed(spark, files))
     monkeypatch.setattr(loads, "scan_lender_files", None)
     for _ in range(2):
         store.load(landed(spark, files))
 
-    lines = store.lake["lead_feedback"]
+    lines = store.lake.as_delivered("lead_feedback")
     assert first_load.items() <= data_files(tmp_path / "lead_feedback.parquet").items()
     assert values(lines, "line_id", "lead_id") == [(1, 5), (2, 6), (3, 7), (4, 50), (5, 50), (6, None)]
     assert values(latest_delivery(lines).where("month(statement_month) = 6"), "lead_id") == [None]
@@ -103,6 +105,46 @@ def test_later_loads_append_supersede_and_hold_even_after_a_stop(spark, tmp_path
         store.lake.statement_months(None, "lead_feedback")
 
 
+def test_readers_see_all_of_a_load_or_none(spark, tmp_path):
+    def seen(lake):
+        tables = ("commission_claims", "lead_feedback", "channel_claims")
+        return [values(lake.statements(table, "2023-06"), "lead_id") for table in tables]
+
+    folder, files = str(tmp_path), {"alder_2023-06_20230705T000000_1.xlsx": claims([1])}
+    with stopping_at("manifest"):
+        StatementStore(spark, folder).load(landed(spark, files))
+    assert data_files(tmp_path / "commission_claims.parquet")
+    assert seen(Lake(spark, folder)) == [[], [], []]
+
+    sheets = {"Leads_jade": [VERDICTS, [3], ["junk"]], "Loans_jade": [LOANS, [4]]}
+    files["birch-jade_2023-06_20230705T000000_1.xlsx"] = workbook(sheets)
+    files["alder_2023-06_20230705T000000_2.xlsx"] = claims([2])
+    files["alder_2023-07_20230805T000000_1.xlsx"] = b"cut off"
+    for written_last in ("intake/parsed", "channel_claims.parquet", "intake/files", "intake/manifest"):
+        with stopping_at(written_last):
+            StatementStore(spark, folder).load(landed(spark, files))
+        earlier = Lake(spark, folder)
+        assert seen(earlier) == [[1], [], []]
+        assert earlier.statement_months(None, "commission_claims") == ["2023-06"]
+        assert StatementStore(spark, folder).rejected_lines().isEmpty()
+
+    StatementStore(spark, folder).resume()
+    assert seen(Lake(spark, folder)) == [[1, 2], [3], [4]]
+    assert seen(earlier) == seen(Lake(spark, folder, Snapshot.of(spark, folder, load=1))) == [[1], [], []]
+    with pytest.raises(InputError, match="another writer"):
+        earlier.snapshot.commit({})
+    with pytest.raises(InputError, match="no committed load 3"):
+        Snapshot.of(spark, folder, load=3)
+
+
+def test_a_delivery_of_only_rejected_lines_replaces_the_older_one(spark, make_lake, tmp_path):
+    files = {"alder_2023-06_20230705T000000_1.xlsx": [1], "alder_2023-06_20230706T000000_1.xlsx": ["x", "03/06/2023"]}
+    source = make_lake(lender_files=[(name, "2023-09-01", claims(line)) for name, line in files.items()])
+    lines = ingest_lender_workbooks(spark, source, str(tmp_path / "loaded"))
+    assert values(lines, "status", "bad_columns") == [("loaded", None), ("rejected", "lead_id,sent_date")]
+    assert values(latest_delivery(Lake(spark, str(tmp_path / "loaded"))["commission_claims"]), "lead_id") == [None]
+
+
 def test_statement_tables_from_another_source_are_left_alone(spark, make_lake):
     with pytest.raises(InputError, match="already holds"):
         StatementStore(spark, make_lake()).load(landed(spark, {}))
