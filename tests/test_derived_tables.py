@@ -19,10 +19,9 @@ from leadtally.sources.derived import DerivedTable
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import SCHEMAS
 from tests.support.landings import stopping_at
-from tests.support.plans import physical_plan, plan_paths
+from tests.support.plans import NO_BROADCASTS, physical_plan, plan_paths
 from tests.support.tables import arrow_table, assert_same_table, data_files, frame, run_sql, values
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 GROWING = ("leads", "application_log", "gateway_requests")
 
 

@@ -16,11 +16,9 @@ from leadtally.plans.multichannel.settlement import read_verdicts
 from leadtally.plans.tiered.settlement import lookback_windows, read_candidates
 from leadtally.sources.lake import Lake
 from tests.support.landings import landed, verdicts
-from tests.support.plans import physical_plan, plan_paths, shuffled_bytes
+from tests.support.plans import NO_BROADCASTS, physical_plan, plan_paths, shuffled_bytes
 from tests.support.tables import assert_same_table, frame, run_sql, values
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="module")
 def monthly_dir(spark, sample_dir, tmp_path_factory):

@@ -10,16 +10,9 @@ from leadtally.plans.commission.audits import commission_fee_variance
 from leadtally.plans.tiered.settlement import read_matched
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import STATEMENT_TABLES
-from tests.support.plans import physical_plan
+from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, physical_plan
 from tests.support.tables import read_rows
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-TINY_PARTITIONS = {
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-}
-
 ON_A_HOT_PHONE = {
     "first_per_key": lambda rows: dedup.first_per_key(rows, ["phone"], "sent_date"),
     "duplicates": lambda rows: dedup.duplicates(rows, ["phone"]),
