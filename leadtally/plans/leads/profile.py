@@ -10,6 +10,7 @@ from leadtally.functions import ColumnOrName
 from leadtally.functions.dates import utc_day
 from leadtally.functions.documents import json_fields, json_flag
 from leadtally.functions.rules import Between, Rule, decide, rule
+from leadtally.session import on_every_core
 from leadtally.sources.lake import Lake
 
 # A lead's channel, from the fields sender and channel of its JSON details.
@@ -91,7 +92,7 @@ def one_per_lead(leads: DataFrame) -> DataFrame:
 
 def lead_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per lead: usable score, JSON fields, channel, sender and scoring model version."""
-    profiles = describe_leads(Lake(spark, data_dir)["leads"]).select(
+    profiles = describe_leads(on_every_core(Lake(spark, data_dir)["leads"])).select(
         "lead_id",
         "effective_score",
         "province",

@@ -110,11 +110,12 @@ def match_claims(claims: DataFrame, candidates: DataFrame, rules: RuleBook) -> D
 
 def read_matched_lines(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:
     """The current lines of some or all months, readable or not, each with its status and its lead."""
-    lines, candidates = run_concurrently(
-        lake.spark,
-        [lambda: conform_claims(read_lines(lake, months), terms), lambda: read_candidates(lake, months, terms)],
-    )
-    return match_claims(lines, candidates, lake.rules)
+
+    def read_claims_once() -> DataFrame:
+        return stage(lake.rules.with_normal_phone(conform_claims(read_lines(lake, months), terms)))
+
+    lines, candidates = run_concurrently(lake.spark, [read_claims_once, lambda: read_candidates(lake, months, terms)])
+    return match_waterfall(lines, candidates, MATCH_TIERS)
 
 
 def read_matched(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:

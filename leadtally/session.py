@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
@@ -44,6 +44,12 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+def on_every_core(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a table that is too small to give each core a file split of its own."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small reports do not leave the cluster idle.
 
