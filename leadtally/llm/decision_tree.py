@@ -1,6 +1,6 @@
 """A decision tree grown on a small table and applied as a column expression, so that it works inside arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,29 +14,35 @@ class Split:
 
     feature: str
     threshold: float
-    at_most: "Split | bool"
-    above: "Split | bool"
+    at_most: "Tree"
+    above: "Tree"
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int) -> Split | bool:
-    """Split by least Gini impurity until the leaves are pure. Ties go to the earlier feature and to False."""
+Tree = Split | bool
+
+
+def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_gain: float = 0) -> Tree:
+    """Split by least Gini impurity, counted in rows, for as long as that falls by over ``min_gain``.
+
+    Ties go to the earlier feature and to False.
+    """
     majority = bool(2 * labels.sum() > len(labels))
     choices = [
-        (round(_impurity(labels[values <= cut]) + _impurity(labels[values > cut]), 9), place, name, cut)
+        (impurity, place, name, cut)
         for place, (name, values) in enumerate(features.items())
-        for cut in ((np.unique(values)[1:] + np.unique(values)[:-1]) / 2).tolist()
+        for impurity, cut in _cuts(values, labels)
     ]
-    if not max_depth or not choices or not _impurity(labels):
+    if not max_depth or not choices or _impurity(len(labels), labels.sum()) - min(choices)[0] <= min_gain:
         return majority
     *_, name, threshold = min(choices)
     at_most, above = (
-        grow_tree({other: values[rows] for other, values in features.items()}, labels[rows], max_depth - 1)
+        grow_tree({other: values[rows] for other, values in features.items()}, labels[rows], max_depth - 1, min_gain)
         for rows in (features[name] <= threshold, features[name] > threshold)
     )
     return at_most if at_most == above else Split(name, threshold, at_most, above)
 
 
-def decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:
+def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
     """The tree's verdict on the given feature columns."""
     if not isinstance(tree, Split):
         return F.lit(tree)
@@ -44,5 +50,13 @@ def decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:
     return F.when(features[tree.feature] <= tree.threshold, at_most).otherwise(above)
 
 
-def _impurity(labels: np.ndarray) -> float:
-    return float(labels.sum() * (~labels).sum() / max(len(labels), 1))
+def _cuts(values: np.ndarray, labels: np.ndarray) -> Iterator[tuple[float, float]]:
+    """The impurity that is left by each threshold halfway between two neighbouring values, and that threshold."""
+    distinct, which = np.unique(values, return_inverse=True)
+    rows, positive = (np.cumsum(np.bincount(which, weights))[:-1] for weights in (None, labels))
+    impurity = _impurity(rows, positive) + _impurity(len(labels) - rows, labels.sum() - positive)
+    return zip(impurity.round(9).tolist(), ((distinct[1:] + distinct[:-1]) / 2).tolist(), strict=True)
+
+
+def _impurity(rows: np.ndarray | int, positive: np.ndarray | int) -> np.ndarray | float:
+    return positive * (rows - positive) / rows

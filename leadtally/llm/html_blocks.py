@@ -1,12 +1,16 @@
 """Cutting a page into flat blocks of text, with the few measurements that tell content from boilerplate."""
 
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql.pandas.types import from_arrow_type
 
 from leadtally.llm.batches import chunked_udf
 
@@ -22,48 +26,77 @@ UNSEEN = set("button canvas iframe noscript object script select style svg templ
 SELF_ENDING = set("a dd dt li p td th tr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
-# Elements, and words in a class, id or role, with which pages mark what surrounds the article.
+# Elements, and words in a class, id or role, with which pages mark running text that is not the article. Menus and
+# other lists of links need no such words: their link density gives them away.
 FURNITURE = set("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb comment comments complementary consent contentinfo cookie cookies "
+    "footer masthead newsletter notice popup promo replies reply responses sidebar sponsored subscribe widget".split()
 )
 
 _CUT_OFF_TAG = re.compile("<[a-zA-Z/!?]")
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags."""
+    """A run of text between two block-level tags.
+
+    Markup is only a hint, since the very words that mark a sidebar also turn up on what wraps a whole page. A block
+    therefore says how much of the page's unlinked text its nearest marked ancestor holds, and whether that holds the
+    page's title; without one, the page itself stands in. It gives the share of its nearest ``article`` or ``main``,
+    and if it lies outside the title's, the ``rival_share`` of that one.
+    """
 
     text: str
     words: int
     link_density: float
     heading: bool
-    in_article: bool
-    in_furniture: bool
+    after_title: bool
+    mark_share: float
+    mark_has_title: bool
+    article_share: float
+    in_other_article: bool
+    rival_share: float
 
 
-_ARROW_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), *[pa.bool_()] * 3]))
-_SPARK_BLOCK = "text string, words int, link_density double, heading boolean, in_article boolean, in_furniture boolean"
+_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 
 
 def text_blocks(html: Column | str) -> Column:
     """The blocks of a whole page in order, with references decoded and white space collapsed. Null has none."""
+    layout = pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()}))
 
     def parse(pages: pa.Array) -> pa.Array:
-        return pa.array([_BlockReader().read(page or "") for page in pages.to_pylist()], pa.list_(_ARROW_BLOCK))
+        return pa.array([_BlockReader().read(page or "") for page in pages.to_pylist()], layout)
+
+    return chunked_udf(parse, from_arrow_type(layout).simpleString())(html)
+
+
+@dataclass(slots=True)
+class _Extent:
+    """The blocks that an element holds, by their numbers. One that is never closed reaches to the end."""
 
-    return chunked_udf(parse, f"array<struct<{_SPARK_BLOCK}>>")(html)
+    start: int = 0
+    stop: int = sys.maxsize
+
+
+_PAGE, _NOWHERE = _Extent(), _Extent(0, 0)
 
 
 class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
     link: bool = False
-    heading: bool = False
-    article: bool = False
-    furniture: bool = False
+    heading: str = ""
+    own: _Extent | None = None
+    mark: _Extent = _PAGE
+    article: _Extent = _NOWHERE
+
+
+class _Found(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    place: _Element
 
 
 class _BlockReader(HTMLParser):
@@ -74,14 +107,14 @@ class _BlockReader(HTMLParser):
         self._stack = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, _Element]] = []
-        self._blocks: list[Block] = []
+        self._blocks: list[_Found] = []
 
     def read(self, page: str) -> list[Block]:
         self.feed(page)
         if not _CUT_OFF_TAG.match(self.rawdata):
             self.close()
         self._end_block()
-        return self._blocks
+        return _measure(self._blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -92,7 +125,8 @@ class _BlockReader(HTMLParser):
         if tag in SELF_ENDING and self._stack[-1].tag == tag:
             self._close(tag)
         if tag not in VOID:
-            self._stack.append(_child(self._stack[-1], tag, {name: value or "" for name, value in attrs}))
+            attributes = {name: value or "" for name, value in attrs}
+            self._stack.append(_child(self._stack[-1], tag, attributes, _Extent(len(self._blocks))))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,29 +145,66 @@ class _BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         still_open = self._open_tags[tag]
         while still_open and self._open_tags[tag] == still_open:
-            self._open_tags[self._stack.pop().tag] -= 1
+            closed = self._stack.pop()
+            closed.own.stop = len(self._blocks)
+            self._open_tags[closed.tag] -= 1
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []
         if words := "".join(text for text, _ in runs).split():
             sized = [(len(text.strip()), element) for text, element in runs]
             linked = sum(size for size, element in sized if element.link) / sum(size for size, _ in sized)
-            _, place = max(sized)
-            block = Block(" ".join(words), len(words), linked, place.heading, place.article, place.furniture)
-            self._blocks.append(block)
+            _, place = max(sized, key=lambda run: run[0])
+            self._blocks.append(_Found(" ".join(words), len(words), linked, place))
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower().split()
-    words = {word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)}
-    is_main = tag == "main" or attributes.get("role") == "main"
-    marked = tag in FURNITURE or bool(words & FURNITURE_WORDS) or ("header" in (tag, *words) and not parent.article)
+def _child(parent: _Element, tag: str, attributes: dict[str, str], own: _Extent) -> _Element:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
+    words = {tag, *re.split(r"[-_\s]", names)}
+    is_article = tag in ("article", "main") or attributes.get("role") == "main"
+    marked = tag in FURNITURE or bool(words & FURNITURE_WORDS) or ("header" in words and parent.article is _NOWHERE)
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return _Element(
         tag,
         unseen=parent.unseen or tag in UNSEEN or hidden,
         link=parent.link or (tag == "a" and "href" in attributes),
-        heading=parent.heading or tag in HEADINGS,
-        article=parent.article or tag == "article" or is_main,
-        furniture=(parent.furniture or marked) and not is_main and tag not in ("html", "body"),
+        heading=tag if tag in HEADINGS else parent.heading,
+        own=own,
+        mark=own if marked and tag not in INLINE else parent.mark,
+        article=own if is_article else parent.article,
     )
+
+
+def _measure(blocks: list[_Found]) -> list[Block]:
+    before = [0, *accumulate(block.words * (1 - block.link_density) for block in blocks)]
+
+    def share(extent: _Extent) -> float:
+        return (before[min(extent.stop, len(blocks))] - before[extent.start]) / (before[-1] or 1)
+
+    def claim_to_title(number: int) -> tuple:
+        """A first-level heading if there is one, else the block that weighs most in the largest marked extent."""
+        _, words, link_density, place = blocks[number]
+        if place.heading == "h1":
+            return True, share(place.mark) + share(place.article), number
+        return False, share(place.mark) * (1 + share(place.article)) * words * (1 - link_density), -number
+
+    def holds(extent: _Extent, number: int) -> bool:
+        return extent.start <= number < extent.stop
+
+    title = max(range(len(blocks)), key=claim_to_title, default=0)
+    story = blocks[title].place.article if blocks else _NOWHERE
+    return [
+        Block(
+            text,
+            words,
+            link_density,
+            heading=bool(place.heading),
+            after_title=number >= title or blocks[title].place.heading != "h1",
+            mark_share=share(place.mark),
+            mark_has_title=holds(place.mark, title),
+            article_share=share(place.article),
+            in_other_article=place.article is not _NOWHERE and not holds(place.article, title),
+            rival_share=0.0 if holds(story, number) else share(story),
+        )
+        for number, (text, words, link_density, place) in enumerate(blocks)
+    ]

@@ -1,64 +1,102 @@
-"""A small hand-labelled table of page layouts, for callers who have none of their own yet.
+"""A small labelled table of pages, for callers who have none of their own yet.
 
-The layouts are made up. ``[+n]`` stands for n words of the article and ``[-n]`` for n words of anything else; the
-classifier never sees the words themselves.
+The pages are made up, by putting a story into a frame and clutter around it. ``[+p]`` stands for a paragraph of the
+article and ``[-p]`` for one of anything else; the classifier never sees the words themselves. In many frames the markup
+misleads, so that the tree cannot lean on it.
 """
 
 import re
-from itertools import product
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_MENU = "<ul><li><a href=/>[-1]</a><li><a href=/>[-2]</a><li><a href=/>[-1]</a></ul>"
-_TEASERS = "<ul><li><a href=/>[-7]</a><li><a href=/>[-11]</a> [-2]<li><a href=/>[-24]</a></ul>"
+PAGES_PER_FRAME = 20
 
-# In an interview, a paragraph of any length follows one of any other.
-_TURNS = "".join(f"<p>[+{question}]<p>[+{answer}]" for question, answer in product((1, 3, 8, 20, 60, 200), repeat=2))
+# The numbers of words that a label, a sentence, a paragraph, and any of them may have.
+LENGTHS = {"l": (1, 2, 3), "s": (4, 6, 8, 11, 14), "p": (18, 25, 35, 50, 80, 150, 400), "a": (1, 2, 5, 12, 30, 90, 300)}
 
-LAYOUTS = {
-    "news": f"""<header>[-3]</header><nav>{_MENU}</nav><div class=cookie-notice>[-38]</div>
-        <article><header><h1>[+8]</h1></header><p>[+45]<p>[+60] <a href=/>[+3]</a><h2>[+3]</h2><p>[+2]<p>[+25]
-        <div class=advert>[-14]</div><p>[+70]<p>[+1]</p></article>
-        <aside><h3>[-2]</h3><p>[-55]</p>{_TEASERS}</aside><footer>[-26]</footer>""",
-    "blog": f"""<div>[-6]</div>{_MENU}<div>[-19]</div><article><h1>[+1]</h1><p>[+1]<p>[+4]<p>[+210]
-        <blockquote>[+12]</blockquote><p>[+4] <a href=/>[+5]</a><p><a href=/>[-1]</a> <a href=/>[-1]</a></p></article>
-        <div><h3>[-2]</h3><p>[-48]</p><p>[-3]</p><p>[-85]</p><p>[-33]</p></div><div>[-9]</div>""",
-    "note": f"""<nav>{_MENU}</nav><div class=sponsored>[-9]</div><article><h1>[+5]</h1><p>[+6]</p></article>
-        <footer>[-12]</footer>""",
-    "interview": f"""<nav>{_MENU}</nav><div class=ad>[-31]</div><article><h1>[+12]</h1>{_TURNS}</article>
-        <footer>[-5]</footer>""",
-    "recipe": f"""<div id=masthead>[-4]</div><main><h1><a href=/>[+4]</a></h1><ul><li>[+2]<li>[+3]<li>[+1]</ul><p>[+18]
-        <p>[+9]</p>{_TEASERS}<section id=comments><h2>[-2]</h2><p>[-64]<p>[-5]<p>[-120]</p></section>
-        <form><p>[-15]<p>[-2]</form></main><p>[-41]</p>""",
-    "manual": f"""<div class=sidebar><h2>[-1]</h2>{_MENU}<p>[-30]</div><div role=main><div class=breadcrumb>[-4]</div>
-        <h1>[+2]</h1><p>[+33]<pre>[+7]</pre><table><tr><td>[+1]<td>[+5]</table><p>[+14] <a href=/>[+6]</a></div>
-        <div class=footer>[-17]</div>""",
-    "plain": f"""<div>[-2]</div>{_MENU}<h1>[+7]</h1><p>[+52]<p>[+6]<p>[+90] <a href=/>[+4]</a><h2>[+2]</h2><p>[+28]
-        <p>[+8]</p>{_TEASERS}<div>[-11]</div>""",
-    "tables": f"""<table><tr><td>[-4]<td>{_MENU}<td>[-8]<td>{_MENU}
-        <tr><td><h2>[+5]</h2><div>[+21]</div><div>[+140]</div><div>[+3]</div><div>[+36]</div>
-        <td>{_TEASERS}<h3>[-2]</h3>{_MENU}<tr><td>[-14] <a href=/>[-2]</a><td>[-5]</table>""",
-    "essay": f"""<h1>[+3]</h1><p>[+75]<p>[+13]<p>[+19]<p>[+310]<p>[+2]<p>[+44]</p>
-        <p><a href=/>[-3]</a><p>[-7]<p>[-3]</p>{_MENU}""",
-    "portal": f"""<div class=header>[-22]</div>{_MENU}<h3>[-3]</h3>{_TEASERS}<div>[-6]</div>
-        <h1>[+10]</h1><div>[+17]</div><div>[+11]</div><div>[+58]</div><div class=comment>[-72]</div><div>[-4]</div>
-        <div class=comment>[-23]</div><div><a href=/>[-20]</a> [-9]</div><div>[-13]</div>""",
-    "column": f"""{_MENU}<h1>[+6]</h1><p>[+66]<p>[+31]</p>
-        {_MENU}<div>[-3]</div>{_TEASERS}<div>[-2]</div><div>[-6]</div>""",
-    "review": f"""{_TEASERS}<div>[-3]</div>{_MENU}<h1>[+4]</h1><p>[+38]<p>[+5]<p>[+47]</p>{_MENU}<div>[-4]</div>""",
-    "letter": f"{_MENU}<p>[+24]</p>{_MENU}<p>[-1]</p>",
-    "fragment": "<p>[+4]</p>",
-    "verse": "<h1>[+2]</h1><p>[+6]<p>[+1]<p>[+9]",
+_MENU = "<ul><li><a href=/>[-l]</a><li><a href=/>[-l]</a><li><a href=/>[-l]</a></ul>"
+_TEASERS = "<h3>[-l]</h3><ul><li><a href=/>[-s]</a><li><a href=/>[-s] [-s]</a> [-l]<li><a href=/>[-p]</a></ul>"
+
+PARTS = {
+    "top": (
+        f"<header><h1>[-l]</h1><p>[-s]</header><nav>{_MENU}</nav>",
+        f"<nav>{_MENU}</nav><div class=ad>[-a]</div>",
+        f"<div>[-s]</div>{_MENU}",
+        f"<div class=cookie-notice><p>[-p]<p>[-l]</div><div>[-l]</div>{_MENU}",
+        f"<div id=masthead>[-a]</div>{_TEASERS}<div class=breadcrumb><a href=/>[-l]</a> [-s]</div>",
+        _MENU,
+        "",
+    ),
+    "bottom": (
+        "<footer>[-a]</footer>",
+        f"<aside><h3>[-l]</h3><p>[-p]</p>{_TEASERS}</aside><div class=footer>[-s]</div>",
+        "<section id=comments><h2>[-l]</h2><p>[-p]<p>[-a]<p>[-p]</section>",
+        f"{_TEASERS}{_MENU}<div>[-s]</div>",
+        f"<form><p>[-a]<p>[-l]</form>{_MENU}<p>[-l]</p>",
+        "",
+    ),
+    "title": ("<h1>[+s]</h1>", "<h1>[+l]</h1>", "<h1>[+s] [+s]</h1>"),
+    "story": (
+        "<p>[+p]</p>",
+        "<p>[+p]<p>[+p] <a href=/>[+l]</a></p>",
+        "<p>[+s] [+s] <a href=/>[+l] [+l]</a><h2>[+s]</h2><p>[+p] <a href=/>[+s]</a><p>[+p]</p>",
+        "<p>[+p]<h2>[+l]</h2><p>[+s]<p>[+p]<blockquote>[+s]</blockquote><p>[+p]</p>",
+        "<div>[+p]</div><div class=advert>[-a]</div><div>[+p] <a href=/>[+s]</a></div><div>[+s]</div>",
+        "<p>[+p]<ul><li>[+l]<li>[+s]<li>[+l]</ul><pre>[+l] <span class=comment>[+s]</span></pre><p>[+p]</p>",
+    ),
+    "notes": (
+        "<p>[+a]</p>",
+        "<p>[+a]<p>[+a]<p>[+a]<p>[+a]</p>",
+        "<p>[+a]<table><tr><td>[+l]<td>[+l]</table><aside>[-a]</aside><p>[+s] <a href=/>[+l]</a></p>",
+        f"<p>[+a]<p>[+a]</p>{_TEASERS}",
+        "<p>[+a]<p><a href=/>[-l]</a> <a href=/>[-l]</a><div class=comments><p>[-a]<p>[-p]</div>",
+    ),
 }
 
+FRAMES = (
+    # Markup that tells the truth.
+    "{top}<article>{title}{notes}</article>{bottom}",
+    "{top}<main>{title}{notes}</main>{bottom}",
+    "{top}<div>[-a]</div><article><header>{title}</header>{story}</article><div><p>[-p]<p>[-a]</div>{bottom}",
+    "{top}<div role=main>{title}{story}<form><p>[-a]</form></div><p>[-a]</p>{bottom}",
+    "<article><p>[+a]<p>[+a]</article>",
+    "{top}<article>{story}{story}</article><div>[-s]</div>",
+    # No markup to go by.
+    "{top}{title}{story}{bottom}",
+    "{top}<div>{title}{story}{story}</div>{bottom}",
+    f"<table><tr><td>[-s]<td>{_MENU}<tr><td><h2>[+s]</h2>{{story}}<td>{_TEASERS}<tr><td>[-s]</table>",
+    f"{_MENU}{{story}}{_MENU}<p>[-s]</p>",
+    f"{_MENU}{{story}}",
+    "<p>[+a]</p>",
+    "{title}<p>[+s]<p>[+l]<p>[+s]",
+    # Markup that misleads.
+    "{top}<article class='entry topic-ads'>{title}{story}</article>{bottom}",
+    "{top}<div class=with-sidebar><article>{title}{notes}</article><div class=sidebar>[-p]</div></div>{bottom}",
+    "{top}<div class=comments-open>{title}{story}</div>{bottom}",
+    "<form>{top}<div>{title}{story}</div>{bottom}</form>",
+    f"{_MENU}<div class=widget>{{story}}{{story}}</div><footer>[-s]</footer>",
+    f"<div class=banner-layout>{_MENU}<article>{{story}}</article></div><footer>[-s]</footer>",
+    "{top}<div>{title}{story}{story}</div><article><h3><a href=/>[-s]</a></h3><p>[-s] [-s]</article>{bottom}",
+    f"{_MENU}<article><p>[-s] <a href=/>[-l]</a></article><div>{{story}}{{story}}</div><footer>[-s]</footer>",
+    "{top}<article><p>[-s]<p>[-p]</article><div>{title}{story}{story}</div><article><p>[-s]</article>{bottom}",
+    "<div class=masthead>[-s]</div><div class=has-comments>{title}{story}</div>",
+    "{top}<main><article>{title}{story}</article><div><h2>[-l]</h2><article><p>[-a]</article></div></main>{bottom}",
+    "{top}<article>{title}{story}<div id=replies><article>[-p]</article><article>[-a]</article></div></article>",
+)
+
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
     """The table, as ``html`` and the ``main_text`` that should be extracted from it."""
+    dice = Random(0)
+    pages = [_page(frame, dice) for frame in FRAMES for _ in range(PAGES_PER_FRAME)]
+    main_texts = [" ".join(re.findall("story", page)) for page in pages]
+    return spark.createDataFrame(pa.table({"html": pages, "main_text": main_texts}))
 
+
+def _page(frame: str, dice: Random) -> str:
     def words(slot: re.Match) -> str:
-        return " ".join(["story" if slot[1] == "+" else "clutter"] * int(slot[2]))
+        return " ".join(["story" if slot[1] == "+" else "clutter"] * dice.choice(LENGTHS[slot[2]]))
 
-    pages = [re.sub(r"\[([+-])(\d+)\]", words, layout) for layout in LAYOUTS.values()]
-    main_texts = [" ".join(re.findall("story", page)) for page in pages]
-    return spark.createDataFrame(pa.table({"html": pages, "main_text": main_texts}))
+    return re.sub(r"\[([+-])(\w)\]", words, re.sub(r"{(\w+)}", lambda slot: dice.choice(PARTS[slot[1]]), frame))

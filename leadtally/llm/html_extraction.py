@@ -1,81 +1,60 @@
 """Extracting the main text of web pages.
 
 A page is cut into flat blocks. A decision tree judges each block by its word count and link density, by those of its
-two neighbours, and by what the markup says about its place. See Kohlschütter, Fankhauser and Nejdl, "Boilerplate
-detection using shallow text features", WSDM 2010. A page's blocks stay in its row, so nothing is shuffled.
+two neighbours, and by how much of the page's text the elements around it hold. See Kohlschütter, Fankhauser and Nejdl,
+"Boilerplate detection using shallow text features", WSDM 2010. A page's blocks stay in its row, so nothing is shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtally.llm.decision_tree import Split, decide, grow_tree
+from leadtally.llm.decision_tree import Tree, decide, grow_tree
 from leadtally.llm.frames import let
-from leadtally.llm.html_blocks import text_blocks
+from leadtally.llm.html_blocks import Block, text_blocks
 
-MAX_DEPTH = 8
-MAX_TRAINING_BLOCKS = 5_000
+MAX_DEPTH = 10
+MIN_GAIN = 4.0
+MAX_TRAINING_BLOCKS = 20_000
 
 
-def fit_block_tree(examples: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> Split | bool:
+def fit_block_tree(examples: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> Tree:
     """Learn from pages given as ``html`` and ``main_text``: a block is content if its text is part of the main text.
 
-    At most ``max_blocks`` blocks are used, picked by hash.
+    At most ``max_blocks`` blocks are used, picked by hash. From no examples it learns that nothing is content.
     """
 
-    def labelled(blocks: Column, page: Column) -> Column:
+    def labelled(blocks: Column) -> Column:
         def describe(block: Column, place: Column) -> Column:
-            features = (value.alias(name) for name, value in _features(blocks, place, page).items())
+            features = (value.alias(name) for name, value in _features(blocks, place).items())
             return F.struct(*features, F.col("main_text").contains(block["text"]).alias("content"))
 
         return F.transform(blocks, describe)
 
-    rows = examples.where("main_text IS NOT NULL").select(F.inline(_with_blocks(F.col("html"), labelled)))
+    rows = examples.where("main_text IS NOT NULL").select(F.inline(let(text_blocks("html"), labelled)))
     table = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_blocks).toArrow()
     columns = {name: table[name].to_numpy() for name in table.column_names}
     labels = columns.pop("content")
-    return grow_tree(columns, labels, MAX_DEPTH)
+    return grow_tree(columns, labels, MAX_DEPTH, MIN_GAIN)
 
 
-def main_text(html: Column | str, tree: Split | bool) -> Column:
+def main_text(html: Column | str, tree: Tree) -> Column:
     """The content blocks of a whole page, of any length, joined by single spaces in page order.
 
     It is empty for a null or empty page and for one without content. Broken markup is read as far as it goes. Equal
     blocks are each judged in their place, and no other column is touched.
     """
 
-    def join_content(blocks: Column, page: Column) -> Column:
-        content = F.filter(blocks, lambda _, place: decide(tree, _features(blocks, place, page)))
+    def join_content(blocks: Column) -> Column:
+        content = F.filter(blocks, lambda _, place: decide(tree, _features(blocks, place)))
         return F.array_join(content["text"], " ")
 
-    return _with_blocks(html, join_content)
-
-
-def _with_blocks(html: Column | str, body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of a page's blocks and of what holds for the page as a whole."""
-
-    def summary(blocks: Column) -> Column:
-        marks_article = F.exists(blocks, lambda block: block["in_article"] & ~block["in_furniture"])
-        return F.struct(marks_article.alias("marks_article"), F.array_max(blocks["words"]).alias("most_words"))
-
-    return let(text_blocks(html), lambda blocks: let(summary(blocks), lambda page: body(blocks, page)))
+    return let(text_blocks(html), join_content)
 
 
-def _features(blocks: Column, place: Column, page: Column) -> dict[str, Column]:
+def _features(blocks: Column, place: Column) -> dict[str, Column]:
     """What the tree sees of one block. A missing neighbour has no words and no links."""
     block, before, after = (F.get(blocks, place + step) for step in (0, -1, 1))
-    features = {
-        "in_furniture": block["in_furniture"],
-        "in_article": block["in_article"],
-        "beside_article": page["marks_article"] & ~block["in_article"],
-        "link_density": block["link_density"],
-        "words": block["words"],
-        "previous_link_density": before["link_density"],
-        "previous_words": before["words"],
-        "next_link_density": after["link_density"],
-        "next_words": after["words"],
-        "heading": block["heading"],
-        "most_words": page["most_words"],
-    }
+    features = {name: block[name] for name in Block._fields if name != "text"}
+    for side, neighbour in (("previous", before), ("next", after)):
+        features |= {f"{side}_{name}": neighbour[name] for name in ("words", "link_density")}
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}

@@ -1,6 +1,7 @@
 """Main-text extraction and URL verdicts. The pages and addresses are made up."""
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -11,15 +12,14 @@ from leadtally.llm import jobs
 from leadtally.llm.decision_tree import Split, grow_tree
 from leadtally.llm.html_examples import labelled_pages
 from leadtally.llm.html_extraction import fit_block_tree, main_text
+from leadtally.llm.logistic import LinearModel
 from leadtally.llm.url_examples import labelled_urls
-from leadtally.llm.url_filters import fit_url_model, judge_urls
-from tests.llm.corpora import prose, with_clashing
+from leadtally.llm.url_filters import BUCKETS, fit_url_model, judge_urls
+from tests.llm.corpora import with_clashing
+from tests.llm.page_layouts import CHATTER, FIRST, MENU, MISLEADING, SECOND, UNMARKED
 from tests.support.plans import physical_plan
 from tests.support.tables import frame, read_rows, values
 
-MENU = "<ul>" + "".join(f"<li><a href='/{it}'>{it}</a></li>" for it in ("Home", "World news", "Contact")) + "</ul>"
-FIRST, SECOND, CHATTER = prose(70, 1), prose(45, 2), prose(60, 3)
-
 
 @pytest.fixture(scope="module")
 def extract(spark):
@@ -60,6 +60,29 @@ def test_unseen_layouts_give_their_article(extract):
     assert extract(*pages) == [f"A new bridge opens today {FIRST} {SECOND}"] * len(pages)
 
 
+def test_misleading_markup_costs_no_article_even_on_repeated_pages(extract):
+    assert extract(*MISLEADING, *MISLEADING) == [*MISLEADING.values()] * 2
+
+
+def test_words_are_found_in_held_out_layouts_without_any_hint(extract):
+    found, wanted = ([Counter(text.split()) for text in texts] for texts in (extract(*UNMARKED), UNMARKED.values()))
+    right = sum((ours & theirs).total() for ours, theirs in zip(found, wanted, strict=True))
+    assert right / sum(words.total() for words in wanted) > 0.99
+    assert right / sum(words.total() for words in found) > 0.88
+
+
+def test_no_examples_give_no_content_and_block_no_address(spark):
+    assert fit_block_tree(frame(spark, "html string, main_text string", [])) is False
+    model = fit_url_model(frame(spark, "url string, unwanted int", []))
+    assert values(judge_urls(frame(spark, "url string", [("http://casino.test/",)]), model, {}), "verdict") == ["allow"]
+
+
+def test_a_score_at_the_threshold_blocks(spark):
+    undecided = LinearModel(0.0, (0.0,) * BUCKETS)
+    judged = judge_urls(frame(spark, "url string", [("http://a.test/",)]), undecided, {})
+    assert values(judged, "score", "verdict") == [(0.5, "block")]
+
+
 def test_text_is_decoded_and_markup_leaves_no_trace(extract):
     page = """<title>No</title><style>p{}</style><article><p>Fish &amp;amp; ch<b>ip</b>s&#33;<br>x &lt; y &amp
         <script>var t="</p><p>no";</script><!-- <p>no --> \t z<p hidden>no</p><p title="a>b">&eacute;<p>&eacute;"""
