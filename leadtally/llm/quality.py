@@ -3,22 +3,25 @@
 Text that is far more predictable than is usual for its language is a list, a template or noise that repeats; text that
 is far less predictable is markup, gibberish or in another language. A model finds likely whatever it was counted on.
 It therefore counts all texts that look like prose by their basic counts, and each language's texts are dealt by hash
-into two halves, each of which is scored by the model of the other. Models and bands count a text once however often it
-was copied, so copies change no verdict.
+into two halves, each of which is scored by the model of the other. Models and bands count a text once, with all its
+exact and near copies, so no family can vouch for itself or outvote its language.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadtally.llm.families import family_bands, later_near_copies
 from leadtally.llm.frames import distinct_rows, row_key, staged_keys
 from leadtally.llm.language_model import ORDER, fit_kneser_ney
 from leadtally.llm.text_statistics import FIELDS, batch_statistics, text_statistics
 from leadtally.operators.joins import broadcast_if_small, lookup
+from leadtally.operators.summaries import summarize
 from leadtally.scratch import stage
 
 
@@ -29,7 +32,9 @@ class QualityRules:
     A document with over ``prose_symbol_percent`` symbols per hundred words is scored but teaches the model nothing.
     A language's band lies around the median log perplexity of its distinct texts that do teach the model. It reaches
     ``spreads_below`` and ``spreads_above`` times their median absolute deviation, which is held between ``min_spread``
-    and ``max_spread``. A language with fewer than ``min_band_docs`` such texts has no band.
+    and ``max_spread``, but never above ``max_perplexity``. Both figures are drawn toward their mean over all languages
+    as if that had been seen in ``pooled_docs`` more texts. This hardly moves a large language, and keeps a few texts
+    from setting their own standard. A text that is alone in its language has no model to vouch for it, and fails.
     """
 
     min_words: int = 50
@@ -40,7 +45,8 @@ class QualityRules:
     spreads_above: float = 12.0
     min_spread: float = 0.05
     max_spread: float = 0.1
-    min_band_docs: int = 10
+    max_perplexity: float = 64.0
+    pooled_docs: float = 3.0
 
     def base_failed(self, counts: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
         """Whether a text with these counts is too short or too repetitive."""
@@ -75,36 +81,46 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(row_key(docs, "text", "lang").alias("key"), F.xxhash64("lang").alias("language"), "text")
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    taught = distinct_rows(texts.drop("key")).withColumn("model_id", F.xxhash64("language", half))
+    near_copies = later_near_copies(family_bands(texts))
+    texts = lookup(texts.withColumn("content", F.xxhash64("text")), near_copies, ["content"])
+    half = F.pmod(F.coalesce("first", "content"), F.lit(2))
+    originals = distinct_rows(texts.where("first IS NULL").drop("key"))
+    taught = originals.select("text", F.xxhash64("language", half).alias("model_id"))
     models = fit_kneser_ney(taught, rules.order, teaches=rules.are_prose)
     asked = texts.withColumns({"model_id": F.xxhash64("language", 1 - half), "counts": text_statistics("text")})
     scored = stage(models.score(asked).withColumn("base_failed", rules.base_failed(F.col("counts"))))
 
-    bands = _bands(scored, rules)
+    voters = scored.where(rules.is_prose(F.col("counts")) & F.isnull("first"))
+    bands = _bands(voters, scored.select("language").distinct(), rules)
     in_band = F.col("log_perplexity").between(F.col("band.low"), F.col("band.high"))
     return lookup(scored, broadcast_if_small(bands), ["language"]).select(
         "key",
         "key.doc_id",
         *(f"counts.{name}" for name in FIELDS),
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & in_band).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
         F.exp("band.low").alias("min_perplexity"),
         F.exp("band.high").alias("max_perplexity"),
     )
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _bands(voters: DataFrame, languages: DataFrame, rules: QualityRules) -> DataFrame:
     """Rounding leaves a few thousand different values, so exact medians take bounded memory for any language."""
     level = (F.rint(F.col("log_perplexity") * 1000) / 1000).alias("level")
-    prose = scored.where(rules.is_prose(F.col("counts"))).select("language", "key.content", level).distinct()
-    tally = prose.groupBy("language", "level").count()
+    tally = voters.select("language", "content", level).distinct().groupBy("language", "level").count()
     median = F.percentile("level", 0.5, F.col("count")).over(Window.partitionBy("language"))
-
-    centre = F.col("centre")
-    deviation = F.percentile(F.abs(F.col("level") - centre), 0.5, F.col("count"))
-    spread = F.greatest(F.least(deviation, F.lit(rules.max_spread)), F.lit(rules.min_spread))
-    low, high = centre - rules.spreads_below * spread, centre + rules.spreads_above * spread
-    band = F.when(F.sum("count") >= rules.min_band_docs, F.struct(low.alias("low"), high.alias("high")))
-    return tally.withColumn("centre", median).groupBy("language", "centre").agg(band.alias("band")).drop("centre")
+    deviation = F.percentile(F.abs(F.col("level") - F.col("centre")), 0.5, F.col("count"))
+    held = F.greatest(F.least(deviation, F.lit(rules.max_spread)), F.lit(rules.min_spread))
+    own = stage(summarize(tally.withColumn("centre", median), ["language", "centre"], spread=held, docs=F.sum("count")))
+
+    totals = [F.col(name) * F.col("docs") for name in ("centre", "spread")]
+    pooled = own.agg(*(F.sum(total) / F.sum("docs") for total in totals)).first()
+    centre, spread = (
+        F.try_divide(F.zeroifnull(total) + rules.pooled_docs * F.lit(mean), F.zeroifnull("docs") + rules.pooled_docs)
+        for total, mean in zip(totals, pooled, strict=True)
+    )
+    low = F.greatest(centre - rules.spreads_below * spread, F.lit(0.0))
+    high = F.least(centre + rules.spreads_above * spread, F.lit(log(rules.max_perplexity)))
+    band = F.struct(low.alias("low"), high.alias("high"))
+    return languages.join(own, "language", "left").select("language", band.alias("band"))

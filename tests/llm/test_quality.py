@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from math import log
+from statistics import median
 from string import ascii_lowercase
 
 import pytest
@@ -82,8 +83,10 @@ def test_perplexity_is_that_of_the_textbook_wherever_the_entries_lie(spark, orde
 
 def test_each_language_rejects_what_is_too_strange_or_too_plain_for_it(spark):
     dice = random.Random(1)
-    banner = prose(70, 7)
-    good = [("aa", prose(200, seed)) for seed in range(100, 200)] + [("aa", prose(50, 1)), ("aa", prose(40_000, 2))]
+    stock_phrases = [" ".join(junk(seed, " ").split()[:7]) for seed in range(10, 20)]
+    banner = " ".join(stock_phrases)
+    good = [("aa", f"{prose(200, seed)} {stock_phrases[seed % 10]}") for seed in range(100, 200)]
+    good += [("aa", prose(50, 1)), ("aa", prose(40_000, 2))]
     good += [(None, prose(200, seed, OTHER_SYLLABLES)) for seed in range(40)]
     bad = [
         ("aa", prose(49, 3)),
@@ -92,15 +95,16 @@ def test_each_language_rejects_what_is_too_strange_or_too_plain_for_it(spark):
         ("aa", prose(100, 5, OTHER_SYLLABLES)),
         (None, prose(100, 6)),
         ("rare", None),
+        ("rare", prose(80, 8)),
         ("aa", ""),
         *(("aa", f"{banner} {prose(1, seed)}") for seed in range(300, 320)),
     ]
-    rows = [(n, *row) for n, row in enumerate([*good, ("rare", prose(80, 8)), *bad])]
+    rows = [(n, *row) for n, row in enumerate([*good, *bad])]
     rows += [rows[0], rows[-1], (None, *good[1]), (None, *bad[0])]
     docs = with_clashing(frame(spark, "doc_id bigint, lang string, text string", rows), "key kept counts row")
     kept = drop_low_quality(docs, QualityRules(order=7, spreads_below=5))
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id") == [0, *range(len(good) + 1), None]
+    assert values(kept, "doc_id") == [0, *range(len(good)), None]
 
 
 def junk(seed, separator):
@@ -127,6 +131,31 @@ def test_different_poor_texts_on_a_third_of_a_language_are_rejected(spark):
     assert [doc_id for doc_id, kept, *_ in default_verdicts(spark, texts) if kept] == list(range(100))
 
 
+def test_near_copies_of_a_poor_text_cannot_vouch_for_each_other(spark):
+    texts = [*(prose(200, seed) for seed in range(100)), *(f"{junk(1, ' ')} end{n}" for n in range(150))]
+    assert [doc_id for doc_id, kept, *_ in default_verdicts(spark, texts) if kept] == list(range(100))
+
+
+def test_every_language_gets_a_band_by_one_formula(spark):
+    sizes = {"large": 100, "ten": 10, "nine": 9, "two": 2, "one": 1}
+    rows = [(n, lang, prose(200, 1000 * size + n)) for lang, size in sizes.items() for n in range(1, size)]
+    rows += [(0, lang, junk(size, " ")) for lang, size in sizes.items()] + [(0, "no prose", junk(0, " | "))]
+    docs = frame(spark, "doc_id string, lang string, text string", [(f"{it[1]}/{it[0]}", *it[1:]) for it in rows])
+    found = {row.doc_id: row for row in assess_quality(docs).collect()}
+    assert not any(found[f"{lang}/0"].kept for lang in (*sizes, "no prose"))
+    assert all(found[f"{lang}/{n}"].kept for n, lang, _ in rows if n and lang != "two")
+
+    own = {"no prose": (0, 0.0, 0.0)}
+    for lang, size in sizes.items():
+        levels = [round(log(found[f"{lang}/{n}"].perplexity), 3) for n in range(size)]
+        own[lang] = size, median(levels), min(max(median(abs(it - median(levels)) for it in levels), 0.05), 0.1)
+    pooled = [sum(figures[0] * figures[at] for figures in own.values()) / sum(sizes.values()) for at in (1, 2)]
+    for lang, (size, *figures) in own.items():
+        centre, spread = ((size * it + 3 * mean) / (size + 3) for it, mean in zip(figures, pooled, strict=True))
+        band = log(found[f"{lang}/0"].min_perplexity), log(found[f"{lang}/0"].max_perplexity)
+        assert band == pytest.approx((max(centre - 10 * spread, 0), min(centre + 12 * spread, log(64))), abs=1e-6)
+
+
 def test_no_documents_get_no_verdicts(spark):
     assert assess_quality(frame(spark, "doc_id bigint, lang string, text string", [])).collect() == []
 
