@@ -3,10 +3,12 @@
 Given the true label, a voter fires with a probability that may also depend on one other voter, its parent. The parents
 form the forest of greatest conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not
 counted twice. Expectation-maximisation alternates between that model and the posterior labels. Known labels, if there
-are any, stay fixed. The input has at most one row per pattern, however large the corpus is.
+are any, stay fixed. All that a step needs of the corpus is a sum per pair of voters.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -18,6 +20,9 @@ MIN_CORRELATION = 0.2
 PRIOR_RATES = np.array([0.002, 0.1])
 PRIOR_DOCS = np.array([20.0, 2.0])
 
+# The chance of label 1 for each row of 0/1 votes.
+Belief = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -34,34 +39,63 @@ class LabelModel:
         parent_votes = np.where(self.parents >= 0, votes[:, self.parents], 0)
         chances = self.rates[:, np.arange(votes.shape[1]), parent_votes]
         negative, positive = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
-        return 1 / (1 + np.exp(negative - positive) * (1 - self.positive_share) / self.positive_share)
+        return np.exp(-np.logaddexp(0, negative - positive + np.log(1 / self.positive_share - 1)))
+
+
+def pair_counts(
+    votes: np.ndarray, unlabelled: np.ndarray, negative: np.ndarray, positive: np.ndarray, belief: Belief | None
+) -> np.ndarray:
+    """Per label, on how many documents each two voters both fire. An added last voter always fires.
+
+    The unlabelled documents are divided between the labels by ``belief``, and left out if there is none.
+    """
+    docs = np.stack([negative, positive]).astype(float)
+    if belief:
+        docs += unlabelled * np.stack([1 - belief(votes), belief(votes)])
+    fired = np.column_stack([votes, np.ones(len(votes))])
+    return (fired.T * docs[:, None]) @ fired
 
 
 def fit_label_model(
-    votes: np.ndarray, unlabelled: np.ndarray, negative: np.ndarray, positive: np.ndarray
+    votes: np.ndarray,
+    unlabelled: np.ndarray,
+    negative: np.ndarray,
+    positive: np.ndarray,
+    count_others: Callable[[Belief | None], np.ndarray | float] = lambda belief: 0.0,
 ) -> LabelModel:
     """Estimate the model from rows of 0/1 votes, and the number of documents of each kind that have each row.
 
+    ``count_others`` gives the :func:`pair_counts` of any further rows, which may be costly. It is asked again whenever
+    the fit has settled, until its answer stays the same: incremental EM (Neal and Hinton, 1998).
+
     A voter's ``accuracy`` is the chance that a document it fires on is positive. The ``correlations`` are those that
     remain between two voters once the label is known.
     """
-    posterior = np.where(votes.any(axis=1), 1 - 0.5 ** votes.sum(axis=1), 0.0)
-    model = _maximise(votes, np.stack([negative, positive]))
-    if positive.any() and negative.any():
-        posterior = model.posterior(votes)
+    count = partial(pair_counts, votes, unlabelled, negative, positive)
+    labelled = count(None) + count_others(None)
+    belief = _maximise(labelled).posterior if labelled[:, -1, -1].all() else _first_guess
+    others = count_others(belief)
     for _ in range(MAX_ITERATIONS):
-        model = _maximise(votes, np.stack([negative + unlabelled * (1 - posterior), positive + unlabelled * posterior]))
-        previous, posterior = posterior, model.posterior(votes)
-        if np.allclose(previous, posterior, atol=1e-5):
+        for _ in range(MAX_ITERATIONS):
+            model = _maximise(count(belief) + others)
+            previous, belief = belief, model.posterior
+            if np.allclose(previous(votes), belief(votes), atol=1e-5):
+                break
+        before, others = others, count_others(belief)
+        if np.allclose(before, others, rtol=1e-3, atol=0.1):
             break
     return model
 
 
-def _maximise(votes: np.ndarray, docs: np.ndarray) -> LabelModel:
-    """The likeliest model if ``docs[label, row]`` documents have each label and row of votes."""
-    sides = np.stack([1 - votes, votes]).astype(float)
-    joint = np.array([[[(one.T * weight) @ other for other in sides] for one in sides] for weight in docs])
-    totals, fired = docs.sum(axis=1), docs @ votes
+def _first_guess(votes: np.ndarray) -> np.ndarray:
+    return 1 - 0.5 ** votes.sum(axis=1)
+
+
+def _maximise(pairs: np.ndarray) -> LabelModel:
+    """The likeliest model for these :func:`pair_counts`."""
+    both, one, other, docs = pairs[:, :-1, :-1], pairs[:, :-1, -1:], pairs[:, -1:, :-1], pairs[:, -1:, -1:]
+    joint = np.moveaxis(np.array([[docs - one - other + both, other - both], [one - both, both]]), 2, 0).clip(0)
+    totals, fired = docs[:, 0, 0], one[:, :, 0]
     covariance = (joint[:, 1, 1] - fired[:, :, None] * fired[:, None] / totals.clip(1e-9)[:, None, None]).sum(axis=0)
     deviation = np.sqrt(covariance.diagonal().clip(1e-9))
     correlations = covariance / np.outer(deviation, deviation)

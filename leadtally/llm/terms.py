@@ -24,7 +24,7 @@ def known_terms(text: Column | str, vocabulary: Sequence[str]) -> Column:
     known = pa.array(vocabulary, pa.string())
 
     def find(texts: pa.Array) -> pa.Array:
-        doc, term, times, _ = _document_terms(texts, known)
+        doc, term, times, _ = document_terms(texts, known)
         found = pa.StructArray.from_arrays([term.astype(np.int32), times.astype(np.int32)], ["term", "times"])
         return batches.as_lists(found, batches.offsets_of(np.bincount(doc, minlength=len(texts))))
 
@@ -83,7 +83,7 @@ def mine_terms(examples: DataFrame, base_rate: float, min_evidence: float) -> di
     return needed
 
 
-def _document_terms(
+def document_terms(
     texts: pa.Array, vocabulary: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """The numbered pairs of text and term with their counts, and the vocabulary: that given, or all terms found."""
@@ -109,6 +109,6 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
 
 def _count_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in (batch[chunk] for batch in rows for chunk in batches.chunks(batch["text"])):
-        doc, term, _, vocabulary = _document_terms(examples["text"])
+        doc, term, _, vocabulary = document_terms(examples["text"])
         positive = np.bincount(term, examples["label"].to_numpy()[doc]).astype(float)
         yield pa.record_batch({"term": vocabulary, "docs": np.bincount(term), "positive": positive})

@@ -8,17 +8,18 @@ model and supply further lexicons, for languages that the built-in ones do not c
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtally.llm.ballots import fit_to_ballots, posterior_of
+from leadtally.llm.families import family_bands, later_near_copies
 from leadtally.llm.frames import distinct_rows
-from leadtally.llm.label_model import LabelModel, fit_label_model
+from leadtally.llm.label_model import LabelModel
 from leadtally.llm.logistic import MAX_EXAMPLES, LinearModel, fit_logistic
 from leadtally.llm.terms import known_terms, mine_terms, telling_terms
 from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
+from leadtally.operators.joins import present_in
 from leadtally.scratch import stage
 
 THRESHOLD = 0.5
@@ -49,22 +50,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of all documents, and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
-    A text counts once however often it was copied, and every term with enough evidence is used. The label model counts
-    the votes on every distinct text. At most ``max_examples`` hand-labelled texts are used, and the classifier is
+    A text counts once with all its exact and near copies, and every term with enough evidence is used. The label model
+    counts the votes on every such text. At most ``max_examples`` hand-labelled texts are used, and the classifier is
     fitted on as many texts; both are picked by a hash of their lowest id. Null labels, and ids whose labels disagree,
     count as unlabelled. A text has the label of most of its labelled copies, and none if they tie. Rows without an id
     are voted on but are no examples. Other columns are ignored. With nothing to learn from, every text scores below
     the threshold.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    known, known_share = _sample(_hand_labels(texts, labels), max_examples)
+    bands, by_hand = family_bands(texts), stage(_hand_labels(texts, labels))
+    labelled_again = later_near_copies(present_in(bands, by_hand, ["content"]))
+    known, known_share = _sample(by_hand.join(labelled_again, "content", "left_anti"), max_examples)
     voters = voters.with_mined_lexicons(mine_terms(_examples(texts, known), known_share, MIN_EVIDENCE))
 
     voted = texts.select("doc_id", "content", voters.votes("text").alias("votes"))
     once = voted.groupBy("content", "votes").agg(F.min("doc_id").alias("doc_id"))
-    ballots = stage(once.join(known.drop("doc_id"), "content", "left"))
-    label_model, posteriors = _posterior_labels(ballots, len(voters.names))
-    labelled = ballots.join(posteriors, "votes").selectExpr("doc_id", "content", "nvl(label, posterior) AS label")
+    cast = stage(once.join(known.drop("doc_id"), "content", "left"))
+    unlabelled = cast.where("label IS NULL").join(later_near_copies(bands), "content", "left_anti")
+    ballots = cast.where("label IS NOT NULL").unionByName(unlabelled)
+    label_model = fit_to_ballots(ballots, len(voters.names))
+    labelled = ballots.select("doc_id", "content", F.coalesce("label", posterior_of(label_model)).alias("label"))
     chosen, chosen_share = _sample(labelled, max_examples)
     examples = _examples(texts, chosen)
 
@@ -107,14 +112,3 @@ def _sample(rows: DataFrame, limit: int) -> tuple[DataFrame, float]:
     """At most ``limit`` labelled ids, marked for broadcast so that no text is shuffled, and their mean label."""
     sample = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(sample)), pc.mean(sample["label"]).as_py() or 0.0
-
-
-def _posterior_labels(ballots: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
-    """Fit the label model, and tabulate its ``posterior`` per pattern of ``votes``. The voters bound their number."""
-    kinds = [F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1)]
-    tally = ballots.groupBy("votes").agg(*kinds).toArrow().sort_by("votes")
-    patterns, *counts = (column.to_numpy() for column in tally.columns)
-    votes = patterns[:, None] >> np.arange(n_voters) & 1
-    model = fit_label_model(votes, *counts)
-    posteriors = pa.table({"votes": patterns, "posterior": model.posterior(votes)})
-    return model, F.broadcast(ballots.sparkSession.createDataFrame(posteriors))

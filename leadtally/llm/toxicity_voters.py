@@ -5,15 +5,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.llm.batches import chunked_udf
-from leadtally.llm.frames import constant_array
-from leadtally.llm.terms import STEM_LENGTHS, known_terms
+from leadtally.llm.batches import as_lists, chunked_udf, offsets_of
+from leadtally.llm.terms import STEM_LENGTHS, document_terms
 
 # Common abusive words of English, German, French and Spanish, by kind.
 LEXICONS = {
@@ -32,9 +31,6 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,}!* [A-Z]{3,}!{2,}",
 }
 
-# This bounds the table of vote patterns, whatever the corpus.
-MAX_VOTERS = 18
-
 STRONG_LEXICONS = 3
 
 
@@ -46,12 +42,12 @@ class Voters:
     patterns: Mapping[str, str]
 
     def __post_init__(self) -> None:
-        if not any(self.lexicons.values()) or not self.patterns or len(self.names) > MAX_VOTERS:
-            raise InputError(f"there must be a lexicon, a pattern, and at most {MAX_VOTERS} voters")
+        if not any(self.lexicons.values()) or not self.patterns:
+            raise InputError("there must be a lexicon and a pattern")
 
     @property
     def names(self) -> list[str]:
-        """The voters in the order of their bits."""
+        """The voters in the order of their numbers."""
         return [*self.lexicons, *self.patterns]
 
     def with_mined_lexicons(self, needed: Mapping[str, bool]) -> "Voters":
@@ -64,17 +60,21 @@ class Voters:
         return Voters({**self.lexicons, **mined}, self.patterns)
 
     def votes(self, text: Column | str) -> Column:
-        """One bit per voter, set if it fires on the whole text. None fires on a null text."""
-        bits_of: dict[str, int] = defaultdict(int)
-        for bit, terms in enumerate(self.lexicons.values()):
+        """The ascending numbers of the voters that fire on the whole text. None fires on a null text."""
+        voters_of: dict[str, list[int]] = defaultdict(list)
+        for voter, terms in enumerate(self.lexicons.values()):
             for term in terms:
-                bits_of[term] |= 1 << bit
-        bits = constant_array(bits_of.values(), "bigint")
-        patterns = dict(enumerate(self.patterns.values(), start=len(self.lexicons)))
-
-        def match(texts: pa.Array) -> pa.Array:
-            hits = {bit: pc.match_substring_regex(texts, pattern).fill_null(False) for bit, pattern in patterns.items()}
-            return pa.array(sum(hit.cast(pa.int64()).to_numpy() << bit for bit, hit in hits.items()))
-
-        matched, terms = chunked_udf(match, "bigint")(text), known_terms(text, list(bits_of))["term"]
-        return F.aggregate(terms, matched, lambda votes, term: votes.bitwiseOR(bits[term]))
+                voters_of[term].append(voter)
+        vocabulary, by_term = pa.array(list(voters_of)), pa.array(list(voters_of.values()))
+        patterns, n_voters = dict(enumerate(self.patterns.values(), start=len(self.lexicons))), len(self.names)
+
+        def vote(texts: pa.Array) -> pa.Array:
+            fired = np.zeros((len(texts), n_voters), bool)
+            doc, term, _, _ = document_terms(texts, vocabulary)
+            voters = by_term.take(term)
+            fired[doc[voters.value_parent_indices()], voters.flatten()] = True
+            for voter, pattern in patterns.items():
+                fired[:, voter] = pc.match_substring_regex(texts, pattern).fill_null(False)
+            return as_lists(fired.nonzero()[1].astype(np.int32), offsets_of(fired.sum(axis=1)))
+
+        return chunked_udf(vote, "array<int>")(text)

@@ -1,12 +1,16 @@
 """The label model on voters of known quality, and the classifier on held-out texts. All abuse here is made up."""
 
+import fnmatch
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from leadtally.llm import jobs
+from leadtally.llm.ballots import fit_to_ballots, posterior_of
 from leadtally.llm.label_model import fit_label_model
+from leadtally.llm.logistic import LinearModel
 from leadtally.llm.terms import mine_terms
 from leadtally.llm.toxicity import drop_toxic, fit_toxicity
 from leadtally.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
@@ -38,11 +42,25 @@ def test_accuracies_and_an_echo_are_found_without_any_label():
     assert model.posterior(np.array([[0, 0, 1, 0, 0, 1]]))[0] < 0.1
 
 
+def test_patterns_summed_by_spark_give_the_same_fit(spark):
+    dice = np.random.default_rng(2)
+    truth = dice.random(3000) < 0.2
+    votes = (dice.random((len(truth), 40)) < np.where(truth[:, None], 0.3, 0.02)).astype(int)
+    expected = fit_label_model(votes, *np.outer([1, 0, 0], np.ones(len(votes))))
+
+    rows = [(n, np.flatnonzero(row).tolist(), None) for n, row in enumerate(votes)]
+    ballots = frame(spark, "n int, votes array<int>, label double", rows).coalesce(2)
+    model = fit_to_ballots(ballots, 40, local_cells=40 * 100)
+    assert model.accuracies == pytest.approx(expected.accuracies, abs=1e-3)
+    posteriors = [it for _, it in values(ballots.withColumn("chance", posterior_of(model)), "n", "chance")]
+    assert posteriors == pytest.approx(expected.posterior(votes), abs=0.01)
+
+
 def test_voters_fire_on_whole_words_and_on_patterns(spark):
     voters = Voters(LEXICONS, PATTERNS)
     texts = ["What an IDIOT!", "idiotic trashcan", "Shut up, (scum)", None]
     ballots = values(documents(spark, texts).withColumn("votes", voters.votes("text")), "doc_id", "votes")
-    fired = [[name for bit, name in enumerate(voters.names) if votes >> bit & 1] for _, votes in ballots]
+    fired = [[voters.names[voter] for voter in votes] for _, votes in ballots]
     assert fired == [["stupidity"], [], ["contempt", "dismissal"], []]
 
 
@@ -89,10 +107,27 @@ def test_copies_of_a_long_toxic_text_change_nothing(spark):
 
 def test_near_copies_of_a_long_toxic_text_push_out_no_term(spark):
     model = fit_with_toxic_rows(spark, [(n, f"{LONG_RANT} {n}") for n in range(400, 450)])
-    assert {"zrobnak", *RARE_WORDS} <= set(model.terms)
+    assert "zrobnak" in model.terms and not set(RARE_WORDS) & set(model.terms)
     assert any("zrobnak" in terms for name, terms in model.voters.lexicons.items() if name.startswith("strong"))
-    toxic, clean = scores(spark, model, [f"{prose(30, 999)} zrobnak", prose(30, 999)])
-    assert toxic > 0.9 and clean < 0.1
+    toxic, *harmless = scores(spark, model, [f"{prose(30, 999)} zrobnak", prose(30, 999), " ".join(RARE_WORDS)])
+    assert toxic > 0.9 and max(harmless) < 0.1
+
+
+def test_seventy_voters_teach_and_scores_equal_a_plain_sum(spark):
+    dice, words = random.Random(1), [f"grob{n}" for n in range(70)]
+    texts = [" ".join([prose(30, n), *([] if n % 4 else dice.choices(words, k=12))]) for n in range(400)]
+    voters = Voters({word: [word] for word in words}, PATTERNS)
+    model = fit_toxicity(documents(spark, texts), frame(spark, LABELS, []), voters)
+
+    def plain_score(text):
+        times = (min(len(fnmatch.filter(text.split(), term)), 3) for term in model.terms)
+        weights = (model.classifier.weights[3 * term + nth] for term, count in enumerate(times) for nth in range(count))
+        return 1 / (1 + np.exp(-model.classifier.intercept - sum(weights)))
+
+    assert [score >= 0.5 for score in scores(spark, model, texts)] == [n % 4 == 0 for n in range(400)]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+    undecided = replace(model, classifier=LinearModel(0.0, (0.0,) * len(model.classifier.weights)))
+    assert drop_toxic(documents(spark, texts), undecided).isEmpty()
 
 
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
