@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets collapse into one.
 2. The rest are posted under every coordinate-value pair of their signature. A document that shares too few of its
-   lists with anyone can reach no match threshold, and leaves here; most do.
+   lists with anyone can reach no match threshold, and leaves here; most do. So does one with too many shingles of
+   its own to link with anyone, as the pages of a template have.
 3. Each remaining document meets the most central document of its prefix lists, and the others who chose that leader.
    This joins a large family of near copies in linear time.
 4. Documents that still share a prefix list with a different group meet that group.
@@ -72,6 +73,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copies = staged_keys(_later_copies(linkable))
     members = _colliding_documents(linkable.join(copies, "row", "left_anti"), similarity)
     seated = stage(_with_full_sets(_seat_with_leaders(members, similarity), members, docs, similarity))
+    seated = seated.join(staged_keys(_loners(seated, similarity)), "row", "left_anti")
     gathered = stage(_meet_leaders(seated, similarity))
     merged = connected_components(_meet_other_groups(seated, gathered, similarity))
 
@@ -136,6 +138,14 @@ def _with_full_sets(rows: DataFrame, members: DataFrame, docs: DataFrame, simila
     return rows.join(sets.dropDuplicates(["set_digest"]), "set_digest")
 
 
+def _loners(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows that have so many shingles to themselves that they could not link even if all others were shared."""
+    held = seated.select("row", F.explode("shingles").alias("shingle"))
+    own = held.groupBy("shingle").agg(F.min("row").alias("row"), F.count("*").alias("holders")).where("holders = 1")
+    counted = own.groupBy("row").agg(F.count("*").alias("own")).join(seated.select("row", "n_shingles"), "row")
+    return counted.where(100 * F.col("own") > (100 - similarity.percent) * F.col("n_shingles")).select("row")
+
+
 def _meet_leaders(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the documents of each home, whose leader is a guest in all its blocks, and give each its ``component``."""
     led = F.transform(F.sequence(F.lit(0), F.col("leads") - 1), lambda block: F.xxhash64("row", block))

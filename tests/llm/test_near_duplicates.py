@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadtally.errors import InputError
-from leadtally.llm import jobs
+from leadtally.llm import jobs, near_duplicates
 from leadtally.llm.collisions import link_tile
 from leadtally.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, by_definition, documents, lower_ascii, prose, with_clashing, words_of
@@ -83,3 +83,18 @@ def test_a_signature_too_short_for_the_threshold_is_refused():
 def test_the_job_equals_its_definition(spark, sample_dir):
     expected = by_definition("close_copy_groups", jobs.read_table(spark, sample_dir, "documents"))
     assert_same_table(jobs.close_copy_groups(spark, sample_dir).toArrow(), expected)
+
+
+def test_the_pages_of_a_template_meet_in_no_tile_unless_they_can_link(spark, monkeypatch):
+    def count_and_link(tiles, *arguments):
+        seated.append(tiles.count())
+        return link_tiles(tiles, *arguments)
+
+    seated, link_tiles = [], near_duplicates._link_tiles
+    monkeypatch.setattr(near_duplicates, "_link_tiles", count_and_link)
+    template = [f"t{place}" for place in range(87)]
+    own_words = [0, 15, 16, *[25] * 1500]
+    texts = [" ".join(template + [f"w{n}x{place}" for place in range(size)]) for n, size in enumerate(own_words)]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(3, 85))
+    assert values(groups.where("NOT kept"), "doc_id", "component_id") == [(1, 0)]
+    assert sum(seated) < 10
