@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Between two stages the
 documents are written as Parquet to the shared folder in ``spark.checkpoint.dir`` and read again, so a lost executor
-never costs more than the stage at hand. Null, empty and repeated rows fare as each operator describes.
+never costs more than the stage at hand. No rows give no rows, and all stages but the last keep any extra column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from leadtally.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from them and from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from them and from the folder's labels finds toxic.
+
+    Whole texts are scored, a null or empty one as having no terms. A score of exactly a half goes; repeats fare alike.
+    """
     return drop_toxic(docs, learn_toxicity(docs, data_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive, or outside their language's band of perplexity."""
+    """Drop the documents that are short, repetitive, or outside their language's band of perplexity.
+
+    Null and empty texts go, as they are short. A text on a limit stays, repeats fare alike, and no length is too long.
+    """
     return drop_low_quality(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each shared line in its first document only, and bring ``n_chars`` up to date. No document is dropped."""
+    """Leave each shared line in its first document only, and bring ``n_chars`` up to date.
+
+    No document is dropped, however long or empty. A null text stays null, and rows with the same id are one document.
+    """
     return LineIndex.of(docs).deduplicate(docs, record=False).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Exactly 80% links, over whole texts. Null and empty texts link with nothing and stay, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece with its ids and its place in a sequence of 2048 tokens."""
+    """Tokenize the documents, and return each piece with its ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token, a long one is cut into pieces, and repeated rows are each packed.
+    """
     return pack(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
 
 

@@ -38,7 +38,8 @@ class LineIndex:
     """One version of the index. Changing it gives a new version and leaves this one usable.
 
     Documents are known by ``doc_id``: rows that repeat an id are one document, and rows without an id are neither
-    indexed nor changed. A line that a third of the corpus holds is one row per task before any shuffle by key.
+    indexed nor changed. A line that a third of the corpus holds is counted in each task before the shuffle by key. Its
+    occurrences do meet in the joins of :meth:`deduplicate`, where adaptive execution splits them over many tasks.
     """
 
     holdings: DataFrame

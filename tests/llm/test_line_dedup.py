@@ -9,6 +9,7 @@ from leadtally.llm import jobs
 from leadtally.llm.cuckoo import CuckooFilter, might_contain
 from leadtally.llm.line_dedup import LineIndex, restore_lines
 from tests.llm.corpora import ODD_TEXTS, by_definition, documents, lower_ascii, prose, with_clashing
+from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, plan_paths
 from tests.support.tables import assert_same_table, frame, values
 
 LINES = [prose(3, seed) for seed in range(150)]
@@ -90,3 +91,12 @@ def test_no_documents_lose_no_lines(spark):
 def test_the_job_equals_its_definition(spark, sample_dir):
     expected = by_definition("shared_line_removals", jobs.read_table(spark, sample_dir, "documents"))
     assert_same_table(jobs.shared_line_removals(spark, sample_dir).toArrow(), expected)
+
+
+def test_a_line_in_a_third_of_the_documents_is_spread_over_tasks(spark, configure):
+    text = "if(id % 3 = 0, 'a common line', sha(string(id))) AS text"
+    docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", text)
+    index = LineIndex.empty(spark, shards=64).insert(docs)
+    configure(NO_BROADCASTS | TINY_PARTITIONS)
+    joins = {step.simpleString(99) for step, *_ in plan_paths(index.deduplicate(docs)) if "Join" in step.nodeName()}
+    assert ["skew=true" in join for join in joins if "Inner" in join] == [True, True]
