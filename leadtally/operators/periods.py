@@ -44,7 +44,7 @@ def month_of_run(run_day: date, offset_days: int) -> str:
 
 def shift_months(months: str | Sequence[str], *offsets: int) -> list[str]:
     """Every month of the calendar that lies one of the ``offsets`` away from one of ``months``."""
-    shifted = {_ordinal(month) + offset for month in month_list(months) for offset in offsets}
+    shifted = {ordinal + offset for ordinal in _ordinals(months) for offset in offsets}
     return sorted(_label(ordinal) for ordinal in shifted if date.min.year <= ordinal // 12 <= date.max.year)
 
 
@@ -57,7 +57,7 @@ def in_period(rows: DataFrame, column: str, months: Months) -> DataFrame:
         return rows
     bound = utc_midnight if _is_instant(rows, column) else F.lit
     value = F.col(column)
-    ordinals = {_ordinal(month) for month in month_list(months)}
+    ordinals = _ordinals(months)
     starts = sorted(ordinal for ordinal in ordinals if ordinal - 1 not in ordinals)
     ends = sorted(ordinal + 1 for ordinal in ordinals if ordinal + 1 not in ordinals)
     ranges = []
@@ -77,9 +77,10 @@ def _checked(month: str) -> str:
     return month
 
 
-def _ordinal(month: str) -> int:
-    year, _, number = month.rpartition("-")
-    return int(year) * 12 + int(number) - 1
+def _ordinals(months: str | Sequence[str]) -> set[int]:
+    """A list may have come from the data, where a placeholder date can lead past the year 9999."""
+    parts = (month.rpartition("-") for month in (month_list(months) if isinstance(months, str) else months))
+    return {int(year) * 12 + int(number) - 1 for year, _, number in parts}
 
 
 def _label(ordinal: int) -> str:

@@ -83,7 +83,7 @@ def test_a_table_that_lacks_a_column_is_refused(run, spark, tmp_path, capsys):
 def test_open_cells_are_listed_and_corrected(spark, run, tmp_path):
     (landing := tmp_path / "landing").mkdir()
     name, lake = "alder_2023-06_20230705T000000_1.xlsx", tmp_path / "lake"
-    (landing / name).write_bytes(claims([7, "03/06/2023"]))
+    (landing / name).write_bytes(claims([7, "03/06/2023"], [8]))
     run("load-statements", landing, "--out", lake)
     run("correct-lines", "--data", lake)
     assert csv_lines(lake / "intake" / "open_cells")[1:] == [f"{name},Loans,2,sent_date,03/06/2023"]
@@ -92,4 +92,4 @@ def test_open_cells_are_listed_and_corrected(spark, run, tmp_path):
     (tmp_path / "fixes.csv").write_text("\n".join(["file_name,sheet_name,row_no,column_name,value", *fixes]))
     assert "no_rejected_cell" in run("correct-lines", tmp_path / "fixes.csv", "--data", lake)
     assert csv_lines(lake / "intake" / "open_cells")[1:] == []
-    assert values(Lake(spark, str(lake))["commission_claims"], "lead_id") == [7]
+    assert values(Lake(spark, str(lake))["commission_claims"], "lead_id") == [7, 8]
