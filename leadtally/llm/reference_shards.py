@@ -52,12 +52,10 @@ def deal_passages(texts: DataFrame, window: int, shard_words: int, stage: Stage)
 
     kind = ["home", "anchor", "digest", "windows"]
     kinds = stage(summarize(shared, kind, first=F.min(F.struct(*PLACE)), copies=F.count("*")))
-    kinds = kinds.withColumn("words", F.col("windows") + window - 1)
-    n_shards = (kinds.agg(F.sum("words")).first()[0] or 0) // shard_words + 1
-
-    loads = kinds.select(F.explode(F.array("home", "anchor")).alias("unit"), "words").groupBy("unit").sum("words")
-    crowded = sized_keys(stage(loads.where(F.col("sum(words)") > shard_words // 2).select("unit")))
-    visits = _visits(shared, _with_shards(kinds, crowded, n_shards))
+    kinds = _with_units(kinds.withColumn("words", F.col("windows") + window - 1), shard_words // 2, stage)
+    dealt_words = F.col("words") + F.when(F.col("crowded"), F.col("windows") * window).otherwise(0)
+    n_shards = (kinds.agg(F.sum(dealt_words)).first()[0] or 0) // shard_words + 1
+    visits = _visits(shared, kinds.withColumn("shard", F.pmod(F.xxhash64("unit"), F.lit(n_shards))))
 
     layout = f"{PLACE_SCHEMA}, shard bigint, reference boolean, words bigint, text string"
     cut = partial(_passages, window=window, n_shards=n_shards)
@@ -71,12 +69,15 @@ def _with_homes(segments: DataFrame) -> DataFrame:
     return lookup(segments, anchors.where("segments > 1").drop("segments"), ["anchor"], "inner")
 
 
-def _with_shards(kinds: DataFrame, crowded: DataFrame, n_shards: int) -> DataFrame:
+def _with_units(kinds: DataFrame, max_words: int, stage: Stage) -> DataFrame:
+    """Give each kind of segment the ``unit`` that chooses its shard, and say whether even its anchor is ``crowded``."""
+    loads = summarize(kinds.withColumn("unit", F.explode(F.array("home", "anchor"))), ["unit"], words=F.sum("words"))
+    crowded = sized_keys(stage(loads.where(F.col("words") > max_words).select("unit")))
     for unit in ("home", "anchor"):
         kinds = lookup(kinds, crowded.toDF(unit).withColumn(f"crowded_{unit}", F.lit(True)), [unit])
     chosen = F.coalesce(*(F.when(F.isnull(f"crowded_{unit}"), F.col(unit)) for unit in ("home", "anchor")), "digest")
-    shard = F.pmod(F.xxhash64(chosen), F.lit(n_shards)).alias("shard")
-    return kinds.select("anchor", "digest", "first", "copies", shard, F.isnotnull("crowded_anchor").alias("crowded"))
+    found = [chosen.alias("unit"), F.isnotnull("crowded_anchor").alias("crowded")]
+    return kinds.select("anchor", "digest", "first", "copies", "windows", "words", *found)
 
 
 def _visits(shared: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _visits(shared: DataFrame, kinds: DataFrame) -> DataFrame:
     is_first = F.struct(*PLACE) == F.col("first")
     whole = F.when(~F.col("crowded") | (F.col("copies") > 1), F.col("shard"))
     shards = F.array_compact(F.array(whole, F.when(F.col("crowded") & is_first, BY_WINDOW)))
-    routed = lookup(shared, kinds, ["anchor", "digest"], "inner").select(
+    routed = lookup(shared, kinds.drop("windows"), ["anchor", "digest"], "inner").select(
         *PLACE, "windows", F.explode(shards).alias("shard"), is_first.alias("reference")
     )
     visit = F.struct("start", "windows", "shard", "reference")
