@@ -75,7 +75,7 @@ class StatementStore:
         if not lake.snapshot and (foreign := sorted(set(STATEMENT_TABLES) & set(lake.tables()))):
             raise InputError(f"{self._folder} already holds {', '.join(foreign)} from another source")
         self.snapshot = lake.snapshot or self.snapshot
-        if self._parsed.has(self.snapshot.load + 1):
+        while self._parsed.has(self.snapshot.load + 1):
             self._commit_parsed()
 
     def commit(self, lines: DataFrame, records: Mapping[str, DataFrame]) -> None:
