@@ -1,20 +1,18 @@
 """Accruing the drop-off fee as soon as both an application's hand-over and its card have been seen."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.functions.money import MONEY
 from leadtally.operators.conform import union_all
-from leadtally.operators.joins import lookup
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.dropoffs import hand_overs
 from leadtally.plans.cards.linking import TOKEN, carded_applications
 from leadtally.plans.cards.terms import TERMS, CardTerms
-from leadtally.sources.bucketed import BucketedTable
+from leadtally.scratch import passing_stages
 from leadtally.sources.stored import UpsertTable
 from leadtally.streaming.job import StreamingJob
+from leadtally.streaming.keyed_ids import KeyedIds
 
 ACCRUAL_SCHEMA = "application_id bigint, lead_unique_token string, first_push_at timestamp, first_card_at timestamp"
 
@@ -24,35 +22,35 @@ class DropoffAccruals(StreamingJob):
 
     The two may be months apart, and a join of the streams would have to keep every push and card for ever. Here a row
     gains its ``first_push_at`` with a hand-over and its token with a card, and accrues once it has both.
+
+    The applications are read once per run, and the state store then knows each token's. A card that came before its
+    application is not lost: it counts from the first run that is given the application.
     """
 
     def __init__(self, spark: SparkSession, folder: str, applications: DataFrame, terms: CardTerms = TERMS) -> None:
         super().__init__(spark, folder)
         self._terms = terms
-        self._with_card = carded_applications(applications).select("application_id", TOKEN)
+        self._by_token = KeyedIds(carded_applications(applications), TOKEN, "application_id", f"{folder}/tokens")
         self._accruals = UpsertTable(spark, f"{folder}/accruals", ACCRUAL_SCHEMA, _earliest)
 
     def changes(self, application_log: DataFrame, cards: DataFrame) -> DataFrame:
-        """Both streams as one: a push has only an application id, and a card only a token."""
+        """Both streams as one: a push has only an application id, and the cards come as one row per token."""
         pushes = hand_overs(application_log, self._terms).selectExpr("application_id", "created_at AS first_push_at")
-        return union_all([pushes, cards.selectExpr(TOKEN, "smv_issued_at AS first_card_at")])
+        return union_all([pushes, self._by_token.follow(cards, first_card_at=F.min("smv_issued_at"))])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        """Merge the batch. Its cards are reduced per token before they meet the applications."""
-        tokens = summarize(batch, [TOKEN], first_card_at=F.min("first_card_at"))
-        carded = lookup(self._by_token.around(batch), tokens, [TOKEN], "inner")
-        self._accruals.merge(union_all([carded, batch.where("application_id IS NOT NULL")]), number)
+        """Merge the batch. It is computed exactly once, even if replayed, since that is what advances the state."""
+        with passing_stages(batch.sparkSession) as stage_for_now:
+            changes = stage_for_now(batch)
+            carded = self._by_token.per_id(changes.where(F.isnotnull(TOKEN)))
+            pushed = changes.where("application_id IS NOT NULL").select("application_id", "first_push_at")
+            self._accruals.merge(union_all([carded, pushed]), number)
 
     def result(self) -> DataFrame:
         """One row per application that has accrued the fee."""
         accrued = self._accruals.read().dropna(subset=[TOKEN, "first_push_at"])
         return accrued.withColumn("price", F.lit(self._terms.dropoff_fee).cast(MONEY))
 
-    @cached_property
-    def _by_token(self) -> BucketedTable:
-        """The applications are read once per run. A batch opens only the files that hold its tokens."""
-        return BucketedTable(self._with_card, TOKEN)
-
 
 def _earliest(sightings: DataFrame) -> DataFrame:
     firsts = {name: F.min(name) for name in (TOKEN, "first_push_at", "first_card_at")}

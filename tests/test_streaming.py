@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from leadtally.functions.dates import utc_day
 from leadtally.sources.schemas import SCHEMAS
+from leadtally.streaming import keyed_ids
 from leadtally.streaming.commission import CommissionTotals
 from leadtally.streaming.dropoffs import DropoffAccruals
 from leadtally.streaming.job import arriving_files, arriving_rows
@@ -84,14 +85,22 @@ def test_totals_follow_the_newest_delivery_across_batches(spark, tmp_path, land,
     assert values(totals, "deliveries", "lines", "matched_lines", "claimed_fee", "matched_fee") == [(2, 3, 2, 30, 20)]
 
 
-def test_a_dropoff_accrues_whichever_comes_first(spark, tmp_path, land, stop_after_storing):
-    def push(number, created_at="2023-03-01"):
-        handed_over = {"kind": "push", "push_type": "push_app", "status": "success", "transaction_id": "tx"}
-        return {**handed_over, "application_id": number, "created_at": created_at}
+def push(number, created_at="2023-03-01"):
+    handed_over = {"kind": "push", "push_type": "push_app", "status": "success", "transaction_id": "tx"}
+    return {**handed_over, "application_id": number, "created_at": created_at}
+
+
+def card(number, **cells):
+    return {"lead_unique_token": f"t{number}", **cells}
 
-    def card(number):
-        return {"lead_unique_token": f"t{number}"}
 
+def accruals(spark, folder, token_numbers):
+    """A new run of the job, over applications that are numbered from 0 and have these tokens."""
+    rows = [card(token, application_id=n, has_card_issued=1) for n, token in enumerate(token_numbers)]
+    return DropoffAccruals(spark, str(folder / "job"), frame(spark, "applications", rows))
+
+
+def test_a_dropoff_accrues_whichever_comes_first(spark, tmp_path, land, stop_after_storing):
     applications = [{**card(n), "application_id": n, "has_card_issued": int(n < 4)} for n in (1, 2, 3, 4)]
     job = DropoffAccruals(spark, str(tmp_path / "job"), frame(spark, "applications", applications))
     stop_after_storing(job, land("application_log", push(1), push(3), push(4)), land("cards", card(2), card(4)))
@@ -104,6 +113,32 @@ def test_a_dropoff_accrues_whichever_comes_first(spark, tmp_path, land, stop_aft
     ]
 
 
+def test_a_batch_touches_only_the_state_of_its_own_tokens(spark, tmp_path, land):
+    accruals(spark, tmp_path, range(500)).catch_up(land("application_log", push(7), push(8)), land("cards"))
+
+    job = accruals(spark, tmp_path, range(500))
+    query = job.start(land("application_log"), land("cards", card(7), card(7), card(9), {}))
+    query.awaitTermination()
+    ((rows_read, (state,)),) = [(batch.numInputRows, batch.stateOperators) for batch in query.recentProgress]
+    assert rows_read <= 4 and (state.numRowsUpdated, state.numRowsTotal) == (2, 500)
+    assert values(job.result(), "application_id") == [7]
+
+
+def test_crowded_tokens_and_late_applications_accrue_in_full(spark, tmp_path, land, monkeypatch):
+    monkeypatch.setattr(keyed_ids, "MAX_IDS_IN_STATE", 2)
+    cards = land("cards", *[card(1, smv_issued_at="2023-05-01")] * 50, card(2), card(3))
+    first_run = accruals(spark, tmp_path, [1, 1, 1, 2, 2, 4])
+    accrued = first_run.catch_up(land("application_log", *map(push, range(9))), cards)
+    assert values(accrued, "application_id") == [0, 1, 2, 3, 4]
+    assert values(spark.read.parquet(str(tmp_path / "job" / "tokens")), "ids") == [[], [3, 4], [5]]
+
+    second_run = accruals(spark, tmp_path, [1, 1, 1, 2, 2, 4, 1, 2, 3])
+    accrued = second_run.catch_up(land("application_log"), land("cards", card(2, smv_issued_at="2023-04-01")))
+    may, april = date(2023, 5, 1), date(2023, 4, 1)
+    days = dict(values(accrued.withColumn("day", utc_day("first_card_at")), "application_id", "day"))
+    assert days == {0: may, 1: may, 2: may, 3: april, 4: april, 6: may, 7: april, 8: None}
+
+
 def test_each_workbook_is_loaded_once(spark, tmp_path, stop_after_storing):
     landing = tmp_path / "landing"
     landing.mkdir()
