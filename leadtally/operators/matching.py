@@ -16,6 +16,7 @@ from leadtally.operators.dedup import last_in_sequence
 from leadtally.operators.joins import Join, flag_present, lookup
 
 LATEST_SENT = ("sent_date", "lead_id")
+AVAILABLE_KEY = "available_key"
 
 # Kinds of near miss, from the weakest evidence to the strongest.
 NEAR_BY_PHONE, NEAR_BY_NID, NEAR_BY_BOTH = 1, 2, 3
@@ -46,21 +47,35 @@ def rematch_latest(claims: DataFrame, leads: DataFrame, identity: str, where: Co
     return offered.withColumns(moved).select(*claims.columns)
 
 
+def offered_both_ways(leads: DataFrame, key: str, optional_key: str) -> DataFrame:
+    """Each lead under its :data:`AVAILABLE_KEY` with and without ``optional_key``, so that both matches share a join.
+
+    A lead without ``key`` is left out. Rows that are so already, as those of the lead index are, stay as they are.
+    """
+    if AVAILABLE_KEY in leads.columns:
+        return leads
+    ways = F.array(_available_key(key, F.col(optional_key)), _available_key(key, F.lit(None)))
+    return leads.where(F.isnotnull(key)).withColumn(AVAILABLE_KEY, F.explode(F.array_distinct(ways)))
+
+
 def match_by_available_key(
-    rows: DataFrame, leads: DataFrame, key: str, optional_key: str, order: Sequence[str]
+    rows: DataFrame, leads: DataFrame, key: str, optional_key: str, order: Sequence[str], join: Join = lookup
 ) -> DataFrame:
     """Match on both keys where a row has ``optional_key``, an integer, and on ``key`` alone where it has not.
 
     A failed two-key match does not fall back. The lead that sorts last by ``order`` wins and adds its columns; a row
     without ``optional_key`` takes the lead's.
     """
-    # Each lead is offered twice, with and without its optional key, so both kinds of match share one join.
-    keys = [key, "_both", "_optional"]
-    optional = F.when(F.col("_both"), F.col(optional_key)).otherwise(0)
-    offers = leads.withColumn("_both", F.explode(F.lit([True, False]))).withColumn("_optional", optional)
-    best = last_in_sequence(offers, keys, order).withColumnRenamed(optional_key, "_found")
-    matched = lookup(rows.withColumn("_both", F.isnotnull(optional_key)).withColumn("_optional", optional), best, keys)
-    return matched.withColumn(optional_key, F.coalesce(optional_key, "_found")).drop("_both", "_optional", "_found")
+    offers = offered_both_ways(leads, key, optional_key).drop(key)
+    best = last_in_sequence(offers, [AVAILABLE_KEY], order).withColumnRenamed(optional_key, "_found")
+    asking = rows.withColumn(AVAILABLE_KEY, _available_key(key, F.col(optional_key)))
+    matched = join(asking, best, [AVAILABLE_KEY], "left")
+    return matched.withColumn(optional_key, F.coalesce(optional_key, "_found")).drop(AVAILABLE_KEY, "_found")
+
+
+def _available_key(key: str, optional: Column) -> Column:
+    """An integer holds no colon, so different pairs never give the same text."""
+    return F.concat(F.coalesce(optional.cast("string"), F.lit("")), F.lit(":"), F.col(key).cast("string"))
 
 
 def match_waterfall(claims: DataFrame, leads: DataFrame, tiers: Mapping[str, tuple[str, str]]) -> DataFrame:

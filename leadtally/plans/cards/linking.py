@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from leadtally.operators.audits import completeness
 from leadtally.operators.dedup import first_per_key
-from leadtally.operators.joins import lookup, present_in
+from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_by_available_key
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.gateway import FORWARDS, OFFERS, SERVICE_CALLS
 from leadtally.plans.cards.terms import CARRIER_OFFER, TERMS, CardTerms
+from leadtally.plans.leads.index import NEWEST_LOGGED, contacts_for
 from leadtally.scratch import stage
 from leadtally.sources.derived import DerivedTable
 from leadtally.sources.lake import Lake
@@ -51,15 +52,15 @@ def with_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms = TERMS, among:
     An application without a carrier id is matched by phone alone, and its ``telco_lead_id`` is then the lead's. If the
     rows are ``among`` some applications that are cheap to read, only the calls and leads of those are joined.
     """
-    leads = lake["leads"].where(F.col("bank_code") == terms.lender)
-    if among is not None:
-        leads = present_in(leads, among.withColumnRenamed("lead_phone_number", "phone_number"), ["phone_number"])
+    leads = contacts_for(lake, None if among is None else among.selectExpr("lead_phone_number AS phone_number"))
+    at_lender = leads.rows.where(F.col("bank_code") == terms.lender).drop("bank_code")
     return match_by_available_key(
         with_carrier_id(rows, lake, among).withColumn("telco_lead_id", F.col("bridged_id")),
-        leads.selectExpr("phone_number AS lead_phone_number", "telco_lead_id", "created_at AS logged_at", "lead_id"),
+        at_lender.withColumnRenamed("phone_number", "lead_phone_number"),
         key="lead_phone_number",
         optional_key="telco_lead_id",
-        order=["logged_at", "lead_id"],
+        order=NEWEST_LOGGED,
+        join=leads.join,
     ).drop("logged_at")
 
 

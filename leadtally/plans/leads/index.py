@@ -1,10 +1,12 @@
 """Finding the few leads that a statement names in a log that holds every lender's whole history.
 
-The index is two derived tables: every lead's profile bucketed by id, and the latest lead sent to each lender bucketed
-by phone. A broker's phone is one row per lender there, so no bucket is hot. A lake without a current index gives the
-same answers from the log itself, narrowed before it is parsed or shuffled.
+The index is three derived tables: every lead's profile bucketed by id, the latest lead sent to each lender bucketed by
+phone, and the newest lead bucketed by contact, which is a phone with or without a carrier id. A broker's phone is one
+row per lender and key there, so no bucket is hot. A lake without a current index gives the same answers from the log
+itself, narrowed before it is parsed or shuffled.
 """
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadtally.operators.dedup import last_in_sequence
 from leadtally.operators.joins import Join, lookup, lookup_in_buckets
-from leadtally.operators.matching import LATEST_SENT
+from leadtally.operators.matching import AVAILABLE_KEY, LATEST_SENT, offered_both_ways
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.scratch import output_folder
 from leadtally.session import run_concurrently
@@ -20,6 +22,7 @@ from leadtally.sources.derived import Derivation, DerivedTable
 from leadtally.sources.lake import Lake
 
 PHONE_AT_LENDER = ("phone_number", "bank_code")
+NEWEST_LOGGED = ("logged_at", "lead_id")
 
 
 class Leads(NamedTuple):
@@ -41,8 +44,18 @@ def _latest_sent(profiles: DataFrame) -> DataFrame:
     return last_in_sequence(profiles, PHONE_AT_LENDER, LATEST_SENT)
 
 
+def _contacts(leads: DataFrame) -> DataFrame:
+    logged = leads.selectExpr("bank_code", "phone_number", "telco_lead_id", "created_at AS logged_at", "lead_id")
+    return offered_both_ways(logged, "phone_number", "telco_lead_id")
+
+
+def _newest_logged(contacts: DataFrame) -> DataFrame:
+    return last_in_sequence(contacts, [AVAILABLE_KEY, "bank_code"], NEWEST_LOGGED)
+
+
 BY_ID = Derivation("leads_by_id", "leads", "lead_id", _profiles, one_per_lead)
 BY_PHONE = Derivation("leads_by_phone", "leads", "phone_number", _sent_profiles, _latest_sent)
+BY_CONTACT = Derivation("leads_by_contact", "leads", AVAILABLE_KEY, _contacts, _newest_logged)
 
 
 def leads_for(lake: Lake, by: Derivation, wanted: DataFrame) -> Leads:
@@ -51,6 +64,25 @@ def leads_for(lake: Lake, by: Derivation, wanted: DataFrame) -> Leads:
     return Leads(table.rows(), lookup_in_buckets) if table.is_current else Leads(table.rows_for(wanted, by.key), lookup)
 
 
+def contacts_for(lake: Lake, phones: DataFrame | None = None) -> Leads:
+    """What to join applications to for their leads :data:`BY_CONTACT`; of all, or of each given ``phone_number``."""
+    table = DerivedTable(BY_CONTACT, lake)
+    if table.is_current:
+        return Leads(table.rows(), lookup_in_buckets)
+    return Leads(table.rows() if phones is None else table.rows_for(phones, "phone_number"), lookup)
+
+
+def leads_sent_around(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+    """Raw or described rows that include the leads sent between two days.
+
+    Month folders come first, as they leave the rest of the history unopened. Without them the index spares the parsing.
+    """
+    profiles = DerivedTable(BY_ID, lake)
+    if lake.has_lead_months or not profiles.is_usable:
+        return lake.leads_around(first_day, last_day)
+    return profiles.rows()
+
+
 def named_leads(lake: Lake, wanted: DataFrame) -> DataFrame:
     """The described rows of exactly the leads whose ``lead_id`` occurs in ``wanted``. Some may be copies."""
     return DerivedTable(BY_ID, lake).rows_for(wanted, BY_ID.key)
@@ -62,7 +94,8 @@ def index_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     That is the lead to which a band repair would move a claim. Settlements use the index if ``out_dir`` is the lake.
     """
     lake, home = Lake(spark, data_dir), output_folder(spark, out_dir)
-    by_id, by_phone = run_concurrently(spark, (DerivedTable(by, lake, home).refreshed for by in (BY_ID, BY_PHONE)))
+    refreshes = (DerivedTable(by, lake, home).refreshed for by in (BY_ID, BY_PHONE, BY_CONTACT))
+    by_id, by_phone, _ = run_concurrently(spark, refreshes)
     leads = one_per_lead(by_id.rows()).select("lead_id", *PHONE_AT_LENDER, "sent_date", "effective_score", "channel")
     details = (F.col(name).alias(f"latest_{name}") for name in ("lead_id", "sent_date", "effective_score"))
     return lookup(leads, _latest_sent(by_phone.rows()).select(*PHONE_AT_LENDER, *details), PHONE_AT_LENDER)

@@ -14,6 +14,7 @@ from leadtally.operators.joins import lookup
 from leadtally.operators.matching import match_waterfall
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
+from leadtally.plans.leads.index import leads_sent_around
 from leadtally.plans.leads.profile import describe_leads
 from leadtally.plans.tiered.claims import conform_claims, price_claims, read_lines
 from leadtally.plans.tiered.terms import CARD, LOAN, TERMS, TieredTerms
@@ -84,7 +85,7 @@ def candidate_leads(lake: Lake, lines: DataFrame, terms: TieredTerms = TERMS) ->
     windows = lookback_windows(lines, terms)
     first_day = min((window.first_day for window in windows), default=terms.sent_after)
     last_day = max((window.last_day for window in windows), default=terms.sent_after)
-    leads = lake.leads_around(first_day, last_day)
+    leads = leads_sent_around(lake, first_day, last_day)
     described = decode_product(eligible_leads(leads, first_day, last_day, terms), terms)
     eligible = stage(lake.rules.with_normal_phone(described).select("normal_phone", *CANDIDATE_COLUMNS).distinct())
 

@@ -65,10 +65,15 @@ class DerivedTable:
         self._folder = f"{home or lake.folder}/derived/{derivation.name}"
         self._covered = Batches(lake.spark, f"{self._folder}/covered", COVERED_SCHEMA)
 
+    @property
+    def is_usable(self) -> bool:
+        """Whether the table has been built, and none of the files that it covers has changed since."""
+        return self._stored is not None
+
     @property
     def is_current(self) -> bool:
         """Whether the stored rows are all there are, so that :meth:`rows` lie in their buckets."""
-        return self._stored is not None and not self._coverage.new_files
+        return self.is_usable and not self._coverage.new_files
 
     def rows(self) -> DataFrame:
         """What the derivation gives for the whole source."""

@@ -67,6 +67,11 @@ class Lake:
             return month_list(months)
         return months_to_settle(None, "statement_month", *map(self.as_delivered, tables))
 
+    @property
+    def has_lead_months(self) -> bool:
+        """Whether the lead log is laid out in one folder per month."""
+        return bool(Folder(self.spark, self.path("leads")).partitions(SENT_MONTH))
+
     def leads_around(self, first_day: date, last_day: date) -> DataFrame:
         """The lead log, less the folders of months in which no lead was sent between these days."""
         leads = self.scan("leads")

@@ -1,18 +1,21 @@
 """The lead index and the parsed gateway ids: equal results, no shuffle of the leads, and no old file read again."""
 
+from datetime import date
 from itertools import takewhile
 from pathlib import Path
 from shutil import copyfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from leadtally.catalog import JOBS
 from leadtally.definitions import definition
 from leadtally.operators.joins import lookup, lookup_in_buckets
 from leadtally.plans.cards.gateway import OFFERS, index_gateway_ids
-from leadtally.plans.cards.linking import bridge_ids
+from leadtally.plans.cards.linking import application_lead_match, bridge_ids, with_own_lead
 from leadtally.plans.commission.settlement import read_priced
-from leadtally.plans.leads.index import BY_ID, BY_PHONE, index_leads
+from leadtally.plans.leads.index import BY_CONTACT, BY_ID, BY_PHONE, index_leads, leads_sent_around
+from leadtally.plans.tiered.settlement import eligible_leads
 from leadtally.sources import derived
 from leadtally.sources.bucketed import read_bucketed, write_bucketed
 from leadtally.sources.derived import DerivedTable
@@ -73,6 +76,45 @@ def test_indexed_leads_are_not_shuffled_and_settle_alike(spark, hostile_dir, tmp
     assert not spark.catalog.listTables()
 
 
+def test_card_and_tiered_jobs_settle_alike_from_the_index(spark, hostile_dir, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    lake = land_half(hostile_dir, tmp_path, 0)
+    index_leads(spark, lake, lake)
+    land_half(hostile_dir, tmp_path, 1)
+    for job in ("application_lead_match", "tiered_candidate_leads"):
+        assert_as_defined(spark, job, lake, hostile_dir)
+
+    index_leads(spark, lake, lake)
+    for job in ("application_lead_match", "activation_cycle_cost", "tiered_waterfall_match"):
+        assert_as_defined(spark, job, lake, hostile_dir)
+
+    matched = application_lead_match(spark, lake)
+    (path,) = scans_of(matched, "derived/leads_by_")
+    assert "Exchange" not in takewhile(lambda name: "Join" not in name, (step.nodeName() for step in path))
+    days = date(2023, 1, 1), date(2023, 6, 30)
+    eligible = physical_plan(eligible_leads(leads_sent_around(Lake(spark, lake), *days), *days))
+    assert "from_json" not in eligible and "leads.parquet" not in eligible + physical_plan(matched)
+
+
+def test_without_the_index_only_the_leads_of_the_phones_asked_for_are_shuffled(spark, make_lake, configure):
+    configure(NO_BROADCASTS)
+    leads = [{"lead_id": n, "phone_number": str(n), "bank_code": "elm"} for n in range(5000)]
+    applications = [{"application_id": n, "lead_phone_number": str(50 * n)} for n in range(100)]
+    lake = Lake(spark, make_lake(leads=leads, applications=applications))
+    matched = with_own_lead(lake["applications"], lake, among=lake["applications"])
+    assert values(matched, "lead_id") == list(range(0, 5000, 50))
+    (path,) = scans_of(matched, "leads.parquet")
+    shuffle = next(step for step in path if step.nodeName() == "Exchange")
+    assert 100 <= shuffle.metrics().apply("shuffleRecordsWritten").value() < 200
+
+
+def test_a_brokers_contacts_are_spread_over_the_buckets(spark, make_lake):
+    leads = [{"lead_id": n, "telco_lead_id": n // 2, "phone_number": "1", "bank_code": "elm"} for n in range(800)]
+    contacts = DerivedTable(BY_CONTACT, Lake(spark, make_lake(leads=leads))).refreshed().rows()
+    sizes = values(contacts.groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 401 and max(sizes) < 100
+
+
 def test_a_brokers_phone_is_one_row_of_its_bucket(spark, make_lake):
     leads = [{"lead_id": n, "phone_number": "1", "bank_code": "alder", "sent_at": "2023-05-01"} for n in range(500)]
     assert values(DerivedTable(BY_PHONE, Lake(spark, make_lake(leads=leads))).refreshed().rows(), "lead_id") == [499]
