@@ -1,8 +1,9 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_STAGED_BY_STEP: ContextVar[list[Folder]] = ContextVar("staged_by_step")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that every executor can reach and that lasts as long as the Spark application."""
@@ -34,7 +37,28 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a result that several outputs need. Unlike a cache it outlives any executor, and each
     reader scans only its own columns.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = _temporary_folder(rows.sparkSession, "stage")
+    _STAGED_BY_STEP.get([]).append(folder)
+    return _store(rows, folder.path)
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Stage]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result.
+
+    Once a step's result is stored, the one before is removed with all that the step staged on its way. Storage thus
+    follows the largest step and not their sum. A step must keep no staged table for later use.
+    """
+    previous: list[Folder] = []
+    for step in steps:
+        outer = _STAGED_BY_STEP.set(staged := [])
+        try:
+            rows = stage(step(rows))
+        finally:
+            _STAGED_BY_STEP.reset(outer)
+        for folder in previous + staged[:-1]:
+            folder.discard()
+        previous = staged[-1:]
+    return rows
 
 
 @contextmanager

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.scratch import passing_stages, scratch_folder, shared_folder, stage
+from leadtally.scratch import passing_stages, scratch_folder, shared_folder, stage, stage_in_turn
 from leadtally.sources import stored
 from leadtally.sources.bucketed import BucketedTable
 from leadtally.sources.lake import Lake
@@ -162,3 +162,16 @@ def test_passing_stages_go_with_their_block(spark):
         result = stage(between.where("id > 2"))
     assert not any(Path(urlparse(file).path).exists() for file in between.inputFiles())
     assert values(result, "id") == [3, 4]
+
+
+def test_steps_in_turn_leave_only_their_input_and_the_last_result(spark, tmp_path, monkeypatch):
+    def double(rows):
+        held.append(len(list(tmp_path.iterdir())))
+        return stage(rows.selectExpr("2 * id AS id"))
+
+    held = []
+    monkeypatch.setattr("leadtally.scratch.shared_folder", lambda _: tmp_path.as_uri())
+    source = stage(spark.range(3))
+    result = stage_in_turn(source, [double] * 3)
+    assert (values(source, "id"), values(result, "id")) == ([0, 1, 2], [0, 8, 16])
+    assert (held, len(list(tmp_path.iterdir()))) == ([1, 2, 2], 2)
