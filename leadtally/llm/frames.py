@@ -9,6 +9,8 @@ from leadtally.scratch import stage
 
 # Two 64-bit columns of this many rows make a broadcast table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+KEYED_ROW_BYTES = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,6 +39,12 @@ def sized_keys(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
+def sized_lists(stored: DataFrame, lists: str, item_bytes: int) -> DataFrame:
+    """:func:`sized_keys` for a table that has a list of numbers under each key. Here it is the bytes that count."""
+    (size,) = stored.agg(F.sum(KEYED_ROW_BYTES + item_bytes * F.size(lists).cast("bigint"))).first()
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def staged_keys(keys: DataFrame) -> DataFrame:
     """Store a table of short keys, and apply :func:`sized_keys`."""
     return sized_keys(stage(keys))

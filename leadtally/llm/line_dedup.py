@@ -4,6 +4,9 @@ A line's key is the line without ASCII white space at its ends and with A-Z in l
 digests of the keys. Exact tables say which documents hold a key, how many they are, and which of them, the smallest,
 owns it. In front of the tables stands one cuckoo filter per shard with the keys that at least two documents hold. Most
 lines are unique and stop at the filter, and the exact table has the last word on the rest.
+
+While their counted size allows, the filters are broadcast, so that a unique line is never shuffled, and so are the
+numbers of the lines to drop, so that no text is. Beyond that size each of the two is joined by shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 
 from leadtally.llm.batches import chunked_udf
 from leadtally.llm.cuckoo import CuckooFilter, might_contain
-from leadtally.llm.frames import let, row_key
+from leadtally.llm.frames import let, row_key, sized_lists, staged_keys
 from leadtally.operators.joins import absent_from, lookup, present_in
 from leadtally.scratch import stage
 
 MIN_CHARS = 10
 MIN_SHARDS = 512
 DOCS_PER_SHARD = 5_000
+MAX_LAYERS = 8
 
 _TABLES = {
     "holdings": "key binary, doc_id bigint",
@@ -40,6 +44,9 @@ class LineIndex:
     Documents are known by ``doc_id``: rows that repeat an id are one document, and rows without an id are neither
     indexed nor changed. A line that a third of the corpus holds is counted in each task before the shuffle by key. Its
     occurrences do meet in the joins of :meth:`deduplicate`, where adaptive execution splits them over many tasks.
+
+    A change writes only the shards that it touches, as a layer over the stored ones. After :data:`MAX_LAYERS` of them
+    the index is written whole again, which bounds the plan.
     """
 
     holdings: DataFrame
@@ -47,12 +54,13 @@ class LineIndex:
     filters: DataFrame
     shards: int
     min_chars: int
+    layers: int = 1
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int = MIN_SHARDS, min_chars: int = MIN_CHARS) -> "LineIndex":
         """An index without documents. Keys shorter than ``min_chars`` code points are never dropped."""
         tables = {name: spark.createDataFrame([], schema).limit(0) for name, schema in _TABLES.items()}
-        return cls(**tables, shards=shards, min_chars=min_chars)
+        return cls(**tables, shards=shards, min_chars=min_chars, layers=0)
 
     @classmethod
     def of(cls, docs: DataFrame, min_chars: int = MIN_CHARS) -> "LineIndex":
@@ -85,7 +93,7 @@ class LineIndex:
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Take documents out, as if they had never been inserted: their lines pass to the next smallest holder."""
         removed = stage(present_in(self.holdings, doc_ids, ["doc_id"]))
-        remaining = stage(absent_from(self.holdings, removed, ["doc_id"]))
+        remaining = lookup(self.holdings, staged_keys(removed.select("doc_id").distinct()), ["doc_id"], "left_anti")
         return self._next_version(remaining, removed, _count_holders(present_in(remaining, removed, ["key"])))
 
     def deduplicate(self, docs: DataFrame, record: bool = True) -> DataFrame:
@@ -97,9 +105,11 @@ class LineIndex:
         keys = F.posexplode(self._keys("text")).alias("line_no", "key")
         lines = docs.select(row_key(docs, "text").alias("row"), keys)
         routed = lines.where("key IS NOT NULL").withColumn("shard", self._shard())
-        suspects = routed.join(self.filters, "shard").where(might_contain(F.col("slots"), F.xxhash64("key")))
+        filters = sized_lists(self.filters, "slots", item_bytes=2)
+        suspects = routed.join(filters, "shard").where(might_contain(F.col("slots"), F.xxhash64("key")))
         shared = lookup(suspects.select("row", "line_no", "key"), self.counts.where("refs > 1"), ["key"], "inner")
-        doomed = shared.where("row.doc_id != owner").groupBy("row").agg(F.collect_set("line_no").alias("line_nos"))
+        foreign = shared.where("row.doc_id != owner").groupBy("row").agg(F.collect_set("line_no").alias("line_nos"))
+        doomed = sized_lists(stage(foreign), "line_nos", item_bytes=4)
 
         joined = docs.join(doomed, row_key(docs, "text") == doomed["row"], "left")
         outcome = _split_off(docs["text"], F.coalesce(doomed["line_nos"], F.array()))
@@ -116,6 +126,21 @@ class LineIndex:
         return F.pmod(F.xxhash64(F.lit("shard"), "key"), F.lit(self.shards))
 
     def _next_version(self, holdings: DataFrame, touched: DataFrame, recounted: DataFrame) -> "LineIndex":
+        """The version with these holdings, in which the ``touched`` keys have the ``recounted`` holders."""
+        if not 0 < self.layers < MAX_LAYERS:
+            flat = stage(holdings) if self.layers else holdings
+            return replace(self._rewritten(touched, recounted), holdings=flat, layers=1)
+        shards = staged_keys(touched.select(self._shard().alias("chosen")).distinct())
+        new, old = self._part(shards, "left_semi")._rewritten(touched, recounted), self._part(shards, "left_anti")
+        counts, filters = old.counts.unionByName(new.counts), old.filters.unionByName(new.filters)
+        return replace(self, holdings=holdings, counts=counts, filters=filters, layers=self.layers + 1)
+
+    def _part(self, shards: DataFrame, how: str) -> "LineIndex":
+        """The counts and filters within the ``chosen`` shards, or outside them."""
+        counts = self.counts.join(shards, self._shard() == F.col("chosen"), how)
+        return replace(self, counts=counts, filters=self.filters.join(shards, F.col("shard") == F.col("chosen"), how))
+
+    def _rewritten(self, touched: DataFrame, recounted: DataFrame) -> "LineIndex":
         """Replace the counts of the touched keys, and update the filters of shards whose shared keys changed."""
         counts = stage(absent_from(self.counts, touched, ["key"]).unionByName(recounted))
         before = self.counts.where("refs > 1").select("key", F.lit(True).alias("was_shared"))
@@ -124,11 +149,14 @@ class LineIndex:
         routed = keys.select(self._shard().alias("shard"), F.xxhash64("key").alias("hash"), "was_shared", "is_shared")
         filters = routed.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         updated = stage(filters.applyInArrow(_update_filter, _TABLES["filters"]))
-        return replace(self, holdings=holdings, counts=counts, filters=updated)
+        return replace(self, counts=counts, filters=updated)
 
 
 def restore_lines(deduplicated: DataFrame) -> DataFrame:
-    """Undo :meth:`LineIndex.deduplicate`: put the ``dropped`` lines back, and remove the two added columns."""
+    """Undo :meth:`LineIndex.deduplicate`: put the ``dropped`` lines back, and remove the two added columns.
+
+    Each row is restored by itself, whatever its length. Null and empty texts stay so, and no rows give no rows.
+    """
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "dropped.line_no")
     kept = F.zip_with(kept_numbers, F.split("text", "\n"), _numbered)
     lines = F.sort_array(F.concat(F.filter(kept, lambda it: it["line_no"].isNotNull()), "dropped"))

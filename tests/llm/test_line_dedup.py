@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from leadtally.llm import jobs
+from leadtally.llm import frames, jobs, line_dedup
 from leadtally.llm.cuckoo import CuckooFilter, might_contain
 from leadtally.llm.line_dedup import LineIndex, restore_lines
 from tests.llm.corpora import ODD_TEXTS, by_definition, documents, lower_ascii, prose, with_clashing
-from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, plan_paths
+from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, physical_plan, plan_paths, shuffled_bytes
 from tests.support.tables import assert_same_table, frame, values
 
 LINES = [prose(3, seed) for seed in range(150)]
@@ -44,6 +44,14 @@ def index(spark, docs):
     return LineIndex.empty(spark, shards=3).insert(docs.where("doc_id BETWEEN 20 AND 30")).insert(docs)
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The tables that the index stores, in order."""
+    tables, store = [], line_dedup.stage
+    monkeypatch.setattr(line_dedup, "stage", lambda rows: tables.append(rows) or store(rows))
+    return tables
+
+
 def test_a_filter_keeps_its_members_and_forgets_the_deleted(spark):
     dice = random.Random(1)
     hashes = [dice.getrandbits(64) - 2**63 for _ in range(3000)]
@@ -85,7 +93,8 @@ def test_repeated_ids_are_one_document_and_null_ids_are_left_alone(spark):
 
 
 def test_no_documents_lose_no_lines(spark):
-    assert LineIndex.of(documents(spark, [])).deduplicate(documents(spark, [])).collect() == []
+    result = LineIndex.of(documents(spark, [])).deduplicate(documents(spark, []))
+    assert result.collect() == restore_lines(result).collect() == []
 
 
 def test_the_job_equals_its_definition(spark, sample_dir):
@@ -93,10 +102,41 @@ def test_the_job_equals_its_definition(spark, sample_dir):
     assert_same_table(jobs.shared_line_removals(spark, sample_dir).toArrow(), expected)
 
 
-def test_a_line_in_a_third_of_the_documents_is_spread_over_tasks(spark, configure):
+def test_a_line_in_a_third_of_the_documents_is_spread_over_tasks(spark, configure, staged, monkeypatch):
     text = "if(id % 3 = 0, 'a common line', sha(string(id))) AS text"
     docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", text)
     index = LineIndex.empty(spark, shards=64).insert(docs)
     configure(NO_BROADCASTS | TINY_PARTITIONS)
-    joins = {step.simpleString(99) for step, *_ in plan_paths(index.deduplicate(docs)) if "Join" in step.nodeName()}
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    result = index.deduplicate(docs)
+    assert "Broadcast" not in physical_plan(result) and result.where("text = ''").count() == 9_999
+    joins = {step.simpleString(99) for step, *_ in plan_paths(staged[-1]) if "Join" in step.nodeName()}
     assert ["skew=true" in join for join in joins if "Inner" in join] == [True, True]
+
+
+def test_neither_unique_lines_nor_texts_are_shuffled(spark, index, configure, staged):
+    configure(NO_BROADCASTS)
+    docs = spark.range(100, 5100).selectExpr("id AS doc_id", "if(id < 110, 'exactly 10', sha(string(id))) AS text")
+    assert shuffled_bytes(index.deduplicate(docs)) == 0
+    (path,) = (path for path in plan_paths(staged[-1]) if path[0].nodeName() == "Range")
+    shuffle = next(step for step in path if step.nodeName() == "Exchange")
+    assert 10 <= shuffle.metrics().apply("shuffleRecordsWritten").value() < 20
+
+
+def test_small_changes_write_only_their_shards_until_the_layers_are_merged(spark, staged, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_LAYERS", 3)
+    texts = [f"line number {n // 2}" for n in range(1000)]
+    docs = documents(spark, texts)
+    first, rest = docs.where("doc_id = 0"), docs.where("doc_id > 0")
+
+    index = LineIndex.empty(spark, shards=50).insert(rest)
+    for change in (LineIndex.insert, LineIndex.delete):
+        staged.clear()
+        index = change(index, first)
+        holdings, counts, filters = (table.count() for table in staged)
+        assert holdings == filters == 1 and counts < 25
+    assert values(index.deduplicate(rest), "doc_id", "text") == plain_dedup(dict(list(enumerate(texts))[1:]))
+
+    merged = index.insert(first)
+    assert merged.layers == 1 and "Join" not in physical_plan(merged.counts) + physical_plan(merged.holdings)
+    assert values(merged.deduplicate(docs), "doc_id", "text") == plain_dedup(dict(enumerate(texts)))
