@@ -10,6 +10,7 @@ from leadtally.plans.commission.jobs import commission_statement, recon_commissi
 from leadtally.plans.commission.register import ContractRegister
 from leadtally.plans.commission.restatements import publish_months_replace
 from leadtally.plans.commission.settlement import score_band
+from leadtally.plans.finance.adjustments import restatement_adjustments
 from tests.support.tables import JUNE, csv_lines, data_files, frame, values
 
 MAY = {"statement_month": "2023-05-01", "delivered_at": "2023-06-05"}
@@ -121,3 +122,15 @@ def test_register_does_not_depend_on_the_order_of_batches(spark, tmp_path, order
     found = values(register.contracts(), "contract_no", "line_id", "commission", "withdrawn")
     assert found == [("A", 2, None, False), ("B", 3, 50, True)]
     assert values(register.set_aside(), "line_id") == [4]
+
+
+def test_adjustments_are_published_and_go_once_a_restatement_is_taken_back(spark, make_lake, tmp_path):
+    def publish(*claims):
+        restatement_adjustments(spark, make_lake(leads=[lead(1, 1, 700)], commission_claims=claims), str(tmp_path))
+        reader = spark.read.options(header=True, recursiveFileLookup=True)
+        lines, totals = (reader.csv(str(tmp_path / "adjustments" / report)) for report in ("lines", "totals"))
+        return values(lines, "lead_id", "net_change"), values(totals, "net_total", "gross_total")
+
+    first, raised = claim(1, 1, 1), claim(2, 1, 1, **JUNE_AGAIN, loan_amount=3000, commission=150)
+    assert publish(first, raised) == ([("1", "100.0000")], [("100.0000", "110.0000")])
+    assert publish(first, raised, claim(3, 1, 1, delivered_at="2023-07-25")) == ([], [])

@@ -6,8 +6,8 @@ import pytest
 
 from leadtally.errors import TieOutError
 from leadtally.plans.multichannel.archive import repair_archive
-from leadtally.plans.multichannel.jobs import invoice_lines, recon_multichannel
-from leadtally.plans.multichannel.settlement import channel_claim_screening, channel_lead_ranges
+from leadtally.plans.multichannel.jobs import channel_payment_requests, invoice_lines, recon_multichannel
+from leadtally.plans.multichannel.settlement import channel_claim_screening, channel_lead_ranges, feedback_lookback
 from leadtally.sources.reports import publish_months
 from tests.support.tables import JUNE, csv_lines, data_files, values
 
@@ -160,3 +160,24 @@ def test_repair_that_would_lose_a_value_leaves_the_archive_alone(spark, archive)
     with pytest.raises(TieOutError):
         repair_archive(spark, str(archive))
     assert data_files(archive / "month=2023-06") == before
+
+
+def test_verdicts_reach_two_calendar_months_ahead_except_for_one_carrier(spark, make_lake):
+    verdicts = [verdict(1, 1, "jade", month=3), verdict(2, 1, "onyx", "N", month=4), verdict(3, 2, "ruby", month=4)]
+    verdicts += [verdict(4, 2, "ruby", "y", month=4), verdict(5, None, "onyx", month=4), verdict(6, 3, "opal", month=4)]
+    verdicts += [{**verdict(7, 4, "onyx", month=4), "delivered_at": "2023-05-05"}]
+    found = feedback_lookback(spark, make_lake(lead_feedback=verdicts, channel_claims=[loan(1, 1, "jade")]))
+    taken = [(month.month, *rest) for month, *rest in values(found, "billing_month", "line_id", "months_back")]
+    assert taken == [(3, 1, 0), (4, 1, 1), (4, 2, 0), (4, 3, 0), (6, 2, 2)]
+
+
+def test_a_rerun_replaces_the_payment_requests(spark, june_lake, make_lake, tmp_path):
+    def published(report):
+        return spark.read.csv(str(tmp_path / "multichannel" / report), header=True, recursiveFileLookup=True)
+
+    requests = values(channel_payment_requests(spark, june_lake, str(tmp_path), "2023-06"), "total_text", "total_words")
+    assert requests and values(published("payment_requests"), "total_text", "total_words") == requests
+    assert published("invoices").count() > len(requests)
+
+    channel_payment_requests(spark, make_lake(), str(tmp_path), "2023-06")
+    assert published("payment_requests").count() == published("invoices").count() == 0

@@ -3,7 +3,7 @@
 import json
 from dataclasses import replace
 
-from leadtally.plans.tiered.audits import tiered_band_violations, tiered_unmatched_rate
+from leadtally.plans.tiered.audits import tiered_band_violations, tiered_unmatched_rate, unmatched_claim_near_misses
 from leadtally.plans.tiered.claims import conform_claims, price_claims
 from leadtally.plans.tiered.jobs import ingest_tiered_claims, recon_tiered, tiered_statement
 from leadtally.plans.tiered.settlement import tiered_candidate_leads, tiered_waterfall_match
@@ -116,3 +116,18 @@ def test_published_summary_ends_with_its_total(spark, make_lake, tmp_path):
     recon_tiered(spark, make_lake(tiered_claims=[line(1), line(2, sheet="card")]), str(tmp_path))
     written = csv_lines(tmp_path / "tiered" / "fee_summary")
     assert [row.split(",")[1] for row in written] == ["product_type", "CC", "UPL", "TOTAL"]
+
+
+def test_near_misses_are_ranked_by_evidence_before_recency(spark, make_lake):
+    leads = [lead(1, "5551", "2023-06-01", nid="0042"), lead(2, "5552", "2023-06-20"), lead(3, "9000", nid="042")]
+    leads += [lead(4, "1234", nid="000")]
+    lines = [line(1, "5550", national_id="42"), line(2, "7777", national_id="42"), line(3, "5553")]
+    lines += [line(4, "555", national_id="0"), line(5, "2134"), line(6, "5551")]
+    found = unmatched_claim_near_misses(spark, make_lake(leads=leads, tiered_claims=lines))
+    assert values(found, "line_id", "near_leads", "lead_id", "evidence") == [
+        (1, 3, 1, "both"),
+        (2, 2, 3, "nid"),
+        (3, 2, 2, "phone"),
+        (4, 0, None, "none"),
+        (5, 0, None, "none"),
+    ]
