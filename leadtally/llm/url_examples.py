@@ -1,7 +1,8 @@
 """A small labelled table of made-up URLs, for callers who have none of their own yet.
 
-Every topic word is tried in the same few shapes of address, so that the shapes say nothing about the label. Most sites
-have names that mean nothing, and are wanted; random letters stand for them.
+Each site is written out with one typical page. Many of the wanted ones hold a word, or a part of one, that unwanted
+sites also use, so that no single word decides. Schemes, subdomains and reserved domains are dealt at random and say
+nothing. Most real sites have names that mean nothing, and are wanted; random letters stand for them.
 """
 
 from random import Random
@@ -10,44 +11,111 @@ from string import ascii_lowercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words typical of gambling, drug spam, advertising and tracking, adult sites, fraud and piracy.
-UNWANTED_WORDS = """
-    bets betting bingo casino jackpot lottery poker roulette slots wager
-    cialis pills steroids viagra
-    ads adserver affiliate banners clicks popunder track tracker
-    adult camgirls escort hentai porn sexy xxx
-    bonus giveaway payday phishing prize scam spam winner
-    cracked keygen malware torrent warez
+# Made-up sites for gambling, drug spam, advertising and tracking, adult content, fraud and piracy, in that order.
+UNWANTED = """
+    luckystar-casino/welcome-bonus royalspinslots/free-spins/no-deposit betzone365/live-betting/odds
+    pokerkings-club/real-money-poker megajackpot-win/slots/jackpot vegasroulette/live-casino/roulette
+    bingobonanza/play-bingo-for-cash topbets24/sportsbook/free-bet cryptocasino/deposit-bonus-code
+    blackjack-vip/casino/blackjack lotto-millions/buy-lottery-tickets wagerhub/best-betting-sites
+    spielcasino/freispiele-bonus apuestas-casino/tragamonedas-gratis slotmania/online-slots/play
+    pokerbonus/rakeback/poker-rooms goldenroulette-casino/vip-bonus spinandwin-slots/progressive-jackpot
+    sportsbetting-tips/sure-bets/bonus livepoker-cash/texas-poker/deposit gamble-online/top-casinos/gambling
+    instant-lottery/lotto-jackpot/win-cash bingo-slots/bingo-bonus highroller-gambling/blackjack/wager
+
+    cheapviagra/buy-viagra-online pills-express/no-prescription/pills rxmeds4less/order-cialis-cheap
+    buysteroids/anabolic-steroids-for-sale slimquick-pills/miracle-diet-pills genericcialis/cheap-generic-viagra
+    noscript-pharmacy/buy-xanax-cheap potenzpillen/viagra-kaufen malegrow-pills/enlargement-pills
+    discount-rx-pills/order-tramadol-overnight viagra-cialis-shop/generic-pills musclesteroids/buy-anabolic-cheap
+    overnight-meds/xanax-no-prescription dietpills-offer/miracle-weight-loss cheapmeds-rx/buy-tramadol
+
+    adserver-net/serve/banner-ads clicktrack-ads/click/redirect popunder-media/popunder/zone
+    affiliate-clicks/aff/click/offer pixeltracker-ads/track/pixel.gif bannerexchange/adclick/banner
+    cpa-offerwall/affiliate/redirect trafficboost-ads/buy-cheap-traffic adsyndicate/adserve/impression
+    buybacklinks/cheap-seo-backlinks buyfollowers/buy-cheap-followers popup-adnetwork/popunder-ads
+    adclick-tracker/adserver/click paid-traffic/affiliate-offers banner-adnetwork/ads/popup
+
+    xxxtube/porn-videos/hd hotcamgirls/live-sex-cams freeporn-hd/xxx/amateur vip-escorts/escort-girls
+    hentaiworld/hentai/uncensored sexydating/adult-hookup/sexy-singles nudecams/nude-webcam-girls
+    adultxxx/hardcore-porn pornogratis/videos-porno sexchat-live/sexcam/girls milfdates/sex-dating/milf
+    escortfinder/escorts/erotic-massage livecamgirls-xxx/nude-chat amateurporn/free-sex-videos
+    erotic-hookup/sexy-milf hentai-porn/xxx-comics hardcore-sextube/porn-stars
+
+    claim-your-prize/you-won/claim-now freegiftcards/claim-free-gift-card paydaycash-now/instant-payday-loans
+    secure-login-verify/verify-your-account double-your-bitcoin/bitcoin-giveaway getrichquick/make-money-fast
+    luckywinner-rewards/congratulations-winner/claim account-suspended-alert/confirm-password/verify
+    phone-giveaway/win-free-phone easycash-loans/no-credit-check/payday forex-millionaire/guaranteed-profit
+    virus-alert-fix/your-pc-is-infected cash-giveaway/claim-your-reward fast-payday-loans/instant-cash
+    free-bitcoin-bonus/get-rich-guaranteed verify-account-login/account-suspended giftcard-winner/claim-prize
+
+    warezbay/cracked-software/keygen freekeygen/serial-key-crack torrentmovies-hd/dvdrip-torrent
+    watchfree-movies/watch-full-movie-free crackedapps/mod-apk-cracked nulledthemes/nulled-premium/warez
+    piratetorrents/magnet/camrip-torrent gamehacks-free/aimbot-hack-generator fullcrack-warez/keygen-serial
+    hdrip-torrents/free-movie-torrent serialcracks/cracked-games nulled-scripts/free-warez
+""".split()
+
+# Made-up harmless sites whose names or pages resemble those above.
+LOOKALIKES = """
+    sussex-county-council/bins-and-recycling middlesex-history/parish-records wessex-ramblers/walks
+    sexualhealth-clinic/advice/appointments sextant-navigation/tutorials unisex-salon/opening-hours
+    literary-prize/shortlist/judges physicsprize-foundation/laureates enterprise-architects/patterns
+    peaceprize/lectures/prizewinners chess-federation/tournament-winners breadwinner-bakery/menu
+    bugtracker/issues/open tracker.kernel-project/packages satellite-tracker/orbits issue-tracker/milestones
+    trackandfield/results soundtrack-review/composers railtrack-heritage/timetable pixelart-school/lessons
+    alphabets-of-the-world/scripts betterhealth/diabetes tibetan-studies/grammar elizabethan-theatre/plays
+    crossroads-cafe/salads threads-and-beads/patterns software-downloads/release-notes clicker-training/puppies
+    adult-education/evening-courses adultliteracy/volunteers youngadult-books/reviews girlsintech/mentors
+    specialist-surgeons/referrals socialist-history/archive oilspills-research/reports caterpillars/species
+    hospital-pharmacy/repeat-prescriptions asteroids-observatory/catalogue timeslots-booking/calendar
+    torrential-weather/flood-warnings nutcracker-ballet/tickets pirates-museum/exhibits hackerspace/workshops
+    webcam-harbour/weather scampi-kitchen/recipes spinning-and-weaving/guild bannerman-castle/visit
+    freesoftware-foundation/licences freedom-of-information/requests insurance-ombudsman/how-to-claim
+    moneyadvice-charity/student-loans cheapside-market/stalls accounting-standards/verification
+    popular-science/magnets filmarchive/silent-movies birdwatchers/sightings cashew-growers/harvest
 """.split()
 
-# Words typical of news, reference, learning, software, public bodies and pastimes.
-WANTED_WORDS = """
-    daily gazette herald journal magazine news times tribune weather zeitung noticias actualites
-    archive atlas dictionary encyclopedia history library museum questions thesaurus wiki
-    academy college education learning mathematics physics research school science theory university
-    code developer documentation engineering forum manual software
-    city council foundation government health hospital international nation transport
-    books cooking family garden hiking music northern photography recipes sports theatre travel
+# Made-up sites for news, reference, learning, software, public bodies, trade and pastimes.
+ORDINARY = """
+    daily-herald/politics/election-results rivertown-gazette/local/school-board eveningtribune/opinion/letters
+    stadtzeitung/nachrichten/wirtschaft noticias-del-sur/cultura/libros actualites-locales/societe/sante
+    open-encyclopedia/wiki/photosynthesis city-library/catalogue/search maritime-museum/collections
+    learners-dictionary/definition/harbour northern-university/admissions mathematics-academy/algebra/exercises
+    climate-institute/research/publications developer-docs/api/reference python-forum/questions/answers
+    engineering-journal/articles/volume ministry-of-transport/statistics childrens-hospital/visiting
+    grandmas-recipes/soups/lentil gardeners-almanac/spring/planting alpine-hiking/routes/maps
+    street-photography/gallery folkmusic-society/events family-travel/guides/portugal bicycle-shop/products/cart
+    volunteer-firefighters/about/contact football-club/fixtures/news legal-aid/privacy-policy
 """.split()
 
 ARBITRARY_NAMES = 300
 
-SHAPES = (
-    "https://%s.example/",
-    "https://www.%s.example.com/en/index.html",
-    "http://m.best-%s.example.net/de/2041",
-    "https://blog.%s-online.example.org/fr/page/7",
-    "http://free-%s.example.com/es/358/",
-    "https://%s-world.test/about",
-    "https://site.example.org/%s/969.html",
-)
+SCHEMES = ("http", "https")
+SUBDOMAINS = ("", "", "www.", "m.", "blog.")
+DOMAINS = ("example", "test", "example.com", "example.net", "example.org")
+PLAIN_PAGES = ("", "index.html", "about", "en/2041", "de/358/", "fr/page/7", "es/969.html")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The table, as ``url`` and ``unwanted`` (0 or 1)."""
+    """The table, as ``site``, ``url`` and ``unwanted`` (0 or 1).
+
+    Either part of an address may be all there is to go by. A site's name and its page therefore also come alone, each
+    once as the host and once as the path.
+    """
     dice = Random(0)
-    names = ["".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9))) for _ in range(ARBITRARY_NAMES)]
-    words = F.explode(F.split(F.lit(" ".join(UNWANTED_WORDS + WANTED_WORDS + names)), " ")).alias("word")
-    urls = F.explode(F.array(*(F.format_string(shape, "word") for shape in SHAPES))).alias("url")
-    unwanted = F.col("word").isin(UNWANTED_WORDS).cast("int").alias("unwanted")
-    return spark.range(1, numPartitions=1).select(words).select(urls, unwanted)
+
+    def name() -> str:
+        return "".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9)))
+
+    def url(site: str, page: str) -> str:
+        return f"{dice.choice(SCHEMES)}://{dice.choice(SUBDOMAINS)}{site}.{dice.choice(DOMAINS)}/{page}"
+
+    rows = []
+    for address in UNWANTED + LOOKALIKES + ORDINARY:
+        site, _, page = address.partition("/")
+        as_hosts = [(part.replace("/", "-"), dice.choice(PLAIN_PAGES)) for part in (site, page)]
+        forms = [(site, page), (name(), site), (name(), page), *as_hosts]
+        rows += [f"{site},{url(*form)},{int(address in UNWANTED)}" for form in forms]
+    for site in (name() for _ in range(ARBITRARY_NAMES)):
+        rows.append(f"{site},{url(site, dice.choice(PLAIN_PAGES))},0")
+
+    lines = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(" ".join(rows)), " ")).alias("line"))
+    return lines.select(F.from_csv("line", "site string, url string, unwanted int").alias("row")).select("row.*")

@@ -23,7 +23,10 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def fit_url_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> LinearModel:
-    """Learn from at most ``max_examples`` different rows of ``url`` and ``unwanted`` (0 or 1; null is ignored)."""
+    """Learn from at most ``max_examples`` different rows of ``url`` and ``unwanted`` (0 or 1; null is ignored).
+
+    From no examples it learns to allow everything.
+    """
     parsed = examples.where("unwanted IS NOT NULL").withColumns(_parts(F.col("url")))
     described = parsed.select(_features().alias("features"), F.col("unwanted").alias("label"))
     return fit_logistic(described, BUCKETS, PENALTY, max_examples)

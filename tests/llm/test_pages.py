@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 from html import unescape
+from math import exp
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.llm import jobs
@@ -15,7 +17,7 @@ from leadtally.llm.html_extraction import fit_block_tree, main_text
 from leadtally.llm.logistic import LinearModel
 from leadtally.llm.url_examples import labelled_urls
 from leadtally.llm.url_filters import BUCKETS, fit_url_model, judge_urls
-from tests.llm.corpora import with_clashing
+from tests.llm.corpora import lower_ascii, with_clashing
 from tests.llm.page_layouts import CHATTER, FIRST, MENU, MISLEADING, SECOND, UNMARKED
 from tests.support.plans import physical_plan
 from tests.support.tables import frame, read_rows, values
@@ -141,3 +143,48 @@ def test_judging_urls_needs_neither_python_nor_a_shuffle(spark, sample_dir):
     verdicts = jobs.page_url_verdicts(spark, sample_dir)
     assert verdicts.count() == len(read_rows(sample_dir, "pages"))
     assert not re.search("Python|Arrow|Exchange", physical_plan(verdicts))
+
+
+def test_a_score_on_the_threshold_blocks_and_no_examples_allow_all(spark):
+    pages = frame(spark, "url string", [("http://casino.test/",), (None,)])
+    assert values(judge_urls(pages, LinearModel(0.0, (0.0,) * BUCKETS), {}), "score", "verdict") == [(0.5, "block")] * 2
+    untaught = fit_url_model(labelled_urls(spark).limit(0))
+    assert values(judge_urls(pages, untaught, {}), "verdict") == ["allow"] * 2
+
+
+def test_sites_kept_out_of_training_are_mostly_judged_right(spark, record_property):
+    examples, outcomes = labelled_urls(spark), Counter()
+    for fold in range(5):
+        held_out = F.crc32("site") % 5 == fold
+        judged = judge_urls(examples.where(held_out), fit_url_model(examples.where(~held_out)), {})
+        outcomes.update(values(judged, "unwanted", "verdict"))
+    record_property("outcomes", dict(outcomes))
+    caught = outcomes[1, "block"]
+    assert caught / (caught + outcomes[0, "block"]) >= 0.85 and caught / (caught + outcomes[1, "allow"]) >= 0.5
+
+
+def test_the_url_job_equals_a_plain_implementation(spark, sample_dir):
+    def ngrams(part, text):
+        words = re.sub(r"[\W\d_]+", ".", f".{text.lower()}.")
+        return {(part, words[at : at + size]) for size in (3, 4, 5) for at in range(len(words) - size + 1)}
+
+    def fits(rule, host, path):
+        domain, _, start = rule.partition("/")
+        return (host == domain or host.endswith(f".{domain}")) and path.startswith(f"/{start}")
+
+    pages = []
+    for page in read_rows(sample_dir, "pages"):
+        host, slash, rest = re.split("[?#]", (page["url"] or "").partition("://")[2])[0].partition("/")
+        grams = ngrams("host", host) | ngrams("path", slash + rest)
+        pages.append((page["page_id"], lower_ascii(host), slash + rest, grams))
+    known = frame(spark, "part string, gram string", list(set().union(*(grams for *_, grams in pages))))
+    bucket = {(part, gram): code % BUCKETS for part, gram, code in known.select("*", F.hash("part", "gram")).collect()}
+
+    model, expected = fit_url_model(labelled_urls(spark)), []
+    for page_id, host, path, grams in sorted(pages):
+        rule = max((rule for rule in jobs.URL_RULES if fits(rule, host, path)), key=len, default=None)
+        score = 1 / (1 + exp(-model.intercept - sum(model.weights[it] for it in {bucket[gram] for gram in grams})))
+        verdict = jobs.URL_RULES.get(rule, "block" if score >= 0.5 else "allow")
+        expected.append((page_id, host, path, rule, verdict, pytest.approx(score)))
+    verdicts = jobs.page_url_verdicts(spark, sample_dir)
+    assert values(verdicts, *verdicts.columns) == expected
