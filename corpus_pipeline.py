@@ -5,6 +5,8 @@ documents are written as Parquet to the shared folder in ``spark.checkpoint.dir`
 never costs more than the stage at hand. No rows give no rows, and all stages but the last keep any extra column.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from leadtally.llm.near_duplicates import drop_near_duplicates
 from leadtally.llm.packing import pack, token_pieces
 from leadtally.llm.quality import drop_low_quality
 from leadtally.llm.toxicity import drop_toxic
-from leadtally.scratch import stage
+from leadtally.scratch import stage_in_turn
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,8 +69,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` of a folder. A stage's tables are removed once they have served."""
+    steps = (partial(apply, spark, data_dir=sf_dir) for _, apply in STAGES)
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
