@@ -87,7 +87,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PI
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces in order.
+
+    Null and repeated ids keep their places, other columns are left behind, and no pieces give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

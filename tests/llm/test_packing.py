@@ -95,3 +95,10 @@ def test_the_sample_packs_within_a_percent_of_the_bound(spark, sample_dir, vocab
     assert values(plan, *PIECE, "ids_crc32") == expected
     least = ceil(sum(piece[3] for piece in expected) / 2048)
     assert count_gapless_sequences(values(plan, "sequence_id", "offset", "length"), 2048) <= 1.01 * least
+
+
+def test_sequences_keep_null_and_repeated_ids_and_may_be_none(spark):
+    layout = "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary"
+    pieces = frame(spark, layout, [(0, 2, 7, 1, b"c"), (0, 0, 7, 1, b"a"), (0, 1, None, 1, b"b")])
+    assert values(assemble_sequences(with_clashing(pieces, "parts")), "ids", "doc_ids") == [(b"abc", [7, None, 7])]
+    assert assemble_sequences(frame(spark, layout, [])).collect() == []
