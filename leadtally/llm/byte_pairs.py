@@ -47,23 +47,24 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. They are null if the list is null or holds a null or an unknown id."""
         vocabulary = self._vocabulary
+        return chunked_udf(lambda lists: _decode(lists, vocabulary()), "binary")(ids)
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            flat, offsets = _flatten(lists)
-            tokens = vocabulary().take(pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary()))))
-            return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, offsets), b""), None)
+    def round_trip(self, text: Column | str) -> Column:
+        """Encode each text once, and give its ``ids`` as :func:`ids_as_bytes` does and the bytes ``decoded`` from them.
 
-        return chunked_udf(decode_lists, "binary")(ids)
+        Spark would run the encoder once for each of two column functions that read its result.
+        """
+        vocabulary = self._vocabulary
 
+        def both(lists: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([_pack(lists), _decode(lists, vocabulary())], ["ids", "decoded"])
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout of token files. A null list is empty."""
+        return chunked_udf(both, "struct<ids: binary, decoded: binary>")(self.encode(text))
 
-    def pack(lists: pa.Array) -> pa.Array:
-        flat, offsets = _flatten(lists)
-        return from_flat_bytes(flat.astype("<u4"), 4 * offsets, pa.binary())
 
-    return chunked_udf(pack, "binary")(ids)
+def ids_as_bytes(ids: Column | str) -> Column:
+    """A list of ids as little-endian unsigned 32-bit integers, the layout of token files. A null list is empty."""
+    return chunked_udf(_pack, "binary")(ids)
 
 
 def encode_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -121,6 +122,17 @@ def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
 
 
+def _decode(lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    flat, offsets = _flatten(lists)
+    tokens = vocabulary.take(pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary))))
+    return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, offsets), b""), None)
+
+
+def _pack(lists: pa.Array) -> pa.Array:
+    flat, offsets = _flatten(lists)
+    return from_flat_bytes(flat.astype("<u4"), 4 * offsets, pa.binary())
+
+
 def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
 from leadtally.llm.batches import chunked_udf, small_batches
-from leadtally.llm.byte_pairs import BytePairCodec, ids_as_bytes
+from leadtally.llm.byte_pairs import BytePairCodec
 from leadtally.llm.filter_audit import audit_filters
 from leadtally.llm.html_examples import labelled_pages
 from leadtally.llm.html_extraction import fit_block_tree, main_text
@@ -125,13 +125,12 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    ids = codec.encode("text")
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", ids_as_bytes(ids).alias("ids"), codec.decode(ids).alias("decoded")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from leadtally.errors import InputError
 from leadtally.llm import jobs
 from leadtally.llm.byte_level import SPLIT_PATTERN, split_fragments
-from leadtally.llm.byte_pairs import BytePairCodec, encode_piece
+from leadtally.llm.byte_pairs import BytePairCodec, encode_piece, ids_as_bytes
 from leadtally.llm.token_counts import count_merges, token_count
 from leadtally.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
@@ -112,3 +112,13 @@ def test_the_jobs_report_every_sample_document_without_a_shuffle(spark, sample_d
         result = job(spark, sample_dir)
         assert values(result, *result.columns) == sorted(expected)
         assert "Exchange" not in physical_plan(result)
+
+
+def test_a_round_trip_encodes_each_text_once(spark, sample_dir):
+    plan = physical_plan(jobs.encoding_round_trips(spark, sample_dir))
+    assert len(regex.findall(r"apply\(text#", plan)) == 1
+
+
+def test_ids_are_laid_out_as_in_token_files(spark):
+    lists = frame(spark, "ids array<int>", [([1, 70_000],), ([],), (None,)])
+    assert values(lists.select(ids_as_bytes("ids").alias("ids")), "ids") == [b"", b"", struct.pack("<2I", 1, 70_000)]
