@@ -1,22 +1,24 @@
 """Logistic regression on sets of numbered features, reduced to weights that a plain column expression applies.
 
-Spark extracts the features, and a bounded number of examples is then fitted where the application runs. For so few, an
-optimiser that starts a Spark job per step spends nearly all its time waiting.
+The fit is Newton's method. It sees its bounded number of examples only through the sums of
+:class:`~leadtally.llm.examples.Examples`, so it holds a few numbers per feature however long the examples are.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtally.llm.examples import Block, Examples
 from leadtally.llm.frames import constant_array
 
 MAX_EXAMPLES = 50_000
 NEWTON_STEPS = 50
 CONJUGATE_STEPS = 50
+LOSS_TOLERANCE = 1e-6
+PRIOR_LABEL = 0.25
 
 
 @dataclass(frozen=True)
@@ -40,37 +42,46 @@ def fit_logistic(examples: DataFrame, n_features: int, penalty: float, max_examp
     precision of a Gaussian prior on each weight. One made-up example without features, leaning to 0, keeps the model
     defined when a class is missing.
     """
-    merged = examples.groupBy("features", "label").count()
-    features, labels, counts = zip(([], 0.25, 1), *merged.orderBy(F.xxhash64("features"), "label").take(max_examples))
-    labels, counts = np.array(labels, float), np.array(counts, float)
-
     # The intercept is one more feature, which every example has and which is not penalised.
-    rows = np.repeat(np.arange(len(labels)), [len(it) + 1 for it in features])
-    used, columns = np.unique(np.fromiter(chain(*([*it, n_features] for it in features)), int), return_inverse=True)
-    precision = np.where(used < n_features, penalty, 0.0)
+    size, precision = n_features + 1, np.append(np.full(n_features, penalty), 0.0)
+    sample = Examples(examples.select(F.array_append("features", n_features).alias("features"), "label"), max_examples)
+    prior = Block(np.array([0]), np.array([n_features]), np.array([PRIOR_LABEL]), np.array([1]))
 
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights[columns])
+    def per_feature(values: Callable[[Block], np.ndarray]) -> np.ndarray:
+        def measure(block: Block) -> np.ndarray:
+            return block.per_feature(values(block), size)
 
-    def per_feature(values: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, (counts * values)[rows])
+        return sample.total(measure, size) + measure(prior)
 
     def loss(weights: np.ndarray) -> float:
-        margin = margins(weights)
-        return (counts * (np.logaddexp(0, margin) - labels * margin)).sum() + (precision * weights**2).sum() / 2
+        def measure(block: Block) -> np.ndarray:
+            margin = block.per_example(weights)
+            return (block.counts * (np.logaddexp(0, margin) - block.labels * margin)).sum(keepdims=True)
+
+        return (sample.total(measure, 1) + measure(prior)).item() + (precision * weights**2).sum() / 2
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
-        chance = np.exp(-np.logaddexp(0, -margins(weights)))
-        gradient = per_feature(chance - labels) + precision * weights
-        return _solve(lambda it: per_feature(chance * (1 - chance) * margins(it)) + precision * it, -gradient)
+        def chances(block: Block) -> np.ndarray:
+            return np.exp(-np.logaddexp(0, -block.per_example(weights)))
+
+        def times_hessian(direction: np.ndarray) -> np.ndarray:
+            def bend(block: Block) -> np.ndarray:
+                chance = chances(block)
+                return chance * (1 - chance) * block.per_example(direction)
+
+            return per_feature(bend) + precision * direction
+
+        gradient = per_feature(lambda block: chances(block) - block.labels) + precision * weights
+        return _solve(times_hessian, -gradient)
 
-    weights = np.zeros(n_features + 1)
+    weights = np.zeros(size)
+    after = loss(weights)
     for _ in range(NEWTON_STEPS):
-        before, step = loss(weights[used]), newton_step(weights[used])
-        while loss(weights[used] + step) > before:
+        before, step = after, newton_step(weights)
+        while (after := loss(weights + step)) > before + LOSS_TOLERANCE:
             step /= 2
-        weights[used] += step
-        if before - loss(weights[used]) < 1e-6:
+        weights += step
+        if before - after < LOSS_TOLERANCE:
             break
     *rounded, intercept = weights.round(4).tolist()
     return LinearModel(intercept, tuple(rounded))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtally.llm import batches
+from leadtally.llm.examples import Block, Examples
 
 STEM_LENGTHS = (5, 7)
 
@@ -63,24 +64,27 @@ def mine_terms(examples: DataFrame, base_rate: float, min_evidence: float) -> di
     terms = telling_terms(examples, base_rate, min_evidence)
     if not terms:
         return {}
-    held = examples.select(known_terms("text", terms)["term"].alias("terms"), "label").toArrow()
-    doc, term = pc.list_parent_indices(held["terms"]).to_numpy(), pc.list_flatten(held["terms"]).to_numpy()
-    is_positive, is_stem = held["label"].to_numpy() == 1, np.array([it.endswith("*") for it in terms])
-    negatives = np.bincount(term, ~is_positive[doc], len(terms))
+    held = Examples(examples.select(known_terms("text", terms)["term"].alias("features"), "label"))
+    size, is_stem = len(terms), np.array([it.endswith("*") for it in terms])
 
-    needed = dict.fromkeys(terms, False)
+    def texts_without(taken: np.ndarray, label: int) -> np.ndarray:
+        def measure(block: Block) -> np.ndarray:
+            return block.per_feature((block.labels == label) & (block.per_example(taken) == 0), size)
+
+        return held.total(measure, size)
+
+    needed = np.zeros(size, bool)
+    negatives = texts_without(needed, 0)
     for of_kind in (is_stem, ~is_stem):
-        uncovered = is_positive.copy()
         while True:
-            counts = np.stack([negatives, np.bincount(term, uncovered[doc], len(terms))]) + 1e-9
+            counts = np.stack([negatives, texts_without(needed & of_kind, 1)]) + 1e-9
             shares = counts / counts.sum(axis=0)
             evidence = (counts * np.log(shares / [[1 - base_rate], [base_rate]])).sum(axis=0)
             evidence *= of_kind & (shares[1] > (1 + base_rate) / 2)
             if evidence.max() < min_evidence:
                 break
-            needed[terms[evidence.argmax()]] = True
-            uncovered[doc[term == evidence.argmax()]] = False
-    return needed
+            needed[evidence.argmax()] = True
+    return dict(zip(terms, needed.tolist(), strict=True))
 
 
 def document_terms(
