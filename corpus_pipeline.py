@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Between two stages the
 documents are written as Parquet to the shared folder in ``spark.checkpoint.dir`` and read again, so a lost executor
 never costs more than the stage at hand. No rows give no rows, and all stages but the last keep any extra column.
+
+Texts go to Python in small batches. :func:`run` leaves the session as it found it. A caller that applies the stages
+itself also writes their results itself, so for that case the first stage puts the limit on the session.
 """
 
 from functools import partial
@@ -10,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.llm.batches import limit_batches, small_batches
 from leadtally.llm.jobs import PACKING_TOKENIZER, learn_toxicity, read_table, tokenizer_file
 from leadtally.llm.line_dedup import LineIndex
 from leadtally.llm.near_duplicates import drop_near_duplicates
@@ -24,6 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Whole texts are scored, a null or empty one as having no terms. A score of exactly a half goes; repeats fare alike.
     """
+    limit_batches(spark)
     return drop_toxic(docs, learn_toxicity(docs, data_dir))
 
 
@@ -71,4 +76,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder. A stage's tables are removed once they have served."""
     steps = (partial(apply, spark, data_dir=sf_dir) for _, apply in STAGES)
-    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
+    with small_batches(spark):
+        return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.llm.batches import as_lists, chunks, flat_bytes, limit_batches, mix, offsets_of
+from leadtally.llm.batches import as_lists, chunks, flat_bytes, mix, offsets_of, small_batches
 from leadtally.llm.frames import count_at_most
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.scratch import stage
@@ -69,7 +69,8 @@ class KneserNeyModels:
             F.struct(*(f"`{name}`" for name in texts.columns if name != "text")).alias("doc"),
             _score_frequent(self.frequent, self.order)("model_id", "text").alias("found"),
         )
-        found = stage(rows.select("doc", "found.*", F.monotonically_increasing_id().alias("row")))
+        with small_batches(texts.sparkSession):
+            found = stage(rows.select("doc", "found.*", F.monotonically_increasing_id().alias("row")))
 
         asked = found.select("row", F.inline("unanswered")).withColumn("shard", F.pmod("key", F.lit(self.n_shards)))
         placed = asked.join(self.shards, "shard").withColumn("place", count_at_most(F.col("keys"), F.col("key")) - 1)
@@ -95,10 +96,11 @@ def fit_kneser_ney(
     """
     if not 2 <= order <= MAX_ORDER:
         raise InputError(f"the order must be between 2 and {MAX_ORDER}")
-    limit_batches(texts.sparkSession)
     count = partial(_count_ngrams, order=order, teaches=teaches)
     counted = texts.select("model_id", "text").mapInArrow(count, "model_id bigint, gram bigint, uses bigint")
-    entries = stage(_interpolate(stage(_discount(_adjusted_counts(counted, order))), order))
+    with small_batches(texts.sparkSession):
+        adjusted = _adjusted_counts(counted, order)
+    entries = stage(_interpolate(stage(_discount(adjusted)), order))
 
     tier = F.floor(F.log2("uses"))
     tiers = sorted(entries.groupBy(tier).count().collect(), reverse=True)

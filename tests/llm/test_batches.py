@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadtally.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, limit_batches
 from leadtally.llm.jobs import PACKING_TOKENIZER, tokenizer_file
+from leadtally.llm.language_model import fit_kneser_ney
 from leadtally.llm.near_duplicates import near_duplicate_groups
 from leadtally.llm.packing import pack, token_pieces
 from tests.llm.corpora import documents, prose
@@ -28,6 +29,13 @@ def test_the_limit_of_a_session_is_left_alone(spark, configure):
     assert spark.conf.get(BATCH_BYTES_SETTING) == "1000"
 
 
+def test_a_language_model_leaves_no_limit_on_the_session(spark):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    texts = documents(spark, [prose(30, 1)]).withColumn("model_id", F.lit(1).cast("bigint"))
+    assert fit_kneser_ney(texts, order=2).score(texts).count() == 1
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
 def test_a_shard_that_arrives_in_many_batches_is_packed_alike(spark, configure):
     docs = documents(spark, [prose(20 + 9 * seed, seed) for seed in range(60)])
 

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from leadtally.llm.batches import BATCH_BYTES_SETTING
 from leadtally.llm.jobs import read_table
 from leadtally.scratch import stage
 from tests.llm.corpora import prose, with_clashing
@@ -36,5 +37,7 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(spark, tmp_path):
     assert values(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == [*clean, 300, None]
 
 
-def test_an_empty_corpus_packs_nothing(spark, tmp_path):
+def test_an_empty_corpus_packs_nothing_and_the_session_stays_as_it_was(spark, tmp_path):
+    spark.conf.unset(BATCH_BYTES_SETTING)
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
