@@ -6,7 +6,8 @@
    its own to link with anyone, as the pages of a template have.
 3. Each remaining document meets the most central document of its prefix lists, and the others who chose that leader.
    This joins a large family of near copies in linear time.
-4. Documents that still share a prefix list with a different group meet that group.
+4. Documents that still share a prefix list with a different group meet that group. In a crowd, which is many blocks of
+   unlinked documents under one leader, each is spared the blocks that lack all of its rarest shingles.
 
 Documents meet in tiles of one or two blocks of bounded size, where :mod:`leadtally.llm.collisions` counts collisions
 and confirms them on the full sets. A tile gives back one link per document, never pairs, and no list is cut short.
@@ -29,6 +30,9 @@ from leadtally.operators.graph import connected_components, relabel
 from leadtally.operators.joins import broadcast_if_small, lookup
 from leadtally.scratch import stage
 
+# A shingle in at most this many blocks is rare. A document with too few rare shingles visits every block.
+RARE_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -166,9 +170,14 @@ def _meet_other_groups(seated: DataFrame, gathered: DataFrame, similarity: Simil
     grouped = lookup(gathered, large, ["component"]).withColumn("group", group)
     split = broadcast_if_small(grouped.groupBy("group").agg(_blocks_needed(similarity)).where("blocks > 1"))
     blocked = lookup(grouped, split, ["group"]).fillna({"blocks": 1}).withColumn("block", _block_of("group"))
+    blocked = blocked.withColumn("crowded", F.isnull("total") & (F.col("blocks") > 1))
+
+    crowds = seated.join(staged_keys(blocked.where("crowded").select("row", "group", "block")), "row")
+    unmet = _unmet_groups(blocked.select("*", _prefix_postings(similarity)))
+    routes = unmet.join(stage(_blocks_in_reach(crowds, similarity)), "row", "left")
 
     own, other = F.col("block"), F.col("other_block")
-    visitors = _blocks_to_visit(blocked.select("*", _prefix_postings(similarity))).join(seated, "row")
+    visitors = routes.select("row", "component", "block", _blocks_to_visit().alias("visits")).join(seated, "row")
     side = F.when(own == other, F.col("home")).otherwise(own)
     tiles = visitors.withColumn("other_block", F.explode("visits")).withColumns(
         {"low": F.least(own, other), "high": F.greatest(own, other), "side": side}
@@ -176,8 +185,8 @@ def _meet_other_groups(seated: DataFrame, gathered: DataFrame, similarity: Simil
     return _link_tiles(tiles, ["low", "high"], ["component"], similarity).select("component", "linked_to")
 
 
-def _blocks_to_visit(posted: DataFrame) -> DataFrame:
-    """For each document, the blocks of the groups in which someone that it has not met shares a prefix list with it.
+def _unmet_groups(posted: DataFrame) -> DataFrame:
+    """For each document, the ``unmet`` groups: those in which someone that it has not met shares a prefix list with it.
 
     A list is first reduced from its documents to its few groups, and dropped if all on it have met.
     """
@@ -188,16 +197,43 @@ def _blocks_to_visit(posted: DataFrame) -> DataFrame:
     def is_unmet(other: Column) -> Column:
         return ~(F.equal_null(other["component"], "component") | F.equal_null(other["home"], "home"))
 
-    def blocks_of(other: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), other["blocks"] - 1), lambda block: F.xxhash64(other["group"], block))
-
-    on_list = posted.groupBy("posting", "group", "blocks").agg(only("component"), only("home"))
-    groups = F.collect_list(F.struct("group", "blocks", "component", "home")).alias("groups")
-    mixed = on_list.groupBy("posting").agg(groups, only("component"), only("home"))
+    on_list = posted.groupBy("posting", "group", "blocks", "crowded").agg(only("component"), only("home"))
+    described = F.struct(F.struct("group", "blocks", "crowded").alias("host"), "component", "home")
+    mixed = on_list.groupBy("posting").agg(F.collect_list(described).alias("groups"), only("component"), only("home"))
     open_lists = mixed.where("component IS NULL AND home IS NULL").select("posting", "groups")
-    visits = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set(F.filter("groups", is_unmet))), blocks_of)))
+    unmet = F.array_distinct(F.flatten(F.collect_set(F.filter("groups", is_unmet)["host"])))
     documents = lookup(posted, open_lists, ["posting"], "inner").groupBy("row", "component", "block")
-    return documents.agg(visits.alias("visits"))
+    return documents.agg(unmet.alias("unmet")).where(F.size("unmet") > 0)
+
+
+def _blocks_in_reach(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the documents of crowds that have enough rare shingles, the ``reach``: the crowded blocks they may link in.
+
+    Whoever links with a document lacks at most ``100 - percent`` of every hundred of its shingles, and so holds one of
+    any larger number of them. The bound is exact, and it is tightest for the rarest.
+    """
+    place = F.struct("group", "block").alias("place")
+    held = crowds.select("row", "n_shingles", place, F.explode("shingles").alias("shingle"))
+    places = held.select("shingle", "place").distinct()
+    rare = places.groupBy("shingle").count().where(F.col("count") <= RARE_BLOCKS).select("shingle")
+    lists = lookup(places, rare, ["shingle"], "inner").groupBy("shingle").agg(F.collect_list("place").alias("places"))
+
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.size("places"), "places")))["places"].alias("lists")
+    listed = lookup(held, lists, ["shingle"], "inner").groupBy("row", "n_shingles").agg(rarest_first)
+    enough = F.expr(f"int({100 - similarity.percent} * n_shingles div 100) + 1")
+    reach = F.array_distinct(F.flatten(F.slice("lists", 1, enough)))
+    return listed.where(F.size("lists") >= enough).select("row", reach.alias("reach"))
+
+
+def _blocks_to_visit() -> Column:
+    """The blocks of a document's ``unmet`` groups, less the crowded ones that it is known not to ``reach``."""
+
+    def blocks_of(host: Column) -> Column:
+        every = F.transform(F.sequence(F.lit(0), host["blocks"] - 1), lambda block: F.xxhash64(host["group"], block))
+        in_reach = F.filter("reach", lambda place: place["group"] == host["group"])["block"]
+        return F.coalesce(F.when(host["crowded"], in_reach), every)
+
+    return F.array_distinct(F.flatten(F.transform("unmet", blocks_of)))
 
 
 def _prefix_postings(similarity: Similarity) -> Column:
