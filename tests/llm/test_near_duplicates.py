@@ -85,16 +85,34 @@ def test_the_job_equals_its_definition(spark, sample_dir):
     assert_same_table(jobs.close_copy_groups(spark, sample_dir).toArrow(), expected)
 
 
-def test_the_pages_of_a_template_meet_in_no_tile_unless_they_can_link(spark, monkeypatch):
+@pytest.fixture
+def seated(monkeypatch):
+    """The number of rows that each round of tiles has held."""
+
     def count_and_link(tiles, *arguments):
-        seated.append(tiles.count())
+        counts.append(tiles.count())
         return link_tiles(tiles, *arguments)
 
-    seated, link_tiles = [], near_duplicates._link_tiles
+    counts, link_tiles = [], near_duplicates._link_tiles
     monkeypatch.setattr(near_duplicates, "_link_tiles", count_and_link)
+    return counts
+
+
+def test_the_pages_of_a_template_meet_in_no_tile_unless_they_can_link(spark, seated):
     template = [f"t{place}" for place in range(87)]
     own_words = [0, 15, 16, *[25] * 1500]
     texts = [" ".join(template + [f"w{n}x{place}" for place in range(size)]) for n, size in enumerate(own_words)]
     groups = near_duplicate_groups(documents(spark, texts), Similarity(3, 85))
     assert values(groups.where("NOT kept"), "doc_id", "component_id") == [(1, 0)]
     assert sum(seated) < 10
+
+
+def test_template_pages_find_their_own_copies_without_visiting_every_block(spark, seated):
+    """Every page has a shortened copy. That is exactly at 85% for the even pages, and just below for the odd ones."""
+    template = [f"t{place}" for place in range(130)]
+    pages = [template + [f"w{page}x{place}" for place in range(72)] for page in range(300)]
+    texts = [" ".join(words[:size]) for page, words in enumerate(pages) for size in (202, 172 - page % 2)]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(3, 85, block_docs=16))
+    expected = all_pairs_groups(texts, 3, 85)
+    assert values(groups, *groups.columns) == expected and sum(not kept for *_, kept in expected) == 150
+    assert seated[-1] < 5 * len(texts)
