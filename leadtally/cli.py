@@ -14,6 +14,9 @@ from leadtally.catalog import JOBS, purpose
 from leadtally.errors import InputError
 from leadtally.operators.conform import drop_empty_columns
 from leadtally.operators.periods import month_of_run
+from leadtally.plans.finance.close import Books
+from leadtally.plans.finance.drift import drift_totals
+from leadtally.plans.finance.ledger import billing_jobs
 from leadtally.plans.intake.corrections import APPLIED, rejected_cells, replay_corrections
 from leadtally.plans.intake.loads import HELD, StatementStore
 from leadtally.plans.leads.extract import extract_sent_leads
@@ -69,6 +72,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "jobs": args.job,
         "reopen": args.reopen,
         "reopen_stale": args.reopen_stale,
+        "verify": args.verify,
         "strict": args.strict,
         "ids": scan_csv(spark, args.ids, "disputed_id bigint") if args.ids else None,
     }
@@ -116,6 +120,16 @@ def _correct_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     write_reports({"open_cells": rejected_cells(store)}, f"{args.data}/intake", replace=True)
 
 
+def _audit_books(spark: SparkSession, args: argparse.Namespace) -> None:
+    books = Books(spark, args.books)
+    if books.is_empty:
+        raise InputError(f"no close has finished in {args.books}")
+    drift = books.drift(Lake(spark, args.data), billing_jobs(args.job), args.month)
+    if args.save:
+        write_reports({"drift": drift}, args.save)
+    drift_totals(drift).orderBy("job", "billing_month", "change_kind").show(truncate=False)
+
+
 def _extract_leads(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database(**json.loads(args.connection.read_text(encoding="utf-8")))
     extract_sent_leads(spark, database, args.out, args.table, args.family, args.sent_after, args.slices)
@@ -142,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--job", action="append", help="billing job for month_end_close; repeatable; default: all")
     run.add_argument("--reopen", action="store_true", default=None, help="have month_end_close redo closed months")
     run.add_argument("--reopen-stale", action="store_true", default=None, help="redo only those whose input changed")
+    run.add_argument("--verify", action="store_true", default=None, help="also settle closed months on trial")
     run.add_argument("--strict", action="store_true", default=None, help="stop at an unreadable money cell")
     run.add_argument("--ids", help="CSV with the header disputed_id, for trace_disputed_leads")
     run.add_argument("--save", help="folder to write the result to; without it the first rows are printed")
@@ -166,6 +181,14 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("corrections", nargs="?", help="CSV of file_name, sheet_name, row_no, column_name, value")
     correct.add_argument("--data", required=True, help="folder of the loaded tables")
 
+    audit = commands.add_parser("audit-books", help="show what closed months would now bill otherwise; change nothing")
+    audit.set_defaults(handler=_audit_books)
+    audit.add_argument("books", help="folder that month_end_close published to")
+    audit.add_argument("--data", required=True, help="folder of the input tables")
+    audit.add_argument("--month", action="append", help="closed month as yyyy-MM; repeatable; default: all")
+    audit.add_argument("--job", action="append", help="billing job; repeatable; default: all")
+    audit.add_argument("--save", help="folder to write the differing entries to")
+
     extract = commands.add_parser("extract-leads", help="copy sent leads out of the operational database")
     extract.set_defaults(handler=_extract_leads)
     extract.add_argument("--connection", required=True, type=Path, help="JSON file with the JDBC url and options")

@@ -6,6 +6,7 @@ closed, and not computed again unless reopened. An open month is replaced whole,
 
 Each month's ``basis`` is recorded with it. Every close compares that with the present input, and lists the closed
 months that have gone ``stale`` with the inputs that made them so. Closes are numbered; one that stops keeps its number.
+A close that is asked to verify also settles the closed months again on trial, and lists their ``drift`` entry by entry.
 """
 
 import logging
@@ -15,13 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.errors import InputError, tie_out
+from leadtally.errors import tie_out
 from leadtally.functions.money import MONEY_TOTAL, total, with_vat
-from leadtally.operators.conform import listing, stack, union_all
-from leadtally.operators.periods import Months
+from leadtally.operators.conform import empty_table, listing, stack, union_all
+from leadtally.operators.periods import Months, month_list
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.dependencies import BasisLog, basis_changes, present_basis
-from leadtally.plans.finance.ledger import BILLING_JOBS, LEDGER_SCHEMA, LOAN_JOBS, BillingJob
+from leadtally.plans.finance.drift import DRIFT_SCHEMA, ledger_drift, misbilled_months
+from leadtally.plans.finance.ledger import LEDGER_SCHEMA, LOAN_JOBS, BillingJob, billing_jobs
 from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
@@ -52,6 +54,11 @@ class Books:
         self._folder = f"{out_dir}/close"
         self._closes = Batches(spark, f"{self._folder}/finished", "job string", label="close")
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no close has finished here yet."""
+        return self._closes.last_finished() is None
+
     def close(
         self,
         lake: Lake,
@@ -60,10 +67,12 @@ class Books:
         *,
         reopen: bool = False,
         reopen_stale: bool = False,
+        verify: bool = False,
     ) -> DataFrame:
         """Settle the jobs' open months, and return the published rows of all the months asked for.
 
         Closed months among them are settled again with ``reopen``, and just the stale ones with ``reopen_stale``.
+        With ``verify`` a month is also stale if, for whatever reason, it would now bill other entries or fees.
         """
         lake.check_schemas(sorted({table for job in jobs for table in job.tables}))
         close_no = self._closes.next_number()
@@ -73,6 +82,8 @@ class Books:
             basis = present_basis(lake, job, wanted)
             closed = self._progress(job).closed_months() & set(wanted)
             stale = self._list_stale(job, basis, closed, close_no) if closed else set()
+            if verify and closed:
+                stale |= self._list_drift(lake, job, sorted(closed), close_no)
             reopened = closed if reopen else stale if reopen_stale else set()
             if left := sorted(stale - reopened):
                 log.warning("%s: input has changed since %s were closed; reopen them", job.name, ", ".join(left))
@@ -92,6 +103,17 @@ class Books:
         folder = f"{self._folder}/ledger/{job.name}"
         return scan_months(self._spark, folder, LEDGER_SCHEMA, months, file_format="parquet")
 
+    def drift(self, lake: Lake, jobs: Sequence[BillingJob], months: Months = None) -> DataFrame:
+        """The entries of some or all closed months that the lake would now bill otherwise. Nothing is published."""
+        lake.check_schemas(sorted({table for job in jobs for table in job.tables}))
+        wanted = month_list(months)
+
+        def of_job(job: BillingJob) -> DataFrame:
+            closed = self._progress(job).closed_months()
+            return self._drift(lake, job, sorted(closed if wanted is None else closed.intersection(wanted)))
+
+        return union_all(run_concurrently(self._spark, (partial(of_job, job) for job in jobs)))
+
     def loan_months(self) -> DataFrame:
         """Per loan partner and statement month, its published entries and net fee, and when its input last changed.
 
@@ -118,6 +140,16 @@ class Books:
             publish_months({job.name: report}, f"{self._folder}/stale/close={close_no}", stale)
         return set(stale)
 
+    def _drift(self, lake: Lake, job: BillingJob, months: list[str]) -> DataFrame:
+        if not months:
+            return empty_table(self._spark, DRIFT_SCHEMA)
+        return stage(ledger_drift(self.ledger(job, months).drop("month"), job.entries(lake, months)))
+
+    def _list_drift(self, lake: Lake, job: BillingJob, months: list[str], close_no: int) -> set[str]:
+        drift = self._drift(lake, job, months)
+        publish_months({job.name: Report(drift, "billing_month")}, f"{self._folder}/drift/close={close_no}", months)
+        return misbilled_months(drift)
+
     def _settle(self, lake: Lake, job: BillingJob, months: list[str], basis: DataFrame, close_no: int) -> None:
         """The basis was taken before the rows are read, so input that changes meanwhile shows as stale next time."""
         if job in LOAN_JOBS and (reviews := review_unreadable(lake, job.dated_tables, months)):
@@ -148,13 +180,13 @@ def month_end_close(
     *,
     reopen: bool = False,
     reopen_stale: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Close some or all billing jobs and months, and return the published ledger's totals per job and month.
 
     With ``reopen_stale``, closed months whose input has changed are settled again; with ``reopen``, all are.
+    ``verify`` also finds the changes that no fingerprint covers, at the cost of settling the closed months on trial.
     """
-    names = list(BILLING_JOBS if jobs is None else dict.fromkeys(jobs))
-    if not names or set(names) - set(BILLING_JOBS):
-        raise InputError(f"choose billing jobs from {', '.join(BILLING_JOBS)}; got {names}")
-    books, chosen = Books(spark, output_folder(spark, out_dir)), [BILLING_JOBS[name] for name in names]
-    return ledger_totals(books.close(Lake(spark, data_dir), chosen, months, reopen=reopen, reopen_stale=reopen_stale))
+    chosen, books = billing_jobs(jobs), Books(spark, output_folder(spark, out_dir))
+    ledger = books.close(Lake(spark, data_dir), chosen, months, reopen=reopen, reopen_stale=reopen_stale, verify=verify)
+    return ledger_totals(ledger)

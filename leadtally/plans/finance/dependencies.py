@@ -2,7 +2,8 @@
 
 A month's basis is one row per input: for a loan job a delivery in force, and for a card job the month's rows of its
 dated table. Each has a fingerprint of its rows, so a branch file that lands late or a corrected line shows as well as a
-new delivery. The lead log, the other card tables and the rule book belong to no month and are not watched.
+new delivery. The lead log, the other card tables and the rule book belong to no month; for what they change, see
+:mod:`leadtally.plans.finance.drift`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtally.errors import InputError
 from leadtally.functions.dates import month_label, utc_day
 from leadtally.operators.conform import to_layout, union_all
 from leadtally.operators.periods import Months, month_list, months_to_settle
@@ -133,6 +134,14 @@ CARD_JOBS = (
 BILLING_JOBS = {job.name: job for job in (*LOAN_JOBS, *CARD_JOBS)}
 
 
+def billing_jobs(names: Iterable[str] | None = None) -> list[BillingJob]:
+    """The named jobs, each once, or all of them."""
+    names = list(BILLING_JOBS if names is None else dict.fromkeys(names))
+    if not names or set(names) - set(BILLING_JOBS):
+        raise InputError(f"choose billing jobs from {', '.join(BILLING_JOBS)}; got {names}")
+    return [BILLING_JOBS[name] for name in names]
+
+
 def loan_fees(lake: Lake, months: Months = None) -> DataFrame:
     """Who was billed what for which lead, over some or all months of the three loan jobs."""
     return _side_by_side(lake, LOAN_JOBS, lambda job: job.rows(lake, month_list(months)).select(*FEE_COLUMNS))
