@@ -106,6 +106,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_statements(spark: SparkSession, args: argparse.Namespace) -> None:
     store = StatementStore(spark, args.out)
     store.load(landed_files(spark, args.archive))
+    if args.compact:
+        store.compact()
     store.deliveries().where(f"status = '{HELD}'").show(truncate=False)
 
 
@@ -175,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(handler=_load_statements)
     load.add_argument("archive", help="folder of workbooks")
     load.add_argument("--out", required=True, help="folder of the tables")
+    load.add_argument("--compact", action="store_true", help="then merge the small files of all loads so far")
 
     correct = commands.add_parser("correct-lines", help="apply cell corrections, and list the cells that need one")
     correct.set_defaults(handler=_correct_lines)

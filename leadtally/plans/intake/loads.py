@@ -87,6 +87,12 @@ class StatementStore:
         self.snapshot.commit({**tables, **records})
         self.snapshot = Snapshot.of(self._spark, self._folder)
 
+    def compact(self) -> None:
+        """Merge the small files that many loads have left. No row, line id or earlier snapshot changes."""
+        self.resume()
+        self.snapshot.compact()
+        self.snapshot = Snapshot.of(self._spark, self._folder)
+
     def lines(self, table: str) -> DataFrame:
         """One table's lines, held or not, each with the file, sheet and row that it came from."""
         return self.snapshot.read(table)

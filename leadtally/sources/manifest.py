@@ -3,10 +3,14 @@
 A load writes its share of each table to ``<table>.parquet/load=<n>``, and then one manifest that lists every share so
 far. Readers take the last complete manifest and open only what it lists. Whenever a load stops, they therefore see all
 of it or none, and a reader that has begun is not disturbed by a later load. There is one writer at a time.
+
+A compaction is one more load, whose manifest lists the merged shares in place of their parts. The parts stay where they
+are, for the readers of earlier snapshots.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadtally.errors import InputError
+from leadtally.errors import InputError, tie_out
 from leadtally.functions.dates import month_label
 from leadtally.operators.conform import empty_table, to_layout
 from leadtally.session import run_concurrently
@@ -23,6 +27,9 @@ from leadtally.sources.stored import Batches
 
 MANIFEST_SCHEMA = "table_name string, load int, rows bigint, months array<string>"
 
+# A share of this many rows is not merged again, so no row is rewritten for ever.
+FULL_SHARE_ROWS = 20_000_000
+
 
 class Share(NamedTuple):
     """What one load added to one table. A statement table's share has a folder for each of its ``months``."""
@@ -71,12 +78,26 @@ class Snapshot:
 
     def commit(self, additions: Mapping[str, DataFrame]) -> None:
         """Add rows to some tables as the next load, over whatever a stopped attempt at that load left behind."""
-        manifests = _manifests(self.spark, self.folder)
-        if manifests.has(self.load + 1):
+        self._list([*self.shares, *self._write_all(additions)])
+
+    def compact(self, full_rows: int = FULL_SHARE_ROWS) -> None:
+        """Merge each table's shares of fewer than ``full_rows`` as the next load, if any table has several."""
+        small = replace(self, shares=[share for share in self.shares if 0 < share.rows < full_rows])
+        tables = [table for table, parts in Counter(share.table_name for share in small.shares).items() if parts > 1]
+        if not tables:
+            return
+        merged = self._write_all({table: small.read(table) for table in tables})
+        tie_out("rows of the merged shares", [small.count(table) for table in tables], [share.rows for share in merged])
+        self._list([*(it for it in self.shares if it.table_name not in tables or it.rows >= full_rows), *merged])
+
+    def _write_all(self, tables: Mapping[str, DataFrame]) -> list[Share]:
+        if _manifests(self.spark, self.folder).has(self.load + 1):
             raise InputError(f"another writer has committed load {self.load + 1} to {self.folder}; run again")
-        written = run_concurrently(self.spark, (partial(self._write, *addition) for addition in additions.items()))
-        listed = pa.Table.from_pylist([share._asdict() for share in (*self.shares, *written)])
-        manifests.write(self.spark.createDataFrame(listed, MANIFEST_SCHEMA).coalesce(1), self.load + 1)
+        return run_concurrently(self.spark, (partial(self._write, *table) for table in tables.items()))
+
+    def _list(self, shares: Sequence[Share]) -> None:
+        listed = self.spark.createDataFrame(pa.Table.from_pylist([it._asdict() for it in shares]), MANIFEST_SCHEMA)
+        _manifests(self.spark, self.folder).write(listed.coalesce(1), self.load + 1)
 
     def _write(self, table: str, rows: DataFrame) -> Share:
         by_month = ["statement_month"] if table in STATEMENT_TABLES else []
