@@ -23,7 +23,7 @@ MAX_GATHERED_ENTRIES = 2_000_000
 
 @dataclass(frozen=True)
 class Block:
-    """Some examples, with their ``labels`` and ``counts``. An entry is an example in ``rows`` and one of its features."""
+    """Examples with their ``labels`` and ``counts``. An entry is an example in ``rows`` and one of its features."""
 
     rows: np.ndarray
     features: np.ndarray
