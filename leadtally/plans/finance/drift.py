@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadtally.functions.money import MONEY_TOTAL, total
 from leadtally.operators.summaries import summarize
 
-# An entry is a line id, or an application's card. It has several rows if cards tie, or a verdict and a loan share an id.
+# An entry is a line id, or an application's card. Tied cards, or a verdict and a loan of one id, give it several rows.
 ENTRY = ["job", "billing_month", "direction", "line_id", "application_id", "card_no"]
 DRIFT_SCHEMA = """
     job string, billing_month string, direction string, line_id bigint, application_id bigint, card_no string,
