@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtally.operators.dedup import last_in_sequence
-from leadtally.operators.joins import Join, lookup, lookup_in_buckets
+from leadtally.operators.joins import Join, lookup, lookup_by_shuffle, lookup_in_buckets
 from leadtally.operators.matching import AVAILABLE_KEY, LATEST_SENT, offered_both_ways
 from leadtally.plans.leads.profile import describe_leads, one_per_lead
 from leadtally.scratch import output_folder
@@ -61,7 +61,9 @@ BY_CONTACT = Derivation("leads_by_contact", "leads", AVAILABLE_KEY, _contacts, _
 def leads_for(lake: Lake, by: Derivation, wanted: DataFrame) -> Leads:
     """What to join ``wanted`` to for its leads :data:`BY_ID`, or for its phones' latest leads :data:`BY_PHONE`."""
     table = DerivedTable(by, lake)
-    return Leads(table.rows(), lookup_in_buckets) if table.is_current else Leads(table.rows_for(wanted, by.key), lookup)
+    if table.is_current:
+        return Leads(table.rows(), lookup_in_buckets)
+    return Leads(table.rows_for(wanted, by.key), lookup_by_shuffle)
 
 
 def contacts_for(lake: Lake, phones: DataFrame | None = None) -> Leads:

@@ -10,7 +10,7 @@ from leadtally.functions.money import ratio
 from leadtally.functions.rules import decide, override, rule
 from leadtally.operators.conform import to_layout
 from leadtally.operators.deliveries import deliveries_in_force
-from leadtally.operators.joins import lookup
+from leadtally.operators.joins import lookup_by_shuffle
 from leadtally.operators.matching import match_waterfall
 from leadtally.operators.periods import Months
 from leadtally.operators.summaries import summarize
@@ -96,7 +96,7 @@ def candidate_leads(lake: Lake, lines: DataFrame, terms: TieredTerms = TERMS) ->
         .select("normal_phone", "sent_date", _months_as_latest(windows).alias("months"))
         .where(F.size("months") > 0)
     )
-    return lookup(eligible, standing, ["normal_phone", "sent_date"], "inner")
+    return lookup_by_shuffle(eligible, standing, ["normal_phone", "sent_date"], "inner")
 
 
 def read_candidates(lake: Lake, months: Months = None, terms: TieredTerms = TERMS) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadtally.catalog import JOBS
-from leadtally.operators import dedup, joins, matching
+from leadtally.operators import bloom, dedup, joins, matching
 from leadtally.plans.commission.audits import commission_fee_variance
+from leadtally.plans.finance.adjustments import SETTLEMENTS
 from leadtally.plans.tiered.settlement import read_matched
 from leadtally.sources.lake import Lake
 from leadtally.sources.schemas import STATEMENT_TABLES
-from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, physical_plan
+from tests.support.plans import NO_BROADCASTS, TINY_PARTITIONS, physical_plan, plan_paths
 from tests.support.tables import read_rows
 
 ON_A_HOT_PHONE = {
@@ -44,6 +45,21 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
         assert joined.count() == 10
 
 
+def broadcasts_files(rows):
+    """Whether rows of files reach a broadcast, which those of a table of checked size never do."""
+    paths = ([step.nodeName() for step in path] for path in plan_paths(rows) if "Scan parquet" in path[0].nodeName())
+    return any("BroadcastExchange" in path for path in paths)
+
+
+@pytest.mark.parametrize("partner", SETTLEMENTS)
+def test_a_settlement_broadcasts_nothing_for_the_size_of_its_files(spark, data_root, partner):
+    assert not broadcasts_files(SETTLEMENTS[partner](Lake(spark, str(data_root / "sf0.001"))))
+
+
+def test_keys_that_were_counted_as_too_many_are_not_broadcast_once_stored(spark):
+    assert not broadcasts_files(bloom.narrow_to(spark.range(100_000), spark.range(11), ["id"], max_broadcast_rows=10))
+
+
 def test_one_month_reads_only_its_lookback_of_the_lead_log(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("leadtally.plans.tiered.settlement.stage", lambda rows: rows)
     plan = physical_plan(read_matched(Lake(spark, sample_dir), ["2023-06"]))
