@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadtally.operators.audits import completeness
 from leadtally.operators.dedup import first_per_key
-from leadtally.operators.joins import lookup
+from leadtally.operators.joins import lookup, lookup_by_shuffle
 from leadtally.operators.matching import match_by_available_key
 from leadtally.operators.summaries import summarize
 from leadtally.plans.cards.gateway import FORWARDS, OFFERS, SERVICE_CALLS
@@ -33,7 +33,7 @@ def bridge_ids(lake: Lake, among: DataFrame | None = None) -> DataFrame:
     calls = all_calls.rows() if among is None else stage(all_calls.rows_for(among, "application_id"))
     offers = all_offers.rows() if among is None else all_offers.rows_for(calls, "request_id")
     return summarize(
-        lookup(calls, offers, ["request_id"], "inner"),
+        lookup_by_shuffle(calls, offers, ["request_id"], "inner"),
         ["application_id"],
         telco_lead_id=F.max("telco_lead_id"),
         telco_lead_ids=F.sort_array(F.collect_set("telco_lead_id")),
@@ -50,8 +50,23 @@ def with_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms = TERMS, among:
     """Add ``bridged_id`` and each application's newest ``lead_id``, found by carrier id and phone.
 
     An application without a carrier id is matched by phone alone, and its ``telco_lead_id`` is then the lead's. If the
-    rows are ``among`` some applications that are cheap to read, only the calls and leads of those are joined.
+    rows are ``among`` some applications that are cheap to read, only the calls and leads of those are joined. Jobs that
+    share :func:`own_leads` look the answer up there.
     """
+    if lake.shares(own_leads) and terms == TERMS:
+        # In a list, a missing phone equals a missing phone.
+        phone = F.array("lead_phone_number")
+        asking, known = (table.withColumn("_phone", phone) for table in (rows, lake.computed(own_leads)))
+        return lookup_by_shuffle(asking, known.drop("lead_phone_number"), ["application_id", "_phone"]).drop("_phone")
+    return _match_own_lead(rows, lake, terms, among)
+
+
+def own_leads(lake: Lake) -> DataFrame:
+    """:func:`with_own_lead` for the id and phone of every application."""
+    return _match_own_lead(lake["applications"].select("application_id", "lead_phone_number").distinct(), lake, TERMS)
+
+
+def _match_own_lead(rows: DataFrame, lake: Lake, terms: CardTerms, among: DataFrame | None = None) -> DataFrame:
     leads = contacts_for(lake, None if among is None else among.selectExpr("lead_phone_number AS phone_number"))
     at_lender = leads.rows.where(F.col("bank_code") == terms.lender).drop("bank_code")
     return match_by_available_key(

@@ -23,7 +23,7 @@ from leadtally.operators.periods import Months, month_list
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.dependencies import BasisLog, basis_changes, present_basis
 from leadtally.plans.finance.drift import DRIFT_SCHEMA, ledger_drift, misbilled_months
-from leadtally.plans.finance.ledger import LEDGER_SCHEMA, LOAN_JOBS, BillingJob, billing_jobs
+from leadtally.plans.finance.ledger import LEDGER_SCHEMA, LOAN_JOBS, BillingJob, billing_jobs, shared_by
 from leadtally.plans.intake.quarantine import review_unreadable
 from leadtally.scratch import output_folder, stage
 from leadtally.session import run_concurrently
@@ -75,7 +75,7 @@ class Books:
         With ``verify`` a month is also stale if, for whatever reason, it would now bill other entries or fees.
         """
         lake.check_schemas(sorted({table for job in jobs for table in job.tables}))
-        close_no = self._closes.next_number()
+        lake, close_no = shared_by(lake, jobs), self._closes.next_number()
 
         def close_job(job: BillingJob) -> DataFrame:
             wanted = job.months(lake, months)
@@ -106,7 +106,7 @@ class Books:
     def drift(self, lake: Lake, jobs: Sequence[BillingJob], months: Months = None) -> DataFrame:
         """The entries of some or all closed months that the lake would now bill otherwise. Nothing is published."""
         lake.check_schemas(sorted({table for job in jobs for table in job.tables}))
-        wanted = month_list(months)
+        lake, wanted = shared_by(lake, jobs), month_list(months)
 
         def of_job(job: BillingJob) -> DataFrame:
             closed = self._progress(job).closed_months()

@@ -1,6 +1,6 @@
 """The six billing jobs, and how each one's rows map to one ledger layout."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from leadtally.errors import InputError
 from leadtally.functions.dates import month_label, utc_day
 from leadtally.operators.conform import to_layout, union_all
+from leadtally.operators.joins import lookup_by_shuffle
 from leadtally.operators.periods import Months, month_list, months_to_settle
 from leadtally.plans.cards import activation, dropoffs, issued
-from leadtally.plans.cards.linking import with_own_lead
+from leadtally.plans.cards.linking import own_leads, with_own_lead
 from leadtally.plans.commission import settlement as commission
-from leadtally.plans.leads.marketing import attach_source
+from leadtally.plans.leads.marketing import lead_sources
 from leadtally.plans.multichannel import settlement as multichannel
 from leadtally.plans.partners import CARD_LENDER, CHANNEL_LENDER, COMMISSION_LENDER, TIERED_LENDER
 from leadtally.plans.tiered import settlement as tiered
@@ -60,7 +61,8 @@ class BillingJob:
     def entries(self, lake: Lake, months: list[str] | None = None) -> DataFrame:
         """The job's rows of some or all months, in the ledger layout."""
         labelled = self.rows(lake, months).withColumns({"job": F.lit(self.name), "direction": F.lit(self.direction)})
-        return attach_source(to_layout(labelled, LEDGER_SCHEMA).drop("lead_source"), lake["lead_trails"], lake.rules)
+        unsourced = to_layout(labelled, LEDGER_SCHEMA).drop("lead_source")
+        return lookup_by_shuffle(unsourced, lake.computed(lead_sources), ["lead_id"])
 
     @property
     def tables(self) -> set[str]:
@@ -142,6 +144,12 @@ def billing_jobs(names: Iterable[str] | None = None) -> list[BillingJob]:
     return [BILLING_JOBS[name] for name in names]
 
 
+def shared_by(lake: Lake, jobs: Collection[BillingJob]) -> Lake:
+    """The lake for one run of these jobs, in which what several of them need is computed once."""
+    users = {lead_sources: len(jobs), own_leads: sum(job in CARD_JOBS for job in jobs)}
+    return lake.sharing(build for build, count in users.items() if count > 1)
+
+
 def loan_fees(lake: Lake, months: Months = None) -> DataFrame:
     """Who was billed what for which lead, over some or all months of the three loan jobs."""
     return _side_by_side(lake, LOAN_JOBS, lambda job: job.rows(lake, month_list(months)).select(*FEE_COLUMNS))
@@ -149,7 +157,7 @@ def loan_fees(lake: Lake, months: Months = None) -> DataFrame:
 
 def consolidated_ledger(spark: SparkSession, data_dir: str, months: Months = None) -> DataFrame:
     """Every billed loan, lead and card of all six jobs in one layout, as it stands now and without closing a month."""
-    lake, months = Lake(spark, data_dir), month_list(months)
+    lake, months = shared_by(Lake(spark, data_dir), BILLING_JOBS.values()), month_list(months)
     return _side_by_side(lake, BILLING_JOBS.values(), lambda job: job.entries(lake, months).drop("statement_month"))
 
 

@@ -39,6 +39,11 @@ def attribute_source(trails: DataFrame, rules: RuleBook) -> DataFrame:
     return labelled.select("lead_id", "loan_id", "verdict.*")
 
 
+def lead_sources(lake: Lake) -> DataFrame:
+    """The ``lead_source`` of every ``lead_id`` that has a trail."""
+    return attribute_source(lake["lead_trails"], lake.rules).select("lead_id", "lead_source")
+
+
 def attach_source(ledger: DataFrame, trails: DataFrame, rules: RuleBook) -> DataFrame:
     """Add ``lead_source`` to ledger rows; it is null for a lead without a trail."""
     return lookup(ledger, attribute_source(trails, rules).select("lead_id", "lead_source"), ["lead_id"])

@@ -1,15 +1,20 @@
 """Comparing closed months with what they would be billed now, worked by hand."""
 
 import csv
+import shutil
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from leadtally import cli
+from leadtally.plans.cards import linking
 from leadtally.plans.finance.close import Books, month_end_close
 from leadtally.plans.finance.drift import DRIFT_SCHEMA, ledger_drift, misbilled_months
-from leadtally.plans.finance.ledger import LEDGER_SCHEMA, billing_jobs
+from leadtally.plans.finance.ledger import CARD_JOBS, LEDGER_SCHEMA, billing_jobs, shared_by
+from leadtally.plans.leads import marketing
 from leadtally.sources.lake import Lake
-from tests.support.tables import JUNE, csv_lines, data_files, frame, values
+from tests.support.tables import JUNE, assert_same_table, csv_lines, data_files, frame, values
 
 MAY = {"statement_month": "2023-05-01", "delivered_at": "2023-06-05"}
 
@@ -80,3 +85,40 @@ def test_an_audit_finds_a_card_that_is_no_longer_the_first_and_changes_nothing(s
     assert csv_lines(tmp_path / "drift")[1:] == ["issued,2023-06,receivable,,1,2,withdrawn,,1,0,-900000.0000"]
     assert Books(spark, str(out)).drift(Lake(spark, after), billing_jobs(["issued"]), "2023-05").isEmpty()
     assert data_files(out) == published
+
+
+def test_the_jobs_of_a_run_link_applications_and_label_sources_once(spark, data_root, tmp_path, monkeypatch):
+    bridge, sources = Mock(wraps=linking.bridge_ids), Mock(wraps=marketing.attribute_source)
+    monkeypatch.setattr(linking, "bridge_ids", bridge)
+    monkeypatch.setattr(marketing, "attribute_source", sources)
+    books, lake = Books(spark, str(tmp_path)), Lake(spark, str(data_root / "sf0.001"))
+
+    assert not books.close(lake, CARD_JOBS, "2023-06").isEmpty()
+    assert (bridge.call_count, sources.call_count) == (1, 1)
+    assert books.drift(lake, CARD_JOBS).isEmpty()
+    assert (bridge.call_count, sources.call_count) == (2, 2)
+
+
+def test_shared_leads_are_those_that_a_job_finds_alone(spark, make_lake):
+    phones = [(1, "a"), (1, "a"), (1, "b"), (2, None), (3, "c")]
+    data_dir = make_lake(
+        applications=[{"application_id": n, "lead_phone_number": phone} for n, phone in phones],
+        leads=[{"lead_id": n, "bank_code": "elm", "phone_number": phone} for n, phone in enumerate("aab")],
+        application_log=[{"log_id": 1, "application_id": 2, "kind": "service", "result_data": '{"id": 5}'}],
+        gateway_requests=[{"request_id": 5, "offer_result": '{"other": {"lead_id": 9}}'}],
+    )
+    lake = Lake(spark, data_dir)
+    alone, shared = (linking.with_own_lead(it["applications"], it) for it in (lake, shared_by(lake, CARD_JOBS)))
+    assert_same_table(shared.toArrow(), alone.toArrow())
+    assert values(shared.where("bridged_id = 9"), "application_id") == [2]
+
+
+def test_a_file_that_lands_during_a_shared_run_waits_for_the_next(spark, make_lake, tmp_path):
+    file, folder = Path(make_lake(cards=[{"card_no": "a"}]), "cards.parquet"), tmp_path / "cards.parquet"
+    folder.mkdir()
+    shutil.copy(file, folder / "first.parquet")
+    lake = Lake(spark, str(tmp_path))
+    run = shared_by(lake, CARD_JOBS)
+    assert run["cards"].count() == 1
+    shutil.copy(file, folder / "second.parquet")
+    assert (run["cards"].count(), shared_by(lake, CARD_JOBS)["cards"].count()) == (1, 2)
