@@ -37,7 +37,8 @@ def cell_money(text: Column, numeric: Column) -> Column:
 
 def cell_instant(text: Column, numeric: Column) -> Column:
     """A UTC time, as a date cell rounded to the second, or as ``yyyy-MM-dd`` text with an optional ``HH:mm:ss``."""
-    second = F.rint(text.try_cast("double") * SECONDS_PER_DAY)
+    # A cast that fails costs an exception, so written dates are kept from it.
+    second = F.rint(F.when(numeric, text).try_cast("double") * SECONDS_PER_DAY)
     in_calendar = second.between(_FIRST_SECOND, _LAST_MIDNIGHT + SECONDS_PER_DAY - 1)
     is_written = F.trim(text).rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     written = F.try_to_timestamp(F.concat(F.trim(text), F.lit("Z")), F.lit("yyyy-MM-dd[ HH:mm:ss]X"))

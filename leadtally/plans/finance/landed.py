@@ -16,7 +16,7 @@ from leadtally.operators.joins import flag_present, lookup, present_in
 from leadtally.operators.periods import Months, in_period, months_to_settle
 from leadtally.operators.summaries import summarize
 from leadtally.plans.finance.dependencies import with_months_reached
-from leadtally.plans.finance.ledger import LOAN_JOBS, BillingJob
+from leadtally.plans.finance.ledger import LOAN_JOBS, BillingJob, shared_by
 from leadtally.plans.intake.loads import HELD, StatementStore
 from leadtally.plans.intake.quarantine import unreadable_lines, warn_of
 from leadtally.scratch import output_folder, stage
@@ -61,7 +61,7 @@ def settle_landed_statements(
     source.check_schemas(["leads", "lead_trails", "rule_book"])
     store = StatementStore(spark, f"{folder}/statements")
     store.load(source.files("lender_files"))
-    lake = Lake(spark, data_dir, store.snapshot)
+    lake = shared_by(Lake(spark, data_dir, store.snapshot), LOAN_JOBS)
 
     named = in_period(lake.snapshot.read(FILES), "statement_month", months).withColumn("table_name", F.col("tables")[0])
     accounts = named.withColumn("partner", _partner()).select(*ACCOUNT).distinct()

@@ -25,6 +25,7 @@ from leadtally.plans.intake.workbooks import (
     scan_lender_files,
     statement_lines,
     with_delivery,
+    with_name_parts,
 )
 from leadtally.scratch import output_folder, stage
 from leadtally.sources.lake import Lake
@@ -133,7 +134,7 @@ class StatementStore:
         return counted.withColumn("status", status)
 
     def _commit_parsed(self) -> None:
-        scanned = with_delivery(self._parsed.read([self.snapshot.load + 1]))
+        scanned = self._parsed.read([self.snapshot.load + 1])
         lines = stage(statement_lines(scanned))
         loaded, rejected = (lines.where(F.col("status") == status) for status in (LOADED, REJECTED))
         records = {FILES: _file_outcomes(scanned), QUARANTINE: rejected.withColumn("corrected", F.lit(0))}
@@ -150,9 +151,11 @@ def ingest_lender_workbooks(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _file_outcomes(scanned: DataFrame) -> DataFrame:
     tables = {sender: F.lit(sorted({layout.table for layout in layouts})) for sender, layouts in LAYOUTS.items()}
-    file = ["file_name", "landed_at", "telco", *DELIVERY]
-    outcomes = summarize(scanned, file, status=F.max("status"), problem=F.max("problem"), lines=F.count_if(is_line()))
-    return outcomes.withColumn("tables", decode("sender", tables))
+    file = ["file_name", "landed_at"]
+    # The greatest of some texts is found by sorting, so the rows are counted first.
+    counted = summarize(scanned, [*file, "status", "problem"], lines=F.count_if(is_line()))
+    outcomes = summarize(counted, file, status=F.max("status"), problem=F.max("problem"), lines=F.sum("lines"))
+    return with_name_parts(outcomes).withColumn("tables", decode("sender", tables))
 
 
 def _placeholders(lines: DataFrame) -> DataFrame:

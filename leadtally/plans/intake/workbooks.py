@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtally.functions import ColumnOrName
 from leadtally.functions.cells import CELL_PARSERS
 from leadtally.functions.rules import decide, rule
 from leadtally.operators.conform import to_layout, union_all
@@ -25,11 +26,20 @@ REJECTED = "rejected"
 # Anything reads as text, so only these columns can have an unreadable cell.
 TYPED_COLUMNS = [name for name, data_type in CELL_TYPES.items() if data_type != "string"]
 
+_SHEETS = [(sender, *numbered) for sender, layouts in LAYOUTS.items() for numbered in enumerate(layouts)]
+
 
 def with_delivery(files: DataFrame) -> DataFrame:
     """Add what a file's name says, and ``accepted``: whether it names a known sender, a real month and a real time."""
-    sender, month, time = (F.regexp_extract("file_name", FILE_NAME, group) for group in (1, 2, 3))
-    named = files.withColumns(
+    named = with_name_parts(files, F.regexp_extract("file_name", FILE_NAME, 0))
+    dated = F.isnotnull("statement_month") & F.isnotnull("delivered_at")
+    return named.withColumn("accepted", F.col("sender").isin(list(LAYOUTS)) & dated)
+
+
+def with_name_parts(rows: DataFrame, name: ColumnOrName = "file_name") -> DataFrame:
+    """Add the delivery and the ``telco`` that an accepted name gives, without checking it again."""
+    sender, month, time = (F.substring_index(F.substring_index(name, "_", part), "_", -1) for part in (1, 2, 3))
+    return rows.withColumns(
         {
             "sender": sender,
             "telco": F.get(F.split(sender, "-"), 1),
@@ -37,8 +47,6 @@ def with_delivery(files: DataFrame) -> DataFrame:
             "delivered_at": F.try_to_timestamp(F.concat(time, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")),
         }
     )
-    dated = F.isnotnull("statement_month") & F.isnotnull("delivered_at")
-    return named.withColumn("accepted", F.col("sender").isin(list(LAYOUTS)) & dated)
 
 
 def scan_lender_files(files: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def scan_lender_files(files: DataFrame) -> DataFrame:
 
 def is_line() -> Column:
     """Whether a scanned row fills any column of its table. One with only a running number or a signature does not."""
-    return F.isnull("status") & F.exists("cells", lambda cell: cell.isNotNull())
+    return F.isnull("status") & F.array_max("cells").isNotNull()
 
 
 def read_cell(column: str, text: Column, numeric: Column | bool = False) -> Column:
@@ -64,29 +72,35 @@ def with_bad_columns(lines: DataFrame, unreadable: Column) -> DataFrame:
 
 
 def statement_lines(scanned: DataFrame) -> DataFrame:
-    """The typed lines of all four tables, with ``landed_at`` and their ``raw_cells`` by column.
+    """The typed lines of all four tables, with ``landed_at``.
 
-    A line with a cell that is filled but cannot be read is rejected. A sheet without lines gives a blank one in row 0,
-    so that even an empty delivery replaces the older ones.
+    A line with a cell that is filled but cannot be read is rejected, and keeps its ``raw_cells`` by column. A sheet
+    without lines gives a blank one in row 0, so that even an empty delivery replaces the older ones.
     """
-    sheet = ["file_name", "landed_at", "telco", *DELIVERY, "sheet_no", "sheet_name"]
+    sheet = ["file_name", "landed_at", "sheet_no", "sheet_name"]
     empty = summarize(scanned.where("problem IS NULL"), sheet, lines=F.count_if(is_line())).where("lines = 0")
-    rows = union_all([scanned.where(is_line()), empty.withColumn("row_no", F.lit(0))])
+    rows = with_name_parts(union_all([scanned.where(is_line()), empty.withColumn("row_no", F.lit(0))]))
+    layout_no = decide(rule(no, sender=sender, sheet_no=sheet_no) for no, (sender, sheet_no, _) in enumerate(_SHEETS))
+
+    places = {name: _place_of(name) for name in CELL_TYPES}
+    raw = {name: F.get("cells", place) for name, place in places.items()}
+    values = {name: read_cell(name, raw[name], F.get("numeric", place)) for name, place in places.items()}
+    unreadable = F.array(*(F.when(F.isnull(name) & raw[name].isNotNull(), name) for name in TYPED_COLUMNS))
+    lines = with_bad_columns(rows.withColumn("layout_no", layout_no).withColumns(values), unreadable)
 
-    columns = _of_layout(lambda layout: F.lit(list(layout.headers)))
+    columns = _of_layout(lambda layout: list(layout.headers))
     named = {
         "table_name": _of_layout(lambda layout: layout.table),
         "sheet": _of_layout(lambda layout: layout.kind),
-        "raw_cells": F.map_from_arrays(columns, "cells"),
-        "numeric": F.map_from_arrays(columns, "numeric"),
+        "raw_cells": F.when(F.isnotnull("bad_columns"), F.map_from_arrays(columns, "cells")),
     }
-    raw, numeric = F.col("raw_cells"), F.col("numeric")
-    values = {name: read_cell(name, raw[name], numeric[name]) for name in CELL_TYPES}
-    unreadable = F.array(*(F.when(raw[name].isNotNull() & F.isnull(name), name) for name in TYPED_COLUMNS))
-    lines = with_bad_columns(rows.withColumns(named).withColumns(values), unreadable)
-    return to_layout(lines, f"{LINE_SCHEMA}, landed_at timestamp, raw_cells map<string, string>")
+    return to_layout(lines.withColumns(named), f"{LINE_SCHEMA}, landed_at timestamp, raw_cells map<string, string>")
+
+
+def _place_of(column: str) -> Column:
+    """Where among a row's cells the column lies; null if its sheet has no such column."""
+    return _of_layout(lambda layout: list(layout.headers).index(column) if column in layout.headers else None)
 
 
 def _of_layout(value: Callable[[SheetLayout], object]) -> Column:
-    sheets = ((sender, *numbered) for sender, layouts in LAYOUTS.items() for numbered in enumerate(layouts))
-    return decide(rule(value(layout), sender=sender, sheet_no=sheet_no) for sender, sheet_no, layout in sheets)
+    return F.get(F.lit([value(layout) for *_, layout in _SHEETS]), "layout_no")

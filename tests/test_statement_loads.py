@@ -10,6 +10,8 @@ from leadtally.functions.dates import utc_text
 from leadtally.operators.deliveries import latest_delivery
 from leadtally.plans.intake import loads
 from leadtally.plans.intake.loads import StatementStore, ingest_lender_workbooks
+from leadtally.plans.intake.workbooks import scan_lender_files, statement_lines
+from leadtally.scratch import stage
 from leadtally.sources.lake import Lake
 from leadtally.sources.manifest import Snapshot
 from leadtally.sources.schemas import LINE_SCHEMA
@@ -24,6 +26,7 @@ from tests.support.landings import (
     stopping_at,
     verdicts,
 )
+from tests.support.plans import physical_plan
 from tests.support.tables import arrow_table, assert_same_table, csv_lines, data_files, only_columns, values
 from tests.support.workbooks import workbook
 
@@ -148,3 +151,14 @@ def test_a_delivery_of_only_rejected_lines_replaces_the_older_one(spark, make_la
 def test_statement_tables_from_another_source_are_left_alone(spark, make_lake):
     with pytest.raises(InputError, match="already holds"):
         StatementStore(spark, make_lake()).load(landed(spark, {}))
+
+
+def test_a_sound_line_costs_no_check_of_its_file_name_and_no_copy_of_its_cells(spark):
+    files = landed(spark, {"alder_2023-06_20230705T080000_1.xlsx": claims([1, "2023-06-02"], ["x", 45080])})
+    lines = statement_lines(stage(scan_lender_files(files)))
+    assert "xlsx" not in physical_plan(lines)
+    found = lines.selectExpr("*", "raw_cells.lead_id AS raw")
+    assert values(found, "status", "statement_month", "sent_date", "raw") == [
+        ("loaded", date(2023, 6, 1), date(2023, 6, 2), None),
+        ("rejected", date(2023, 6, 1), date(2023, 6, 3), "x"),
+    ]
