@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtally.errors import InputError
-from leadtally.llm.batches import as_lists, chunks, flat_bytes, mix, offsets_of, small_batches
+from leadtally.llm.batches import as_lists, chunks, flat_bytes, mix, offsets_of, releasing_memory, small_batches
 from leadtally.llm.frames import count_at_most
 from leadtally.operators.joins import broadcast_if_small
 from leadtally.scratch import stage
@@ -83,6 +83,7 @@ class KneserNeyModels:
         return found.join(rest, "row", "left").select(figures.alias("doc")).select("doc.*").drop("model_id")
 
 
+@releasing_memory()
 def fit_kneser_ney(
     texts: DataFrame,
     order: int = ORDER,

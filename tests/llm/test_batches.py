@@ -53,3 +53,10 @@ def test_a_tile_that_arrives_in_many_batches_is_linked_whole(spark, configure):
     texts = [f"{prose(200, n % 2)} end{n}" for n in range(20)]
     groups = near_duplicate_groups(documents(spark, texts))
     assert values(groups, "doc_id", "component_id") == [(n, n % 2) for n in range(20)]
+
+
+def test_a_fit_hands_its_memory_back_once_the_gathered_entries_are_freed(spark, monkeypatch):
+    held, before = [], pa.total_allocated_bytes()
+    monkeypatch.setattr("leadtally.llm.batches._release_memory", lambda: held.append(pa.total_allocated_bytes()))
+    fit_kneser_ney(spark.range(1).select(F.col("id").alias("model_id"), F.lit(prose(200, 1)).alias("text")), order=2)
+    assert held and held[-1] <= before
